@@ -1,0 +1,26 @@
+"""Typed reads of parsed JSON. Unlike a cast, they never take text for a number or a number for text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def field(value: Column, name: str) -> Column:
+    """One member of a JSON object; null if it is absent or ``value`` is no object."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
+def is_number(value: Column) -> Column:
+    """Whether a JSON value is a number: one that Spark keeps as BIGINT, DECIMAL or DOUBLE."""
+    return F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DECIMA", "DOUBLE")
+
+
+def as_number(value: Column, number_type: str = "double") -> Column:
+    """A JSON number as ``number_type`` (truncated for a whole type); null for anything else."""
+    return F.when(is_number(value), F.try_variant_get(value, "$", number_type))
+
+
+def as_text(value: Column) -> Column:
+    """A JSON string; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
