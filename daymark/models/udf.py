@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 def per_series(step: Callable[..., dict | None], returns: str, **arguments: Column) -> Column:
     """A struct of the fields in ``returns``, from calling ``step`` with each row's ``arguments``.
 
-    Many series travel in one Arrow batch. All fields are null where ``values`` is null, where the step has no
+    Many series travel in one Arrow batch. All fields are null where there are no ``values``, where the step has no
     answer or fails numerically, and where its answer is not finite, so one bad series never stops the others.
     """
     schema = StructType.fromDDL(returns)
@@ -23,7 +23,7 @@ def per_series(step: Callable[..., dict | None], returns: str, **arguments: Colu
 
     def attempt(row: dict) -> list:
         try:
-            answer = step(**row) if row["values"] is not None else None
+            answer = step(**row) if row["values"] is not None and len(row["values"]) else None
         except (ArithmeticError, np.linalg.LinAlgError):
             return nothing
         if answer is None or not all(np.isfinite(answer[name]).all() for name in names):

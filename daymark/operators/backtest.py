@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from daymark.functions.numbers import floor_div
 from daymark.operators.catalog import SERIES_ID
 from daymark.operators.classification import LOW, NOT_SUITABLE, PREDICTABLE, SEASON_LAGS, SHORT_SEASONS, season_names
-from daymark.operators.daily import as_arrays, by_series, compact_days, finite_points, forward_filled, whole_series
-from daymark.operators.features import SEASONAL_ACF, autocorrelation, with_lags
+from daymark.operators.daily import by_series, finite_points
+from daymark.operators.features import SEASONAL_ACF, profile
 from daymark.operators.forecasting import arima_fit, trend_fit
 
 MODELS = ("trend", "arima")
@@ -59,33 +59,28 @@ def fold_dates(points: DataFrame, folds: Folds = Folds()) -> DataFrame:
     )
 
 
-def _testable_series(points: DataFrame, folds: Folds) -> DataFrame:
-    """Filled arrays of the series with enough days and no infinite point, with mean and seasons of those days."""
-    observed = F.col("observed")
-    days = (
-        by_series(compact_days(points).select(*SERIES_ID, "day", "value", "infinite_points"))
-        .withColumn("infinite_points", F.sum("infinite_points").over(whole_series()))
-        .where((F.col("infinite_points") == 0) & F.col("value").isNotNull())
-    )
-    flags = {name: F.abs(autocorrelation(SEASON_LAGS[name], observed)) > SEASONAL_ACF for name in SHORT_SEASONS}
-    mean = F.avg(F.when(observed, F.col("value")))
-    arrays = as_arrays(forward_filled(with_lags(days)), **flags, mean=mean, data_points=F.count_if(observed))
-    return arrays.where(F.col("data_points") >= folds.min_values)
+def _testable_series(histories: DataFrame, folds: Folds) -> DataFrame:
+    """The series with enough days and no infinite point, with the mean and the seasons of their observed days."""
+    series = histories.where(~F.col("has_infinite") & (F.size("days") >= folds.min_values))
+    lags = {season: f"acf{SEASON_LAGS[season]}" for season in SHORT_SEASONS}
+    described = profile(series, ["mean", *lags.values()], filled=False)
+    flagged = described.withColumns({season: F.abs(acf) > SEASONAL_ACF for season, acf in lags.items()})
+    return by_series(series.select(*SERIES_ID, F.get("days", 0).alias("first_day"), "filled")).join(flagged, SERIES_ID)
 
 
-def fold_predictions(points: DataFrame, folds: Folds = Folds()) -> DataFrame:
+def fold_predictions(histories: DataFrame, folds: Folds = Folds()) -> DataFrame:
     """One row per series, model, fold and test ``day``, with the ``actual`` and the ``predicted`` value.
 
     Spark cuts each fold, so a model is never handed a value from after its training days. Should a fit break
-    down numerically, the fold repeats its last training value.
+    down numerically, the fold repeats its last training value. ``histories`` is read twice and should be materialized.
     """
-    train_days, values = F.col("train_days"), F.col("values")
-    cut = folds.split(_testable_series(points, folds), F.size("days")).withColumns(
+    train_days, values, test_start = F.col("train_days"), F.col("values"), F.col("first_day") + F.col("train_days")
+    cut = folds.split(_testable_series(histories, folds), F.size("filled")).withColumns(
         {
-            "days": F.slice("days", 1, train_days),
-            "values": F.slice(values, 1, train_days),
-            "future": F.slice("days", train_days + 1, folds.horizon),
-            "actual": F.slice(values, train_days + 1, folds.horizon),
+            "days": F.sequence("first_day", test_start - 1),
+            "values": F.slice("filled", 1, train_days),
+            "future": F.sequence(test_start, test_start + (folds.horizon - 1)),
+            "actual": F.slice("filled", train_days + 1, folds.horizon),
         }
     )
     fitted = cut.withColumns(
@@ -146,8 +141,8 @@ def model_wins(model_scores: DataFrame, margin: float = 1.0) -> DataFrame:
     )
 
 
-def classes_by_error(points: DataFrame, model_scores: DataFrame) -> DataFrame:
-    """Class every series with points, once per model, by its errors. A seasonal series is allowed larger ones."""
+def classes_by_error(histories: DataFrame, model_scores: DataFrame) -> DataFrame:
+    """Class every series, once per model, by its errors. A seasonal series is allowed larger ones."""
     mape, rmse_pct = F.col("mape"), F.col("rmse_pct")
     seasonal = F.col("weekly") | F.col("monthly")
     category = (
@@ -155,7 +150,7 @@ def classes_by_error(points: DataFrame, model_scores: DataFrame) -> DataFrame:
         .when(((mape < 30) & (rmse_pct < 50)) | (seasonal & (mape < 50) & (rmse_pct < 80)), PREDICTABLE)
         .otherwise(LOW)
     )
-    every_series = points.select(*SERIES_ID).distinct().withColumn("model", F.explode(F.lit(list(MODELS))))
+    every_series = histories.select(*SERIES_ID).withColumn("model", F.explode(F.lit(list(MODELS))))
     return (
         every_series.join(model_scores, [*SERIES_ID, "model"], "left")
         .fillna(False, list(SHORT_SEASONS))

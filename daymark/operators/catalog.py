@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.labels import NAME, contains_labels, label_json, labels_from_pairs, parse_label_json, with_labels
 from daymark.operators.skew import number_rows, salted_join
-from daymark.sources.documents import with_computed
 
 SERIES_ID = ["job_idx", "metric_id"]
 SERIES_NAME = ["job", "metric_name", "labels"]
+POINT_KEY = [*SERIES_ID, "metric_timestamp"]
 
 
 def labelled_catalog(catalog: DataFrame) -> DataFrame:
@@ -47,19 +48,23 @@ def highest(rows: DataFrame, id_column: str) -> Column:
     return rows.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
 
 
-def new_catalog_entries(series: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog rows for those of ``series`` it lacks, under the next free ids.
+def unknown_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct names among ``series`` that the catalog lacks."""
+    return series.select(*SERIES_NAME).distinct().join(named_catalog(catalog), SERIES_NAME, "left_anti")
+
+
+def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog rows for the ``unknown_series``, under the next free ids.
 
     Ids follow name order, so the same input always gets the same ids however it is partitioned.
     """
     known_jobs = catalog.groupBy(F.col("job_id").alias("job")).agg(F.min("job_idx").alias("job_idx"))
     last_ids = catalog.groupBy("job_idx").agg(F.max("metric_id").alias("last_id"))
-    unknown_jobs = series.select("job").distinct().join(known_jobs, "job", "left_anti")
+    unknown_jobs = unknown.select("job").distinct().join(known_jobs, "job", "left_anti")
     new_jobs = number_rows(unknown_jobs, [], ["job"], "rank").select(
         "job", (highest(catalog, "job_idx") + F.col("rank")).alias("job_idx"), F.lit(0).alias("last_id")
     )
     jobs = known_jobs.join(last_ids, "job_idx").unionByName(new_jobs)
-    unknown = series.select(*SERIES_NAME).distinct().join(named_catalog(catalog), SERIES_NAME, "left_anti")
     placed = salted_join(unknown, jobs, ["job"], spread_by=["metric_name", "labels"])
     return number_rows(placed, ["job_idx"], ["metric_name", "labels", "job"], "rank").select(
         "job_idx",

@@ -2,92 +2,54 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.models.breaks import find_breaks, moving_variance
+from daymark.models.udf import per_series
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import in_day_order, whole_series
-
-MIN_WIDTH, MAX_WIDTH = 5, 20
-
 
-def neighbour(offset: int) -> Column:
-    """The series' value ``offset`` rows later, or earlier if negative; null beyond its ends."""
-    return F.lead("value", offset).over(in_day_order())
 
+def _day_at(position: Column) -> Column:
+    return F.date_from_unix_date(F.col("days")[0] + position)
 
-def window_width(length: Column) -> Column:
-    """A quarter of the series' length, but at most ``MAX_WIDTH``."""
-    return F.least(F.floor(length / 4), F.lit(MAX_WIDTH)).cast("int")
 
-
-def with_rolling_variance(rows: DataFrame) -> DataFrame:
-    """Add ``width`` and the sample ``variance`` of the centred window of that many rows.
-
-    The variance is null near the ends and in series too short for ``MIN_WIDTH``. A window frame cannot vary by
-    series, so the neighbours are fetched one by one. Measuring them from the centre value keeps the sums
-    small, and makes the variance of equal values exactly 0.
-    """
-    width = F.col("width")
-    offsets = {f"_near_{at}": offset for at, offset in enumerate(range(-MAX_WIDTH // 2, MAX_WIDTH // 2)) if offset}
-    narrowest = {name: 2 * offset + 1 if offset > 0 else -2 * offset for name, offset in offsets.items()}
-    near = {name: F.col(name) for name in offsets}
-    total, squares = reduce(add, near.values()), reduce(add, [distance * distance for distance in near.values()])
-    value, length = F.col("value"), F.count("*").over(whole_series())
+def rolling_variances(histories: DataFrame) -> DataFrame:
+    """The ``width`` and ``variance`` of the centred window on every filled day; null where it passes an end."""
+    width, position = F.col("moving.width"), F.col("position")
+    moving = per_series(moving_variance, "width int, variances array<double>", values=F.col("filled"))
+    variance = F.get("moving.variances", position - F.shiftright(width, 1))
     return (
-        rows.withColumns({"width": window_width(length)} | {name: neighbour(by) for name, by in offsets.items()})
-        .withColumns({name: F.when(width < narrowest[name], 0.0).otherwise(near[name] - value) for name in near})
-        .withColumn("variance", F.when(width >= MIN_WIDTH, (squares - total * total / width) / (width - 1)))
-        .drop(*offsets)
+        histories.withColumn("moving", moving)
+        .where(width.isNotNull())
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("filled") - 1)))
+        .select(*SERIES_ID, _day_at(position).alias("day"), width, variance.alias("variance"))
     )
 
 
-def rolling_variances(rows: DataFrame) -> DataFrame:
-    """The window ``width`` and ``variance`` on every day of the series that are long enough to have them."""
-    return with_rolling_variance(rows).where(F.col("width") >= MIN_WIDTH).select(*SERIES_ID, "day", "width", "variance")
+def break_positions(values: Column) -> Column:
+    """A struct of two arrays of positions in ``values``: the ``starts`` of the regions and their sharpest ``steps``."""
+    return per_series(find_breaks, "starts array<int>, steps array<int>", values=values)
 
 
-def with_region_starts(rows: DataFrame) -> DataFrame:
-    """Add ``starts_region``: true where the rolling variance rises above its mean plus two deviations.
+def dated_breaks(positions: Column) -> Column:
+    """The ``break_positions`` of a filled history as an array of ``region_start``, ``changepoint``, ``previous_day``.
 
-    Where it does not vary beyond rounding noise, as on a straight line, twice its mean is the threshold.
+    The previous day is the observed one before the changepoint; null if the changepoint itself was filled.
     """
-    variance, mean, spread = F.col("variance"), F.col("_mean"), F.col("_spread")
-    threshold = F.when(spread > mean * 1e-9, mean + 2 * spread).otherwise(2 * mean)
-    context = {
-        "_mean": F.avg(variance).over(whole_series()),
-        "_spread": F.stddev_samp(variance).over(whole_series()),
-        "_before": F.lag(variance).over(in_day_order()),
-    }
-    starts = (variance > threshold) & (F.col("_before").isNull() | (F.col("_before") <= threshold))
-    return with_rolling_variance(rows).withColumns(context).withColumn("starts_region", starts).drop(*context)
-
-
-def dated_changepoints(history: Column, region_starts: Column) -> Column:
-    """An array of ``region_start``, ``changepoint`` and ``previous_day``, one per day in ``region_starts``.
-
-    ``history`` is the filled series as an array. The changepoint is the first day with the largest step within
-    one window width after the start.
-    """
-    last = F.size(history) - 1
 
-    def sharpest(day: Column) -> Column:
-        start = F.datediff(day, history[0]["day"])
-        candidates = F.sequence(start, F.least(start + window_width(last + 1), last))
-        steps = F.transform(
-            candidates, lambda at: F.abs(history[at]["value"] - history[F.greatest(at - 1, start)]["value"])
+    def dated(start: Column, step: Column) -> Column:
+        observed_at = F.array_position("days", F.col("days")[0] + step).cast("int")
+        return F.struct(
+            _day_at(start).alias("region_start"),
+            _day_at(step).alias("changepoint"),
+            F.date_from_unix_date(F.get("days", observed_at - 2)).alias("previous_day"),
         )
-        return history[start + F.array_position(steps, F.array_max(steps)).cast("int") - 1]
-
-    return F.zip_with(
-        region_starts,
-        F.transform(region_starts, sharpest),
-        lambda start, step: F.struct(
-            start.alias("region_start"),
-            step["day"].alias("changepoint"),
-            step["previous_day"].alias("previous_day"),
-        ),
-    )
+
+    return F.zip_with(positions["starts"], positions["steps"], dated)
+
+
+def changepoints(histories: DataFrame) -> DataFrame:
+    """One row per series and region of high variance."""
+    found = histories.withColumn("breaks", break_positions(F.col("filled")))
+    return found.select(*SERIES_ID, F.inline(dated_breaks(F.col("breaks"))))

@@ -9,13 +9,14 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.numbers import finite_or_null, is_infinite
+from daymark.frames import with_computed
+from daymark.functions.numbers import finite_or_null
 from daymark.operators.catalog import SERIES_ID, named_catalog
-from daymark.operators.changepoints import dated_changepoints
-from daymark.operators.daily import MIN_MODEL_DAYS, forward_filled, observed_days
+from daymark.operators.changepoints import break_positions, dated_breaks
+from daymark.operators.daily import MIN_MODEL_DAYS
 from daymark.operators.features import LEVEL_FEATURES, SEASONAL_ACF, SHAPE_FEATURES, feature_rows, profile
 from daymark.operators.skew import first_per
-from daymark.sources.documents import with_computed
+from daymark.session import materialize
 
 PREDICTABLE, LOW, NOT_SUITABLE = "Predictable", "Low Predictability", "Not Suitable"
 
@@ -40,25 +41,15 @@ MODEL_PARAMETERS = (
 )
 
 
-def _for_every_series(points: DataFrame, features: DataFrame) -> DataFrame:
-    """Series without a finite point have no features, but must be classed too."""
-    series = points.groupBy(*SERIES_ID).agg(F.bool_or(is_infinite(F.col("metric_value"))).alias("has_infinite"))
-    return series.join(features, SERIES_ID, "left").fillna(0, ["data_points"])
+def filled_profiles(histories: DataFrame, shape: Sequence[str] = SIGNAL_FEATURES + DETECTOR_FEATURES) -> DataFrame:
+    """What ``classify`` needs to know about each series, measured after filling gaps."""
+    return feature_rows(histories, shape, extra=["varies", "has_infinite"])
 
 
-def filled_profiles(
-    points: DataFrame, shape: Iterable[str] = SIGNAL_FEATURES + DETECTOR_FEATURES, extra: Iterable[str] = ()
-) -> DataFrame:
-    """What ``classify`` needs to know about every series with points, measured after filling gaps."""
-    filled = forward_filled(observed_days(points))
-    return _for_every_series(points, feature_rows(filled, shape, ["varies", *extra]))
-
-
-def unfilled_profiles(points: DataFrame) -> DataFrame:
+def unfilled_profiles(histories: DataFrame) -> DataFrame:
     """Like ``filled_profiles``, but seasons, outliers and changepoints are detected on observed days alone."""
-    days = observed_days(points)
-    signals = feature_rows(forward_filled(days), SIGNAL_FEATURES, ["varies"])
-    return _for_every_series(points, signals.join(profile(days, DETECTOR_FEATURES), SERIES_ID))
+    histories = materialize(histories)
+    return filled_profiles(histories, SIGNAL_FEATURES).join(profile(histories, DETECTOR_FEATURES, filled=False), SERIES_ID)
 
 
 def _concern_measures() -> dict[str, Column]:
@@ -152,29 +143,35 @@ def is_forecastable() -> Column:
     return F.col("category") != NOT_SUITABLE
 
 
-def with_model_parameters(classes: DataFrame) -> DataFrame:
-    """Add the ``MODEL_PARAMETERS`` for each series; its profile must include ``history`` and ``region_starts``.
+def model_parameters(histories: DataFrame) -> DataFrame:
+    """Every series with its history, all its features, its class and the ``MODEL_PARAMETERS`` chosen from them.
 
     A Predictable series gets the seasons and changepoints that were found, and more freedom the steadier it is.
     Any other gets a plain, stiff trend. ``changepoint_days`` holds the changepoints as dates.
     """
+    histories = materialize(histories)
     predictable, stability, breaks = F.col("category") == PREDICTABLE, F.col("stability"), F.col("changepoint_count")
-    found = dated_changepoints(F.col("history"), F.col("region_starts"))
-    both_sides = F.flatten(F.transform(found, lambda at: F.array(at["previous_day"], at["changepoint"])))
+    both_sides = F.transform(dated_breaks(F.col("breaks")), lambda at: F.array(at["previous_day"], at["changepoint"]))
+    changepoint_days = F.sort_array(F.array_distinct(F.array_compact(F.flatten(both_sides))))
     flexibility = [
         (predictable & (stability > 0.7) & (breaks <= 2), 0.3),
         (predictable & (stability > 0.5) & (breaks <= 3), 0.15),
     ]
-    changepoint_days = F.when(predictable, F.sort_array(F.array_distinct(F.array_compact(both_sides))))
-    return classes.withColumns(
-        {
-            **{season: predictable & F.col(season) for season in SEASON_LAGS},
-            "changepoint_days": changepoint_days.otherwise(F.array()),
-            "changepoint_prior_scale": _first_that_holds(flexibility, 0.1),
-            "seasonality_prior_scale": _first_that_holds([(~predictable, 1.0), (F.col("acf1") > 0.5, 6.0)], 10.0),
-            "interval_width": F.when(predictable, 0.95),
-        }
-    ).withColumn("changepoints", F.array_join(F.col("changepoint_days").cast("array<string>"), ","))
+    parameters = {
+        **{season: predictable & F.col(season) for season in SEASON_LAGS},
+        "changepoint_days": F.coalesce(changepoint_days, F.array()),
+        "changepoint_prior_scale": _first_that_holds(flexibility, 0.1),
+        "seasonality_prior_scale": _first_that_holds([(~predictable, 1.0), (F.col("acf1") > 0.5, 6.0)], 10.0),
+        "interval_width": F.when(predictable, 0.95),
+    }
+    return (
+        classify(filled_profiles(histories, SHAPE_FEATURES))
+        .join(histories.drop("has_infinite"), SERIES_ID)
+        .withColumn("breaks", break_positions(F.when(predictable, F.col("filled"))))
+        .withColumns(parameters)
+        .withColumn("changepoints", F.array_join(F.col("changepoint_days").cast("array<string>"), ","))
+        .drop("filled", "breaks")
+    )
 
 
 def audit_documents(parameters: DataFrame) -> DataFrame:

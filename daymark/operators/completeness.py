@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.clock import DAY, MINUTE, start_of
+from daymark.frames import with_computed
 from daymark.functions.calendar import judge_date_spelling, micros, next_step, parse_biz_date
 from daymark.operators.skew import salted_join
 from daymark.operators.store import dated_samples, label, latest_per
-from daymark.sources.documents import with_computed
 
 EXPECTED_METRIC = "expected_number_of_metrics_count"
 REPORT_DAYS = 14

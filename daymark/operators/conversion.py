@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.clock import MINUTE, epoch_ms
+from daymark.frames import with_computed
 from daymark.functions.calendar import SECONDS_PER_DAY, duration_seconds, midnight_seconds, parse_biz_date
 from daymark.functions.labels import label_json
 from daymark.functions.numbers import floor_div
 from daymark.functions.variants import as_text, field
 from daymark.operators.skew import greatest_per, number_rows, salted_join
 from daymark.operators.store import LOOKBACK, label
-from daymark.sources.documents import with_computed, with_document
+from daymark.sources.documents import with_document
 
 CONVERTED_SUFFIX = "_converted"
 OVERLAP = 10 * MINUTE

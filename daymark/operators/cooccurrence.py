@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.operators.skew import salted_join, tiled_join
 from daymark.session import materialize, shuffle_partitions
-from daymark.sources.documents import with_computed
 
 _PATTERN = ["job_idx", "days"]
 

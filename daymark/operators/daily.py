@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daymark.clock import start_of
+from daymark.frames import with_computed
 from daymark.functions.calendar import is_weekday, utc_day, weekday_at, weekday_number
 from daymark.functions.numbers import is_finite, is_infinite
 from daymark.operators.catalog import SERIES_ID
@@ -83,15 +84,6 @@ def _spread_over_gaps(days: DataFrame) -> DataFrame:
     )
 
 
-def forward_filled(days: DataFrame) -> DataFrame:
-    """Every day from a series' first to its last, a missing one repeating the row before.
-
-    Days that were ``observed`` also know the ``previous_day`` that was.
-    """
-    spread = _spread_over_gaps(days.withColumn("previous_day", F.lag("day").over(in_day_order())))
-    return spread.withColumn("previous_day", F.when(F.col("observed"), F.col("previous_day"))).drop("gap", "offset")
-
-
 def filled_four_ways(days: DataFrame) -> DataFrame:
     """Every day from a series' first to its last, with gaps filled forward, backward, linearly and by the mean."""
     value, following = F.col("value"), F.col("following")
@@ -144,15 +136,30 @@ def weekday_frames(days: DataFrame, keys: Sequence[str] = SERIES_ID) -> DataFram
 
 
 def as_arrays(days: DataFrame, keys: Sequence[str] = SERIES_ID, **aggregates: Column) -> DataFrame:
-    """One row per series, with its ``days`` (as numbers since 1970) and ``values`` in order, ready for a model."""
-    history = F.sort_array(F.collect_list(F.struct(F.unix_date("day").alias("day"), "value")))
+    """One row per series, with the ``days`` that have a value (as numbers since 1970) and those ``values``."""
+    entry = F.when(F.col("value").isNotNull(), F.struct(F.unix_date("day").alias("day"), "value"))
     return (
         days.groupBy(*keys)
-        .agg(history.alias("history"), *[column.alias(name) for name, column in aggregates.items()])
-        .select(*keys, F.col("history.day").alias("days"), F.col("history.value").alias("values"), *aggregates)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), *[c.alias(name) for name, c in aggregates.items()])
+        .transform(with_computed, days=F.col("entries.day"), values=F.col("entries.value"))
+        .drop("entries")
     )
 
 
+def histories(points: DataFrame) -> DataFrame:
+    """One row per series with points: its daily ``values``, their ``days``, and whether it ``has_infinite`` points.
+
+    ``filled`` has a value for every day from the first to the last, a missing one repeating the one before.
+    """
+    days = by_series(compact_days(points).select(*SERIES_ID, "day", "value", "infinite_points"))
+
+    def until_next(value: Column, at: Column) -> Column:
+        return F.array_repeat(value, F.coalesce(F.get("days", at + 1) - F.get("days", at), F.lit(1)))
+
+    series = as_arrays(days, has_infinite=F.max("infinite_points") > 0)
+    return series.withColumn("filled", F.flatten(F.transform("values", until_next)))
+
+
 def zscores(days: DataFrame) -> DataFrame:
     """Add ``z``: the distance from the series' mean in sample standard deviations, 0 if it has no spread."""
     value, whole = F.col("value"), whole_series()

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR
+from daymark.frames import with_computed
 from daymark.functions.calendar import business_date, count_weekdays, weekdays_after, weekdays_before
 from daymark.functions.labels import label_map, series_text
 from daymark.functions.secrets import is_secret, json_leaves, shareable_value
 from daymark.functions.variants import as_number, field
 from daymark.operators.store import SCHEDULER_JOB
-from daymark.sources.documents import with_computed, with_document
+from daymark.sources.documents import with_document
 
 # The result fields that hold each job type's counters, in order of preference. None stands for other types.
 PROCESSED_FIELDS = {

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.clock import DAY, HOUR, start_of
+from daymark.frames import with_computed
 from daymark.functions.calendar import is_weekday, micros, midnight, next_step, parse_biz_date, weekdays_between
 from daymark.functions.labels import NAME, label_json, label_map
 from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.selectors import match_selectors
 from daymark.operators.skew import greatest_per, salted_join
 from daymark.operators.store import LOOKBACK, label, latest_per
-from daymark.sources.documents import with_computed
 
 JOB_DAY = ["job_id", "biz_date"]
 SELECTOR = ["job_id", "selection_value"]
@@ -110,10 +110,11 @@ def resume_points(runs: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
     )
 
 
-def selector_points(samples: DataFrame, runs: DataFrame, now: datetime, step: timedelta = HOUR) -> DataFrame:
-    """What each run yields: per matching series and step from its ``resume_from`` to ``now``, the latest sample.
+def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: timedelta = HOUR) -> DataFrame:
+    """One row per run and series it matches, with ``points``: the latest sample of each step that has one.
 
-    ``runs`` holds parsed selectors. A sample serves exactly one step of a run, so no grid is built.
+    ``runs`` holds parsed selectors, whose steps go from ``resume_from`` to ``now``. A sample serves exactly one
+    step of a run, so no grid is built; and the number of steps bounds the array, whatever a series sends.
     """
     resume_from, at = F.col("resume_from"), F.col("metric_timestamp")
     earliest = runs.agg(F.timestamp_micros(F.unix_micros(F.min(resume_from)) - micros(step))).scalar()
@@ -127,4 +128,5 @@ def selector_points(samples: DataFrame, runs: DataFrame, now: datetime, step: ti
             "metric_timestamp": next_step(F.col("ts"), step, origin=resume_from),
         }
     ).where(at.between(resume_from, F.lit(now)))
-    return latest_per(stepped, ["run_id", *SERIES_NAME, "metric_timestamp"])
+    latest = latest_per(stepped, ["run_id", *SERIES_NAME, "metric_timestamp"])
+    return latest.groupBy("run_id", *SERIES_NAME).agg(F.collect_list(F.struct(at, "ts", "value")).alias("points"))

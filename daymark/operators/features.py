@@ -1,26 +1,25 @@
 """Describe each series by its level, shape, memory and noise.
 
-A feature is an aggregate over one series' days. It may need columns that a step adds with windows first. All
-steps and the aggregate share one partitioning by series, so any choice of features costs no further shuffle.
+A feature is an aggregate over one row per value. Each row also sees its whole series as an array, so a lag or a
+quartile is an array lookup and not a window. Spark compiles the explosion and the aggregates into one loop that
+passes the arrays by reference: any choice of features costs one pass, without sorting or shuffling.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.numbers import finite_or_null
 from daymark.models.autocorrelation import persistence
 from daymark.models.udf import per_series
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.changepoints import dated_changepoints, neighbour, with_region_starts
-from daymark.operators.daily import in_day_order, whole_series
-from daymark.operators.outliers import with_fences
+from daymark.operators.changepoints import break_positions
+from daymark.operators.outliers import is_beyond_fences, quartiles
 
 LAGS = (1, 7, 30, 90, 365)
 SEASONAL_ACF = 0.3
@@ -28,46 +27,13 @@ PEAK_REACH = 10
 MIN_SHAPE_VALUES = 10
 
 
-@dataclass(frozen=True)
-class Feature:
-    """How to build one aggregate, and the step whose columns it reads besides ``day`` and ``value``."""
+def neighbour(offset: int) -> Column:
+    """The series' value ``offset`` positions later, or earlier if negative; null beyond its ends."""
+    return F.get("run", F.col("position") + offset)
 
-    aggregate: Callable[[], Column]
-    step: Callable[[DataFrame], DataFrame] | None = None
 
-
-def with_position(rows: DataFrame) -> DataFrame:
-    """Add ``position``, counting the series' rows from 0, and ``deviation`` from its mean."""
-    deviation = F.col("value") - F.avg("value").over(whole_series())
-    return rows.withColumns({"position": F.row_number().over(in_day_order()) - 1, "deviation": deviation})
-
-
-def with_lags(rows: DataFrame) -> DataFrame:
-    """Add ``lag_k``, the value k rows earlier, for each of ``LAGS``."""
-    return rows.withColumns({f"lag_{lag}": neighbour(-lag) for lag in LAGS})
-
-
-def _with_turns(rows: DataFrame) -> DataFrame:
-    value, before, after = F.col("value"), neighbour(-1), neighbour(1)
-    around = [neighbour(offset) for offset in range(-PEAK_REACH, PEAK_REACH + 1) if offset]
-    return rows.withColumns(
-        {
-            "crosses_zero": F.signum(value) != F.signum(before),
-            "is_maximum": (value > before) & (value > after),
-            "is_minimum": (value < before) & (value < after),
-            "is_peak": around[0].isNotNull() & around[-1].isNotNull() & (value > F.greatest(*around)),
-        }
-    )
-
-
-def _with_frequency(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("frequency", F.count("*").over(Window.partitionBy(*SERIES_ID, "value")))
-
-
-def autocorrelation(lag: int, counted: Column | None = None) -> Column:
-    """Pearson's correlation of ``value`` with ``lag_k`` over the ``counted`` rows; 0 where it is undefined."""
-    earlier = F.col(f"lag_{lag}") if counted is None else F.when(counted, F.col(f"lag_{lag}"))
-    later = F.when(earlier.isNotNull(), F.col("value"))
+def _autocorrelation(lag: int) -> Column:
+    earlier, later = neighbour(-lag), F.when(F.col("position") >= lag, F.col("value"))
     correlation = F.try_divide(F.covar_pop(earlier, later), F.stddev_pop(earlier) * F.stddev_pop(later))
     return F.coalesce(finite_or_null(correlation), F.lit(0.0))
 
@@ -81,74 +47,83 @@ def _mean() -> Column:
 
 
 def _cv() -> Column:
-    std = F.stddev_pop("value")
-    return F.when(_mean() == 0, math.inf).when(std != 0, std / F.abs(_mean()))
+    mean, std = _mean(), F.stddev_pop("value")
+    return F.when(mean == 0, math.inf).when(std != 0, std / F.abs(mean))
 
 
 def _variance_stability() -> Column:
-    return F.when((_mean() > 0) & _varies(), 1 / (1 + F.stddev_pop("value") / _mean())).otherwise(0.0)
+    mean = _mean()
+    return F.when((mean > 0) & _varies(), 1 / (1 + F.stddev_pop("value") / mean)).otherwise(0.0)
 
 
 def _mad() -> Column:
-    return F.avg(F.abs("deviation"))
+    return F.avg(F.abs(F.col("value") - F.col("level")))
 
 
 def _stability() -> Column:
-    level = F.when(_mean() == 0, F.stddev_pop("value")).otherwise(F.abs(_mean()))
-    return 1 / (1 + F.try_divide(_mad(), level))
+    mean = F.avg("value")
+    return 1 / (1 + F.try_divide(_mad(), F.when(mean == 0, F.stddev_pop("value")).otherwise(F.abs(mean))))
+
 
+def _is_peak(reach: int, sign: int = 1) -> Column:
+    """Whether the value is strictly above, or with sign -1 below, the ``reach`` values on either side."""
+    position, value = F.col("position"), F.col("value")
+    inside = position.between(reach, F.size("run") - (reach + 1))
+    around = F.concat(F.slice("run", position + (1 - reach), reach), F.slice("run", position + 2, reach))
+    return F.when(inside, value > F.array_max(around) if sign > 0 else value < F.array_min(around))
 
-def _slope() -> Column:
-    return F.regr_slope("value", "position")
+
+def _last_of_its_value() -> Column:
+    """Walking the sorted values, whether this position ends a run of equal ones."""
+    position = F.col("position")
+    return ~F.get("ranked", position).eqNullSafe(F.get("ranked", position + 1))
 
 
 def _entropy_bits() -> Column:
-    return F.when(_varies(), F.log2(F.count("*")) - F.avg(F.log2("frequency"))).otherwise(0.0)
-
-
-def _history(*fields: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("day", "value", *fields)))
-
-
-FEATURES: dict[str, Feature] = {
-    "n": Feature(lambda: F.count("*")),
-    "varies": Feature(_varies),
-    "mean": Feature(_mean),
-    "std": Feature(lambda: F.stddev_pop("value")),
-    "variance": Feature(lambda: F.var_pop("value")),
-    "min_value": Feature(lambda: F.min("value")),
-    "max_value": Feature(lambda: F.max("value")),
-    "value_range": Feature(lambda: F.max("value") - F.min("value")),
-    "cv": Feature(_cv),
-    "variance_stability": Feature(_variance_stability),
-    "skewness": Feature(lambda: F.skewness("value")),
-    "kurtosis": Feature(lambda: F.kurtosis("value")),
-    "mad": Feature(_mad, with_position),
-    "stability": Feature(_stability, with_position),
-    "slope": Feature(_slope, with_position),
-    "trend_strength": Feature(lambda: F.abs(_slope()), with_position),
-    "intercept": Feature(lambda: F.regr_intercept("value", "position"), with_position),
-    "r2": Feature(lambda: F.regr_r2("value", "position"), with_position),
-    **{f"acf{lag}": Feature(partial(autocorrelation, lag), with_lags) for lag in LAGS},
-    "persistence": Feature(lambda: per_series(persistence, "lag int", values=_history()["value"])["lag"]),
-    "zero_crossings": Feature(lambda: F.count_if("crosses_zero"), _with_turns),
-    "local_maxima": Feature(lambda: F.count_if("is_maximum"), _with_turns),
-    "local_minima": Feature(lambda: F.count_if("is_minimum"), _with_turns),
-    "peaks": Feature(lambda: F.count_if("is_peak"), _with_turns),
-    "iqr": Feature(lambda: F.max("iqr"), with_fences),
-    "outlier_ratio": Feature(lambda: F.count_if("outlier") / F.count("*"), with_fences),
-    "changepoint_count": Feature(lambda: F.count_if("starts_region").cast("int"), with_region_starts),
-    "distinct_values": Feature(lambda: F.round(F.sum(1 / F.col("frequency"))).cast("bigint"), _with_frequency),
-    "entropy_bits": Feature(_entropy_bits, _with_frequency),
-    "normalized_entropy": Feature(
-        lambda: F.when(_varies(), _entropy_bits() / F.log2(F.count("*"))).otherwise(0.0), _with_frequency
-    ),
-    # These describe a forward-filled series only.
-    "data_points": Feature(lambda: F.count_if("observed")),
-    "history": Feature(lambda: _history("observed", "previous_day")),
-    "region_starts": Feature(
-        lambda: F.sort_array(F.collect_list(F.when(F.col("starts_region"), F.col("day")))), with_region_starts
-    ),
+    position = F.col("position")
+    share = (position + 2 - F.array_position("ranked", F.get("ranked", position))) / F.size("run")
+    return F.sum(F.when(_last_of_its_value(), share * F.log2(1 / share)))
+
+
+# The rows have ``position`` and ``value``; and of their series ``run`` (all values in order), ``ranked`` (sorted),
+# ``level`` (the mean), ``q1`` and ``q3``.
+FEATURES: dict[str, Callable[[], Column]] = {
+    "n": lambda: F.count("value"),
+    "varies": _varies,
+    "mean": _mean,
+    "std": lambda: F.stddev_pop("value"),
+    "variance": lambda: F.var_pop("value"),
+    "min_value": lambda: F.min("value"),
+    "max_value": lambda: F.max("value"),
+    "value_range": lambda: F.max("value") - F.min("value"),
+    "cv": _cv,
+    "variance_stability": _variance_stability,
+    "skewness": lambda: F.skewness("value"),
+    "kurtosis": lambda: F.kurtosis("value"),
+    "iqr": lambda: F.max(F.col("q3") - F.col("q1")),
+    "mad": _mad,
+    "stability": _stability,
+    "slope": lambda: F.regr_slope("value", "position"),
+    "trend_strength": lambda: F.abs(F.regr_slope("value", "position")),
+    "intercept": lambda: F.regr_intercept("value", "position"),
+    "r2": lambda: F.regr_r2("value", "position"),
+    **{f"acf{lag}": partial(_autocorrelation, lag) for lag in LAGS},
+    "zero_crossings": lambda: F.count_if(F.signum("value") != F.signum(neighbour(-1))),
+    "local_maxima": lambda: F.count_if(_is_peak(1)),
+    "local_minima": lambda: F.count_if(_is_peak(1, sign=-1)),
+    "peaks": lambda: F.count_if(_is_peak(PEAK_REACH)),
+    "outlier_ratio": lambda: F.avg(is_beyond_fences(F.col("value")).cast("int")),
+    "distinct_values": lambda: F.count_if(_last_of_its_value()),
+    "entropy_bits": _entropy_bits,
+    "normalized_entropy": lambda: F.when(_varies(), F.least(_entropy_bits() / F.log2(F.count("*")), F.lit(1.0))).otherwise(0.0),
+}
+
+# These are taken once from a series' row, before it is exploded.
+SERIES_FEATURES: dict[str, Callable[[], Column]] = {
+    "data_points": lambda: F.size("days").cast("bigint"),
+    "has_infinite": lambda: F.col("has_infinite"),
+    "persistence": lambda: per_series(persistence, "lag int", values=F.col("run"))["lag"],
+    "changepoint_count": lambda: F.size(break_positions(F.col("run"))["starts"]),
 }
 
 LEVEL_FEATURES = ("data_points", "mean", "std")
@@ -158,35 +133,42 @@ SHAPE_FEATURES = (
 )
 
 
-def profile(rows: DataFrame, names: Iterable[str], custom: Mapping[str, Feature] | None = None) -> DataFrame:
-    """One row per series with the named ``FEATURES`` and any ``custom`` ones."""
-    features = {name: FEATURES[name] for name in names} | dict(custom or {})
-    needed = {feature.step for feature in features.values()} - {None}
-    # Steps run in the order of the registry, which keeps the one that sorts differently for last.
-    for step in dict.fromkeys(feature.step for feature in (*FEATURES.values(), *features.values())):
-        if step in needed:
-            rows = step(rows)
-    return rows.groupBy(*SERIES_ID).agg(*[feature.aggregate().alias(name) for name, feature in features.items()])
+def profile(
+    histories: DataFrame, names: Sequence[str], filled: bool = True, custom: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One row per series with the named features of its filled or its observed values, and ``custom`` aggregates."""
+    once = {name: SERIES_FEATURES[name]() for name in names if name in SERIES_FEATURES}
+    aggregates = {name: F.max(name) if name in once else FEATURES[name]() for name in names} | dict(custom or {})
+    level = F.try_divide(F.aggregate("run", F.lit(0.0), lambda total, value: total + value), F.size("run"))
+    return (
+        histories.withColumn("run", F.col("filled" if filled else "values"))
+        .withColumns({"ranked": F.sort_array("run"), "level": level, **once})
+        .withColumns(quartiles(F.col("ranked")))
+        .select("*", F.posexplode_outer("run").alias("position", "value"))
+        .groupBy(*SERIES_ID)
+        .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    )
 
 
-def has_shape(min_values: int = MIN_SHAPE_VALUES) -> Column:
-    """Whether a profile with ``n`` and ``varies`` has enough different values to describe."""
+def _has_shape(min_values: int = MIN_SHAPE_VALUES) -> Column:
     return F.col("varies") & (F.col("n") >= min_values)
 
 
-def shaped_profile(rows: DataFrame, names: Iterable[str], min_values: int = MIN_SHAPE_VALUES) -> DataFrame:
+def shaped_profile(
+    histories: DataFrame, names: Sequence[str], filled: bool = True, min_values: int = MIN_SHAPE_VALUES
+) -> DataFrame:
     """Like ``profile``, but only for series with at least ``min_values`` values that are not all equal."""
-    return profile(rows, ["n", "varies", *names]).where(has_shape(min_values)).select(*SERIES_ID, *names)
+    return profile(histories, ["n", "varies", *names], filled).where(_has_shape(min_values)).select(*SERIES_ID, *names)
 
 
-def feature_rows(filled: DataFrame, shape: Iterable[str] = SHAPE_FEATURES, extra: Iterable[str] = ()) -> DataFrame:
-    """The wide row per filled series. The ``shape`` features are null for short and constant series."""
-    described = profile(filled, ["n", "varies", *LEVEL_FEATURES, *shape, *extra])
-    known = [F.when(has_shape() & ~F.isnan(name), F.col(name)).alias(name) for name in shape]
+def feature_rows(histories: DataFrame, shape: Sequence[str] = SHAPE_FEATURES, extra: Sequence[str] = ()) -> DataFrame:
+    """The wide row per series. The ``shape`` features are null for short and constant series, and never NaN."""
+    described, has_shape = profile(histories, ["n", "varies", *LEVEL_FEATURES, *shape, *extra]), _has_shape()
+    known = [F.when(has_shape & ~F.isnan(name), F.col(name)).alias(name) for name in shape]
     return described.select(*SERIES_ID, *LEVEL_FEATURES, *known, *extra)
 
 
-def seasonality(filled: DataFrame) -> DataFrame:
+def seasonality(histories: DataFrame) -> DataFrame:
     """One row per series and lag, with the autocorrelation there and whether it points to a season."""
 
     def at_lag(lag: int) -> Column:
@@ -198,11 +180,5 @@ def seasonality(filled: DataFrame) -> DataFrame:
             (F.lit(lag > 1) & (F.abs(acf) > SEASONAL_ACF)).alias("seasonal"),
         )
 
-    described = profile(filled, ["n", *[f"acf{lag}" for lag in LAGS]])
+    described = profile(histories, ["n", *[f"acf{lag}" for lag in LAGS]])
     return described.select(*SERIES_ID, F.inline(F.array(*map(at_lag, LAGS))))
-
-
-def breaks(filled: DataFrame) -> DataFrame:
-    """One row per series and region of high variance, with the day of its sharpest step."""
-    described = profile(filled, ["history", "region_starts"])
-    return described.select(*SERIES_ID, F.inline(dated_changepoints(F.col("history"), F.col("region_starts"))))

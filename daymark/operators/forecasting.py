@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.calendar import midnight, next_weekdays
-from daymark.functions.labels import label_json, parse_label_json, with_labels
+from daymark.functions.labels import label_json, with_labels
 from daymark.models.arima import forecast_arima
 from daymark.models.trend import forecast_trend
 from daymark.models.udf import per_series
-from daymark.operators.catalog import SERIES_ID, SERIES_NAME, labelled_catalog
+from daymark.operators.catalog import POINT_KEY, SERIES_ID, labelled_catalog
 from daymark.operators.classification import SEASON_LAGS, is_forecastable, season_names
 from daymark.operators.daily import as_arrays, by_series, weekday_frames, whole_series
 from daymark.operators.skew import greatest_per, salted_join
@@ -69,7 +69,7 @@ def _values_if(condition: Column) -> Column:
 
 
 def saturating_fits(
-    days: DataFrame, flexibilities: Sequence[float] = (FLOOR_FLEXIBILITY,), horizon: int = HORIZON
+    histories: DataFrame, flexibilities: Sequence[float] = (FLOOR_FLEXIBILITY,), horizon: int = HORIZON
 ) -> DataFrame:
     """Per series and ``flexibility``, a trend without seasons that stays between 0 and ``cap``."""
     fit = trend_fit(
@@ -79,8 +79,7 @@ def saturating_fits(
         interval_width=F.lit(INTERVAL_WIDTH),
     )
     return (
-        as_arrays(days)
-        .withColumns({"future": _days_ahead(horizon), "cap": _cap()})
+        histories.withColumns({"future": _days_ahead(horizon), "cap": _cap()})
         .withColumn("flexibility", F.explode(F.lit([float(each) for each in flexibilities])))
         .select(*SERIES_ID, "flexibility", "cap", "future", fit.alias("fit"))
     )
@@ -95,7 +94,6 @@ def arima_fits(days: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 def adaptive_fits(parameters: DataFrame, horizon: int = ADAPTIVE_HORIZON) -> DataFrame:
     """Per classed series, a saturating trend times the seasons that its model parameters chose."""
-    observed = F.filter("history", lambda day: day["observed"])
     fit = trend_fit(
         _values_if(is_forecastable()),
         flexibility=F.col("changepoint_prior_scale"),
@@ -106,13 +104,8 @@ def adaptive_fits(parameters: DataFrame, horizon: int = ADAPTIVE_HORIZON) -> Dat
         changepoints=F.transform("changepoint_days", F.unix_date),
         interval_width=F.coalesce("interval_width", F.lit(0.8)),
     )
-    return (
-        parameters.withColumn("history", observed)
-        .withColumns({"days": F.transform("history.day", F.unix_date), "values": F.col("history.value")})
-        .withColumns({"future": _days_ahead(horizon), "cap": _cap()})
-        .withColumn("fit", fit)
-        .drop("history", "days", "values")
-    )
+    capped = parameters.withColumns({"future": _days_ahead(horizon), "cap": _cap()})
+    return capped.withColumn("fit", fit).drop("days", "values")
 
 
 def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
@@ -159,35 +152,37 @@ def forecast_days(fits: DataFrame) -> DataFrame:
     )
 
 
-def forecast_points(fits: DataFrame, catalog: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
-    """Fits with a ``run_id`` as points of ordinary series, one series per source and forecast type.
-
-    Sources that differ only in labels that a forecast drops share their series. On each day the one highest
-    in ``precedence``, then in its ids, supplies all three types, so that the bounds stay in order.
-    """
-    dropped = ("job", "auid", "biz_date", "forecast", "forecast_type")
-    targets = labelled_catalog(catalog).select(
-        *SERIES_ID,
-        F.concat("job_id", F.lit(FORECAST_SUFFIX)).alias("job"),
-        "metric_name",
-        label_json(F.col("labels"), without=dropped).alias("labels"),
-    )
-    winners = greatest_per(
-        forecast_days(fits.join(targets, SERIES_ID)), [*SERIES_NAME, "day"], [*precedence, *SERIES_ID, "run_id", *BANDS]
-    )
+def forecast_series(fits: DataFrame, catalog: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+    """Fits with a ``run_id`` as named series, one per source and forecast type, with ``future`` and ``forecast``."""
+    dropped = ("job", "auid", "biz_date", "forecast")
     typed = [
-        F.struct(
-            label_json(with_labels(F.col("labels"), {"forecast_type": F.lit(name)})).alias("labels"),
-            F.col(band).alias("metric_value"),
-        )
+        F.struct(F.lit(name).alias("forecast_type"), F.col(f"fit.{band}").alias("forecast"))
         for name, band in FORECAST_TYPES.items()
     ]
-    return winners.withColumn("labels", parse_label_json(F.col("labels"))).select(
-        "job",
-        "metric_name",
-        midnight(F.col("day")).alias("metric_timestamp"),
-        "run_id",
-        *precedence,
-        F.col("metric_id").alias("source_metric_id"),
-        F.inline(F.array(*typed)),
+    labels = with_labels(F.col("labels"), {"forecast_type": F.col("forecast_type")})
+    return (
+        fits.where(is_fitted())
+        .join(labelled_catalog(catalog), SERIES_ID)
+        .select("*", F.inline(F.array(*typed)))
+        .select(
+            F.concat("job_id", F.lit(FORECAST_SUFFIX)).alias("job"),
+            "metric_name",
+            label_json(labels, without=dropped).alias("labels"),
+            *precedence,
+            *[F.col(name).alias(f"source_{name}") for name in SERIES_ID],
+            "run_id",
+            "future",
+            "forecast",
+        )
     )
+
+
+def forecast_points(series: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+    """The points of ``forecast_series`` that have been given their ids.
+
+    Sources that differ only in labels that a forecast drops share their series. On each day the one highest
+    in ``precedence``, then in its ids, wins. It wins in all three types, so the bounds stay in order.
+    """
+    points = series.select("*", F.inline(F.arrays_zip("future", "forecast")).alias("day", "metric_value"))
+    stamped = points.withColumn("metric_timestamp", midnight(F.date_from_unix_date("day")))
+    return greatest_per(stamped, POINT_KEY, [*precedence, "source_job_idx", "source_metric_id", "run_id", "metric_value"])

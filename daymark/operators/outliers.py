@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import finite_points, whole_series
+from daymark.operators.daily import finite_points
 from daymark.operators.skew import salted_join
 from daymark.session import materialize
 
@@ -18,36 +19,44 @@ def _fences() -> dict[str, Column]:
     return {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
 
 
-def with_fences(days: DataFrame) -> DataFrame:
-    """Add the series' ``iqr`` and fences, and whether the day is an ``outlier`` by more than rounding noise."""
-    value, slack = F.col("value"), 1e-9 * F.col("iqr")
-    return (
-        days.withColumn("quartiles", F.percentile(value, [0.25, 0.75]).over(whole_series()))
-        .withColumns({"q1": F.col("quartiles")[0], "q3": F.col("quartiles")[1]})
-        .withColumns({"iqr": F.col("q3") - F.col("q1"), **_fences()})
-        .withColumn("outlier", (F.col("lower_fence") - value > slack) | (value - F.col("upper_fence") > slack))
-        .drop("quartiles", "q1", "q3")
-    )
+def quartiles(ranked: Column) -> dict[str, Column]:
+    """``q1`` and ``q3`` of a sorted array, interpolated linearly between its values."""
 
+    def quantile(share: float) -> Column:
+        at = (F.size(ranked) - 1) * share
+        below, above = F.get(ranked, F.floor(at).cast("int")), F.get(ranked, F.ceil(at).cast("int"))
+        return below + (above - below) * (at % 1)
 
-def _is_outlier_day() -> Column:
-    """Quartiles of fewer than ten values, or without any distance between them, give no useful fences."""
-    return F.col("outlier") & (F.col("iqr") > 0) & (F.col("length") >= 10)
+    return {"q1": quantile(0.25), "q3": quantile(0.75)}
 
 
-def _fenced(days: DataFrame) -> DataFrame:
-    return with_fences(days.withColumn("length", F.count("*").over(whole_series())))
+def is_beyond_fences(value: Column) -> Column:
+    """Whether a value lies outside the fences of a row's ``q1`` and ``q3`` by more than rounding noise."""
+    lower, upper = _fences().values()
+    return F.greatest(lower - value, value - upper) > 1e-9 * (F.col("q3") - F.col("q1"))
 
 
-def days_beyond_fences(days: DataFrame) -> DataFrame:
+def _with_outliers(histories: DataFrame) -> DataFrame:
+    """Quartiles of fewer than ten values, or without any distance between them, give no useful fences."""
+    fenced = (F.size("values") >= 10) & (F.col("q1") < F.col("q3"))
+    outliers = F.filter(F.arrays_zip("days", "values"), lambda day: fenced & is_beyond_fences(day["values"]))
+    ranked = histories.withColumn("ranked", F.sort_array("values"))
+    return with_computed(ranked.withColumns(quartiles(F.col("ranked"))), outliers=outliers)
+
+
+def days_beyond_fences(histories: DataFrame) -> DataFrame:
     """The days on which a series lies outside its own fences."""
-    return _fenced(days).where(_is_outlier_day()).select(*SERIES_ID, "day", "value", *_fences())
+    return (
+        _with_outliers(histories)
+        .withColumns(_fences())
+        .select(*SERIES_ID, F.inline("outliers").alias("day", "value"), *_fences())
+        .withColumn("day", F.date_from_unix_date("day"))
+    )
 
 
-def outlier_day_sets(days: DataFrame) -> DataFrame:
+def outlier_day_sets(histories: DataFrame) -> DataFrame:
     """One row per series, with its outlier ``days`` as a sorted, possibly empty array of day numbers."""
-    outlier_days = F.sort_array(F.collect_list(F.when(_is_outlier_day(), F.unix_date("day"))))
-    return _fenced(days).groupBy(*SERIES_ID).agg(outlier_days.alias("days"))
+    return _with_outliers(histories).select(*SERIES_ID, "outliers.days")
 
 
 def job_day_counts(points: DataFrame) -> DataFrame:

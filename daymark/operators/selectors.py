@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.labels import NAME, label_or_empty
 from daymark.operators.skew import salted_join
 from daymark.session import materialize
-from daymark.sources.documents import with_computed
 
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _MATCHER = rf"[A-Za-z_][A-Za-z0-9_]*+(?:=~|!~|!=|=){_QUOTED}"

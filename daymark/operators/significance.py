@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.models.stationarity import augmented_dickey_fuller, kpss
 from daymark.models.udf import per_series
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import as_arrays
 from daymark.operators.features import shaped_profile
 
 MIN_TEST_VALUES = 84
@@ -19,7 +19,7 @@ DICKEY_FULLER_LIMIT = -2.8616
 KPSS_LIMIT = 0.146
 
 
-def linear_trends(days: DataFrame) -> DataFrame:
+def linear_trends(histories: DataFrame) -> DataFrame:
     """Each series' least-squares line over positions, with the two-sided p-value of its slope.
 
     That probability is the incomplete beta function at 1 - r2, which Commons Math, a part of every Spark
@@ -28,27 +28,27 @@ def linear_trends(days: DataFrame) -> DataFrame:
     unexplained = F.greatest(1 - F.col("r2"), F.lit(0.0))
     beta = [F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")]
     return (
-        shaped_profile(days, ["n", "slope", "intercept", "r2"], min_values=3)
+        shaped_profile(histories, ["n", "slope", "intercept", "r2"], filled=False, min_values=3)
         .withColumn("p_value", F.try_reflect(*beta, unexplained, (F.col("n") - 2) / 2, F.lit(0.5)).cast("double"))
         .withColumn("p_value", F.when(F.col("p_value") < 1e-8, 0.0).otherwise(F.col("p_value")))
     )
 
 
-def _test(days: DataFrame, statistic: Callable[..., dict | None], limit: float) -> DataFrame:
+def _test(histories: DataFrame, statistic: Callable[..., dict | None], limit: float) -> DataFrame:
     values = F.col("values")
     return (
-        as_arrays(days, n=F.count("*"), varies=F.min("value") < F.max("value"))
+        with_computed(histories, n=F.size(values).cast("bigint"), varies=F.array_min(values) < F.array_max(values))
         .where(F.col("varies") & (F.col("n") >= MIN_TEST_VALUES))
         .withColumn("test", per_series(statistic, "lags int, statistic double", values=values))
         .select(*SERIES_ID, "n", "test.*", F.coalesce(F.col("test.statistic") < limit, F.lit(False)).alias("stationary"))
     )
 
 
-def unit_root_tests(days: DataFrame) -> DataFrame:
+def unit_root_tests(histories: DataFrame) -> DataFrame:
     """The augmented Dickey-Fuller test; a series is ``stationary`` if a unit root is rejected."""
-    return _test(days, augmented_dickey_fuller, DICKEY_FULLER_LIMIT)
+    return _test(histories, augmented_dickey_fuller, DICKEY_FULLER_LIMIT)
 
 
-def trend_stationarity_tests(days: DataFrame) -> DataFrame:
+def trend_stationarity_tests(histories: DataFrame) -> DataFrame:
     """The KPSS test; a series is ``stationary`` around its linear trend unless that is rejected."""
-    return _test(days, kpss, KPSS_LIMIT)
+    return _test(histories, kpss, KPSS_LIMIT)

@@ -43,6 +43,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         .withColumns({"_block": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
         .drop("_origin")
     )
+    if not keys and blocks.rdd.getNumPartitions() <= 1:
+        return blocks.select(*rows.columns, (F.col("_slot") + 1).alias(name))
     up_to_block = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block"))
     shifts = (
         blocks.groupBy(*keys, "_block")

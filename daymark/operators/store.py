@@ -147,18 +147,20 @@ def series_cardinality(samples: DataFrame, sketch_bits: int = 14) -> DataFrame:
     One HyperLogLog sketch per job serves both scopes; 14 bits give a standard error of about 0.8%.
     """
 
-    def sketch(labels: Column) -> Column:
-        series = F.xxhash64(F.coalesce("metric_name", F.lit("")), F.sort_array(F.map_entries(labels)))
-        return F.hll_sketch_agg(series, sketch_bits)
-
     def scope(name: str, job: Column) -> Column:
         return F.struct(F.lit(name).alias("scope"), job.alias("job"))
 
-    labels = F.col("labels")
-    per_job = samples.groupBy(label_or_empty(labels, "job").alias("own_job")).agg(
+    labels, logical = F.col("labels"), F.col("logical")
+    undated = F.sort_array(F.map_entries(without_labels(labels, "biz_date")))
+    hashed = samples.select(
+        label_or_empty(labels, "job").alias("own_job"),
+        label("biz_date").alias("biz_date"),
+        F.xxhash64(F.coalesce("metric_name", F.lit("")), undated).alias("logical"),
+    )
+    per_job = hashed.groupBy("own_job").agg(
         F.count("*").alias("samples"),
-        sketch(labels).alias("stored"),
-        sketch(without_labels(labels, "biz_date")).alias("logical"),
+        F.hll_sketch_agg(F.xxhash64(logical, "biz_date"), sketch_bits).alias("stored"),
+        F.hll_sketch_agg(logical, sketch_bits).alias("logical"),
     )
     return (
         per_job.select("*", F.inline(F.array(scope("job", F.col("own_job")), scope("all", F.lit("")))))

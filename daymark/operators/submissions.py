@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.calendar import SECONDS_PER_DAY, is_valid_epoch_ms, midnight_seconds, parse_biz_date, utc_day
 from daymark.functions.labels import label_json, label_or_empty, metric_line, series_text, without_labels
 from daymark.functions.numbers import floor_div
 from daymark.operators.catalog import SERIES_NAME
-from daymark.sources.documents import with_computed
 
 STALENESS_DAYS = 365
 OUT_OF_WINDOW = "out of allowed window"

@@ -81,8 +81,3 @@ def count_of(rows: DataFrame) -> Column:
 def total(column: str | Column) -> Column:
     """A sum for a report, which is 0 over no rows."""
     return F.coalesce(F.sum(column), F.lit(0))
-
-
-def single_row(spark: SparkSession, **values: object) -> DataFrame:
-    """A DataFrame with one row of constants."""
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])

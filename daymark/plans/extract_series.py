@@ -6,27 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.clock import DAY, HOUR
-from daymark.operators.catalog import SERIES_NAME
+from daymark.frames import single_row
+from daymark.operators.catalog import POINT_KEY, SERIES_NAME
 from daymark.operators.executions import run_status
-from daymark.operators.extraction import SELECTOR, resume_points, selector_points
+from daymark.operators.extraction import SELECTOR, resume_points, selector_series
 from daymark.operators.selectors import parse_selectors
 from daymark.operators.skew import greatest_per, number_rows
-from daymark.plans.context import JobContext, JobResult, count_of, single_row
+from daymark.plans.context import JobContext, JobResult, count_of
 from daymark.session import materialize
-from daymark.storage.facts import NAMED_POINT_KEY, with_replaced, within_span_of
+from daymark.storage.facts import with_replaced
 
 
-def _outcomes(context: JobContext, runs: DataFrame, points: DataFrame) -> DataFrame:
+def _outcomes(context: JobContext, runs: DataFrame, series: DataFrame) -> DataFrame:
     """A run that found nothing has still covered the time up to now. A malformed one has covered none."""
-    found = (
-        points.groupBy("run_id", *SERIES_NAME)
-        .agg(F.count("*").alias("points"), F.max("metric_timestamp").alias("newest"))
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("series_count"),
-            F.sum("points").alias("metrics_saved_count"),
-            F.max("newest").alias("newest"),
-        )
+    found = series.groupBy("run_id").agg(
+        F.count("*").alias("series_count"),
+        F.sum(F.size("points")).alias("metrics_saved_count"),
+        F.max(F.array_max("points.metric_timestamp")).alias("newest"),
     )
     malformed = F.col("matchers").isNull()
     return (
@@ -65,13 +61,14 @@ def extract_series(
 
     catalog_before, points_before = facts.catalog(), facts.points()
     with log.running(parse_selectors(numbered), "extract") as runs:
-        points = materialize(selector_points(context.table("store_samples"), runs, now, step_hours * HOUR))
-        winners = greatest_per(points, NAMED_POINT_KEY, ["ts", "value", "run_id"])
+        series = materialize(selector_series(context.table("store_samples"), runs, now, step_hours * HOUR))
         with context.warehouse.transaction():
-            written = facts.upsert(materialize(winners.withColumnRenamed("value", "metric_value")))
-            closed = log.close(_outcomes(context, runs, points))
+            points = facts.with_ids(series, spread_by=["run_id"]).select("*", F.inline("points"))
+            winners = greatest_per(points, POINT_KEY, ["ts", "value", "run_id"])
+            written = facts.upsert(winners.withColumnRenamed("value", "metric_value"))
+            closed = log.close(_outcomes(context, runs, series))
 
-    rows = facts.with_names(written).select(*NAMED_POINT_KEY, "metric_value")
+    rows = facts.with_names(with_replaced(written, catalog_before, points_before))
     report = (
         closed.agg(
             F.count_if(F.col("status") == "completed").alias("selectors_completed"),
@@ -80,4 +77,4 @@ def extract_series(
         .withColumn("metrics_saved_count", count_of(written))
         .withColumn("status", run_status(F.col("selectors_completed"), F.col("failed_series")))
     )
-    return JobResult(with_replaced(rows, catalog_before, points_before.where(within_span_of(written))), report)
+    return JobResult(rows.select(*SERIES_NAME, "metric_timestamp", "metric_value", "replaced"), report)

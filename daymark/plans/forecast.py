@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.clock import DAY
+from daymark.frames import single_row
 from daymark.operators import classification, forecast_configs, forecasting
-from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import HISTORY_DAYS, observed_days, points_since
+from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
+from daymark.operators.daily import HISTORY_DAYS, histories, observed_days, points_since
 from daymark.operators.executions import run_status
-from daymark.operators.features import SHAPE_FEATURES
 from daymark.operators.skew import number_rows, salted_join
-from daymark.plans.context import JobContext, JobResult, count_of, single_row, total
+from daymark.plans.context import JobContext, JobResult, count_of, total
 from daymark.session import materialize
-from daymark.storage.facts import NAMED_POINT_KEY
 from daymark.storage.run_log import closing_status
 from daymark.storage.warehouse import Table
 
 FORECAST_METADATA = Table(
     "forecast_metadata", "job_idx bigint, metric_id bigint, run_id bigint, metadata string", key=(*SERIES_ID, "run_id")
 )
+_SOURCE = ["source_job_idx", "source_metric_id"]
 
 
 def recent_points(context: JobContext, history_days: int = HISTORY_DAYS) -> DataFrame:
@@ -31,12 +31,6 @@ def recent_points(context: JobContext, history_days: int = HISTORY_DAYS) -> Data
     return points_since(context.table("metric_points"), context.business_date - history_days * DAY)
 
 
-def model_parameters(points: DataFrame) -> DataFrame:
-    """Every series with all its features, its class and the model parameters chosen from them."""
-    profiles = classification.filled_profiles(points, SHAPE_FEATURES, ["history", "region_starts"])
-    return classification.with_model_parameters(classification.classify(profiles))
-
-
 def _counts(fits: DataFrame) -> DataFrame:
     fitted = forecasting.is_fitted()
     return fits.agg(
@@ -63,7 +57,8 @@ def _run_model(
     record = single_row(context.spark, **run, selection_value='{job=~".*"}', model_config=json.dumps(settings))
     with log.running(record, "forecast") as opened, warehouse.transaction():
         fits = materialize(fits.withColumn("run_id", F.lit(run["run_id"]).cast("bigint")))
-        facts.upsert(materialize(forecasting.forecast_points(fits, context.table("metric_catalog"))))
+        series = forecasting.forecast_series(fits, context.table("metric_catalog"))
+        facts.upsert(forecasting.forecast_points(facts.with_ids(series, spread_by=_SOURCE)))
         if also_store:
             also_store(fits)
         counts = _counts(fits).first().asDict()
@@ -80,7 +75,7 @@ def forecast_saturating(
     dry_run: bool = False,
 ) -> JobResult:
     """Forecast every series by calendar day with a trend that never goes below zero. The rows are the forecasts."""
-    fits = forecasting.saturating_fits(observed_days(recent_points(context, history_days)), [flexibility], horizon)
+    fits = forecasting.saturating_fits(histories(recent_points(context, history_days)), [flexibility], horizon)
     settings = {
         "model": "saturating",
         "changepoint_prior_scale": flexibility,
@@ -117,7 +112,8 @@ def forecast_by_class(
     dry_run: bool = False,
 ) -> JobResult:
     """Class every series and forecast the suitable ones with settings to match. The rows are the forecasts."""
-    fits = forecasting.adaptive_fits(model_parameters(recent_points(context, history_days)), horizon)
+    parameters = classification.model_parameters(histories(recent_points(context, history_days)))
+    fits = forecasting.adaptive_fits(parameters, horizon)
     settings = {"model": "adaptive", "seasonality_mode": "multiplicative", "history_days": history_days, "horizon": horizon}
     return _run_model(context, fits, settings, dry_run, lambda stored: _store_metadata(context, stored))
 
@@ -128,7 +124,7 @@ def save_metadata(context: JobContext, run_id: int | None = None, history_days:
     They are filed under ``run_id``, by default the next run's. Saving a run again replaces its documents.
     """
     run_id = context.run_log().last_run_id() + 1 if run_id is None else run_id
-    parameters = model_parameters(recent_points(context, history_days))
+    parameters = classification.model_parameters(histories(recent_points(context, history_days)))
     documents = _store_metadata(context, parameters.withColumn("run_id", F.lit(run_id)))
     return JobResult(documents, documents.agg(F.count("*").alias("documents_saved")))
 
@@ -170,7 +166,8 @@ def forecast_configured(
         days = forecast_configs.days_in_windows(configs, selection, context.table("metric_points"))
         fits = materialize(forecasting.configured_fits(configs, days))
         by_run = salted_join(fits, runs.select("config_id", "run_id"), ["config_id"], SERIES_ID)
-        points = materialize(forecasting.forecast_points(by_run, catalog, precedence=["config_id"]))
+        series = facts.with_ids(forecasting.forecast_series(by_run, catalog, ["config_id"]), spread_by=_SOURCE)
+        points = materialize(forecasting.forecast_points(series, ["config_id"]))
         written = facts.upsert(points)
         closed = log.close(_config_outcomes(opened, selection, fits))
 
@@ -185,6 +182,6 @@ def forecast_configured(
     )
     if not as_points:
         return JobResult(forecasting.forecast_days(fits), report)
-    sources = points.select(*NAMED_POINT_KEY, "config_id", "source_metric_id")
-    stored = facts.with_names(written).select(*NAMED_POINT_KEY, "metric_value")
-    return JobResult(sources.join(stored, NAMED_POINT_KEY), report)
+    source = ["config_id", "source_metric_id"]
+    stored = facts.with_names(written.join(points.select(*POINT_KEY, *source), POINT_KEY))
+    return JobResult(stored.select(*SERIES_NAME, "metric_timestamp", *source, "metric_value"), report)

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.operators.catalog import SERIES_NAME, named_catalog
+from daymark.operators.catalog import POINT_KEY, named_catalog
 from daymark.operators.skew import greatest_per
 from daymark.plans.context import JobContext, JobResult
 from daymark.session import materialize
-from daymark.sources.range_responses import response_points
-from daymark.storage.facts import NAMED_POINT_KEY, POINT_KEY, overlay, within_span_of
+from daymark.sources.range_responses import response_series, series_points
+from daymark.storage.facts import FactStore, overlay, within_span_of
 
 
-def winning_points(responses: DataFrame) -> DataFrame:
-    """One point per series and time: that of the latest answer, and there the last in its body."""
-    points = response_points(responses).withColumnsRenamed({"ts": "metric_timestamp", "value": "metric_value"})
-    return greatest_per(points, NAMED_POINT_KEY, ["response_id", "series_pos", "sample_pos", "metric_value", "run_id"])
+def winning_points(responses: DataFrame, facts: FactStore) -> DataFrame:
+    """Register the answers' series, and keep per series and time the last point of the latest answer."""
+    series = facts.with_ids(materialize(response_series(responses)), spread_by=["response_id"])
+    points = series_points(series).withColumnsRenamed({"ts": "metric_timestamp", "value": "metric_value"})
+    return greatest_per(points, POINT_KEY, ["response_id", "series_pos", "sample_pos", "metric_value", "run_id"])
 
 
 def register_response_series(context: JobContext) -> JobResult:
     """Give ids to the series in the answers that the catalog lacks. The rows are the extended catalog."""
     facts = context.facts()
     known = facts.catalog()
-    added = facts.register(materialize(response_points(context.table("range_responses")).select(*SERIES_NAME).distinct()))
+    added = facts.register(response_series(context.table("range_responses")))
     old, new = (named_catalog(part).withColumn("is_new", F.lit(part is added)) for part in (known, added))
     return JobResult(old.unionByName(new), added.agg(F.count("*").alias("series_added")))
 
@@ -35,7 +36,7 @@ def load_responses(context: JobContext, fold: bool = True) -> JobResult:
     """
     facts = context.facts()
     before = facts.points()
-    written = facts.upsert(materialize(winning_points(context.table("range_responses"))))
+    written = facts.upsert(winning_points(context.table("range_responses"), facts))
     if fold:
         facts.fold_changes()
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.clock import DAY
+from daymark.frames import single_row
 from daymark.functions.calendar import utc_day
 from daymark.operators import deletion
 from daymark.operators.store import STORE_SERIES
-from daymark.plans.context import JobContext, JobResult, single_row, total
+from daymark.plans.context import JobContext, JobResult
 from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS, read_table, table_path
 from daymark.storage.day_folders import DayFolders

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.frames import single_row
 from daymark.operators import completeness as ops
 from daymark.operators.executions import telemetry, telemetry_lines
-from daymark.plans.context import JobContext, JobResult, single_row
+from daymark.plans.context import JobContext, JobResult
 from daymark.storage.day_folders import DayFolders
 from daymark.storage.warehouse import Table, Warehouse, text_table
 

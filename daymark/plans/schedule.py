@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR
+from daymark.frames import single_row
 from daymark.functions.secrets import json_leaves, shareable_json
 from daymark.plans.collect import collect_feeds
-from daymark.plans.context import JobContext, JobResult, single_row
+from daymark.plans.context import JobContext, JobResult
 from daymark.plans.convert import convert_exports
 from daymark.plans.extract_days import extract_days
 from daymark.plans.extract_series import extract_series

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators import classification as ops
 from daymark.operators.catalog import SERIES_ID
-from daymark.plans.forecast import model_parameters, save_metadata
+from daymark.plans.forecast import save_metadata
 from daymark.queries.snapshot import first_run, last_year
 from daymark.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def explain_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 def adaptive_model_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast settings that each forecastable series' class and features call for."""
-    parameters = model_parameters(last_year(spark, folder))
+    parameters = ops.model_parameters(last_year(spark, folder))
     return parameters.where(ops.is_forecastable()).select(*SERIES_ID, "category", *ops.MODEL_PARAMETERS)
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from daymark.operators import backtest, forecast_configs
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import observed_days
 from daymark.operators.forecasting import BANDS, forecast_days, saturating_fits
 from daymark.operators.selectors import parse_selectors
 from daymark.plans import forecast
 from daymark.queries.snapshot import AS_OF, first_run, last_year
+from daymark.session import materialize
 from daymark.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def forecast_arima(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_parameter_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' forecast under three trend flexibilities, to choose one from."""
-    fits = saturating_fits(observed_days(last_year(spark, folder)), flexibilities=(0.1, 0.5, 1.0))
+    fits = saturating_fits(last_year(spark, folder), flexibilities=(0.1, 0.5, 1.0))
     return forecast_days(fits).select(*SERIES_ID, F.col("flexibility").cast("decimal(2, 1)"), "day", *BANDS, "fit_rmse")
 
 
@@ -67,12 +67,12 @@ def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """What the trend and the ARIMA model predict for every fold's test days."""
-    predictions = backtest.fold_predictions(last_year(spark, folder))
+    predictions = backtest.fold_predictions(materialize(last_year(spark, folder)))
     return predictions.select(*SERIES_ID, "model", "fold", "day", "actual", "predicted")
 
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
-    return backtest.scores(backtest.fold_predictions(last_year(spark, folder)))
+    return backtest.scores(backtest.fold_predictions(materialize(last_year(spark, folder))))
 
 
 def backtest_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,8 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_by_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' class by each model's walk-forward errors."""
-    return backtest.classes_by_error(last_year(spark, folder), _scores(spark, folder))
+    histories = materialize(last_year(spark, folder))
+    return backtest.classes_by_error(histories, backtest.scores(backtest.fold_predictions(histories)))
 
 
 def class_recommended_parameters(spark: SparkSession, folder: str) -> DataFrame:

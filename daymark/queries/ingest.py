@@ -13,7 +13,7 @@ from daymark.queries.snapshot import first_run
 from daymark.session import materialize
 from daymark.sources.exports import export_series
 from daymark.sources.exposition import exposition_samples
-from daymark.sources.range_responses import response_points
+from daymark.sources.range_responses import response_series, series_points
 from daymark.sources.rest_feeds import feed_metrics
 from daymark.sources.tables import read_table
 from daymark.sources.write_requests import request_submissions
@@ -78,7 +78,8 @@ def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_range_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable point of the store's successful answers to range queries."""
-    return response_points(read_table(spark, folder, "range_responses")).drop("run_id")
+    points = series_points(response_series(read_table(spark, folder, "range_responses")))
+    return points.select("response_id", "series_pos", "sample_pos", "job", "metric_name", "labels", "ts", "value")
 
 
 def unpivot_source_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daymark.operators import daily, features, outliers, significance
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.changepoints import rolling_variances
+from daymark.operators.changepoints import changepoints, rolling_variances
 from daymark.operators.clustering import cluster_by_outliers
 from daymark.operators.cooccurrence import correlated_pairs
 from daymark.sources.tables import read_table
@@ -20,8 +20,8 @@ def _observed(spark: SparkSession, folder: str) -> DataFrame:
     return daily.observed_days(_points(spark, folder))
 
 
-def _filled(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.forward_filled(_observed(spark, folder))
+def _histories(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.histories(daily.finite_points(_points(spark, folder)))
 
 
 def daily_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,68 +52,68 @@ def series_zscores(spark: SparkSession, folder: str) -> DataFrame:
 def series_basic_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The level and spread of every series."""
     names = ["n", "mean", "std", "variance", "min_value", "max_value", "value_range", "cv", "variance_stability"]
-    return features.profile(_observed(spark, folder), names)
+    return features.profile(_histories(spark, folder), names, filled=False)
 
 
 def series_shape_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' skew, tails, spread, stability and slope."""
     names = ["skewness", "kurtosis", "iqr", "mad", "stability", "slope", "trend_strength"]
-    return features.shaped_profile(_filled(spark, folder), names)
+    return features.shaped_profile(_histories(spark, folder), names)
 
 
 def series_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """How varied each series' values are, by the entropy of their frequencies."""
-    return features.profile(_filled(spark, folder), ["n", "distinct_values", "entropy_bits", "normalized_entropy"])
+    return features.profile(_histories(spark, folder), ["n", "distinct_values", "entropy_bits", "normalized_entropy"])
 
 
 def seasonality_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' correlation with itself a day, week, month, quarter and year earlier."""
-    return features.seasonality(_filled(spark, folder))
+    return features.seasonality(_histories(spark, folder))
 
 
 def autocorrelation_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """After how many days each series has forgotten its past."""
-    return features.shaped_profile(_filled(spark, folder), ["n", "persistence"])
+    return features.shaped_profile(_histories(spark, folder), ["n", "persistence"])
 
 
 def turning_points(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' sign changes, local highs and lows, and prominent peaks."""
-    return features.profile(_filled(spark, folder), ["zero_crossings", "local_maxima", "local_minima", "peaks"])
+    return features.profile(_histories(spark, folder), ["zero_crossings", "local_maxima", "local_minima", "peaks"])
 
 
 def series_features(spark: SparkSession, folder: str) -> DataFrame:
     """The wide feature row per series that classes and model settings are chosen from."""
-    return features.feature_rows(_filled(spark, folder))
+    return features.feature_rows(_histories(spark, folder))
 
 
 def trend_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' linear trend with its fit and significance."""
-    return significance.linear_trends(_observed(spark, folder))
+    return significance.linear_trends(_histories(spark, folder))
 
 
 def stationarity_adf(spark: SparkSession, folder: str) -> DataFrame:
     """The augmented Dickey-Fuller test of every series."""
-    return significance.unit_root_tests(_observed(spark, folder))
+    return significance.unit_root_tests(_histories(spark, folder))
 
 
 def stationarity_kpss(spark: SparkSession, folder: str) -> DataFrame:
     """The KPSS test of every series around its linear trend."""
-    return significance.trend_stationarity_tests(_observed(spark, folder))
+    return significance.trend_stationarity_tests(_histories(spark, folder))
 
 
 def rolling_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' local volatility, day by day."""
-    return rolling_variances(_filled(spark, folder))
+    return rolling_variances(_histories(spark, folder))
 
 
 def changepoint_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Where each series breaks."""
-    return features.breaks(_filled(spark, folder))
+    return changepoints(_histories(spark, folder))
 
 
 def outlier_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a series lies outside its interquartile fences."""
-    return outliers.days_beyond_fences(_observed(spark, folder))
+    return outliers.days_beyond_fences(_histories(spark, folder))
 
 
 def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +123,11 @@ def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of series in one job whose outliers fall on the same days."""
-    day_sets = outliers.outlier_day_sets(_observed(spark, folder))
+    day_sets = outliers.outlier_day_sets(_histories(spark, folder))
     return correlated_pairs(day_sets, outliers.job_day_counts(_points(spark, folder)))
 
 
 def outlier_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's series in up to five groups by the timing of their outliers."""
-    day_sets = outliers.outlier_day_sets(_observed(spark, folder))
+    day_sets = outliers.outlier_day_sets(_histories(spark, folder))
     return cluster_by_outliers(day_sets, outliers.job_day_counts(_points(spark, folder)))

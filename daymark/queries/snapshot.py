@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daymark.clock import DAY, business_date_at
-from daymark.operators.daily import HISTORY_DAYS, points_since
+from daymark.operators.daily import HISTORY_DAYS, histories, points_since
 from daymark.plans.context import JobContext
 from daymark.session import fresh_folder
 from daymark.sources.tables import read_table
@@ -23,5 +23,5 @@ def first_run(spark: SparkSession, folder: str) -> JobContext:
 
 
 def last_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The points that classes and models are built from."""
-    return points_since(read_table(spark, folder, "metric_points"), BUSINESS_DATE - HISTORY_DAYS * DAY)
+    """The histories that classes and models are built from."""
+    return histories(points_since(read_table(spark, folder, "metric_points"), BUSINESS_DATE - HISTORY_DAYS * DAY))

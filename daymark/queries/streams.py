@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.operators.catalog import SERIES_NAME
 from daymark.plans.convert import CONVERTED
 from daymark.plans.ingest import current_values
 from daymark.sources.tables import read_table
-from daymark.storage.facts import NAMED_POINT_KEY, FactStore, with_replaced, within_span_of
+from daymark.storage.facts import FactStore, with_replaced
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming import activity, submissions
 from daymark.streaming.conversion import convert_continuously
@@ -20,51 +21,50 @@ from daymark.streaming.replay import replay_context
 from daymark.streaming.runner import StreamContext
 
 
-def _replayed(rows: DataFrame, job: Callable[[StreamContext], StreamingQuery], order_by: str | None = None) -> Warehouse:
-    context = replay_context(rows, order_by=order_by)
+def _replayed(spark: SparkSession, folder: str, table: str, job: Callable[[StreamContext], StreamingQuery], order_by: str | None = None) -> Warehouse:
+    context = replay_context(spark, folder, table, order_by=order_by)
     job(context).awaitTermination()
     return context.warehouse
 
 
 def stream_ingest_write_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the write batches as a stream, and return the final value table."""
-    warehouse = _replayed(read_table(spark, folder, "write_requests"), submissions.ingest_continuously)
+    warehouse = _replayed(spark, folder, "write_requests", submissions.ingest_continuously)
     return current_values(warehouse).drop("created_at", "updated_at")
 
 
 def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """Track values live, and return the original and the current one per series and business date."""
-    warehouse = _replayed(read_table(spark, folder, "write_requests"), submissions.track_revisions)
+    warehouse = _replayed(spark, folder, "write_requests", submissions.track_revisions)
     return warehouse.read(submissions.REVISIONS)
 
 
 def stream_late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every sample live, and return the counts per job and day of arrival."""
-    warehouse = _replayed(read_table(spark, folder, "write_requests"), submissions.audit_lateness)
+    warehouse = _replayed(spark, folder, "write_requests", submissions.audit_lateness)
     return warehouse.read(submissions.LATENESS)
 
 
 def stream_upsert_points(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store's answers as a stream, and return the points it left in the fact table."""
-    facts = FactStore(_replayed(read_table(spark, folder, "range_responses"), partial(load_continuously, seed_folder=folder)))
-    loaded = facts.loaded_points()
-    earlier = read_table(spark, folder, "metric_points").where(within_span_of(loaded))
-    named = facts.with_names(loaded).select(*NAMED_POINT_KEY, "metric_value", "run_id")
-    return with_replaced(named, read_table(spark, folder, "metric_catalog"), earlier)
+    facts = FactStore(_replayed(spark, folder, "range_responses", partial(load_continuously, seed_folder=folder)))
+    catalog, earlier = read_table(spark, folder, "metric_catalog"), read_table(spark, folder, "metric_points")
+    loaded = facts.with_names(with_replaced(facts.loaded_points(), catalog, earlier))
+    return loaded.select(*SERIES_NAME, "metric_timestamp", "metric_value", "run_id", "replaced")
 
 
 def stream_convert_business_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Convert the export as a stream in line order, and return every converted sample."""
-    warehouse = _replayed(read_table(spark, folder, "export_lines"), convert_continuously, order_by="line_id")
+    warehouse = _replayed(spark, folder, "export_lines", convert_continuously, order_by="line_id")
     return warehouse.read(CONVERTED).select("line_id", "job", "metric_name", "labels", "value", "source_ms", "ts")
 
 
 def stream_step_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the store's samples as a stream, and return the counts per job, date label and five minutes."""
-    return _replayed(read_table(spark, folder, "store_samples"), activity.count_steps).read(activity.STEP_COUNTS)
+    return _replayed(spark, folder, "store_samples", activity.count_steps).read(activity.STEP_COUNTS)
 
 
 def stream_attempt_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Detect submission attempts in a stream of the store's samples, and return them."""
-    attempts = _replayed(read_table(spark, folder, "store_samples"), activity.detect_attempts).read(activity.ATTEMPTS)
+    attempts = _replayed(spark, folder, "store_samples", activity.detect_attempts).read(activity.ATTEMPTS)
     return attempts.withColumnsRenamed({"first_step": "first_minute", "last_step": "last_minute"})

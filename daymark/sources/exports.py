@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.labels import NAME, labels_from_pairs, without_labels
 from daymark.functions.variants import as_text, is_number
-from daymark.sources.documents import with_computed, with_document
+from daymark.sources.documents import with_document
 
 _LINE_SCHEMA = "struct<metric: map<string, variant>, values: array<double>, timestamps: array<variant>>"
 

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.labels import labels_from_pairs
 from daymark.functions.numbers import SAMPLE_VALUE_PATTERN
-from daymark.sources.documents import with_computed
 
 # Quantifiers are possessive, so that matching takes linear time and no stack however long a line is.
 _IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*+"

@@ -5,45 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.calendar import is_valid_epoch_ms
 from daymark.functions.labels import NAME, label_json
 from daymark.functions.numbers import parse_sample_value
-from daymark.functions.variants import as_number, as_text
-from daymark.sources.documents import with_computed, with_document
+from daymark.functions.variants import as_number, as_text, field
+from daymark.sources.documents import with_document
 
 # Entries stay untyped until they are taken apart, so that a bad one spoils nothing else.
 _BODY_SCHEMA = "struct<status: string, data: struct<result: array<variant>>>"
 
 
-def response_points(responses: DataFrame) -> DataFrame:
-    """One row per readable pair of every named series in every successful answer."""
-    metric, pair = F.col("metric"), F.col("pair")
+def response_series(responses: DataFrame) -> DataFrame:
+    """One row per named series of every successful answer, with its ``pairs`` still unread."""
+    metric = F.col("metric")
     entries = (
         with_document(responses, "body", _BODY_SCHEMA)
         .where(F.col("document.status") == "success")
         .select("response_id", "run_id", "job_id", F.posexplode("document.data.result").alias("series_pos", "entry"))
     )
-    series = (
+    return (
         with_computed(entries, metric=F.try_variant_get("entry", "$.metric", "map<string, string>"))
         .where(metric[NAME] != "")
-        .withColumns(
-            {
-                "job": F.when(metric["job"] != "", metric["job"]).otherwise(F.col("job_id")),
-                "metric_name": metric[NAME],
-                "labels": label_json(metric, without=(NAME, "job")),
-            }
+        .select(
+            "response_id",
+            "run_id",
+            "series_pos",
+            F.when(metric["job"] != "", metric["job"]).otherwise(F.col("job_id")).alias("job"),
+            metric[NAME].alias("metric_name"),
+            label_json(metric, without=(NAME, "job")).alias("labels"),
+            field(F.col("entry"), "values").alias("pairs"),
         )
     )
-    pairs = series.select(
-        "*", F.posexplode(F.try_variant_get("entry", "$.values", "array<variant>")).alias("sample_pos", "pair")
-    )
+
+
+def series_points(series: DataFrame) -> DataFrame:
+    """Replace ``pairs`` by one row per readable pair, with its ``sample_pos``, ``ts`` and ``value``."""
+    pair, listed = F.col("pair"), F.try_variant_get("pairs", "$", "array<variant>")
     return (
         with_computed(
-            pairs,
+            series.select("*", F.posexplode(listed).alias("sample_pos", "pair")),
             ms=as_number(F.try_variant_get(pair, "$[0]", "variant")) * 1000,
             value=parse_sample_value(as_text(F.try_variant_get(pair, "$[1]", "variant"))),
         )
         .where(is_valid_epoch_ms(F.col("ms")) & F.col("value").isNotNull())
         .withColumn("ts", F.timestamp_millis(F.floor(F.col("ms") + 0.5)))
-        .select("response_id", "run_id", "series_pos", "sample_pos", "job", "metric_name", "labels", "ts", "value")
+        .drop("pairs", "pair", "ms")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.variants import as_number, as_text, field
-from daymark.sources.documents import with_computed, with_document
+from daymark.sources.documents import with_document
 
 METRIC_PREFIX = "feed_data_"
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.frames import across_cores
+
 SCHEMAS = {
     "write_requests": """
         request_id bigint, received_at timestamp, endpoint_path string,
@@ -39,6 +41,8 @@ SCHEMAS = {
         min_history_points int, cutoff_hour int, enabled boolean, created_at timestamp,
         updated_at timestamp, notes string""",
 }
+# A few megabytes of these payloads keep a core busy for many seconds.
+_COSTLY_TO_DECODE = {"write_requests", "export_lines", "exposition_lines", "range_responses"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,4 +52,5 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return across_cores(rows) if name in _COSTLY_TO_DECODE else rows

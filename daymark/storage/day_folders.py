@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.frames import no_rows
 from daymark.storage.files import Files
 
 EXPIRED_MARKER = "_EXPIRED"
@@ -53,7 +54,7 @@ class DayFolders:
         """The rows of all days."""
         folders = [self.folder(day) for day in self.days()]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def move_day(self, day: date, archive: DayFolders) -> None:

@@ -7,6 +7,7 @@ rewrites the months they touch, and no others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 
 from daymark.clock import DAY, start_of
 from daymark.functions.calendar import utc_day
-from daymark.operators.catalog import SERIES_ID, SERIES_NAME, named_catalog, new_catalog_entries, series_ids
+from daymark.operators.catalog import (
+    POINT_KEY,
+    SERIES_ID,
+    SERIES_NAME,
+    named_catalog,
+    new_catalog_entries,
+    series_ids,
+    unknown_series,
+)
 from daymark.operators.skew import salted_join
+from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table, Warehouse
 
-POINT_KEY = [*SERIES_ID, "metric_timestamp"]
-NAMED_POINT_KEY = [*SERIES_NAME, "metric_timestamp"]
 JOB_BUCKETS = 8
 
 # ``response_id`` names the store answer that a point was loaded from, if any.
@@ -57,15 +65,17 @@ def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
     return points.where(~nearby).unionByName(unchanged).unionByName(changes)
 
 
-def with_replaced(named_points: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
+def with_replaced(written: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
     """Add ``replaced``: whether ``earlier_points`` held that time under any catalog entry of the same name."""
-    held = earlier_points.join(named_catalog(catalog), SERIES_ID).select(*NAMED_POINT_KEY).distinct()
-    marked = named_points.join(held.withColumn("replaced", F.lit(True)), NAMED_POINT_KEY, "left")
-    return marked.fillna(False, ["replaced"])
+    entries = named_catalog(catalog).select(*SERIES_NAME, F.struct(*SERIES_ID).alias("entry"))
+    lowest_ids = entries.join(series_ids(catalog), SERIES_NAME)
+    nearby = earlier_points.where(within_span_of(written)).select(F.struct(*SERIES_ID).alias("entry"), "metric_timestamp")
+    held = nearby.join(lowest_ids, "entry").select(*POINT_KEY).distinct().withColumn("replaced", F.lit(True))
+    return written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
 
 
 class FactStore:
-    """Reads and upserts points by series name. A new warehouse starts from the tables in ``seed_folder``."""
+    """Reads and upserts points. A new warehouse starts from the tables in ``seed_folder``."""
 
     def __init__(self, warehouse: Warehouse, seed_folder: str | None = None) -> None:
         self.warehouse = warehouse
@@ -101,17 +111,24 @@ class FactStore:
 
     def register(self, series: DataFrame) -> DataFrame:
         """Add the named series that the catalog lacks, and return the new entries."""
-        return self.warehouse.append(CATALOG, new_catalog_entries(series, self.catalog()))
+        catalog = self.catalog()
+        unknown = materialize(unknown_series(series, catalog))
+        if unknown.isEmpty():
+            return catalog.limit(0)
+        return self.warehouse.append(CATALOG, new_catalog_entries(unknown, catalog))
 
-    def upsert(self, named_points: DataFrame) -> DataFrame:
-        """Store points, at most one per name and time, and return them as stored, under their ids.
+    def with_ids(self, series: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Named rows with the ids of their series, which are registered first if they are new.
 
-        Their series are registered first, so no reader ever sees a point without a catalog entry.
-        ``named_points`` is read several times and should be materialized.
+        Pass rows that still hold their points as arrays, so that label texts are shuffled once per series and
+        not once per point. They are read twice. ``spread_by`` tells apart the rows of one series.
         """
-        self.register(named_points)
-        ids = series_ids(self.catalog())
-        return self.warehouse.append(CHANGES, salted_join(named_points, ids, SERIES_NAME, ["metric_timestamp"], salts=4))
+        self.register(series)
+        return salted_join(series, series_ids(self.catalog()), SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
+
+    def upsert(self, points: DataFrame) -> DataFrame:
+        """Store points, at most one per series and time, and return them as stored."""
+        return self.warehouse.append(CHANGES, points)
 
     def with_names(self, points: DataFrame) -> DataFrame:
         """Stored points with the job, metric name and labels of their series."""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daymark.frames import no_rows
 from daymark.storage.files import Files
 
 _WRITE_NUMBER = "write_number"
@@ -114,7 +115,7 @@ class Warehouse:
         folders = self.folders(table) if folders is None else list(folders)
         schema = f"{table.schema}, {_WRITE_NUMBER} bigint" if table.key else table.schema
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.load(folders, format=table.file_format)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.frames import across_cores
 from daymark.operators import conversion as ops
 from daymark.plans.convert import CONVERTED
 from daymark.session import materialize
@@ -30,7 +31,7 @@ def convert_continuously(context: StreamContext) -> StreamingQuery:
     warehouse = context.warehouse
 
     def store(batch: DataFrame) -> None:
-        lines = materialize(ops.convertible(ops.latest_per_line(export_series(batch))))
+        lines = materialize(ops.convertible(ops.latest_per_line(export_series(across_cores(batch)))))
         advancing = ops.advancing_lines(lines, warehouse.read(SERIES_PROGRESS))
         stamped = ops.hand_out_seconds(advancing, warehouse.read(DAY_COUNTERS), ["line_id"])
         converted = warehouse.append(CONVERTED, ops.relabelled(stamped))

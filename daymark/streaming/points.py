@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.operators.catalog import POINT_KEY
 from daymark.plans.load_points import winning_points
-from daymark.session import materialize
-from daymark.storage.facts import NAMED_POINT_KEY, FactStore
+from daymark.storage.facts import FactStore
 from daymark.streaming.runner import StreamContext
 
 
@@ -20,8 +20,8 @@ def load_continuously(context: StreamContext, seed_folder: str | None = None) ->
     facts = FactStore(context.warehouse, seed_folder)
 
     def store(responses: DataFrame) -> None:
-        stored = facts.with_names(facts.loaded_points()).select(*NAMED_POINT_KEY, F.col("response_id").alias("stored_id"))
+        stored = facts.loaded_points().select(*POINT_KEY, F.col("response_id").alias("stored_id"))
         newer = F.col("stored_id").isNull() | (F.col("response_id") >= F.col("stored_id"))
-        facts.upsert(materialize(winning_points(responses).join(stored, NAMED_POINT_KEY, "left").where(newer)))
+        facts.upsert(winning_points(responses, facts).join(stored, POINT_KEY, "left").where(newer))
 
     return context.start(context.read("range_responses"), store, facts.compact)

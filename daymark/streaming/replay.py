@@ -5,24 +5,28 @@ from __future__ import annotations
 import math
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from daymark.session import fresh_folder
+from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.files import Files
 from daymark.streaming.runner import StreamContext
 
 
-def replay_context(rows: DataFrame, batches: int = 3, order_by: str | None = None) -> StreamContext:
-    """Land ``rows`` as files for about ``batches`` batches, in ascending ``order_by`` if the job needs an order.
+def replay_context(spark: SparkSession, folder: str, table: str, batches: int = 3, order_by: str | None = None) -> StreamContext:
+    """Land an input table as files for about ``batches`` batches, in ascending ``order_by`` if the job needs an order.
 
-    Landing, output and checkpoint folder are new ones in the session's shared folder. There are at least as many
+    Landing, output and checkpoint folder are new ones in the session's shared folder. Each batch has as many
     files as the table has partitions, so a large table's batches are read in parallel too.
     """
-    spark = rows.sparkSession
+    rows = spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
     root, files = fresh_folder(spark, "replay"), Files(spark)
     landing = f"{root}/landing"
-    count = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    (rows.repartitionByRange(count, order_by) if order_by else rows.repartition(count)).write.parquet(landing)
+    count = batches * max(rows.rdd.getNumPartitions(), 1)
+    if order_by:
+        rows.repartitionByRange(count, order_by).write.parquet(landing)
+    else:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(landing)
 
     names = [name for name in files.names(landing) if name.startswith("part-")]
     if order_by:
