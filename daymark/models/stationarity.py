@@ -12,8 +12,9 @@ from daymark.models.autocorrelation import lag_products
 
 def _standardized(values: np.ndarray) -> tuple[np.ndarray, float]:
     """The values centred and scaled, and the norm below which a vector made from them is rounding noise."""
-    scaled = values / np.abs(values).max()
-    return scaled - scaled.mean(), 1e-13 * math.sqrt(len(values))
+    spread = np.ptp(values)
+    scaled = (values - values[0]) / spread
+    return scaled - scaled.mean(), 1e-14 * math.sqrt(len(values)) * np.abs(values).max() / spread
 
 
 def _dickey_fuller_factor(values: np.ndarray, order: int) -> np.ndarray:

@@ -162,9 +162,10 @@ def histories(points: DataFrame) -> DataFrame:
 
 def zscores(days: DataFrame) -> DataFrame:
     """Add ``z``: the distance from the series' mean in sample standard deviations, 0 if it has no spread."""
-    value, whole = F.col("value"), whole_series()
-    z = F.try_divide(value - F.avg(value).over(whole), F.stddev_samp(value).over(whole))
-    return days.withColumn("z", F.coalesce(z, F.lit(0.0)))
+    rise, whole = F.col("rise"), whole_series()
+    z = F.try_divide(rise - F.avg(rise).over(whole), F.stddev_samp(rise).over(whole))
+    from_first = days.withColumn("rise", F.col("value") - F.first("value").over(whole))
+    return from_first.withColumn("z", F.coalesce(z, F.lit(0.0))).drop("rise")
 
 
 def admission(catalog: DataFrame, points: DataFrame, min_days: int = MIN_MODEL_DAYS) -> DataFrame:

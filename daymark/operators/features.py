@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.numbers import finite_or_null
 from daymark.models.autocorrelation import persistence
 from daymark.models.udf import per_series
@@ -33,7 +34,7 @@ def neighbour(offset: int) -> Column:
 
 
 def _autocorrelation(lag: int) -> Column:
-    earlier, later = neighbour(-lag), F.when(F.col("position") >= lag, F.col("value"))
+    earlier, later = neighbour(-lag) - F.col("origin"), F.when(F.col("position") >= lag, F.col("rise"))
     correlation = F.try_divide(F.covar_pop(earlier, later), F.stddev_pop(earlier) * F.stddev_pop(later))
     return F.coalesce(finite_or_null(correlation), F.lit(0.0))
 
@@ -47,22 +48,22 @@ def _mean() -> Column:
 
 
 def _cv() -> Column:
-    mean, std = _mean(), F.stddev_pop("value")
+    mean, std = _mean(), F.stddev_pop("rise")
     return F.when(mean == 0, math.inf).when(std != 0, std / F.abs(mean))
 
 
 def _variance_stability() -> Column:
     mean = _mean()
-    return F.when((mean > 0) & _varies(), 1 / (1 + F.stddev_pop("value") / mean)).otherwise(0.0)
+    return F.when((mean > 0) & _varies(), 1 / (1 + F.stddev_pop("rise") / mean)).otherwise(0.0)
 
 
 def _mad() -> Column:
-    return F.avg(F.abs(F.col("value") - F.col("level")))
+    return F.avg(F.abs(F.col("rise") - F.col("mean_rise")))
 
 
 def _stability() -> Column:
     mean = F.avg("value")
-    return 1 / (1 + F.try_divide(_mad(), F.when(mean == 0, F.stddev_pop("value")).otherwise(F.abs(mean))))
+    return 1 / (1 + F.try_divide(_mad(), F.when(mean == 0, F.stddev_pop("rise")).otherwise(F.abs(mean))))
 
 
 def _is_peak(reach: int, sign: int = 1) -> Column:
@@ -86,27 +87,28 @@ def _entropy_bits() -> Column:
 
 
 # The rows have ``position`` and ``value``; and of their series ``run`` (all values in order), ``ranked`` (sorted),
-# ``level`` (the mean), ``q1`` and ``q3``.
+# ``q1``, ``q3`` and ``origin`` (a middle value). Moments are taken of ``rise``, the value less the origin, which keeps
+# their digits when a large level varies little.
 FEATURES: dict[str, Callable[[], Column]] = {
     "n": lambda: F.count("value"),
     "varies": _varies,
     "mean": _mean,
-    "std": lambda: F.stddev_pop("value"),
-    "variance": lambda: F.var_pop("value"),
+    "std": lambda: F.stddev_pop("rise"),
+    "variance": lambda: F.var_pop("rise"),
     "min_value": lambda: F.min("value"),
     "max_value": lambda: F.max("value"),
     "value_range": lambda: F.max("value") - F.min("value"),
     "cv": _cv,
     "variance_stability": _variance_stability,
-    "skewness": lambda: F.skewness("value"),
-    "kurtosis": lambda: F.kurtosis("value"),
+    "skewness": lambda: F.skewness("rise"),
+    "kurtosis": lambda: F.kurtosis("rise"),
     "iqr": lambda: F.max(F.col("q3") - F.col("q1")),
     "mad": _mad,
     "stability": _stability,
-    "slope": lambda: F.regr_slope("value", "position"),
-    "trend_strength": lambda: F.abs(F.regr_slope("value", "position")),
+    "slope": lambda: F.regr_slope("rise", "position"),
+    "trend_strength": lambda: F.abs(F.regr_slope("rise", "position")),
     "intercept": lambda: F.regr_intercept("value", "position"),
-    "r2": lambda: F.regr_r2("value", "position"),
+    "r2": lambda: F.regr_r2("rise", "position"),
     **{f"acf{lag}": partial(_autocorrelation, lag) for lag in LAGS},
     "zero_crossings": lambda: F.count_if(F.signum("value") != F.signum(neighbour(-1))),
     "local_maxima": lambda: F.count_if(_is_peak(1)),
@@ -139,12 +141,15 @@ def profile(
     """One row per series with the named features of its filled or its observed values, and ``custom`` aggregates."""
     once = {name: SERIES_FEATURES[name]() for name in names if name in SERIES_FEATURES}
     aggregates = {name: F.max(name) if name in once else FEATURES[name]() for name in names} | dict(custom or {})
-    level = F.try_divide(F.aggregate("run", F.lit(0.0), lambda total, value: total + value), F.size("run"))
+    origin, length = F.col("origin"), F.size("run")
+    total_rise = F.aggregate("run", F.lit(0.0), lambda total, value: total + (value - origin))
     return (
         histories.withColumn("run", F.col("filled" if filled else "values"))
-        .withColumns({"ranked": F.sort_array("run"), "level": level, **once})
-        .withColumns(quartiles(F.col("ranked")))
+        .withColumns({"ranked": F.sort_array("run"), **once})
+        .transform(with_computed, origin=F.get("ranked", F.shiftright(length, 1)))
+        .withColumns({"mean_rise": F.try_divide(total_rise, length), **quartiles(F.col("ranked"))})
         .select("*", F.posexplode_outer("run").alias("position", "value"))
+        .withColumn("rise", F.col("value") - origin)
         .groupBy(*SERIES_ID)
         .agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     )

@@ -4,3 +4,22 @@ They describe a snapshot of the input tables as of ``snapshot.AS_OF``. A query t
 new folder inside the session's shared folder. Beside each module, a ``*_sql`` module states the same results in
 plain DuckDB SQL wherever SQL can, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymark.queries import classes, forecasts, incremental, ingest, monitoring, profiling, store, streams
+
+
+def query_functions() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    return {
+        name: function
+        for module in (ingest, incremental, store, monitoring, profiling, classes, forecasts, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

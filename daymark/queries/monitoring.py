@@ -42,6 +42,11 @@ def expected_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select("job", "biz_date", "expected_count", "actual_count")
 
 
+def latest_extracted_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How far extraction has got for each job: its greatest business date in the log."""
+    return completeness.latest_extracted_days(read_table(spark, folder, "extraction_log"))
+
+
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten latest day extractions, selector extracts and forecasts."""
     return run_history.latest_runs(read_table(spark, folder, "selector_runs"), read_table(spark, folder, "extraction_log"))

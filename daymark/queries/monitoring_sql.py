@@ -78,6 +78,8 @@ SELECT job, {_DAY_FIRST} AS biz_date, coalesce(any_value(announced), 0) AS expec
 FROM ({_REPORTED_SAMPLES}) LEFT JOIN ({_ANNOUNCED}) USING (job) WHERE biz_date IS NOT NULL GROUP BY 1, 2
 """
 
+LATEST_EXTRACTED_DAY = "SELECT job_id AS job, max(biz_date) AS latest_exported FROM extraction_log GROUP BY job_id"
+
 RECENT_RUNS = """
 SELECT run_kind AS kind, row_number() OVER (PARTITION BY run_kind ORDER BY run_timestamp DESC, run_id DESC)::INT
         AS position,
@@ -134,9 +136,11 @@ FROM (SELECT *, {valid_json("result_json")} AS result FROM job_executions)
 PUBLISH_JOB_TELEMETRY = f"""
 SELECT * FROM (
     SELECT execution_id, unnest(['start_time', 'end_time', 'run_time', 'processed', 'failed']) AS metric, job_id,
-        unnest([epoch_ms(started_at), epoch_ms(ended_at), epoch_ms(ended_at) - epoch_ms(started_at),
-            processed, failed]) AS value
-    FROM ({_COUNTERS}))
+        unnest([start_ms, end_ms, end_ms - start_ms, processed, failed]) AS value
+    FROM (
+        SELECT *, floor(epoch_us(started_at) / 1000)::BIGINT AS start_ms,
+            floor(epoch_us(ended_at) / 1000)::BIGINT AS end_ms
+        FROM ({_COUNTERS})))
 WHERE value IS NOT NULL
 """
 

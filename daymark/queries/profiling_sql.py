@@ -33,6 +33,10 @@ def filled(points: str = "metric_points") -> str:
     """
 
 
+def _with_height(rows: str) -> str:
+    return f"SELECT *, value - min(value) OVER (PARTITION BY {SERIES}) AS height FROM {rows}"
+
+
 def _with_neighbours(rows: str) -> str:
     ahead = f"{_ORDERED} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
     return f"""
@@ -73,19 +77,19 @@ FROM metric_catalog LEFT JOIN metric_points USING ({SERIES}) GROUP BY {SERIES}
 """
 
 SERIES_ZSCORES = f"""
-SELECT *, CASE WHEN min(value) OVER series = max(value) OVER series THEN 0
-    ELSE (value - avg(value) OVER series) / stddev_samp(value) OVER series END AS z
-FROM ({observed()}) WINDOW series AS (PARTITION BY {SERIES})
+SELECT * EXCLUDE (height), CASE WHEN max(height) OVER series = 0 THEN 0
+    ELSE (height - avg(height) OVER series) / stddev_samp(height) OVER series END AS z
+FROM ({_with_height(f"({observed()})")}) WINDOW series AS (PARTITION BY {SERIES})
 """
 
 SERIES_BASIC_STATS = f"""
 SELECT *, CASE WHEN mean = 0 THEN 'inf'::DOUBLE WHEN std > 0 THEN std / abs(mean) END AS cv,
     CASE WHEN mean > 0 AND std > 0 THEN 1 / (1 + std / mean) ELSE 0 END AS variance_stability
 FROM (
-    SELECT {SERIES}, count(*) AS n, avg(value) AS mean, stddev_pop(value ORDER BY day) AS std,
-        var_pop(value ORDER BY day) AS variance, min(value) AS min_value, max(value) AS max_value,
+    SELECT {SERIES}, count(*) AS n, avg(value) AS mean, stddev_pop(height) AS std,
+        var_pop(height) AS variance, min(value) AS min_value, max(value) AS max_value,
         max(value) - min(value) AS value_range
-    FROM ({observed()}) GROUP BY ALL)
+    FROM ({_with_height(f"({observed()})")}) GROUP BY ALL)
 """
 
 
@@ -94,8 +98,8 @@ def _shapes(rows: str) -> str:
     SELECT {SERIES}, avg(z ^ 3) / avg(z ^ 2) ^ 1.5 AS skewness, avg(z ^ 4) / avg(z ^ 2) ^ 2 - 3 AS kurtosis,
         quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr, avg(abs(z)) AS mad,
         1 / (1 + avg(abs(z)) / CASE WHEN avg(value) = 0 THEN stddev_pop(value) ELSE abs(avg(value)) END) AS stability,
-        regr_slope(value, day - DATE '2026-01-01') AS slope, abs(slope) AS trend_strength
-    FROM (SELECT *, value - avg(value) OVER (PARTITION BY {SERIES}) AS z FROM {rows})
+        regr_slope(height, day - DATE '2026-01-01') AS slope, abs(slope) AS trend_strength
+    FROM (SELECT *, height - avg(height) OVER (PARTITION BY {SERIES}) AS z FROM ({_with_height(rows)}))
     GROUP BY {SERIES} HAVING count(*) >= 10 AND min(value) < max(value)
     """
 
@@ -114,7 +118,7 @@ def _entropies(rows: str) -> str:
 
 def _autocorrelations(rows: str) -> str:
     return f"""
-    WITH placed AS (SELECT *, row_number() OVER ({_ORDERED}) AS x FROM {rows})
+    WITH placed AS (SELECT {SERIES}, height AS value, row_number() OVER ({_ORDERED}) AS x FROM ({_with_height(rows)}))
     SELECT {SERIES}, lag_days, count(later) AS pairs,
         CASE WHEN min(later) < max(later) AND count(DISTINCT value) FILTER (later IS NOT NULL) > 1
             THEN corr(value, later) ELSE 0 END AS acf,
@@ -162,7 +166,7 @@ def _fenced(rows: str) -> str:
 def _rolling(rows: str) -> str:
     return f"""
     SELECT * EXCLUDE (nearby), CASE WHEN len(nearby) < width THEN NULL WHEN list_min(nearby) = list_max(nearby) THEN 0
-        ELSE list_var_samp(nearby) END AS variance
+        ELSE list_var_samp([near - value FOR near IN nearby]) END AS variance
     FROM (
         SELECT *, list(value) OVER ({_ORDERED} ROWS BETWEEN width // 2 PRECEDING AND (width - 1) // 2 FOLLOWING) AS nearby
         FROM (SELECT *, least(20, count(*) OVER (PARTITION BY {SERIES}) // 4)::INT AS width FROM {rows})
@@ -215,9 +219,8 @@ def features(points: str = "metric_points") -> str:
     SELECT {SERIES}, data_points, mean, std, skewness, kurtosis, iqr, stability, slope, entropy_bits,
         acf1, acf7, acf30, acf90, persistence, zero_crossings, peaks, outlier_ratio, changepoint_count
     FROM (
-        SELECT {SERIES}, count(*) FILTER (observed) AS data_points, avg(value) AS mean,
-            CASE WHEN min(value) = max(value) THEN 0 ELSE stddev_pop(value) END AS std
-        FROM days GROUP BY ALL)
+        SELECT {SERIES}, count(*) FILTER (observed) AS data_points, avg(value) AS mean, stddev_pop(height) AS std
+        FROM ({_with_height("days")}) GROUP BY ALL)
     LEFT JOIN (
         SELECT * FROM ({_shapes("days")}) JOIN ({_entropies("days")}) USING ({SERIES})
         JOIN ({_persistences("days")}) USING ({SERIES}, n) JOIN ({_turns("days")}) USING ({SERIES})

@@ -53,8 +53,9 @@ def last_value_map(names: str, values: str) -> str:
 
 
 def valid_json(text: str) -> str:
-    """The text as JSON, or null if it is malformed."""
-    return f"TRY_CAST({text} AS JSON)"
+    """The text as JSON, or null if it is malformed. DuckDB alone would let bare NaN and Infinity pass."""
+    unquoted = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '', 'g')"""
+    return f"CASE WHEN NOT regexp_matches({unquoted}, '(?i)nan|inf') THEN TRY_CAST({text} AS JSON) END"
 
 
 def json_number(document: str, path: str) -> str:

@@ -1,0 +1,74 @@
+"""Made-up submissions of any size, for trying out and load-testing an installation."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daymark.clock import epoch_ms
+from daymark.functions.labels import NAME, label_map, metric_line, series_text, with_labels
+from daymark.functions.numbers import floor_div
+
+
+def sample_grid(
+    spark: SparkSession,
+    jobs: Sequence[str],
+    days: Sequence[date],
+    metrics: Sequence[str],
+    at: datetime,
+    variants: int = 1,
+    market_hours: Sequence[str] = (),
+    spread: timedelta = timedelta(0),
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One sample for every combination of job, business date, metric, variant and market hour.
+
+    Sample number n has the value 100 + n, and the samples reach evenly back from ``at`` over ``spread``. Each
+    row reads its combination off its own number, like the digits of a counter, so nothing is joined.
+    """
+    dimensions = {"job": jobs, "biz_date": [f"{day:%d/%m/%Y}" for day in days], NAME: metrics}
+    if variants > 1:
+        dimensions["series_id"] = range(variants)
+    if market_hours:
+        dimensions["market_hour"] = market_hours
+    count = stride = math.prod(map(len, dimensions.values()))
+    if not count:
+        raise ValueError("jobs, days and metrics must not be empty")
+
+    number, chosen = F.col("id"), {name: F.lit(value) for name, value in (labels or {}).items()}
+    for name, values in dimensions.items():
+        stride //= len(values)
+        digit = floor_div(number, stride) % len(values)
+        chosen[name] = digit.cast("string") if isinstance(values, range) else F.lit(list(values))[digit]
+    seconds_back = F.floor(number * (spread.total_seconds() / count))
+    return spark.range(count).select(
+        number.alias("number"),
+        chosen.pop(NAME).alias("metric_name"),
+        label_map(chosen).alias("labels"),
+        F.timestamp_seconds(epoch_ms(at) // 1000 - seconds_back).alias("ts"),
+        (number + 100.0).alias("value"),
+    )
+
+
+def as_exposition_lines(grid: DataFrame) -> DataFrame:
+    """A sample grid in the shape of the table ``exposition_lines``."""
+    line = metric_line(series_text(F.col("metric_name"), F.col("labels")), F.col("value"), F.unix_seconds("ts"))
+    return grid.select((F.col("number") + 1).alias("line_id"), line.alias("line"))
+
+
+def as_write_requests(grid: DataFrame, series_per_request: int = 1000) -> DataFrame:
+    """A sample grid in the shape of the table ``write_requests``."""
+    pairs = F.map_entries(with_labels(F.col("labels"), {NAME: F.col("metric_name")}))
+    series = F.struct(
+        pairs.cast("array<struct<name: string, value: string>>").alias("labels"),
+        F.array(F.struct("value", F.unix_millis("ts").alias("timestamp"))).alias("samples"),
+    )
+    return grid.groupBy((floor_div(F.col("number"), series_per_request) + 1).alias("request_id")).agg(
+        F.max("ts").alias("received_at"),
+        F.lit("load-test").alias("endpoint_path"),
+        F.sort_array(F.collect_list(series)).alias("timeseries"),
+    )

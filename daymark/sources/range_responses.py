@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.functions.calendar import is_valid_epoch_ms
 from daymark.functions.labels import NAME, label_json
 from daymark.functions.numbers import parse_sample_value
-from daymark.functions.variants import as_number, as_text, field
+from daymark.functions.variants import as_number, as_text
 from daymark.sources.documents import with_document
 
 # Entries stay untyped until they are taken apart, so that a bad one spoils nothing else.
 _BODY_SCHEMA = "struct<status: string, data: struct<result: array<variant>>>"
 
 
+def _epoch_ms(pair: Column) -> Column:
+    return as_number(F.try_variant_get(pair, "$[0]", "variant")) * 1000
+
+
+def _value(pair: Column) -> Column:
+    return parse_sample_value(as_text(F.try_variant_get(pair, "$[1]", "variant")))
+
+
+def _is_point(ms: Column, value: Column) -> Column:
+    return is_valid_epoch_ms(ms) & value.isNotNull()
+
+
 def response_series(responses: DataFrame) -> DataFrame:
-    """One row per named series of every successful answer, with its ``pairs`` still unread."""
+    """One row per series that has a name and a readable pair in a successful answer, with all its ``pairs``."""
     metric = F.col("metric")
     entries = (
         with_document(responses, "body", _BODY_SCHEMA)
@@ -25,8 +37,12 @@ def response_series(responses: DataFrame) -> DataFrame:
         .select("response_id", "run_id", "job_id", F.posexplode("document.data.result").alias("series_pos", "entry"))
     )
     return (
-        with_computed(entries, metric=F.try_variant_get("entry", "$.metric", "map<string, string>"))
-        .where(metric[NAME] != "")
+        with_computed(
+            entries,
+            metric=F.try_variant_get("entry", "$.metric", "map<string, string>"),
+            pairs=F.try_variant_get("entry", "$.values", "array<variant>"),
+        )
+        .where((metric[NAME] != "") & F.exists("pairs", lambda pair: _is_point(_epoch_ms(pair), _value(pair))))
         .select(
             "response_id",
             "run_id",
@@ -34,21 +50,17 @@ def response_series(responses: DataFrame) -> DataFrame:
             F.when(metric["job"] != "", metric["job"]).otherwise(F.col("job_id")).alias("job"),
             metric[NAME].alias("metric_name"),
             label_json(metric, without=(NAME, "job")).alias("labels"),
-            field(F.col("entry"), "values").alias("pairs"),
+            "pairs",
         )
     )
 
 
 def series_points(series: DataFrame) -> DataFrame:
     """Replace ``pairs`` by one row per readable pair, with its ``sample_pos``, ``ts`` and ``value``."""
-    pair, listed = F.col("pair"), F.try_variant_get("pairs", "$", "array<variant>")
+    pairs = series.select("*", F.posexplode("pairs").alias("sample_pos", "pair"))
     return (
-        with_computed(
-            series.select("*", F.posexplode(listed).alias("sample_pos", "pair")),
-            ms=as_number(F.try_variant_get(pair, "$[0]", "variant")) * 1000,
-            value=parse_sample_value(as_text(F.try_variant_get(pair, "$[1]", "variant"))),
-        )
-        .where(is_valid_epoch_ms(F.col("ms")) & F.col("value").isNotNull())
+        with_computed(pairs, ms=_epoch_ms(F.col("pair")), value=_value(F.col("pair")))
+        .where(_is_point(F.col("ms"), F.col("value")))
         .withColumn("ts", F.timestamp_millis(F.floor(F.col("ms") + 0.5)))
         .drop("pairs", "pair", "ms")
     )

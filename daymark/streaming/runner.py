@@ -66,6 +66,9 @@ class StreamContext:
                 with warehouse.transaction():
                     store(batch)
                     warehouse.set_mark(mark, number)
+            else:
+                # Spark saves a batch's state while computing its rows, so even a skipped one has to be computed.
+                batch.write.format("noop").mode("append").save()
             if after_commit:
                 after_commit()
             if (number + 1) % self.compact_every == 0:
