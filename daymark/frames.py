@@ -26,6 +26,6 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has too few splits to occupy half the cores. A large one is left as it is."""
+    """Resplit an input by size if it has too few splits to occupy half the cores. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() < cores else rows

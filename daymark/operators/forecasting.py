@@ -104,7 +104,7 @@ def adaptive_fits(parameters: DataFrame, horizon: int = ADAPTIVE_HORIZON) -> Dat
         changepoints=F.transform("changepoint_days", F.unix_date),
         interval_width=F.coalesce("interval_width", F.lit(0.8)),
     )
-    capped = parameters.withColumns({"future": _days_ahead(horizon), "cap": _cap()})
+    capped = by_series(parameters).withColumns({"future": _days_ahead(horizon), "cap": _cap()})
     return capped.withColumn("fit", fit).drop("days", "values")
 
 

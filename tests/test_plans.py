@@ -34,10 +34,12 @@ def test_time_ranges_reach_the_scan(plan_of, name, column):
     assert re.search(rf"PushedFilters: .*GreaterThan(OrEqual)?\({column},", plan_of(name))
 
 
-def test_classification_reads_once_and_shuffles_twice(plan_of):
+def test_classification_reads_once_and_shuffles_days_twice(plan_of):
+    """Spark forgets the partitioning at the Python step, so the finished row per series is shuffled once more."""
     plan = plan_of("classify_predictability")
-    counts = {operator: _count(plan, operator) for operator in ("Scan", "Exchange", "ArrowEvalPython", "Window", "Sort")}
-    assert counts == {"Scan": 1, "Exchange": 2, "ArrowEvalPython": 1, "Window": 0, "Sort": 0}
+    days, series = re.split(r"^\(\d+\) ArrowEvalPython", plan, flags=re.MULTILINE)
+    assert (_count(days, "Scan"), _count(days, "Exchange")) == (1, 2)
+    assert re.findall(r"\) (\w*Aggregate|Exchange|Window|Sort)\b", series) == ["HashAggregate", "Exchange", "HashAggregate"]
     assert "run_id" not in plan
 
 
