@@ -65,7 +65,7 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _HOW_TO_READ = {
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     list: {"nargs": "+"},
     dict: {"type": json.loads, "metavar": "JSON"},
@@ -84,8 +84,8 @@ def _given_options(arguments: argparse.Namespace) -> dict:
 
 
 def _run_job(arguments: argparse.Namespace) -> int:
-    options = _given_options(arguments)
-    context = JobContext(_session(), arguments.input, arguments.output, arguments.now, arguments.cutoff_hour)
+    options, folders = _given_options(arguments), (arguments.input, arguments.output)
+    context = JobContext(_session(), *folders, arguments.now, arguments.cutoff_hour, arguments.chained)
     result = arguments.function(context, **options)
     if arguments.show:
         result.rows.show(arguments.show, truncate=False)
@@ -110,7 +110,7 @@ def _run_tool(arguments: argparse.Namespace) -> int:
 def _run_schedule(arguments: argparse.Namespace) -> int:
     settings = Settings.from_file(arguments.settings)
     record = run_day(_session(), settings, arguments.now, arguments.only)
-    record.select("position", "job_id", "completed", "rows_written", "result_json").sort("position").show(truncate=False)
+    record.sort("position").select("job_id", "completed", "rows_written", "result_json").show(truncate=False)
     return int(not record.where("NOT completed").isEmpty())
 
 
@@ -146,13 +146,14 @@ def build_parser() -> argparse.ArgumentParser:
             to.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         for option in options_of(job).values():
             reading = _HOW_TO_READ.get(option.kind, {"type": option.kind})
-            hint = None if option.default is None or option.kind is bool else f"default: {option.default}"
+            hint = None if option.default is None else f"default: {option.default}"
             to.add_argument(f"--{option.name.replace('_', '-')}", required=option.required, help=hint, **reading)
 
     for name, job in JOBS.items():
         added = command(name, job, _run_job, with_now=True)
         add_options(added, job, ["input", "output"])
         added.add_argument("--cutoff-hour", type=int, default=JobContext.cutoff_hour)
+        added.add_argument("--chained", action="store_true", help="read catalog, points and log from the output folder")
         added.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many of the job's rows")
     for name, job in STREAMS.items():
         added = command(name, job, _run_stream)

@@ -73,7 +73,9 @@ def _tile_links(tile: dict, nearest_only: bool) -> pd.DataFrame:
         inner = means[1:-1, 1:-1]
         wanted[1:-1, 1:-1] &= (inner == inner.max(axis=0, initial=0)) | (inner == inner.max(axis=1, initial=0)[:, None])
     row, column = np.nonzero(wanted)
-    return pd.DataFrame({"job_idx": tile["job_idx"], "low": rows[row], "high": columns[column], "total": totals[wanted]})
+    return pd.DataFrame(
+        {"job_idx": tile["job_idx"], "low": rows[row], "high": columns[column], "total": totals[wanted]}
+    )
 
 
 def tile_links(batches, nearest_only: bool):

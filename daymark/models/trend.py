@@ -8,7 +8,7 @@ history always gives the same forecast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -16,6 +16,7 @@ import numpy as np
 # Period in days and number of harmonics of each season.
 SEASONS = {"weekly": (7.0, 3), "monthly": (30.5, 5), "quarterly": (91.25, 5), "yearly": (365.25, 10)}
 
+_CURVES = ("trend", "yhat", "yhat_lower", "yhat_upper")
 _KNOTS = 25
 _KNOT_RANGE = 0.9
 _LINE_SCALE = 5.0
@@ -67,15 +68,13 @@ class _Prior:
     def solve(self, design: np.ndarray, target: np.ndarray, start: np.ndarray, passes: int) -> np.ndarray:
         """Approach the mode of a linear model by ridge fits that each reweight the prior and the noise."""
         gram, moments, total = design.T @ design, design.T @ target, target @ target
-        diagonal, variances = np.diag_indices(len(start)), self.scales**2
-        weights, scales = start, self.scales[self.sparse]
+        weights, variances, scales = start, self.scales**2, self.scales[self.sparse]
+        informed = start[self.sparse].any()
         for _ in range(passes):
-            if weights[self.sparse].any():
+            if informed:
                 variances[self.sparse] = scales * (np.abs(weights[self.sparse]) + 1e-3 * scales)
             noise = max(total - weights @ (2 * moments - gram @ weights), 0) / len(target) + _NOISE_FLOOR
-            system = gram.copy()
-            system[diagonal] += noise / variances
-            weights = np.linalg.solve(system, moments)
+            weights, informed = np.linalg.solve(gram + np.diag(noise / variances), moments), True
         return weights
 
 
@@ -108,6 +107,15 @@ def _waves(days: np.ndarray, seasons: Sequence[str]) -> np.ndarray:
     return np.hstack([np.sin(angles), np.cos(angles)])
 
 
+def _piecewise_line(days: np.ndarray, changepoints: Sequence[int]) -> np.ndarray:
+    """Columns for level, slope and each change of slope, over a time that runs from 0 to 1."""
+    if not len(changepoints):
+        spread = np.linspace(0, _KNOT_RANGE * (len(days) - 1), min(_KNOTS, len(days) // 3) + 1)
+        changepoints = days[spread[1:].astype(int)]
+    starts = np.concatenate([days[:1], changepoints])
+    return np.column_stack([np.ones(len(days)), np.maximum(days[:, None] - starts, 0) / (days[-1] - days[0])])
+
+
 def forecast_trend(
     days: np.ndarray,
     values: np.ndarray,
@@ -126,34 +134,28 @@ def forecast_trend(
     amounts of the scale ``flexibility``. With a ``cap`` the trend saturates between 0 and it, and no result
     is negative.
     """
-    count, span = len(days), max(days[-1] - days[0], 1)
     if values.min() == values.max():
-        flat = np.full(len(future), values[0] if cap is None else np.clip(values[0], 0, cap))
-        return {"trend": flat, "yhat": flat, "yhat_lower": flat, "yhat_upper": flat, "fit_rmse": flat[0] - values[0]}
-
-    elapsed = np.concatenate([days, future]) - days[0]
-    time = elapsed / span
-    if len(changepoints):
-        knots = (np.asarray(changepoints) - days[0]) / span
-    else:
-        knots = time[np.linspace(0, _KNOT_RANGE * (count - 1), min(_KNOTS, count // 3) + 1).astype(int)[1:]]
-    line = np.column_stack([np.ones(len(time)), time, np.maximum(time[:, None] - knots, 0)])
+        level = values[0] if cap is None else np.clip(values[0], 0, cap)
+        return dict.fromkeys(_CURVES, np.full(len(future), level)) | {"fit_rmse": abs(level - values[0])}
+
+    count, line = len(days), _piecewise_line(days, changepoints)
+    waves = _waves(np.concatenate([days, future]) - days[0], seasons)
     # Centred waves cannot stand in for the level, as they otherwise could on a calendar without weekends.
-    waves = _waves(elapsed, seasons)
     waves -= waves[:count].mean(axis=0)
-
-    scale = np.abs(values).max() if cap is None else cap
-    form = (cap is not None, multiplicative and waves.size > 0)
-    past, ahead = _Curve(line[:count], waves[:count], *form), _Curve(line[count:], waves[count:], *form)
-    scales = np.repeat([_LINE_SCALE, flexibility, season_scale], [2, len(knots), waves.shape[1]])
-    prior = _Prior(scales, slice(2, 2 + len(knots)))
-    weights = _fit(past, prior, values / scale)
-
-    noise = np.mean((values / scale - past.evaluate(weights)[1]) ** 2)
-    trend, yhat, gain = ahead.evaluate(weights)
+    past = _Curve(line, waves[:count], saturating=cap is not None, multiplicative=multiplicative and waves.size > 0)
+    changes = slice(2, line.shape[1])
+    scales = np.repeat([_LINE_SCALE, flexibility, season_scale], [2, line.shape[1] - 2, waves.shape[1]])
+    unit = np.abs(values).max() if cap is None else cap
+    weights = _fit(past, _Prior(scales, changes), values / unit)
+    noise = np.mean((values / unit - past.evaluate(weights)[1]) ** 2)
+
+    # Beyond the history the line goes straight on from its last level, with its last slope.
+    beyond = (future - days[-1]) / (days[-1] - days[0])
+    ahead = replace(past, line=np.column_stack([np.ones(len(future)), beyond]), waves=waves[count:])
+    last_line = [line[-1] @ weights[: changes.stop], weights[1 : changes.stop].sum()]
+    trend, yhat, gain = ahead.evaluate(np.concatenate([last_line, weights[changes.stop :]]))
     # If the slope keeps changing as it did, it is a random walk and the trend is that walk's integral.
-    drift = np.sum(weights[prior.sparse] ** 2) * (time[count:] - 1) ** 3 / 3
+    drift = np.sum(weights[changes] ** 2) * beyond**3 / 3
     margin = NormalDist().inv_cdf((1 + interval_width) / 2) * np.sqrt(noise + drift * gain**2)
-    curves = {"trend": trend, "yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}
-    floor = -np.inf if cap is None else 0.0
-    return {name: np.maximum(curve * scale, floor) for name, curve in curves.items()} | {"fit_rmse": scale * noise**0.5}
+    curves = unit * np.array([trend, yhat, yhat - margin, yhat + margin])
+    return dict(zip(_CURVES, curves if cap is None else curves.clip(min=0))) | {"fit_rmse": unit * np.sqrt(noise)}

@@ -49,7 +49,8 @@ def filled_profiles(histories: DataFrame, shape: Sequence[str] = SIGNAL_FEATURES
 def unfilled_profiles(histories: DataFrame) -> DataFrame:
     """Like ``filled_profiles``, but seasons, outliers and changepoints are detected on observed days alone."""
     histories = materialize(histories)
-    return filled_profiles(histories, SIGNAL_FEATURES).join(profile(histories, DETECTOR_FEATURES, filled=False), SERIES_ID)
+    detected = profile(histories, DETECTOR_FEATURES, filled=False)
+    return filled_profiles(histories, SIGNAL_FEATURES).join(detected, SERIES_ID)
 
 
 def _concern_measures() -> dict[str, Column]:

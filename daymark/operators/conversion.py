@@ -69,7 +69,9 @@ def convertible(rows: DataFrame) -> DataFrame:
     )
 
 
-def past_watermark(series: DataFrame, watermarks: DataFrame, now: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
+def past_watermark(
+    series: DataFrame, watermarks: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """The series newer than their job's source watermark or, lacking one, at most ``lookback`` old."""
     floor_ms = F.coalesce("watermark_ms", F.lit(epoch_ms(now - lookback) - 1))
     marked = salted_join(series, watermarks, ["job"], spread_by=SOURCE_SERIES, how="left")
@@ -161,5 +163,10 @@ def read_windows(executions: DataFrame, watermarks: DataFrame, now: datetime) ->
     behind_s = epoch_ms(now) // 1000 - floor_div(F.col("watermark_ms"), 1000) + F.col("overlap_s")
     window_s = F.when(behind_s.isNull(), F.col("lookback_s")).otherwise(F.greatest(behind_s, F.lit(1)))
     return salted_join(sources, watermarks, ["job"], spread_by=["job_id"], how="left").select(
-        "job_id", F.col("job").alias("source_job"), "overlap_s", "lookback_s", "watermark_ms", window_s.alias("window_s")
+        "job_id",
+        F.col("job").alias("source_job"),
+        "overlap_s",
+        "lookback_s",
+        "watermark_ms",
+        window_s.alias("window_s"),
     )

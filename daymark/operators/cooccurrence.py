@@ -90,7 +90,7 @@ def correlated_pairs(day_sets: DataFrame, job_days: DataFrame, threshold: float
     parts = (
         salted_join(series, patterns, _PATTERN, spread_by=["metric_id"], salts=4)
         .groupBy("job_idx", "pattern", F.pmod(F.xxhash64("metric_id"), F.ceil(F.col("copies") / tile)))
-        .agg(F.collect_list("metric_id").alias("members"))
+        .agg(F.sort_array(F.collect_list("metric_id")).alias("members"))
     )
 
     pairs = _similar_patterns(materialize(_ranked(patterns, job_days)), threshold, tile)

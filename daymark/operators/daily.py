@@ -34,12 +34,12 @@ def whole_series(keys: Sequence[str] = SERIES_ID) -> WindowSpec:
     return in_day_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def by_series(days: DataFrame, keys: Sequence[str] = SERIES_ID) -> DataFrame:
+def by_series(days: DataFrame) -> DataFrame:
     """Bring each series into one task, for all the windows, aggregates and models that follow.
 
     The task count is fixed: that work costs far more than its bytes suggest, and must not be coalesced.
     """
-    return days.repartition(shuffle_partitions(days.sparkSession), *keys)
+    return days.repartition(shuffle_partitions(days.sparkSession), *SERIES_ID)
 
 
 def points_since(points: DataFrame, first_day: date) -> DataFrame:

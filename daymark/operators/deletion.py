@@ -31,7 +31,8 @@ class Scope:
 
 def series_sizes(samples: DataFrame, scope: Scope, name: str) -> DataFrame:
     """The number of samples of each series in scope, as column ``name``."""
-    return samples.where(scope.covers()).withColumns(series_identity()).groupBy(*STORE_SERIES).agg(F.count("*").alias(name))
+    in_scope = samples.where(scope.covers()).withColumns(series_identity())
+    return in_scope.groupBy(*STORE_SERIES).agg(F.count("*").alias(name))
 
 
 def outcomes_by_biz_date(

@@ -118,5 +118,8 @@ def masked_settings(executions: DataFrame) -> DataFrame:
     """One row per execution and setting at any depth, with secrets masked."""
     leaf = F.col("leaf")
     return executions.select("execution_id", F.explode(json_leaves(F.col("config_json"))).alias("leaf")).select(
-        "execution_id", leaf["path"].alias("path"), is_secret(leaf).alias("masked"), shareable_value(leaf).alias("value")
+        "execution_id",
+        leaf["path"].alias("path"),
+        is_secret(leaf).alias("masked"),
+        shareable_value(leaf).alias("value"),
     )

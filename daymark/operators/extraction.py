@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY, HOUR, start_of
 from daymark.frames import with_computed
 from daymark.functions.calendar import is_weekday, micros, midnight, next_step, parse_biz_date, weekdays_between
-from daymark.functions.labels import NAME, label_json, label_map
+from daymark.functions.labels import NAME, label_json, with_labels
 from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.selectors import match_selectors
 from daymark.operators.skew import greatest_per, salted_join
@@ -119,7 +119,7 @@ def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: ti
     resume_from, at = F.col("resume_from"), F.col("metric_timestamp")
     earliest = runs.agg(F.timestamp_micros(F.unix_micros(F.min(resume_from)) - micros(step))).scalar()
     named = samples.where((F.col("metric_name") != "") & (F.col("ts") > earliest) & (F.col("ts") <= F.lit(now)))
-    selectable = named.withColumn("labels", F.map_concat("labels", label_map({NAME: F.col("metric_name")})))
+    selectable = named.withColumn("labels", with_labels(F.col("labels"), {NAME: F.col("metric_name")}))
     matched = match_selectors(selectable, runs.select("run_id", "job_id", resume_from, "matchers"), ["ts", "value"])
     stepped = matched.withColumns(
         {

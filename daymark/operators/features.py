@@ -86,6 +86,10 @@ def _entropy_bits() -> Column:
     return F.sum(F.when(_last_of_its_value(), share * F.log2(1 / share)))
 
 
+def _normalized_entropy() -> Column:
+    return F.when(_varies(), F.least(_entropy_bits() / F.log2(F.count("*")), F.lit(1.0))).otherwise(0.0)
+
+
 # The rows have ``position`` and ``value``; and of their series ``run`` (all values in order), ``ranked`` (sorted),
 # ``q1``, ``q3`` and ``origin`` (a middle value). Moments are taken of ``rise``, the value less the origin, which keeps
 # their digits when a large level varies little.
@@ -117,7 +121,7 @@ FEATURES: dict[str, Callable[[], Column]] = {
     "outlier_ratio": lambda: F.avg(is_beyond_fences(F.col("value")).cast("int")),
     "distinct_values": lambda: F.count_if(_last_of_its_value()),
     "entropy_bits": _entropy_bits,
-    "normalized_entropy": lambda: F.when(_varies(), F.least(_entropy_bits() / F.log2(F.count("*")), F.lit(1.0))).otherwise(0.0),
+    "normalized_entropy": _normalized_entropy,
 }
 
 # These are taken once from a series' row, before it is exploded.

@@ -12,7 +12,7 @@ from daymark.functions.calendar import business_date, midnight
 from daymark.functions.numbers import is_finite
 from daymark.functions.variants import as_number, as_text, field
 from daymark.operators.catalog import SERIES_ID, selectable_catalog
-from daymark.operators.daily import HISTORY_DAYS, compact_days
+from daymark.operators.daily import HISTORY_DAYS, by_series, compact_days
 from daymark.operators.selectors import match_selectors, parse_selectors
 from daymark.sources.documents import with_document
 
@@ -36,18 +36,20 @@ def _model_settings(parameters: Column) -> Column:
     def switch(name: str) -> Column:
         return F.try_variant_get(parameters, f"$.{name}", "boolean")
 
-    width = as_number(field(parameters, "interval_width"))
+    width, mode = as_number(field(parameters, "interval_width")), as_text(field(parameters, "seasonality_mode"))
     return F.struct(
-        scale("changepoint_prior_scale", 0.05).alias("flexibility"),
-        scale("seasonality_prior_scale", 10.0).alias("season_scale"),
-        as_text(field(parameters, "seasonality_mode")).eqNullSafe("multiplicative").alias("multiplicative"),
-        F.coalesce(switch("weekly_seasonality"), F.lit(True)).alias("weekly"),
-        switch("yearly_seasonality").alias("yearly"),
+        scale("changepoint_prior_scale", 0.05).alias("changepoint_prior_scale"),
+        scale("seasonality_prior_scale", 10.0).alias("seasonality_prior_scale"),
+        F.when(mode == "multiplicative", mode).otherwise("additive").alias("seasonality_mode"),
+        F.coalesce(switch("weekly_seasonality"), F.lit(True)).alias("weekly_seasonality"),
+        switch("yearly_seasonality").alias("yearly_seasonality"),
         F.when((width >= 0) & (width < 1), width).otherwise(0.8).alias("interval_width"),
     )
 
 
-def enabled_configs(configs: DataFrame, now: datetime, job_id: str | None = None, own_cutoff: bool = False) -> DataFrame:
+def enabled_configs(
+    configs: DataFrame, now: datetime, job_id: str | None = None, own_cutoff: bool = False
+) -> DataFrame:
     """The enabled configurations, of one scheduled job or all, with ``model``, ``matchers`` and history window.
 
     The window ends ``history_offset_days`` before the business date. All configurations share that date,
@@ -59,7 +61,8 @@ def enabled_configs(configs: DataFrame, now: datetime, job_id: str | None = None
     day = business_date(F.lit(now), F.col("cutoff_hour") if own_cutoff else F.lit(CUTOFF_HOUR))
     return parse_selectors(
         with_document(enabled.fillna(DEFAULT_SETTINGS).withColumn("text", F.col("model_params")), "text")
-        .withColumns({"model": _model_settings(F.col("document")), "history_end": F.date_sub(day, "history_offset_days")})
+        .withColumn("model", _model_settings(F.col("document")))
+        .withColumn("history_end", F.date_sub(day, "history_offset_days"))
         .withColumn("history_start", F.date_sub("history_end", "history_days"))
         .drop("document")
     )
@@ -72,7 +75,7 @@ def selected_series(configs: DataFrame, catalog: DataFrame, *carried: str) -> Da
 
 
 def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame) -> DataFrame:
-    """``compact_days`` of each selected series, within its ``history_start`` and ``history_end``.
+    """``compact_days`` of each selected series, within its window, partitioned by series.
 
     Points are reduced to days before the join, so overlapping configurations multiply days and not points.
     """
@@ -80,7 +83,7 @@ def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame)
     earliest = configs.agg(midnight(F.min("history_start"))).scalar()
     until = configs.agg(midnight(F.date_add(F.max("history_end"), 1))).scalar()
     return (
-        compact_days(points.where((at >= earliest) & (at < until)))
+        by_series(compact_days(points.where((at >= earliest) & (at < until))))
         .join(selection, SERIES_ID)
         .where(F.col("day").between(F.col("history_start"), F.col("history_end")))
     )

@@ -30,6 +30,7 @@ FORECAST_SUFFIX = "_forecast"
 # The forecast column that each published series type takes its values from.
 FORECAST_TYPES = {"trend": "yhat", "lower": "yhat_lower", "upper": "yhat_upper"}
 BANDS = tuple(FORECAST_TYPES.values())
+SOURCE_ID = ["source_job_idx", "source_metric_id"]
 
 _BAND_FIELDS = "yhat array<double>, yhat_lower array<double>, yhat_upper array<double>"
 
@@ -115,7 +116,7 @@ def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
     """
     keys, model = ["config_id", *SERIES_ID], F.col("model")
     clean = (
-        by_series(days.select(*keys, "day", "value", "infinite_points"), keys)
+        days.select(*keys, "day", "value", "infinite_points")
         .withColumn("infinite_points", F.sum("infinite_points").over(whole_series(keys)))
         .where((F.col("infinite_points") == 0) & F.col("value").isNotNull())
     )
@@ -124,15 +125,18 @@ def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
     fit = trend_fit(
         _values_if((F.size("values") >= F.col("min_history_points")) & (F.size("future") > 0)),
         seasons=season_names(["weekly", "yearly"]),
-        **{name: model[name] for name in ("flexibility", "season_scale", "multiplicative", "interval_width")},
+        flexibility=model["changepoint_prior_scale"],
+        season_scale=model["seasonality_prior_scale"],
+        multiplicative=model["seasonality_mode"] == "multiplicative",
+        interval_width=model["interval_width"],
     )
     return (
         salted_join(as_arrays(weekday_frames(clean, keys), keys), settings, ["config_id"], SERIES_ID)
         .withColumns(
             {
                 "future": _weekdays_ahead(F.col("forecast_horizon_days")),
-                "weekly": model["weekly"],
-                "yearly": F.coalesce(model["yearly"], two_years),
+                "weekly": model["weekly_seasonality"],
+                "yearly": F.coalesce(model["yearly_seasonality"], two_years),
             }
         )
         .select(*keys, "future", fit.alias("fit"))
@@ -169,7 +173,7 @@ def forecast_series(fits: DataFrame, catalog: DataFrame, precedence: Sequence[st
             "metric_name",
             label_json(labels, without=dropped).alias("labels"),
             *precedence,
-            *[F.col(name).alias(f"source_{name}") for name in SERIES_ID],
+            *[F.col(name).alias(source) for name, source in zip(SERIES_ID, SOURCE_ID)],
             "run_id",
             "future",
             "forecast",
@@ -185,4 +189,15 @@ def forecast_points(series: DataFrame, precedence: Sequence[str] = ()) -> DataFr
     """
     points = series.select("*", F.inline(F.arrays_zip("future", "forecast")).alias("day", "metric_value"))
     stamped = points.withColumn("metric_timestamp", midnight(F.date_from_unix_date("day")))
-    return greatest_per(stamped, POINT_KEY, [*precedence, "source_job_idx", "source_metric_id", "run_id", "metric_value"])
+    return greatest_per(stamped, POINT_KEY, [*precedence, *SOURCE_ID, "run_id", "metric_value"])
+
+
+def is_forecast_job() -> Column:
+    """Whether a catalog entry holds published forecasts, which must not be forecast in turn."""
+    return F.col("job_id").endswith(FORECAST_SUFFIX)
+
+
+def without_forecasts(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The points that were observed and not forecast."""
+    forecast_jobs = catalog.where(is_forecast_job()).select("job_idx").distinct()
+    return salted_join(points, forecast_jobs, ["job_idx"], ["metric_id", "metric_timestamp"], "left_anti")

@@ -25,22 +25,24 @@ def linear_trends(histories: DataFrame) -> DataFrame:
     That probability is the incomplete beta function at 1 - r2, which Commons Math, a part of every Spark
     installation, computes inside the JVM. Below 1e-8 it is given as 0.
     """
+    perfect = F.abs(1 - F.col("r2")) < 1e-15
     unexplained = F.greatest(1 - F.col("r2"), F.lit(0.0))
     beta = [F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")]
     return (
         shaped_profile(histories, ["n", "slope", "intercept", "r2"], filled=False, min_values=3)
+        .withColumn("r2", F.when(perfect, 1.0).otherwise(F.col("r2")))
         .withColumn("p_value", F.try_reflect(*beta, unexplained, (F.col("n") - 2) / 2, F.lit(0.5)).cast("double"))
         .withColumn("p_value", F.when(F.col("p_value") < 1e-8, 0.0).otherwise(F.col("p_value")))
     )
 
 
 def _test(histories: DataFrame, statistic: Callable[..., dict | None], limit: float) -> DataFrame:
-    values = F.col("values")
+    values, stationary = F.col("values"), F.coalesce(F.col("test.statistic") < limit, F.lit(False))
     return (
         with_computed(histories, n=F.size(values).cast("bigint"), varies=F.array_min(values) < F.array_max(values))
         .where(F.col("varies") & (F.col("n") >= MIN_TEST_VALUES))
         .withColumn("test", per_series(statistic, "lags int, statistic double", values=values))
-        .select(*SERIES_ID, "n", "test.*", F.coalesce(F.col("test.statistic") < limit, F.lit(False)).alias("stationary"))
+        .select(*SERIES_ID, "n", "test.*", stationary.alias("stationary"))
     )
 
 

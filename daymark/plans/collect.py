@@ -51,7 +51,8 @@ def collect_feeds(
         reprocess_days=reprocess_days,
     )
     warehouse, now, responses = context.warehouse, context.now, context.table("source_responses")
-    plan = materialize(work_plan(responses, collector_watermarks(context.watermarks(), now), context.business_date, policy))
+    marks = collector_watermarks(context.watermarks(), now)
+    plan = materialize(work_plan(responses, marks, context.business_date, policy))
 
     day, processed, failed = F.col("business_date"), F.col("processed_days"), F.col("failed_days")
     defaults = {"business_date": day.cast("string"), "job": F.col("feed"), "source": F.lit("rest")}
@@ -67,7 +68,8 @@ def collect_feeds(
         outcomes = feed_outcomes(plan, collected).withColumns({"run_timestamp": F.lit(now), **verdict})
         feeds = warehouse.append(FEED_REPORTS, outcomes)
         moved, reached = feeds.dropna(subset="new_watermark"), midnight_seconds(F.col("new_watermark"))
-        warehouse.append(WATERMARKS, watermark_samples(moved, COLLECTOR_WATERMARK, {"job": F.col("feed")}, reached, now))
+        new_marks = watermark_samples(moved, COLLECTOR_WATERMARK, {"job": F.col("feed")}, reached, now)
+        warehouse.append(WATERMARKS, new_marks)
 
     report = feeds.agg(
         total(processed).alias("processed_days"),

@@ -10,23 +10,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR, business_date_at
-from daymark.sources.tables import SCHEMAS, read_table
+from daymark.operators.forecasting import is_forecast_job, without_forecasts
+from daymark.sources.tables import SCHEMAS, read_table, table_path
 from daymark.storage.facts import FactStore
 from daymark.storage.run_log import RunLog
 from daymark.storage.warehouse import Table, Warehouse
 
 WATERMARKS = Table("watermarks", SCHEMAS["store_samples"])
+EXTRACTION_LOG = Table("extraction_log", SCHEMAS["extraction_log"], key=("job_id", "biz_date", "execution_timestamp"))
 
 
 @dataclass(frozen=True)
 class JobContext:
-    """Where a job reads and writes, and the time it runs at. Nothing in the input folder is ever changed."""
+    """Where a job reads and writes, and the time it runs at. Nothing in the input folder is ever changed.
+
+    When ``chained``, forecasts and reports build on what earlier jobs stored: they read the catalog, the points and
+    the extraction log from the output folder instead.
+    """
 
     spark: SparkSession
     input_folder: str
     output_folder: str
     now: datetime
     cutoff_hour: int = CUTOFF_HOUR
+    chained: bool = False
 
     def __post_init__(self) -> None:
         if self.now.utcoffset() is None:
@@ -46,8 +53,19 @@ class JobContext:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
+        if self.chained and name == "extraction_log":
+            return self.extraction_log()
+        if self.chained and name == "metric_catalog":
+            return self.facts().catalog().where(~is_forecast_job())
+        if self.chained and name == "metric_points":
+            return without_forecasts(self.facts().points(), self.facts().catalog())
         return read_table(self.spark, self.input_folder, name)
 
+    def extraction_log(self) -> DataFrame:
+        """The output folder's log of day extractions, which starts as that of the input folder."""
+        self.warehouse.adopt(EXTRACTION_LOG, table_path(self.input_folder, "extraction_log"))
+        return self.warehouse.read(EXTRACTION_LOG)
+
     def watermarks(self) -> DataFrame:
         """The store's samples together with the watermarks that earlier runs wrote to the output folder."""
         return self.table("store_samples").unionByName(self.warehouse.read(WATERMARKS))

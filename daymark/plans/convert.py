@@ -52,8 +52,9 @@ def convert_exports(context: JobContext, jobs: list[str] | None = None, lookback
         context.warehouse.append(WATERMARKS, _advanced_watermarks(context, converted))
 
     failed = F.col("latest").isNotNull() & F.col("biz_date_raw").isNotNull() & ~ops.is_convertible()
+    bad_lines = total(F.when(unreadable, F.col("lines")))
     report = (
-        series.agg(total(F.when(unreadable, F.col("lines"))).alias("bad_lines"), F.count_if(failed).alias("failed_count"))
+        series.agg(bad_lines.alias("bad_lines"), F.count_if(failed).alias("failed_count"))
         .withColumn("metrics_converted", count_of(converted))
         .withColumn("status", run_status(F.col("metrics_converted"), F.col("failed_count")))
     )

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY
 from daymark.operators import extraction as ops
 from daymark.operators.executions import run_status
-from daymark.plans.context import JobContext, JobResult, total
+from daymark.plans.context import EXTRACTION_LOG, JobContext, JobResult, total
 from daymark.session import materialize
-from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table
 
-EXTRACTION_LOG = Table("extraction_log", SCHEMAS["extraction_log"], key=("job_id", "biz_date", "execution_timestamp"))
 EXTRACTED = Table(
     "extracted_values",
     """job_id string, biz_date date, auid string, metric_name string, labels string, ts timestamp,
@@ -48,9 +46,8 @@ def extract_days(context: JobContext, jobs: list[str] | None = None, lookback_da
     A day is all or nothing: one value that cannot be stored fails it. Rows and log are committed together.
     """
     started, warehouse = time.monotonic(), context.warehouse
-    warehouse.adopt(EXTRACTION_LOG, table_path(context.input_folder, "extraction_log"))
     first_day, last_day = context.business_date - lookback_days * DAY, context.business_date
-    log = warehouse.read(EXTRACTION_LOG).where(F.col("biz_date").between(F.lit(first_day), F.lit(last_day)))
+    log = context.extraction_log().where(F.col("biz_date").between(F.lit(first_day), F.lit(last_day)))
 
     today = context.now.astimezone(UTC).date()
     samples = ops.business_day_samples(context.table("store_samples"), first_day, last_day, today)

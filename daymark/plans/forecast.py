@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY
 from daymark.frames import single_row
 from daymark.operators import classification, forecast_configs, forecasting
-from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
+from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME, selectable_catalog
 from daymark.operators.daily import HISTORY_DAYS, histories, observed_days, points_since
 from daymark.operators.executions import run_status
+from daymark.operators.selectors import select_series
 from daymark.operators.skew import number_rows, salted_join
 from daymark.plans.context import JobContext, JobResult, count_of, total
 from daymark.session import materialize
@@ -23,99 +23,115 @@ from daymark.storage.warehouse import Table
 FORECAST_METADATA = Table(
     "forecast_metadata", "job_idx bigint, metric_id bigint, run_id bigint, metadata string", key=(*SERIES_ID, "run_id")
 )
-_SOURCE = ["source_job_idx", "source_metric_id"]
 
 
-def recent_points(context: JobContext, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """The input points from ``history_days`` before the business date on."""
-    return points_since(context.table("metric_points"), context.business_date - history_days * DAY)
+def _recent_points(context: JobContext, history_days: int, selector: str | None = None) -> DataFrame:
+    """The points from ``history_days`` before the business date on, of the selected series or of all."""
+    points = points_since(context.table("metric_points"), context.business_date - history_days * DAY)
+    if selector is None:
+        return points
+    selected = select_series(selectable_catalog(context.table("metric_catalog")), selector)
+    return points.join(selected, SERIES_ID, "left_semi")
 
 
 def _counts(fits: DataFrame) -> DataFrame:
     fitted = forecasting.is_fitted()
-    return fits.agg(
-        F.count("*").alias("series_count"),
-        F.count_if(fitted).alias("success_count"),
-        F.count_if(~fitted).alias("failed_count"),
-    ).withColumn("status", F.when(F.col("failed_count") > 0, "partial").otherwise("completed"))
+    counts = fits.agg(F.count_if(fitted).alias("processed"), F.count_if(~fitted).alias("skipped"))
+    return counts.withColumn("status", F.when(F.col("skipped") > 0, "partial").otherwise("completed"))
+
+
+def _store_metadata(context: JobContext, parameters: DataFrame) -> DataFrame:
+    return context.warehouse.append(FORECAST_METADATA, classification.audit_documents(parameters))
 
 
 def _run_model(
-    context: JobContext,
-    fits: DataFrame,
-    settings: dict,
-    dry_run: bool,
-    also_store: Callable[[DataFrame], object] | None = None,
+    context: JobContext, fits: DataFrame, settings: dict, selector: str | None, dry_run: bool, audit: bool = False
 ) -> JobResult:
-    """Compute ``fits`` under one run record. Points, any extras and the closed record are committed together."""
+    """Compute ``fits`` under one run record. Points, audit documents and the closed record commit together."""
     if dry_run:
         fits = materialize(fits)
         return JobResult(forecasting.forecast_days(fits), _counts(fits))
 
     log, facts, warehouse = context.run_log(), context.facts(), context.warehouse
-    run = {"run_id": log.last_run_id() + 1, "job_id": f"forecast_{settings['model']}"}
-    record = single_row(context.spark, **run, selection_value='{job=~".*"}', model_config=json.dumps(settings))
+    run_id = log.last_run_id() + 1
+    record = single_row(
+        context.spark,
+        run_id=run_id,
+        job_id=f"forecast_{settings['model']}",
+        selection_value=selector or '{job=~".*"}',
+        model_config=json.dumps(settings),
+    )
     with log.running(record, "forecast") as opened, warehouse.transaction():
-        fits = materialize(fits.withColumn("run_id", F.lit(run["run_id"]).cast("bigint")))
+        fits = materialize(fits.withColumn("run_id", F.lit(run_id).cast("bigint")))
         series = forecasting.forecast_series(fits, context.table("metric_catalog"))
-        facts.upsert(forecasting.forecast_points(facts.with_ids(series, spread_by=_SOURCE)))
-        if also_store:
-            also_store(fits)
-        counts = _counts(fits).first().asDict()
-        log.close(opened.withColumns({name: F.lit(value) for name, value in counts.items()}))
-    warehouse.files.publish_text(f"{warehouse.root}/run_summaries/{run['run_id']}.json", json.dumps(run | counts))
-    return JobResult(forecasting.forecast_days(fits), single_row(context.spark, **run, **counts))
+        facts.upsert(forecasting.forecast_points(facts.with_ids(series, spread_by=forecasting.SOURCE_ID)))
+        if audit:
+            _store_metadata(context, fits)
+        processed, skipped, status = _counts(fits).first()
+        outcome = {"series_count": processed + skipped, "success_count": processed, "failed_count": skipped}
+        log.close(opened.withColumns({name: F.lit(value) for name, value in (outcome | {"status": status}).items()}))
+
+    summary = {"run_id": run_id, "processed": processed, "skipped": skipped, "status": status}
+    warehouse.files.publish_text(f"{warehouse.root}/run_summaries/{run_id}.json", json.dumps(summary))
+    return JobResult(forecasting.forecast_days(fits), single_row(context.spark, **summary))
 
 
 def forecast_saturating(
     context: JobContext,
+    selector: str | None = None,
     flexibility: float = forecasting.FLOOR_FLEXIBILITY,
     horizon: int = forecasting.HORIZON,
     history_days: int = HISTORY_DAYS,
     dry_run: bool = False,
 ) -> JobResult:
-    """Forecast every series by calendar day with a trend that never goes below zero. The rows are the forecasts."""
-    fits = forecasting.saturating_fits(histories(recent_points(context, history_days)), [flexibility], horizon)
+    """Forecast the selected series, or all, with a trend that never goes below zero. The rows are the forecasts."""
+    points = _recent_points(context, history_days, selector)
     settings = {
         "model": "saturating",
         "changepoint_prior_scale": flexibility,
         "interval_width": forecasting.INTERVAL_WIDTH,
         "history_days": history_days,
-        "horizon": horizon,
+        "forecast_horizon_days": horizon,
     }
-    return _run_model(context, fits, settings, dry_run)
+    fits = forecasting.saturating_fits(histories(points), [flexibility], horizon)
+    return _run_model(context, fits, settings, selector, dry_run)
 
 
 def forecast_with_arima(
-    context: JobContext, horizon: int = forecasting.HORIZON, history_days: int = HISTORY_DAYS, dry_run: bool = False
+    context: JobContext,
+    selector: str | None = None,
+    horizon: int = forecasting.HORIZON,
+    history_days: int = HISTORY_DAYS,
+    dry_run: bool = False,
 ) -> JobResult:
-    """Forecast every series by weekday with ARIMA(1,1,1). The rows are the forecasts."""
-    fits = forecasting.arima_fits(observed_days(recent_points(context, history_days)), horizon)
+    """Forecast the selected series, or all, by weekday with ARIMA(1,1,1). The rows are the forecasts."""
+    points = _recent_points(context, history_days, selector)
     settings = {
         "model": "arima",
         "order": [1, 1, 1],
         "interval_width": forecasting.INTERVAL_WIDTH,
         "history_days": history_days,
-        "horizon": horizon,
+        "forecast_horizon_days": horizon,
     }
-    return _run_model(context, fits, settings, dry_run)
-
-
-def _store_metadata(context: JobContext, parameters: DataFrame) -> DataFrame:
-    return context.warehouse.append(FORECAST_METADATA, classification.audit_documents(parameters))
+    return _run_model(context, forecasting.arima_fits(observed_days(points), horizon), settings, selector, dry_run)
 
 
 def forecast_by_class(
     context: JobContext,
+    selector: str | None = None,
     horizon: int = forecasting.ADAPTIVE_HORIZON,
     history_days: int = HISTORY_DAYS,
     dry_run: bool = False,
 ) -> JobResult:
-    """Class every series and forecast the suitable ones with settings to match. The rows are the forecasts."""
-    parameters = classification.model_parameters(histories(recent_points(context, history_days)))
-    fits = forecasting.adaptive_fits(parameters, horizon)
-    settings = {"model": "adaptive", "seasonality_mode": "multiplicative", "history_days": history_days, "horizon": horizon}
-    return _run_model(context, fits, settings, dry_run, lambda stored: _store_metadata(context, stored))
+    """Class the selected series, or all, and forecast the suitable ones to match. The rows are the forecasts."""
+    parameters = classification.model_parameters(histories(_recent_points(context, history_days, selector)))
+    settings = {
+        "model": "adaptive",
+        "seasonality_mode": "multiplicative",
+        "history_days": history_days,
+        "forecast_horizon_days": horizon,
+    }
+    return _run_model(context, forecasting.adaptive_fits(parameters, horizon), settings, selector, dry_run, audit=True)
 
 
 def save_metadata(context: JobContext, run_id: int | None = None, history_days: int = HISTORY_DAYS) -> JobResult:
@@ -124,7 +140,7 @@ def save_metadata(context: JobContext, run_id: int | None = None, history_days:
     They are filed under ``run_id``, by default the next run's. Saving a run again replaces its documents.
     """
     run_id = context.run_log().last_run_id() + 1 if run_id is None else run_id
-    parameters = classification.model_parameters(histories(recent_points(context, history_days)))
+    parameters = classification.model_parameters(histories(_recent_points(context, history_days)))
     documents = _store_metadata(context, parameters.withColumn("run_id", F.lit(run_id)))
     return JobResult(documents, documents.agg(F.count("*").alias("documents_saved")))
 
@@ -158,15 +174,16 @@ def forecast_configured(
     """
     log, facts, catalog = context.run_log(), context.facts(), context.table("metric_catalog")
     configs = forecast_configs.enabled_configs(context.table("forecast_configs"), context.now, job_id, own_cutoff)
+    settings = F.struct("model.*", "config_id", "fit_params", *forecast_configs.DEFAULT_SETTINGS, "history_end")
     runs = number_rows(configs, [], ["config_id"], "rank").withColumns(
-        {"run_id": F.col("rank") + log.last_run_id(), "model_config": F.col("model_params")}
+        {"run_id": F.col("rank") + log.last_run_id(), "model_config": F.to_json(settings)}
     )
     with log.running(runs, "forecast") as opened, context.warehouse.transaction():
         selection = materialize(forecast_configs.selected_series(configs, catalog, "history_start", "history_end"))
         days = forecast_configs.days_in_windows(configs, selection, context.table("metric_points"))
         fits = materialize(forecasting.configured_fits(configs, days))
         by_run = salted_join(fits, runs.select("config_id", "run_id"), ["config_id"], SERIES_ID)
-        series = facts.with_ids(forecasting.forecast_series(by_run, catalog, ["config_id"]), spread_by=_SOURCE)
+        series = facts.with_ids(forecasting.forecast_series(by_run, catalog, ["config_id"]), forecasting.SOURCE_ID)
         points = materialize(forecasting.forecast_points(series, ["config_id"]))
         written = facts.upsert(points)
         closed = log.close(_config_outcomes(opened, selection, fits))

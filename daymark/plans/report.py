@@ -85,6 +85,10 @@ def store_telemetry(warehouse: Warehouse, executions: DataFrame) -> DataFrame:
 
 
 def publish_telemetry(context: JobContext) -> JobResult:
-    """Publish every recorded job execution's times and counters. The rows are the metrics."""
-    metrics = store_telemetry(context.warehouse, context.table("job_executions"))
+    """Publish the times and counters of the job executions not yet published. The rows are the metrics."""
+    execution = ["execution_id", "job_id", "ended_at"]
+    published = context.warehouse.read(TELEMETRY).where(F.col("metric") == "end_time")
+    metrics = store_telemetry(
+        context.warehouse, context.table("job_executions").join(published, execution, "left_anti")
+    )
     return JobResult(metrics.drop("ended_at"), metrics.agg(F.count("*").alias("metrics_published")))

@@ -10,6 +10,7 @@ import json
 import logging
 import time
 import tomllib
+import typing
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
@@ -67,7 +68,7 @@ def _check_job_name(name: str) -> None:
 
 @dataclass(frozen=True)
 class Settings:
-    """The folders and cutoff hour of all jobs, and options by job name.
+    """What goes into the ``JobContext`` of all jobs, and options by job name.
 
     ``deployment`` is free-form and only recorded with each execution, with its secrets masked.
     """
@@ -75,12 +76,12 @@ class Settings:
     input_folder: str
     output_folder: str
     cutoff_hour: int = CUTOFF_HOUR
+    chained: bool = False
     jobs: dict = field(default_factory=dict)
     deployment: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        kinds = {"input_folder": str, "output_folder": str, "cutoff_hour": int, "jobs": dict, "deployment": dict}
-        for name, kind in kinds.items():
+        for name, kind in typing.get_type_hints(Settings).items():
             if type(getattr(self, name)) is not kind or getattr(self, name) == "":
                 raise ValueError(f"{name} must be a non-empty {kind.__name__}")
         for name, options in self.jobs.items():
@@ -100,7 +101,9 @@ class Settings:
             raise ValueError(f"invalid settings in {path}: {error}") from error
 
 
-def _record(context: JobContext, settings: Settings, name: str, period: tuple[datetime, datetime], result: dict) -> None:
+def _record(
+    context: JobContext, settings: Settings, name: str, period: tuple[datetime, datetime], result: dict
+) -> None:
     warehouse, job = context.warehouse, DAILY_JOBS[name]
     completed = job.rows_counter in result
     execution_id = (warehouse.mark(_LAST_EXECUTION) or 0) + 1
@@ -146,7 +149,8 @@ def run_day(spark: SparkSession, settings: Settings, now: datetime, only: str |
     """
     if only is not None:
         _check_job_name(only)
-    context = JobContext(spark, settings.input_folder, settings.output_folder, now, settings.cutoff_hour)
+    folders = (settings.input_folder, settings.output_folder)
+    context = JobContext(spark, *folders, now, settings.cutoff_hour, settings.chained)
     done = day_record(context).where("completed").agg(F.collect_set("job_id")).first()[0]
     began = time.monotonic()
 

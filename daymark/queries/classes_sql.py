@@ -45,7 +45,9 @@ _BY_SHORT_SEASONS = _classes(features(LAST_YEAR), "weekly OR monthly")
 
 # These two leave out the reason, which is free text.
 PREDICTABILITY_CLASSES = f"SELECT {SERIES}, rule, category FROM ({_BY_ALL_SEASONS})"
-WEEKLY_MONTHLY_CLASSES = f"SELECT {SERIES}, weekly, monthly, noise_indicators, rule, category FROM ({_BY_SHORT_SEASONS})"
+WEEKLY_MONTHLY_CLASSES = f"""
+SELECT {SERIES}, weekly, monthly, noise_indicators, rule, category FROM ({_BY_SHORT_SEASONS})
+"""
 
 CLASSIFY_UNFILLED_DETECTORS = f"""
 SELECT {SERIES}, weekly, monthly, CASE WHEN stop IS NULL THEN outlier_ratio END AS outlier_ratio,
@@ -96,7 +98,8 @@ WITH dates AS (
 SELECT {SERIES}, category, good AND weekly AS weekly, good AND monthly AS monthly, good AND quarterly AS quarterly,
     CASE WHEN good THEN coalesce(listed, '') ELSE '' END AS changepoints,
     CASE WHEN good AND stability > 0.7 AND changepoint_count <= 2 THEN 0.3
-        WHEN good AND stability > 0.5 AND changepoint_count <= 3 THEN 0.15 ELSE 0.1 END::DOUBLE AS changepoint_prior_scale,
+        WHEN good AND stability > 0.5 AND changepoint_count <= 3 THEN 0.15
+            ELSE 0.1 END::DOUBLE AS changepoint_prior_scale,
     CASE WHEN NOT good THEN 1 WHEN acf1 > 0.5 THEN 6 ELSE 10 END::DOUBLE AS seasonality_prior_scale,
     CASE WHEN good THEN 0.95 END::DOUBLE AS interval_width
 FROM (SELECT *, category = 'Predictable' AS good FROM ({_BY_ALL_SEASONS})) LEFT JOIN dates USING ({SERIES})

@@ -6,7 +6,8 @@ from daymark.queries.shared_sql import CATALOG, matchers_hold, utc_day, with_mat
 MATCH_CONFIG_SELECTORS = f"""
 SELECT config_id, {SERIES}, enabled
 FROM ({with_matchers("forecast_configs")}),
-    (SELECT {SERIES}, map_concat(label_map, MAP {{'job': job, '__name__': metric_name}}) AS full_labels FROM ({CATALOG}))
+    (SELECT {SERIES}, map_concat(label_map, MAP {{'job': job, '__name__': metric_name}}) AS full_labels
+        FROM ({CATALOG}))
 WHERE {matchers_hold("full_labels")}
 """
 

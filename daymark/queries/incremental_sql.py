@@ -96,7 +96,8 @@ WITH closing AS (
 SELECT job_id, biz_date, closing.labels['auid'] AS auid, coalesce(metric_name, 'unknown') AS metric_name,
     {label_json("closing.labels", "job", "source", "auid", "biz_date")} AS labels, ts,
     TRY_CAST(value::VARCHAR AS DECIMAL(20, 8)) AS value
-FROM closing QUALIFY bool_and(isfinite(closing.value) AND abs(closing.value) < 1e12) OVER (PARTITION BY job_id, biz_date)
+FROM closing
+QUALIFY bool_and(isfinite(closing.value) AND abs(closing.value) < 1e12) OVER (PARTITION BY job_id, biz_date)
 """
 
 EXTRACT_RESUME_POINTS = f"""

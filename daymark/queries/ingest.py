@@ -22,7 +22,9 @@ _BOOKKEEPING = ("accepted_samples", "created_at", "updated_at")
 
 
 def _with_label_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"job": label("job"), "biz_date_raw": label("biz_date"), "labels": label_json(F.col("labels"))})
+    return rows.withColumns(
+        {"job": label("job"), "biz_date_raw": label("biz_date"), "labels": label_json(F.col("labels"))}
+    )
 
 
 def _judged(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from daymark.queries.shared_sql import (
 )
 
 _REQUEST_SAMPLES = f"""
-SELECT request_id, endpoint_path, received_at, series_pos, label_map, coalesce(label_map['__name__'], '') AS metric_name,
+SELECT request_id, endpoint_path, received_at, series_pos, label_map,
+    coalesce(label_map['__name__'], '') AS metric_name,
     (generate_subscripts(samples, 1) - 1)::INT AS sample_pos,
     unnest(samples).value AS value, unnest(samples).timestamp AS timestamp_ms
 FROM (
@@ -51,7 +52,8 @@ def _latest_values(judged: str, arrival: str) -> str:
     SELECT job, metric_name, labels, biz_date, value,
         {from_ms("timestamp_ms")} AS submission_ts, {from_ms("metric_ms")} AS metric_ts
     FROM ({judged}) WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY job, metric_name, labels, biz_date ORDER BY timestamp_ms DESC, {arrival}) = 1
+    QUALIFY row_number() OVER (PARTITION BY job, metric_name, labels, biz_date
+        ORDER BY timestamp_ms DESC, {arrival}) = 1
     """
 
 

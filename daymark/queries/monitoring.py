@@ -49,7 +49,9 @@ def latest_extracted_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten latest day extractions, selector extracts and forecasts."""
-    return run_history.latest_runs(read_table(spark, folder, "selector_runs"), read_table(spark, folder, "extraction_log"))
+    return run_history.latest_runs(
+        read_table(spark, folder, "selector_runs"), read_table(spark, folder, "extraction_log")
+    )
 
 
 def failed_extractions(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,7 +187,8 @@ WITH RECURSIVE nodes(execution_id, steps, nearest_key, node) AS (
             unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child
         FROM nodes WHERE json_type(node) IN ('OBJECT', 'ARRAY'))),
 leaves AS (
-    SELECT execution_id, array_to_string(steps, '.') AS path, regexp_matches(lower(nearest_key), '{_SECRET_KEY}') AS masked,
+    SELECT execution_id, array_to_string(steps, '.') AS path,
+        regexp_matches(lower(nearest_key), '{_SECRET_KEY}') AS masked,
         coalesce(json_type(node), 'NULL') AS kind, coalesce(json_extract_string(node, '$'), 'null') AS text
     FROM nodes WHERE len(steps) > 0 AND kind NOT IN ('OBJECT', 'ARRAY'))
 SELECT execution_id, path, masked,

@@ -45,7 +45,8 @@ def _with_neighbours(rows: str) -> str:
         earlier['y'] + (later['y'] - earlier['y']) * (x - earlier['x']) / nullif(later['x'] - earlier['x'], 0)
             AS on_line
     FROM (
-        SELECT *, row_number() OVER ({_ORDERED}) AS x, CASE WHEN value IS NOT NULL THEN {{'x': x, 'y': value}} END AS known
+        SELECT *, row_number() OVER ({_ORDERED}) AS x,
+            CASE WHEN value IS NOT NULL THEN {{'x': x, 'y': value}} END AS known
         FROM ({rows}))
     """
 
@@ -168,7 +169,8 @@ def _rolling(rows: str) -> str:
     SELECT * EXCLUDE (nearby), CASE WHEN len(nearby) < width THEN NULL WHEN list_min(nearby) = list_max(nearby) THEN 0
         ELSE list_var_samp([near - value FOR near IN nearby]) END AS variance
     FROM (
-        SELECT *, list(value) OVER ({_ORDERED} ROWS BETWEEN width // 2 PRECEDING AND (width - 1) // 2 FOLLOWING) AS nearby
+        SELECT *, list(value) OVER ({_ORDERED}
+            ROWS BETWEEN width // 2 PRECEDING AND (width - 1) // 2 FOLLOWING) AS nearby
         FROM (SELECT *, least(20, count(*) OVER (PARTITION BY {SERIES}) // 4)::INT AS width FROM {rows})
         WHERE width >= 5)
     """
@@ -179,7 +181,8 @@ def _region_starts(rows: str) -> str:
     SELECT {SERIES}, day AS region_start, width
     FROM (
         SELECT *, avg(variance) OVER series AS level, stddev_samp(variance) OVER series AS spread,
-            coalesce(variance > CASE WHEN spread > 1e-9 * level THEN level + 2 * spread ELSE 2 * level END, false) AS high
+            CASE WHEN spread > 1e-9 * level THEN level + 2 * spread ELSE 2 * level END AS threshold,
+            coalesce(variance > threshold, false) AS high
         FROM ({_rolling(rows)}) WINDOW series AS (PARTITION BY {SERIES}))
     QUALIFY high AND NOT lag(high) OVER ({_ORDERED})
     """
@@ -208,7 +211,8 @@ def detectors(rows: str) -> str:
     FROM (SELECT {SERIES}, {lags} FROM ({_autocorrelations(rows)}) GROUP BY ALL)
     JOIN (SELECT {SERIES}, count(*) FILTER (beyond) / count(*) AS outlier_ratio FROM ({_fenced(rows)}) GROUP BY ALL)
         USING ({SERIES})
-    LEFT JOIN (SELECT {SERIES}, count(*) AS changepoint_count FROM ({_region_starts(rows)}) GROUP BY ALL) USING ({SERIES})
+    LEFT JOIN (SELECT {SERIES}, count(*) AS changepoint_count FROM ({_region_starts(rows)}) GROUP BY ALL)
+        USING ({SERIES})
     """
 
 

@@ -60,7 +60,8 @@ def valid_json(text: str) -> str:
 
 def json_number(document: str, path: str) -> str:
     """The JSON number at a path, or null."""
-    return f"CASE WHEN json_type({document}, {path}) IN {NUMBER_TYPES} THEN json_extract({document}, {path})::DOUBLE END"
+    is_number = f"json_type({document}, {path}) IN {NUMBER_TYPES}"
+    return f"CASE WHEN {is_number} THEN json_extract({document}, {path})::DOUBLE END"
 
 
 CATALOG = f"""

@@ -71,7 +71,8 @@ def find_points_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_series_by_biz_date(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the store without the audited job's business dates before 2 March 2026, and account for its series."""
-    return maintenance.delete_by_biz_date(first_run(spark, folder), AUDITED_JOB, "lt", date(2026, 3, 2), apply=True).rows
+    threshold = date(2026, 3, 2)
+    return maintenance.delete_by_biz_date(first_run(spark, folder), AUDITED_JOB, "lt", threshold, apply=True).rows
 
 
 def delete_series_by_second(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,13 @@ from daymark.streaming.replay import replay_context
 from daymark.streaming.runner import StreamContext
 
 
-def _replayed(spark: SparkSession, folder: str, table: str, job: Callable[[StreamContext], StreamingQuery], order_by: str | None = None) -> Warehouse:
+def _replayed(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    job: Callable[[StreamContext], StreamingQuery],
+    order_by: str | None = None,
+) -> Warehouse:
     context = replay_context(spark, folder, table, order_by=order_by)
     job(context).awaitTermination()
     return context.warehouse

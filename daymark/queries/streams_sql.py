@@ -15,7 +15,8 @@ JOIN (SELECT {_VALUE_KEY}, count(*) AS accepted_samples FROM ({JUDGED_REQUESTS})
 """
 
 STREAM_LATEST_VALUES = f"""
-SELECT {_VALUE_KEY}, first(value {_SUBMISSION_ORDER}) AS original_value, last(value {_SUBMISSION_ORDER}) AS current_value,
+SELECT {_VALUE_KEY}, first(value {_SUBMISSION_ORDER}) AS original_value,
+    last(value {_SUBMISSION_ORDER}) AS current_value,
     {from_ms("min(timestamp_ms)")} AS first_submitted, {from_ms("max(timestamp_ms)")} AS last_submitted,
     original_value <> current_value AS revised
 FROM ({JUDGED_REQUESTS}) WHERE reason IS NULL GROUP BY {_VALUE_KEY}

@@ -67,9 +67,9 @@ def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_replaced(written: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
     """Add ``replaced``: whether ``earlier_points`` held that time under any catalog entry of the same name."""
-    entries = named_catalog(catalog).select(*SERIES_NAME, F.struct(*SERIES_ID).alias("entry"))
-    lowest_ids = entries.join(series_ids(catalog), SERIES_NAME)
-    nearby = earlier_points.where(within_span_of(written)).select(F.struct(*SERIES_ID).alias("entry"), "metric_timestamp")
+    entry = F.struct(*SERIES_ID).alias("entry")
+    lowest_ids = named_catalog(catalog).select(*SERIES_NAME, entry).join(series_ids(catalog), SERIES_NAME)
+    nearby = earlier_points.where(within_span_of(written)).select(entry, "metric_timestamp")
     held = nearby.join(lowest_ids, "entry").select(*POINT_KEY).distinct().withColumn("replaced", F.lit(True))
     return written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
 

@@ -42,8 +42,8 @@ class RunLog:
     @contextmanager
     def running(self, runs: DataFrame, kind: str) -> Iterator[DataFrame]:
         """Open a record for each of ``runs`` and yield them for ``close``. An error closes them as failed."""
-        opened = runs.withColumns({"run_kind": F.lit(kind), "run_timestamp": F.lit(self.now), "status": F.lit("running")})
-        self.warehouse.append(RUNS, opened)
+        opened = runs.withColumns({"run_kind": F.lit(kind), "run_timestamp": F.lit(self.now)})
+        self.warehouse.append(RUNS, opened.withColumn("status", F.lit("running")))
         try:
             yield opened
         except Exception as error:

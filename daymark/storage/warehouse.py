@@ -119,11 +119,12 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.load(folders, format=table.file_format)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's current rows."""
-        versions = self.scan(table)
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table's current rows, or those of some of its ``folders``."""
+        folders = self.folders(table) if folders is None else folders
+        versions = self.scan(table, folders)
         columns = [name for name in versions.columns if name != _WRITE_NUMBER]
-        if not table.key or len(self.folders(table)) < 2:
+        if not table.key or len(folders) < 2:
             return versions.select(*columns)
         if table.merge:
             return table.merge(versions).select(*columns)
@@ -146,10 +147,20 @@ class Warehouse:
             self.set_folders(table, [*self.folders(table), folder])
         return self.scan(table, [folder]).drop(_WRITE_NUMBER)
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite each table as one folder of well-sized files with one row per key."""
+    def compact(self, *tables: Table, whole: bool = False) -> None:
+        """Merge each table's writes since it was last compacted, or the ``whole`` table, into one folder."""
         with self.transaction():
             for table in tables:
-                if len(self.folders(table)) > 1:
-                    self.append(table, self.read(table).hint("rebalance"))
-                    self.set_folders(table, self.folders(table)[-1:])
+                folders, mark = self.folders(table), f"compacted_{table.name}"
+                settled = 0 if whole else self.mark(mark) or 0
+                if len(folders) - settled > 1:
+                    self.append(table, self.read(table, folders[settled:]).hint("rebalance"))
+                    self.set_folders(table, [*folders[:settled], self.folders(table)[-1]])
+                    self.set_mark(mark, settled + 1)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no table lists any more. They can be removed by hand while no job or reader is running."""
+        tables = self._manifest["tables"]
+        listed = {"/".join(path.split("/")[1:3]) for paths in tables.values() for path in paths}
+        written = [f"{table}/{name}" for table in tables for name in self.files.names(f"{self.root}/{table}")]
+        return [f"{self.root}/{folder}" for folder in written if folder not in listed]

@@ -17,7 +17,9 @@ from daymark.streaming.runner import StreamContext
 
 
 def _merge_counts(versions: DataFrame) -> DataFrame:
-    return versions.groupBy(*JOB_LABEL, "step").agg(F.sum("samples").alias("samples"), F.max("latest_ts").alias("latest_ts"))
+    return versions.groupBy(*JOB_LABEL, "step").agg(
+        F.sum("samples").alias("samples"), F.max("latest_ts").alias("latest_ts")
+    )
 
 
 STEP_COUNTS = Table(

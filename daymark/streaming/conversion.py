@@ -39,4 +39,5 @@ def convert_continuously(context: StreamContext) -> StreamingQuery:
         warehouse.append(SERIES_PROGRESS, sources.agg(F.max("source_ms").alias("converted_ms")))
         warehouse.append(DAY_COUNTERS, ops.day_progress(converted))
 
-    return context.start(context.read("export_lines"), store, lambda: warehouse.compact(SERIES_PROGRESS, DAY_COUNTERS))
+    tables = (CONVERTED, SERIES_PROGRESS, DAY_COUNTERS)
+    return context.start(context.read("export_lines"), store, lambda: warehouse.compact(*tables))

@@ -13,7 +13,9 @@ from daymark.storage.files import Files
 from daymark.streaming.runner import StreamContext
 
 
-def replay_context(spark: SparkSession, folder: str, table: str, batches: int = 3, order_by: str | None = None) -> StreamContext:
+def replay_context(
+    spark: SparkSession, folder: str, table: str, batches: int = 3, order_by: str | None = None
+) -> StreamContext:
     """Land an input table as files for about ``batches`` batches, in ascending ``order_by`` if the job needs an order.
 
     Landing, output and checkpoint folder are new ones in the session's shared folder. Each batch has as many
@@ -33,4 +35,5 @@ def replay_context(spark: SparkSession, folder: str, table: str, batches: int =
         first_ms = int(time.time() * 1000) - len(names) * 10
         for position, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
             files.set_modified(f"{landing}/{name}", first_ms + position * 10)
-    return StreamContext(spark, landing, f"{root}/tables", f"{root}/checkpoint", math.ceil(max(len(names), 1) / batches))
+    files_per_batch = math.ceil(max(len(names), 1) / batches)
+    return StreamContext(spark, landing, f"{root}/tables", f"{root}/checkpoint", files_per_batch)

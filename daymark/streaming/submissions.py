@@ -46,7 +46,7 @@ def ingest_continuously(context: StreamContext, staleness_days: int = STALENESS_
     return context.start(
         request_submissions(context.read("write_requests")),
         store=lambda batch: ingest.load(warehouse, batch, datetime.now(UTC), staleness_days),
-        compact=lambda: warehouse.compact(ingest.DICTIONARY, ingest.VALUES),
+        compact=lambda: warehouse.compact(ingest.SUBMISSIONS, ingest.QUARANTINE, ingest.DICTIONARY, ingest.VALUES),
         after_commit=lambda: ingest.forward(warehouse),
     )
 
@@ -73,4 +73,4 @@ def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS)
         ingest.quarantine(warehouse, judged)
         warehouse.append(LATENESS, lateness_audit(judged))
 
-    return context.start(context.read("write_requests"), store, compact=lambda: warehouse.compact(LATENESS))
+    return context.start(context.read("write_requests"), store, lambda: warehouse.compact(ingest.QUARANTINE, LATENESS))

@@ -34,7 +34,9 @@ def ms(text: str) -> int:
 
 def _arrow(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -117,7 +119,9 @@ def entry(job_idx: int, metric_id: int, job: str = "shop", name: str = "sales",
     return job_idx, metric_id, job, name, json.dumps(labels)
 
 
-def daily_points(metric_id: int, values: Iterable[float | None], job_idx: int = 1, last: date = YESTERDAY) -> list[tuple]:
+def daily_points(
+    metric_id: int, values: Iterable[float | None], job_idx: int = 1, last: date = YESTERDAY
+) -> list[tuple]:
     """Rows of metric_points, one a day up to ``last``. None leaves a gap."""
     values = list(values)
     first = start_of(last) - timedelta(days=len(values) - 1)
@@ -130,7 +134,9 @@ def daily_points(metric_id: int, values: Iterable[float | None], job_idx: int =
 
 def logged_day(job: str, day: str, executed: str, newest: str | None = None, **other: object) -> dict:
     """A row of extraction_log."""
-    times = {"execution_timestamp": at(executed), "started_at": at(executed), "max_data_timestamp": newest and at(newest)}
+    times = {
+        "execution_timestamp": at(executed), "started_at": at(executed), "max_data_timestamp": newest and at(newest)
+    }
     return {"job_id": job, "biz_date": at(day).date(), **times, **other}
 
 

@@ -30,7 +30,9 @@ from tests.builders import (
     sent,
 )
 
-AWKWARD_TEXTS = ['say "hi"', "C:\\new\\\\table", "two\nlines", "a,b}c={d", " padded ", "e\u0301", "\u00e9", "🚚", "\uffee"]
+AWKWARD_TEXTS = [
+    'say "hi"', "C:\\new\\\\table", "two\nlines", "a,b}c={d", " padded ", "e\u0301", "\u00e9", "🚚", "\uffee"
+]
 DATE_LABELS = [
     "10/03/2026", "10/3/2026", "1/3/2026", "03/13/2026", "13/03/2026", "03/03/2026", "31/02/2026", "29/02/2024",
     "2026-03-10", "10/03/26", "10/03/2026 ", "10/03/2026\n", "00/03/2026", "10/03/0000", "١٠/٠٣/٢٠٢٦", "01/01/0001",
@@ -82,7 +84,9 @@ def _store_samples() -> list[tuple]:
 
 def _control_samples() -> list[tuple]:
     expected, collected = "expected_number_of_metrics_count", "collector_watermark"
-    feeds = {"ahead": ms("03-20") / 1000, "friday": ms("03-13 23:59") / 1000, "nan": NAN, "millis": ms("03-13"), "old": -1}
+    feeds = {
+        "ahead": ms("03-20") / 1000, "friday": ms("03-13 23:59") / 1000, "nan": NAN, "millis": ms("03-13"), "old": -1
+    }
     return [
         *[sample("01-01", value, expected, job="ledger_close") for value in (5, 7)],
         sample("03-18 09:00:00.001", 99, expected, job="ledger_close"),
@@ -105,12 +109,18 @@ def _export_lines() -> list[tuple]:
             *[export_line((1, ms(t)), job=job, biz_date="10/03/2026", at=t) for t in times for job in ("shop", "full")],
             *[export_line((2, ms("03-13")), job="shop", biz_date=label) for label in DATE_LABELS],
             *[export_line((3, ms("03-13")), note=text, **day) for text in AWKWARD_TEXTS],
-            *[export_line((value, ms(t)), **day) for value, t in [(4, "03-15"), (5, "03-14"), (6, "03-15"), (7, "03-16")]],
-            export_line((8, ms("03-14")), (9.5, ms("03-14")), (None, ms("03-17")), (1, None), (1, ms("03-19")), u="1", **day),
+            *[
+                export_line((value, ms(t)), **day)
+                for value, t in [(4, "03-15"), (5, "03-14"), (6, "03-15"), (7, "03-16")]
+            ],
+            export_line(
+                (8, ms("03-14")), (9.5, ms("03-14")), (None, ms("03-17")), (1, None), (1, ms("03-19")), u="1", **day
+            ),
             export_line((1, ms("03-13")), job="", biz_date="10/03/2026"),
             export_line((1, ms("03-13")), name="", **day),
             export_line(**day),
-            '{"timestamps":[1773400000000.9,-1.9,1.7734e12],"values":[1e2,-0.5,3,4],"\\u006detric":{"__name__":"\\u0078"}}',
+            '{"timestamps":[1773400000000.9,-1.9,1.7734e12],"values":[1e2,-0.5,3,4],'
+            + '"\\u006detric":{"__name__":"\\u0078"}}',
             '{"metric":{"__name__":"x"},"values":[1],"timestamps":[1,2],"more":{"values":"text"}}',
             '{"metric":{"__name__":"x","n":1},"values":[1],"timestamps":[1]}',
             '{"metric":{"__name__":"x","n":null},"values":[1],"timestamps":[1]}',
@@ -129,8 +139,12 @@ def _export_lines() -> list[tuple]:
 def _exposition_lines() -> list[tuple]:
     day, second = 'job="shop",biz_date="17/03/2026"', ms("03-17 12:00") // 1000
     values = ["1", "+1.", "-.5", "1e3", "1E-400", "1e999", "NaN", "+Inf", "-Inf", "Inf", "nan", "0x10", "1d", "1e", "."]
-    labels = [r'a="\\n"', r'a="\\\n\"x\\"', r'a="\t"', 'a="1",a="2"', 'a="b=\\"c\\",d=\\"e"', 'a="}{,"', 'a=""', '1a="x"']
-    labels += ['a="x",', 'a = "x"', 'a="x", b="y"', "a='x'", 'a="🚚"', 'a="' + r"long\\" * 20_000 + '"', 'a="x,b=",c="y"']
+    labels = [
+        r'a="\\n"', r'a="\\\n\"x\\"', r'a="\t"', 'a="1",a="2"', 'a="b=\\"c\\",d=\\"e"', 'a="}{,"', 'a=""', '1a="x"'
+    ]
+    labels += [
+        'a="x",', 'a = "x"', 'a="x", b="y"', "a='x'", 'a="🚚"', 'a="' + r"long\\" * 20_000 + '"', 'a="x,b=",c="y"'
+    ]
     return numbered(
         [
             *[f'sales{{{day},case="{number}"}} {value} {second}' for number, value in enumerate(values)],
@@ -152,22 +166,35 @@ def _range_responses() -> list[tuple]:
         response(1, answered(*odd_pairs, job="shop", env="prod"), "no entry", None, {"values": []}, {"metric": {}}),
         response(3, answered(pair("03-17", 3), pair("03-16", 3), pair("03-17", 4), job="shop", env="prod")),
         response(2, answered(pair("03-16", 2), pair("03-18", "+Inf"), env="prod", job="shop")),
-        response(4, *[answered(pair("03-17", 5), job=job, note=t) for t in AWKWARD_TEXTS for job in ("shop", "é", "Z")]),
-        response(5, answered(pair("03-17", 6)), answered(pair("03-17", 7), job=""), answered(pair("03-17", 1), name="")),
+        response(
+            4, *[answered(pair("03-17", 5), job=job, note=t) for t in AWKWARD_TEXTS for job in ("shop", "é", "Z")]
+        ),
+        response(
+            5, answered(pair("03-17", 6)), answered(pair("03-17", 7), job=""), answered(pair("03-17", 1), name="")
+        ),
         response(6, answered(pair("03-17", 8), pair("03-01", 8), job="twice", a="1", b="2"), answered(job="no points")),
         response(7, answered(pair("03-17", 9), job="twice"), answered(pair("03-17", "n/a"), job="no points")),
         response(8, answered(pair("03-17", 9), job="lodger", name="a"), answered(pair("1969-07-20", 1), job="lodger")),
         *[
             response(20 + number, body=body)
-            for number, body in enumerate([None, "", "<html>", whole[:-1], whole + "]", whole.replace("success", "error")])
+            
+            for number, body in enumerate(
+                [None, "", "<html>", whole[:-1], whole + "]", whole.replace("success", "error")]
+            )
         ],
     ]
 
 
 def _source_responses() -> list[tuple]:
-    dates = ["2026-03-17", "2026-03-16", "2026-03-17T23:30:00-05:00", "2026-03-18T00:30:00+02:00", "2026-03-16T00:00:00Z"]
-    dates += ["2026-03-16 10:00:00.5", "2026-02-30", "2026-03-16T25:00:00", "2026-03-16x", "16.03.2026", "", None, 20260316]
-    fields = {"a": 1, "A": -2.5, "a.b": 1e-7, "": 0, "text": "3", "flag": True, "none": None, "nested": {"n": 1}, "l": [1]}
+    dates = [
+        "2026-03-17", "2026-03-16", "2026-03-17T23:30:00-05:00", "2026-03-18T00:30:00+02:00", "2026-03-16T00:00:00Z"
+    ]
+    dates += [
+        "2026-03-16 10:00:00.5", "2026-02-30", "2026-03-16T25:00:00", "2026-03-16x", "16.03.2026", "", None, 20260316
+    ]
+    fields = {
+        "a": 1, "A": -2.5, "a.b": 1e-7, "": 0, "text": "3", "flag": True, "none": None, "nested": {"n": 1}, "l": [1]
+    }
     return [
         feed_response(1, "friday", "03-17", [{"business_date": day, "n": number} for number, day in enumerate(dates)]),
         feed_response(2, "friday", "03-16", [1, None, "x", json.dumps(fields), [fields], fields, fields, {}]),
@@ -178,7 +205,10 @@ def _source_responses() -> list[tuple]:
         feed_response(7, "nan", "03-10", {"n": 1}),
         feed_response(8, "nan", "03-12", {"n": 1}),
         feed_response(9, "nan", "03-12", {"n": 2}, status=500),
-        *[feed_response(10 + n, "millis", "03-16", body) for n, body in enumerate(['[{"n": 1}', '{"n": 1}x', "5", None])],
+        *[
+            feed_response(10 + n, "millis", "03-16", body)
+            for n, body in enumerate(['[{"n": 1}', '{"n": 1}x', "5", None])
+        ],
         feed_response(20, "old", "03-16", '{"n": NaN}'),
         feed_response(21, "unmarked", "03-16", {"n": 1}, status=None),
     ]
@@ -211,14 +241,18 @@ def _histories() -> dict[int, list]:
 
 def _metric_points() -> list[tuple]:
     rows = [point for metric_id, values in _histories().items() for point in daily_points(metric_id, values)]
-    rows += [(1, 1, at("03-10") + timedelta(hours=hour), value, None) for hour, value in [(5, 1.0), (6, 150.0), (7, NAN)]]
+    rows += [
+        (1, 1, at("03-10") + timedelta(hours=hour), value, None) for hour, value in [(5, 1.0), (6, 150.0), (7, NAN)]
+    ]
     rows += [(1, 2, at("2025-03-17 23:59:59.999"), -INF, None)]
     rows += daily_points(1, range(60), job_idx=-3, last=date(2019, 3, 10)) + daily_points(2, [1, 2], 5)
     return rows + daily_points(2, [1, 2, 4], job_idx=-3, last=date(1970, 1, 1))
 
 
 def _metric_catalog() -> list[tuple]:
-    labels = {1: {"env": "prod"}, 2: {"env": "Prod"}, 3: {"env": "prod ", "note": "a,b}c={d"}, 7: {"note": "two\nlines"}}
+    labels = {
+        1: {"env": "prod"}, 2: {"env": "Prod"}, 3: {"env": "prod ", "note": "a,b}c={d"}, 7: {"note": "two\nlines"}
+    }
     return [
         *[entry(1, number, **labels.get(number, {"env": "prod", "auid": str(number)})) for number in _histories()],
         entry(1, 90, name="unused"),
@@ -231,7 +265,12 @@ def _metric_catalog() -> list[tuple]:
 
 
 SELECTORS = [
-    "sales", '{job="shop"}', " sales { env = 'prod' , job =~ \"sh.p\" } ", '{job=~"sho"}', '{job=~"shopx?"}', '{env=""}',
+    "sales",
+    '{job="shop"}',
+    " sales { env = 'prod' , job =~ \"sh.p\" } ",
+    '{job=~"sho"}',
+    '{job=~"shopx?"}',
+    '{env=""}',
     '{job=~"x|shop",env!="prod"}', '{env!~"prod|"}', '{note="a,b}c={d"}', '{note=~"two.lines"}', '{job=~"(?i)SHOP"}',
     '{__name__=~"sal.*",job=""}', '{job=~"("}', '{job!~"a)(b"}', '{job="shop"', '{job="shop",}', "{}", "", "{job=shop}",
     'sales{__name__="other"}', '{job="ledger_close",biz_date=""}',
@@ -264,19 +303,32 @@ def _extraction_log() -> list[dict]:
 
 def _job_executions() -> list[dict]:
     secrets = {"Token": "", "pwd": "1234", "api_keys": ["12345", "🚚é🚚é🚚é", 7, 0.5, True, None, [{"name": "open"}]]}
-    plain = {"auth": {"user": "me", "ports": [1, 2.5, False, None]}, "empty": {}, "none": [], "Deep": {"a": {"SALT": "grains"}}}
+    plain = {
+        "auth": {"user": "me", "ports": [1, 2.5, False, None]},
+        "empty": {},
+        "none": [],
+        "Deep": {"a": {"SALT": "grains"}},
+    }
     counters = {"total_number_published_metrics": "3", "data_collected": 2.9, "failed_count": -1.9, "failed_series": 4}
-    counters |= {"metrics_saved_count": True, "timeseries_processed": None, "notebooks_executed": 1e2, "processed_count": 0}
+    counters |= {
+        "metrics_saved_count": True, "timeseries_processed": None, "notebooks_executed": 1e2, "processed_count": 0
+    }
     types = ["collector", "extractor", "series_extract", "forecast", "notebooks", "report", "cleanup", "Collector"]
     starts = ["03-16 05:59:59", "03-16 06:00", "03-14 12:00", "03-15 23:59", "03-17 00:00", "1969-12-29 03:00"]
-    cutoffs = [{}, {"cutoff_hour": 0}, {"cutoff_hour": 24}, {"cutoff_hour": "0"}, {"cutoff_hour": 0.5}, '{"cutoff_hour": 0']
+    cutoffs = [
+        {}, {"cutoff_hour": 0}, {"cutoff_hour": 24}, {"cutoff_hour": "0"}, {"cutoff_hour": 0.5}, '{"cutoff_hour": 0'
+    ]
     durations = [" 2H ", "90", 90, "1.5h", "1234567890", "10 m", "0d", None, "-5"]
     rows = [execution(0, job_type, counters) for job_type in types]
-    rows += [execution(0, "collector", text, exit_code=code) for text, code in [(None, None), ('{"failed_count": 1', 2)]]
+    rows += [
+        execution(0, "collector", text, exit_code=code) for text, code in [(None, None), ('{"failed_count": 1', 2)]
+    ]
     rows += [execution(0, "cleanup", {"failed_count": 3, "processed_count": 1}, secrets | plain)]
     rows += [execution(0, "report", None, config, started_at=at(start)) for start in starts for config in cutoffs]
     for number, duration in enumerate(durations):
-        config = {"jobs": " shop, ,full,shop ,", "source_overlap_duration": duration, "source_initial_lookback": duration}
+        config = {
+            "jobs": " shop, ,full,shop ,", "source_overlap_duration": duration, "source_initial_lookback": duration
+        }
         rows += [execution(0, "converter", None, each, job_id=f"c{number}") for each in ({"jobs": "earlier"}, config)]
     return [{**row, "execution_id": number} for number, row in enumerate(rows, 1)]
 
@@ -288,7 +340,9 @@ def _forecast_configs() -> list[dict]:
         forecast_config(30, "sales", history_days=0, history_offset_days=1, min_history_points=0, cutoff_hour=0),
         forecast_config(31, "sales", forecast_horizon_days=0),
         forecast_config(32, "sales", history_days=10, min_history_points=2, model_params=unfit),
-        forecast_config(33, "sales", model_params='{"seasonality_mode": "multiplicative", "seasonality_prior_scale": 0}'),
+        forecast_config(
+            33, "sales", model_params='{"seasonality_mode": "multiplicative", "seasonality_prior_scale": 0}'
+        ),
         forecast_config(34, "sales", history_days=3000, forecast_horizon_days=1, model_params="{"),
     ]
 

@@ -1,6 +1,8 @@
 """Forecasts cover the right series and days, keep their bounds, beat a naive guess, and are stored once."""
 
 import json
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +13,21 @@ from pyspark.sql import functions as F
 from daymark.operators import backtest
 from daymark.operators.daily import histories
 from daymark.plans import forecast
+from daymark.plans.load_points import load_responses
 from daymark.queries.classes_sql import LAST_YEAR
 from daymark.queries.profiling_sql import filled, observed
-from tests.builders import INF, daily_points, entry, forecast_config, frame, selector_run, tuples
+from tests.builders import (
+    INF,
+    answered,
+    daily_points,
+    entry,
+    forecast_config,
+    frame,
+    pair,
+    response,
+    selector_run,
+    tuples,
+)
 from tests.comparison import run_sql
 
 SERIES = ["job_idx", "metric_id"]
@@ -100,7 +114,10 @@ def test_configured_forecasts_cover_exactly_the_admitted_frames(results, folders
     points["day"] = points["metric_timestamp"].dt.date
     work = results("match_config_selectors", data).merge(results("resolve_forecast_configs", data)).merge(points)
     expected = []
-    for key, part in work[work["day"].between(work["history_start"], work["history_end"])].groupby(["config_id", *SERIES]):
+    
+    for key, part in work[
+        work["day"].between(work["history_start"], work["history_end"])
+    ].groupby(["config_id", *SERIES]):
         days, settings = part["day"][np.isfinite(part["metric_value"])], part.iloc[0]
         usable = not np.isinf(part["metric_value"]).any() and any(day.weekday() < 5 for day in days)
         if usable and len(pd.bdate_range(days.min(), days.max())) >= settings["min_history_points"]:
@@ -112,12 +129,16 @@ def test_configured_forecasts_cover_exactly_the_admitted_frames(results, folders
 
 @pytest.mark.parametrize("data", ["small", "odd"])
 def test_published_points_are_the_winning_forecasts(results, folders, data):
-    forecasts = results("forecast_configured_series", data).merge(run_sql("FROM metric_catalog", folders[data]).to_pandas())
+    forecasts = results("forecast_configured_series", data).merge(
+        run_sql("FROM metric_catalog", folders[data]).to_pandas()
+    )
     expected = {}
     for row in forecasts.sort_values(["config_id", *SERIES]).itertuples():
         labels = {k: v for k, v in json.loads(row.metric_labels).items() if k not in ("auid", "biz_date", "forecast")}
         for kind, value in (("trend", row.yhat), ("lower", row.yhat_lower), ("upper", row.yhat_upper)):
-            text = json.dumps(labels | {"forecast_type": kind}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+            text = json.dumps(
+                labels | {"forecast_type": kind}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+            )
             key = (f"{row.job_id}_forecast", row.metric_name, text, pd.Timestamp(row.day, tz="UTC"))
             expected[key] = (row.config_id, row.metric_id, pytest.approx(value, rel=1e-9))
     published = list(results("publish_forecast_facts", data).itertuples(index=False, name=None))
@@ -126,22 +147,30 @@ def test_published_points_are_the_winning_forecasts(results, folders, data):
 
 def test_publishing_twice_adds_no_series_or_rows(job_context):
     context = job_context(
-        forecast_configs=[forecast_config(1, "sales"), forecast_config(2, "{job="), forecast_config(3, "a", job_id="b")],
+        forecast_configs=[
+            forecast_config(1, "sales"), forecast_config(2, "{job="), forecast_config(3, "a", job_id="b")
+        ],
         metric_catalog=[entry(1, 1), entry(1, 2, unit="broken")],
         metric_points=daily_points(1, WAVE[:100]) + daily_points(2, [*WAVE[:99], INF]),
     )
     for first_run in (1, 3):
         counters = forecast.forecast_configured(context, job_id="nightly").counters()
-        assert (counters["series_processed"], counters["points_written"], counters["status"]) == (1, 60, "partial_success")
+        assert (
+            counters["series_processed"], counters["points_written"], counters["status"]
+        ) == (1, 60, "partial_success")
         context = job_context()
         points = context.facts().points()
         assert (context.facts().catalog().count(), points.count()) == (5, 260)
         assert tuples(points.where("job_idx = 2").select("run_id").distinct()) == [(first_run,)]
         runs = context.run_log().runs().where(F.col("run_id") >= first_run)
-        assert tuples(runs, "status", "series_count", "success_count", "failed_count") == [("failed", 0, 0, 0), ("partial", 2, 1, 1)]
+        assert tuples(
+            runs, "status", "series_count", "success_count", "failed_count"
+        ) == [("failed", 0, 0, 0), ("partial", 2, 1, 1)]
 
 
-@pytest.mark.parametrize("job", [forecast.forecast_saturating, forecast.forecast_with_arima, forecast.forecast_by_class])
+@pytest.mark.parametrize(
+    "job", [forecast.forecast_saturating, forecast.forecast_with_arima, forecast.forecast_by_class]
+)
 def test_a_dry_run_writes_nothing(job_context, job):
     context = job_context(metric_points=daily_points(1, WAVE[:100]))
     assert not job(context, dry_run=True).rows.isEmpty()
@@ -154,12 +183,28 @@ def test_an_adaptive_run_continues_a_week_and_leaves_its_records(job_context):
     rows = tuples(forecast.forecast_by_class(context).rows, "day", "yhat")
     np.testing.assert_allclose([yhat for _, yhat in rows], WAVE[365:], atol=0.5)
 
-    assert tuples(context.run_log().runs(), "run_id", "status", "success_count", "failed_count") == [(1, "partial", 1, 1)]
+    assert tuples(
+        context.run_log().runs(), "run_id", "status", "success_count", "failed_count"
+    ) == [(1, "partial", 1, 1)]
     assert tuples(context.warehouse.read(forecast.FORECAST_METADATA), "metric_id", "run_id") == [(1, 1)]
-    assert json.loads(Path(context.output_folder, "run_summaries/1.json").read_text())["series_count"] == 2
+    summary = json.loads(Path(context.output_folder, "run_summaries/1.json").read_text())
+    assert summary == {"run_id": 1, "processed": 1, "skipped": 1, "status": "partial"}
     assert context.facts().points().count() == len(points) + 3 * 90
 
 
+def test_a_chained_run_sees_stored_points_but_not_its_own_forecasts(job_context):
+    context = job_context(
+        metric_catalog=[entry(1, 1), entry(1, 2, name="refunds")],
+        metric_points=daily_points(1, [5] * 50) + daily_points(2, [7] * 50),
+        range_responses=[response(1, answered(pair("03-18", 5), job="shop"))],
+    )
+    load_responses(context, fold=False)
+    for _ in range(2):
+        result = forecast.forecast_saturating(replace(job_context(), chained=True), selector="sales", horizon=40)
+        assert (result.counters()["processed"], result.counters()["skipped"]) == (1, 0)
+        assert tuples(result.rows, "day", "yhat")[0] == (date(2026, 3, 19), 5.0)
+
+
 def test_saving_a_run_again_replaces_only_its_documents(job_context):
     context = job_context(metric_points=daily_points(1, WAVE[:100]), selector_runs=[selector_run(7, "sales")])
     for run_id in (None, 3, None):
@@ -171,7 +216,9 @@ def test_audit_documents_are_strict_json_of_their_sources(result_of):
     def refuse(constant):
         raise AssertionError(f"{constant} is not JSON")
 
-    parameters = {(row["job_idx"], row["metric_id"]): row for row in result_of("adaptive_model_parameters", "odd").to_pylist()}
+    parameters = {
+        (row["job_idx"], row["metric_id"]): row for row in result_of("adaptive_model_parameters", "odd").to_pylist()
+    }
     documents = result_of("save_forecast_metadata", "odd").to_pylist()
     assert len(documents) == len(parameters)
     for row in documents:
@@ -202,7 +249,9 @@ def test_scores_wins_classes_and_votes_follow_from_the_predictions(results, data
     rows = results("backtest_predictions", data).eval("error = abs(actual - predicted)").eval("square = error ** 2")
     rows = rows[rows["actual"].ne(0).groupby([rows[name] for name in (*SERIES, "fold")]).transform("all")]
     folds = rows.eval("share = 100 * error / abs(actual)").groupby([*SERIES, "model", "fold"])
-    folds = pd.DataFrame({"mape": folds["share"].mean(), "rmse": folds["square"].mean() ** 0.5, "mae": folds["error"].mean()})
+    folds = pd.DataFrame(
+        {"mape": folds["share"].mean(), "rmse": folds["square"].mean() ** 0.5, "mae": folds["error"].mean()}
+    )
     scores = results("backtest_scores", data).set_index([*SERIES, "model"])
     per_model = folds.groupby([*SERIES, "model"])
     expected = per_model.mean().join(per_model.std(ddof=0), rsuffix="_std").reindex(scores.index)

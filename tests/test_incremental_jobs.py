@@ -66,12 +66,14 @@ def test_day_extractor_redoes_only_days_that_are_behind(job_context):
     context = job_context(store_samples=samples, extraction_log=[logged_day("shop", "03-13", "03-14", "03-13 20:00")])
     first = day_job.extract_days(context)
     assert tuples(first.rows, "biz_date", "value") == [(date(2026, 3, 16), Decimal("1.00000001"))]
-    assert first.counters() == {"days_extracted": 1, "days_failed": 1, "metrics_saved_count": 1, "status": "partial_success"}
+    assert first.counters() == {
+        "days_extracted": 1, "days_failed": 1, "metrics_saved_count": 1, "status": "partial_success"
+    }
 
     context = job_context(NOW + HOUR, store_samples=[_audited("03-18 09:30", 4, 17, "B")])
     assert tuples(day_job.extract_days(context).rows, "auid", "value") == [("A", 3), ("B", 4)]
     assert day_job.extract_days(job_context(NOW + 2 * HOUR)).counters()["days_extracted"] == 0
-    log = context.warehouse.read(day_job.EXTRACTION_LOG).where("biz_date = DATE '2026-03-17'")
+    log = context.extraction_log().where("biz_date = DATE '2026-03-17'")
     assert tuples(log, "execution_timestamp", "records_processed", "max_data_timestamp") == [
         (NOW, 0, None),
         (NOW + HOUR, 2, at("03-18 09:30")),
@@ -90,7 +92,9 @@ def test_extracted_rows_are_invisible_without_their_log_row(job_context, monkeyp
 
 def test_series_extractor_resumes_and_survives_a_bad_selector(job_context):
     context = job_context(
-        store_samples=[sample("03-18 06:10", 1, job="shop"), sample("03-18 06:20", 2, job="shop"), sample("03-18 08:00", 3)],
+        store_samples=[
+            sample("03-18 06:10", 1, job="shop"), sample("03-18 06:20", 2, job="shop"), sample("03-18 08:00", 3)
+        ],
         selector_runs=[selector_run(1, "sales", "03-18 05:30"), selector_run(2, "{job="), selector_run(3, "unseen")],
         metric_catalog=[entry(1, 1)],
         metric_points=[(1, 1, at("03-18 06:30"), 0.0, 1), (1, 1, at("03-01"), 9.0, 1)],
@@ -129,7 +133,9 @@ def test_a_failed_series_extraction_is_recorded_and_loses_no_time(job_context, m
 
 
 def test_collector_stops_its_watermark_before_a_failed_day(job_context):
-    answers = [feed_response(number, "rates", day, {"n": number}) for number, day in enumerate(["03-12", "03-13", "03-17"])]
+    answers = [
+        feed_response(number, "rates", day, {"n": number}) for number, day in enumerate(["03-12", "03-13", "03-17"])
+    ]
     watermark = sample("03-13", ms("03-12") / 1000, "collector_watermark", job="rates")
     context = job_context(source_responses=answers, store_samples=[watermark])
     first = collect_feeds(context, labels={"source": "desk", "env": "prod"})

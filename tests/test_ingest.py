@@ -40,7 +40,9 @@ def test_a_later_load_adds_only_what_is_new(job_context):
     assert first.counters() == {"accepted": 1, "rejected": 1, "forwarded": True, "status": "partial_success"}
 
     correction = sent((2.0, ms("03-12")), (0.0, ms("03-10")), job="shop", biz_date="10/3/2026")
-    context = job_context(NOW + DAY, write_requests=[request(2, correction, sent((5.0, ms("03-11")), name="a", **DAY_LABELS))])
+    context = job_context(
+        NOW + DAY, write_requests=[request(2, correction, sent((5.0, ms("03-11")), name="a", **DAY_LABELS))]
+    )
     second = ingest.ingest_requests(context)
     assert tuples(second.rows, "metric_name", "value", "accepted_samples", "created_at", "updated_at") == [
         ("a", 5.0, 1, NOW + DAY, NOW + DAY),
@@ -92,5 +94,7 @@ def test_bad_text_lines_are_quarantined_with_their_reason(job_context):
 def test_forwarded_lines_hold_their_parts(result_of, data):
     for row in result_of("ingest_forward_lines", data).to_pylist():
         series, value, timestamp = row["line"].rsplit(" ", 2)
-        assert (series, repr(float(value)), int(timestamp)) == (row["series_text"], repr(row["value"]), row["timestamp_ms"])
+        assert (series, repr(float(value)), int(timestamp)) == (
+            row["series_text"], repr(row["value"]), row["timestamp_ms"]
+        )
         assert "\n" not in row["line"]

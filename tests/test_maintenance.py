@@ -68,7 +68,9 @@ def test_deleting_by_second_respects_the_metric_filter(job_context):
 
 
 def test_retention_archives_old_days_and_leaves_the_rest_alone(spark, job_context, tmp_path):
-    context = job_context(store_samples=[sample("03-03 23:59:59.999"), sample("03-04"), sample("01-01"), sample("04-01")])
+    context = job_context(
+        store_samples=[sample("03-03 23:59:59.999"), sample("03-04"), sample("01-01"), sample("04-01")]
+    )
     archive, live = str(tmp_path / "archive"), Path(context.output_folder) / "samples_by_day"
     assert maintenance.retain_samples(context, archive_folder=archive).counters() == {"days_removed": 2}
 
@@ -110,7 +112,10 @@ def test_a_report_rerun_leaves_other_days_alone(job_context):
 
 
 def test_telemetry_lines_carry_the_job_id(job_context):
-    context = job_context(job_executions=[execution(1, "converter", {"metrics_converted": 3}), execution(2, "report", "{")])
+    context = job_context(
+        job_executions=[execution(1, "converter", {"metrics_converted": 3}), execution(2, "report", "{")]
+    )
     assert report.publish_telemetry(context).counters() == {"metrics_published": 7}
     line = f'job_processed{{job="scheduler",job_id="converter_job"}} 3 {ms("03-17 07:00:02.5")}'
     assert (line,) in tuples(context.warehouse.read(report.TELEMETRY_LINES))
+    assert report.publish_telemetry(job_context()).counters() == {"metrics_published": 0}

@@ -53,7 +53,10 @@ def _assert_average_linkage(sets, labels):
     distance = np.array([[1 - abs(_phi(first, second)) for second in sets] for first in sets])
     clusters = [[number] for number in range(len(sets))]
     while len(clusters) > len(set(labels)):
-        means = {pair: distance[np.ix_(*map(clusters.__getitem__, pair))].mean() for pair in combinations(range(len(clusters)), 2)}
+        means = {
+            pair: distance[np.ix_(*map(clusters.__getitem__, pair))].mean()
+            for pair in combinations(range(len(clusters)), 2)
+        }
         inside = [(a, b) for a, b in means if labels[clusters[a][0]] == labels[clusters[b][0]]]
         a, b = min(inside, key=means.get)
         assert means[a, b] <= min(means.values()) + 1e-9
@@ -63,7 +66,9 @@ def _assert_average_linkage(sets, labels):
 @pytest.mark.parametrize("task_limit", [2000, 16])
 def test_clusters_are_those_of_average_linkage(spark, task_limit):
     """The small limit sends the first two jobs the way of those too large for one task."""
-    jobs = {1: _day_sets(50, 3), 2: _day_sets(36, 4, quiet=2), 3: _day_sets(40, 5, quiet=9), 4: _day_sets(7, 6, quiet=1)}
+    jobs = {
+        1: _day_sets(50, 3), 2: _day_sets(36, 4, quiet=2), 3: _day_sets(40, 5, quiet=9), 4: _day_sets(7, 6, quiet=1)
+    }
     jobs |= {5: [[1, 2]] * 12, 6: [[1], [], [2]], 7: [[]] * 11 + [[3]]}
     skipped = {8: [[1]], 9: [[], []]}
     rows = cluster_by_outliers(*_inputs(spark, jobs | skipped), task_limit=task_limit).toPandas()

@@ -39,7 +39,9 @@ def test_classification_reads_once_and_shuffles_days_twice(plan_of):
     plan = plan_of("classify_predictability")
     days, series = re.split(r"^\(\d+\) ArrowEvalPython", plan, flags=re.MULTILINE)
     assert (_count(days, "Scan"), _count(days, "Exchange")) == (1, 2)
-    assert re.findall(r"\) (\w*Aggregate|Exchange|Window|Sort)\b", series) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert re.findall(
+        r"\) (\w*Aggregate|Exchange|Window|Sort)\b", series
+    ) == ["HashAggregate", "Exchange", "HashAggregate"]
     assert "run_id" not in plan
 
 

@@ -86,7 +86,9 @@ def test_the_example_settings_are_valid():
 def test_the_command_line_passes_options_and_prints_the_report(spark, tmp_path, capsys):
     folder = write_tables(tmp_path, store_samples=[sample("03-17", job="shop", biz_date="01/03/2026")])
     common = ["--input", folder, "--output", str(tmp_path / "output"), "--now", "2026-03-18T09:00"]
-    assert main(["delete-by-date", *common, "--job", "shop", "--comparison", "lt", "--threshold", "2026-03-02", "--apply"]) == 0
+    assert main(
+        ["delete-by-date", *common, "--job", "shop", "--comparison", "lt", "--threshold", "2026-03-02", "--apply"]
+    ) == 0
     assert json.loads(capsys.readouterr().out)["deleted"] == 1
     assert main(["query", "discover_jobs", "--input", folder]) == 0
     assert "shop" in capsys.readouterr().out

@@ -48,7 +48,9 @@ def test_each_selector_picks_its_series(spark, many_partitions):
 
 def test_a_rendered_selector_picks_exactly_its_own_series(spark):
     series = _series(spark, {number: {"note": text} for number, text in enumerate(AWKWARD_TEXTS)})
-    rendered = series.select(F.col("id").alias("own"), selector_text(F.lit(""), F.col("labels")).alias("selection_value"))
+    rendered = series.select(
+        F.col("id").alias("own"), selector_text(F.lit(""), F.col("labels")).alias("selection_value")
+    )
     matched = tuples(match_selectors(series, parse_selectors(rendered), ["id"]), "own", "id")
     assert matched == [(number, number) for number in range(len(AWKWARD_TEXTS))]
 

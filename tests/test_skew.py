@@ -16,7 +16,9 @@ def skewed(spark):
     """Half of the rows share key 0, some have no key, and many are exact copies."""
     number = F.col("id")
     key = F.when(number % 2 == 0, 0).when(number % 11 != 0, number % 7)
-    return spark.range(3000, numPartitions=5).select(key.alias("key"), F.least(number * 37 % 1000, F.lit(600)).alias("value"))
+    return spark.range(3000, numPartitions=5).select(
+        key.alias("key"), F.least(number * 37 % 1000, F.lit(600)).alias("value")
+    )
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])

@@ -27,7 +27,9 @@ label_sets = st.dictionaries(
 def test_metric_lines_read_back_exactly(spark, samples):
     rows = [(number, list(labels.items()), value) for number, (labels, value) in enumerate(samples)]
     line = metric_line(series_text(F.lit("sales"), F.col("labels")), F.col("value"), F.lit(7))
-    lines = frame(spark, "line_id bigint, labels map<string, string>, value double", rows).select("line_id", line.alias("line"))
+    lines = frame(
+        spark, "line_id bigint, labels map<string, string>, value double", rows
+    ).select("line_id", line.alias("line"))
     parsed = exposition_samples(lines).withColumn("labels", label_json(F.col("labels")))
     assert [(labels, repr(value)) for _, labels, value in tuples(parsed, "line_id", "labels", "value")] == [
         (json.dumps(labels, sort_keys=True, separators=(",", ":"), ensure_ascii=False), repr(value))

@@ -105,7 +105,9 @@ def test_estimated_quartiles_have_the_right_rank_and_exact_outlier_counts(result
         for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert (values == row[name]).any()
             assert (values < row[name]).sum() + 1 - slack <= share * len(values) <= (values <= row[name]).sum() + slack
-        assert (row["points"], row["lower_fence"], row["upper_fence"]) == (len(values), row["q1"] - reach, row["q3"] + reach)
+        assert (
+            row["points"], row["lower_fence"], row["upper_fence"]
+        ) == (len(values), row["q1"] - reach, row["q3"] + reach)
         assert row["outliers"] == (~values.between(row["lower_fence"], row["upper_fence"])).sum()
 
 

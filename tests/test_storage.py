@@ -30,8 +30,14 @@ def test_the_newest_write_wins_before_and_after_compaction(spark, tmp_path):
     assert tuples(warehouse.read(PRICES)) == [("egg", 3), ("jam", 2), ("tea", None)]
     warehouse.compact(PRICES)
     assert len(warehouse.folders(PRICES)) == 1
-    warehouse.append(PRICES, _prices(spark, jam=4))
-    assert tuples(Warehouse(spark, str(tmp_path)).read(PRICES)) == [("egg", 3), ("jam", 4), ("tea", None)]
+    for price in (5, 4):
+        warehouse.append(PRICES, _prices(spark, jam=price))
+    for whole, folders in ((False, 2), (True, 1)):
+        warehouse.compact(PRICES, whole=whole)
+        assert len(warehouse.folders(PRICES)) == folders
+        assert tuples(Warehouse(spark, str(tmp_path)).read(PRICES)) == [("egg", 3), ("jam", 4), ("tea", None)]
+    on_disk = {str(folder) for folder in (tmp_path / "prices").iterdir()}
+    assert set(warehouse.unused_folders()) == on_disk - set(warehouse.folders(PRICES))
 
 
 def test_a_failed_transaction_leaves_no_trace(spark, tmp_path):
@@ -76,7 +82,9 @@ def test_new_series_get_the_next_ids_once(job_context):
 @pytest.mark.parametrize("fold", [True, False])
 def test_loading_twice_changes_no_value_and_rewrites_only_touched_months(job_context, fold):
     answer = response(1, answered(pair("03-17", 5), pair("03-18", 6), job="shop"))
-    context = job_context(metric_catalog=[entry(1, 1)], metric_points=daily_points(1, [1] * 60), range_responses=[answer])
+    context = job_context(
+        metric_catalog=[entry(1, 1)], metric_points=daily_points(1, [1] * 60), range_responses=[answer]
+    )
     first = load_responses(context, fold)
     second = load_responses(job_context(), fold)
     assert (first.counters(), second.counters()) == ({"inserted": 1, "updated": 1}, {"inserted": 0, "updated": 2})

@@ -71,7 +71,9 @@ def test_ingest_counts_every_sample_once(run_with_crash):
 
 def test_a_late_sample_changes_the_original_value_but_not_the_current(run_with_crash):
     warehouse = run_with_crash(submissions.track_revisions, "write_requests", [NEWER], [OLDER])
-    revisions = tuples(warehouse.read(submissions.REVISIONS), "metric_name", "original_value", "current_value", "revised")
+    revisions = tuples(
+        warehouse.read(submissions.REVISIONS), "metric_name", "original_value", "current_value", "revised"
+    )
     assert revisions == [("a", 5.0, 5.0, False), ("sales", 1.0, 2.0, True)]
 
 
@@ -86,7 +88,9 @@ def test_the_audit_accounts_for_every_sample(run_with_crash):
 
 def test_an_older_answer_that_comes_late_overwrites_nothing(run_with_crash):
     newer = response(2, answered(pair("03-17", 2), job="shop"))
-    older = response(1, answered(pair("03-17", 1), pair("03-16", 1), job="shop"), answered(pair("03-17", 7), job="bank"))
+    older = response(
+        1, answered(pair("03-17", 1), pair("03-16", 1), job="shop"), answered(pair("03-17", 7), job="bank")
+    )
     facts = FactStore(run_with_crash(load_continuously, "range_responses", [newer], [older]))
     assert tuples(facts.with_names(facts.points()), "job_idx", "job", "metric_timestamp", "metric_value", "run_id") == [
         (1, "shop", at("03-16"), 1.0, 101),
@@ -96,7 +100,9 @@ def test_an_older_answer_that_comes_late_overwrites_nothing(run_with_crash):
 
 
 def test_conversion_continues_the_days_seconds_and_skips_rereads(run_with_crash):
-    lines = [export_line((value, ms(ts)), **DAY_LABELS) for value, ts in enumerate(["03-12", "03-12", "03-11", "03-13"])]
+    lines = [
+        export_line((value, ms(ts)), **DAY_LABELS) for value, ts in enumerate(["03-12", "03-12", "03-11", "03-13"])
+    ]
     warehouse = run_with_crash(convert_continuously, "export_lines", numbered(lines[:1]), numbered(lines[1:], first=2))
     assert tuples(warehouse.read(CONVERTED), "line_id", "ts") == [(1, at("03-10")), (4, at("03-10 00:00:01"))]
 
