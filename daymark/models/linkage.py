@@ -18,9 +18,12 @@ def _flags(day_sets: Sequence[np.ndarray], days: np.ndarray) -> np.ndarray:
 def _similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray], job_days: int) -> np.ndarray:
     """The absolute correlation between the outlier flags of every left and every right day set."""
     days = np.unique(np.concatenate([*left, *right]))
-    shared = (_flags(left, days) @ _flags(right, days).T).astype(float)
     a, b = (np.array([len(day_set) for day_set in side], dtype=float) for side in (left, right))
-    return np.abs(job_days * shared - np.outer(a, b)) / np.sqrt(np.outer(a * (job_days - a), b * (job_days - b)))
+    similarity = (_flags(left, days) @ _flags(right, days).T).astype(float)
+    # Shared days become correlations row by row, so that no second matrix is needed.
+    for shared, size in zip(similarity, a):
+        shared[:] = np.abs(job_days * shared - size * b) / np.sqrt(size * (job_days - size) * b * (job_days - b))
+    return similarity
 
 
 def _link(similarity: np.ndarray, weights: np.ndarray, target: int) -> np.ndarray:
@@ -52,12 +55,14 @@ def link_atoms(atoms: pd.DataFrame) -> pd.DataFrame:
     return atoms[["job_idx", "atom"]].assign(cluster=atoms["atom"].to_numpy()[owner])
 
 
-def link_clusters(links: pd.DataFrame) -> pd.DataFrame:
-    """Finish one job from the mean ``similarity`` of each ``cluster`` to each ``other``."""
-    table = links.pivot(index="cluster", columns="other", values="similarity")
-    weights = links.groupby("cluster")["weight"].first().to_numpy()
-    owner = _link(table.to_numpy(copy=True), weights, links["target"].iat[0])
-    return pd.DataFrame({"job_idx": links["job_idx"].iat[0], "cluster": table.index, "merged": table.index[owner]})
+def link_clusters(clusters: pd.DataFrame) -> pd.DataFrame:
+    """Finish one job from each ``cluster``'s mean ``similarities`` to all others, which are in cluster order."""
+    clusters = clusters.sort_values("cluster")
+    similarity = np.empty((len(clusters), len(clusters)))
+    for own, to_others in enumerate(clusters["similarities"]):
+        similarity[own] = np.insert(to_others, own, 0)
+    owner = _link(similarity, clusters["weight"].to_numpy(), clusters["target"].iat[0])
+    return clusters[["job_idx", "cluster"]].assign(merged=clusters["cluster"].to_numpy()[owner])
 
 
 def _tile_links(tile: dict, nearest_only: bool) -> pd.DataFrame:

@@ -18,7 +18,8 @@ from daymark.operators.skew import first_per, greatest_per, number_rows, salted_
 from daymark.session import materialize, shuffle_partitions
 
 MAX_CLUSTERS = 5
-TASK_LIMIT = 2000
+# One task links at most this many clusters, in a matrix of about 500 MB.
+TASK_LIMIT = 8000
 
 _CLUSTER = ["job_idx", "cluster"]
 
@@ -112,13 +113,18 @@ def _link(atoms: DataFrame, max_clusters: int, task_limit: int) -> DataFrame:
     linked = small.groupBy("job_idx").applyInPandas(link_atoms, "job_idx long, atom long, cluster long")
     if large is None:
         return linked
-    reduced = large
+    reduced, block_size = large, task_limit // 2
     while large is not None:
-        merges = _mutual_neighbours(_cluster_links(large, task_limit, nearest_only=True), max_clusters)
+        merges = _mutual_neighbours(_cluster_links(large, block_size, nearest_only=True), max_clusters)
         reduced = materialize(_apply_merges(reduced, merges))
         _, large = _split_by_size(reduced, task_limit)
-    links = _cluster_links(reduced, task_limit, nearest_only=False)
-    merges = links.groupBy("job_idx").applyInPandas(link_clusters, "job_idx long, cluster long, merged long")
+    merges = (
+        _cluster_links(reduced, block_size, nearest_only=False)
+        .groupBy(*_CLUSTER, "weight", "target")
+        .agg(F.sort_array(F.collect_list(F.struct("other", "similarity")))["similarity"].alias("similarities"))
+        .groupBy("job_idx")
+        .applyInPandas(link_clusters, "job_idx long, cluster long, merged long")
+    )
     return linked.unionByName(_apply_merges(reduced, merges).select(*linked.columns))
 
 

@@ -25,9 +25,9 @@ def _day_sets(count, seed, quiet=0):
     return sets + [[]] * quiet
 
 
-def _inputs(spark, jobs):
+def _inputs(spark, jobs, job_days=JOB_DAYS):
     rows = [(job, number, days) for job, sets in jobs.items() for number, days in enumerate(sets)]
-    day_counts = frame(spark, "job_idx bigint, job_days bigint", [(job, JOB_DAYS) for job in jobs])
+    day_counts = frame(spark, "job_idx bigint, job_days bigint", [(job, job_days) for job in jobs])
     return frame(spark, "job_idx bigint, metric_id bigint, days array<int>", rows), day_counts
 
 
@@ -82,6 +82,14 @@ def test_clusters_are_those_of_average_linkage(spark, task_limit):
         _assert_average_linkage(sets, labels)
 
 
+def test_without_ties_a_job_too_large_for_one_task_gets_the_same_clusters(spark):
+    """Large sets of different sizes make equal distances, and with them any free choice, all but impossible."""
+    random = np.random.default_rng(8)
+    sets = [sorted(map(int, random.choice(5000, size, replace=False))) for size in range(200, 800, 2)]
+    inputs = _inputs(spark, {1: sets}, job_days=5000)
+    assert tuples(cluster_by_outliers(*inputs, task_limit=120)) == tuples(cluster_by_outliers(*inputs))
+
+
 def test_clusters_count_the_outlier_days_of_real_series(result_of):
     days = Counter((row["job_idx"], row["metric_id"]) for row in result_of("outlier_days", "small").to_pylist())
     rows = result_of("outlier_clusters", "small").to_pylist()

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,6 +22,15 @@ SOME_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def results_ahead(request, result_of):
+    """Small queries leave most cores idle, so the selected ones run side by side. Errors surface in their tests."""
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if test.module is request.module:
+                pool.submit(result_of, test.callspec.params["name"], test.callspec.params["data"])
+
+
 @pytest.mark.parametrize("data", ["small", "odd"])
 @pytest.mark.parametrize("name", WHOLE)
 def test_query_equals_sql(result_of, folders, name, data):
