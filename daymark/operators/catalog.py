@@ -75,11 +75,13 @@ def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def join_series(points: DataFrame, series: DataFrame, how: str = "inner") -> DataFrame:
+    """Join points to one row per series, spreading a series that holds very many of them."""
+    return salted_join(points, series, SERIES_ID, spread_by=["metric_timestamp"], how=how, salts=8)
+
+
 def points_with_labels(points: DataFrame, catalog: DataFrame, pairs: Mapping[str, str], since: datetime) -> DataFrame:
     """The points from ``since`` on of every series whose labels hold all of ``pairs``."""
     series = labelled_catalog(catalog).where(contains_labels(F.col("labels"), pairs))
-    return (
-        points.where(F.col("metric_timestamp") >= F.lit(since))
-        .join(series, SERIES_ID)
-        .select(*SERIES_ID, "metric_timestamp", "job_id", "metric_name", "metric_value")
-    )
+    recent = points.where(F.col("metric_timestamp") >= F.lit(since))
+    return join_series(recent, series).select(*POINT_KEY, "job_id", "metric_name", "metric_value")

@@ -78,7 +78,7 @@ def past_watermark(
     return marked.where(F.col("source_ms") > floor_ms).drop("watermark_ms")
 
 
-def advancing_lines(lines: DataFrame, progress: DataFrame, block_lines: int = 100_000) -> DataFrame:
+def advancing_lines(lines: DataFrame, progress: DataFrame, block_lines: int = 5000) -> DataFrame:
     """The lines later than every earlier line of their series, and than its ``converted_ms`` in ``progress``.
 
     The running maximum is taken in two levels, within blocks of consecutive line ids and then across the

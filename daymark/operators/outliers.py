@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.operators.catalog import SERIES_ID
+from daymark.operators.catalog import SERIES_ID, join_series
 from daymark.operators.daily import finite_points
 from daymark.operators.skew import salted_join
 from daymark.session import materialize
@@ -71,10 +71,10 @@ def metric_fences(points: DataFrame, catalog: DataFrame, accuracy: int = 1000) -
     they are materialized: every task, also a retried one, then counts against the same fences.
     """
     value, names = F.col("metric_value"), catalog.select(*SERIES_ID, "metric_name")
-    values = finite_points(points).select(*SERIES_ID, value)
+    values = finite_points(points)
     quartiles = {name: F.col("quartiles")[at] for at, name in enumerate(["q1", "median", "q3"])}
     fences = materialize(
-        values.join(names, SERIES_ID)
+        join_series(values, names)
         .groupBy("metric_name")
         .agg(F.count("*").alias("points"), F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy).alias("quartiles"))
         .withColumns(quartiles)
@@ -83,7 +83,7 @@ def metric_fences(points: DataFrame, catalog: DataFrame, accuracy: int = 1000) -
     )
     series_fences = salted_join(names, fences.select("metric_name", *_fences()), ["metric_name"], SERIES_ID)
     beyond = (
-        values.join(series_fences, SERIES_ID)
+        join_series(values, series_fences)
         .where(~value.between(F.col("lower_fence"), F.col("upper_fence")))
         .groupBy("metric_name")
         .agg(F.count("*").alias("outliers"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY
 from daymark.frames import single_row
 from daymark.operators import classification, forecast_configs, forecasting
-from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME, selectable_catalog
+from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME, join_series, selectable_catalog
 from daymark.operators.daily import HISTORY_DAYS, histories, observed_days, points_since
 from daymark.operators.executions import run_status
 from daymark.operators.selectors import select_series
@@ -31,7 +31,7 @@ def _recent_points(context: JobContext, history_days: int, selector: str | None
     if selector is None:
         return points
     selected = select_series(selectable_catalog(context.table("metric_catalog")), selector)
-    return points.join(selected, SERIES_ID, "left_semi")
+    return join_series(points, selected, "left_semi")
 
 
 def _counts(fits: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from daymark.operators.catalog import (
     POINT_KEY,
     SERIES_ID,
     SERIES_NAME,
+    join_series,
     named_catalog,
     new_catalog_entries,
     series_ids,
@@ -67,10 +68,10 @@ def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_replaced(written: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
     """Add ``replaced``: whether ``earlier_points`` held that time under any catalog entry of the same name."""
-    entry = F.struct(*SERIES_ID).alias("entry")
-    lowest_ids = named_catalog(catalog).select(*SERIES_NAME, entry).join(series_ids(catalog), SERIES_NAME)
-    nearby = earlier_points.where(within_span_of(written)).select(entry, "metric_timestamp")
-    held = nearby.join(lowest_ids, "entry").select(*POINT_KEY).distinct().withColumn("replaced", F.lit(True))
+    lowest = series_ids(catalog).select(*SERIES_NAME, F.struct(*SERIES_ID).alias("lowest"))
+    entries = named_catalog(catalog).join(lowest, SERIES_NAME)
+    nearby = join_series(earlier_points.where(within_span_of(written)), entries)
+    held = nearby.select("lowest.*", "metric_timestamp").distinct().withColumn("replaced", F.lit(True))
     return written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
 
 
@@ -98,7 +99,7 @@ class FactStore:
             adopted = adopted.where(~_month().isin(list(chunks)))
         if month is not None:
             chunks = {month: chunks[month]} if month in chunks else {}
-            adopted, changes = adopted.where(_in_month(month) & F.lit(not chunks)), changes.where(_in_month(month))
+            adopted, changes = adopted.where(_in_month(month)), changes.where(_in_month(month))
         settled = adopted.unionByName(self.warehouse.scan(CHUNKS, chunks.values()))
         return overlay(settled, changes) if self.warehouse.folders(CHANGES) else settled
 
@@ -132,7 +133,7 @@ class FactStore:
 
     def with_names(self, points: DataFrame) -> DataFrame:
         """Stored points with the job, metric name and labels of their series."""
-        return points.join(named_catalog(self.catalog()), SERIES_ID)
+        return join_series(points, named_catalog(self.catalog()))
 
     def _write_chunks(self, points: DataFrame) -> str:
         """Replace the months of ``points``. Rebalancing lets a large month and bucket span many sorted files."""
