@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from daymark.plans import forecast, ingest, load_points, maintenance, report
+from daymark.plans import assess, forecast, ingest, load_points, maintenance, report
 from daymark.plans.collect import collect_feeds
 from daymark.plans.context import JobContext
 from daymark.plans.convert import convert_exports
@@ -36,6 +36,8 @@ JOBS = {
     "report": report.report_completeness,
     "summarize": report.summarize_completeness,
     "telemetry": report.publish_telemetry,
+    "classify": assess.classify_series,
+    "backtest": assess.backtest_series,
     "forecast-configured": forecast.forecast_configured,
     "forecast-adaptive": forecast.forecast_by_class,
     "forecast-saturating": forecast.forecast_saturating,

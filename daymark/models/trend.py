@@ -15,10 +15,10 @@ import numpy as np
 
 # Period in days and number of harmonics of each season.
 SEASONS = {"weekly": (7.0, 3), "monthly": (30.5, 5), "quarterly": (91.25, 5), "yearly": (365.25, 10)}
+# Unless they are given, this many changepoints are spread over this share of the history.
+CHANGEPOINT_COUNT, CHANGEPOINT_RANGE = 25, 0.9
 
 _CURVES = ("trend", "yhat", "yhat_lower", "yhat_upper")
-_KNOTS = 25
-_KNOT_RANGE = 0.9
 _LINE_SCALE = 5.0
 _NOISE_FLOOR = 1e-10
 
@@ -109,9 +109,6 @@ def _waves(days: np.ndarray, seasons: Sequence[str]) -> np.ndarray:
 
 def _piecewise_line(days: np.ndarray, changepoints: Sequence[int]) -> np.ndarray:
     """Columns for level, slope and each change of slope, over a time that runs from 0 to 1."""
-    if not len(changepoints):
-        spread = np.linspace(0, _KNOT_RANGE * (len(days) - 1), min(_KNOTS, len(days) // 3) + 1)
-        changepoints = days[spread[1:].astype(int)]
     starts = np.concatenate([days[:1], changepoints])
     return np.column_stack([np.ones(len(days)), np.maximum(days[:, None] - starts, 0) / (days[-1] - days[0])])
 
@@ -126,6 +123,8 @@ def forecast_trend(
     multiplicative: bool = False,
     cap: float | None = None,
     changepoints: Sequence[int] = (),
+    changepoint_count: int = CHANGEPOINT_COUNT,
+    changepoint_range: float = CHANGEPOINT_RANGE,
     interval_width: float = 0.8,
 ) -> dict:
     """``trend``, ``yhat`` and its bounds at the ``future`` days, and the ``fit_rmse`` on the history.
@@ -138,6 +137,9 @@ def forecast_trend(
         level = values[0] if cap is None else np.clip(values[0], 0, cap)
         return dict.fromkeys(_CURVES, np.full(len(future), level)) | {"fit_rmse": abs(level - values[0])}
 
+    if not len(changepoints):
+        spread = np.linspace(0, changepoint_range * (len(days) - 1), min(changepoint_count, len(days) // 3) + 1)
+        changepoints = days[spread[1:].astype(int)]
     count, line = len(days), _piecewise_line(days, changepoints)
     waves = _waves(np.concatenate([days, future]) - days[0], seasons)
     # Centred waves cannot stand in for the level, as they otherwise could on a calendar without weekends.

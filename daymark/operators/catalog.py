@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.functions.labels import NAME, contains_labels, label_json, labels_from_pairs, parse_label_json, with_labels
-from daymark.operators.skew import number_rows, salted_join
+from daymark.operators.skew import join_lookup, number_rows
 
 SERIES_ID = ["job_idx", "metric_id"]
 SERIES_NAME = ["job", "metric_name", "labels"]
@@ -65,7 +65,7 @@ def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
         "job", (highest(catalog, "job_idx") + F.col("rank")).alias("job_idx"), F.lit(0).alias("last_id")
     )
     jobs = known_jobs.join(last_ids, "job_idx").unionByName(new_jobs)
-    placed = salted_join(unknown, jobs, ["job"], spread_by=["metric_name", "labels"])
+    placed = join_lookup(unknown, jobs, ["job"], spread_by=["metric_name", "labels"])
     return number_rows(placed, ["job_idx"], ["metric_name", "labels", "job"], "rank").select(
         "job_idx",
         (F.col("last_id") + F.col("rank")).alias("metric_id"),
@@ -77,11 +77,11 @@ def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def join_series(points: DataFrame, series: DataFrame, how: str = "inner") -> DataFrame:
     """Join points to one row per series, spreading a series that holds very many of them."""
-    return salted_join(points, series, SERIES_ID, spread_by=["metric_timestamp"], how=how, salts=8)
+    return join_lookup(points, series, SERIES_ID, spread_by=["metric_timestamp"], how=how, salts=8)
 
 
 def points_with_labels(points: DataFrame, catalog: DataFrame, pairs: Mapping[str, str], since: datetime) -> DataFrame:
     """The points from ``since`` on of every series whose labels hold all of ``pairs``."""
-    series = labelled_catalog(catalog).where(contains_labels(F.col("labels"), pairs))
+    series = labelled_catalog(catalog).where(contains_labels(F.col("labels"), pairs)).drop("labels")
     recent = points.where(F.col("metric_timestamp") >= F.lit(since))
     return join_series(recent, series).select(*POINT_KEY, "job_id", "metric_name", "metric_value")

@@ -18,7 +18,8 @@ from daymark.operators.features import LEVEL_FEATURES, SEASONAL_ACF, SHAPE_FEATU
 from daymark.operators.skew import first_per
 from daymark.session import materialize
 
-PREDICTABLE, LOW, NOT_SUITABLE = "Predictable", "Low Predictability", "Not Suitable"
+CATEGORIES = ("Predictable", "Low Predictability", "Not Suitable")
+PREDICTABLE, LOW, NOT_SUITABLE = CATEGORIES
 
 SEASON_LAGS = {"weekly": 7, "monthly": 30, "quarterly": 90}
 SHORT_SEASONS = ("weekly", "monthly")
@@ -214,18 +215,19 @@ def explanations(classes: DataFrame, concerns: int = 3) -> DataFrame:
     )
 
 
-def class_shares(classes: DataFrame) -> DataFrame:
-    """The size of each class, and how many of its series are seasonal."""
+def class_shares(classes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The size of each class, overall or ``per`` further keys, and how many of its series are seasonal."""
     series, seasonal = F.col("series"), F.col("seasonal_series")
-    counts = classes.groupBy("category").agg(
+    counts = classes.groupBy(*per, "category").agg(
         F.count("*").alias("series"),
         F.count_if("weekly").alias("weekly_series"),
         F.count_if("monthly").alias("monthly_series"),
         F.count_if(F.col("weekly") | F.col("monthly")).alias("seasonal_series"),
     )
     # There are three classes, so the window over all of them holds at most three rows.
-    share = 100 * series / F.sum(series).over(Window.partitionBy())
+    share = 100 * series / F.sum(series).over(Window.partitionBy(*per))
     return counts.select(
+        *per,
         "category",
         series,
         share.alias("series_pct"),

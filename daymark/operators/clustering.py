@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.models.linkage import link_atoms, link_clusters, tile_links
-from daymark.operators.skew import first_per, greatest_per, number_rows, salted_join
+from daymark.operators.skew import first_per, greatest_per, join_lookup, number_rows
 from daymark.session import materialize, shuffle_partitions
 
 MAX_CLUSTERS = 5
@@ -70,8 +70,8 @@ def _cluster_links(atoms: DataFrame, block_size: int, nearest_only: bool) -> Dat
     ends = [F.struct(F.col(a).alias("cluster"), F.col(b).alias("other")) for a, b in (("low", "high"), ("high", "low"))]
     sizes = atoms.groupBy(*_CLUSTER, "target").agg(F.sum("weight").alias("weight"))
     other_sizes = sizes.select("job_idx", F.col("cluster").alias("other"), F.col("weight").alias("other_weight"))
-    links = salted_join(totals.select("*", F.inline(F.array(*ends))), sizes, _CLUSTER, ["other"], salts=4)
-    links = salted_join(links, other_sizes, ["job_idx", "other"], ["cluster"], salts=4)
+    links = join_lookup(totals.select("*", F.inline(F.array(*ends))), sizes, _CLUSTER, ["other"], salts=4)
+    links = join_lookup(links, other_sizes, ["job_idx", "other"], ["cluster"], salts=4)
     return links.withColumn("similarity", F.col("total") / (F.col("weight").cast("double") * F.col("other_weight")))
 
 
@@ -94,7 +94,7 @@ def _mutual_neighbours(links: DataFrame, max_clusters: int) -> DataFrame:
 
 
 def _apply_merges(atoms: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = salted_join(atoms, merges, _CLUSTER, spread_by=["atom"], how="left", salts=4)
+    merged = join_lookup(atoms, merges, _CLUSTER, spread_by=["atom"], how="left", salts=4)
     return merged.withColumn("cluster", F.coalesce("merged", "cluster")).drop("merged")
 
 
@@ -104,7 +104,7 @@ def _split_by_size(atoms: DataFrame, task_limit: int) -> tuple[DataFrame, DataFr
     large = leaders.groupBy("job_idx").count().where(F.col("count") > task_limit).select("job_idx")
     if large.isEmpty():
         return atoms, None
-    return tuple(salted_join(atoms, large, ["job_idx"], ["atom"], how) for how in ("left_anti", "left_semi"))
+    return tuple(join_lookup(atoms, large, ["job_idx"], ["atom"], how) for how in ("left_anti", "left_semi"))
 
 
 def _link(atoms: DataFrame, max_clusters: int, task_limit: int) -> DataFrame:
@@ -145,7 +145,7 @@ def cluster_by_outliers(
         F.when(F.array_contains("alone", F.col("metric_id")), F.col("metric_id")).alias("alone"),
     )
     plans = _job_plans(series, max_clusters).join(job_days, "job_idx")
-    members = materialize(salted_join(series, plans, ["job_idx"], ["metric_id"]).withColumn("group", group))
+    members = materialize(join_lookup(series, plans, ["job_idx"], ["metric_id"]).withColumn("group", group))
     atoms = members.groupBy("job_idx", "job_days", "target", "group").agg(
         F.min("metric_id").alias("atom"), F.count("*").alias("weight")
     )
@@ -157,8 +157,8 @@ def cluster_by_outliers(
         )
     )
     sizes = placed.groupBy(*_CLUSTER).agg(F.sum("weight").alias("cluster_size"))
-    sized = salted_join(placed, sizes, _CLUSTER, ["group"], salts=4)
-    return salted_join(members, sized, ["job_idx", "group"], ["metric_id"], salts=4).select(
+    sized = join_lookup(placed, sizes, _CLUSTER, ["group"], salts=4)
+    return join_lookup(members, sized, ["job_idx", "group"], ["metric_id"], salts=4).select(
         "job_idx",
         "metric_id",
         F.size(days).cast("bigint").alias("outliers"),
@@ -166,3 +166,14 @@ def cluster_by_outliers(
         F.col("cluster").alias("cluster_id"),
         "cluster_size",
     )
+
+
+def cluster_summary(clustered: DataFrame) -> DataFrame:
+    """Per cluster, its number of series, of those with outliers, and of outlier days, and its noisiest series."""
+    noisiest = F.min(F.struct(-F.col("outliers"), "metric_id"))["metric_id"]
+    return clustered.groupBy("job_idx", "cluster_id").agg(
+        F.count("*").alias("series"),
+        F.count_if(F.col("outliers") > 0).alias("series_with_outliers"),
+        F.sum("outliers").alias("outliers"),
+        noisiest.alias("noisiest_metric_id"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY, MINUTE, start_of
 from daymark.frames import with_computed
 from daymark.functions.calendar import judge_date_spelling, micros, next_step, parse_biz_date
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import join_lookup
 from daymark.operators.store import dated_samples, label, latest_per
 
 EXPECTED_METRIC = "expected_number_of_metrics_count"
@@ -85,7 +85,7 @@ def with_expected_count(rows: DataFrame, samples: DataFrame, now: datetime) -> D
     """Add the number of samples each row's job last announced per business day, or 0."""
     announced = samples.where((F.col("metric_name") == EXPECTED_METRIC) & (F.col("ts") <= F.lit(now)))
     expected = latest_per(announced.withColumn("job", label("job")), ["job"]).select("job", "value")
-    joined = salted_join(rows, expected, ["job"], spread_by=rows.columns, how="left")
+    joined = join_lookup(rows, expected, ["job"], spread_by=rows.columns, how="left")
     return joined.withColumn("expected_count", F.coalesce("value", F.lit(0.0))).drop("value")
 
 
@@ -96,7 +96,7 @@ def latest_extracted_days(log: DataFrame) -> DataFrame:
 
 def with_latest_exported(rows: DataFrame, log: DataFrame) -> DataFrame:
     """Add how far extraction has got for each row's job, null if it never ran."""
-    return salted_join(rows, latest_extracted_days(log), ["job"], spread_by=rows.columns, how="left")
+    return join_lookup(rows, latest_extracted_days(log), ["job"], spread_by=rows.columns, how="left")
 
 
 def month_first_attempts(all_attempts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from daymark.functions.calendar import SECONDS_PER_DAY, duration_seconds, midnig
 from daymark.functions.labels import label_json
 from daymark.functions.numbers import floor_div
 from daymark.functions.variants import as_text, field
-from daymark.operators.skew import greatest_per, number_rows, salted_join
+from daymark.operators.skew import greatest_per, join_lookup, number_rows
 from daymark.operators.store import LOOKBACK, label
 from daymark.sources.documents import with_document
 
@@ -74,7 +74,7 @@ def past_watermark(
 ) -> DataFrame:
     """The series newer than their job's source watermark or, lacking one, at most ``lookback`` old."""
     floor_ms = F.coalesce("watermark_ms", F.lit(epoch_ms(now - lookback) - 1))
-    marked = salted_join(series, watermarks, ["job"], spread_by=SOURCE_SERIES, how="left")
+    marked = join_lookup(series, watermarks, ["job"], spread_by=SOURCE_SERIES, how="left")
     return marked.where(F.col("source_ms") > floor_ms).drop("watermark_ms")
 
 
@@ -119,7 +119,7 @@ def hand_out_seconds(rows: DataFrame, day_marks: DataFrame, order: Sequence[str]
     opens = midnight_seconds(F.col("biz_date"))
     numbered = number_rows(rows, JOB_DAY, order, "rank")
     return (
-        salted_join(numbered, day_marks, JOB_DAY, spread_by=["rank"], how="left")
+        join_lookup(numbered, day_marks, JOB_DAY, spread_by=["rank"], how="left")
         .withColumn("second", F.greatest(F.col("last_second"), opens - 1) + F.col("rank"))
         .withColumn("ts", F.timestamp_seconds(F.least(F.col("second"), opens + SECONDS_PER_DAY - 1)))
         .drop("rank", "last_second")
@@ -162,7 +162,7 @@ def read_windows(executions: DataFrame, watermarks: DataFrame, now: datetime) ->
     )
     behind_s = epoch_ms(now) // 1000 - floor_div(F.col("watermark_ms"), 1000) + F.col("overlap_s")
     window_s = F.when(behind_s.isNull(), F.col("lookback_s")).otherwise(F.greatest(behind_s, F.lit(1)))
-    return salted_join(sources, watermarks, ["job"], spread_by=["job_id"], how="left").select(
+    return join_lookup(sources, watermarks, ["job"], spread_by=["job_id"], how="left").select(
         "job_id",
         F.col("job").alias("source_job"),
         "overlap_s",

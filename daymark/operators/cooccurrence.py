@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.operators.skew import salted_join, tiled_join
+from daymark.operators.skew import join_lookup, tiled_join
 from daymark.session import materialize, shuffle_partitions
 
 _PATTERN = ["job_idx", "days"]
@@ -29,7 +29,7 @@ def _ranked(patterns: DataFrame, job_days: DataFrame) -> DataFrame:
     marks = patterns.select("job_idx", "pattern", F.explode("days").alias("day"))
     loads = marks.groupBy("job_idx", "day").agg(F.count("*").alias("load")).join(job_days, "job_idx")
     return (
-        salted_join(marks, loads, ["job_idx", "day"], spread_by=["pattern"], salts=4)
+        join_lookup(marks, loads, ["job_idx", "day"], spread_by=["pattern"], salts=4)
         .groupBy("job_idx", "job_days", "pattern")
         .agg(F.sort_array(F.collect_list(F.struct("load", "day"))).alias("tokens"))
     )
@@ -88,7 +88,7 @@ def correlated_pairs(day_sets: DataFrame, job_days: DataFrame, threshold: float
     series = materialize(day_sets.where(F.size("days") > 0))
     patterns = series.groupBy(*_PATTERN).agg(F.min("metric_id").alias("pattern"), F.count("*").alias("copies"))
     parts = (
-        salted_join(series, patterns, _PATTERN, spread_by=["metric_id"], salts=4)
+        join_lookup(series, patterns, _PATTERN, spread_by=["metric_id"], salts=4)
         .groupBy("job_idx", "pattern", F.pmod(F.xxhash64("metric_id"), F.ceil(F.col("copies") / tile)))
         .agg(F.sort_array(F.collect_list("metric_id")).alias("members"))
     )
@@ -96,7 +96,7 @@ def correlated_pairs(day_sets: DataFrame, job_days: DataFrame, threshold: float
     pairs = _similar_patterns(materialize(_ranked(patterns, job_days)), threshold, tile)
     for side, other in (("small", "large"), ("large", "small")):
         members = parts.select("job_idx", F.col("pattern").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = salted_join(pairs, members, ["job_idx", side], spread_by=[other], salts=4)
+        pairs = join_lookup(pairs, members, ["job_idx", side], spread_by=[other], salts=4)
 
     small, large = F.col("small_id"), F.col("large_id")
     in_order = small < large

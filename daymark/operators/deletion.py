@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.functions.calendar import parse_biz_date
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import join_lookup
 from daymark.operators.store import LOOKBACK, STORE_SERIES, label, series_identity
 
 COMPARISONS = {"gt": operator.gt, "lt": operator.lt, "ge": operator.ge, "le": operator.le, "eq": operator.eq}
@@ -86,5 +86,5 @@ def without_series(samples: DataFrame, scope: Scope, series: DataFrame) -> DataF
     identity = series_identity()
     keyed = samples.where(scope.covers()).withColumns({"_name": identity["metric_name"], "_labels": identity["labels"]})
     doomed = series.select(F.col("metric_name").alias("_name"), F.col("labels").alias("_labels"))
-    kept = salted_join(keyed, doomed, doomed.columns, spread_by=["ts", "value"], how="left_anti", salts=4)
+    kept = join_lookup(keyed, doomed, doomed.columns, spread_by=["ts", "value"], how="left_anti", salts=4)
     return samples.where(~scope.covers()).unionByName(kept.select(*samples.columns))

@@ -13,7 +13,7 @@ from daymark.functions.calendar import is_weekday, micros, midnight, next_step,
 from daymark.functions.labels import NAME, label_json, with_labels
 from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.selectors import match_selectors
-from daymark.operators.skew import greatest_per, salted_join
+from daymark.operators.skew import greatest_per, join_lookup
 from daymark.operators.store import LOOKBACK, label, latest_per
 
 JOB_DAY = ["job_id", "biz_date"]
@@ -84,7 +84,7 @@ def days_behind(closing: DataFrame, log: DataFrame) -> DataFrame:
 def extracted_values(closing: DataFrame, days: DataFrame) -> DataFrame:
     """The closing values of the audited series on the given days."""
     audited = closing.where(F.col("auid").isNotNull())
-    chosen = salted_join(audited, days.select(*JOB_DAY), JOB_DAY, ["auid", "metric_name", "labels"], "left_semi")
+    chosen = join_lookup(audited, days.select(*JOB_DAY), JOB_DAY, ["auid", "metric_name", "labels"], "left_semi")
     return chosen.select(
         *JOB_DAY,
         "auid",

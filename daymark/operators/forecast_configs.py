@@ -11,6 +11,7 @@ from daymark.clock import CUTOFF_HOUR
 from daymark.functions.calendar import business_date, midnight
 from daymark.functions.numbers import is_finite
 from daymark.functions.variants import as_number, as_text, field
+from daymark.models.trend import CHANGEPOINT_COUNT, CHANGEPOINT_RANGE
 from daymark.operators.catalog import SERIES_ID, selectable_catalog
 from daymark.operators.daily import HISTORY_DAYS, by_series, compact_days
 from daymark.operators.selectors import match_selectors, parse_selectors
@@ -37,7 +38,11 @@ def _model_settings(parameters: Column) -> Column:
         return F.try_variant_get(parameters, f"$.{name}", "boolean")
 
     width, mode = as_number(field(parameters, "interval_width")), as_text(field(parameters, "seasonality_mode"))
+    count = as_number(field(parameters, "n_changepoints"), "int")
+    share = as_number(field(parameters, "changepoint_range"))
     return F.struct(
+        F.when(count >= 0, count).otherwise(CHANGEPOINT_COUNT).alias("n_changepoints"),
+        F.when(share.between(0, 1), share).otherwise(CHANGEPOINT_RANGE).alias("changepoint_range"),
         scale("changepoint_prior_scale", 0.05).alias("changepoint_prior_scale"),
         scale("seasonality_prior_scale", 10.0).alias("seasonality_prior_scale"),
         F.when(mode == "multiplicative", mode).otherwise("additive").alias("seasonality_mode"),

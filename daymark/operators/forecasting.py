@@ -19,7 +19,7 @@ from daymark.models.udf import per_series
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, labelled_catalog
 from daymark.operators.classification import SEASON_LAGS, is_forecastable, season_names
 from daymark.operators.daily import as_arrays, by_series, weekday_frames, whole_series
-from daymark.operators.skew import greatest_per, salted_join
+from daymark.operators.skew import greatest_per, join_lookup
 
 HORIZON = 20
 ADAPTIVE_HORIZON = 90
@@ -126,12 +126,14 @@ def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
         _values_if((F.size("values") >= F.col("min_history_points")) & (F.size("future") > 0)),
         seasons=season_names(["weekly", "yearly"]),
         flexibility=model["changepoint_prior_scale"],
+        changepoint_count=model["n_changepoints"],
+        changepoint_range=model["changepoint_range"],
         season_scale=model["seasonality_prior_scale"],
         multiplicative=model["seasonality_mode"] == "multiplicative",
         interval_width=model["interval_width"],
     )
     return (
-        salted_join(as_arrays(weekday_frames(clean, keys), keys), settings, ["config_id"], SERIES_ID)
+        join_lookup(as_arrays(weekday_frames(clean, keys), keys), settings, ["config_id"], SERIES_ID)
         .withColumns(
             {
                 "future": _weekdays_ahead(F.col("forecast_horizon_days")),
@@ -200,4 +202,4 @@ def is_forecast_job() -> Column:
 def without_forecasts(points: DataFrame, catalog: DataFrame) -> DataFrame:
     """The points that were observed and not forecast."""
     forecast_jobs = catalog.where(is_forecast_job()).select("job_idx").distinct()
-    return salted_join(points, forecast_jobs, ["job_idx"], ["metric_id", "metric_timestamp"], "left_anti")
+    return join_lookup(points, forecast_jobs, ["job_idx"], ["metric_id", "metric_timestamp"], "left_anti")

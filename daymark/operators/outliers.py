@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daymark.frames import with_computed
 from daymark.operators.catalog import SERIES_ID, join_series
 from daymark.operators.daily import finite_points
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import join_lookup
 from daymark.session import materialize
 
 FENCE_FACTOR = 1.5
@@ -81,7 +81,7 @@ def metric_fences(points: DataFrame, catalog: DataFrame, accuracy: int = 1000) -
         .withColumns(_fences())
         .drop("quartiles")
     )
-    series_fences = salted_join(names, fences.select("metric_name", *_fences()), ["metric_name"], SERIES_ID)
+    series_fences = join_lookup(names, fences.select("metric_name", *_fences()), ["metric_name"], SERIES_ID)
     beyond = (
         join_series(values, series_fences)
         .where(~value.between(F.col("lower_fence"), F.col("upper_fence")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.functions.labels import NAME, label_or_empty
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import join_lookup
 from daymark.session import materialize
 
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
@@ -100,7 +100,7 @@ def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence
         .withColumn("_start", F.left(label_or_empty(labels, shape["label"]), shape["length"]))
     )
     return (
-        salted_join(probes, index, ["_shape", "_start"], spread_by)
+        join_lookup(probes, index, ["_shape", "_start"], spread_by)
         .where(F.forall("matchers", lambda matcher: _holds(matcher, labels)))
         .drop("_shapes", "_shape", "_start", "matchers")
     )

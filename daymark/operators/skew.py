@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.session import materialize, shuffle_partitions
+from daymark.session import broadcast_limit, materialize, shuffle_partitions
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,7 +59,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
-def salted_join(
+def _fits_in_broadcast(rows: DataFrame) -> bool:
+    """Measures the rows. Catalyst's own guess comes from compressed files and can be far too low."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -67,14 +73,18 @@ def salted_join(
     how: str = "inner",
     salts: int = 16,
 ) -> DataFrame:
-    """Join ``rows`` to a much smaller ``lookup``, spreading each key by the hash of ``spread_by``.
+    """Join ``rows`` to a much smaller ``lookup``, however unevenly they spread over its keys.
 
-    Both sides get a shuffle of their own, which also lets adaptive execution split a partition that is still
-    too large, or broadcast the lookup once it has measured it. ``how`` is inner or one of the left joins.
+    The lookup is computed and measured first. Within the session's broadcast limit it is broadcast, and the rows
+    are not shuffled at all. Beyond it, each key is split by the hash of ``spread_by``; adaptive execution splits
+    any part that is still too large. ``how`` is inner or one of the left joins.
     """
+    lookup = materialize(lookup)
+    if _fits_in_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:

@@ -13,7 +13,7 @@ from daymark.operators.executions import run_status, success_rate
 from daymark.operators.watermarks import COLLECTOR_WATERMARK, collector_watermarks, watermark_samples
 from daymark.plans.context import WATERMARKS, JobContext, JobResult, total
 from daymark.session import materialize
-from daymark.sources.rest_feeds import feed_metrics
+from daymark.sources.rest_feeds import METRIC_PREFIX, feed_metrics
 from daymark.storage.warehouse import Table, text_table
 
 COLLECTED = Table(
@@ -37,6 +37,7 @@ def collect_feeds(
     backfill_from: date | None = None,
     oldest_first: bool = False,
     labels: dict[str, str] | None = None,
+    metric_prefix: str = METRIC_PREFIX,
 ) -> JobResult:
     """Publish each feed's outstanding days and move its watermark. The rows are the metrics published.
 
@@ -57,7 +58,7 @@ def collect_feeds(
     day, processed, failed = F.col("business_date"), F.col("processed_days"), F.col("failed_days")
     defaults = {"business_date": day.cast("string"), "job": F.col("feed"), "source": F.lit("rest")}
     configured = {name: F.lit(value) for name, value in (labels or {}).items()}
-    metrics = feed_metrics(planned_responses(responses, plan))
+    metrics = feed_metrics(planned_responses(responses, plan), metric_prefix)
     verdict = {"success_rate": success_rate(processed, failed), "status": run_status(processed, failed)}
     line = metric_line(series_text(F.col("metric_name"), F.col("labels")), F.col("value"), F.unix_millis("ts"))
 

@@ -9,8 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.clock import CUTOFF_HOUR, business_date_at
+from daymark.clock import CUTOFF_HOUR, DAY, business_date_at
+from daymark.operators.catalog import SERIES_ID, join_series, selectable_catalog
+from daymark.operators.daily import points_since
 from daymark.operators.forecasting import is_forecast_job, without_forecasts
+from daymark.operators.selectors import select_series
 from daymark.sources.tables import SCHEMAS, read_table, table_path
 from daymark.storage.facts import FactStore
 from daymark.storage.run_log import RunLog
@@ -61,6 +64,14 @@ class JobContext:
             return without_forecasts(self.facts().points(), self.facts().catalog())
         return read_table(self.spark, self.input_folder, name)
 
+    def recent_points(self, days: int, selector: str | None = None) -> DataFrame:
+        """The points from ``days`` before the business date on, of the selected series or of all."""
+        points = points_since(self.table("metric_points"), self.business_date - days * DAY)
+        if selector is None:
+            return points
+        selected = select_series(selectable_catalog(self.table("metric_catalog")), selector)
+        return join_series(points, selected.select(*SERIES_ID), "left_semi")
+
     def extraction_log(self) -> DataFrame:
         """The output folder's log of day extractions, which starts as that of the input folder."""
         self.warehouse.adopt(EXTRACTION_LOG, table_path(self.input_folder, "extraction_log"))

@@ -7,14 +7,12 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.clock import DAY
 from daymark.frames import single_row
 from daymark.operators import classification, forecast_configs, forecasting
-from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME, join_series, selectable_catalog
-from daymark.operators.daily import HISTORY_DAYS, histories, observed_days, points_since
+from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
+from daymark.operators.daily import HISTORY_DAYS, histories, observed_days
 from daymark.operators.executions import run_status
-from daymark.operators.selectors import select_series
-from daymark.operators.skew import number_rows, salted_join
+from daymark.operators.skew import join_lookup, number_rows
 from daymark.plans.context import JobContext, JobResult, count_of, total
 from daymark.session import materialize
 from daymark.storage.run_log import closing_status
@@ -25,15 +23,6 @@ FORECAST_METADATA = Table(
 )
 
 
-def _recent_points(context: JobContext, history_days: int, selector: str | None = None) -> DataFrame:
-    """The points from ``history_days`` before the business date on, of the selected series or of all."""
-    points = points_since(context.table("metric_points"), context.business_date - history_days * DAY)
-    if selector is None:
-        return points
-    selected = select_series(selectable_catalog(context.table("metric_catalog")), selector)
-    return join_series(points, selected, "left_semi")
-
-
 def _counts(fits: DataFrame) -> DataFrame:
     fitted = forecasting.is_fitted()
     counts = fits.agg(F.count_if(fitted).alias("processed"), F.count_if(~fitted).alias("skipped"))
@@ -85,7 +74,7 @@ def forecast_saturating(
     dry_run: bool = False,
 ) -> JobResult:
     """Forecast the selected series, or all, with a trend that never goes below zero. The rows are the forecasts."""
-    points = _recent_points(context, history_days, selector)
+    points = context.recent_points(history_days, selector)
     settings = {
         "model": "saturating",
         "changepoint_prior_scale": flexibility,
@@ -105,7 +94,7 @@ def forecast_with_arima(
     dry_run: bool = False,
 ) -> JobResult:
     """Forecast the selected series, or all, by weekday with ARIMA(1,1,1). The rows are the forecasts."""
-    points = _recent_points(context, history_days, selector)
+    points = context.recent_points(history_days, selector)
     settings = {
         "model": "arima",
         "order": [1, 1, 1],
@@ -124,7 +113,7 @@ def forecast_by_class(
     dry_run: bool = False,
 ) -> JobResult:
     """Class the selected series, or all, and forecast the suitable ones to match. The rows are the forecasts."""
-    parameters = classification.model_parameters(histories(_recent_points(context, history_days, selector)))
+    parameters = classification.model_parameters(histories(context.recent_points(history_days, selector)))
     settings = {
         "model": "adaptive",
         "seasonality_mode": "multiplicative",
@@ -140,7 +129,7 @@ def save_metadata(context: JobContext, run_id: int | None = None, history_days:
     They are filed under ``run_id``, by default the next run's. Saving a run again replaces its documents.
     """
     run_id = context.run_log().last_run_id() + 1 if run_id is None else run_id
-    parameters = classification.model_parameters(histories(_recent_points(context, history_days)))
+    parameters = classification.model_parameters(histories(context.recent_points(history_days)))
     documents = _store_metadata(context, parameters.withColumn("run_id", F.lit(run_id)))
     return JobResult(documents, documents.agg(F.count("*").alias("documents_saved")))
 
@@ -182,7 +171,7 @@ def forecast_configured(
         selection = materialize(forecast_configs.selected_series(configs, catalog, "history_start", "history_end"))
         days = forecast_configs.days_in_windows(configs, selection, context.table("metric_points"))
         fits = materialize(forecasting.configured_fits(configs, days))
-        by_run = salted_join(fits, runs.select("config_id", "run_id"), ["config_id"], SERIES_ID)
+        by_run = join_lookup(fits, runs.select("config_id", "run_id"), ["config_id"], SERIES_ID)
         series = facts.with_ids(forecasting.forecast_series(by_run, catalog, ["config_id"]), forecasting.SOURCE_ID)
         points = materialize(forecasting.forecast_points(series, ["config_id"]))
         written = facts.upsert(points)

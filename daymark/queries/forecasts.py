@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators import backtest, forecast_configs
 from daymark.operators.catalog import SERIES_ID
+from daymark.operators.classification import class_shares
 from daymark.operators.forecasting import BANDS, forecast_days, saturating_fits
 from daymark.operators.selectors import parse_selectors
 from daymark.plans import forecast
@@ -94,3 +95,8 @@ def classify_by_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def class_recommended_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """One set of forecast settings per class of the trend model's backtest."""
     return backtest.recommended_settings(classify_by_backtest(spark, folder).where(F.col("model") == "trend"))
+
+
+def backtest_class_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How the series spread over each model's backtest classes, and how many in each are seasonal."""
+    return class_shares(classify_by_backtest(spark, folder), per=["model"])

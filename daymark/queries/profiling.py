@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daymark.operators import daily, features, outliers, significance
 from daymark.operators.catalog import SERIES_ID
 from daymark.operators.changepoints import changepoints, rolling_variances
-from daymark.operators.clustering import cluster_by_outliers
+from daymark.operators.clustering import cluster_by_outliers, cluster_summary
 from daymark.operators.cooccurrence import correlated_pairs
 from daymark.sources.tables import read_table
 
@@ -131,3 +131,8 @@ def outlier_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's series in up to five groups by the timing of their outliers."""
     day_sets = outliers.outlier_day_sets(_histories(spark, folder))
     return cluster_by_outliers(day_sets, outliers.job_day_counts(_points(spark, folder)))
+
+
+def outlier_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and the outliers of each such group, and the series to look at first."""
+    return cluster_summary(outlier_clusters(spark, folder))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -56,3 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes the session wants broadcast; negative if it wants none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -25,7 +25,7 @@ from daymark.operators.catalog import (
     series_ids,
     unknown_series,
 )
-from daymark.operators.skew import salted_join
+from daymark.operators.skew import join_lookup
 from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table, Warehouse
@@ -125,7 +125,7 @@ class FactStore:
         not once per point. They are read twice. ``spread_by`` tells apart the rows of one series.
         """
         self.register(series)
-        return salted_join(series, series_ids(self.catalog()), SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
+        return join_lookup(series, series_ids(self.catalog()), SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
 
     def upsert(self, points: DataFrame) -> DataFrame:
         """Store points, at most one per series and time, and return them as stored."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators import backtest
 from daymark.operators.daily import histories
-from daymark.plans import forecast
+from daymark.plans import assess, forecast
 from daymark.plans.load_points import load_responses
 from daymark.queries.classes_sql import LAST_YEAR
 from daymark.queries.profiling_sql import filled, observed
@@ -145,6 +145,40 @@ def test_published_points_are_the_winning_forecasts(results, folders, data):
     assert len(published) == len(expected) and {row[:4]: row[4:] for row in published} == expected
 
 
+def test_model_params_change_the_forecast_as_they_say(job_context):
+    days = np.arange(200)
+    values = (100 + 2 * np.maximum(days - 100, 0)) * np.array(WAVE[:200]) / 100
+    variants = {
+        "default": {},
+        "multiplicative": {"seasonality_mode": "multiplicative"},
+        "seasonless": {"weekly_seasonality": False},
+        "faint season": {"seasonality_prior_scale": 1e-6},
+        "straight": {"n_changepoints": 0},
+        "stiff": {"changepoint_prior_scale": 1e-6},
+        "wide": {"interval_width": 0.99},
+    }
+    configs = [forecast_config(n, "sales", model_params=json.dumps(each)) for n, each in enumerate(variants.values())]
+    context = job_context(forecast_configs=configs, metric_catalog=[entry(1, 1)], metric_points=daily_points(1, values))
+    rows = forecast.forecast_configured(context).rows.toPandas().eval("band = yhat_upper - yhat_lower")
+    table = rows.assign(variant=rows["config_id"].map(dict(enumerate(variants)))).pivot(index="day", columns="variant")
+    yhat, wiggle = table["yhat"], table["yhat"].diff().std()
+
+    assert wiggle["multiplicative"] > wiggle["default"] > 1 > max(wiggle["seasonless"], wiggle["faint season"]) / 2
+    np.testing.assert_allclose(yhat["stiff"], yhat["straight"], rtol=1e-3)
+    assert yhat["straight"].mean() < 0.9 * yhat["default"].mean()
+    np.testing.assert_allclose(table["band"]["wide"] / table["band"]["default"], 2.5758 / 1.2816, rtol=1e-4)
+
+
+def test_assessments_are_filed_once_per_business_date(job_context):
+    context = job_context(metric_points=daily_points(1, WAVE[:200]) + daily_points(2, [1, 2, 3]))
+    for unfilled in (False, True):
+        counters = assess.classify_series(context, unfilled=unfilled).counters()
+        assert counters == {"Predictable": 1, "Low Predictability": 0, "Not Suitable": 1}
+    assert tuples(context.warehouse.read(assess.FEATURE_CLASSES), "metric_id", "rule") == [(1, "seasonal"), (2, "gate")]
+    tested = assess.backtest_series(context, folds=2, horizon=7).rows.where("model = 'trend'")
+    assert tuples(tested, "metric_id", "weekly", "category") == [(1, True, "Predictable"), (2, False, "Not Suitable")]
+
+
 def test_publishing_twice_adds_no_series_or_rows(job_context):
     context = job_context(
         forecast_configs=[
@@ -273,3 +307,22 @@ def test_scores_wins_classes_and_votes_follow_from_the_predictions(results, data
     members = members.reindex(["Predictable", "Low Predictability", "Not Suitable"], fill_value=0)
     assert votes.loc[members.index, ["series", "weekly_series"]].to_numpy().tolist() == members.to_numpy().tolist()
     assert (votes["use_weekly"] == (votes["weekly_series"] >= np.maximum(1, votes["series"] // 5))).all()
+
+
+def test_backtest_classes_are_summed_up_per_model(results):
+    summary = results("backtest_class_summary", "odd").set_index(["model", "category"]).sort_index()
+    assert summary["series"].equals(results("classify_by_backtest", "odd").groupby(["model", "category"]).size())
+    np.testing.assert_allclose(summary.groupby("model")["series_pct"].sum(), 100)
+
+
+def test_backtested_series_and_their_seasons(results, folders, daily_values):
+    infinite = run_sql(f"SELECT job_idx, metric_id FROM {LAST_YEAR} WHERE isinf(metric_value)", folders["medium"])
+    spoiled = {tuple(row.values()) for row in infinite.to_pylist()}
+    with np.errstate(invalid="ignore"):
+        expected = {
+            key: tuple(values.nunique() > 1 and abs(values.autocorr(lag)) > 0.3 for lag in (7, 30))
+            for key, values in daily_values.items()
+            if key not in spoiled and len(values) >= 84 and (values.index[-1] - values.index[0]).days >= 129
+        }
+    scores = results("backtest_scores").itertuples()
+    assert {(row.job_idx, row.metric_id): (row.weekly, row.monthly) for row in scores} == expected

@@ -94,3 +94,12 @@ def test_clusters_count_the_outlier_days_of_real_series(result_of):
     days = Counter((row["job_idx"], row["metric_id"]) for row in result_of("outlier_days", "small").to_pylist())
     rows = result_of("outlier_clusters", "small").to_pylist()
     assert rows and all(row["outliers"] == days[row["job_idx"], row["metric_id"]] for row in rows)
+
+
+def test_the_summary_adds_up_each_clusters_members(result_of):
+    members = result_of("outlier_clusters", "odd").to_pandas().sort_values("metric_id").set_index("metric_id")
+    expected = [
+        (*key, len(outliers), (outliers > 0).sum(), outliers.sum(), outliers.idxmax())
+        for key, outliers in members.groupby(["job_idx", "cluster_id"])["outliers"]
+    ]
+    assert sorted(tuple(row.values()) for row in result_of("outlier_cluster_summary", "odd").to_pylist()) == expected

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from daymark.operators.conversion import advancing_lines
-from daymark.operators.skew import number_rows, salted_join, tiled_join
+from daymark.operators.skew import join_lookup, number_rows, tiled_join
 from tests.builders import frame, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -35,7 +35,16 @@ def test_number_rows_of_nothing(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_join(spark, skewed, how):
     lookup = frame(spark, "key bigint, name string", [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (9, "e")])
-    assert tuples(salted_join(skewed, lookup, ["key"], ["value"], how)) == tuples(skewed.join(lookup, "key", how))
+    assert tuples(join_lookup(skewed, lookup, ["key"], ["value"], how)) == tuples(skewed.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [("10MB", True), ("2k", False)])
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed, capsys, limit, broadcast):
+    """Catalyst takes this lookup for a few bytes, since it grew out of a single row."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lookup = spark.range(1).select(F.explode(F.sequence("id", F.lit(5000))).alias("key"))
+    join_lookup(skewed, lookup, ["key"], ["value"]).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 
 def test_tiled_join_meets_every_pair_once(spark):
