@@ -155,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
         added = command(name, job, _run_job, with_now=True)
         add_options(added, job, ["input", "output"])
         added.add_argument("--cutoff-hour", type=int, default=JobContext.cutoff_hour)
-        added.add_argument("--chained", action="store_true", help="read catalog, points and log from the output folder")
+        added.add_argument("--chained", action="store_true", help="build on the tables in the output folder")
         added.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many of the job's rows")
     for name, job in STREAMS.items():
         added = command(name, job, _run_stream)

@@ -118,8 +118,8 @@ def parse_biz_date(text: Column) -> Column:
     return _parse_slashed(text, "$3-$2-$1")
 
 
-def judge_date_spelling(text: Column) -> dict[str, Column]:
-    """``date_format`` tells which ways round ``text`` parses; ``biz_date`` reads it day first if it can."""
+def date_spelling(text: Column) -> dict[str, Column]:
+    """``date_format`` tells in which orders ``text`` parses; ``biz_date`` reads it day first if it can."""
     day_first, month_first = parse_biz_date(text), _parse_slashed(text, "$3-$1-$2")
     date_format = (
         F.when(day_first.isNotNull() & month_first.isNotNull(), "ddmm_ambiguous")

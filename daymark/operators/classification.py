@@ -112,9 +112,9 @@ def classify(profiles: DataFrame, seasons: Sequence[str] = tuple(SEASON_LAGS), t
     acf1, stability, rule = F.col("acf1"), F.col("stability"), F.col("rule")
     high = {name: _holds(measure > CONCERN_LIMITS[name][1]) for name, measure in _concern_measures().items()}
     gated = (F.col("data_points") < MIN_MODEL_DAYS) | F.col("has_infinite")
-    judged = ~gated & F.col("varies")
-    flags = {season: _holds(judged & (F.abs(f"acf{SEASON_LAGS[season]}") > SEASONAL_ACF)) for season in seasons}
-    noise = F.when(judged, reduce(add, [high[name].cast("int") for name in NOISE_CONCERNS]))
+    assessed = ~gated & F.col("varies")
+    flags = {season: _holds(assessed & (F.abs(f"acf{SEASON_LAGS[season]}") > SEASONAL_ACF)) for season in seasons}
+    noise = F.when(assessed, reduce(add, [high[name].cast("int") for name in NOISE_CONCERNS]))
 
     calm, periodic = F.col("noise_indicators") <= 1, reduce(or_, map(F.col, seasons))
     rules = [

@@ -1,4 +1,4 @@
-"""Plan which business days each REST feed still owes, and judge how far a collection got."""
+"""Plan which business days each REST feed still owes, and tell how far a collection got."""
 
 from __future__ import annotations
 

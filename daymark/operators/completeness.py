@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daymark.clock import DAY, MINUTE, start_of
 from daymark.frames import with_computed
-from daymark.functions.calendar import judge_date_spelling, micros, next_step, parse_biz_date
+from daymark.functions.calendar import date_spelling, micros, next_step, parse_biz_date
 from daymark.operators.skew import join_lookup
 from daymark.operators.store import dated_samples, label, latest_per
 
@@ -77,7 +77,7 @@ def attempts(samples: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     return (
         merge_bursts(step_bursts(samples, step), step)
         .select(*JOB_LABEL, "attempt", F.col("samples").alias("actual_count"))
-        .withColumns(judge_date_spelling(F.col("biz_date_raw")))
+        .withColumns(date_spelling(F.col("biz_date_raw")))
     )
 
 
@@ -115,8 +115,8 @@ def _label_counts(samples: DataFrame) -> DataFrame:
 
 def date_spellings(samples: DataFrame) -> DataFrame:
     """Every spelling of a business date per job, how it parses, and how many samples carry it."""
-    judged = _label_counts(samples).withColumns(judge_date_spelling(F.col("biz_date_raw")))
-    return judged.select(*JOB_LABEL, "date_format", "biz_date", "samples")
+    checked = _label_counts(samples).withColumns(date_spelling(F.col("biz_date_raw")))
+    return checked.select(*JOB_LABEL, "date_format", "biz_date", "samples")
 
 
 def actual_counts(samples: DataFrame) -> DataFrame:

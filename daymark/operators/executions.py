@@ -38,7 +38,7 @@ FAILED_FIELDS = {
 
 
 def run_status(processed: Column, failed: Column) -> Column:
-    """"error" if everything failed, "partial_success" if something did, else "success"."""
+    """A job's status: "error" if everything failed, "partial_success" if something did, else "success"."""
     return F.when((failed > 0) & (processed == 0), "error").when(failed > 0, "partial_success").otherwise("success")
 
 

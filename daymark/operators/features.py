@@ -2,7 +2,7 @@
 
 A feature is an aggregate over one row per value. Each row also sees its whole series as an array, so a lag or a
 quartile is an array lookup and not a window. Spark compiles the explosion and the aggregates into one loop that
-passes the arrays by reference: any choice of features costs one pass, and the exploded rows are never shuffled.
+never copies the arrays: any choice of features costs one pass, and the exploded rows are never shuffled.
 """
 
 from __future__ import annotations

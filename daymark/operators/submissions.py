@@ -1,4 +1,4 @@
-"""Judge submitted samples, and derive values, series and store lines from the accepted ones.
+"""Validate submitted samples, and derive values, series and store lines from the accepted ones.
 
 A producer says which day a value belongs to in the label ``biz_date`` and may resubmit it for up to a year.
 Ingest moves that date into the timestamp by squeezing the allowed delay into the business day itself: a later
@@ -22,7 +22,7 @@ OUT_OF_WINDOW = "out of allowed window"
 ARRIVAL = ["request_id", "series_pos", "sample_pos"]
 
 
-def judge(submissions: DataFrame, staleness_days: int = STALENESS_DAYS) -> DataFrame:
+def validate(submissions: DataFrame, staleness_days: int = STALENESS_DAYS) -> DataFrame:
     """Add ``reason``, the first check a submission fails; it is null for accepted ones.
 
     These also get ``labels``, the label JSON that identifies them together with job and name, and
@@ -55,14 +55,14 @@ def judge(submissions: DataFrame, staleness_days: int = STALENESS_DAYS) -> DataF
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame) -> DataFrame:
     """The submissions that passed every check."""
-    return judged.where(F.col("reason").isNull())
+    return checked.where(F.col("reason").isNull())
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The refused submissions with their reason and everything they were sent with."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return checked.where(F.col("reason").isNotNull()).select(
         *ARRIVAL,
         "reason",
         "endpoint_path",
@@ -77,11 +77,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     )
 
 
-def first_sightings(judged: DataFrame) -> DataFrame:
+def first_sightings(checked: DataFrame) -> DataFrame:
     """One row per accepted series, with the labels and arrival time of its first sample."""
     first = F.min(F.struct(*ARRIVAL, "received_at", F.map_entries("raw_labels").alias("pairs"))).alias("first")
     return (
-        accepted(judged)
+        accepted(checked)
         .groupBy(*SERIES_NAME)
         .agg(first)
         .select(
@@ -92,7 +92,7 @@ def first_sightings(judged: DataFrame) -> DataFrame:
     )
 
 
-def submission_span(judged: DataFrame) -> DataFrame:
+def submission_span(checked: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` accepted sample per series and business date, and how many there are.
 
     Samples are ordered by their own time and only then by arrival, so the order in which they are read
@@ -100,15 +100,15 @@ def submission_span(judged: DataFrame) -> DataFrame:
     """
     sample = F.struct("timestamp_ms", *ARRIVAL, "value", "metric_ms")
     return (
-        accepted(judged)
+        accepted(checked)
         .groupBy(*SERIES_NAME, "biz_date")
         .agg(F.min(sample).alias("first"), F.max(sample).alias("last"), F.count("*").alias("accepted_samples"))
     )
 
 
-def revisions(judged: DataFrame) -> DataFrame:
+def revisions(checked: DataFrame) -> DataFrame:
     """The original and the current value per series and business date, and whether they differ."""
-    return submission_span(judged).select(
+    return submission_span(checked).select(
         *SERIES_NAME,
         "biz_date",
         F.col("first.value").alias("original_value"),
@@ -119,21 +119,21 @@ def revisions(judged: DataFrame) -> DataFrame:
     )
 
 
-def forward_lines(judged: DataFrame) -> DataFrame:
+def forward_lines(checked: DataFrame) -> DataFrame:
     """Every accepted sample as a text line for the store, its business date now in the timestamp."""
     series = series_text(F.col("metric_name"), without_labels(F.col("raw_labels"), "biz_date"))
     return (
-        accepted(judged)
+        accepted(checked)
         .select(*ARRIVAL, series.alias("series_text"), "value", F.col("metric_ms").alias("timestamp_ms"))
         .withColumn("line", metric_line(F.col("series_text"), F.col("value"), F.col("timestamp_ms")))
     )
 
 
-def lateness_audit(judged: DataFrame) -> DataFrame:
+def lateness_audit(checked: DataFrame) -> DataFrame:
     """Per job and day of arrival, how many samples were accepted, dated ahead, too late or malformed."""
     reason = F.col("reason")
     delay_ms = F.try_subtract(F.col("timestamp_ms"), midnight_seconds(F.col("biz_date")) * 1000)
-    return judged.groupBy("job", utc_day(F.col("received_at")).alias("received_day")).agg(
+    return checked.groupBy("job", utc_day(F.col("received_at")).alias("received_day")).agg(
         F.count_if(reason.isNull()).alias("accepted"),
         F.count_if((reason == OUT_OF_WINDOW) & (delay_ms < 0)).alias("dated_ahead"),
         F.count_if((reason == OUT_OF_WINDOW) & (delay_ms > 0)).alias("too_late"),

@@ -20,6 +20,7 @@ COLLECTED = Table(
     "collected_metrics",
     """feed string, business_date date, record_pos int, metric_name string, labels map<string, string>,
     value double, ts timestamp""",
+    key=("feed", "business_date", "record_pos", "metric_name"),
 )
 COLLECTED_LINES = text_table("collected_lines")
 FEED_REPORTS = Table(

@@ -20,6 +20,7 @@ from daymark.storage.run_log import RunLog
 from daymark.storage.warehouse import Table, Warehouse
 
 WATERMARKS = Table("watermarks", SCHEMAS["store_samples"])
+CLEANED_STORE = Table("store_samples", SCHEMAS["store_samples"])
 EXTRACTION_LOG = Table("extraction_log", SCHEMAS["extraction_log"], key=("job_id", "biz_date", "execution_timestamp"))
 
 
@@ -27,8 +28,8 @@ EXTRACTION_LOG = Table("extraction_log", SCHEMAS["extraction_log"], key=("job_id
 class JobContext:
     """Where a job reads and writes, and the time it runs at. Nothing in the input folder is ever changed.
 
-    When ``chained``, forecasts and reports build on what earlier jobs stored: they read the catalog, the points and
-    the extraction log from the output folder instead.
+    When ``chained``, a job builds on what earlier ones stored: it reads the store, the catalog, the points and the
+    extraction log as they stand in the output folder, leaving out published forecasts.
     """
 
     spark: SparkSession
@@ -56,13 +57,19 @@ class JobContext:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        if self.chained and name == "extraction_log":
-            return self.extraction_log()
-        if self.chained and name == "metric_catalog":
-            return self.facts().catalog().where(~is_forecast_job())
-        if self.chained and name == "metric_points":
-            return without_forecasts(self.facts().points(), self.facts().catalog())
-        return read_table(self.spark, self.input_folder, name)
+        stored = {
+            "store_samples": self.cleaned_store,
+            "extraction_log": self.extraction_log,
+            "metric_catalog": lambda: self.facts().catalog().where(~is_forecast_job()),
+            "metric_points": lambda: without_forecasts(self.facts().points(), self.facts().catalog()),
+        }
+        return stored[name]() if self.chained and name in stored else read_table(self.spark, self.input_folder, name)
+
+    def cleaned_store(self) -> DataFrame:
+        """The store as the deletions applied in the output folder have left it."""
+        if self.warehouse.folders(CLEANED_STORE):
+            return self.warehouse.read(CLEANED_STORE)
+        return read_table(self.spark, self.input_folder, "store_samples")
 
     def recent_points(self, days: int, selector: str | None = None) -> DataFrame:
         """The points from ``days`` before the business date on, of the selected series or of all."""

@@ -59,30 +59,30 @@ VALUES = Table(
 FORWARDED = text_table("forwarded_lines")
 
 
-def quarantine(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def quarantine(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """Store the refused submissions, and return them."""
-    return warehouse.append(QUARANTINE, ops.rejected(judged))
+    return warehouse.append(QUARANTINE, ops.rejected(checked))
 
 
-def register_series(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def register_series(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """Add the accepted series that the dictionary lacks under the next ids, and return the new entries."""
     known = warehouse.read(DICTIONARY)
-    unseen = ops.first_sightings(judged).join(known, SERIES_NAME, "left_anti")
+    unseen = ops.first_sightings(checked).join(known, SERIES_NAME, "left_anti")
     numbered = number_rows(unseen, [], SERIES_NAME, "rank")
     return warehouse.append(DICTIONARY, numbered.withColumn("metric_id", highest(known, "metric_id") + F.col("rank")))
 
 
 def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_days: int) -> DataFrame:
-    """Judge new submissions and commit all that follows from them. Returns them as judged."""
+    """Validate new submissions and commit all that follows from them. Returns them as checked."""
     with warehouse.transaction():
-        judged = warehouse.append(SUBMISSIONS, ops.judge(submissions, staleness_days))
+        checked = warehouse.append(SUBMISSIONS, ops.validate(submissions, staleness_days))
         warehouse.set_folders(OUTBOX, [*warehouse.folders(OUTBOX), warehouse.folders(SUBMISSIONS)[-1]])
-        quarantine(warehouse, judged)
-        register_series(warehouse, judged)
+        quarantine(warehouse, checked)
+        register_series(warehouse, checked)
         ids = warehouse.read(DICTIONARY).select(*SERIES_NAME, "metric_id")
-        values = ops.submission_span(judged).join(ids, SERIES_NAME)
+        values = ops.submission_span(checked).join(ids, SERIES_NAME)
         warehouse.append(VALUES, values.withColumns({"created_at": F.lit(now), "updated_at": F.lit(now)}))
-    return judged
+    return checked
 
 
 def forward(warehouse: Warehouse) -> bool:
@@ -118,9 +118,9 @@ def _ingest(context: JobContext, submissions: DataFrame, staleness_days: int) ->
     """Requests that the log already holds are skipped, so the same folder can be ingested again as it grows."""
     warehouse, request = context.warehouse, ["endpoint_path", "request_id"]
     unseen = submissions.join(warehouse.read(SUBMISSIONS).select(*request).distinct(), request, "left_anti")
-    judged = load(warehouse, unseen, context.now, staleness_days)
+    checked = load(warehouse, unseen, context.now, staleness_days)
     forwarded = forward(warehouse)
-    report = judged.agg(F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected"))
+    report = checked.agg(F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected"))
     status = run_status(F.col("accepted"), F.col("rejected"))
     return JobResult(current_values(warehouse), report.withColumns({"forwarded": F.lit(forwarded), "status": status}))
 

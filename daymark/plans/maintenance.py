@@ -12,17 +12,20 @@ from daymark.frames import single_row
 from daymark.functions.calendar import utc_day
 from daymark.operators import deletion
 from daymark.operators.store import STORE_SERIES
-from daymark.plans.context import JobContext, JobResult
+from daymark.plans.context import CLEANED_STORE, JobContext, JobResult
 from daymark.session import materialize
-from daymark.sources.tables import SCHEMAS, read_table, table_path
+from daymark.sources.tables import SCHEMAS
 from daymark.storage.day_folders import DayFolders
 
 
-def _write_cleaned_store(context: JobContext, scope: deletion.Scope, doomed: DataFrame) -> DataFrame:
-    """The output folder becomes an input folder for later jobs. A copy already there is never replaced."""
-    kept = deletion.without_series(context.table("store_samples"), scope, doomed)
-    kept.write.parquet(table_path(context.output_folder, "store_samples"))
-    return read_table(context.spark, context.output_folder, "store_samples")
+def _delete_series(context: JobContext, scope: deletion.Scope, doomed: DataFrame) -> None:
+    """Write a copy of the store without these series, which then takes the place of any earlier copy."""
+    warehouse = context.warehouse
+    if warehouse.folders(CLEANED_STORE) and doomed.isEmpty():
+        return
+    with warehouse.transaction():
+        warehouse.append(CLEANED_STORE, deletion.without_series(context.cleaned_store(), scope, doomed))
+        warehouse.set_folders(CLEANED_STORE, warehouse.folders(CLEANED_STORE)[-1:])
 
 
 def delete_by_biz_date(
@@ -36,18 +39,19 @@ def delete_by_biz_date(
 ) -> JobResult:
     """Delete a job's series whose business date is gt, lt, ge, le or eq a threshold; a dry run unless applied.
 
-    Applying writes a copy of the store without them. The rows account for every series that was considered.
+    Applying writes a copy of the store without them, which later deletions start from. The rows account for
+    every series that was considered.
     """
     if not isinstance(threshold, date):
         raise ValueError(f"threshold must be a date, not {threshold!r}")
     scope, outcome = deletion.Scope(job, metric), F.col("outcome")
     listed = deletion.outcomes_by_biz_date(
-        context.table("store_samples"), scope, comparison, threshold, context.now, lookback_days * DAY
+        context.cleaned_store(), scope, comparison, threshold, context.now, lookback_days * DAY
     )
     if apply:
         listed = materialize(listed)
-        cleaned = _write_cleaned_store(context, scope, listed.where(outcome == "deleted"))
-        remaining = deletion.series_sizes(cleaned, scope, "samples_after")
+        _delete_series(context, scope, listed.where(outcome == "deleted"))
+        remaining = deletion.series_sizes(context.cleaned_store(), scope, "samples_after")
         rows = listed.join(remaining, STORE_SERIES, "left").fillna(0, ["samples_after"])
     else:
         rows = listed.withColumn("samples_after", F.col("samples_before"))
@@ -65,13 +69,13 @@ def delete_by_second(
 ) -> JobResult:
     """Delete a job's series that have a sample in one epoch second; a dry run unless applied.
 
-    Applying writes a copy of the store without them. The rows are the matching series.
+    Applying writes a copy of the store without them, which later deletions start from. The rows are the matches.
     """
     scope = deletion.Scope(job, metric)
-    matched = deletion.series_with_sample_in(context.table("store_samples"), scope, second)
+    matched = deletion.series_with_sample_in(context.cleaned_store(), scope, second)
     if apply:
         matched = materialize(matched)
-        _write_cleaned_store(context, scope, matched)
+        _delete_series(context, scope, matched)
     return JobResult(matched, matched.agg(F.count("*").alias("matched"), F.count_if(F.lit(apply)).alias("deleted")))
 
 

@@ -1,4 +1,4 @@
-"""How predictable each series is, judged by the features of its last year."""
+"""How predictable each series is, going by the features of its last year."""
 
 from __future__ import annotations
 
@@ -34,8 +34,8 @@ def classify_weekly_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def classify_unfilled_detectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' class when filled gaps may not sway seasons, outliers and changepoints."""
     classes = ops.classify(ops.unfilled_profiles(last_year(spark, folder)), ops.SHORT_SEASONS, trust_memory=False)
-    judged = F.col("noise_indicators").isNotNull()
-    detected = [F.when(judged, F.col(name)).alias(name) for name in ("outlier_ratio", "changepoint_count")]
+    assessed = F.col("noise_indicators").isNotNull()
+    detected = [F.when(assessed, F.col(name)).alias(name) for name in ("outlier_ratio", "changepoint_count")]
     return classes.select(*SERIES_ID, *ops.SHORT_SEASONS, *detected, "rule", "category")
 
 

@@ -27,8 +27,8 @@ def _with_label_text(rows: DataFrame) -> DataFrame:
     )
 
 
-def _judged(spark: SparkSession, folder: str) -> DataFrame:
-    return submissions.judge(request_submissions(read_table(spark, folder, "write_requests")))
+def _checked(spark: SparkSession, folder: str) -> DataFrame:
+    return submissions.validate(request_submissions(read_table(spark, folder, "write_requests")))
 
 
 def flatten_write_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,17 +44,17 @@ def ingest_write_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rejected_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the samples that ingest refuses, and return them with the first check each failed."""
-    return ingest.quarantine(first_run(spark, folder).warehouse, _judged(spark, folder)).drop("malformed_line")
+    return ingest.quarantine(first_run(spark, folder).warehouse, _checked(spark, folder)).drop("malformed_line")
 
 
 def ingest_series_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Register every accepted series once, and return the dictionary."""
-    return ingest.register_series(first_run(spark, folder).warehouse, _judged(spark, folder))
+    return ingest.register_series(first_run(spark, folder).warehouse, _checked(spark, folder))
 
 
 def ingest_forward_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the accepted samples as text lines for the store, and return each line with its parts."""
-    lines = materialize(submissions.forward_lines(_judged(spark, folder)))
+    lines = materialize(submissions.forward_lines(_checked(spark, folder)))
     first_run(spark, folder).warehouse.append(ingest.FORWARDED, lines)
     return lines
 

@@ -31,7 +31,7 @@ FROM (
 """
 
 
-def _judged(samples: str) -> str:
+def _checked(samples: str) -> str:
     return f"""
     SELECT *, {label_json("label_map", "job", "biz_date")} AS labels,
         CASE WHEN job = '' THEN 'missing job label'
@@ -47,17 +47,17 @@ def _judged(samples: str) -> str:
     """
 
 
-def _latest_values(judged: str, arrival: str) -> str:
+def _latest_values(checked: str, arrival: str) -> str:
     return f"""
     SELECT job, metric_name, labels, biz_date, value,
         {from_ms("timestamp_ms")} AS submission_ts, {from_ms("metric_ms")} AS metric_ts
-    FROM ({judged}) WHERE reason IS NULL
+    FROM ({checked}) WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY job, metric_name, labels, biz_date
         ORDER BY timestamp_ms DESC, {arrival}) = 1
     """
 
 
-JUDGED_REQUESTS = _judged(_REQUEST_SAMPLES)
+CHECKED_REQUESTS = _checked(_REQUEST_SAMPLES)
 
 FLATTEN_WRITE_REQUESTS = f"""
 SELECT request_id, series_pos, sample_pos, metric_name, label_map['job'] AS job,
@@ -65,19 +65,19 @@ SELECT request_id, series_pos, sample_pos, metric_name, label_map['job'] AS job,
 FROM ({_REQUEST_SAMPLES})
 """
 
-INGEST_WRITE_REQUESTS = _latest_values(JUDGED_REQUESTS, "request_id DESC, series_pos DESC, sample_pos DESC")
+INGEST_WRITE_REQUESTS = _latest_values(CHECKED_REQUESTS, "request_id DESC, series_pos DESC, sample_pos DESC")
 
 INGEST_REJECTED_SAMPLES = f"""
 SELECT request_id, series_pos, sample_pos, reason, endpoint_path, received_at, metric_name, job, biz_date_raw,
     {label_json("label_map")} AS labels, value, timestamp_ms
-FROM ({JUDGED_REQUESTS}) WHERE reason IS NOT NULL
+FROM ({CHECKED_REQUESTS}) WHERE reason IS NOT NULL
 """
 
 INGEST_SERIES_DICTIONARY = f"""
 SELECT *, row_number() OVER (ORDER BY job, metric_name, labels) AS metric_id
 FROM (
     SELECT job, metric_name, labels, {label_json("label_map")} AS first_seen_labels, received_at AS created_at
-    FROM ({JUDGED_REQUESTS}) WHERE reason IS NULL
+    FROM ({CHECKED_REQUESTS}) WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY job, metric_name, labels ORDER BY request_id, series_pos, sample_pos) = 1)
 """
 
@@ -88,7 +88,7 @@ SELECT request_id, series_pos, sample_pos,
         pair.key || '="' || replace(replace(replace(pair.value, '\', '\\'), '"', '\"'), chr(10), '\n') || '"'
         FOR pair IN {sorted_entries("label_map", "biz_date")}], ',') || '}}' AS series_text,
     value, metric_ms AS timestamp_ms
-FROM ({JUDGED_REQUESTS}) WHERE reason IS NULL
+FROM ({CHECKED_REQUESTS}) WHERE reason IS NULL
 """
 
 _NAME = "[A-Za-z_][A-Za-z0-9_]*"
@@ -118,7 +118,7 @@ FROM ({_TEXT_SAMPLES})
 """
 
 INGEST_EXPOSITION_LINES = _latest_values(
-    _judged(f"SELECT *, coalesce(sent_ms, epoch_ms({NOW})) AS timestamp_ms FROM ({_TEXT_SAMPLES}) WHERE valid"),
+    _checked(f"SELECT *, coalesce(sent_ms, epoch_ms({NOW})) AS timestamp_ms FROM ({_TEXT_SAMPLES}) WHERE valid"),
     "line_id DESC",
 )
 

@@ -1,7 +1,7 @@
 """What the streaming jobs leave behind once they have seen a whole table, in DuckDB SQL."""
 
 from daymark.queries.incremental_sql import CONVERTIBLE_SAMPLES, WAS_HELD, WINNING_POINTS
-from daymark.queries.ingest_sql import INGEST_WRITE_REQUESTS, JUDGED_REQUESTS
+from daymark.queries.ingest_sql import CHECKED_REQUESTS, INGEST_WRITE_REQUESTS
 from daymark.queries.monitoring_sql import DATED_SAMPLES, minute_runs
 from daymark.queries.shared_sql import from_ms, rounded_up_ms, utc_day
 
@@ -10,7 +10,7 @@ _SUBMISSION_ORDER = "ORDER BY timestamp_ms, request_id, series_pos, sample_pos"
 
 STREAM_INGEST_WRITE_REQUESTS = f"""
 SELECT * FROM ({INGEST_WRITE_REQUESTS})
-JOIN (SELECT {_VALUE_KEY}, count(*) AS accepted_samples FROM ({JUDGED_REQUESTS}) WHERE reason IS NULL GROUP BY ALL)
+JOIN (SELECT {_VALUE_KEY}, count(*) AS accepted_samples FROM ({CHECKED_REQUESTS}) WHERE reason IS NULL GROUP BY ALL)
     USING ({_VALUE_KEY})
 """
 
@@ -19,7 +19,7 @@ SELECT {_VALUE_KEY}, first(value {_SUBMISSION_ORDER}) AS original_value,
     last(value {_SUBMISSION_ORDER}) AS current_value,
     {from_ms("min(timestamp_ms)")} AS first_submitted, {from_ms("max(timestamp_ms)")} AS last_submitted,
     original_value <> current_value AS revised
-FROM ({JUDGED_REQUESTS}) WHERE reason IS NULL GROUP BY {_VALUE_KEY}
+FROM ({CHECKED_REQUESTS}) WHERE reason IS NULL GROUP BY {_VALUE_KEY}
 """
 
 STREAM_LATE_DATA_AUDIT = f"""
@@ -28,7 +28,7 @@ SELECT job, {utc_day("received_at")} AS received_day, count(*) FILTER (reason IS
     count(*) FILTER (reason = 'out of allowed window' AND delay_ms >= 0) AS too_late,
     count(*) FILTER (reason <> 'out of allowed window') AS malformed,
     max(delay_ms) FILTER (reason IS NULL)::BIGINT AS max_delay_ms
-FROM ({JUDGED_REQUESTS}) GROUP BY ALL
+FROM ({CHECKED_REQUESTS}) GROUP BY ALL
 """
 
 STREAM_UPSERT_POINTS = f"SELECT *, {WAS_HELD} AS replaced FROM ({WINNING_POINTS}) AS written"

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these settings; they make the jobs faster and their files easier to skip.
@@ -29,13 +30,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(context: SparkContext) -> bool:
+    return context.master == "local" or context.master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(context):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="daymark-"))
     return context.getCheckpointDir()
@@ -55,8 +60,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks the session wants after a shuffle; on a single machine, no more than two per core."""
+    wanted, context = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext
+    return min(wanted, 2 * context.defaultParallelism) if _is_local(context) else wanted
 
 
 def broadcast_limit(spark: SparkSession) -> int:

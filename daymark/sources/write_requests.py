@@ -11,7 +11,7 @@ _REQUEST = ["request_id", "endpoint_path", "received_at"]
 
 
 def request_submissions(requests: DataFrame) -> DataFrame:
-    """One row per sample, unjudged, with its place in its request and all its labels as a map."""
+    """One row per sample, unchecked, with its place in its request and all its labels as a map."""
     series = requests.select(*_REQUEST, F.posexplode("timeseries").alias("series_pos", "series")).select(
         *_REQUEST, "series_pos", labels_from_pairs(F.col("series.labels")).alias("labels"), "series.samples"
     )

@@ -17,7 +17,7 @@ RUNS = Table("selector_runs", SCHEMAS["selector_runs"], key=("run_id",))
 
 
 def closing_status(succeeded: Column, failed: Column) -> Column:
-    """"failed" if nothing worked, "partial" if something did not, else "completed"."""
+    """A run's status: "failed" if nothing worked, "partial" if something did not, else "completed"."""
     return F.when((failed > 0) & (succeeded == 0), "failed").when(failed > 0, "partial").otherwise("completed")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.operators.catalog import SERIES_NAME
-from daymark.operators.submissions import STALENESS_DAYS, judge, lateness_audit, revisions
+from daymark.operators.submissions import STALENESS_DAYS, lateness_audit, revisions, validate
 from daymark.plans import ingest
 from daymark.sources.write_requests import request_submissions
 from daymark.storage.warehouse import Table
@@ -58,7 +58,7 @@ def track_revisions(context: StreamContext, staleness_days: int = STALENESS_DAYS
     """
     warehouse = context.warehouse
     return context.start(
-        revisions(judge(request_submissions(context.read("write_requests")), staleness_days)),
+        revisions(validate(request_submissions(context.read("write_requests")), staleness_days)),
         store=lambda updated: warehouse.append(REVISIONS, updated),
         compact=lambda: warehouse.compact(REVISIONS),
     )
@@ -69,8 +69,8 @@ def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS)
     warehouse = context.warehouse
 
     def store(requests: DataFrame) -> None:
-        judged = judge(request_submissions(requests), staleness_days)
-        ingest.quarantine(warehouse, judged)
-        warehouse.append(LATENESS, lateness_audit(judged))
+        checked = validate(request_submissions(requests), staleness_days)
+        ingest.quarantine(warehouse, checked)
+        warehouse.append(LATENESS, lateness_audit(checked))
 
     return context.start(context.read("write_requests"), store, lambda: warehouse.compact(ingest.QUARANTINE, LATENESS))

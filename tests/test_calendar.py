@@ -62,7 +62,7 @@ def test_date_spellings(spark):
         ("31/02/2025", "invalid", None),
     ]
     labels = frame(spark, "text string", expected)
-    assert tuples(labels.withColumns(calendar.judge_date_spelling(F.col("text")))) == expected
+    assert tuples(labels.withColumns(calendar.date_spelling(F.col("text")))) == expected
 
 
 def test_durations(spark):

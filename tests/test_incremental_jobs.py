@@ -9,7 +9,7 @@ from daymark.clock import HOUR
 from daymark.operators.collection import CollectionPolicy, work_plan
 from daymark.plans import extract_days as day_job
 from daymark.plans import extract_series as series_job
-from daymark.plans.collect import COLLECTED_LINES, FEED_REPORTS, collect_feeds
+from daymark.plans.collect import COLLECTED, COLLECTED_LINES, FEED_REPORTS, collect_feeds
 from daymark.plans.context import WATERMARKS
 from daymark.plans.convert import convert_exports
 from tests.builders import (
@@ -150,6 +150,7 @@ def test_collector_stops_its_watermark_before_a_failed_day(job_context):
     second = collect_feeds(job_context(source_responses=[feed_response(9, "rates", "03-16", {"n": 9})]))
     assert tuples(second.rows, "business_date") == [(date(2026, 3, 16),), (date(2026, 3, 17),)]
     assert tuples(collect_feeds(job_context()).rows, "business_date") == [(date(2026, 3, 17),)]
+    assert tuples(job_context().warehouse.read(COLLECTED), "value") == [(1.0,), (2.0,), (9.0,)]
 
 
 @pytest.mark.parametrize(

@@ -31,8 +31,8 @@ def fail(*_):
 )
 def test_the_allowed_delay_is_squeezed_into_the_business_day(spark, submitted, staleness_days, placed):
     requests = frame(spark, "write_requests", [request(1, sent((1.0, ms(submitted)), job="shop", biz_date="1/5/2026"))])
-    judged = submissions.judge(request_submissions(requests), staleness_days)
-    assert tuples(judged, "metric_ms", "reason") == [(ms(placed), None) if placed else (None, "out of allowed window")]
+    checked = submissions.validate(request_submissions(requests), staleness_days)
+    assert tuples(checked, "metric_ms", "reason") == [(ms(placed), None) if placed else (None, "out of allowed window")]
 
 
 def test_a_later_load_adds_only_what_is_new(job_context):

@@ -1,7 +1,6 @@
 """Deletion and retention remove what they should, nothing else, and are safe to repeat."""
 
 import json
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -28,12 +27,8 @@ STORE = [
 THRESHOLD, SECOND = date(2026, 3, 2), ms("03-10 22:15:07") // 1000
 
 
-def _on_the_copy(context):
-    return replace(context, input_folder=context.output_folder, output_folder=f"{context.output_folder}-again")
-
-
 def _values(context):
-    return [value for value, in tuples(context.table("store_samples"), "value")]
+    return [value for value, in tuples(context.cleaned_store(), "value")]
 
 
 @pytest.mark.parametrize(("comparison", "matched"), [("lt", 1), ("le", 2), ("eq", 1), ("ge", 1), ("gt", 0)])
@@ -53,7 +48,7 @@ def test_a_bad_comparison_or_threshold_is_refused(job_context, comparison, thres
 def test_deleting_by_date_takes_whole_series_and_only_once(job_context):
     context = job_context(store_samples=STORE)
     assert maintenance.delete_by_biz_date(context, "shop", "lt", THRESHOLD, apply=True).counters()["deleted"] == 1
-    again = _on_the_copy(context)
+    again = job_context()
     assert _values(again) == [3, 3, 4, 5, 6, 7, 8]
     assert maintenance.delete_by_biz_date(again, "shop", "lt", THRESHOLD, apply=True).counters()["deleted"] == 0
 
@@ -62,9 +57,12 @@ def test_deleting_by_second_respects_the_metric_filter(job_context):
     context = job_context(store_samples=STORE)
     assert maintenance.delete_by_second(context, "shop", SECOND).counters() == {"matched": 2, "deleted": 0}
     assert maintenance.delete_by_second(context, "shop", SECOND, "sales", apply=True).counters()["deleted"] == 1
-    again = _on_the_copy(context)
+    again = job_context()
     assert _values(again) == [3, 3, 4, 5, 6, 7, 8]
     assert maintenance.delete_by_second(again, "shop", SECOND, "sales", apply=True).counters()["deleted"] == 0
+    maintenance.delete_by_second(again, "bank", SECOND, apply=True)
+    assert _values(again) == [3, 3, 4, 6, 7, 8]
+    assert again.table("store_samples").count() == len(STORE)
 
 
 def test_retention_archives_old_days_and_leaves_the_rest_alone(spark, job_context, tmp_path):

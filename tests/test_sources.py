@@ -12,7 +12,7 @@ from daymark.operators.executions import masked_settings
 from daymark.plans.text_files import import_lines
 from daymark.sources.exports import export_series
 from daymark.sources.exposition import exposition_samples
-from daymark.sources.load_test import as_exposition_lines, as_write_requests, sample_grid
+from daymark.sources.sample_grid import as_exposition_lines, as_write_requests, sample_grid
 from daymark.sources.tables import read_table
 from daymark.sources.write_requests import request_submissions
 from tests.builders import NOW, execution, frame, tuples
