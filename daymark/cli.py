@@ -125,6 +125,12 @@ def _run_query(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _list_queries(_: argparse.Namespace) -> int:
+    for name, function in query_functions().items():
+        print(f"{name:31}{inspect.getdoc(function)}")
+    return 0
+
+
 def _session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings=settings)
 
@@ -169,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     schedule.add_argument("settings", help="a TOML settings file")
     schedule.add_argument("--only", choices=DAILY_JOBS)
 
+    commands.add_parser("queries", help="List the ready-made queries").set_defaults(run=_list_queries)
     query = commands.add_parser("query", help="Show or store the result of a ready-made query")
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=query_functions(), metavar="NAME")

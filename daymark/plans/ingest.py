@@ -65,11 +65,11 @@ def quarantine(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
 
 
 def register_series(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
-    """Add the accepted series that the dictionary lacks under the next ids, and return the new entries."""
-    known = warehouse.read(DICTIONARY)
-    unseen = ops.first_sightings(checked).join(known, SERIES_NAME, "left_anti")
-    numbered = number_rows(unseen, [], SERIES_NAME, "rank")
-    return warehouse.append(DICTIONARY, numbered.withColumn("metric_id", highest(known, "metric_id") + F.col("rank")))
+    """Add the accepted series that the dictionary lacks under the next ids, and return the entries of all of them."""
+    known = warehouse.read_matching(DICTIONARY, ops.accepted(checked).select(*SERIES_NAME))
+    unseen = number_rows(ops.first_sightings(checked).join(known, SERIES_NAME, "left_anti"), [], SERIES_NAME, "rank")
+    next_id = highest(warehouse.read(DICTIONARY), "metric_id") + F.col("rank")
+    return warehouse.append(DICTIONARY, unseen.withColumn("metric_id", next_id)).unionByName(known)
 
 
 def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_days: int) -> DataFrame:
@@ -78,8 +78,7 @@ def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_
         checked = warehouse.append(SUBMISSIONS, ops.validate(submissions, staleness_days))
         warehouse.set_folders(OUTBOX, [*warehouse.folders(OUTBOX), warehouse.folders(SUBMISSIONS)[-1]])
         quarantine(warehouse, checked)
-        register_series(warehouse, checked)
-        ids = warehouse.read(DICTIONARY).select(*SERIES_NAME, "metric_id")
+        ids = register_series(warehouse, checked).select(*SERIES_NAME, "metric_id")
         values = ops.submission_span(checked).join(ids, SERIES_NAME)
         warehouse.append(VALUES, values.withColumns({"created_at": F.lit(now), "updated_at": F.lit(now)}))
     return checked

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.frames import no_rows
+from daymark.operators.skew import join_lookup
 from daymark.storage.files import Files
 
 _WRITE_NUMBER = "write_number"
@@ -45,6 +46,17 @@ def text_table(name: str) -> Table:
     return Table(name, "line string", file_format="text")
 
 
+def _merged(table: Table, versions: DataFrame, writes: int) -> DataFrame:
+    columns = [name for name in versions.columns if name != _WRITE_NUMBER]
+    if not table.key or writes < 2:
+        return versions.select(*columns)
+    if table.merge:
+        return table.merge(versions).select(*columns)
+    values = F.struct(*[name for name in columns if name not in table.key])
+    newest = F.max_by(values, F.coalesce(_WRITE_NUMBER, F.lit(0))).alias("newest")
+    return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*columns)
+
+
 class Warehouse:
     """The tables under ``root`` as of the manifest that was newest when it was opened, plus its own commits.
 
@@ -122,15 +134,14 @@ class Warehouse:
     def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """A table's current rows, or those of some of its ``folders``."""
         folders = self.folders(table) if folders is None else folders
-        versions = self.scan(table, folders)
-        columns = [name for name in versions.columns if name != _WRITE_NUMBER]
-        if not table.key or len(folders) < 2:
-            return versions.select(*columns)
-        if table.merge:
-            return table.merge(versions).select(*columns)
-        values = F.struct(*[name for name in columns if name not in table.key])
-        newest = F.max_by(values, F.coalesce(_WRITE_NUMBER, F.lit(0))).alias("newest")
-        return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*columns)
+        return _merged(table, self.scan(table, folders), writes=len(folders))
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``keys``. For a small batch of keys the table is not shuffled."""
+        writes, versions = len(self.folders(table)), self.scan(table)
+        if writes:
+            versions = join_lookup(versions, keys.distinct(), keys.columns, keys.columns, "left_semi", salts=1)
+        return _merged(table, versions, writes)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, which upserts them if the table has a key, and return them as read back from storage.

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daymark.operators.catalog import POINT_KEY
 from daymark.plans.load_points import winning_points
-from daymark.storage.facts import FactStore
+from daymark.session import materialize
+from daymark.storage.facts import FactStore, within_span_of
 from daymark.streaming.runner import StreamContext
 
 
@@ -20,8 +21,10 @@ def load_continuously(context: StreamContext, seed_folder: str | None = None) ->
     facts = FactStore(context.warehouse, seed_folder)
 
     def store(responses: DataFrame) -> None:
-        stored = facts.loaded_points().select(*POINT_KEY, F.col("response_id").alias("stored_id"))
+        arriving = materialize(winning_points(responses, facts))
+        nearby = facts.loaded_points().where(within_span_of(arriving))
+        stored = nearby.select(*POINT_KEY, F.col("response_id").alias("stored_id"))
         newer = F.col("stored_id").isNull() | (F.col("response_id") >= F.col("stored_id"))
-        facts.upsert(winning_points(responses, facts).join(stored, POINT_KEY, "left").where(newer))
+        facts.upsert(arriving.join(stored, POINT_KEY, "left").where(newer))
 
     return context.start(context.read("range_responses"), store, facts.compact)

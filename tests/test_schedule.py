@@ -8,6 +8,7 @@ import pytest
 from daymark.cli import JOBS, STREAMS, build_parser, main
 from daymark.plans.report import TELEMETRY
 from daymark.plans.schedule import DAILY_JOBS, Settings, run_day
+from daymark.queries import query_functions
 from daymark.storage.facts import FactStore
 from daymark.storage.warehouse import Warehouse
 from tests.builders import NOW, export_line, ms, numbered, sample, tuples, write_tables
@@ -97,3 +98,9 @@ def test_the_command_line_passes_options_and_prints_the_report(spark, tmp_path,
 def test_every_job_is_listed_in_the_help():
     text = build_parser().format_help()
     assert all(name in text for name in (*JOBS, *STREAMS))
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(query_functions()) and all(line.endswith(".") for line in lines)

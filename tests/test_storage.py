@@ -28,6 +28,8 @@ def test_the_newest_write_wins_before_and_after_compaction(spark, tmp_path):
     warehouse.append(PRICES, _prices(spark, tea=1, jam=2))
     warehouse.append(PRICES, _prices(spark, tea=None, egg=3))
     assert tuples(warehouse.read(PRICES)) == [("egg", 3), ("jam", 2), ("tea", None)]
+    wanted = _prices(spark, tea=0, ham=0).select("item")
+    assert tuples(warehouse.read_matching(PRICES, wanted)) == [("tea", None)]
     warehouse.compact(PRICES)
     assert len(warehouse.folders(PRICES)) == 1
     for price in (5, 4):
