@@ -73,7 +73,7 @@ def register_series(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
 
 
 def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_days: int) -> DataFrame:
-    """Validate new submissions and commit all that follows from them. Returns them as checked."""
+    """Validate new submissions and commit all that follows from them. Returns them with their verdicts."""
     with warehouse.transaction():
         checked = warehouse.append(SUBMISSIONS, ops.validate(submissions, staleness_days))
         warehouse.set_folders(OUTBOX, [*warehouse.folders(OUTBOX), warehouse.folders(SUBMISSIONS)[-1]])

@@ -36,6 +36,7 @@ WAVE = [100 + 20 * np.sin(2 * np.pi * day / 7) for day in range(455)]
 
 @pytest.fixture(scope="module")
 def results(result_of):
+    """Query results as pandas frames, by default on the input that is large enough for shares to mean something."""
     return lambda name, data="medium": result_of(name, data).to_pandas()
 
 
