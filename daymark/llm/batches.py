@@ -70,7 +70,7 @@ def portions(sizes: np.ndarray) -> Iterator[slice]:
     return runs(offsets_of(sizes)[:-1] // PORTION_BYTES)
 
 
-def regroup(parts: Iterable[tuple[tuple, pa.RecordBatch]]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def regroup[K](parts: Iterable[tuple[K, pa.RecordBatch]]) -> Iterator[tuple[K, pa.RecordBatch]]:
     """Join consecutive parts that have the same key."""
     for key, group in groupby(parts, itemgetter(0)):
         batches = [batch for _, batch in group]

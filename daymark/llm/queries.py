@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.llm.embedding_duplicates import embedding_duplicate_groups
 from daymark.llm.language import identify_languages, train_language_model
+from daymark.llm.line_dedup import remove_repeated_lines
+from daymark.llm.near_duplicates import near_duplicate_groups
+from daymark.llm.neighbours import nearest_neighbours
 from daymark.llm.packing import pack_documents
 from daymark.llm.secret_scan import FIXED_PATTERNS, find_secrets, starter_grammar
 from daymark.llm.sentence_pieces import SentencePieces
@@ -46,6 +50,12 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its text without the lines that came before, exactly or nearly, and how many those were."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, sf_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines_removed")
+
+
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
     model = SentencePieces(spark, tokenizer_path(PIECE_MODEL))
@@ -64,6 +74,22 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def neighbour_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding: the 20 others found to have the largest inner product with it."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its group of texts that share 85% of their three-word shingles, and whether it is the one kept."""
+    return near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.85)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per embedding: how many others of its label have a cosine of 0.93 with it, and the group that those form."""
+    return embedding_duplicate_groups(read_corpus_table(spark, sf_dir, "embeddings"), 0.93, scope_column="label")
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its predicted language. A quarter of the documents is held out of training, to measure it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -1,0 +1,50 @@
+"""Intermediate tables in the session's shared folder, where they cut lineage and outlive any executor."""
+
+from __future__ import annotations
+
+from itertools import count
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daymark.session import fresh_folder
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing reads the shuffles behind a written table again, so their disk space is freed at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a new folder, which stays, and read them from there."""
+    return _write(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """A new folder for the tables that one ``with`` block needs. It is removed when the block ends.
+
+    Unlike a checkpoint, a written table tells the planner its true size and lets it read single columns.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._folder, self._numbers = spark, fresh_folder(spark, purpose), count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, for the rest of the block."""
+        return _write(rows, f"{self._folder}/{next(self._numbers)}")
