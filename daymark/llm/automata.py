@@ -1,7 +1,7 @@
 """Learn probabilistic automata from example strings by state merging (ALERGIA; Carrasco and Oncina, 1994).
 
-A state counts every character by itself, which is how fixed prefixes are learned. It moves on by the character's
-class, so that random parts do not scatter the examples over more branches than statistics can judge.
+A state counts every character by itself, which is how prefixes and alphabets are learned. All letters and digits
+lead on to the same state, so that random parts do not scatter the examples over more branches than can be judged.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ import numpy as np
 from daymark.llm.batches import offsets_of
 
 _END = 0
-_CLASS_OF = bytes.maketrans(
-    (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
-)
+_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
+_CLASS_OF = bytes.maketrans(_ALPHANUMERIC, b"a" * len(_ALPHANUMERIC))
 
 
 class _State:
@@ -26,11 +25,14 @@ class _State:
     def __init__(self) -> None:
         self.seen = bytearray()
         self.children: dict[int, _State] = {}
+        self._counted, self._shares = 0, None
 
     def shares(self) -> np.ndarray:
-        """The frequency of each character in one row, and of each class in another."""
-        rows = self.seen, self.seen.translate(_CLASS_OF)
-        return np.array([np.bincount(np.array(row), minlength=256) for row in rows]) / len(self.seen)
+        """The frequency of each character."""
+        if self._counted != len(self.seen):
+            self._counted = len(self.seen)
+            self._shares = np.bincount(np.array(self.seen), minlength=256) / self._counted
+        return self._shares
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -55,7 +57,7 @@ def _compatible(kept: _State, candidate: _State, significance: float) -> bool:
         if bound < 1:
             if np.abs(one.shares() - other.shares()).max() > bound:
                 return False
-            pairs += [(one.children[symbol], child) for symbol, child in other.children.items() if symbol in one.children]
+            pairs += [(one.children[both], other.children[both]) for both in one.children.keys() & other.children]
     return True
 
 
@@ -82,20 +84,28 @@ def _merge_states(root: _State, significance: float) -> list[_State]:
     return kept
 
 
+def _smoothed_odds(counts: np.ndarray) -> np.ndarray:
+    """Each state's odds, drawn towards those of all states as far as best predicts a character that is left out."""
+    anywhere, weights = counts.sum(axis=0) + 0.1, np.logspace(0, 4, 9)[:, None, None]
+    smoothed = counts + weights * anywhere / anywhere.sum()
+    totals = smoothed.sum(axis=2, keepdims=True)
+    left_out = (counts * np.log((smoothed - (counts > 0)) / (totals - 1))).sum(axis=2)
+    return (smoothed / totals)[left_out.argmax(axis=0), np.arange(len(counts))]
+
+
 class Automata:
-    """One automaton per named format, in one table. State 0 is where a string ends up that leaves its format."""
+    """One automaton per named format, in one table.
+
+    A character that a state has no move for leaves it where it is, so it costs a string much, but only once.
+    """
 
     def __init__(self, examples: Mapping[str, Sequence[str]], significance: float = 0.01) -> None:
-        self.formats = list(examples)
-        self.sizes = []
-        moves, odds = [np.zeros(256, np.int32)], [np.full(256, 1 / 256)]
+        self.formats, self.sizes, moves, odds = list(examples), [], [], []
         for name in self.formats:
             states = _merge_states(_prefix_tree(examples[name]), significance)
             number = {state: len(moves) + index for index, state in enumerate(states)}
-            counts = np.array([state.shares()[0] * len(state.seen) for state in states])
-            anywhere = counts.sum(axis=0) + 0.1
-            odds += list((counts + anywhere / anywhere.sum()) / (counts.sum(axis=1, keepdims=True) + 1))
-            moves += [[number.get(state.children.get(symbol), 0) for symbol in _CLASS_OF] for state in states]
+            odds += list(_smoothed_odds(np.array([state.shares() * len(state.seen) for state in states]).round()))
+            moves += [[number[state.children.get(symbol, state)] for symbol in _CLASS_OF] for state in states]
             self.sizes.append(len(states))
         self._moves, self._log_odds = np.array(moves, np.int32), np.log(odds)
 
@@ -104,7 +114,7 @@ class Automata:
         encoded = [candidate.encode() + bytes([_END]) for candidate in candidates]
         data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(entry) for entry in encoded])
         totals, rows, step = np.zeros((len(encoded), len(self.formats))), np.arange(len(encoded)), 0
-        states = np.tile(1 + offsets_of(self.sizes)[:-1], (len(encoded), 1))
+        states = np.tile(offsets_of(self.sizes)[:-1], (len(encoded), 1))
         while len(rows):
             characters = data[offsets[rows] + step, None]
             totals[rows] += self._log_odds[states, characters]

@@ -49,7 +49,8 @@ def starter_credentials(per_format: int = 200) -> list[tuple[str, str, bool]]:
         return ".".join([*(part.decode().rstrip("=") for part in encoded), draw(_ALPHANUMERIC + "-_", 43)])
 
     def mixed_name() -> str:
-        parts = [rng.choice([word, word.title(), word.upper(), draw(string.digits, 1, 2, 4, 8)]) for word in words()]
+        spellings = [(word, word.title(), word.upper(), draw(string.digits, 1, 2, 4, 8)) for word in words()]
+        parts = [rng.choices(options, weights=(4, 2, 1, 1))[0] for options in spellings]
         return "".join(part + rng.choice("-_./+") for part in parts)[:-1]
 
     secrets = {
@@ -71,7 +72,10 @@ def starter_credentials(per_format: int = 200) -> list[tuple[str, str, bool]]:
         "capitals": lambda: draw(string.ascii_uppercase, *range(4, 40)),
         "number": lambda: rng.choice(["", ".", "-"]).join(draw(string.digits, *range(1, 9)) for _ in words()),
         "camel_case": lambda: rng.choice(["", "get", "is"]) + "".join(map(str.title, words())),
-        "joined_words": lambda: rng.choice([str.lower, str.upper])(rng.choice("-_./").join(words())),
+        "joined_words": lambda: rng.choice("-_./").join(words()),
+        "constant": lambda: rng.choice("-_./").join(words()).upper(),
+        "path": lambda: "/" + "".join(word + rng.choice("///-_.") for word in words()) + words()[0],
+        "ruler": lambda: draw(rng.choice(["_", "/", "+-", "_-.", "_-./+="]), *range(4, 40)),
         "mixed_name": mixed_name,
         "uuid": lambda: rng.choice([str.lower, str.upper])(str(uuid.UUID(bytes=rng.randbytes(16), version=4))),
     }
