@@ -59,11 +59,8 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
     model = SentencePieces(spark, tokenizer_path(PIECE_MODEL))
-    decoded = model.decode(model.encode(read_corpus_table(spark, sf_dir, "documents")), text_column="decoded")
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select(
-        "doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"), round_trip.alias("round_trip")
-    )
+    encoded = model.encode_checked(read_corpus_table(spark, sf_dir, "documents"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"), "round_trip")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

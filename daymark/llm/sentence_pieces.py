@@ -196,6 +196,18 @@ class SentencePieces:
         encode = portion_udf(lambda texts: codec().encode(texts), "array<int>")
         return documents.withColumn(ids_column, encode(text_or_empty(text_column)))
 
+    def encode_checked(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
+        """Add ``piece_ids``, and as ``round_trip`` whether they decode to the text. One Python worker does both."""
+        codec = self._codec
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = codec().encode(texts)
+            return pa.StructArray.from_arrays([ids, pc.equal(codec().decode(ids), texts)], ["ids", "same"])
+
+        both = portion_udf(there_and_back, "struct<ids: array<int>, same: boolean>")(text_or_empty(text_column))
+        encoded = documents.withColumn("piece_ids", both)
+        return encoded.withColumns({"piece_ids": F.col("piece_ids.ids"), "round_trip": F.col("piece_ids.same")})
+
     def decode(self, rows: DataFrame, ids_column: str = "piece_ids", text_column: str = "text") -> DataFrame:
         """Add the text of each list of ids. It is the text that was encoded, except that "▁" has become a space.
 
