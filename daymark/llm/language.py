@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm.batches import portion_udf, text_or_empty, to_bytes
 from daymark.llm.byte_network import ByteNetwork, NetworkSettings
-from daymark.operators.skew import first_per
+from daymark.operators.skew import first_per, join_lookup
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -53,9 +53,12 @@ def train_language_model(
         F.xxhash64(id_column).alias("lot"),
         text_or_empty(text_column).alias("text"),
         F.col(language_column).cast("string").alias("language"),
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
+    )
+    # About twice the documents needed pass this filter, however many tasks read a language.
+    sized = join_lookup(rows, rows.groupBy("language").count(), ["language"], spread_by=["lot"])
+    drawn = sized.where((F.pmod("lot", "count") < 2 * per_language) & F.col("text").rlike(_LETTER))
     start = F.pmod("lot", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = rows.withColumn("text", F.substring("text", start, excerpt_chars))
+    excerpts = drawn.withColumn("text", F.substring("text", start, excerpt_chars))
     chosen = first_per(excerpts, ["language"], ["lot", "text"], per_language)
     sample = chosen.orderBy("position", "language").limit(max_documents).toArrow()
     languages, classes = np.unique(sample["language"].to_numpy(), return_inverse=True)
