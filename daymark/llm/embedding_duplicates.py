@@ -119,7 +119,8 @@ def embedding_duplicate_groups(
 
     if not count:
         return report(rows.withColumns({"component": F.col("id"), "n_links": F.lit(0)}))
-    matcher = _Matcher(fit_coder(sample_vectors(rows.where(usable), sample_size)[1], count, threshold, recall), threshold)
+    _, sample = sample_vectors(rows.where(usable), count, sample_size)
+    matcher = _Matcher(fit_coder(sample, count, threshold, recall), threshold)
     digest = F.struct(*[F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")])
     with Scratch(embeddings.sparkSession, "codes") as scratch:
         copies = rows.where(usable).groupBy("scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

@@ -69,12 +69,13 @@ def nearest_neighbours(
     rows, asked = (table.select(id_and_vector(id_column, vector_column)) for table in (embeddings, queries))
     dimension, indexed = commonest_dimension(rows)
     rows, asked = rows.where(is_usable(dimension)), asked.where(is_usable(dimension))
-    counts = {"shard": -(-indexed // settings.shard_rows), "block": -(-asked.count() // settings.block_queries)}
+    n_asked = asked.count()
+    counts = {"shard": -(-indexed // settings.shard_rows), "block": -(-n_asked // settings.block_queries)}
     if not all(counts.values()):
         return no_rows(embeddings.sparkSession, f"query_id bigint, rank int, `{id_column}` bigint, score double")
-    sample_ids, sample = sample_vectors(rows, settings.shard_rows)
+    sample_ids, sample = sample_vectors(rows, indexed, settings.shard_rows)
     pivots = choose_pivots(sample, settings.pivots)
-    probe_ids, probes = sample_vectors(asked, settings.probe_queries)
+    probe_ids, probes = sample_vectors(asked, n_asked, settings.probe_queries)
     trial = InvertedFiles(sample_ids, sample, nearest_pivots(sample, pivots, settings.depth), len(pivots))
     share = trial.share_for_recall(
         probe_ids, probes, nearest_pivots(probes, pivots, settings.depth), count, settings.recall

@@ -27,9 +27,12 @@ def commonest_dimension(rows: DataFrame) -> tuple[int, int]:
     return tuple(lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0))
 
 
-def sample_vectors(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of the ``size`` usable rows with the least hash. There must be one at least."""
-    sample = rows.select("id", "vector").orderBy(F.xxhash64("id", "vector")).limit(size).toArrow()
+def sample_vectors(rows: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of at most ``size`` of the ``count`` usable rows, chosen by hash. There must be one at least."""
+    rows, lot = rows.select("id", "vector"), F.xxhash64("id", "vector")
+    sample = rows.where(F.pmod(lot, F.lit(count)) < 2 * size).orderBy(lot).limit(size).toArrow()
+    # Only a table that repeats a few rows very often can have none in the draw.
+    sample = sample or rows.distinct().orderBy(lot).limit(size).toArrow()
     return sample["id"].to_numpy(), to_matrix(sample["vector"].combine_chunks(), np.float64)
 
 
