@@ -1,4 +1,8 @@
-"""Average-linkage clustering of outlier day sets, on as many of them as fit in one task."""
+"""Average linkage of outlier day sets, on one block of rows of a job's similarity matrix.
+
+Merging two clusters never makes the result more similar to a third than the closer of them was. Two clusters that
+are each other's nearest can therefore merge at once, whatever happens elsewhere (Dhulipala et al., "TeraHAC", 2023).
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,25 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
+# Similarities this close are equal; sums of the same terms in another order differ by far less.
+_TIE = 1e-12
+
+BLOCK_RESULT = """job_idx bigint, target int, cluster bigint, owner bigint, merged_into bigint, weight bigint,
+    height double, nearest bigint, similarity double, sums binary"""
+
 
 def _flags(day_sets: Sequence[np.ndarray], days: np.ndarray) -> np.ndarray:
     flags = np.zeros((len(day_sets), len(days)), dtype=np.float32)
-    for row, day_set in zip(flags, day_sets):
-        row[np.searchsorted(days, day_set)] = 1
+    rows = np.repeat(np.arange(len(day_sets)), [len(day_set) for day_set in day_sets])
+    marked = np.concatenate(day_sets)
+    wanted = np.isin(marked, days)
+    flags[rows[wanted], np.searchsorted(days, marked[wanted])] = 1
     return flags
 
 
-def _similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray], job_days: int) -> np.ndarray:
+def _correlations(left: Sequence[np.ndarray], right: Sequence[np.ndarray], job_days: int) -> np.ndarray:
     """The absolute correlation between the outlier flags of every left and every right day set."""
-    days = np.unique(np.concatenate([*left, *right]))
+    days = np.unique(np.concatenate(left))
     a, b = (np.array([len(day_set) for day_set in side], dtype=float) for side in (left, right))
     similarity = (_flags(left, days) @ _flags(right, days).T).astype(float)
     # Shared days become correlations row by row, so that no second matrix is needed.
@@ -26,69 +38,61 @@ def _similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray], job_d
     return similarity
 
 
-def _link(similarity: np.ndarray, weights: np.ndarray, target: int) -> np.ndarray:
-    """Merge the most similar clusters until ``target`` remain; returns each item's lowest fellow member.
+def _sums(block: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
+    """The summed similarities of the block's clusters to all current ones.
 
-    A merge never raises a cluster's best similarity, so the one remembered is an upper bound that is only
-    checked when it comes first (Müllner, 2011).
+    They are computed from day sets only once. Later, the stored columns of clusters that have merged are added up.
     """
-    np.fill_diagonal(similarity, -np.inf)
-    weights, owner, bound = weights.astype(float), np.arange(len(weights)), similarity.max(axis=1)
-    for _ in range(len(weights) - target):
-        while similarity[first := bound.argmax()].max() < bound[first]:
-            bound[first] = similarity[first].max()
-        keep, gone = sorted((first, similarity[first].argmax()))
-        merged = np.average(similarity[[keep, gone]], axis=0, weights=weights[[keep, gone]])
-        similarity[keep] = similarity[:, keep] = merged
-        similarity[gone] = similarity[:, gone] = bound[gone] = -np.inf
-        weights[keep] += weights[gone]
-        owner[owner == gone] = keep
-    return owner
-
-
-def link_atoms(atoms: pd.DataFrame) -> pd.DataFrame:
-    """Cluster one job's atoms, each a set of ``days`` shared by ``weight`` series, into ``target`` clusters."""
-    atoms = atoms.sort_values("atom")
-    day_sets = list(atoms["days"])
-    similarity = _similarities(day_sets, day_sets, atoms["job_days"].iat[0])
-    owner = _link(similarity, atoms["weight"].to_numpy(), atoms["target"].iat[0])
-    return atoms[["job_idx", "atom"]].assign(cluster=atoms["atom"].to_numpy()[owner])
-
-
-def link_clusters(clusters: pd.DataFrame) -> pd.DataFrame:
-    """Finish one job from each ``cluster``'s mean ``similarities`` to all others, which are in cluster order."""
-    clusters = clusters.sort_values("cluster")
-    similarity = np.empty((len(clusters), len(clusters)))
-    for own, to_others in enumerate(clusters["similarities"]):
-        similarity[own] = np.insert(to_others, own, 0)
-    owner = _link(similarity, clusters["weight"].to_numpy(), clusters["target"].iat[0])
-    return clusters[["job_idx", "cluster"]].assign(merged=clusters["cluster"].to_numpy()[owner])
-
-
-def _tile_links(tile: dict, nearest_only: bool) -> pd.DataFrame:
-    left, right = tile["left"], tile["right"]
-    totals = _similarities(left["days"], right["days"], tile["job_days"]) * np.outer(left["weight"], right["weight"])
-    (rows, row_starts), (columns, column_starts) = (np.unique(s["cluster"], return_index=True) for s in (left, right))
-    totals = np.add.reduceat(np.add.reduceat(totals, row_starts, axis=0), column_starts, axis=1)
-    wanted = rows[:, None] < columns
-    if nearest_only:
-        sizes = np.outer(np.add.reduceat(left["weight"], row_starts), np.add.reduceat(right["weight"], column_starts))
-        # Equal means are parted at random, or all of them would pick the same neighbour and few could merge.
-        means = np.where(wanted, totals / sizes, -1) + 1e-13 * np.random.default_rng(0).random(totals.shape)
-        inner = means[1:-1, 1:-1]
-        wanted[1:-1, 1:-1] &= (inner == inner.max(axis=0, initial=0)) | (inner == inner.max(axis=1, initial=0)[:, None])
-    row, column = np.nonzero(wanted)
-    return pd.DataFrame(
-        {"job_idx": tile["job_idx"], "low": rows[row], "high": columns[column], "total": totals[wanted]}
-    )
+    if block["sums"].iat[0] is None:
+        own = columns.set_index("cluster")["days"][block["cluster"]]
+        correlations = _correlations(list(own), list(columns["days"]), columns["job_days"].iat[0])
+        return correlations * np.outer(block["weight"], columns["weight"])
+    _, owners = np.unique(columns["owner"], return_inverse=True)
+    return np.array([np.bincount(owners, np.frombuffer(stored)) for stored in block["sums"]])
 
 
-def tile_links(batches, nearest_only: bool):
-    """Summed similarities between the clusters of two blocks of atoms, each ordered by cluster.
+def link_block(block: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+    """Make every merge inside a block that average linkage is bound to make. Of equal pairs, the lowest goes first.
 
-    With ``nearest_only``, a cluster that lies wholly in its block reports just its nearest such neighbour.
-    The first and last cluster of a block may continue in the next, so all their sums are reported.
+    ``columns`` lists the job's clusters of the pass before, each with the ``owner`` that it is now part of. Every
+    cluster of the block gives one row. If it was ``merged_into`` a lower one, ``weight`` and ``height`` are the size
+    and the similarity of that merge. If not, the row has its new ``sums`` and its ``nearest`` neighbour.
     """
-    for batch in batches:
-        for tile in batch.to_dict("records"):
-            yield _tile_links(tile, nearest_only)
+    block, columns = block.sort_values("cluster"), columns.sort_values("cluster")
+    current, ids = columns[columns["cluster"] == columns["owner"]], block["cluster"].to_numpy()
+    sums, weights = _sums(block, columns), current["weight"].to_numpy(float)
+    own, rows = np.searchsorted(current["cluster"], ids), np.arange(len(block))
+    owners, parents, heights = rows.copy(), rows.copy(), block["height"].to_numpy().copy()
+    sums[rows, own] = -np.inf
+
+    def means(row: int) -> np.ndarray:
+        return sums[row] / weights / weights[own[row]]
+
+    # A merge never raises a cluster's best similarity, so the one remembered is only checked when it comes first.
+    bounds = np.array([means(row)[own].max() for row in rows])
+    while bounds[first := bounds.argmax()] > -np.inf:
+        best = (to_block := means(first)[own])[second := to_block.argmax()]
+        if best < bounds[first]:
+            bounds[first] = best
+        elif best + _TIE < max(means(first).max(), means(second).max()):
+            bounds[first] = -np.inf
+        else:
+            keep, gone = sorted((first, second))
+            sums[keep] += sums[gone]
+            sums[:, own[keep]] += sums[:, own[gone]]
+            sums[gone] = sums[:, own[gone]] = -np.inf
+            weights[own[[keep, gone]]] = weights[own[[keep, gone]]].sum()
+            heights[[keep, gone]] = min(best, *heights[[keep, gone]])
+            bounds[keep], bounds[gone], parents[gone], owners[owners == gone] = best, -np.inf, keep, keep
+
+    nearest = np.array([means(row).argmax() for row in rows])
+    similarity = sums[rows, nearest] / weights[nearest] / weights[own]
+    return block[["job_idx", "target", "cluster"]].assign(
+        owner=ids[owners],
+        merged_into=ids[parents],
+        weight=weights[own].astype(np.int64),
+        height=heights,
+        nearest=current["cluster"].to_numpy()[nearest],
+        similarity=similarity,
+        sums=[row.clip(min=0).tobytes() if best > -np.inf else None for row, best in zip(sums, similarity)],
+    )

@@ -3,23 +3,27 @@
 Two facts keep this from comparing all series. Those with the same outlier days merge first, so they enter as
 one weighted atom. Those without outliers are at the greatest distance from everything, so they merge last: a
 job with enough of them to fill all clusters but one needs no distances at all, which is the usual case for a
-large job. What remains is linked by one task per job or, beyond a size limit, by the whole cluster.
+large job.
+
+What remains is linked in passes. A job's matrix of summed similarities is stored by rows, which are dealt into
+blocks of bounded size. Each block makes the merges that it can prove, and the next pass adds up the merged columns.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.models.linkage import link_atoms, link_clusters, tile_links
+from daymark.models.linkage import BLOCK_RESULT, link_block
 from daymark.operators.skew import first_per, greatest_per, join_lookup, number_rows
+from daymark.scratch import Scratch
 from daymark.session import materialize, shuffle_partitions
 
 MAX_CLUSTERS = 5
-# One task links at most this many clusters, in a matrix of about 500 MB.
-TASK_LIMIT = 8000
+# A task holds about this many cells of a matrix, 64 MB.
+BLOCK_CELLS = 8_000_000
 
 _CLUSTER = ["job_idx", "cluster"]
 
@@ -48,95 +52,72 @@ def _job_plans(series: DataFrame, max_clusters: int) -> DataFrame:
     )
 
 
-def _cluster_links(atoms: DataFrame, block_size: int, nearest_only: bool) -> DataFrame:
-    """Mean similarities from each ``cluster`` to ``other`` ones, computed a pair of blocks at a time."""
-    members = F.sort_array(F.collect_list(F.struct("rank", "cluster", "weight", "days")))
-    content = F.struct(*[members[name].alias(name) for name in ("cluster", "weight", "days")])
-    blocks = (
-        number_rows(atoms, ["job_idx"], ["cluster", "atom"], "rank")
-        .groupBy("job_idx", "job_days", F.floor((F.col("rank") - 1) / block_size).alias("block"))
-        .agg(content.alias("left"))
-    )
-    later = blocks.select(
-        "job_idx", F.col("left").alias("right"), F.explode(F.sequence(F.lit(0), "block")).alias("block")
-    )
-    totals = (
-        blocks.join(later, ["job_idx", "block"])
-        .repartition(shuffle_partitions(atoms.sparkSession), "job_idx", "block", "right")
-        .mapInPandas(partial(tile_links, nearest_only=nearest_only), "job_idx long, low long, high long, total double")
-        .groupBy("job_idx", "low", "high")
-        .agg(F.sum(F.col("total").cast("decimal(38, 15)")).cast("double").alias("total"))
-    )
-    ends = [F.struct(F.col(a).alias("cluster"), F.col(b).alias("other")) for a, b in (("low", "high"), ("high", "low"))]
-    sizes = atoms.groupBy(*_CLUSTER, "target").agg(F.sum("weight").alias("weight"))
-    other_sizes = sizes.select("job_idx", F.col("cluster").alias("other"), F.col("weight").alias("other_weight"))
-    links = join_lookup(totals.select("*", F.inline(F.array(*ends))), sizes, _CLUSTER, ["other"], salts=4)
-    links = join_lookup(links, other_sizes, ["job_idx", "other"], ["cluster"], salts=4)
-    return links.withColumn("similarity", F.col("total") / (F.col("weight").cast("double") * F.col("other_weight")))
+def _link_in_blocks(rows: DataFrame, ranks: DataFrame, columns: DataFrame, block_cells: int) -> DataFrame:
+    """One pass over the ``rows`` of all matrices, which fill their blocks in the order of their ``rank``."""
+    count = F.count("*")
+    block_rows = 2 * F.ceil(block_cells / (2 * count))
+    layout = ranks.groupBy("job_idx").agg(block_rows.alias("block_rows"), F.ceil(count / block_rows).alias("blocks"))
+    placed = join_lookup(ranks, layout, ["job_idx"], ["cluster"], salts=4)
+    placed = placed.select(*_CLUSTER, F.floor((F.col("rank") - 1) / F.col("block_rows")).alias("block"))
+    blocks = layout.select("job_idx", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    sides = rows.join(placed, _CLUSTER), join_lookup(columns, blocks, ["job_idx"], ["cluster"], salts=4)
+    tasks, key = shuffle_partitions(rows.sparkSession), ["job_idx", "block"]
+    # Both sides stem from the same rows, so their columns are named anew for Spark to tell them apart.
+    by_block, its_columns = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in sides)
+    linked = by_block.cogroup(its_columns).applyInPandas(link_block, BLOCK_RESULT)
+    return linked.withColumn("remains", F.col("sums").isNotNull())
 
 
-def _mutual_neighbours(links: DataFrame, max_clusters: int) -> DataFrame:
-    """Merges of clusters that are each other's nearest, which average linkage makes sooner or later anyway.
+def _closest_first(outcome: DataFrame) -> DataFrame:
+    """Rank the remaining clusters by their strongest link, so that those about to merge share a block.
 
-    They can be made at once (Sumengen et al., 2021), unless they are among the last few, which the cut undoes.
-    Those can only involve the loneliest clusters, two for each, so these wait.
+    Both ends of a job's strongest link come first. A pass thus either merges something, or leaves links that are
+    up to date, so that the next one does.
     """
-    order = ["similarity", "draw", "low", "high"]
-    nearest = greatest_per(links.withColumn("draw", F.xxhash64("low", "high")), _CLUSTER, order)
-    loneliest = first_per(nearest, ["job_idx"], [*order, "cluster"], 2 * (max_clusters - 1))
-    return (
-        nearest.join(loneliest, _CLUSTER, "left_anti")
-        .groupBy("job_idx", F.col("high").alias("cluster"), F.col("low").alias("merged"))
-        .count()
-        .where(F.col("count") == 2)
-        .drop("count")
-    )
-
-
-def _apply_merges(atoms: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = join_lookup(atoms, merges, _CLUSTER, spread_by=["atom"], how="left", salts=4)
-    return merged.withColumn("cluster", F.coalesce("merged", "cluster")).drop("merged")
-
-
-def _split_by_size(atoms: DataFrame, task_limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The atoms of jobs with at most ``task_limit`` clusters, and those of the other jobs if there are any."""
-    leaders = atoms.where(F.col("atom") == F.col("cluster"))
-    large = leaders.groupBy("job_idx").count().where(F.col("count") > task_limit).select("job_idx")
-    if large.isEmpty():
-        return atoms, None
-    return tuple(join_lookup(atoms, large, ["job_idx"], ["atom"], how) for how in ("left_anti", "left_semi"))
-
-
-def _link(atoms: DataFrame, max_clusters: int, task_limit: int) -> DataFrame:
-    """Each atom's final ``cluster``, named by its lowest atom. No task sees more than ``task_limit`` clusters."""
-    small, large = _split_by_size(atoms.withColumn("cluster", F.col("atom")), task_limit)
-    linked = small.groupBy("job_idx").applyInPandas(link_atoms, "job_idx long, atom long, cluster long")
-    if large is None:
-        return linked
-    reduced, block_size = large, task_limit // 2
-    while large is not None:
-        merges = _mutual_neighbours(_cluster_links(large, block_size, nearest_only=True), max_clusters)
-        reduced = materialize(_apply_merges(reduced, merges))
-        _, large = _split_by_size(reduced, task_limit)
-    merges = (
-        _cluster_links(reduced, block_size, nearest_only=False)
-        .groupBy(*_CLUSTER, "weight", "target")
-        .agg(F.sort_array(F.collect_list(F.struct("other", "similarity")))["similarity"].alias("similarities"))
-        .groupBy("job_idx")
-        .applyInPandas(link_clusters, "job_idx long, cluster long, merged long")
-    )
-    return linked.unionByName(_apply_merges(reduced, merges).select(*linked.columns))
+    owners = outcome.select("job_idx", F.col("cluster").alias("nearest"), F.col("owner").alias("other"))
+    links = join_lookup(outcome.where("remains"), owners, ["job_idx", "nearest"], ["cluster"], salts=4)
+    ends = F.sort_array(F.array("cluster", "other"))
+    both_ways = links.select("job_idx", "similarity", ends.alias("ends"), F.explode(ends).alias("cluster"))
+    strongest = greatest_per(both_ways, _CLUSTER, ["similarity", "ends"])
+    return number_rows(strongest, ["job_idx"], [F.desc("similarity"), F.desc("ends"), "cluster"], "rank")
+
+
+def _all_merges(atoms: DataFrame, block_cells: int, scratch: Scratch) -> DataFrame:
+    """Every merge on the way to one cluster per job: the ``cluster``, what it was ``merged_into``, and how closely."""
+    atoms = atoms.withColumnRenamed("atom", "cluster")
+    rows = atoms.withColumns({"height": F.lit(1.0), "sums": F.lit(None).cast("binary")})
+    columns = atoms.withColumn("owner", F.col("cluster"))
+    ranks, merges = number_rows(atoms.select(*_CLUSTER, "days"), ["job_idx"], ["days", "cluster"], "rank"), []
+    while True:
+        stored = rows.select(*_CLUSTER, "target", "weight", "height", "sums")
+        rows = scratch.keep(_link_in_blocks(stored, ranks, columns, block_cells))
+        outcome = rows.drop("sums")
+        merges.append(outcome.where(F.col("merged_into") != F.col("cluster")))
+        if outcome.where("remains").isEmpty():
+            return reduce(DataFrame.unionByName, merges)
+        ranks, columns = _closest_first(outcome), outcome.select(*_CLUSTER, "owner", "weight")
+
+
+def _cut(merges: DataFrame, max_clusters: int, scratch: Scratch) -> DataFrame:
+    """The ``cluster`` of each merged ``atom`` once a job's weakest merges are undone to leave ``target`` clusters."""
+    weakest = first_per(merges, ["job_idx"], ["height", F.desc("weight"), "cluster"], max_clusters)
+    kept = merges.join(weakest.where(F.col("position") < F.col("target")), _CLUSTER, "left_anti")
+    placed = kept.select("job_idx", F.col("cluster").alias("atom"), F.col("merged_into").alias("cluster"))
+    while True:
+        onward = placed.select("job_idx", F.col("atom").alias("cluster"), F.col("cluster").alias("onward"))
+        placed = scratch.keep(placed.join(onward, _CLUSTER, "left"))
+        if placed.dropna(subset="onward").isEmpty():
+            return placed.drop("onward")
+        placed = placed.select("job_idx", "atom", F.coalesce("onward", "cluster").alias("cluster"))
 
 
 def cluster_by_outliers(
-    day_sets: DataFrame, job_days: DataFrame, max_clusters: int = MAX_CLUSTERS, task_limit: int = TASK_LIMIT
+    day_sets: DataFrame, job_days: DataFrame, max_clusters: int = MAX_CLUSTERS, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
     """Split each job's n series into min(``max_clusters``, n / 2) clusters, each named by its lowest series.
 
     Jobs with a single series or without any outlier are skipped.
     """
-    if task_limit < 2 * max_clusters:
-        raise ValueError("task_limit must be at least twice max_clusters")
     series = materialize(day_sets)
     days, has_outliers = F.col("days"), F.size("days") > 0
     group = F.struct(
@@ -146,16 +127,14 @@ def cluster_by_outliers(
     )
     plans = _job_plans(series, max_clusters).join(job_days, "job_idx")
     members = materialize(join_lookup(series, plans, ["job_idx"], ["metric_id"]).withColumn("group", group))
-    atoms = members.groupBy("job_idx", "job_days", "target", "group").agg(
-        F.min("metric_id").alias("atom"), F.count("*").alias("weight")
-    )
+    lowest_and_count = F.min("metric_id").alias("atom"), F.count("*").alias("weight")
+    atoms = materialize(members.groupBy("job_idx", "job_days", "target", "group").agg(*lowest_and_count))
 
     undecided = atoms.withColumn("days", F.col("group.days")).where(days.isNotNull()).drop("group")
-    placed = materialize(
-        atoms.join(_link(undecided, max_clusters, task_limit), ["job_idx", "atom"], "left").select(
-            "job_idx", "group", "weight", F.coalesce("cluster", "atom").alias("cluster")
-        )
-    )
+    with Scratch(day_sets.sparkSession, "linkage") as scratch:
+        merged = _cut(_all_merges(undecided, block_cells, scratch), max_clusters, scratch)
+        placed = atoms.join(merged, ["job_idx", "atom"], "left").withColumn("cluster", F.coalesce("cluster", "atom"))
+        placed = materialize(placed.select("job_idx", "group", "weight", "cluster"))
     sizes = placed.groupBy(*_CLUSTER).agg(F.sum("weight").alias("cluster_size"))
     sized = join_lookup(placed, sizes, _CLUSTER, ["group"], salts=4)
     return join_lookup(members, sized, ["job_idx", "group"], ["metric_id"], salts=4).select(

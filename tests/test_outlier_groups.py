@@ -63,15 +63,15 @@ def _assert_average_linkage(sets, labels):
         clusters[a] += clusters.pop(b)
 
 
-@pytest.mark.parametrize("task_limit", [2000, 16])
-def test_clusters_are_those_of_average_linkage(spark, task_limit):
-    """The small limit sends the first two jobs the way of those too large for one task."""
+@pytest.mark.parametrize("block_cells", [4_000_000, 256])
+def test_clusters_are_those_of_average_linkage(spark, block_cells):
+    """With small blocks, the first two jobs take several blocks and passes."""
     jobs = {
         1: _day_sets(50, 3), 2: _day_sets(36, 4, quiet=2), 3: _day_sets(40, 5, quiet=9), 4: _day_sets(7, 6, quiet=1)
     }
     jobs |= {5: [[1, 2]] * 12, 6: [[1], [], [2]], 7: [[]] * 11 + [[3]]}
     skipped = {8: [[1]], 9: [[], []]}
-    rows = cluster_by_outliers(*_inputs(spark, jobs | skipped), task_limit=task_limit).toPandas()
+    rows = cluster_by_outliers(*_inputs(spark, jobs | skipped), block_cells=block_cells).toPandas()
     assert set(rows["job_idx"]) == set(jobs)
     for job, part in rows.sort_values("metric_id").groupby("job_idx"):
         sets, labels = jobs[job], list(part["cluster_id"])
@@ -82,12 +82,12 @@ def test_clusters_are_those_of_average_linkage(spark, task_limit):
         _assert_average_linkage(sets, labels)
 
 
-def test_without_ties_a_job_too_large_for_one_task_gets_the_same_clusters(spark):
+def test_without_ties_the_size_of_blocks_does_not_change_the_clusters(spark):
     """Large sets of different sizes make equal distances, and with them any free choice, all but impossible."""
     random = np.random.default_rng(8)
     sets = [sorted(map(int, random.choice(5000, size, replace=False))) for size in range(200, 800, 2)]
     inputs = _inputs(spark, {1: sets}, job_days=5000)
-    assert tuples(cluster_by_outliers(*inputs, task_limit=120)) == tuples(cluster_by_outliers(*inputs))
+    assert tuples(cluster_by_outliers(*inputs, block_cells=120**2)) == tuples(cluster_by_outliers(*inputs))
 
 
 def test_clusters_count_the_outlier_days_of_real_series(result_of):
