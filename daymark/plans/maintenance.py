@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from daymark.clock import DAY
 from daymark.frames import single_row
 from daymark.functions.calendar import utc_day
 from daymark.operators import deletion
+from daymark.operators.skew import join_lookup
 from daymark.operators.store import STORE_SERIES
 from daymark.plans.context import CLEANED_STORE, JobContext, JobResult
 from daymark.session import materialize
@@ -108,16 +110,35 @@ def _day_inventory(spark: SparkSession, folder: str, location: str) -> DataFrame
     )
 
 
+def _samples_not_in(samples: DataFrame, stored: DataFrame) -> DataFrame:
+    """The samples that ``stored`` lacks, repeats counted. Only days whose checksums differ are compared row by row."""
+    day, labels = utc_day(F.col("ts")), F.sort_array(F.map_entries("labels"))
+    samples, stored = (rows.withColumns({"labels": labels, "day": day}) for rows in (samples, stored))
+    checksum = F.sum(F.xxhash64(*samples.columns).cast("decimal(28, 0)"))
+    ours, theirs = (rows.groupBy("day").agg(F.count("*"), checksum) for rows in (samples, stored))
+    changed = materialize(ours.subtract(theirs).select("day"))
+    samples, stored = (join_lookup(rows, changed, ["day"], ["ts", "value"], "left_semi") for rows in (samples, stored))
+    return samples.exceptAll(stored).withColumn("labels", F.map_from_entries("labels")).drop("day")
+
+
+def _store_new_samples(context: JobContext, live: DayFolders, archive: DayFolders | None) -> None:
+    """Each day's new samples arrive in one rename, so a run that stopped midway is finished by the next."""
+    day, samples = utc_day(F.col("ts")), context.table("store_samples")
+    if kept := [place.read(SCHEMAS["store_samples"]) for place in (live, archive) if place and place.days()]:
+        samples = _samples_not_in(samples, reduce(DataFrame.unionByName, kept))
+    draft = DayFolders(context.spark, live.files.draft_beside(live.root))
+    draft.append(samples.where(~day.isin(live.days(dropped=True))), day)
+    for new_day in draft.days():
+        draft.move_day(new_day, live)
+
+
 def retain_samples(context: JobContext, retention_days: int = 14, archive_folder: str | None = None) -> JobResult:
-    """Lay the store out in day folders, once, and retire the expired ones. The rows list every day kept.
+    """Add the store's new samples to their day folders, and retire the expired days. The rows list every day kept.
 
-    Without an archive folder expired days are dropped.
+    Without an archive folder expired days are dropped, and stay so.
     """
-    spark, files, live = context.spark, context.warehouse.files, f"{context.warehouse.root}/samples_by_day"
-    if not files.exists(live):
-        draft = DayFolders(spark, files.draft_beside(live))
-        draft.append(context.table("store_samples"), utc_day(F.col("ts")))
-        files.move(draft.root, live)
+    spark, live = context.spark, f"{context.warehouse.root}/samples_by_day"
+    _store_new_samples(context, DayFolders(spark, live), DayFolders(spark, archive_folder) if archive_folder else None)
     removed = expire_days(spark, live, context.now.astimezone(UTC).date(), retention_days, archive_folder)
     days = _day_inventory(spark, live, "live")
     if archive_folder:

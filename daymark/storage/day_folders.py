@@ -26,8 +26,8 @@ class DayFolders:
         """Where a day is or would be kept."""
         return f"{self.root}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
-    def days(self) -> list[date]:
-        """The days that have a folder and were not dropped, in order."""
+    def days(self, dropped: bool = False) -> list[date]:
+        """The days that have a folder and were not dropped, or else those that were, in order."""
         found = []
         for year in self.files.names(self.root):
             for month in self.files.names(f"{self.root}/{year}"):
@@ -37,7 +37,7 @@ class DayFolders:
                     except ValueError:
                         continue
                     folder = f"{self.root}/{year}/{month}/{name}"
-                    if folder == self.folder(day) and not self.files.exists(f"{folder}/{EXPIRED_MARKER}"):
+                    if folder == self.folder(day) and self.files.exists(f"{folder}/{EXPIRED_MARKER}") == dropped:
                         found.append(day)
         return found
 
@@ -63,5 +63,5 @@ class DayFolders:
         self.files.move(self.folder(day), f"{target}/late-{uuid.uuid4().hex}" if self.files.exists(target) else target)
 
     def drop_day(self, day: date) -> None:
-        """Hide a day from all readers. Its files stay, marked for the storage's own clean-up rules to remove."""
+        """Mark a day for the storage's own clean-up rules. ``read`` skips it, but other readers still see its files."""
         self.files.publish_text(f"{self.folder(day)}/{EXPIRED_MARKER}", "")

@@ -88,6 +88,17 @@ def test_retention_archives_old_days_and_leaves_the_rest_alone(spark, job_contex
     assert all(folder.exists() for folder in strangers)
 
 
+def test_retention_stores_what_the_table_has_gained_exactly_once(job_context, tmp_path):
+    archive, old, recent = str(tmp_path / "archive"), sample("03-01", a="1", b="2"), sample("03-10", float("nan"))
+    maintenance.retain_samples(job_context(store_samples=[old, recent]), archive_folder=archive)
+    job_context(store_samples=[sample("03-01", b="2", a="1"), recent, sample("03-18")])
+    for _ in range(2):
+        days = maintenance.retain_samples(job_context(), archive_folder=archive).rows
+        assert tuples(days, "day", "location", "samples") == [
+            (date(2026, 3, 1), "archive", 2), (date(2026, 3, 10), "live", 2), (date(2026, 3, 18), "live", 1),
+        ]
+
+
 def test_without_an_archive_old_days_are_dropped_from_view(spark, tmp_path):
     live = DayFolders(spark, str(tmp_path))
     live.append(frame(spark, "store_samples", [sample("03-03", 1), sample("03-04", 2)]), utc_day(F.col("ts")))
