@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from daymark.session import broadcast_limit, materialize, shuffle_partitions
 
@@ -59,10 +62,20 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     )
 
 
-def _fits_in_broadcast(rows: DataFrame) -> bool:
-    """Measures the rows. Catalyst's own guess comes from compressed files and can be far too low."""
-    limit = broadcast_limit(rows.sparkSession)
-    return limit > 0 and (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+def _bytes(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, StringType | BinaryType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+
+
+def _materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows and their bytes, counted as they are written. Catalyst's own guess can be far too low."""
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(reduce(add, map(_bytes, rows.schema))).alias("bytes")))
+    return stored, size.get["bytes"] or 0
 
 
 def join_lookup(
@@ -79,8 +92,8 @@ def join_lookup(
     are not shuffled at all. Beyond it, each key is split by the hash of ``spread_by``; adaptive execution splits
     any part that is still too large. ``how`` is inner or one of the left joins.
     """
-    lookup = materialize(lookup)
-    if _fits_in_broadcast(lookup):
+    lookup, size = _materialize_measured(lookup)
+    if size < broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -96,7 +96,7 @@ def submission_span(checked: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` accepted sample per series and business date, and how many there are.
 
     Samples are ordered by their own time and only then by arrival, so the order in which they are read
-    does not matter. This works on streams too.
+    does not matter.
     """
     sample = F.struct("timestamp_ms", *ARRIVAL, "value", "metric_ms")
     return (
@@ -106,11 +106,15 @@ def submission_span(checked: DataFrame) -> DataFrame:
     )
 
 
-def revisions(checked: DataFrame) -> DataFrame:
-    """The original and the current value per series and business date, and whether they differ."""
-    return submission_span(checked).select(
-        *SERIES_NAME,
-        "biz_date",
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """One ``first`` and ``last`` sample per series and business date, from several ``submission_span`` of each."""
+    return spans.groupBy(*SERIES_NAME, "biz_date").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def revisions(spans: DataFrame) -> DataFrame:
+    """Add to each span the original and the current value, their times, and whether they differ."""
+    return spans.select(
+        "*",
         F.col("first.value").alias("original_value"),
         F.col("last.value").alias("current_value"),
         F.timestamp_millis("first.timestamp_ms").alias("first_submitted"),

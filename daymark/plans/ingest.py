@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.operators import submissions as ops
-from daymark.operators.catalog import SERIES_NAME, highest
+from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.executions import run_status
 from daymark.operators.skew import number_rows
 from daymark.plans.context import JobContext, JobResult
@@ -47,16 +47,17 @@ DICTIONARY = Table(
     "ingested_series",
     "job string, metric_name string, labels string, first_seen_labels string, created_at timestamp, metric_id bigint",
 )
+SAMPLE = """struct<
+    timestamp_ms: bigint, request_id: bigint, series_pos: int, sample_pos: int, value: double, metric_ms: bigint>"""
 VALUES = Table(
     "ingested_values",
-    """metric_id bigint, biz_date date,
-    last struct<
-        timestamp_ms: bigint, request_id: bigint, series_pos: int, sample_pos: int, value: double, metric_ms: bigint>,
-    accepted_samples bigint, created_at timestamp, updated_at timestamp""",
+    f"""metric_id bigint, biz_date date, last {SAMPLE}, accepted_samples bigint, created_at timestamp,
+    updated_at timestamp""",
     key=("metric_id", "biz_date"),
     merge=_merge_values,
 )
 FORWARDED = text_table("forwarded_lines")
+_LAST_SERIES_ID = "last_ingested_series"
 
 
 def quarantine(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
@@ -68,8 +69,12 @@ def register_series(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """Add the accepted series that the dictionary lacks under the next ids, and return the entries of all of them."""
     known = warehouse.read_matching(DICTIONARY, ops.accepted(checked).select(*SERIES_NAME))
     unseen = number_rows(ops.first_sightings(checked).join(known, SERIES_NAME, "left_anti"), [], SERIES_NAME, "rank")
-    next_id = highest(warehouse.read(DICTIONARY), "metric_id") + F.col("rank")
-    return warehouse.append(DICTIONARY, unseen.withColumn("metric_id", next_id)).unionByName(known)
+    if (last_id := warehouse.mark(_LAST_SERIES_ID)) is None:
+        last_id = warehouse.read(DICTIONARY).agg(F.max("metric_id")).first()[0] or 0
+    with warehouse.transaction():
+        added = warehouse.append(DICTIONARY, unseen.withColumn("metric_id", F.col("rank") + last_id))
+        warehouse.set_mark(_LAST_SERIES_ID, last_id + unseen.count())
+    return added.unionByName(known)
 
 
 def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_days: int) -> DataFrame:

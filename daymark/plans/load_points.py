@@ -10,7 +10,7 @@ from daymark.operators.skew import greatest_per
 from daymark.plans.context import JobContext, JobResult
 from daymark.session import materialize
 from daymark.sources.range_responses import response_series, series_points
-from daymark.storage.facts import FactStore, overlay, within_span_of
+from daymark.storage.facts import FactStore, within_span_of
 
 
 def winning_points(responses: DataFrame, facts: FactStore) -> DataFrame:
@@ -40,8 +40,15 @@ def load_responses(context: JobContext, fold: bool = True) -> JobResult:
     if fold:
         facts.fold_changes()
 
-    held = before.where(within_span_of(written)).select(*POINT_KEY, F.lit("updated").alias("change"))
-    changes = written.join(held, POINT_KEY, "left").fillna("inserted", ["change"])
-    table = overlay(facts.points().withColumn("change", F.lit("kept")), changes).drop("response_id")
+    nearby, content = within_span_of(written), F.struct("metric_value", "run_id")
+    change = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    merged = (
+        before.where(nearby)
+        .select(*POINT_KEY, content.alias("old"))
+        .join(written.select(*POINT_KEY, content.alias("new")), POINT_KEY, "full")
+        .withColumn("current", F.coalesce("new", "old"))
+        .select(*POINT_KEY, "current.*", change.alias("change"))
+    )
+    table = merged.unionByName(before.where(~nearby).drop("response_id").withColumn("change", F.lit("kept")))
     counts = [F.count_if(F.col("change") == change).alias(change) for change in ("inserted", "updated")]
-    return JobResult(table, changes.agg(*counts))
+    return JobResult(table, merged.agg(*counts))

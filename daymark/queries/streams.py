@@ -42,7 +42,7 @@ def stream_ingest_write_requests(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_values(spark: SparkSession, folder: str) -> DataFrame:
     """Track values live, and return the original and the current one per series and business date."""
     warehouse = _replayed(spark, folder, "write_requests", submissions.track_revisions)
-    return warehouse.read(submissions.REVISIONS)
+    return warehouse.read(submissions.REVISIONS).drop("first", "last")
 
 
 def stream_late_data_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,19 @@ rewrites the months they touch, and no others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from calendar import monthrange
+from collections.abc import Collection, Sequence
 from datetime import date
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.clock import DAY, start_of
-from daymark.functions.calendar import utc_day
+from daymark.clock import start_of
+from daymark.functions.calendar import midnight, utc_day
 from daymark.operators.catalog import (
     POINT_KEY,
     SERIES_ID,
@@ -31,6 +36,8 @@ from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table, Warehouse
 
 JOB_BUCKETS = 8
+# Filters on time skip at most this many gaps, so that they stay small enough to plan.
+_MAX_GAPS = 32
 
 # ``response_id`` names the store answer that a point was loaded from, if any.
 _POINT_SCHEMA = f"{SCHEMAS['metric_points']}, response_id bigint"
@@ -44,19 +51,30 @@ def _month() -> Column:
     return F.trunc(utc_day(F.col("metric_timestamp")), "month")
 
 
-def _in_month(month: date) -> Column:
-    following = (month + 31 * DAY).replace(day=1)
-    at = F.col("metric_timestamp")
-    return (at >= F.lit(start_of(month))) & (at < F.lit(start_of(following)))
+def _in_months(months: Collection[date]) -> Column:
+    """The same as ``_month().isin(months)``, as ranges of time by which Parquet can skip what lies outside."""
+    edges = set()
+    for month in months:
+        edges ^= {month.toordinal(), month.toordinal() + monthrange(month.year, month.month)[1]}
+    if len(edges) > 2 * _MAX_GAPS:
+        return _month().isin(list(months))
+    at, bounds = F.col("metric_timestamp"), [edge - date(1970, 1, 1).toordinal() for edge in sorted(edges)]
+    spans = batched([midnight(F.date_from_unix_date(F.lit(day))) for day in bounds], 2)
+    return reduce(or_, [(at >= start) & (at < end) for start, end in spans], F.lit(False))
 
 
 def within_span_of(points: DataFrame) -> Column:
-    """A filter on ``metric_timestamp``, made of constants that Parquet can use, that keeps all of ``points``."""
+    """A filter on ``metric_timestamp``, made of constants that Parquet can use, that keeps all of ``points``.
+
+    It leaves out the longest gaps between their months, so an old backfill does not pull in the years since.
+    """
     at = F.unix_micros("metric_timestamp")
-    first, last = points.agg(F.min(at), F.max(at)).first()
-    if first is None:
+    months = sorted(span[1:] for span in points.groupBy(_month()).agg(F.min(at), F.max(at)).collect())
+    if not months:
         return F.lit(False)
-    return F.col("metric_timestamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    gaps = nlargest(_MAX_GAPS, [(a[1], b[0]) for a, b in pairwise(months)], key=lambda gap: gap[1] - gap[0])
+    bounds = [F.timestamp_micros(F.lit(bound)) for bound in sorted([months[0][0], *chain(*gaps), months[-1][1]])]
+    return reduce(or_, [F.col("metric_timestamp").between(*span) for span in batched(bounds, 2)])
 
 
 def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
@@ -68,8 +86,8 @@ def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_replaced(written: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
     """Add ``replaced``: whether ``earlier_points`` held that time under any catalog entry of the same name."""
-    lowest = series_ids(catalog).select(*SERIES_NAME, F.struct(*SERIES_ID).alias("lowest"))
-    entries = named_catalog(catalog).join(lowest, SERIES_NAME)
+    lowest = F.min(F.struct(*SERIES_ID)).over(Window.partitionBy(*SERIES_NAME))
+    entries = named_catalog(catalog).select(*SERIES_ID, lowest.alias("lowest"))
     nearby = join_series(earlier_points.where(within_span_of(written)), entries)
     held = nearby.select("lowest.*", "metric_timestamp").distinct().withColumn("replaced", F.lit(True))
     return written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
@@ -96,10 +114,10 @@ class FactStore:
         """The current points, of all time or of the month that starts on ``month``."""
         chunks, adopted, changes = self._chunks(), self.warehouse.read(ADOPTED), self.warehouse.read(CHANGES)
         if chunks:
-            adopted = adopted.where(~_month().isin(list(chunks)))
+            adopted = adopted.where(~_in_months(chunks))
         if month is not None:
             chunks = {month: chunks[month]} if month in chunks else {}
-            adopted, changes = adopted.where(_in_month(month)), changes.where(_in_month(month))
+            adopted, changes = adopted.where(_in_months([month])), changes.where(_in_months([month]))
         settled = adopted.unionByName(self.warehouse.scan(CHUNKS, chunks.values()))
         return overlay(settled, changes) if self.warehouse.folders(CHANGES) else settled
 
@@ -110,22 +128,39 @@ class FactStore:
             points = overlay(self.warehouse.read(CHUNKS), points)
         return points.where(F.col("response_id").isNotNull())
 
-    def register(self, series: DataFrame) -> DataFrame:
-        """Add the named series that the catalog lacks, and return the new entries."""
-        catalog = self.catalog()
-        unknown = materialize(unknown_series(series, catalog))
+    def newest_responses(self, points: DataFrame) -> DataFrame:
+        """For stored points in the time span of ``points``, the highest ``response_id`` that was ever loaded."""
+        versions = self.warehouse.scan(CHUNKS, self.warehouse.folders(CHUNKS) + self.warehouse.folders(CHANGES))
+        nearby = versions.where(within_span_of(points) & F.col("response_id").isNotNull())
+        return nearby.groupBy(*POINT_KEY).agg(F.max("response_id").alias("response_id"))
+
+    def _look_up(self, series: DataFrame) -> DataFrame:
+        """The distinct names with their ids, or nulls. Only entries with such a job and metric name are parsed."""
+        names = series.select(*SERIES_NAME).distinct()
+        metrics = series.select(F.col("job").alias("job_id"), "metric_name").distinct()
+        entries = join_lookup(self.catalog(), metrics, metrics.columns, ["metric_id"], "left_semi", salts=4)
+        return materialize(names.join(series_ids(entries), SERIES_NAME, "left"))
+
+    def _add_unknown(self, looked_up: DataFrame) -> DataFrame:
+        catalog, unknown = self.catalog(), looked_up.where(F.col("job_idx").isNull()).select(*SERIES_NAME)
         if unknown.isEmpty():
             return catalog.limit(0)
         return self.warehouse.append(CATALOG, new_catalog_entries(unknown, catalog))
 
+    def register(self, series: DataFrame) -> DataFrame:
+        """Add the named series that the catalog lacks, and return the new entries."""
+        return self._add_unknown(self._look_up(materialize(series.select(*SERIES_NAME).distinct())))
+
     def with_ids(self, series: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Named rows with the ids of their series, which are registered first if they are new.
 
         Pass rows that still hold their points as arrays, so that label texts are shuffled once per series and
-        not once per point. They are read twice. ``spread_by`` tells apart the rows of one series.
+        not once per point. They are read several times. ``spread_by`` tells apart the rows of one series.
         """
-        self.register(series)
-        return join_lookup(series, series_ids(self.catalog()), SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
+        looked_up = self._look_up(series)
+        added = self._add_unknown(looked_up).withColumnsRenamed({"job_id": "job", "metric_labels": "labels"})
+        ids = looked_up.dropna(subset="job_idx").unionByName(added)
+        return join_lookup(series, ids, SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
 
     def upsert(self, points: DataFrame) -> DataFrame:
         """Store points, at most one per series and time, and return them as stored."""
@@ -155,9 +190,8 @@ class FactStore:
         """Rewrite the months that have changes, so that reading them needs no merge any more."""
         months = self.warehouse.scan(CHANGES).agg(F.collect_set(_month())).first()[0]
         if months:
-            touched = _month().isin(months) & (F.col("metric_timestamp") >= F.lit(start_of(min(months))))
             with self.warehouse.transaction():
-                self._write_chunks(self.points().where(touched))
+                self._write_chunks(self.points().where(_in_months(months)))
 
     def compact(self) -> None:
         """Fold the changes and gather the catalog's many small additions."""

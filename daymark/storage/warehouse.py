@@ -11,6 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -57,6 +58,11 @@ def _merged(table: Table, versions: DataFrame, writes: int) -> DataFrame:
     return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*columns)
 
 
+def _settled_folders(compactions: int) -> int:
+    """How many folders so many compactions leave: the sum of that number's digits in base four."""
+    return compactions and compactions % 4 + _settled_folders(compactions // 4)
+
+
 class Warehouse:
     """The tables under ``root`` as of the manifest that was newest when it was opened, plus its own commits.
 
@@ -67,28 +73,44 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
-        self._open_transactions = 0
+        self._savepoints: list[dict] = []
         self._manifest = {"version": 0, "writes": 0, "tables": {}, "marks": {}}
-        published = [name for name in self.files.names(f"{self.root}/_manifests") if name.endswith(".json")]
-        if published:
-            self._manifest = json.loads(self.files.read_text(f"{self.root}/_manifests/{published[-1]}"))
+        if version := self._newest_version():
+            self._manifest = json.loads(self.files.read_text(self._manifest_path(version)))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however many there are to list."""
+
+        def missing(version: int) -> bool:
+            return not self.files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=missing)
+
+    def _publish(self, manifest: dict) -> None:
+        version = self._manifest["version"] + 1
+        self.files.publish_text(self._manifest_path(version), json.dumps(manifest | {"version": version}, indent=1))
+        for state in (*self._savepoints, self._manifest):
+            state["version"] = version
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made inside at once, or none on an error. An inner one joins the outer one."""
-        before = copy.deepcopy(self._manifest)
-        self._open_transactions += 1
+        self._savepoints.append(before := copy.deepcopy(self._manifest))
         try:
             yield
-            if self._open_transactions == 1 and self._manifest != before:
-                self._manifest["version"] += 1
-                path = f"{self.root}/_manifests/{self._manifest['version']:012d}.json"
-                self.files.publish_text(path, json.dumps(self._manifest, indent=1))
+            if len(self._savepoints) == 1 and self._manifest != before:
+                self._publish(self._manifest)
         except BaseException:
             self._manifest = before
             raise
         finally:
-            self._open_transactions -= 1
+            self._savepoints.pop()
 
     def folders(self, table: Table) -> list[str]:
         """The paths that make up a table, oldest first."""
@@ -158,16 +180,32 @@ class Warehouse:
             self.set_folders(table, [*self.folders(table), folder])
         return self.scan(table, [folder]).drop(_WRITE_NUMBER)
 
+    def record(self, table: Table, rows: DataFrame) -> None:
+        """Like ``append``, but published at once and kept whatever becomes of the open transactions."""
+        self.append(table, rows)
+        *earlier, added = self._manifest["tables"][table.name]
+        for before in self._savepoints:
+            adopted = [path for path in earlier if not path.startswith("./")]
+            before["tables"].setdefault(table.name, adopted).append(added)
+            before["writes"] = self._manifest["writes"]
+        if self._savepoints:
+            self._publish(self._savepoints[0])
+
     def compact(self, *tables: Table, whole: bool = False) -> None:
-        """Merge each table's writes since it was last compacted, or the ``whole`` table, into one folder."""
+        """Merge each table's writes since it was last compacted, or the ``whole`` table, into one folder.
+
+        Every four such folders merge again, and so on. Folders thus stay few, and a row is rewritten only rarely.
+        """
         with self.transaction():
             for table in tables:
-                folders, mark = self.folders(table), f"compacted_{table.name}"
-                settled = 0 if whole else self.mark(mark) or 0
-                if len(folders) - settled > 1:
-                    self.append(table, self.read(table, folders[settled:]).hint("rebalance"))
-                    self.set_folders(table, [*folders[:settled], self.folders(table)[-1]])
-                    self.set_mark(mark, settled + 1)
+                folders, mark = self.folders(table), f"compactions_{table.name}"
+                done = 0 if whole else self.mark(mark) or 0
+                if len(folders) <= _settled_folders(done):
+                    continue
+                self.set_mark(mark, done + 1)
+                if len(folders) > (remaining := _settled_folders(done + 1)):
+                    self.append(table, self.read(table, folders[remaining - 1 :]).hint("rebalance"))
+                    self.set_folders(table, [*folders[: remaining - 1], self.folders(table)[-1]])
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists any more. They can be removed by hand while no job or reader is running."""

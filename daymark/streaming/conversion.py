@@ -33,7 +33,8 @@ def convert_continuously(context: StreamContext) -> StreamingQuery:
     def store(batch: DataFrame) -> None:
         lines = materialize(ops.convertible(ops.latest_per_line(export_series(across_cores(batch)))))
         progress = warehouse.read_matching(SERIES_PROGRESS, lines.select(*ops.SOURCE_SERIES))
-        stamped = ops.hand_out_seconds(ops.advancing_lines(lines, progress), warehouse.read(DAY_COUNTERS), ["line_id"])
+        counters = warehouse.read_matching(DAY_COUNTERS, lines.select(*ops.JOB_DAY))
+        stamped = ops.hand_out_seconds(ops.advancing_lines(lines, progress), counters, ["line_id"])
         converted = warehouse.append(CONVERTED, ops.relabelled(stamped))
         sources = converted.withColumn("job", F.col("source_job")).groupBy(*ops.SOURCE_SERIES)
         warehouse.append(SERIES_PROGRESS, sources.agg(F.max("source_ms").alias("converted_ms")))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daymark.operators.catalog import POINT_KEY
 from daymark.plans.load_points import winning_points
 from daymark.session import materialize
-from daymark.storage.facts import FactStore, within_span_of
+from daymark.storage.facts import FactStore
 from daymark.streaming.runner import StreamContext
 
 
@@ -22,8 +22,7 @@ def load_continuously(context: StreamContext, seed_folder: str | None = None) ->
 
     def store(responses: DataFrame) -> None:
         arriving = materialize(winning_points(responses, facts))
-        nearby = facts.loaded_points().where(within_span_of(arriving))
-        stored = nearby.select(*POINT_KEY, F.col("response_id").alias("stored_id"))
+        stored = facts.newest_responses(arriving).withColumnRenamed("response_id", "stored_id")
         newer = F.col("stored_id").isNull() | (F.col("response_id") >= F.col("stored_id"))
         facts.upsert(arriving.join(stored, POINT_KEY, "left").where(newer))
 

@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.operators.catalog import SERIES_NAME
-from daymark.operators.submissions import STALENESS_DAYS, lateness_audit, revisions, validate
+from daymark.operators.submissions import (
+    STALENESS_DAYS,
+    joined_spans,
+    lateness_audit,
+    revisions,
+    submission_span,
+    validate,
+)
 from daymark.plans import ingest
+from daymark.session import materialize
 from daymark.sources.write_requests import request_submissions
 from daymark.storage.warehouse import Table
 from daymark.streaming.runner import StreamContext
@@ -27,8 +35,9 @@ def _merge_audits(versions: DataFrame) -> DataFrame:
 
 REVISIONS = Table(
     "value_revisions",
-    """job string, metric_name string, labels string, biz_date date, original_value double, current_value double,
-    first_submitted timestamp, last_submitted timestamp, revised boolean""",
+    f"""job string, metric_name string, labels string, biz_date date, original_value double, current_value double,
+    first_submitted timestamp, last_submitted timestamp, revised boolean,
+    first {ingest.SAMPLE}, last {ingest.SAMPLE}""",
     key=(*SERIES_NAME, "biz_date"),
 )
 LATENESS = Table(
@@ -43,10 +52,11 @@ LATENESS = Table(
 def ingest_continuously(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:
     """Run ingest on every batch of arriving requests, into the same tables as the batch job."""
     warehouse = context.warehouse
+    tables = ingest.SUBMISSIONS, ingest.QUARANTINE, ingest.DICTIONARY, ingest.VALUES, ingest.FORWARDED
     return context.start(
         request_submissions(context.read("write_requests")),
         store=lambda batch: ingest.load(warehouse, batch, datetime.now(UTC), staleness_days),
-        compact=lambda: warehouse.compact(ingest.SUBMISSIONS, ingest.QUARANTINE, ingest.DICTIONARY, ingest.VALUES),
+        compact=lambda: warehouse.compact(*tables),
         after_commit=lambda: ingest.forward(warehouse),
     )
 
@@ -54,14 +64,16 @@ def ingest_continuously(context: StreamContext, staleness_days: int = STALENESS_
 def track_revisions(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:
     """Keep the original and current value per series and business date, emitting the rows each batch changes.
 
-    The two samples per key are Spark state; on a cluster, keep it in RocksDB.
+    The two samples per key are kept in the table and not as Spark state, which could never be expired.
     """
     warehouse = context.warehouse
-    return context.start(
-        revisions(validate(request_submissions(context.read("write_requests")), staleness_days)),
-        store=lambda updated: warehouse.append(REVISIONS, updated),
-        compact=lambda: warehouse.compact(REVISIONS),
-    )
+
+    def store(submissions: DataFrame) -> None:
+        spans = materialize(submission_span(validate(submissions, staleness_days)))
+        earlier = warehouse.read_matching(REVISIONS, spans.select(*REVISIONS.key))
+        warehouse.append(REVISIONS, revisions(joined_spans(spans.unionByName(earlier, allowMissingColumns=True))))
+
+    return context.start(request_submissions(context.read("write_requests")), store, lambda: warehouse.compact(REVISIONS))
 
 
 def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:

@@ -10,7 +10,7 @@ import pytest
 from daymark.plans.load_points import load_responses, register_response_series
 from daymark.plans.maintenance import compact_facts, reorganize_facts
 from daymark.session import shared_folder
-from daymark.storage.facts import CHANGES, CHUNKS
+from daymark.storage.facts import CHANGES, CHUNKS, within_span_of
 from daymark.storage.warehouse import Table, Warehouse
 from tests.builders import NAN, answered, at, daily_points, entry, frame, pair, response, tuples
 from tests.comparison import assert_same_rows
@@ -42,6 +42,25 @@ def test_the_newest_write_wins_before_and_after_compaction(spark, tmp_path):
     assert set(warehouse.unused_folders()) == on_disk - set(warehouse.folders(PRICES))
 
 
+def test_folders_stay_few_over_many_compactions(spark, tmp_path):
+    counts = []
+    for price in range(17):
+        warehouse = Warehouse(spark, str(tmp_path))
+        warehouse.append(PRICES, _prices(spark, tea=price, **{f"item{price}": 0}).coalesce(1))
+        warehouse.compact(PRICES)
+        counts.append(len(warehouse.folders(PRICES)))
+    assert counts == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert tuples(warehouse.read(PRICES).groupBy("price").count()) == [(0, 17), (16, 1)]
+
+
+def test_an_old_backfill_joins_only_its_own_month_and_the_current_one(spark):
+    stored = frame(spark, "metric_points", daily_points(1, [1] * 3000))
+    arriving = frame(spark, "metric_points", daily_points(1, [2], last=date(2019, 5, 2)) + daily_points(1, [2, 2]))
+    assert tuples(stored.where(within_span_of(arriving)), "metric_timestamp") == [
+        (at("2019-05-02"),), (at("03-16"),), (at("03-17"),),
+    ]
+
+
 def test_a_failed_transaction_leaves_no_trace(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.append(PRICES, _prices(spark, tea=1))
