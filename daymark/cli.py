@@ -16,6 +16,7 @@ from daymark.plans.context import JobContext
 from daymark.plans.convert import convert_exports
 from daymark.plans.extract_days import extract_days
 from daymark.plans.extract_series import extract_series
+from daymark.plans.forecast_models import run_models
 from daymark.plans.options import check_options, options_of
 from daymark.plans.schedule import DAILY_JOBS, Settings, run_day
 from daymark.plans.text_files import import_lines
@@ -36,12 +37,17 @@ JOBS = {
     "report": report.report_completeness,
     "summarize": report.summarize_completeness,
     "telemetry": report.publish_telemetry,
+    "job-status": report.publish_status,
+    "assess": assess.assess_series,
+    "compare-sets": assess.compare_sets,
+    "draft-config": assess.draft_config,
     "classify": assess.classify_series,
     "backtest": assess.backtest_series,
     "forecast-configured": forecast.forecast_configured,
     "forecast-adaptive": forecast.forecast_by_class,
     "forecast-saturating": forecast.forecast_saturating,
     "forecast-arima": forecast.forecast_with_arima,
+    "forecast-models": run_models,
     "save-metadata": forecast.save_metadata,
     "delete-by-date": maintenance.delete_by_biz_date,
     "delete-by-second": maintenance.delete_by_second,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -60,24 +62,24 @@ def json_leaves(text: Column) -> Column:
     return F.transform(leaves(text), lambda leaf: F.struct(*[leaf[at].alias(n) for at, n in enumerate(names)]))
 
 
-def is_secret(leaf: Column) -> Column:
+def is_secret(leaf: Column, extra_words: Sequence[str] = ()) -> Column:
     """Whether one of ``json_leaves`` holds a secret. Keys further up do not count."""
-    return F.lower(leaf["key"]).rlike("|".join(SECRET_WORDS))
+    return F.lower(leaf["key"]).rlike("|".join(re.escape(word.lower()) for word in (*SECRET_WORDS, *extra_words)))
 
 
-def shareable_value(leaf: Column) -> Column:
+def shareable_value(leaf: Column, extra_words: Sequence[str] = ()) -> Column:
     """A leaf's text, with a secret string starred out and any other secret replaced by its type."""
     text, star = leaf["text"], F.lit("*")
     length = F.length(text)
     return (
-        F.when(~is_secret(leaf), text)
+        F.when(~is_secret(leaf, extra_words), text)
         .when((leaf["kind"] != "str") | (length == 0), F.concat(F.lit("<"), leaf["kind"], F.lit(">")))
         .when(length <= 4, F.repeat(star, length))
         .otherwise(F.overlay(text, F.repeat(star, length - 4), 3))
     )
 
 
-def shareable_json(leaves: Column) -> Column:
+def shareable_json(leaves: Column, extra_words: Sequence[str] = ()) -> Column:
     """A column of ``json_leaves`` as one flat object from dotted paths to values, secrets masked."""
-    pairs = F.transform(leaves, lambda leaf: F.struct(leaf["path"], shareable_value(leaf)))
+    pairs = F.transform(leaves, lambda leaf: F.struct(leaf["path"], shareable_value(leaf, extra_words)))
     return F.to_json(labels_from_pairs(pairs))

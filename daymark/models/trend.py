@@ -7,20 +7,24 @@ history always gives the same forecast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice, pairwise
 from statistics import NormalDist
 
 import numpy as np
 
 # Period in days and number of harmonics of each season.
 SEASONS = {"weekly": (7.0, 3), "monthly": (30.5, 5), "quarterly": (91.25, 5), "yearly": (365.25, 10)}
-# Unless they are given, this many changepoints are spread over this share of the history.
+# By default this many changepoints, or one for every three days, are spread over this share of the history.
 CHANGEPOINT_COUNT, CHANGEPOINT_RANGE = 25, 0.9
+DEFAULT_COUNT = -1
+ITERATIONS = 30
 
 _CURVES = ("trend", "yhat", "yhat_lower", "yhat_upper")
 _LINE_SCALE = 5.0
 _NOISE_FLOOR = 1e-10
+_SETTLED = 0.05
 
 
 @dataclass(frozen=True)
@@ -58,47 +62,59 @@ class _Prior:
     scales: np.ndarray
     sparse: slice
 
-    def cost(self, weights: np.ndarray, errors: np.ndarray) -> float:
+    def cost(self, weights: np.ndarray, squared_errors: float, count: int) -> float:
         """The negative log posterior, with the noise level at its best."""
         sizes = np.abs(weights) / self.scales
         penalties = sizes**2 / 2
         penalties[self.sparse] = sizes[self.sparse]
-        return len(errors) / 2 * np.log(errors @ errors / len(errors) + _NOISE_FLOOR) + penalties.sum()
+        return count / 2 * np.log(squared_errors / count + _NOISE_FLOOR) + penalties.sum()
 
-    def solve(self, design: np.ndarray, target: np.ndarray, start: np.ndarray, passes: int) -> np.ndarray:
-        """Approach the mode of a linear model by ridge fits that each reweight the prior and the noise."""
+    def approach(self, design: np.ndarray, target: np.ndarray, start: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """Weights and their squared errors on the way from ``start`` to the mode of a linear model.
+
+        Each step is a ridge fit that reweights the prior and the noise.
+        """
         gram, moments, total = design.T @ design, design.T @ target, target @ target
         weights, variances, scales = start, self.scales**2, self.scales[self.sparse]
         informed = start[self.sparse].any()
-        for _ in range(passes):
+        while True:
+            yield weights, (squared_errors := max(total - weights @ (2 * moments - gram @ weights), 0))
             if informed:
                 variances[self.sparse] = scales * (np.abs(weights[self.sparse]) + 1e-3 * scales)
-            noise = max(total - weights @ (2 * moments - gram @ weights), 0) / len(target) + _NOISE_FLOOR
+            noise = squared_errors / len(target) + _NOISE_FLOOR
             weights, informed = np.linalg.solve(gram + np.diag(noise / variances), moments), True
-        return weights
 
 
-def _fit(curve: _Curve, prior: _Prior, target: np.ndarray) -> np.ndarray:
-    """Gauss-Newton steps from a flat line, each shortened until it lowers the cost."""
+def _descend(curve: _Curve, prior: _Prior, target: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """Weights and their cost, from a flat line on. A curved model takes Gauss-Newton steps, shortened until they help."""
     weights = np.zeros(len(prior.scales))
     level = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     weights[0] = np.log(level / (1 - level)) if curve.saturating else target.mean()
     if not curve.saturating and not curve.multiplicative:
-        return prior.solve(np.hstack([curve.line, curve.waves]), target, weights, passes=8)
+        steps = islice(prior.approach(np.hstack([curve.line, curve.waves]), target, weights), 2, None, 2)
+        yield from ((weights, prior.cost(weights, squared_errors, len(target))) for weights, squared_errors in steps)
+
+    def cost_at(weights: np.ndarray) -> float:
+        errors = target - curve.evaluate(weights)[1]
+        return prior.cost(weights, errors @ errors, len(target))
 
-    cost = prior.cost(weights, target - curve.evaluate(weights)[1])
-    for _ in range(20):
+    cost = cost_at(weights)
+    while True:
+        yield weights, cost
         predicted, derivatives = curve.linearize(weights)
-        step = prior.solve(derivatives, target - predicted + derivatives @ weights, weights, passes=3) - weights
-        for share in (1, 0.5, 0.2, 0.05, 0.01):
-            trial = weights + share * step
-            improvement = cost - prior.cost(trial, target - curve.evaluate(trial)[1])
-            if improvement > 0:
-                weights, cost = trial, cost - improvement
+        aim, _ = next(islice(prior.approach(derivatives, target - predicted + derivatives @ weights, weights), 3, None))
+        for trial in (weights + share * (aim - weights) for share in (1, 0.5, 0.2, 0.05, 0.01)):
+            if (lower := cost_at(trial)) < cost:
+                weights, cost = trial, lower
                 break
-        if not improvement > 0.05:
-            break
-    return weights
+
+
+def _fit(curve: _Curve, prior: _Prior, target: np.ndarray, iterations: int) -> tuple[np.ndarray, bool]:
+    """The weights at which a step no longer gains much, and whether ``iterations`` steps were enough for that."""
+    for (_, before), (weights, cost) in islice(pairwise(_descend(curve, prior, target)), max(iterations, 1)):
+        if not before - cost > _SETTLED:
+            return weights, True
+    return weights, False
 
 
 def _waves(days: np.ndarray, seasons: Sequence[str]) -> np.ndarray:
@@ -123,23 +139,26 @@ def forecast_trend(
     multiplicative: bool = False,
     cap: float | None = None,
     changepoints: Sequence[int] = (),
-    changepoint_count: int = CHANGEPOINT_COUNT,
+    changepoint_count: int = DEFAULT_COUNT,
     changepoint_range: float = CHANGEPOINT_RANGE,
     interval_width: float = 0.8,
+    iterations: int = ITERATIONS,
 ) -> dict:
-    """``trend``, ``yhat`` and its bounds at the ``future`` days, and the ``fit_rmse`` on the history.
+    """``trend``, ``yhat`` and its bounds at the ``future`` days, the ``fit_rmse``, and whether the fit ``converged``.
 
-    Days are ascending day numbers. The slope may change at ``changepoints``, or else at evenly spread days, by
-    amounts of the scale ``flexibility``. With a ``cap`` the trend saturates between 0 and it, and no result
-    is negative.
+    Days are ascending day numbers. The slope may change at ``changepoints``, or else on ``changepoint_count`` evenly
+    spread days as far as there are so many, by amounts of the scale ``flexibility``. With a ``cap`` the trend
+    saturates between 0 and it, and no result is negative.
     """
     if values.min() == values.max():
         level = values[0] if cap is None else np.clip(values[0], 0, cap)
-        return dict.fromkeys(_CURVES, np.full(len(future), level)) | {"fit_rmse": abs(level - values[0])}
+        curves = dict.fromkeys(_CURVES, np.full(len(future), level))
+        return curves | {"fit_rmse": abs(level - values[0]), "converged": True}
 
     if not len(changepoints):
-        spread = np.linspace(0, changepoint_range * (len(days) - 1), min(changepoint_count, len(days) // 3) + 1)
-        changepoints = days[spread[1:].astype(int)]
+        wanted = min(CHANGEPOINT_COUNT, len(days) // 3) if changepoint_count == DEFAULT_COUNT else changepoint_count
+        reach = changepoint_range * (len(days) - 1)
+        changepoints = days[np.linspace(0, reach, min(wanted, int(reach)) + 1)[1:].astype(int)]
     count, line = len(days), _piecewise_line(days, changepoints)
     waves = _waves(np.concatenate([days, future]) - days[0], seasons)
     # Centred waves cannot stand in for the level, as they otherwise could on a calendar without weekends.
@@ -148,7 +167,7 @@ def forecast_trend(
     changes = slice(2, line.shape[1])
     scales = np.repeat([_LINE_SCALE, flexibility, season_scale], [2, line.shape[1] - 2, waves.shape[1]])
     unit = np.abs(values).max() if cap is None else cap
-    weights = _fit(past, _Prior(scales, changes), values / unit)
+    weights, converged = _fit(past, _Prior(scales, changes), values / unit, iterations)
     noise = np.mean((values / unit - past.evaluate(weights)[1]) ** 2)
 
     # Beyond the history the line goes straight on from its last level, with its last slope.
@@ -158,6 +177,7 @@ def forecast_trend(
     trend, yhat, gain = ahead.evaluate(np.concatenate([last_line, weights[changes.stop :]]))
     # If the slope keeps changing as it did, it is a random walk and the trend is that walk's integral.
     drift = np.sum(weights[changes] ** 2) * beyond**3 / 3
-    margin = NormalDist().inv_cdf((1 + interval_width) / 2) * np.sqrt(noise + drift * gain**2)
+    margin = -NormalDist().inv_cdf((1 - interval_width) / 2) * np.sqrt(noise + drift * gain**2)
     curves = unit * np.array([trend, yhat, yhat - margin, yhat + margin])
-    return dict(zip(_CURVES, curves if cap is None else curves.clip(min=0))) | {"fit_rmse": unit * np.sqrt(noise)}
+    quality = {"fit_rmse": unit * np.sqrt(noise), "converged": converged}
+    return dict(zip(_CURVES, curves if cap is None else curves.clip(min=0))) | quality

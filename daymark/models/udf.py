@@ -12,28 +12,30 @@ from pyspark.sql.types import StructType
 
 
 def per_series(step: Callable[..., dict | None], returns: str, **arguments: Column) -> Column:
-    """A struct of the fields in ``returns``, from calling ``step`` with each row's ``arguments``.
+    """A struct of the fields in ``returns`` and an ``error``, from calling ``step`` with each row's ``arguments``.
 
-    Many series travel in one Arrow batch. All fields are null where there are no ``values``, where the step has no
-    answer or fails numerically, and where its answer is not finite, so one bad series never stops the others.
+    Many series travel in one Arrow batch. The fields are null where there are no ``values`` or the step has no
+    answer. They are also null where it fails or its answer is not finite, and then ``error`` tells why, so one bad
+    series or setting never stops the others.
     """
-    schema = StructType.fromDDL(returns)
-    names = schema.fieldNames()
-    nothing = [None] * len(names)
+    names = StructType.fromDDL(returns).fieldNames()
+    schema, nothing = StructType.fromDDL(f"{returns}, error string"), [None] * len(names)
 
     def attempt(row: dict) -> list:
         try:
             answer = step(**row) if row["values"] is not None and len(row["values"]) else None
-        except (ArithmeticError, np.linalg.LinAlgError):
-            return nothing
-        if answer is None or not all(np.isfinite(answer[name]).all() for name in names):
-            return nothing
-        return [answer[name] for name in names]
+        except (ArithmeticError, LookupError, MemoryError, ValueError) as error:
+            return [*nothing, f"{type(error).__name__}: {error}"]
+        if answer is None:
+            return [*nothing, None]
+        if not all(np.isfinite(answer[name]).all() for name in names):
+            return [*nothing, "the result is not finite"]
+        return [*(answer[name] for name in names), None]
 
     @F.pandas_udf(schema)
     def apply(batch: pd.DataFrame) -> pd.DataFrame:
         with np.errstate(all="ignore"):
-            return pd.DataFrame([attempt(row) for row in batch.to_dict("records")], columns=names, dtype=object)
+            return pd.DataFrame(map(attempt, batch.to_dict("records")), columns=schema.fieldNames(), dtype=object)
 
     # The steps are deterministic, but saying otherwise keeps Catalyst from repeating them inside filters.
     return apply.asNondeterministic()(F.struct(*[column.alias(name) for name, column in arguments.items()]))

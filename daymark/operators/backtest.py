@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from daymark.functions.numbers import floor_div
 from daymark.operators.catalog import SERIES_ID
-from daymark.operators.classification import LOW, NOT_SUITABLE, PREDICTABLE, SEASON_LAGS, SHORT_SEASONS, season_names
+from daymark.operators.classification import LOW, NOT_SUITABLE, PREDICTABLE, SHORT_SEASONS, season_names
 from daymark.operators.daily import by_series, finite_points
 from daymark.operators.features import SEASONAL_ACF, profile
 from daymark.operators.forecasting import arima_fit, trend_fit
 
 MODELS = ("trend", "arima")
 ERRORS = ("mape", "rmse", "mae")
+# For each season, the lag at which it shows, and the fewest daily values from which that is believed.
+SEASON_RULES = {"weekly": (7, 0), "monthly": (30, 0), "yearly": (365, 730)}
 # changepoint_prior_scale, seasonality_prior_scale and interval_width to start from in each class.
 RECOMMENDED_SETTINGS = {PREDICTABLE: (0.5, 10.0, 0.8), LOW: (0.05, 0.01, 0.95), NOT_SUITABLE: (0.1, 0.01, 0.95)}
 
@@ -59,23 +62,38 @@ def fold_dates(points: DataFrame, folds: Folds = Folds()) -> DataFrame:
     )
 
 
-def _testable_series(histories: DataFrame, folds: Folds) -> DataFrame:
-    """The series with enough days and no infinite point, with the mean and the seasons of their observed days."""
-    series = histories.where(~F.col("has_infinite") & (F.size("days") >= folds.min_values))
-    lags = {season: f"acf{SEASON_LAGS[season]}" for season in SHORT_SEASONS}
-    described = profile(series, ["mean", *lags.values()], filled=False)
-    flagged = described.withColumns({season: F.abs(acf) > SEASONAL_ACF for season, acf in lags.items()})
-    return by_series(series.select(*SERIES_ID, F.get("days", 0).alias("first_day"), "filled")).join(flagged, SERIES_ID)
+def testable_series(histories: DataFrame, folds: Folds = Folds()) -> DataFrame:
+    """The histories with enough days and no infinite point."""
+    return histories.where(~F.col("has_infinite") & (F.size("days") >= folds.min_values))
 
 
-def fold_predictions(histories: DataFrame, folds: Folds = Folds()) -> DataFrame:
+def seasonal_profile(series: DataFrame, seasons: Sequence[str], features: Sequence[str] = ("mean",)) -> DataFrame:
+    """Features of each series' observed days, and for each of ``seasons`` whether those days show it."""
+    described = profile(series, ["n", *features, *[f"acf{SEASON_RULES[name][0]}" for name in seasons]], filled=False)
+
+    def shows(lag: int, min_values: int) -> Column:
+        return (F.abs(f"acf{lag}") > SEASONAL_ACF) & (F.col("n") >= min_values)
+
+    return described.select(*SERIES_ID, *features, *[shows(*SEASON_RULES[name]).alias(name) for name in seasons])
+
+
+def _seasons_of(rows: DataFrame) -> list[str]:
+    return [name for name in SEASON_RULES if name in rows.columns]
+
+
+def fold_predictions(
+    histories: DataFrame, folds: Folds = Folds(), models: Sequence[str] = MODELS, seasons: Sequence[str] = SHORT_SEASONS
+) -> DataFrame:
     """One row per series, model, fold and test ``day``, with the ``actual`` and the ``predicted`` value.
 
-    Spark cuts each fold, so a model is never handed a value from after its training days. Should a fit break
-    down numerically, the fold repeats its last training value. ``histories`` is read twice and should be materialized.
+    Spark cuts each fold, so a model is never handed a value from after its training days. Should a fit break down
+    numerically, the fold repeats its last training value and is marked as a ``fallback``. ``histories`` is read
+    twice and should be materialized.
     """
     train_days, values, test_start = F.col("train_days"), F.col("values"), F.col("first_day") + F.col("train_days")
-    cut = folds.split(_testable_series(histories, folds), F.size("filled")).withColumns(
+    series = testable_series(histories, folds)
+    filled = by_series(series.select(*SERIES_ID, F.get("days", 0).alias("first_day"), "filled"))
+    cut = folds.split(filled.join(seasonal_profile(series, seasons), SERIES_ID), F.size("filled")).withColumns(
         {
             "days": F.sequence("first_day", test_start - 1),
             "values": F.slice("filled", 1, train_days),
@@ -83,18 +101,16 @@ def fold_predictions(histories: DataFrame, folds: Folds = Folds()) -> DataFrame:
             "actual": F.slice("filled", train_days + 1, folds.horizon),
         }
     )
-    fitted = cut.withColumns(
-        {
-            "trend": trend_fit(values, seasons=season_names(SHORT_SEASONS))["yhat"],
-            "arima": arima_fit(values)["yhat"],
-            "unchanged": F.array_repeat(F.element_at(values, -1), folds.horizon),
-        }
-    )
-    kept = [*SERIES_ID, *SHORT_SEASONS, "mean", "fold"]
-    by_model = [F.struct(F.lit(m).alias("model"), F.coalesce(m, "unchanged").alias("predicted")) for m in MODELS]
+    fits = {"trend": trend_fit(values, seasons=season_names(seasons)), "arima": arima_fit(values)}
+    fitted = cut.withColumns({model: fits[model]["yhat"] for model in models})
+    kept, unchanged = [*SERIES_ID, *seasons, "mean", "fold"], F.array_repeat(F.element_at(values, -1), folds.horizon)
+    by_model = [
+        F.struct(F.lit(m).alias("model"), F.isnull(m).alias("fallback"), F.coalesce(m, unchanged).alias("predicted"))
+        for m in models
+    ]
     return (
         fitted.select(*kept, "future", "actual", F.inline(F.array(*by_model)))
-        .select(*kept, "model", F.inline(F.arrays_zip("future", "actual", "predicted")))
+        .select(*kept, "model", "fallback", F.inline(F.arrays_zip("future", "actual", "predicted")))
         .withColumn("day", F.date_from_unix_date("future"))
         .drop("future")
     )
@@ -102,23 +118,24 @@ def fold_predictions(histories: DataFrame, folds: Folds = Folds()) -> DataFrame:
 
 def scores(predictions: DataFrame) -> DataFrame:
     """Per series and model, the mean and spread of its folds' errors. A fold with an actual 0 is not scored."""
-    keys = [*SERIES_ID, "model", *SHORT_SEASONS]
+    keys = [*SERIES_ID, "model", *_seasons_of(predictions)]
     error = F.col("actual") - F.col("predicted")
     per_fold = {
         "mape": 100 * F.avg(F.abs(F.try_divide(error, F.col("actual")))),
         "rmse": F.greatest(F.sqrt(F.avg(error * error)), F.avg(F.abs(error))),
         "mae": F.avg(F.abs(error)),
     }
-    scored = F.bool_and(F.col("actual") != 0)
+    scored, carried = F.bool_and(F.col("actual") != 0), [F.max(name).alias(name) for name in ("mean", "fallback")]
     return (
         predictions.groupBy(*keys, "fold")
-        .agg(F.max("mean").alias("mean"), *[F.when(scored, per_fold[name]).alias(name) for name in ERRORS])
+        .agg(*carried, *[F.when(scored, per_fold[name]).alias(name) for name in ERRORS])
         .groupBy(*keys)
         .agg(
             F.count("mape").cast("int").alias("folds_scored"),
             *[F.avg(name).alias(name) for name in ERRORS],
             *[F.stddev_pop(name).alias(f"{name}_std") for name in ERRORS],
             F.max("mean").alias("mean"),
+            F.count_if("fallback").alias("fallback_folds"),
         )
     )
 
@@ -141,28 +158,28 @@ def model_wins(model_scores: DataFrame, margin: float = 1.0) -> DataFrame:
     )
 
 
-def classes_by_error(histories: DataFrame, model_scores: DataFrame) -> DataFrame:
-    """Class every series, once per model, by its errors. A seasonal series is allowed larger ones."""
+def with_class(model_scores: DataFrame) -> DataFrame:
+    """Add ``rmse_pct`` and the ``category`` that the errors earn. A seasonal series is allowed larger ones."""
     mape, rmse_pct = F.col("mape"), F.col("rmse_pct")
-    seasonal = F.col("weekly") | F.col("monthly")
+    seasonal = F.size(season_names(_seasons_of(model_scores))) > 0
     category = (
         F.when(rmse_pct.isNull(), NOT_SUITABLE)
         .when(((mape < 30) & (rmse_pct < 50)) | (seasonal & (mape < 50) & (rmse_pct < 80)), PREDICTABLE)
         .otherwise(LOW)
     )
-    every_series = histories.select(*SERIES_ID).withColumn("model", F.explode(F.lit(list(MODELS))))
+    relative = F.when(F.col("mean") > 0, 100 * F.col("rmse") / F.col("mean"))
+    return model_scores.withColumn("rmse_pct", relative).withColumn("category", category)
+
+
+def classes_by_error(histories: DataFrame, folds: Folds = Folds(), models: Sequence[str] = MODELS) -> DataFrame:
+    """Backtest materialized histories, and class every series once per model by its errors."""
+    every_series = histories.select(*SERIES_ID).withColumn("model", F.explode(F.lit(list(models))))
     return (
-        every_series.join(model_scores, [*SERIES_ID, "model"], "left")
+        every_series.join(scores(fold_predictions(histories, folds, models)), [*SERIES_ID, "model"], "left")
         .fillna(False, list(SHORT_SEASONS))
-        .select(
-            *SERIES_ID,
-            "model",
-            *SHORT_SEASONS,
-            mape.isNotNull().alias("scored"),
-            mape,
-            F.when(F.col("mean") > 0, 100 * F.col("rmse") / F.col("mean")).alias("rmse_pct"),
-        )
-        .withColumn("category", category)
+        .transform(with_class)
+        .withColumn("scored", F.col("mape").isNotNull())
+        .select(*SERIES_ID, "model", *SHORT_SEASONS, "scored", "mape", "rmse_pct", "category", "fallback_folds")
     )
 
 

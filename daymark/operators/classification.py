@@ -79,6 +79,11 @@ def season_names(seasons: Iterable[str]) -> Column:
     return F.array_compact(F.array(*[F.when(F.col(season), season) for season in seasons]))
 
 
+def season_text(seasons: Iterable[str]) -> Column:
+    """The same names as a list for people to read, or "None"."""
+    return F.coalesce(F.nullif(F.array_join(season_names(seasons), ", "), F.lit("")), F.lit("None"))
+
+
 def _reason(seasons: Sequence[str]) -> Column:
     found = F.array_join(season_names(seasons), " and ")
     signals = F.format_string(
@@ -151,7 +156,7 @@ def model_parameters(histories: DataFrame) -> DataFrame:
     A Predictable series gets the seasons and changepoints that were found, and more freedom the steadier it is.
     Any other gets a plain, stiff trend. ``changepoint_days`` holds the changepoints as dates.
     """
-    histories = materialize(histories)
+    histories = materialize(histories.withColumn("breaks", break_positions(F.col("filled"))))
     predictable, stability, breaks = F.col("category") == PREDICTABLE, F.col("stability"), F.col("changepoint_count")
     both_sides = F.transform(dated_breaks(F.col("breaks")), lambda at: F.array(at["previous_day"], at["changepoint"]))
     changepoint_days = F.sort_array(F.array_distinct(F.array_compact(F.flatten(both_sides))))
@@ -167,9 +172,9 @@ def model_parameters(histories: DataFrame) -> DataFrame:
         "interval_width": F.when(predictable, 0.95),
     }
     return (
-        classify(filled_profiles(histories, SHAPE_FEATURES))
+        classify(filled_profiles(histories.withColumn("changepoint_count", F.size("breaks.starts")), SHAPE_FEATURES))
         .join(histories.drop("has_infinite"), SERIES_ID)
-        .withColumn("breaks", break_positions(F.when(predictable, F.col("filled"))))
+        .withColumn("breaks", F.when(predictable, F.col("breaks")))
         .withColumns(parameters)
         .withColumn("changepoints", F.array_join(F.col("changepoint_days").cast("array<string>"), ","))
         .drop("filled", "breaks")
@@ -240,7 +245,6 @@ def class_shares(classes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def class_members(classes: DataFrame, catalog: DataFrame, count: int = 50) -> DataFrame:
     """The first ``count`` series of each class by id, with their names and seasons."""
-    seasonality = F.coalesce(F.nullif(F.array_join(season_names(SHORT_SEASONS), ", "), F.lit("")), F.lit("None"))
     first = first_per(classes, ["category"], SERIES_ID, count)
     return first.join(named_catalog(catalog), SERIES_ID, "left").select(
         "category",
@@ -249,6 +253,6 @@ def class_members(classes: DataFrame, catalog: DataFrame, count: int = 50) -> Da
         F.col("job").alias("job_id"),
         "metric_name",
         "labels",
-        seasonality.alias("seasonality"),
+        season_text(SHORT_SEASONS).alias("seasonality"),
         "data_points",
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daymark.functions.calendar import is_weekday, weekday_at, weekday_number, weekdays_before
+from daymark.functions.calendar import is_weekday, weekday_at, weekday_number
 
 FEED_DAY = ["feed", "day"]
 
@@ -17,10 +18,11 @@ FEED_DAY = ["feed", "day"]
 class CollectionPolicy:
     """Which days a run fetches.
 
-    A feed's data is ready ``lag_days`` weekdays late (at least one). A feed without a watermark starts at
-    ``backfill_from``, or ``initial_days`` before the end. Of a longer backlog only ``day_limit`` days are due:
-    the newest, which gives up the older ones, or with ``oldest_first`` the oldest, which catches up over
-    several runs. The ``reprocess_days`` calendar days before each due day are fetched again for corrections.
+    A feed's data is ready ``lag_days`` weekdays late (at least one), unless ``feed_lag_days`` has its own lag. A feed
+    without a watermark starts at ``backfill_from``, or ``initial_days`` before the end. Of a longer backlog only
+    ``day_limit`` days are due and the rest are skipped: the newest are due, and the watermark passes the others, or
+    with ``oldest_first`` the oldest, which catches up over several runs. The ``reprocess_days`` calendar days before
+    each due day are fetched again for corrections.
     """
 
     lag_days: int = 1
@@ -29,35 +31,51 @@ class CollectionPolicy:
     day_limit: int = 5
     oldest_first: bool = False
     reprocess_days: int = 0
+    feed_lag_days: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.day_limit < 1 or self.reprocess_days < 0:
             raise ValueError("day_limit must be positive and reprocess_days must not be negative")
 
 
-def work_plan(feeds: DataFrame, watermarks: DataFrame, business_date: date, policy: CollectionPolicy) -> DataFrame:
-    """One row per feed and day to fetch. ``due`` is false for days that are only fetched again."""
-    end = weekdays_before(F.lit(business_date), max(policy.lag_days, 1))
-    initial = F.lit(policy.backfill_from) if policy.backfill_from else F.date_sub(end, policy.initial_days)
-    start = F.least(F.coalesce(F.date_add("watermark", 1), initial), end)
-    first, last = weekday_number(F.date_sub(start, 1)) + 1, weekday_number(end)
-    if policy.oldest_first:
-        last = F.least(last, first + policy.day_limit - 1)
-    else:
-        first = F.greatest(first, last - policy.day_limit + 1)
+def backlogs(feeds: DataFrame, watermarks: DataFrame, business_date: date, policy: CollectionPolicy) -> DataFrame:
+    """One row per feed and outstanding ``day``, with the feed's ``watermark`` and whether the day is ``due``."""
+    own_lags = [F.when(F.col("feed") == feed, days) for feed, days in policy.feed_lag_days.items()]
+    lag = F.greatest(F.coalesce(*own_lags, F.lit(policy.lag_days)), F.lit(1))
+    last = weekday_number(F.date_sub(F.lit(business_date), 1)) + 1 - lag
+    initial = F.lit(policy.backfill_from) if policy.backfill_from else F.date_sub(weekday_at(last), policy.initial_days)
+    first = F.least(weekday_number(F.coalesce("watermark", F.date_sub(initial, 1))) + 1, last)
+    in_turn = F.sequence(first, last) if policy.oldest_first else F.sequence(last, first)
     return (
         feeds.select("feed")
         .distinct()
         .join(watermarks, "feed", "left")
-        .withColumn("due_number", F.explode(F.sequence(first, last)))
+        .select("*", F.posexplode(in_turn).alias("turn", "number"))
+        .withColumns({"day": weekday_at(F.col("number")), "due": F.col("turn") < policy.day_limit})
+        .select(*FEED_DAY, "watermark", "due")
+    )
+
+
+def days_to_fetch(backlog: DataFrame, policy: CollectionPolicy, retried: DataFrame | None = None) -> DataFrame:
+    """The due days of a backlog, those before them that are fetched again, and any ``retried`` ones."""
+    days = (
+        backlog.where("due")
         .withColumn("days_back", F.explode(F.sequence(F.lit(0), F.lit(policy.reprocess_days))))
-        .withColumn("day", F.date_sub(weekday_at(F.col("due_number")), F.col("days_back")))
+        .withColumn("day", F.date_sub("day", F.col("days_back")))
         .where(is_weekday(F.col("day")))
-        .groupBy(*FEED_DAY, "watermark")
-        .agg((F.min("days_back") == 0).alias("due"))
+    )
+    if retried is not None:
+        days = days.unionByName(retried.select(*FEED_DAY), allowMissingColumns=True)
+    return days.groupBy(*FEED_DAY).agg(
+        F.max("watermark").alias("watermark"), F.min("days_back").eqNullSafe(0).alias("due")
     )
 
 
+def work_plan(feeds: DataFrame, watermarks: DataFrame, business_date: date, policy: CollectionPolicy) -> DataFrame:
+    """One row per feed and day to fetch. ``due`` is false for days that are only fetched again."""
+    return days_to_fetch(backlogs(feeds, watermarks, business_date, policy), policy)
+
+
 def planned_responses(responses: DataFrame, plan: DataFrame) -> DataFrame:
     """The last answer for each planned day. It is chosen from the ids alone, so other bodies are not parsed."""
     last_calls = (
@@ -68,23 +86,41 @@ def planned_responses(responses: DataFrame, plan: DataFrame) -> DataFrame:
     return responses.join(last_calls.select("response_id"), "response_id", "left_semi")
 
 
-def feed_outcomes(plan: DataFrame, collected: DataFrame) -> DataFrame:
-    """Per feed, its processed and failed days, and ``new_watermark`` if the watermark can move.
+def day_outcomes(backlog: DataFrame, plan: DataFrame, collected: DataFrame) -> DataFrame:
+    """Every outstanding or planned day with its ``metrics`` and its ``outcome``: collected, failed or skipped.
+
+    A planned day that gave no metric has failed.
+    """
+    delivered = collected.select("feed", F.col("business_date").alias("day"), F.lit(True).alias("metric"))
+    days = plan.withColumn("planned", F.lit(True))
+    for part in (backlog, delivered):
+        days = days.unionByName(part, allowMissingColumns=True)
+    outcome = F.when(F.count("metric") > 0, "collected").when(F.count("planned") > 0, "failed").otherwise("skipped")
+    return days.groupBy(*FEED_DAY).agg(
+        F.max("watermark").alias("watermark"),
+        F.max("due").alias("due"),
+        F.count("metric").alias("metrics"),
+        outcome.alias("outcome"),
+    )
+
+
+def feed_outcomes(days: DataFrame) -> DataFrame:
+    """Per feed, its ``day_outcomes`` counted, and its watermark before and after.
 
-    A day that gave no metric has failed. The watermark moves only forward, and never past a failed due day.
+    The watermark moves only forward, and never past a failed due day.
     """
-    delivered = collected.groupBy("feed", F.col("business_date").alias("day")).agg(F.count("*").alias("metrics"))
-    failed, day = F.col("metrics").isNull(), F.col("day")
-    blocked = F.bool_or(F.col("due") & failed).over(Window.partitionBy("feed").orderBy(day))
-    reached = F.col("due") & ~F.col("blocked") & F.coalesce(day > F.col("watermark"), F.lit(True))
+    outcome, day = F.col("outcome"), F.col("day")
+    blocked = F.bool_or(F.col("due") & (outcome == "failed")).over(Window.partitionBy("feed").orderBy(day))
+    reached = F.max(F.when(F.col("due") & ~F.col("blocked"), day))
     return (
-        plan.join(delivered, FEED_DAY, "left")
-        .withColumn("blocked", blocked)
+        days.withColumn("blocked", blocked)
         .groupBy("feed")
         .agg(
-            F.count("metrics").alias("processed_days"),
-            F.count_if(failed).alias("failed_days"),
-            F.coalesce(F.sum("metrics"), F.lit(0)).alias("metrics"),
-            F.max(F.when(reached, day)).alias("new_watermark"),
+            F.max("watermark").alias("old_watermark"),
+            F.count_if(outcome == "skipped").alias("skipped_days"),
+            F.count_if(outcome == "collected").alias("processed_days"),
+            F.count_if(outcome == "failed").alias("failed_days"),
+            F.sum("metrics").alias("metrics"),
+            F.greatest(F.max("watermark"), reached).alias("new_watermark"),
         )
     )

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from daymark.clock import MINUTE, epoch_ms
 from daymark.frames import with_computed
 from daymark.functions.calendar import SECONDS_PER_DAY, duration_seconds, midnight_seconds, parse_biz_date
+from daymark.functions.json_values import as_text
 from daymark.functions.labels import label_json
 from daymark.functions.numbers import floor_div
-from daymark.functions.variants import as_text, field
 from daymark.operators.skew import greatest_per, join_lookup, number_rows
 from daymark.operators.store import LOOKBACK, label
-from daymark.sources.documents import with_document
+from daymark.sources.documents import with_object
 
 CONVERTED_SUFFIX = "_converted"
 OVERLAP = 10 * MINUTE
@@ -148,15 +148,14 @@ def read_windows(executions: DataFrame, watermarks: DataFrame, now: datetime) ->
     settings = F.col("document")
 
     def duration(name: str, default: timedelta) -> Column:
-        setting = field(settings, name)
-        spelled = F.schema_of_variant(setting).isin("STRING", "BIGINT")
-        return duration_seconds(F.when(spelled, setting.cast("string")), default)
+        whole_number = settings[name].try_cast("bigint").cast("string")
+        return duration_seconds(F.coalesce(as_text(settings[name]), whole_number), default)
 
     converters = executions.where(F.col("job_type") == "converter")
     latest = greatest_per(converters, ["job_id"], ["started_at", "execution_id", "config_json"])
-    sources = with_document(latest, "config_json").select(
+    sources = with_object(latest, "config_json").select(
         "job_id",
-        F.explode(comma_list(as_text(field(settings, "jobs")))).alias("job"),
+        F.explode(comma_list(as_text(settings["jobs"]))).alias("job"),
         duration("source_overlap_duration", OVERLAP).alias("overlap_s"),
         duration("source_initial_lookback", LOOKBACK).alias("lookback_s"),
     )

@@ -1,8 +1,7 @@
 """Bring series onto a daily or weekday calendar.
 
-Every analysis starts by reducing points to one value per series and day, which each task does before the
-shuffle. From then on a series is bounded by the calendar however many points it has, so windows over one
-series and arrays that hold one series are safe.
+Every analysis starts by reducing points to one value per series and day. From then on a series is bounded by the
+calendar however many points it has, so windows over one series and arrays that hold one series are safe.
 """
 
 from __future__ import annotations
@@ -150,14 +149,36 @@ def histories(points: DataFrame) -> DataFrame:
     """One row per series with points: its daily ``values``, their ``days``, and whether it ``has_infinite`` points.
 
     ``filled`` has a value for every day from the first to the last, a missing one repeating the one before.
+    Points are shuffled once, by series and month, which splits a busy series. Only each month's arrays move again.
     """
-    days = by_series(compact_days(points).select(*SERIES_ID, "day", "value", "infinite_points"))
+    value, at, month = F.col("metric_value"), F.col("metric_timestamp"), [*SERIES_ID, "month"]
+    entry = F.when(F.col("value").isNotNull(), F.struct(F.unix_date("day").alias("day"), "value"))
+    has_infinite = F.bool_or("has_infinite").alias("has_infinite")
+    months = (
+        points.select(*SERIES_ID, at, value, F.trunc(_day(), "month").alias("month"))
+        .repartition(*month)
+        .groupBy(*month, _day())
+        .agg(
+            F.max_by(value, F.when(is_finite(value), at)).alias("value"),
+            F.bool_or(is_infinite(value)).alias("has_infinite"),
+        )
+        .groupBy(*month)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), has_infinite)
+        .select(*month, "entries.day", "entries.value", "has_infinite")
+        .withColumnsRenamed({"day": "days", "value": "values"})
+    )
 
     def until_next(value: Column, at: Column) -> Column:
         return F.array_repeat(value, F.coalesce(F.get("days", at + 1) - F.get("days", at), F.lit(1)))
 
-    series = as_arrays(days, has_infinite=F.max("infinite_points") > 0)
-    return series.withColumn("filled", F.flatten(F.transform("values", until_next)))
+    return (
+        by_series(months)
+        .groupBy(*SERIES_ID)
+        .agg(F.sort_array(F.collect_list(F.struct("month", "days", "values"))).alias("months"), has_infinite)
+        .transform(with_computed, days=F.flatten("months.days"), values=F.flatten("months.values"))
+        .withColumn("filled", F.flatten(F.transform("values", until_next)))
+        .drop("months")
+    )
 
 
 def zscores(days: DataFrame) -> DataFrame:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR
 from daymark.frames import with_computed
 from daymark.functions.calendar import business_date, count_weekdays, weekdays_after, weekdays_before
-from daymark.functions.labels import label_map, series_text
+from daymark.functions.json_values import as_number, as_text, members
+from daymark.functions.labels import label_json, label_map, labels_from_pairs, series_text
+from daymark.functions.numbers import floor_div
 from daymark.functions.secrets import is_secret, json_leaves, shareable_value
-from daymark.functions.variants import as_number, field
 from daymark.operators.store import SCHEDULER_JOB
-from daymark.sources.documents import with_document
+from daymark.sources.documents import with_object
+from daymark.sources.exposition import IDENTIFIER
+
+# The job types that move data, and whose status is therefore published.
+DATA_JOB_TYPES = ("collector", "extractor", "converter", "series_extract", "forecast")
 
 # The result fields that hold each job type's counters, in order of preference. None stands for other types.
 PROCESSED_FIELDS = {
@@ -48,20 +55,19 @@ def success_rate(processed: Column, failed: Column) -> Column:
 
 
 def _counter(fields_by_type: dict[str | None, tuple[str, ...]]) -> Column:
-    def paths(job_type: str | None) -> Column:
-        return F.lit([f"$.{name}" for name in fields_by_type[job_type]]).cast("array<string>")
+    def names(job_type: str | None) -> Column:
+        return F.lit(list(fields_by_type[job_type])).cast("array<string>")
 
-    by_type = label_map({job_type: paths(job_type) for job_type in fields_by_type if job_type})
+    by_type = label_map({job_type: names(job_type) for job_type in fields_by_type if job_type})
     numbers = F.transform(
-        F.coalesce(by_type[F.col("job_type")], paths(None)),
-        lambda path: as_number(F.try_variant_get("document", path, "variant"), "bigint"),
+        F.coalesce(by_type[F.col("job_type")], names(None)), lambda name: as_number(F.col("result")[name], "bigint")
     )
     return F.get(F.array_compact(numbers), 0)
 
 
 def with_counters(executions: DataFrame) -> DataFrame:
     """Add ``processed`` and ``failed`` from each result; null where it holds no such number."""
-    results = with_document(executions, "result_json")
+    results = with_object(executions, "result_json", "result")
     return with_computed(results, processed=_counter(PROCESSED_FIELDS), failed=_counter(FAILED_FIELDS))
 
 
@@ -80,20 +86,44 @@ def telemetry_lines(metrics: DataFrame) -> DataFrame:
     return metrics.select(F.concat_ws(" ", series, "value", F.unix_millis("ended_at")).alias("line"))
 
 
+def _with_status(executions: DataFrame) -> DataFrame:
+    status = F.when(F.col("exit_code") == 0, run_status(F.col("processed"), F.col("failed"))).otherwise("failure")
+    return with_counters(executions).fillna(0, ["processed", "failed"]).withColumn("status", status)
+
+
 def outcomes(executions: DataFrame) -> DataFrame:
     """Each execution's status and success rate. One that did not exit cleanly is a "failure"."""
-    processed, failed = F.col("processed"), F.col("failed")
-    status = F.when(F.col("exit_code") == 0, run_status(processed, failed)).otherwise("failure")
+    rate = success_rate(F.col("processed"), F.col("failed")).alias("success_rate")
+    return _with_status(executions).select("execution_id", "job_type", "processed", "failed", "status", rate)
+
+
+def status_samples(executions: DataFrame) -> DataFrame:
+    """A sample for each execution of a data job, also as a text ``line``: 1 for a full success, else 0.
+
+    Its labels are the job, the status and the configured environment, and over those the configured labels.
+    """
+    settings, labels, seconds = F.col("settings"), F.col("labels"), floor_div(F.unix_micros("ended_at"), 10**6)
+    environment = F.coalesce(as_text(settings["env"]), F.lit("default"))
+    defaults = label_map({"job_id": F.col("job_id"), "status": F.col("status"), "env": environment})
+    texts = F.transform_values(members(settings["labels"]), lambda _, value: as_text(value))
+    configured = F.map_filter(texts, lambda name, value: name.rlike(rf"\A{IDENTIFIER}\z") & value.isNotNull())
+    judged = _with_status(executions.where(F.col("job_type").isin(*DATA_JOB_TYPES)))
     return (
-        with_counters(executions)
-        .fillna(0, ["processed", "failed"])
+        with_object(judged, "config_json", "settings")
+        .transform(with_computed, pairs=F.concat(F.map_entries(defaults), F.nvl(F.map_entries(configured), F.array())))
+        .withColumns({
+            "metric_name": F.concat("job_type", F.lit("_job_status")),
+            "labels": labels_from_pairs(F.col("pairs")),
+            "value": (F.col("status") == "success").cast("int"),
+        })
         .select(
             "execution_id",
-            "job_type",
-            processed,
-            failed,
-            status.alias("status"),
-            success_rate(processed, failed).alias("success_rate"),
+            "metric_name",
+            "status",
+            label_json(labels).alias("labels"),
+            "value",
+            F.timestamp_seconds(seconds).alias("ts"),
+            F.concat_ws(" ", series_text(F.col("metric_name"), labels), "value", seconds).alias("line"),
         )
     )
 
@@ -102,7 +132,7 @@ def execution_calendar(executions: DataFrame, horizon_days: int = 20, lookback_d
     """Each execution's business date by its own cutoff hour, and the weekday ranges that follow from it."""
     hour, day = F.col("configured_hour"), F.col("business_date")
     configured = with_computed(
-        with_document(executions, "config_json"), configured_hour=as_number(field(F.col("document"), "cutoff_hour"))
+        with_object(executions, "config_json"), configured_hour=as_number(F.col("document")["cutoff_hour"])
     )
     cutoff = F.when(hour % 1 == 0, hour).otherwise(CUTOFF_HOUR)
     return configured.withColumn("business_date", business_date(F.col("started_at"), cutoff)).select(
@@ -114,12 +144,12 @@ def execution_calendar(executions: DataFrame, horizon_days: int = 20, lookback_d
     )
 
 
-def masked_settings(executions: DataFrame) -> DataFrame:
-    """One row per execution and setting at any depth, with secrets masked."""
+def masked_settings(executions: DataFrame, extra_words: Sequence[str] = ()) -> DataFrame:
+    """One row per execution and setting at any depth, with secrets masked. ``extra_words`` also mark keys as secret."""
     leaf = F.col("leaf")
     return executions.select("execution_id", F.explode(json_leaves(F.col("config_json"))).alias("leaf")).select(
         "execution_id",
         leaf["path"].alias("path"),
-        is_secret(leaf).alias("masked"),
-        shareable_value(leaf).alias("value"),
+        is_secret(leaf, extra_words).alias("masked"),
+        shareable_value(leaf, extra_words).alias("value"),
     )

@@ -113,20 +113,26 @@ def resume_points(runs: DataFrame, now: datetime, lookback: timedelta = LOOKBACK
 def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: timedelta = HOUR) -> DataFrame:
     """One row per run and series it matches, with ``points``: the latest sample of each step that has one.
 
-    ``runs`` holds parsed selectors, whose steps go from ``resume_from`` to ``now``. A sample serves exactly one
-    step of a run, so no grid is built; and the number of steps bounds the array, whatever a series sends.
+    ``runs`` holds parsed selectors, whose steps go from ``resume_from`` to ``now``. They are tested once per series,
+    and ``decided`` tells whether that worked. A sample serves exactly one step of a run, so no grid is built; and
+    the number of steps bounds the array, whatever a series sends.
     """
     resume_from, at = F.col("resume_from"), F.col("metric_timestamp")
-    earliest = runs.agg(F.timestamp_micros(F.unix_micros(F.min(resume_from)) - micros(step))).scalar()
-    named = samples.where((F.col("metric_name") != "") & (F.col("ts") > earliest) & (F.col("ts") <= F.lit(now)))
-    selectable = named.withColumn("labels", with_labels(F.col("labels"), {NAME: F.col("metric_name")}))
-    matched = match_selectors(selectable, runs.select("run_id", "job_id", resume_from, "matchers"), ["ts", "value"])
-    stepped = matched.withColumns(
-        {
-            "job": F.coalesce(label("job"), F.col("job_id")),
-            "labels": label_json(F.col("labels"), without=(NAME, "job")),
-            "metric_timestamp": next_step(F.col("ts"), step, origin=resume_from),
-        }
-    ).where(at.between(resume_from, F.lit(now)))
-    latest = latest_per(stepped, ["run_id", *SERIES_NAME, "metric_timestamp"])
-    return latest.groupBy("run_id", *SERIES_NAME).agg(F.collect_list(F.struct(at, "ts", "value")).alias("points"))
+    earliest = runs.agg(F.unix_micros(F.min(resume_from)) - micros(step)).first()[0]
+    recent = (F.col("ts") > F.timestamp_micros(F.lit(earliest).cast("bigint"))) & (F.col("ts") <= F.lit(now))
+    named = samples.where((F.col("metric_name") != "") & recent).withColumn("labels", F.map_entries("labels"))
+    # Samples find their series by 128 bits, so that their label texts need not be shuffled.
+    digest = {half: F.xxhash64(F.lit(half), "metric_name", "labels") for half in ("high", "low")}
+    selectable = with_labels(F.map_from_entries("labels"), {NAME: F.col("metric_name")})
+    series = named.select("metric_name", "labels").distinct().withColumns({**digest, "labels": selectable})
+    matched = match_selectors(series, runs.select("run_id", "job_id", resume_from, "matchers"), list(digest))
+    matched = matched.withColumns(
+        {"job": F.coalesce(label("job"), F.col("job_id")), "labels": label_json(F.col("labels"), without=(NAME, "job"))}
+    )
+    values = named.withColumns(digest).select(*digest, "ts", "value")
+    stepped = join_lookup(values, matched, list(digest), ["ts", "value"], salts=4).withColumn(
+        "metric_timestamp", next_step(F.col("ts"), step, origin=resume_from)
+    )
+    keys = ["run_id", *SERIES_NAME, "decided"]
+    latest = latest_per(stepped.where(at.between(resume_from, F.lit(now))), [*keys, "metric_timestamp"])
+    return latest.groupBy(*keys).agg(F.collect_list(F.struct(at, "ts", "value")).alias("points"))

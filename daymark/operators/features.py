@@ -74,16 +74,20 @@ def _is_peak(reach: int, sign: int = 1) -> Column:
     return F.when(inside, value > F.array_max(around) if sign > 0 else value < F.array_min(around))
 
 
-def _last_of_its_value() -> Column:
+def _last_of_its_value(position: Column) -> Column:
     """Walking the sorted values, whether this position ends a run of equal ones."""
-    position = F.col("position")
     return ~F.get("ranked", position).eqNullSafe(F.get("ranked", position + 1))
 
 
+def _tallies() -> Column:
+    """For each distinct value in order, how many values are no greater."""
+    return F.filter(F.sequence(F.lit(1), F.size("ranked")), lambda count: _last_of_its_value(count - 1))
+
+
 def _entropy_bits() -> Column:
     position = F.col("position")
-    share = (position + 2 - F.array_position("ranked", F.get("ranked", position))) / F.size("run")
-    return F.sum(F.when(_last_of_its_value(), share * F.log2(1 / share)))
+    share = (F.get("tallies", position) - F.coalesce(F.get("tallies", position - 1), F.lit(0))) / F.size("run")
+    return F.sum(share * F.log2(1 / share))
 
 
 def _normalized_entropy() -> Column:
@@ -119,12 +123,12 @@ FEATURES: dict[str, Callable[[], Column]] = {
     "local_minima": lambda: F.count_if(_is_peak(1, sign=-1)),
     "peaks": lambda: F.count_if(_is_peak(PEAK_REACH)),
     "outlier_ratio": lambda: F.avg(is_beyond_fences(F.col("value")).cast("int")),
-    "distinct_values": lambda: F.count_if(_last_of_its_value()),
+    "distinct_values": lambda: F.count_if(_last_of_its_value(F.col("position"))),
     "entropy_bits": _entropy_bits,
     "normalized_entropy": _normalized_entropy,
 }
 
-# These are taken once from a series' row, before it is exploded.
+# These are taken once from a series' row, before it is exploded, unless the row has them already.
 SERIES_FEATURES: dict[str, Callable[[], Column]] = {
     "data_points": lambda: F.size("days").cast("bigint"),
     "has_infinite": lambda: F.col("has_infinite"),
@@ -143,14 +147,15 @@ def profile(
     histories: DataFrame, names: Sequence[str], filled: bool = True, custom: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per series with the named features of its filled or its observed values, and ``custom`` aggregates."""
-    once = {name: SERIES_FEATURES[name]() for name in names if name in SERIES_FEATURES}
-    aggregates = {name: F.max(name) if name in once else FEATURES[name]() for name in names} | dict(custom or {})
+    once = {name: SERIES_FEATURES[name]() for name in names if name in SERIES_FEATURES.keys() - histories.columns}
+    aggregates = {name: FEATURES[name]() if name in FEATURES else F.max(name) for name in names} | dict(custom or {})
     origin, length = F.col("origin"), F.size("run")
+    counted = {"tallies": _tallies()} if {"entropy_bits", "normalized_entropy"} & set(names) else {}
     total_rise = F.aggregate("run", F.lit(0.0), lambda total, value: total + (value - origin))
     return (
         histories.withColumn("run", F.col("filled" if filled else "values"))
         .withColumns({"ranked": F.sort_array("run"), **once})
-        .transform(with_computed, origin=F.get("ranked", F.shiftright(length, 1)))
+        .transform(with_computed, origin=F.get("ranked", F.shiftright(length, 1)), **counted)
         .withColumns({"mean_rise": F.try_divide(total_rise, length), **quartiles(F.col("ranked"))})
         .select("*", F.posexplode_outer("run").alias("position", "value"))
         .withColumn("rise", F.col("value") - origin)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+from collections.abc import Mapping
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR
 from daymark.functions.calendar import business_date, midnight
+from daymark.functions.json_values import as_number, as_switch, as_text
 from daymark.functions.numbers import is_finite
-from daymark.functions.variants import as_number, as_text, field
-from daymark.models.trend import CHANGEPOINT_COUNT, CHANGEPOINT_RANGE
+from daymark.models.trend import CHANGEPOINT_RANGE, DEFAULT_COUNT, ITERATIONS
 from daymark.operators.catalog import SERIES_ID, selectable_catalog
 from daymark.operators.daily import HISTORY_DAYS, by_series, compact_days
 from daymark.operators.selectors import match_selectors, parse_selectors
-from daymark.sources.documents import with_document
+from daymark.sources.documents import with_object
 
 DEFAULT_SETTINGS = {
     "history_days": HISTORY_DAYS,
@@ -25,31 +27,62 @@ DEFAULT_SETTINGS = {
     "min_history_points": 30,
     "cutoff_hour": CUTOFF_HOUR,
 }
+_YEARLY_ONLY = {"yearly_seasonality": True, "weekly_seasonality": False}
+# Sets of model parameters that are worth comparing for a series without a configuration yet.
+PARAMETER_SETS = {
+    "default": _YEARLY_ONLY,
+    "flexible_trend": _YEARLY_ONLY | {"changepoint_prior_scale": 0.5, "n_changepoints": 50},
+    "rigid_trend": _YEARLY_ONLY | {"changepoint_prior_scale": 0.001},
+    "strong_seasonality": _YEARLY_ONLY | {"seasonality_prior_scale": 50},
+    "multiplicative": _YEARLY_ONLY | {"seasonality_mode": "multiplicative", "changepoint_prior_scale": 0.1},
+}
+_FIT_PARAMETERS = ("iterations",)
+
 
+def with_model(configs: DataFrame) -> DataFrame:
+    """Add the ``model`` that ``model_params`` and ``fit_params`` describe.
 
-def _model_settings(parameters: Column) -> Column:
-    """A parameter that is missing, of the wrong type or out of range takes its default."""
+    A parameter that is missing, of the wrong type or out of range takes its default.
+    """
+    parameters = F.col("_model")
 
     def scale(name: str, default: float) -> Column:
-        value = as_number(field(parameters, name))
+        value = as_number(parameters[name])
         return F.when((value >= 0) & is_finite(value), F.greatest(value, F.lit(1e-9))).otherwise(default)
 
-    def switch(name: str) -> Column:
-        return F.try_variant_get(parameters, f"$.{name}", "boolean")
-
-    width, mode = as_number(field(parameters, "interval_width")), as_text(field(parameters, "seasonality_mode"))
-    count = as_number(field(parameters, "n_changepoints"), "int")
-    share = as_number(field(parameters, "changepoint_range"))
-    return F.struct(
-        F.when(count >= 0, count).otherwise(CHANGEPOINT_COUNT).alias("n_changepoints"),
+    width, mode = as_number(parameters["interval_width"]), as_text(parameters["seasonality_mode"])
+    count, share = as_number(parameters["n_changepoints"], "int"), as_number(parameters["changepoint_range"])
+    iterations = as_number(F.col("_fit")["iterations"], "int")
+    model = F.struct(
+        F.when(count >= 0, count).otherwise(DEFAULT_COUNT).alias("n_changepoints"),
         F.when(share.between(0, 1), share).otherwise(CHANGEPOINT_RANGE).alias("changepoint_range"),
         scale("changepoint_prior_scale", 0.05).alias("changepoint_prior_scale"),
         scale("seasonality_prior_scale", 10.0).alias("seasonality_prior_scale"),
         F.when(mode == "multiplicative", mode).otherwise("additive").alias("seasonality_mode"),
-        F.coalesce(switch("weekly_seasonality"), F.lit(True)).alias("weekly_seasonality"),
-        switch("yearly_seasonality").alias("yearly_seasonality"),
+        F.coalesce(as_switch(parameters["weekly_seasonality"]), F.lit(True)).alias("weekly_seasonality"),
+        as_switch(parameters["yearly_seasonality"]).alias("yearly_seasonality"),
         F.when((width >= 0) & (width < 1), width).otherwise(0.8).alias("interval_width"),
+        F.when(iterations > 0, iterations).otherwise(ITERATIONS).alias("iterations"),
     )
+    parsed = with_object(with_object(configs, "model_params", "_model"), "fit_params", "_fit")
+    return parsed.select(*configs.columns, model.alias("model"))
+
+
+def parameter_sets(spark: SparkSession, sets: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """Each named ``parameter_set`` with the ``model_params`` and ``fit_params`` that a configuration would hold."""
+
+    def listed(name: str) -> Column:
+        model, fit = ({k: v for k, v in sets[name].items() if (k in _FIT_PARAMETERS) == part} for part in (False, True))
+        texts = {"parameter_set": name, "model_params": json.dumps(model), "fit_params": json.dumps(fit)}
+        return F.struct(*[F.lit(text).alias(column) for column, text in texts.items()])
+
+    return spark.tvf.inline(F.array(*map(listed, sets)))
+
+
+def _days_before(day: Column, days: Column) -> Column:
+    """Stops at the ends of the calendar, beyond which there are no points, instead of overflowing."""
+    earliest, latest = (F.lit((bound - date(1970, 1, 1)).days) for bound in (date.min, date.max))
+    return F.date_from_unix_date(F.least(F.greatest(F.unix_date(day) - days, earliest), latest).cast("int"))
 
 
 def enabled_configs(
@@ -57,26 +90,26 @@ def enabled_configs(
 ) -> DataFrame:
     """The enabled configurations, of one scheduled job or all, with ``model``, ``matchers`` and history window.
 
-    The window ends ``history_offset_days`` before the business date. All configurations share that date,
+    The window ends ``history_offset_days`` before the ``business_date``. All configurations share that date,
     unless ``own_cutoff`` lets each derive it from its own cutoff hour.
     """
     enabled = configs.where("enabled")
     if job_id is not None:
         enabled = enabled.where(F.col("job_id") == job_id)
-    day = business_date(F.lit(now), F.col("cutoff_hour") if own_cutoff else F.lit(CUTOFF_HOUR))
+    day, offset = F.col("business_date"), F.col("history_offset_days").cast("bigint")
+    cutoff = F.col("cutoff_hour") if own_cutoff else F.lit(CUTOFF_HOUR)
     return parse_selectors(
-        with_document(enabled.fillna(DEFAULT_SETTINGS).withColumn("text", F.col("model_params")), "text")
-        .withColumn("model", _model_settings(F.col("document")))
-        .withColumn("history_end", F.date_sub(day, "history_offset_days"))
-        .withColumn("history_start", F.date_sub("history_end", "history_days"))
-        .drop("document")
+        with_model(enabled.fillna(DEFAULT_SETTINGS))
+        .withColumn("business_date", business_date(F.lit(now), cutoff))
+        .withColumn("history_end", _days_before(day, offset))
+        .withColumn("history_start", _days_before(day, offset + F.col("history_days")))
     )
 
 
 def selected_series(configs: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
-    """One row per parsed configuration and catalog series it picks, with the ``carried`` settings."""
-    selectors = configs.select("config_id", "matchers", *carried)
-    return match_selectors(selectable_catalog(catalog), selectors, SERIES_ID).select("config_id", *SERIES_ID, *carried)
+    """One row per parsed configuration and catalog series it picks, with ``decided`` and the ``carried`` settings."""
+    pairs = match_selectors(selectable_catalog(catalog), configs.select("config_id", "matchers", *carried), SERIES_ID)
+    return pairs.select("config_id", *SERIES_ID, *carried, "decided")
 
 
 def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame) -> DataFrame:
@@ -85,8 +118,8 @@ def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame)
     Points are reduced to days before the join, so overlapping configurations multiply days and not points.
     """
     at = F.col("metric_timestamp")
-    earliest = configs.agg(midnight(F.min("history_start"))).scalar()
-    until = configs.agg(midnight(F.date_add(F.max("history_end"), 1))).scalar()
+    bounds = configs.agg(F.unix_date(F.min("history_start")), F.unix_date(F.max("history_end")) + 1).first()
+    earliest, until = (midnight(F.date_from_unix_date(F.lit(day or 0))) for day in bounds)
     return (
         by_series(compact_days(points.where((at >= earliest) & (at < until))))
         .join(selection, SERIES_ID)
@@ -96,7 +129,7 @@ def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame)
 
 def workloads(configs: DataFrame, catalog: DataFrame, points: DataFrame) -> DataFrame:
     """Each resolved configuration with the number of series it picks and of their points in its window."""
-    selection = selected_series(configs, catalog, "history_start", "history_end")
+    selection = selected_series(configs, catalog, "history_start", "history_end").where("decided")
     series = selection.groupBy("config_id").agg(F.count("*").alias("series"))
     sizes = days_in_windows(configs, selection, points).groupBy("config_id").agg(F.sum("points").alias("points"))
     return (

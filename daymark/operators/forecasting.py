@@ -6,11 +6,12 @@ fields are null if the series was skipped or its fit failed. ``forecast_days`` t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import with_computed
 from daymark.functions.calendar import midnight, next_weekdays
 from daymark.functions.labels import label_json, with_labels
 from daymark.models.arima import forecast_arima
@@ -23,6 +24,8 @@ from daymark.operators.skew import greatest_per, join_lookup
 
 HORIZON = 20
 ADAPTIVE_HORIZON = 90
+# A century of weekdays. A run that asks for more fails by itself, before it can exhaust an executor.
+MAX_HORIZON = 26_100
 MIN_HISTORY = 30
 FLOOR_FLEXIBILITY = 0.5
 INTERVAL_WIDTH = 0.95
@@ -37,7 +40,7 @@ _BAND_FIELDS = "yhat array<double>, yhat_lower array<double>, yhat_upper array<d
 
 def trend_fit(values: Column, **settings: Column) -> Column:
     """The trend model's answer for a row's ``days`` and ``future``; see ``forecast_trend`` for the settings."""
-    returns = f"trend array<double>, {_BAND_FIELDS}, fit_rmse double"
+    returns = f"trend array<double>, {_BAND_FIELDS}, fit_rmse double, converged boolean"
     return per_series(forecast_trend, returns, days=F.col("days"), values=values, future=F.col("future"), **settings)
 
 
@@ -109,21 +112,22 @@ def adaptive_fits(parameters: DataFrame, horizon: int = ADAPTIVE_HORIZON) -> Dat
     return capped.withColumn("fit", fit).drop("days", "values")
 
 
-def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
-    """Per configuration and series, its model of the weekday frame of ``days``, which lie in its window.
-
-    A series with an infinite point there gives no row.
-    """
-    keys, model = ["config_id", *SERIES_ID], F.col("model")
-    clean = (
-        days.select(*keys, "day", "value", "infinite_points")
-        .withColumn("infinite_points", F.sum("infinite_points").over(whole_series(keys)))
-        .where((F.col("infinite_points") == 0) & F.col("value").isNotNull())
+def _training_frames(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key among ``compact_days``, with its weekday frame. One with an infinite point has no frame."""
+    days = days.select(*keys, "day", "value", "infinite_points")
+    usable = ((F.sum("infinite_points") == 0) & (F.count("value") > 0)).alias("usable")
+    clean = days.withColumn("infinite_points", F.sum("infinite_points").over(whole_series(keys))).where(
+        (F.col("infinite_points") == 0) & F.col("value").isNotNull()
     )
-    settings = configs.select("config_id", "model", "forecast_horizon_days", "min_history_points")
+    return days.groupBy(*keys).agg(usable).join(as_arrays(weekday_frames(clean, keys), keys), list(keys), "left")
+
+
+def _model_fits(frames: DataFrame, *kept: str) -> DataFrame:
+    """Fit each frame by its ``model``, ``forecast_horizon_days`` and ``min_history_points``."""
+    model, enough = F.col("model"), F.col("usable") & (F.size("values") >= F.col("min_history_points"))
     two_years = F.array_max("days") - F.array_min("days") >= 730
     fit = trend_fit(
-        _values_if((F.size("values") >= F.col("min_history_points")) & (F.size("future") > 0)),
+        _values_if(enough & (F.size("future") > 0)),
         seasons=season_names(["weekly", "yearly"]),
         flexibility=model["changepoint_prior_scale"],
         changepoint_count=model["n_changepoints"],
@@ -131,25 +135,64 @@ def configured_fits(configs: DataFrame, days: DataFrame) -> DataFrame:
         season_scale=model["seasonality_prior_scale"],
         multiplicative=model["seasonality_mode"] == "multiplicative",
         interval_width=model["interval_width"],
+        iterations=model["iterations"],
     )
-    return (
-        join_lookup(as_arrays(weekday_frames(clean, keys), keys), settings, ["config_id"], SERIES_ID)
-        .withColumns(
-            {
-                "future": _weekdays_ahead(F.col("forecast_horizon_days")),
-                "weekly": model["weekly_seasonality"],
-                "yearly": F.coalesce(model["yearly_seasonality"], two_years),
-            }
-        )
-        .select(*keys, "future", fit.alias("fit"))
-    )
+    return frames.withColumns(
+        {
+            "future": _weekdays_ahead(F.when(~is_too_far_ahead(), F.col("forecast_horizon_days"))),
+            "weekly": model["weekly_seasonality"],
+            "yearly": F.coalesce(model["yearly_seasonality"], two_years),
+        }
+    ).select(*kept, "future", fit.alias("fit"))
+
+
+def is_too_far_ahead() -> Column:
+    """Whether a configuration asks for more than ``MAX_HORIZON`` days, and so gets no forecast."""
+    return F.col("forecast_horizon_days") > MAX_HORIZON
+
+
+def configured_fits(configs: DataFrame, days: DataFrame, *carried: str) -> DataFrame:
+    """Per configuration and series with ``days`` in its window, its model of their weekday frame."""
+    keys = ["config_id", *SERIES_ID]
+    settings = configs.select("config_id", "model", "forecast_horizon_days", "min_history_points", *carried)
+    return _model_fits(join_lookup(_training_frames(days, keys), settings, ["config_id"], SERIES_ID), *keys, *carried)
+
+
+def parameter_set_fits(models: DataFrame, days: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Per series and ``parameter_set``, of which there are a handful, that set's ``model`` of the weekday frame."""
+    listed = models.agg(F.collect_list(F.struct("parameter_set", "model"))).scalar()
+    settings = {"sets": listed, "forecast_horizon_days": F.lit(horizon), "min_history_points": F.lit(MIN_HISTORY)}
+    frames = _training_frames(by_series(days), SERIES_ID).withColumns(settings).select("*", F.inline_outer("sets"))
+    return _model_fits(frames, *SERIES_ID, "parameter_set", "model")
+
+
+def forecast_levels(fits: DataFrame) -> DataFrame:
+    """The fitted rows with the mean and the spread of their forecast, and the means of its bounds."""
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value / F.size("future"))
+
+    # Distances from the first day, as shares of the largest, are exactly 0 for a constant and cannot overflow.
+    yhat, shares = F.col("fit.yhat"), F.col("shares")
+    levels = with_computed(
+        fits.where(is_fitted()),
+        yhat_mean=mean(yhat),
+        lower_mean=mean(F.col("fit.yhat_lower")),
+        upper_mean=mean(F.col("fit.yhat_upper")),
+        extent=F.array_max(yhat) - F.array_min(yhat),
+    ).transform(with_computed, shares=F.transform(yhat, lambda value: F.try_divide(value - yhat[0], "extent")))
+    variance = mean(F.transform(shares, lambda share: share * share)) - mean(shares) ** 2
+    spread = F.col("extent") * F.sqrt(F.try_divide(variance * F.size(yhat), F.size(yhat) - 1))
+    return levels.withColumns(
+        {"yhat_std": F.coalesce(spread, F.lit(0.0)), "uncertainty_width": F.col("upper_mean") - F.col("lower_mean")}
+    ).drop("extent", "shares")
 
 
 def forecast_days(fits: DataFrame) -> DataFrame:
     """One row per fitted series and future ``day``, with the fields of ``fit`` as columns."""
     fields = fits.schema["fit"].dataType
     curves = [field.name for field in fields if field.dataType.typeName() == "array"]
-    flat = fits.where(is_fitted()).select("*", "fit.*").drop("fit")
+    flat = fits.where(is_fitted()).select("*", "fit.*").drop("fit", "error")
     per_series_columns = [name for name in flat.columns if name not in ("future", *curves)]
     return (
         flat.select(*per_series_columns, F.inline(F.arrays_zip("future", *curves)))
@@ -158,12 +201,14 @@ def forecast_days(fits: DataFrame) -> DataFrame:
     )
 
 
-def forecast_series(fits: DataFrame, catalog: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+def forecast_series(
+    fits: DataFrame, catalog: DataFrame, precedence: Sequence[str] = (), types: Mapping[str, str] = FORECAST_TYPES
+) -> DataFrame:
     """Fits with a ``run_id`` as named series, one per source and forecast type, with ``future`` and ``forecast``."""
     dropped = ("job", "auid", "biz_date", "forecast")
     typed = [
         F.struct(F.lit(name).alias("forecast_type"), F.col(f"fit.{band}").alias("forecast"))
-        for name, band in FORECAST_TYPES.items()
+        for name, band in types.items()
     ]
     labels = with_labels(F.col("labels"), {"forecast_type": F.col("forecast_type")})
     return (
@@ -187,7 +232,7 @@ def forecast_points(series: DataFrame, precedence: Sequence[str] = ()) -> DataFr
     """The points of ``forecast_series`` that have been given their ids.
 
     Sources that differ only in labels that a forecast drops share their series. On each day the one highest
-    in ``precedence``, then in its ids, wins. It wins in all three types, so the bounds stay in order.
+    in ``precedence``, then in its ids, wins. It wins in all types, so the bounds stay in order.
     """
     points = series.select("*", F.inline(F.arrays_zip("future", "forecast")).alias("day", "metric_value"))
     stamped = points.withColumn("metric_timestamp", midnight(F.date_from_unix_date("day")))

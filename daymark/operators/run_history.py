@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.variants import as_number, field
+from daymark.functions.json_values import as_number
 from daymark.operators.skew import first_per, number_rows
-from daymark.sources.documents import with_document
+from daymark.sources.documents import with_object
 
 COMPARED_SETTINGS = ("changepoint_prior_scale", "seasonality_prior_scale")
 
@@ -51,7 +51,7 @@ def recent_model_settings(selector_runs: DataFrame, count: int = 5) -> DataFrame
     """Model settings beside outcomes for the last ``count`` forecast runs of every selector."""
     forecasts = selector_runs.where(F.col("run_kind") == "forecast")
     recent = first_per(forecasts, ["selection_value"], [F.desc("run_timestamp"), F.desc("run_id")], count)
-    settings = [as_number(field(F.col("document"), name)).alias(name) for name in COMPARED_SETTINGS]
-    return with_document(recent, "model_config").select(
+    settings = [as_number(F.col("document")[name]).alias(name) for name in COMPARED_SETTINGS]
+    return with_object(recent, "model_config").select(
         "selection_value", "position", "run_id", "run_timestamp", *settings, "success_count", "failed_count"
     )

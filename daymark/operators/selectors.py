@@ -1,7 +1,7 @@
 """Pick series by label selectors such as ``name{job=~"cards_.*", env!="dev"}``.
 
 Selectors are data, and there may be as many as there are jobs, so they are not compared with every series.
-Each is filed under the most telling text that one of its labels must equal or start with, and series look up
+Each is filed under the most telling texts of which a label must equal or start with one, and series look up
 their own labels in that index through an ordinary join. Only the candidates found are tested in full.
 """
 
@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daymark.frames import with_computed
+from daymark.frames import single_row, with_computed
 from daymark.functions.labels import NAME, label_or_empty
 from daymark.operators.skew import join_lookup
 from daymark.session import materialize
 
+MALFORMED = "malformed selector"
+UNTESTABLE = "an expression of the selector is too deep for a label's value"
+
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _MATCHER = rf"[A-Za-z_][A-Za-z0-9_]*+(?:=~|!~|!=|=){_QUOTED}"
 _METRIC_NAME = r"[A-Za-z_:][A-Za-z0-9_:]*+"
@@ -24,6 +27,8 @@ _SELECTOR = rf"(?s)\A(?=.)(?:{_METRIC_NAME})?(?:\{{{_MATCHER}(?:,{_MATCHER})*+\}
 _MATCHER_PARTS = r'(?s)\A(\w+)([=!~]+)"(.*)"\z'
 # The plain characters a regular expression starts with, unless a quantifier or an alternative can undo them.
 _LITERAL_START = r"(?s)\A(?!.*\|)(\w*)(?![*?{\\])"
+# Alternatives, perhaps in one group, without anything that could change what their bars mean.
+_PLAIN_ALTERNATIVES = r"\A(?:([^()\[\\]*+)|\((?:\?:|(?!\?))([^()\[\\]*+)\))\z"
 _WHOLE_VALUE = 2**31 - 1
 
 
@@ -47,24 +52,36 @@ def _compiles(matcher: Column) -> Column:
     return ~matcher["operator"].endswith("~") | (compiled(value) & compiled(_anchored(value)))
 
 
-def _holds(matcher: Column, labels: Column) -> Column:
-    actual, operator = label_or_empty(labels, matcher["label"]), matcher["operator"]
-    found = F.when(operator.endswith("~"), F.rlike(actual, _anchored(matcher["value"])))
-    return found.otherwise(actual == matcher["value"]) != operator.startswith("!")
+def _matches(text: Column, expression: Column) -> Column:
+    """Null if matching overflows the stack, as a repeated group can on long text. In ``rlike`` that ends the JVM."""
+    replace_first = F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceFirst")
+    return F.try_reflect(*replace_first, text, _anchored(expression), F.lit("$0!")) != F.make_valid_utf8(text)
+
+
+def _picks(labels: Column) -> Column:
+    """Whether all ``matchers`` hold for a label set; null if that depends on one that could not be tested."""
+
+    def holds(matcher: Column) -> Column:
+        actual, operator = label_or_empty(labels, matcher["label"]), matcher["operator"]
+        found = F.when(operator.endswith("~"), _matches(actual, matcher["value"]))
+        return found.otherwise(actual == matcher["value"]) != operator.startswith("!")
+
+    return F.forall("matchers", holds)
 
 
 def _index_entry(matcher: Column) -> Column:
-    """What a matcher demands of the first ``length`` characters of a label. Greater entries narrow more."""
+    """The ``starts`` that a matcher allows as the first ``length`` characters of a label. Greater ones narrow more."""
     operator, value = matcher["operator"], matcher["value"]
-    prefix = F.when(operator == "=~", F.regexp_extract(value, _LITERAL_START, 1)).otherwise("")
-    start = F.when(operator == "=", value).otherwise(prefix)
-    length = F.when(operator == "=", _WHOLE_VALUE).otherwise(F.length(prefix))
-    telling = F.when(start == "", 0).when(matcher["label"] == "job", 3).when(matcher["label"] == NAME, 2)
+    alternatives = F.split(F.regexp_replace(value, _PLAIN_ALTERNATIVES, "$1$2"), r"\|")
+    branches = F.when(value.rlike(_PLAIN_ALTERNATIVES), alternatives).otherwise(F.array(value))
+    shortest = F.array_min(F.transform(branches, lambda branch: F.length(F.regexp_extract(branch, _LITERAL_START, 1))))
+    length = F.when(operator == "=", _WHOLE_VALUE).when(operator == "=~", shortest).otherwise(0)
+    telling = F.when((length == 0) | (value == ""), 0).when(matcher["label"] == "job", 3)
     return F.struct(
-        telling.otherwise(1).alias("rank"),
+        telling.when(matcher["label"] == NAME, 2).otherwise(1).alias("rank"),
         length.alias("length"),
         F.when(length > 0, matcher["label"]).otherwise("").alias("label"),
-        start.alias("start"),
+        F.when(operator == "=~", branches).otherwise(F.array(value)).alias("starts"),
     )
 
 
@@ -84,15 +101,25 @@ def parse_selectors(rows: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("matchers", F.when(F.forall(matchers, _compiles), matchers)).drop("_text"))
 
 
-def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Pair each row of ``series``, which has a map ``labels``, with the parsed selectors that pick it."""
-    labels, shape = F.col("labels"), F.col("_shape")
-    index = (
+def selector_index(selectors: DataFrame) -> DataFrame:
+    """Each parsed selector once for every ``_start`` that it allows the label and length in ``_shape``."""
+    entry = F.col("_entry")
+    starts = F.array_distinct(F.transform(entry["starts"], lambda start: F.left(start, entry["length"])))
+    return (
         selectors.where(F.col("matchers").isNotNull())
-        .withColumn("_entry", F.array_max(F.transform("matchers", _index_entry)))
-        .withColumns({"_shape": F.struct("_entry.label", "_entry.length"), "_start": F.col("_entry.start")})
+        .transform(with_computed, _entry=F.array_max(F.transform("matchers", _index_entry)))
+        .withColumn("_shape", F.struct("_entry.label", "_entry.length"))
+        .withColumn("_start", F.explode(starts))
         .drop("_entry")
     )
+
+
+def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Pair each row of ``series``, which has a map ``labels``, with the parsed selectors that pick it.
+
+    A pair for which an expression could not be tested is returned too, as not ``decided``.
+    """
+    labels, shape, index = F.col("labels"), F.col("_shape"), selector_index(selectors)
     # One shape per label name and prefix length in use: a handful, however many selectors there are.
     probes = (
         series.withColumn("_shapes", index.agg(F.collect_set("_shape")).scalar())
@@ -101,16 +128,32 @@ def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence
     )
     return (
         join_lookup(probes, index, ["_shape", "_start"], spread_by)
-        .where(F.forall("matchers", lambda matcher: _holds(matcher, labels)))
+        .withColumn("decided", _picks(labels))
+        .where(F.coalesce("decided", F.lit(True)))
+        .fillna(False, ["decided"])
         .drop("_shapes", "_shape", "_start", "matchers")
     )
 
 
-def select_series(series: DataFrame, selector: str) -> DataFrame:
-    """The rows of ``series`` that a single selector picks. A malformed selector raises ``ValueError``."""
-    single = series.sparkSession.range(1, numPartitions=1).select(F.lit(selector).alias("selection_value"))
-    parsed = parse_selectors(single).select("matchers")
+def without_undecided(pairs: DataFrame, selector_id: str) -> DataFrame:
+    """Materialized pairs, less all those of any selector that has one which is not ``decided``."""
+    undecided = pairs.where(~F.col("decided")).select(selector_id)
+    return pairs if undecided.isEmpty() else pairs.join(undecided.distinct(), selector_id, "left_anti")
+
+
+def parse_selector(spark: SparkSession, selector: str) -> DataFrame:
+    """One row with the ``matchers`` of a single selector. A malformed one raises ``ValueError``."""
+    parsed = parse_selectors(single_row(spark, selection_value=selector)).select("matchers")
     if parsed.first()["matchers"] is None:
-        raise ValueError(f"malformed selector: {selector}")
-    picked = F.forall("matchers", lambda matcher: _holds(matcher, F.col("labels")))
+        raise ValueError(f"{MALFORMED}: {selector}")
+    return parsed
+
+
+def select_series(series: DataFrame, selector: str) -> DataFrame:
+    """The rows of ``series`` that a single selector picks.
+
+    A malformed selector raises ``ValueError``, and one that cannot be tested on some series fails the query.
+    """
+    parsed = parse_selector(series.sparkSession, selector)
+    picked = F.coalesce(_picks(F.col("labels")), F.raise_error(UNTESTABLE))
     return series.withColumn("matchers", parsed.scalar()).where(picked).drop("matchers")

@@ -42,7 +42,7 @@ def _test(histories: DataFrame, statistic: Callable[..., dict | None], limit: fl
         with_computed(histories, n=F.size(values).cast("bigint"), varies=F.array_min(values) < F.array_max(values))
         .where(F.col("varies") & (F.col("n") >= MIN_TEST_VALUES))
         .withColumn("test", per_series(statistic, "lags int, statistic double", values=values))
-        .select(*SERIES_ID, "n", "test.*", stationary.alias("stationary"))
+        .select(*SERIES_ID, "n", "test.lags", "test.statistic", stationary.alias("stationary"))
     )
 
 

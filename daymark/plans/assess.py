@@ -1,6 +1,6 @@
 """Assessment jobs: find out which series can be forecast, and by which model.
 
-Results are filed under the business date, so a rerun replaces that day's and earlier days stay comparable.
+Classes are filed under the business date, so a rerun replaces that day's and earlier days stay comparable.
 """
 
 from __future__ import annotations
@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.operators import backtest, classification
-from daymark.operators.catalog import SERIES_ID
-from daymark.operators.daily import HISTORY_DAYS, histories
-from daymark.plans.context import JobContext, JobResult
+from daymark.clock import DAY, start_of
+from daymark.operators import backtest, classification, forecast_configs, forecasting
+from daymark.operators.assessment import assessments
+from daymark.operators.catalog import SERIES_ID, highest
+from daymark.operators.daily import HISTORY_DAYS, compact_days, histories
+from daymark.operators.selectors import parse_selector
+from daymark.plans.context import JobContext, JobResult, total
 from daymark.session import materialize
 from daymark.storage.warehouse import Table
 
@@ -23,15 +26,15 @@ FEATURE_CLASSES = Table(
 )
 BACKTEST_CLASSES = Table(
     "backtest_classes",
-    f"{_ASSESSED}, model string, mape double, rmse_pct double",
+    f"{_ASSESSED}, model string, mape double, rmse_pct double, fallback_folds bigint",
     key=("business_date", *SERIES_ID, "model"),
 )
 
 
-def _store(context: JobContext, table: Table, classes: DataFrame) -> JobResult:
+def _store(context: JobContext, table: Table, classes: DataFrame, *totals: str) -> JobResult:
     stored = context.warehouse.append(table, classes.withColumn("business_date", F.lit(context.business_date)))
     sizes = [F.count_if(F.col("category") == category).alias(category) for category in classification.CATEGORIES]
-    return JobResult(stored, stored.agg(*sizes))
+    return JobResult(stored, stored.agg(*sizes, *[total(name).alias(name) for name in totals]))
 
 
 def classify_series(
@@ -61,5 +64,53 @@ def backtest_series(
 ) -> JobResult:
     """Class the selected series, or all, by walk-forward errors. The rows are the classes, one per model."""
     series = materialize(histories(context.recent_points(history_days, selector)))
-    scores = backtest.scores(backtest.fold_predictions(series, backtest.Folds(folds, horizon)))
-    return _store(context, BACKTEST_CLASSES, backtest.classes_by_error(series, scores))
+    classes = backtest.classes_by_error(series, backtest.Folds(folds, horizon))
+    return _store(context, BACKTEST_CLASSES, classes, "fallback_folds")
+
+
+def assess_series(context: JobContext, selector: str | None = None, history_days: int | None = None) -> JobResult:
+    """Assess the selected series, or all, in one wide row each, over ``history_days`` or their whole history."""
+    series = materialize(histories(context.recent_points(history_days, selector)))
+    return JobResult(assessments(series, context.table("metric_catalog")), series.agg(F.count("*").alias("series")))
+
+
+def compare_sets(
+    context: JobContext,
+    sets: dict[str, dict[str, object]] | None = None,
+    selector: str | None = None,
+    history_days: int = HISTORY_DAYS,
+    horizon: int = forecasting.HORIZON,
+) -> JobResult:
+    """Forecast the selected series, or all, under named sets of parameters. The rows sum up each forecast.
+
+    A set holds what a configuration's ``model_params`` and ``fit_params`` would. By default five usual ones are tried.
+    """
+    points = context.recent_points(history_days, selector)
+    days = compact_days(points.where(F.col("metric_timestamp") < F.lit(start_of(context.business_date + DAY))))
+    listed = forecast_configs.parameter_sets(context.spark, sets or forecast_configs.PARAMETER_SETS)
+    fits = materialize(forecasting.parameter_set_fits(forecast_configs.with_model(listed), days, horizon))
+    rows = forecasting.forecast_levels(fits).select(
+        *SERIES_ID, "parameter_set", "model.changepoint_prior_scale", "model.seasonality_prior_scale",
+        "model.seasonality_mode", "yhat_mean", "yhat_std", "lower_mean", "upper_mean", "uncertainty_width",
+    )
+    report = fits.agg(F.count_if(forecasting.is_fitted()).alias("forecasts"), F.count("fit.error").alias("failed_fits"))
+    return JobResult(rows, report)
+
+
+def draft_config(
+    context: JobContext, parameter_set: str, job_id: str, selector: str, sets: dict[str, dict[str, object]] | None = None
+) -> JobResult:
+    """Turn a compared set of parameters into an enabled configuration. Its one row can be added to the others."""
+    sets, configs = sets or forecast_configs.PARAMETER_SETS, context.table("forecast_configs")
+    if parameter_set not in sets:
+        raise ValueError(f"unknown parameter set {parameter_set}; expected one of {', '.join(sets)}")
+    parse_selector(context.spark, selector)
+    values = {"job_id": job_id, "selection_value": selector, "enabled": True, "notes": f"parameter set {parameter_set}"}
+    values |= {"created_at": context.now, "updated_at": context.now, **forecast_configs.DEFAULT_SETTINGS}
+    config = (
+        forecast_configs.parameter_sets(context.spark, {parameter_set: sets[parameter_set]})
+        .withColumns({name: F.lit(value) for name, value in values.items()})
+        .withColumn("config_id", highest(configs, "config_id") + 1)
+        .to(configs.schema)
+    )
+    return JobResult(config, config.select("config_id", "job_id", "selection_value", "model_params", "fit_params"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daymark.functions.calendar import midnight, midnight_seconds
 from daymark.functions.labels import label_json, label_map, metric_line, series_text
-from daymark.operators.collection import CollectionPolicy, feed_outcomes, planned_responses, work_plan
+from daymark.operators import collection as ops
 from daymark.operators.executions import run_status, success_rate
 from daymark.operators.watermarks import COLLECTOR_WATERMARK, collector_watermarks, watermark_samples
 from daymark.plans.context import WATERMARKS, JobContext, JobResult, total
@@ -23,59 +24,77 @@ COLLECTED = Table(
     key=("feed", "business_date", "record_pos", "metric_name"),
 )
 COLLECTED_LINES = text_table("collected_lines")
+FEED_DAYS = Table(
+    "feed_days", "feed string, day date, outcome string, metrics bigint, watermark date, due boolean", key=("feed", "day")
+)
 FEED_REPORTS = Table(
     "feed_reports",
-    """feed string, run_timestamp timestamp, processed_days bigint, failed_days bigint, metrics bigint,
-    success_rate double, status string, new_watermark date""",
+    """feed string, run_timestamp timestamp, old_watermark date, skipped_days bigint, processed_days bigint,
+    failed_days bigint, metrics bigint, success_rate double, status string, new_watermark date""",
 )
 
 
+def _labels(common: dict[str, str], by_feed: dict[str, dict[str, str]]) -> Column:
+    defaults = {"business_date": F.col("business_date").cast("string"), "job": F.col("feed"), "source": F.lit("rest")}
+
+    def overridden(own: dict[str, str]) -> Column:
+        return label_map(defaults | {name: F.lit(value) for name, value in (common | own).items()})
+
+    return F.coalesce(*[F.when(F.col("feed") == feed, overridden(own)) for feed, own in by_feed.items()], overridden({}))
+
+
 def collect_feeds(
     context: JobContext,
-    day_limit: int = CollectionPolicy.day_limit,
-    lag_days: int = CollectionPolicy.lag_days,
-    reprocess_days: int = CollectionPolicy.reprocess_days,
+    day_limit: int = ops.CollectionPolicy.day_limit,
+    lag_days: int = ops.CollectionPolicy.lag_days,
+    reprocess_days: int = ops.CollectionPolicy.reprocess_days,
     backfill_from: date | None = None,
     oldest_first: bool = False,
+    retry_missed: bool = False,
     labels: dict[str, str] | None = None,
+    feed_lag_days: dict[str, int] | None = None,
+    feed_labels: dict[str, dict[str, str]] | None = None,
     metric_prefix: str = METRIC_PREFIX,
 ) -> JobResult:
     """Publish each feed's outstanding days and move its watermark. The rows are the metrics published.
 
-    ``CollectionPolicy`` explains the choice of days. ``labels`` are added to every metric and override the
-    default ones. The outcome per feed is appended to the table ``feed_reports``.
+    ``CollectionPolicy`` explains the choice of days. The outcome of each day is kept in the table ``feed_days``, and
+    ``retry_missed`` also fetches those that earlier runs skipped or failed on. The outcome per feed is appended to
+    ``feed_reports``. ``labels`` override the default ones, and a feed's own ``feed_labels`` override those.
     """
-    policy = CollectionPolicy(
+    policy = ops.CollectionPolicy(
         lag_days=lag_days,
         backfill_from=backfill_from,
         day_limit=day_limit,
         oldest_first=oldest_first,
         reprocess_days=reprocess_days,
+        feed_lag_days=feed_lag_days or {},
     )
     warehouse, now, responses = context.warehouse, context.now, context.table("source_responses")
     marks = collector_watermarks(context.watermarks(), now)
-    plan = materialize(work_plan(responses, marks, context.business_date, policy))
+    backlog = materialize(ops.backlogs(responses, marks, context.business_date, policy))
+    missed = warehouse.read(FEED_DAYS).where(F.col("outcome") != "collected") if retry_missed else None
+    plan = ops.days_to_fetch(backlog, policy, missed)
 
-    day, processed, failed = F.col("business_date"), F.col("processed_days"), F.col("failed_days")
-    defaults = {"business_date": day.cast("string"), "job": F.col("feed"), "source": F.lit("rest")}
-    configured = {name: F.lit(value) for name, value in (labels or {}).items()}
-    metrics = feed_metrics(planned_responses(responses, plan), metric_prefix)
+    processed, failed = F.col("processed_days"), F.col("failed_days")
+    metrics = feed_metrics(ops.planned_responses(responses, plan), metric_prefix).withColumns(
+        {"labels": _labels(labels or {}, feed_labels or {}), "ts": midnight(F.col("business_date"))}
+    )
     verdict = {"success_rate": success_rate(processed, failed), "status": run_status(processed, failed)}
     line = metric_line(series_text(F.col("metric_name"), F.col("labels")), F.col("value"), F.unix_millis("ts"))
 
     with warehouse.transaction():
-        labelled = metrics.withColumns({"labels": label_map(defaults | configured), "ts": midnight(day)})
-        collected = warehouse.append(COLLECTED, labelled)
+        collected = warehouse.append(COLLECTED, metrics)
         warehouse.append(COLLECTED_LINES, collected.select(line.alias("line")))
-        outcomes = feed_outcomes(plan, collected).withColumns({"run_timestamp": F.lit(now), **verdict})
+        days = warehouse.append(FEED_DAYS, ops.day_outcomes(backlog, plan, collected))
+        outcomes = ops.feed_outcomes(days).withColumns({"run_timestamp": F.lit(now), **verdict})
         feeds = warehouse.append(FEED_REPORTS, outcomes)
-        moved, reached = feeds.dropna(subset="new_watermark"), midnight_seconds(F.col("new_watermark"))
-        new_marks = watermark_samples(moved, COLLECTOR_WATERMARK, {"job": F.col("feed")}, reached, now)
-        warehouse.append(WATERMARKS, new_marks)
+        moved = feeds.where(~F.col("new_watermark").eqNullSafe(F.col("old_watermark")))
+        reached = midnight_seconds(F.col("new_watermark"))
+        warehouse.append(WATERMARKS, watermark_samples(moved, COLLECTOR_WATERMARK, {"job": F.col("feed")}, reached, now))
 
     report = feeds.agg(
-        total(processed).alias("processed_days"),
-        total(failed).alias("failed_days"),
+        *[total(name).alias(name) for name in ("processed_days", "failed_days", "skipped_days")],
         total("metrics").alias("total_number_published_metrics"),
     )
     rows = collected.withColumn("labels", label_json(F.col("labels")))

@@ -71,9 +71,11 @@ class JobContext:
             return self.warehouse.read(CLEANED_STORE)
         return read_table(self.spark, self.input_folder, "store_samples")
 
-    def recent_points(self, days: int, selector: str | None = None) -> DataFrame:
-        """The points from ``days`` before the business date on, of the selected series or of all."""
-        points = points_since(self.table("metric_points"), self.business_date - days * DAY)
+    def recent_points(self, days: int | None, selector: str | None = None) -> DataFrame:
+        """The points from ``days`` before the business date on, or of all time, of the selected series or of all."""
+        points = self.table("metric_points")
+        if days is not None:
+            points = points_since(points, self.business_date - days * DAY)
         if selector is None:
             return points
         selected = select_series(selectable_catalog(self.table("metric_catalog")), selector)

@@ -10,7 +10,7 @@ from daymark.frames import single_row
 from daymark.operators.catalog import POINT_KEY, SERIES_NAME
 from daymark.operators.executions import run_status
 from daymark.operators.extraction import SELECTOR, resume_points, selector_series
-from daymark.operators.selectors import parse_selectors
+from daymark.operators.selectors import MALFORMED, UNTESTABLE, parse_selectors, without_undecided
 from daymark.operators.skew import greatest_per, number_rows
 from daymark.plans.context import JobContext, JobResult, count_of
 from daymark.session import materialize
@@ -18,23 +18,22 @@ from daymark.storage.facts import with_replaced
 
 
 def _outcomes(context: JobContext, runs: DataFrame, series: DataFrame) -> DataFrame:
-    """A run that found nothing has still covered the time up to now. A malformed one has covered none."""
+    """A run that found nothing has still covered the time up to now. A failed one has covered none."""
     found = series.groupBy("run_id").agg(
         F.count("*").alias("series_count"),
         F.sum(F.size("points")).alias("metrics_saved_count"),
         F.max(F.array_max("points.metric_timestamp")).alias("newest"),
+        F.bool_and("decided").alias("decided"),
     )
-    malformed = F.col("matchers").isNull()
-    return (
-        runs.join(found, "run_id", "left")
-        .fillna(0, ["series_count", "metrics_saved_count"])
-        .withColumns(
-            {
-                "last_timestamp": F.when(~malformed, F.coalesce("newest", F.lit(context.now))),
-                "status": F.when(malformed, "failed").otherwise("completed"),
-                "error_message": F.when(malformed, "malformed selector"),
-            }
-        )
+    error = F.when(F.col("matchers").isNull(), MALFORMED).when(~F.col("decided"), UNTESTABLE)
+    counts = "series_count", "metrics_saved_count"
+    return runs.join(found, "run_id", "left").withColumns(
+        {
+            **{name: F.coalesce(F.when(error.isNull(), F.col(name)), F.lit(0)) for name in counts},
+            "last_timestamp": F.when(error.isNull(), F.coalesce("newest", F.lit(context.now))),
+            "status": F.when(error.isNull(), "completed").otherwise("failed"),
+            "error_message": error,
+        }
     )
 
 
@@ -63,7 +62,7 @@ def extract_series(
     with log.running(parse_selectors(numbered), "extract") as runs:
         series = materialize(selector_series(context.table("store_samples"), runs, now, step_hours * HOUR))
         with context.warehouse.transaction():
-            points = facts.with_ids(series, spread_by=["run_id"]).select("*", F.inline("points"))
+            points = facts.with_ids(without_undecided(series, "run_id"), ["run_id"]).select("*", F.inline("points"))
             winners = greatest_per(points, POINT_KEY, ["ts", "value", "run_id"])
             written = facts.upsert(winners.withColumnRenamed("value", "metric_value"))
             closed = log.close(_outcomes(context, runs, series))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import single_row
@@ -12,10 +14,10 @@ from daymark.operators import classification, forecast_configs, forecasting
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
 from daymark.operators.daily import HISTORY_DAYS, histories, observed_days
 from daymark.operators.executions import run_status
-from daymark.operators.skew import join_lookup, number_rows
+from daymark.operators.selectors import MALFORMED, UNTESTABLE, without_undecided
+from daymark.operators.skew import number_rows
 from daymark.plans.context import JobContext, JobResult, count_of, total
 from daymark.session import materialize
-from daymark.storage.run_log import closing_status
 from daymark.storage.warehouse import Table
 
 FORECAST_METADATA = Table(
@@ -23,9 +25,29 @@ FORECAST_METADATA = Table(
 )
 
 
+@dataclass(frozen=True)
+class ForecastResult(JobResult):
+    """Also holds the ``points`` that were upserted, each with the series it was forecast from; none in a dry run."""
+
+    points: DataFrame | None = None
+
+
+def _published_types(forecast_types: dict[str, str] | None) -> dict[str, str]:
+    types = forecast_types or forecasting.FORECAST_TYPES
+    if not set(types.values()) <= set(forecasting.BANDS):
+        raise ValueError(f"a forecast type must take its values from one of {', '.join(forecasting.BANDS)}")
+    return types
+
+
+def _unconverged(fits: DataFrame) -> Column:
+    """How many fits ran out of iterations. They are published all the same."""
+    iterative = "converged" in fits.schema["fit"].dataType.names
+    return F.count_if(~F.col("fit.converged") if iterative else F.lit(False)).alias("unconverged")
+
+
 def _counts(fits: DataFrame) -> DataFrame:
     fitted = forecasting.is_fitted()
-    counts = fits.agg(F.count_if(fitted).alias("processed"), F.count_if(~fitted).alias("skipped"))
+    counts = fits.agg(F.count_if(fitted).alias("processed"), F.count_if(~fitted).alias("skipped"), _unconverged(fits))
     return counts.withColumn("status", F.when(F.col("skipped") > 0, "partial").otherwise("completed"))
 
 
@@ -34,12 +56,18 @@ def _store_metadata(context: JobContext, parameters: DataFrame) -> DataFrame:
 
 
 def _run_model(
-    context: JobContext, fits: DataFrame, settings: dict, selector: str | None, dry_run: bool, audit: bool = False
-) -> JobResult:
-    """Compute ``fits`` under one run record. Points, audit documents and the closed record commit together."""
+    context: JobContext,
+    fit: Callable[[DataFrame], DataFrame],
+    settings: dict,
+    selector: str | None,
+    forecast_types: dict[str, str] | None,
+    dry_run: bool,
+) -> ForecastResult:
+    """``fit`` the recent points under one run record. Points, audit documents and the closed record commit together."""
+    types = _published_types(forecast_types)
     if dry_run:
-        fits = materialize(fits)
-        return JobResult(forecasting.forecast_days(fits), _counts(fits))
+        fits = materialize(fit(context.recent_points(settings["history_days"], selector)))
+        return ForecastResult(forecasting.forecast_days(fits), _counts(fits))
 
     log, facts, warehouse = context.run_log(), context.facts(), context.warehouse
     run_id = log.last_run_id() + 1
@@ -49,20 +77,27 @@ def _run_model(
         job_id=f"forecast_{settings['model']}",
         selection_value=selector or '{job=~".*"}',
         model_config=json.dumps(settings),
+        business_date=context.business_date,
     )
     with log.running(record, "forecast") as opened, warehouse.transaction():
+        fits = fit(context.recent_points(settings["history_days"], selector))
         fits = materialize(fits.withColumn("run_id", F.lit(run_id).cast("bigint")))
-        series = forecasting.forecast_series(fits, context.table("metric_catalog"))
-        facts.upsert(forecasting.forecast_points(facts.with_ids(series, spread_by=forecasting.SOURCE_ID)))
-        if audit:
+        series = forecasting.forecast_series(fits, context.table("metric_catalog"), types=types)
+        points = forecasting.forecast_points(facts.with_ids(series, spread_by=forecasting.SOURCE_ID))
+        facts.upsert(points)
+        if "category" in fits.columns:
             _store_metadata(context, fits)
-        processed, skipped, status = _counts(fits).first()
-        outcome = {"series_count": processed + skipped, "success_count": processed, "failed_count": skipped}
-        log.close(opened.withColumns({name: F.lit(value) for name, value in (outcome | {"status": status}).items()}))
+        summary = {"run_id": run_id, **_counts(fits).first().asDict()}
+        outcome = {
+            "series_count": summary["processed"] + summary["skipped"],
+            "success_count": summary["processed"],
+            "failed_count": summary["skipped"],
+            "status": summary["status"],
+        }
+        log.close(opened.withColumns({name: F.lit(value) for name, value in outcome.items()}))
 
-    summary = {"run_id": run_id, "processed": processed, "skipped": skipped, "status": status}
     warehouse.files.publish_text(f"{warehouse.root}/run_summaries/{run_id}.json", json.dumps(summary))
-    return JobResult(forecasting.forecast_days(fits), single_row(context.spark, **summary))
+    return ForecastResult(forecasting.forecast_days(fits), single_row(context.spark, **summary), points)
 
 
 def forecast_saturating(
@@ -71,10 +106,10 @@ def forecast_saturating(
     flexibility: float = forecasting.FLOOR_FLEXIBILITY,
     horizon: int = forecasting.HORIZON,
     history_days: int = HISTORY_DAYS,
+    forecast_types: dict[str, str] | None = None,
     dry_run: bool = False,
-) -> JobResult:
+) -> ForecastResult:
     """Forecast the selected series, or all, with a trend that never goes below zero. The rows are the forecasts."""
-    points = context.recent_points(history_days, selector)
     settings = {
         "model": "saturating",
         "changepoint_prior_scale": flexibility,
@@ -82,8 +117,11 @@ def forecast_saturating(
         "history_days": history_days,
         "forecast_horizon_days": horizon,
     }
-    fits = forecasting.saturating_fits(histories(points), [flexibility], horizon)
-    return _run_model(context, fits, settings, selector, dry_run)
+
+    def fit(points: DataFrame) -> DataFrame:
+        return forecasting.saturating_fits(histories(points), [flexibility], horizon)
+
+    return _run_model(context, fit, settings, selector, forecast_types, dry_run)
 
 
 def forecast_with_arima(
@@ -91,10 +129,10 @@ def forecast_with_arima(
     selector: str | None = None,
     horizon: int = forecasting.HORIZON,
     history_days: int = HISTORY_DAYS,
+    forecast_types: dict[str, str] | None = None,
     dry_run: bool = False,
-) -> JobResult:
+) -> ForecastResult:
     """Forecast the selected series, or all, by weekday with ARIMA(1,1,1). The rows are the forecasts."""
-    points = context.recent_points(history_days, selector)
     settings = {
         "model": "arima",
         "order": [1, 1, 1],
@@ -102,7 +140,11 @@ def forecast_with_arima(
         "history_days": history_days,
         "forecast_horizon_days": horizon,
     }
-    return _run_model(context, forecasting.arima_fits(observed_days(points), horizon), settings, selector, dry_run)
+
+    def fit(points: DataFrame) -> DataFrame:
+        return forecasting.arima_fits(observed_days(points), horizon)
+
+    return _run_model(context, fit, settings, selector, forecast_types, dry_run)
 
 
 def forecast_by_class(
@@ -110,17 +152,21 @@ def forecast_by_class(
     selector: str | None = None,
     horizon: int = forecasting.ADAPTIVE_HORIZON,
     history_days: int = HISTORY_DAYS,
+    forecast_types: dict[str, str] | None = None,
     dry_run: bool = False,
-) -> JobResult:
+) -> ForecastResult:
     """Class the selected series, or all, and forecast the suitable ones to match. The rows are the forecasts."""
-    parameters = classification.model_parameters(histories(context.recent_points(history_days, selector)))
     settings = {
         "model": "adaptive",
         "seasonality_mode": "multiplicative",
         "history_days": history_days,
         "forecast_horizon_days": horizon,
     }
-    return _run_model(context, forecasting.adaptive_fits(parameters, horizon), settings, selector, dry_run, audit=True)
+
+    def fit(points: DataFrame) -> DataFrame:
+        return forecasting.adaptive_fits(classification.model_parameters(histories(points)), horizon)
+
+    return _run_model(context, fit, settings, selector, forecast_types, dry_run)
 
 
 def save_metadata(context: JobContext, run_id: int | None = None, history_days: int = HISTORY_DAYS) -> JobResult:
@@ -135,45 +181,58 @@ def save_metadata(context: JobContext, run_id: int | None = None, history_days:
 
 
 def _config_outcomes(runs: DataFrame, selection: DataFrame, fits: DataFrame) -> DataFrame:
-    """Every selected series that got no forecast, for too little history or otherwise, counts as failed."""
-    selected = selection.groupBy("config_id").agg(F.count("*").alias("series_count"))
-    fitted = fits.groupBy("config_id").agg(F.count_if(forecasting.is_fitted()).alias("success_count"))
-    malformed, succeeded = F.col("matchers").isNull(), F.col("success_count")
-    failed = F.col("series_count") - succeeded
+    """Every series with a point in the window that got no forecast, for too little history or otherwise, has failed.
+
+    That makes its run partial. A run has failed only if it could not be carried out at all.
+    """
+    tested = selection.groupBy("config_id").agg(F.bool_and("decided").alias("decided"))
+    fitted = fits.groupBy("config_id").agg(
+        F.count("*").alias("series_count"),
+        F.count_if(forecasting.is_fitted()).alias("success_count"),
+        F.min("fit.error").alias("series_error"),
+    )
+    broken_off = F.when(~F.col("decided"), UNTESTABLE).when(forecasting.is_too_far_ahead(), "the horizon is too long")
+    failed = F.col("series_count") - F.col("success_count")
     return (
-        runs.join(selected, "config_id", "left")
+        runs.join(tested, "config_id", "left")
         .join(fitted, "config_id", "left")
         .fillna(0, ["series_count", "success_count"])
         .withColumns(
             {
                 "failed_count": failed,
-                "status": F.when(malformed, "failed").otherwise(closing_status(succeeded, failed)),
-                "error_message": F.when(malformed, "malformed selector"),
+                "status": F.when(broken_off.isNotNull(), "failed").when(failed > 0, "partial").otherwise("completed"),
+                "error_message": F.coalesce(broken_off, F.when(F.isnull("matchers"), MALFORMED), "series_error"),
             }
         )
     )
 
 
 def forecast_configured(
-    context: JobContext, job_id: str | None = None, own_cutoff: bool = False, as_points: bool = False
+    context: JobContext,
+    job_id: str | None = None,
+    own_cutoff: bool = False,
+    as_points: bool = False,
+    forecast_types: dict[str, str] | None = None,
 ) -> JobResult:
     """Forecast what the enabled configurations select, of one scheduled job or all, with one run for each.
 
-    The rows are the forecasts or, with ``as_points``, the points stored for them.
+    The rows are the forecasts or, with ``as_points``, the points stored for them. ``forecast_types`` names the
+    series to publish, each with its forecast column; by default trend, lower and upper.
     """
+    types = _published_types(forecast_types)
     log, facts, catalog = context.run_log(), context.facts(), context.table("metric_catalog")
     configs = forecast_configs.enabled_configs(context.table("forecast_configs"), context.now, job_id, own_cutoff)
-    settings = F.struct("model.*", "config_id", "fit_params", *forecast_configs.DEFAULT_SETTINGS, "history_end")
+    settings = F.struct("model.*", *forecast_configs.DEFAULT_SETTINGS, "history_end")
     runs = number_rows(configs, [], ["config_id"], "rank").withColumns(
         {"run_id": F.col("rank") + log.last_run_id(), "model_config": F.to_json(settings)}
     )
     with log.running(runs, "forecast") as opened, context.warehouse.transaction():
         selection = materialize(forecast_configs.selected_series(configs, catalog, "history_start", "history_end"))
-        days = forecast_configs.days_in_windows(configs, selection, context.table("metric_points"))
-        fits = materialize(forecasting.configured_fits(configs, days))
-        by_run = join_lookup(fits, runs.select("config_id", "run_id"), ["config_id"], SERIES_ID)
-        series = facts.with_ids(forecasting.forecast_series(by_run, catalog, ["config_id"]), forecasting.SOURCE_ID)
-        points = materialize(forecasting.forecast_points(series, ["config_id"]))
+        chosen = without_undecided(selection, "config_id")
+        days = forecast_configs.days_in_windows(configs, chosen, context.table("metric_points"))
+        fits = materialize(forecasting.configured_fits(runs, days, "run_id"))
+        series = facts.with_ids(forecasting.forecast_series(fits, catalog, ["config_id"], types), forecasting.SOURCE_ID)
+        points = forecasting.forecast_points(series, ["config_id"])
         written = facts.upsert(points)
         closed = log.close(_config_outcomes(opened, selection, fits))
 
@@ -183,7 +242,7 @@ def forecast_configured(
             total("failed_count").alias("failed_series"),
             F.count("error_message").alias("failed_selectors"),
         )
-        .withColumn("points_written", count_of(written))
+        .withColumns({"points_written": count_of(written), "unconverged": fits.agg(_unconverged(fits)).scalar()})
         .withColumn("status", run_status(F.col("series_processed"), F.col("failed_series") + F.col("failed_selectors")))
     )
     if not as_points:

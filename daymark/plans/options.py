@@ -12,23 +12,33 @@ from types import NoneType, UnionType
 _POSITIVE = {"day_limit", "step_hours", "step_minutes", "folds", "horizon", "history_days", "flexibility"}
 
 
+def _fits(value: object, hint: object) -> bool:
+    """Whether a value, and all that it holds, has the hinted type. A whole number will do for a float."""
+    kind = typing.get_origin(hint) or hint
+    if type(value) is not kind:
+        return kind is object or (kind, type(value)) == (float, int)
+    held = value.values() if kind is dict else value if kind is list else ()
+    return all(_fits(item, typing.get_args(hint)[-1]) for item in held)
+
+
 @dataclass(frozen=True)
 class Option:
-    """One parameter of a job: its plain type, such as ``int`` or ``list``, and its default unless required."""
+    """One parameter of a job: its type, and its default unless required."""
 
     name: str
-    kind: type
+    hint: object
     default: object
     required: bool
 
+    @property
+    def kind(self) -> type:
+        """The plain type, such as ``int`` or ``list``."""
+        return typing.get_origin(self.hint) or self.hint
+
     def check(self, value: object) -> None:
         """Raise ``ValueError`` unless ``value`` is fit for this option."""
-        if type(value) is not self.kind and (self.kind, type(value)) != (float, int):
-            raise ValueError(f"{self.name} must be of type {self.kind.__name__}")
-        if self.kind in (list, dict):
-            items = value.values() if self.kind is dict else value
-            if not all(isinstance(item, str) for item in items):
-                raise ValueError(f"{self.name} must hold only text")
+        if not _fits(value, self.hint):
+            raise ValueError(f"{self.name} must be of type {inspect.formatannotation(self.hint)}")
         if self.kind in (int, float) and not (value > 0 or (value == 0 and self.name not in _POSITIVE)):
             raise ValueError(f"{self.name} is out of range: {value}")
 
@@ -41,8 +51,7 @@ def options_of(job: Callable) -> dict[str, Option]:
         if isinstance(hint, UnionType):
             (hint,) = (member for member in typing.get_args(hint) if member is not NoneType)
         required = parameter.default is inspect.Parameter.empty
-        kind = typing.get_origin(hint) or hint
-        options[parameter.name] = Option(parameter.name, kind, None if required else parameter.default, required)
+        options[parameter.name] = Option(parameter.name, hint, None if required else parameter.default, required)
     return options
 
 

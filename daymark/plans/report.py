@@ -1,4 +1,4 @@
-"""The completeness report and the telemetry job: what operators look at each morning."""
+"""The completeness report, job telemetry and job status: what operators look at each morning."""
 
 from __future__ import annotations
 
@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from daymark.frames import single_row
 from daymark.operators import completeness as ops
-from daymark.operators.executions import telemetry, telemetry_lines
+from daymark.operators.executions import status_samples, telemetry, telemetry_lines
 from daymark.plans.context import JobContext, JobResult
 from daymark.storage.day_folders import DayFolders
 from daymark.storage.warehouse import Table, Warehouse, text_table
 
 TELEMETRY = Table("telemetry", "execution_id bigint, metric string, job_id string, value bigint, ended_at timestamp")
 TELEMETRY_LINES = text_table("telemetry_lines")
+JOB_STATUS = Table(
+    "job_status",
+    "execution_id bigint, metric_name string, status string, labels string, value int, ts timestamp, line string",
+)
+JOB_STATUS_LINES = text_table("job_status_lines")
 
 
 def _day_folder(spark: SparkSession, output_folder: str, business_date: date) -> str:
@@ -92,3 +97,14 @@ def publish_telemetry(context: JobContext) -> JobResult:
         context.warehouse, context.table("job_executions").join(published, execution, "left_anti")
     )
     return JobResult(metrics.drop("ended_at"), metrics.agg(F.count("*").alias("metrics_published")))
+
+
+def publish_status(context: JobContext) -> JobResult:
+    """Publish a status of 1 or 0 for each execution of a data job not yet published. The rows are the samples."""
+    warehouse = context.warehouse
+    executions = context.table("job_executions").join(warehouse.read(JOB_STATUS), "execution_id", "left_anti")
+    with warehouse.transaction():
+        samples = warehouse.append(JOB_STATUS, status_samples(executions))
+        warehouse.append(JOB_STATUS_LINES, samples)
+    counts = F.count("*").alias("samples_published"), F.count_if(F.col("value") == 0).alias("unsuccessful_executions")
+    return JobResult(samples, samples.agg(*counts))

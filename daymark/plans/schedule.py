@@ -70,7 +70,8 @@ def _check_job_name(name: str) -> None:
 class Settings:
     """What goes into the ``JobContext`` of all jobs, and options by job name.
 
-    ``deployment`` is free-form and only recorded with each execution, with its secrets masked.
+    ``deployment`` is free-form and only recorded with each execution, with its secrets masked. Keys that contain
+    one of ``secret_words`` count as secret too.
     """
 
     input_folder: str
@@ -79,11 +80,14 @@ class Settings:
     chained: bool = False
     jobs: dict = field(default_factory=dict)
     deployment: dict = field(default_factory=dict)
+    secret_words: list = field(default_factory=list)
 
     def __post_init__(self) -> None:
         for name, kind in typing.get_type_hints(Settings).items():
             if type(getattr(self, name)) is not kind or getattr(self, name) == "":
                 raise ValueError(f"{name} must be a non-empty {kind.__name__}")
+        if not all(isinstance(word, str) and word for word in self.secret_words):
+            raise ValueError("secret_words must hold only text")
         for name, options in self.jobs.items():
             _check_job_name(name)
             if not isinstance(options, dict):
@@ -123,8 +127,9 @@ def _record(
         rows_written=result.get(job.rows_counter, 0),
         completed=completed,
     ).withColumn("leaves", json_leaves(F.col("config_json")))
+    masked = shareable_json(F.col("leaves"), settings.secret_words)
     with warehouse.transaction():
-        warehouse.append(EXECUTIONS, execution.withColumn("config_json", shareable_json(F.col("leaves"))))
+        warehouse.append(EXECUTIONS, execution.withColumn("config_json", masked))
         warehouse.set_mark(_LAST_EXECUTION, execution_id)
 
 
@@ -145,7 +150,7 @@ def day_record(context: JobContext) -> DataFrame:
 def run_day(spark: SparkSession, settings: Settings, now: datetime, only: str | None = None) -> DataFrame:
     """Run the jobs, or ``only`` one, that are not yet completed for the business date, and return its record.
 
-    A job that fails leaves no table changed, is recorded as not completed, and does not stop the others.
+    A job that fails changes no table but the run log, is recorded as not completed, and does not stop the others.
     """
     if only is not None:
         _check_job_name(only)

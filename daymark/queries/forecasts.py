@@ -10,7 +10,8 @@ from daymark.operators.catalog import SERIES_ID
 from daymark.operators.classification import class_shares
 from daymark.operators.forecasting import BANDS, forecast_days, saturating_fits
 from daymark.operators.selectors import parse_selectors
-from daymark.plans import forecast
+from daymark.plans import assess, forecast
+from daymark.plans.forecast_models import run_models
 from daymark.queries.snapshot import AS_OF, first_run, last_year
 from daymark.session import materialize
 from daymark.sources.tables import read_table
@@ -19,7 +20,8 @@ from daymark.sources.tables import read_table
 def match_config_selectors(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog series that each forecast configuration picks, enabled or not."""
     configs = parse_selectors(read_table(spark, folder, "forecast_configs"))
-    return forecast_configs.selected_series(configs, read_table(spark, folder, "metric_catalog"), "enabled")
+    selection = forecast_configs.selected_series(configs, read_table(spark, folder, "metric_catalog"), "enabled")
+    return selection.where("decided").drop("decided")
 
 
 def resolve_forecast_configs(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +41,22 @@ def publish_forecast_facts(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_configured(first_run(spark, folder), as_points=True).rows
 
 
+def forecast_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and store what the enabled configurations select, and return the closed run record of each."""
+    context = first_run(spark, folder)
+    forecast.forecast_configured(context)
+    counts = [F.col(name).cast("bigint") for name in ("series_count", "success_count", "failed_count")]
+    return context.run_log().runs().dropna(subset="config_id").select(
+        "config_id", "run_id", "job_id", "selection_value", "business_date", "model_params", "fit_params",
+        "history_days", "forecast_horizon_days", "min_history_points", *counts, "status",
+    )
+
+
+def run_forecast_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ARIMA, saturating and adaptive forecasts into one fact table, and return the points they left there."""
+    return run_models(first_run(spark, folder)).rows
+
+
 def forecast_adaptive(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast the suitable series 90 days ahead with settings from their features, and return the forecasts."""
     rows = forecast.forecast_by_class(first_run(spark, folder)).rows
@@ -61,6 +79,16 @@ def forecast_parameter_grid(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_days(fits).select(*SERIES_ID, F.col("flexibility").cast("decimal(2, 1)"), "day", *BANDS, "fit_rmse")
 
 
+def compare_parameter_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The level, spread and uncertainty of every series' forecast under five named sets of parameters."""
+    return assess.compare_sets(first_run(spark, folder)).rows
+
+
+def series_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series' level, stationarity, trend, seasons and backtest classes over its whole history, in one row."""
+    return assess.assess_series(first_run(spark, folder)).rows
+
+
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five expanding train and test splits per series."""
     return backtest.fold_dates(read_table(spark, folder, "metric_points"))
@@ -78,7 +106,7 @@ def _scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Both models' mean walk-forward errors per series."""
-    return _scores(spark, folder).drop("mean")
+    return _scores(spark, folder).drop("mean", "fallback_folds")
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,13 +116,13 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_by_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' class by each model's walk-forward errors."""
-    histories = materialize(last_year(spark, folder))
-    return backtest.classes_by_error(histories, backtest.scores(backtest.fold_predictions(histories)))
+    return backtest.classes_by_error(materialize(last_year(spark, folder))).drop("fallback_folds")
 
 
 def class_recommended_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """One set of forecast settings per class of the trend model's backtest."""
-    return backtest.recommended_settings(classify_by_backtest(spark, folder).where(F.col("model") == "trend"))
+    classes = backtest.classes_by_error(materialize(last_year(spark, folder)), models=["trend"])
+    return backtest.recommended_settings(classes)
 
 
 def backtest_class_summary(spark: SparkSession, folder: str) -> DataFrame:

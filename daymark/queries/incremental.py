@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daymark.operators import collection, conversion, extraction, watermarks
 from daymark.operators.store import LOOKBACK
-from daymark.plans.collect import collect_feeds
+from daymark.plans.collect import FEED_REPORTS, collect_feeds
 from daymark.plans.convert import convert_exports
 from daymark.plans.extract_days import extract_days
 from daymark.plans.extract_series import extract_series
@@ -56,6 +56,17 @@ def collect_source_records(spark: SparkSession, folder: str) -> DataFrame:
     return collect_feeds(first_run(spark, folder)).rows
 
 
+def collector_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run a collection, and return per feed the days collected, failed and skipped, and its watermark."""
+    context = first_run(spark, folder)
+    collect_feeds(context)
+    days = [F.col(name).cast("int") for name in ("skipped_days", "processed_days", "failed_days")]
+    published = F.col("metrics").alias("metrics_published")
+    return context.warehouse.read(FEED_REPORTS).select(
+        "feed", "old_watermark", *days, published, "success_rate", "status", "new_watermark"
+    )
+
+
 def collector_work_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The days each feed has to fetch when the two days before each due one are fetched again."""
     marks = watermarks.collector_watermarks(read_table(spark, folder, "store_samples"), AS_OF)

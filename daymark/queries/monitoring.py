@@ -69,6 +69,11 @@ def publish_job_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     return report.publish_telemetry(first_run(spark, folder)).rows
 
 
+def publish_job_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a status line of 1 or 0 for each execution of a data job, and return the samples."""
+    return report.publish_status(first_run(spark, folder)).rows
+
+
 def execution_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each job execution's status and success rate."""
     return executions.outcomes(read_table(spark, folder, "job_executions"))

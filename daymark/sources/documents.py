@@ -1,29 +1,37 @@
-"""Parse a column of JSON documents strictly, and once."""
+"""Parse a column of JSON documents strictly, and once. Their values are read with ``functions.json_values``."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
+from daymark.functions.json_values import STRICT_JSON, mark_text
+from daymark.functions.labels import labels_from_pairs
+
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def with_document(rows: DataFrame, text_column: str, schema: str = "variant") -> DataFrame:
+def with_document(rows: DataFrame, text_column: str, schema: str = "string") -> DataFrame:
     """Replace ``text_column`` by ``document``: null unless the text is exactly one JSON value of ``schema``.
 
-    Spark stops reading at the end of the first value, so the text is put in an envelope whose last member
-    is reached only if nothing is missing from the value and nothing follows it.
+    In the schema, ``string`` stands for any value. Spark stops reading at the end of the first value, so the text
+    is put in an envelope that must come out with just its own two members. The last has a name that no text can
+    know, so none can close the envelope from inside.
     """
-    text = F.concat(F.lit('{"documents":['), F.col(text_column), F.lit('],"complete":true}'))
-    parsed = F.from_json(text, f"documents array<{schema}>, complete boolean, unreadable string", _STRICT_JSON)
-    envelope = F.col(text_column)
-    whole = envelope["complete"] & envelope["unreadable"].isNull() & (F.size(envelope["documents"]) == 1)
-    return (
-        rows.withColumn(text_column, parsed)
-        .withColumn("document", F.explode_outer(F.when(whole, envelope["documents"])))
-        .drop(text_column)
-    )
+    opening, closing = f'{{"{_SEAL}":{{"documents":[', f'],"{_SEAL}":[]}}}}'
+    text = F.concat(F.lit(opening), mark_text(F.col(text_column)), F.lit(closing))
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "unreadable"}
+    parsed = F.from_json(text, f"{_SEAL} map<string, array<{schema}>>, unreadable string", options)
+    envelope = F.col(text_column)[_SEAL]
+    sealed = F.col(text_column)["unreadable"].isNull() & (F.map_keys(envelope) == F.lit(["documents", _SEAL]))
+    documents = F.when(sealed & (F.size(envelope["documents"]) == 1), envelope["documents"])
+    return rows.withColumn(text_column, parsed).withColumn("document", F.explode_outer(documents)).drop(text_column)
+
+
+def with_object(rows: DataFrame, text_column: str, name: str = "document") -> DataFrame:
+    """Add a map of the members of the JSON object in ``text_column``; null if the text is anything else."""
+    parsed = with_document(rows.withColumn("_text", F.col(text_column)), "_text", "map<string, string>")
+    last_values = labels_from_pairs(F.map_entries("document"))
+    return parsed.select(*rows.columns, F.explode(F.array(last_values)).alias(name))

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
+from daymark.functions.json_values import as_number, as_text
 from daymark.functions.labels import NAME, labels_from_pairs, without_labels
-from daymark.functions.variants import as_text, is_number
 from daymark.sources.documents import with_document
 
-_LINE_SCHEMA = "struct<metric: map<string, variant>, values: array<double>, timestamps: array<variant>>"
+_LINE_SCHEMA = "struct<metric: map<string, string>, values: array<double>, timestamps: array<string>>"
 
 
 def _number_or_null(item: Column) -> Column:
-    return item.isNull() | F.is_variant_null(item) | is_number(item)
+    return item.isNull() | as_number(item).isNotNull()
 
 
 def export_series(lines: DataFrame) -> DataFrame:
@@ -23,31 +23,28 @@ def export_series(lines: DataFrame) -> DataFrame:
     Each sample is a struct of ``timestamp_ms``, ``value`` and ``sample_pos``, so the greatest is the latest.
     On a line that is blank, cut, wrongly typed or nameless, the three columns are null.
     """
-    document, pairs = F.col("document"), F.col("pairs")
+    document, texts = F.col("document"), F.col("texts")
     samples = F.transform(
         document["timestamps"],
         lambda time, at: F.struct(
-            F.try_variant_get(time, "$", "bigint").alias("timestamp_ms"),
+            as_number(time, "bigint").alias("timestamp_ms"),
             F.get(document["values"], at).alias("value"),
             at.alias("sample_pos"),
         ),
     )
     decoded = with_computed(
         with_document(lines, "line", _LINE_SCHEMA),
-        pairs=F.transform(
-            F.map_entries(document["metric"]),
-            lambda pair: F.struct(pair["key"].alias("name"), as_text(pair["value"]).alias("value")),
-        ),
+        texts=F.transform_values(labels_from_pairs(F.map_entries(document["metric"])), lambda _, value: as_text(value)),
     )
     well_typed = (
-        F.forall(pairs["value"], F.isnotnull)
+        F.forall(F.map_values(texts), F.isnotnull)
         & document["values"].isNotNull()
         & F.forall(document["timestamps"], _number_or_null)
     )
     metric = F.col("metric")
     readable = metric[NAME] != ""
     complete = F.filter(samples, lambda sample: sample["timestamp_ms"].isNotNull() & sample["value"].isNotNull())
-    return with_computed(decoded, metric=F.when(well_typed, labels_from_pairs(pairs))).select(
+    return with_computed(decoded, metric=F.when(well_typed, texts)).select(
         "line_id",
         F.when(readable, metric[NAME]).alias("metric_name"),
         F.when(readable, without_labels(metric, NAME)).alias("labels"),

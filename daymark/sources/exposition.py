@@ -12,12 +12,12 @@ from daymark.functions.labels import labels_from_pairs
 from daymark.functions.numbers import SAMPLE_VALUE_PATTERN
 
 # Quantifiers are possessive, so that matching takes linear time and no stack however long a line is.
-_IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*+"
+IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]*+"
 _ESCAPED_TEXT = r'(?:[^"\\]++|\\[\\"n])*+'
-_PAIR = rf'{_IDENTIFIER}="{_ESCAPED_TEXT}"'
-_PAIR_PARTS = rf'[{{,]({_IDENTIFIER})="({_ESCAPED_TEXT})"'
+_PAIR = rf'{IDENTIFIER}="{_ESCAPED_TEXT}"'
+_PAIR_PARTS = rf'[{{,]({IDENTIFIER})="({_ESCAPED_TEXT})"'
 _LINE = (
-    rf"\A{_IDENTIFIER}(?:\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}})?"
+    rf"\A{IDENTIFIER}(?:\{{(?:{_PAIR}(?:,{_PAIR})*+)?\}})?"
     rf" ++((?:{SAMPLE_VALUE_PATTERN})(?: ++[0-9]{{1,11}})?)\z"
 )
 
@@ -47,7 +47,7 @@ def exposition_samples(lines: DataFrame) -> DataFrame:
         "line_id",
         "line",
         valid.alias("valid"),
-        F.when(valid, F.regexp_extract(text, _IDENTIFIER, 0)).alias("metric_name"),
+        F.when(valid, F.regexp_extract(text, IDENTIFIER, 0)).alias("metric_name"),
         F.when(valid, labels_from_pairs(F.col("pairs"))).alias("labels"),
         numbers[0].try_cast("double").alias("value"),
         F.timestamp_seconds(F.get(numbers, 1).cast("bigint")).alias("ts"),

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.functions.calendar import is_valid_epoch_ms
+from daymark.functions.json_values import as_number, as_text, items, members
 from daymark.functions.labels import NAME, label_json
 from daymark.functions.numbers import parse_sample_value
-from daymark.functions.variants import as_number, as_text
 from daymark.sources.documents import with_document
 
 # Entries stay untyped until they are taken apart, so that a bad one spoils nothing else.
-_BODY_SCHEMA = "struct<status: string, data: struct<result: array<variant>>>"
+_BODY_SCHEMA = "struct<status: string, data: struct<result: array<string>>>"
 
 
 def _epoch_ms(pair: Column) -> Column:
-    return as_number(F.try_variant_get(pair, "$[0]", "variant")) * 1000
+    return as_number(F.get(pair, 0)) * 1000
 
 
 def _value(pair: Column) -> Column:
-    return parse_sample_value(as_text(F.try_variant_get(pair, "$[1]", "variant")))
+    return parse_sample_value(as_text(F.get(pair, 1)))
 
 
 def _is_point(ms: Column, value: Column) -> Column:
@@ -30,18 +30,16 @@ def _is_point(ms: Column, value: Column) -> Column:
 
 def response_series(responses: DataFrame) -> DataFrame:
     """One row per series that has a name and a readable pair in a successful answer, with all its ``pairs``."""
-    metric = F.col("metric")
+    metric, entry = F.col("metric"), F.col("members")
     entries = (
         with_document(responses, "body", _BODY_SCHEMA)
-        .where(F.col("document.status") == "success")
+        .where(as_text(F.col("document.status")) == "success")
         .select("response_id", "run_id", "job_id", F.posexplode("document.data.result").alias("series_pos", "entry"))
+        .transform(with_computed, members=members(F.col("entry")))
     )
+    labels = F.transform_values(members(entry["metric"]), lambda _, value: F.coalesce(as_text(value), value))
     return (
-        with_computed(
-            entries,
-            metric=F.try_variant_get("entry", "$.metric", "map<string, string>"),
-            pairs=F.try_variant_get("entry", "$.values", "array<variant>"),
-        )
+        with_computed(entries, metric=labels, pairs=F.transform(items(entry["values"]), items))
         .where((metric[NAME] != "") & F.exists("pairs", lambda pair: _is_point(_epoch_ms(pair), _value(pair))))
         .select(
             "response_id",

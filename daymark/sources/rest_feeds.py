@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.functions.variants import as_number, as_text, field
+from daymark.functions.json_values import as_number, as_text, items, members
 from daymark.sources.documents import with_document
 
 METRIC_PREFIX = "feed_data_"
@@ -22,14 +22,15 @@ def feed_metrics(responses: DataFrame, prefix: str = METRIC_PREFIX) -> DataFrame
     A record is left out only if it readably belongs to another day than the one asked for. Booleans and
     numbers in quotes are not numeric.
     """
-    document, record = F.col("document"), F.col("record")
-    listed = F.coalesce(F.try_variant_get(document, "$", "array<variant>"), F.array(document))
-    own_day = F.regexp_extract(as_text(field(record, "business_date")), _ISO_DATE_OR_TIME, 1).try_cast("date")
+    document, record = F.col("document"), F.col("members")
+    listed = F.posexplode(F.coalesce(items(document), F.array(document))).alias("record_pos", "record")
+    own_day = F.regexp_extract(as_text(record["business_date"]), _ISO_DATE_OR_TIME, 1).try_cast("date")
     fields = (
         with_document(responses.where(F.col("http_status") == 200), "body")
-        .select("response_id", "feed", "requested_date", F.posexplode(listed).alias("record_pos", "record"))
+        .select("response_id", "feed", "requested_date", listed)
+        .transform(with_computed, members=members(F.col("record")))
         .where(F.coalesce(own_day == F.col("requested_date"), F.lit(True)))
-        .select("*", F.explode(F.try_variant_get(record, "$", "map<string, variant>")).alias("name", "content"))
+        .select("*", F.explode(record).alias("name", "content"))
     )
     return (
         with_computed(fields, value=as_number(F.col("content")))

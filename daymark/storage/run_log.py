@@ -7,18 +7,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table, Warehouse
 
-RUNS = Table("selector_runs", SCHEMAS["selector_runs"], key=("run_id",))
-
-
-def closing_status(succeeded: Column, failed: Column) -> Column:
-    """A run's status: "failed" if nothing worked, "partial" if something did not, else "completed"."""
-    return F.when((failed > 0) & (succeeded == 0), "failed").when(failed > 0, "partial").otherwise("completed")
+# The further columns hold the configuration that a forecast run was made by, if any.
+RUNS = Table(
+    "selector_runs",
+    f"""{SCHEMAS["selector_runs"]}, config_id bigint, business_date date, model_params string, fit_params string,
+    history_days int, forecast_horizon_days int, min_history_points int""",
+    key=("run_id",),
+)
 
 
 class RunLog:
@@ -41,17 +42,25 @@ class RunLog:
 
     @contextmanager
     def running(self, runs: DataFrame, kind: str) -> Iterator[DataFrame]:
-        """Open a record for each of ``runs`` and yield them for ``close``. An error closes them as failed."""
+        """Open a record for each of ``runs`` and yield them for ``close``. An error closes them as failed.
+
+        Running and failed records belong to no transaction, so they are seen at once and outlast a rollback.
+        """
+        self._started = time.monotonic()
         opened = runs.withColumns({"run_kind": F.lit(kind), "run_timestamp": F.lit(self.now)})
-        self.warehouse.append(RUNS, opened.withColumn("status", F.lit("running")))
+        self.warehouse.record(RUNS, opened.withColumn("status", F.lit("running")))
         try:
             yield opened
         except Exception as error:
-            self.close(opened.withColumns({"status": F.lit("failed"), "error_message": F.lit(str(error))}))
+            failed = opened.withColumns({"status": F.lit("failed"), "error_message": F.lit(str(error))})
+            self.warehouse.record(RUNS, self._timed(failed))
             raise
 
-    def close(self, outcomes: DataFrame) -> DataFrame:
-        """Store opened runs again with the counts and status added to them, and return the records."""
+    def _timed(self, outcomes: DataFrame) -> DataFrame:
         seconds = time.monotonic() - self._started
-        timing = {"completed_at": F.lit(self.now + timedelta(seconds=seconds)), "duration_seconds": F.lit(seconds)}
-        return self.warehouse.append(RUNS, outcomes.withColumns(timing))
+        completed_at = F.lit(self.now + timedelta(seconds=seconds))
+        return outcomes.withColumns({"completed_at": completed_at, "duration_seconds": F.lit(seconds)})
+
+    def close(self, outcomes: DataFrame) -> DataFrame:
+        """Store opened runs again with their counts and status, to commit with their data, and return the records."""
+        return self.warehouse.append(RUNS, self._timed(outcomes))

@@ -32,7 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
     """Input folders by name: the sample tables in two sizes, and hand-made odd ones."""
-    samples = os.environ["TEST_DATA_DIR"]
+    if not (samples := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
     return {"small": f"{samples}/sf0.001", "medium": f"{samples}/sf0.01", "odd": odd}
 

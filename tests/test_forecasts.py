@@ -200,7 +200,7 @@ def test_publishing_twice_adds_no_series_or_rows(job_context):
         runs = context.run_log().runs().where(F.col("run_id") >= first_run)
         assert tuples(
             runs, "status", "series_count", "success_count", "failed_count"
-        ) == [("failed", 0, 0, 0), ("partial", 2, 1, 1)]
+        ) == [("completed", 0, 0, 0), ("partial", 2, 1, 1)]
 
 
 @pytest.mark.parametrize(
@@ -223,7 +223,7 @@ def test_an_adaptive_run_continues_a_week_and_leaves_its_records(job_context):
     ) == [(1, "partial", 1, 1)]
     assert tuples(context.warehouse.read(forecast.FORECAST_METADATA), "metric_id", "run_id") == [(1, 1)]
     summary = json.loads(Path(context.output_folder, "run_summaries/1.json").read_text())
-    assert summary == {"run_id": 1, "processed": 1, "skipped": 1, "status": "partial"}
+    assert summary == {"run_id": 1, "processed": 1, "skipped": 1, "unconverged": 0, "status": "partial"}
     assert context.facts().points().count() == len(points) + 3 * 90
 
 

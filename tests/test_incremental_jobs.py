@@ -9,7 +9,7 @@ from daymark.clock import HOUR
 from daymark.operators.collection import CollectionPolicy, work_plan
 from daymark.plans import extract_days as day_job
 from daymark.plans import extract_series as series_job
-from daymark.plans.collect import COLLECTED, COLLECTED_LINES, FEED_REPORTS, collect_feeds
+from daymark.plans.collect import COLLECTED, COLLECTED_LINES, FEED_DAYS, FEED_REPORTS, collect_feeds
 from daymark.plans.context import WATERMARKS
 from daymark.plans.convert import convert_exports
 from tests.builders import (
@@ -132,6 +132,42 @@ def test_a_failed_series_extraction_is_recorded_and_loses_no_time(job_context, m
     assert tuples(series_job.extract_series(context).rows, "metric_timestamp") == [(at("03-01 09:00"),)]
 
 
+def test_a_selector_that_cannot_be_tested_fails_only_its_own_run(job_context):
+    samples = [sample("03-18 08:00", 1, "paths", p="ab/" * 100_000), sample("03-18 08:00", 2, "paths", p="a")]
+    context = job_context(store_samples=[*samples, sample("03-18 08:00", 3, p="x")])
+    result = series_job.extract_series(context, selectors=['{p=~"(a|b|/)*"}', "sales"])
+    assert tuples(result.rows, "metric_value") == [(3.0,)]
+    assert tuples(context.run_log().runs(), "status", "series_count", "last_timestamp") == [
+        ("completed", 1, at("03-18 08:00")), ("failed", 0, None),
+    ]
+
+
+def test_days_beyond_the_limit_are_counted_and_can_be_fetched_later(job_context):
+    answers = [feed_response(day, "rates", f"03-{day:02d}", {"n": day}) for day in range(3, 18)]
+    watermark = sample("03-01", ms("02-27") / 1000, "collector_watermark", job="rates")
+    context = job_context(source_responses=[*answers, feed_response(1, "silent", "03-02", None)], store_samples=[watermark])
+    assert collect_feeds(context).counters()["skipped_days"] == 7 + 10
+    assert tuples(context.warehouse.read(FEED_REPORTS).drop("run_timestamp")) == [
+        ("rates", date(2026, 2, 27), 7, 5, 0, 5, 100.0, "success", date(2026, 3, 17)),
+        ("silent", None, 10, 0, 5, 0, 0.0, "error", None),
+    ]
+    context = job_context()
+    fetched = collect_feeds(context, retry_missed=True).rows
+    assert [value for value, in tuples(fetched, "value")] == [3, 4, 5, 6, 9, 10, 17]
+    missed = context.warehouse.read(FEED_DAYS).where("feed = 'rates' AND outcome != 'collected'")
+    assert tuples(missed, "day", "outcome") == [(date(2026, 3, 2), "failed")]
+
+
+def test_each_feed_can_have_its_own_lag_and_labels(job_context):
+    days = [(feed, day) for feed in ("quick", "slow") for day in ("03-13", "03-17")]
+    context = job_context(source_responses=[feed_response(n, *day, {"n": n}) for n, day in enumerate(days)], store_samples=[])
+    rows = collect_feeds(context, 1, feed_lag_days={"slow": 3}, feed_labels={"slow": {"source": "post"}}).rows
+    assert tuples(rows, "value", "labels") == [
+        (1.0, '{"business_date":"2026-03-17","job":"quick","source":"rest"}'),
+        (2.0, '{"business_date":"2026-03-13","job":"slow","source":"post"}'),
+    ]
+
+
 def test_collector_stops_its_watermark_before_a_failed_day(job_context):
     answers = [
         feed_response(number, "rates", day, {"n": number}) for number, day in enumerate(["03-12", "03-13", "03-17"])

@@ -44,6 +44,20 @@ def test_more_flexibility_follows_a_bend_more_closely():
     assert loose < stiff
 
 
+@pytest.mark.parametrize("cap", [None, 600.0])
+def test_a_fit_tells_whether_its_iterations_were_enough(cap):
+    days = np.arange(200)
+    values = 50 + 3 * np.maximum(days - 100, 0) + np.random.default_rng(0).normal(0, 2, 200)
+    fits = [forecast_trend(days, values, days[-1:] + 1, cap=cap, iterations=count) for count in (1, 800)]
+    assert [fit["converged"] for fit in fits] == [False, True] and fits[1]["fit_rmse"] < 1.01 * fits[0]["fit_rmse"]
+
+
+def test_a_short_history_gets_all_the_changepoints_asked_for():
+    days = np.arange(31)
+    fits = [forecast_trend(days, days % 4 * 1.0, days[-1:] + 1, 1e3, changepoint_count=count) for count in (10, 27)]
+    assert fits[1]["fit_rmse"] < fits[0]["fit_rmse"] / 2
+
+
 def test_the_trend_bends_at_given_changepoints():
     days = np.arange(220)
     values = 10 + 2.0 * np.maximum(days - 195, 0)

@@ -34,11 +34,13 @@ def test_time_ranges_reach_the_scan(plan_of, name, column):
     assert re.search(rf"PushedFilters: .*GreaterThan(OrEqual)?\({column},", plan_of(name))
 
 
-def test_classification_reads_once_and_shuffles_days_twice(plan_of):
-    """Spark forgets the partitioning at the Python step, so the finished row per series is shuffled once more."""
+def test_classification_reads_and_shuffles_the_points_once(plan_of):
+    """Months then move as arrays. Spark forgets the partitioning at the Python step, so each series' row moves again."""
     plan = plan_of("classify_predictability")
     days, series = re.split(r"^\(\d+\) ArrowEvalPython", plan, flags=re.MULTILINE)
-    assert (_count(days, "Scan"), _count(days, "Exchange")) == (1, 2)
+    moved = re.findall(r"^\(\d+\) Exchange\nInput.*", days, re.MULTILINE)
+    assert _count(days, "Scan") == 1 and ["metric_timestamp" in columns for columns in moved] == [True, False]
+    assert "day#" not in moved[1]
     assert re.findall(
         r"\) (\w*Aggregate|Exchange|Window|Sort)\b", series
     ) == ["HashAggregate", "Exchange", "HashAggregate"]
@@ -46,8 +48,14 @@ def test_classification_reads_once_and_shuffles_days_twice(plan_of):
 
 
 @pytest.mark.parametrize("name", ["parse_export_lines", "parse_range_responses", "unpivot_source_records"])
-def test_each_document_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+def test_each_document_is_opened_once_and_without_python(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count('{"documents":[') == 1 and "Python" not in plan
+
+
+def test_recommended_parameters_fit_no_arima(plan_of):
+    plan = plan_of("class_recommended_parameters")
+    assert "seasons" in plan and "horizon" not in plan
 
 
 @pytest.mark.parametrize("name", ["recent_runs", "compare_run_parameters", "class_examples"])

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from daymark.cli import JOBS, STREAMS, build_parser, main
+from daymark.plans import extract_series
 from daymark.plans.report import TELEMETRY
 from daymark.plans.schedule import DAILY_JOBS, Settings, run_day
 from daymark.queries import query_functions
 from daymark.storage.facts import FactStore
+from daymark.storage.run_log import RUNS
 from daymark.storage.warehouse import Warehouse
-from tests.builders import NOW, export_line, ms, numbered, sample, tuples, write_tables
+from tests.builders import NOW, export_line, ms, numbered, sample, selector_run, tuples, write_tables
 
 
 def _settings_file(tmp_path, input_folder, more=""):
@@ -55,6 +57,23 @@ def test_failing_jobs_are_recorded_and_retried_without_stopping_the_others(spark
     assert completed() == before | {"completeness_report": 0}
 
 
+def test_run_records_are_seen_at_once_and_outlast_a_failed_job(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "input", store_samples=[sample("03-17")], selector_runs=[selector_run(1, "sales")])
+    settings, seen = Settings(folder, str(tmp_path / "output")), []
+
+    def statuses():
+        return tuples(Warehouse(spark, settings.output_folder).read(RUNS), "run_id", "status")
+
+    def look_and_fail(*_):
+        seen.extend(statuses())
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(extract_series, "_outcomes", look_and_fail)
+    assert tuples(run_day(spark, settings, NOW, only="extract_series_incremental"), "completed") == [(False,)]
+    assert (seen, statuses()) == ([(1, None), (2, "running")], [(1, None), (2, "failed")])
+    assert FactStore(Warehouse(spark, settings.output_folder)).points().isEmpty()
+
+
 @pytest.mark.parametrize(
     "more",
     [

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.functions.labels import selector_text
-from daymark.operators.selectors import match_selectors, parse_selectors, select_series
+from daymark.operators.selectors import match_selectors, parse_selectors, select_series, selector_index
 from tests.builders import frame, tuples
 from tests.odd_tables import AWKWARD_TEXTS
 
@@ -23,6 +23,11 @@ PICKS = {
     '{job=~"cardx{0}"}': [3],
     '{job=~"zzz|card"}': [3],
     '{job=~"cards\\w+"}': [1],
+    '{job=~"(?:cards|cards_.*|card)"}': [1, 2, 3],
+    '{job=~"(x|card)s"}': [2],
+    '{job=~"(?i:CARD|x)"}': [3],
+    '{job=~"x[|]|card"}': [3],
+    '{job=~"x|"}': [4],
     '{env!="dev"}': [1, 3, 4],
     '{env=""}': [3, 4],
     '{env!~"prod|"}': [2],
@@ -59,3 +64,26 @@ def test_a_single_selector_filters_and_refuses_nonsense(spark):
     assert tuples(select_series(_series(spark, SERIES), '{job=~"cards.*",env!="dev"}'), "id") == [(1,)]
     with pytest.raises(ValueError, match="malformed"):
         select_series(_series(spark, SERIES), "{job=")
+
+
+def _matches(spark, label_sets, *selectors):
+    parsed = parse_selectors(frame(spark, "number int, selection_value string", enumerate(selectors)))
+    return tuples(match_selectors(_series(spark, label_sets), parsed, ["id"]), "number", "id", "decided")
+
+
+def test_quoted_backslashes_are_decoded_under_every_operator(spark):
+    series = {1: {"p": r"a\b"}, 2: {"p": r"a\\b"}, 3: {"p": "c:\\"}}
+    selectors = r'{p="a\\b"}', r'{p="a\b"}', r'{p=~"a\\\\b"}', r'{p="c:\\"}', r'{p="c:\"}'
+    assert _matches(spark, series, *selectors) == [(0, 1, True), (1, 1, True), (2, 1, True), (3, 3, True)]
+
+
+def test_every_alternative_is_filed_in_the_index(spark):
+    index = selector_index(parse_selectors(frame(spark, "selection_value string", [('{job=~"cards|loans_.*|loans"}',)])))
+    assert tuples(index, "_shape.label", "_start") == [("job", "cards"), ("job", "loans")]
+
+
+def test_an_expression_that_overflows_the_stack_is_undecided_and_harms_no_other(spark):
+    series = {1: {"p": "ab/" * 100_000, "q": "x"}, 2: {"p": "ab/"}}
+    assert _matches(spark, series, '{p=~"(a|b|/)*"}', '{p=~"[ab/]*"}', '{p=~"(a|b|/)*",q=""}') == [
+        (0, 1, False), (0, 2, True), (1, 1, True), (1, 2, True), (2, 2, True),
+    ]
