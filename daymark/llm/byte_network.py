@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from daymark.llm.batches import offsets_of, ranges
+from daymark.llm.batches import ranges
 
 # No UTF-8 text holds this byte.
 _PADDING = 0xFF
@@ -99,7 +99,8 @@ class ByteNetwork:
             wanted = rng.integers(self._span, 2 * settings.window, len(texts)).clip(max=settings.window)
             lengths = np.minimum(wanted, sizes[texts])
             windows = self._windows(data, offsets[texts] + rng.integers(sizes[texts] - lengths + 1), lengths)
-            rate = settings.learning_rate * (1 - (step - 1) / settings.steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            unbiasing = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            rate = settings.learning_rate * (1 - (step - 1) / settings.steps) * unbiasing
             for name, gradient in self.gradients(windows, classes[texts]).items():
                 means[name] += 0.1 * (gradient - means[name])
                 squares[name] += 0.01 * (gradient**2 - squares[name])
@@ -113,7 +114,7 @@ class ByteNetwork:
         starts = offsets[owners] + stride * ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(offsets[owners + 1] - starts, self.settings.window)
         totals = np.zeros((len(counts), len(self.weights["output_bias"])))
-        for first in range(0, offsets_of(counts)[-1], 64 * _WINDOWS_AT_ONCE):
+        for first in range(0, len(owners), 64 * _WINDOWS_AT_ONCE):
             part = slice(first, first + 64 * _WINDOWS_AT_ONCE)
             found = self.window_probabilities(self._windows(data, starts[part], lengths[part]))
             np.add.at(totals, owners[part], found * lengths[part, None])

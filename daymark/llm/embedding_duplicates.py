@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
 from daymark.llm.binary_codes import KEY, Coder, fit_coder, hamming
 from daymark.llm.components import connected_components, with_component
-from daymark.llm.scratch import Scratch, store
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
 from daymark.llm.vectors import commonest_dimension, directions, id_and_vector, is_usable, sample_vectors
+from daymark.scratch import Scratch, store
 
 BLOCK_VECTORS = 512
 _PAIRS_AT_ONCE = 1 << 14
@@ -76,7 +76,8 @@ def _links(distinct: DataFrame, matcher: _Matcher, block_vectors: int, scratch:
     blocks = F.ceil(F.col("count") / block_vectors)
     tiles = with_tiles(members, F.pmod(F.xxhash64("id"), blocks), blocks, blocks)
     tiles = tiles.select("tile", "side", "band", "id", "code")
-    candidates = map_tiles(tiles, matcher.candidates, tiles.schema).join(distinct.select("id", "vector", "copies"), "id")
+    candidates = map_tiles(tiles, matcher.candidates, tiles.schema)
+    candidates = candidates.join(distinct.select("id", "vector", "copies"), "id")
     return scratch.keep(map_tiles(candidates, matcher.links, "id bigint, root bigint, links bigint"))
 
 
@@ -123,7 +124,8 @@ def embedding_duplicate_groups(
     matcher = _Matcher(fit_coder(sample, count, threshold, recall), threshold)
     digest = F.struct(*[F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")])
     with Scratch(embeddings.sparkSession, "codes") as scratch:
-        copies = rows.where(usable).groupBy("scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        equal = rows.where(usable).groupBy("scope", "vector")
+        copies = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         code = portion_udf(matcher.codes, "binary")("vector")
         distinct = scratch.keep(copies.withColumns({"digest": digest, "code": code}))
         links = _links(distinct, matcher, block_vectors, scratch)

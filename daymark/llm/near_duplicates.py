@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from daymark.llm.batches import byte_sizes, offsets_of, portion_udf, portions, runs, text_or_empty, to_matrix
 from daymark.llm.components import connected_components, in_divided_buckets, join_components, with_component
-from daymark.llm.scratch import Scratch, store
 from daymark.llm.set_sketch import REGISTER, REGISTERS, band_keys, band_width, plausible_pairs, sketch
 from daymark.llm.shingles import hashed_shingles, numbered_shingles
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
+from daymark.scratch import Scratch, store
 
 # A block holds about this much text, each document counting 4 KB more, and so no more than a thousand documents.
 BLOCK_BYTES = 4 << 20
@@ -139,7 +139,8 @@ def _components(sets: DataFrame, texts: DataFrame, matcher: _Matcher, block_byte
     buckets = posted.groupBy("bucket").agg(F.min("id").alias("leader_id"), F.count("*").alias("members"))
     shared = scratch.keep(buckets.where(F.col("members") > 1).drop("members"))
     members = scratch.keep(posted.select("bucket", "band", "id", "weight").join(shared, "bucket"))
-    found = texts.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("text").alias("text"))
+    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
+    found = wanted.groupBy("id").agg(F.max("text").alias("text"))
     contents = scratch.keep(found.join(sets.select("id", "size", "registers"), "id"))
     components = connected_components(scratch.keep(_leader_links(members, contents, matcher)), scratch)
     divided = in_divided_buckets(members, components, F.col("weight"), scratch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.frames import across_cores
 from daymark.llm.embedding_duplicates import embedding_duplicate_groups
 from daymark.llm.language import identify_languages, train_language_model
 from daymark.llm.line_dedup import remove_repeated_lines
@@ -26,17 +27,22 @@ END_OF_DOCUMENT = 2
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return across_cores(read_corpus_table(spark, folder, "documents"))
+
+
 def _of_kinds(*kinds: str) -> Column:
     return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: how many secrets each fixed pattern finds, a digest of those spans, and all spans."""
-    return find_secrets(read_corpus_table(spark, sf_dir, "documents"), starter_grammar()).select(
+    return find_secrets(_documents(spark, sf_dir), starter_grammar()).select(
         "doc_id",
         *[F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FIXED_PATTERNS],
         F.sha2(_listed(_of_kinds(*FIXED_PATTERNS)), 256).alias("base_sha256"),
@@ -46,7 +52,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its bytes, its tokens, and whether those exceed a context of ``TOKEN_LIMIT``."""
-    counted = count_tokens(read_corpus_table(spark, sf_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    counted = count_tokens(_documents(spark, sf_dir), tokenizer_path(COUNTING_TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -59,7 +65,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
     model = SentencePieces(spark, tokenizer_path(PIECE_MODEL))
-    encoded = model.encode_checked(read_corpus_table(spark, sf_dir, "documents"))
+    encoded = model.encode_checked(_documents(spark, sf_dir))
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("bigint").alias("n_pieces"), "round_trip")
 
 
@@ -79,7 +85,7 @@ def neighbour_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its group of texts that share 85% of their three-word shingles, and whether it is the one kept."""
-    return near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), shingle_words=3, threshold=0.85)
+    return near_duplicate_groups(_documents(spark, sf_dir), shingle_words=3, threshold=0.85)
 
 
 def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +96,7 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its predicted language. A quarter of the documents is held out of training, to measure it."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    documents = read_corpus_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    documents = _documents(spark, sf_dir).withColumn("held_out", held_out)
     model = train_language_model(documents.where(~F.col("held_out")))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -36,7 +36,7 @@ def _merge_tables(ids: dict[str, int], scores: list[float]) -> dict[str, np.ndar
     the last symbol before it. ``formed`` lists, by length, the pieces in which their own merges end.
     """
     shape = len(scores), max(map(len, ids))
-    step_scores, heads, tails = np.full(shape, -np.inf, np.float32), np.zeros(shape, np.int32), np.zeros(shape, np.int32)
+    step_scores, (heads, tails) = np.full(shape, -np.inf, np.float32), np.zeros((2, *shape), np.int32)
     score_of, formed, joins = {piece: scores[index] for piece, index in ids.items()}, [], {}
     for piece, index in sorted(ids.items(), key=lambda item: len(item[0].encode())):
         symbols = list(piece)
@@ -71,7 +71,7 @@ class PieceCodec:
         self._lengths = np.array([len(surface) for surface in surfaces])
         self._patterns = Patterns([surfaces[index] for index in merges["formed"]])
         literal = {unknown_id, *byte_ids.tolist()}
-        opening = [surface if index in literal else surface.removeprefix(b" ") for index, surface in enumerate(surfaces)]
+        opening = [shown if index in literal else shown.removeprefix(b" ") for index, shown in enumerate(surfaces)]
         self._surfaces = pa.array(surfaces + opening, pa.large_binary())
         self._verdicts = np.full(_VERDICT_SLOTS, -1)
         self._words = WordMemo(self._encode_words)

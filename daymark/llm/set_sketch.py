@@ -78,7 +78,8 @@ def plausible_pairs(
         part = slice(first, first + _PAIRS_AT_ONCE)
         pairs = first + np.flatnonzero((registers[one[part]] == registers[other[part]]).sum(axis=1) >= least_equal)
         if len(pairs):
-            joint = JointEstimate(registers[one[pairs]], registers[other[pairs]], sizes[one[pairs]], sizes[other[pairs]])
+            ends = np.array([one[pairs], other[pairs]])
+            joint = JointEstimate(*registers[ends], *sizes[ends])
             estimate = joint.likeliest()
             evidence = joint.log_likelihood(estimate) - joint.log_likelihood(np.maximum(estimate, threshold))
             possible = (joint.ceiling >= threshold) & (evidence <= _EVIDENCE)

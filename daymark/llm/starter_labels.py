@@ -58,7 +58,7 @@ def starter_credentials(per_format: int = 200) -> list[tuple[str, str, bool]]:
         "cloud_api_key": lambda: "AIza" + draw(_ALPHANUMERIC + "-_", 35),
         "repository_token": lambda: f"gh{rng.choice('pousr')}_{draw(_ALPHANUMERIC, 36)}",
         "chat_token": lambda: "-".join(
-            [f"xox{rng.choice('bp')}", draw(string.digits, 11, 12), draw(string.digits, 12, 13), draw(_ALPHANUMERIC, 24)]
+            ["xox" + draw("bp", 1), draw(string.digits, 11, 12), draw(string.digits, 12, 13), draw(_ALPHANUMERIC, 24)]
         ),
         "payment_key": lambda: f"{rng.choice('sr')}k_{rng.choice(['live', 'test'])}_{draw(_ALPHANUMERIC, 24, 32)}",
         "web_token": web_token,
@@ -92,7 +92,8 @@ def starter_urls(spark: SparkSession, count: int = 2000) -> DataFrame:
 
     def name(unwanted: bool) -> str:
         parts = [rng.choice(UNWANTED_WORDS) if unwanted else harmless_word()]
-        parts += [rng.choice(UNWANTED_WORDS) if unwanted and rng.random() < 0.6 else harmless_word()] * rng.randint(0, 1)
+        second = rng.choice(UNWANTED_WORDS) if unwanted and rng.random() < 0.6 else harmless_word()
+        parts += [second] * rng.randint(0, 1)
         return rng.choice(["-", ""]).join(rng.sample(parts, len(parts)))
 
     for index in range(count):

@@ -1,4 +1,8 @@
-"""Where the corpus tables and the tokenizer files are, and what the tables hold."""
+"""Where the corpus tables and the tokenizer files are.
+
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``embeddings`` has ``vec_id``, an array
+``embedding`` and a ``label``; ``pages`` has ``page_id``, ``url`` and ``html``.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daymark.frames import across_cores
 from daymark.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with the types and any further columns that its files have."""
-    rows = spark.read.parquet(table_path(folder, name))
-    return across_cores(rows) if name == "documents" else rows
+    """One of the three tables, with all the columns that its files have."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -53,7 +53,9 @@ def test_odd_and_repeated_rows_beside_clashing_columns(spark):
     ones, odd = [1.0] * 64, ODD_VECTORS * 2
     vectors = [ones, ones, [1e30] * 64, [1e-30] * 64, [-1.0] * 64, ones, ones, ones, ones, *odd]
     labels, ids = [1, 1, 1, 1, 1, 2, None, None, 1, *[1] * len(odd)], [5, 5, 3, 7, 8, 9, 10, 11, None, *range(20, 34)]
-    table = with_extra_columns(embeddings(spark, vectors, labels, ids), "id vector scope code n_links component_id kept")
+    table = with_extra_columns(
+        embeddings(spark, vectors, labels, ids), "id vector scope code n_links component_id kept"
+    )
     expected = [(key, 3, 3, key == 3) for key in ids[:4]] + [(key, 0, key, True) for key in ids[4:]]
     found = embedding_duplicate_groups(table, scope_column="label").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)

@@ -66,5 +66,7 @@ def test_held_out_sample_documents_are_predicted_well(spark, sample_folder):
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):
     rows = [(key, *((GERMAN, "de") if zlib.crc32(b"%d" % key) % 4 == 2 else (ENGLISH, "en"))) for key in range(20)]
-    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert {row.lang_pred for row in queries.language_id(spark, str(tmp_path)).collect()} == {"en"}

@@ -52,7 +52,9 @@ def test_a_crowd_around_the_threshold_and_a_chain_lose_no_link(spark):
 def test_odd_long_tied_and_repeated_rows_beside_clashing_columns(spark):
     rng = random.Random(1)
     long, tied, below = (invented_words(rng, count) for count in (100_000, 104, 104))
-    lists = [long, edited(rng, long, 50), long[:50_000] + invented_words(rng, 50_000), tied, tied[:84], below, below[:83]]
+    lists = [
+        long, edited(rng, long, 50), long[:50_000] + invented_words(rng, 50_000), tied, tied[:84], below, below[:83]
+    ]
     texts = [*map(" ".join, lists), *ODD_TEXTS, *ODD_TEXTS, "Two Words", "two\x0bwords ", "É", "é", "two\u00a0words"]
     expected = by_brute_force(dict(enumerate(texts)), 5, 80)
     assert [row[2] for row in expected[:7]] == [0, 0, 2, 3, 3, 5, 6]

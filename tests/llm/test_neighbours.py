@@ -14,7 +14,9 @@ from tests.llm.corpus import ODD_VECTORS, embeddings, with_extra_columns
 def recall_of(found, vectors):
     """The share of the true 20 nearest that every twentieth vector found, after checking scores and ranks."""
     vectors, rows = vectors.astype(np.float32).astype(float), found.orderBy("query_id", "rank").collect()
-    assert [(row.query_id, row.rank) for row in rows] == [(q, r + 1) for q in range(0, len(vectors), 20) for r in range(20)]
+    assert [(row.query_id, row.rank) for row in rows] == [
+        (q, r + 1) for q in range(0, len(vectors), 20) for r in range(20)
+    ]
     scores = vectors @ vectors.T - np.diag(np.full(len(vectors), np.inf))
     assert [row.score for row in rows] == pytest.approx([scores[row.query_id, row.vec_id] for row in rows], rel=1e-12)
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))

@@ -14,7 +14,9 @@ from daymark.llm.suffix_array import SEPARATOR, Patterns
 from daymark.llm.tables import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, with_extra_columns
 
-FRAGMENTS = [*" \n\t▁.,-=*aeé1東😀", "   ", "-----", "aaaaaaa", "the", "tion", "inter", "national", "представ", "<s>", "<0x41>"]
+FRAGMENTS = [
+    *" \n\t▁.,-=*aeé1東😀", "   ", "-----", "aaaaaaa", "the", "tion", "inter", "national", "представ", "<s>", "<0x41>"
+]
 
 
 @cache
@@ -69,5 +71,7 @@ def test_odd_long_and_repeated_texts_beside_clashing_columns(spark):
 
 def test_the_query_encodes_every_sample_document(spark, sample_folder, sample_texts):
     rows = queries.sentence_pieces(spark, sample_folder).toArrow().to_pylist()
-    assert {row["doc_id"]: row["piece_ids"] for row in rows} == {k: library().encode(t) for k, t in sample_texts.items()}
+    assert {row["doc_id"]: row["piece_ids"] for row in rows} == {
+        k: library().encode(t) for k, t in sample_texts.items()
+    }
     assert all(row["round_trip"] and row["n_pieces"] == len(row["piece_ids"]) for row in rows)

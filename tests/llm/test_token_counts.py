@@ -16,7 +16,9 @@ from daymark.llm.token_counts import ChunkedEncoder, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, with_extra_columns
 
 FILES = [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER]
-FRAGMENTS = [*" \n\t\u00a0\u2003'.,!aAé\u0301İ1東😀", "  ", "'ll", "'s", "the", "aaaaaaaaaaaaaaaaaaaaaaaa", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\u00a0\u2003'.,!aAé\u0301İ1東😀", "  ", "'ll", "'s", "the", "aaaaaaaaaaaaaaaaaaaaaaaa", "<|endoftext|>"
+]
 
 
 @cache
