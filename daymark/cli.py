@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -75,7 +76,6 @@ _ROCKSDB_STATE = {
 _HOW_TO_READ = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    list: {"nargs": "+"},
     dict: {"type": json.loads, "metavar": "JSON"},
 }
 
@@ -160,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
             to.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         for option in options_of(job).values():
             reading = _HOW_TO_READ.get(option.kind, {"type": option.kind})
+            if option.kind is list:
+                reading = {"nargs": "+", "type": typing.get_args(option.hint)[0]}
             hint = None if option.default is None else f"default: {option.default}"
             to.add_argument(f"--{option.name.replace('_', '-')}", required=option.required, help=hint, **reading)
 

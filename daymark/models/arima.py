@@ -1,13 +1,15 @@
-"""ARIMA(1,1,1) without drift, fitted by conditional least squares (Box and Jenkins, 1970)."""
+"""ARIMA models without drift, fitted by conditional least squares (Box and Jenkins, 1970)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
 
 from daymark.models.autocorrelation import lag_products
 
+USUAL_ORDER = (1, 1, 1)
 _MA_LIMIT = 0.995
 _COARSE_GRID = np.linspace(-0.96, 0.96, 25)
 _FINE_GRID = np.linspace(-0.08, 0.08, 33)
@@ -36,7 +38,7 @@ def _best_on_grid(changes: np.ndarray, products: np.ndarray, grid: np.ndarray) -
 
 
 def forecast_arima(values: np.ndarray, horizon: int, interval_width: float = 0.95) -> dict:
-    """``ar``, ``ma``, and ``yhat`` with its bounds for the next ``horizon`` steps."""
+    """``ar``, ``ma``, and ``yhat`` with its bounds for the next ``horizon`` steps, by the ``USUAL_ORDER``."""
     changes = np.diff(values)
     scale = np.abs(changes).max()
     ar = ma = shock_squares = last_shock = 0.0
@@ -53,3 +55,56 @@ def forecast_arima(values: np.ndarray, horizon: int, interval_width: float = 0.9
     spread = scale * np.sqrt(shock_squares / len(changes) * np.cumsum(shock_weights**2))
     margin = NormalDist().inv_cdf((1 + interval_width) / 2) * spread
     return {"ar": ar, "ma": ma, "yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin}
+
+
+def _divided(series: np.ndarray, polynomial: np.ndarray, length: int) -> np.ndarray:
+    """The first ``length`` terms of one power series over another that starts with 1, by Newton's doubling."""
+    inverse = np.ones(1)
+    while len(inverse) < length:
+        size = 2 * len(inverse)
+        inverse = np.pad(inverse, (0, len(inverse)))
+        inverse = 2 * inverse - np.convolve(inverse, np.convolve(polynomial, inverse)[:size])[:size]
+    return np.convolve(series, inverse[:length])[:length]
+
+
+def _stable_polynomial(free: np.ndarray) -> np.ndarray:
+    """A lag polynomial without roots inside the unit circle, for any parameters (Monahan, 1984)."""
+    polynomial = np.ones(1)
+    for reflection in _MA_LIMIT * np.tanh(free):
+        extended = np.append(polynomial, 0)
+        polynomial = extended + reflection * extended[::-1]
+    return polynomial
+
+
+def _fit_arma(changes: np.ndarray, p: int, q: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """The autoregressive and the moving-average polynomial, the shocks, and whether the damped steps settled."""
+
+    def shocks_of(free: np.ndarray) -> np.ndarray:
+        return _divided(np.convolve(_stable_polynomial(free[:p]), changes), _stable_polynomial(free[p:]), len(changes))
+
+    free, shocks, damping, settled = np.zeros(p + q), changes, 1e-2, not (p + q and changes.any())
+    for _ in range(0 if settled else 100):
+        slopes = np.array([(shocks_of(free + nudge) - shocks) / 1e-6 for nudge in 1e-6 * np.eye(p + q)])
+        curvature = slopes @ slopes.T + damping * (shocks @ shocks) * np.eye(p + q)
+        trial = shocks_of(moved := free - np.linalg.solve(curvature, slopes @ shocks))
+        gain = 1 - trial @ trial / (shocks @ shocks)
+        free, shocks, damping = (moved, trial, damping / 3) if gain > 0 else (free, shocks, damping * 4)
+        if settled := abs(gain) < 1e-6:
+            break
+    return _stable_polynomial(free[:p]), _stable_polynomial(free[p:]), shocks, bool(settled)
+
+
+def forecast_by_order(values: np.ndarray, horizon: int, order: Sequence[int], interval_width: float = 0.95) -> dict:
+    """``yhat`` with its bounds by ARIMA(p, d, q), and whether the fit ``converged``. For d = 0 the mean is kept."""
+    p, d, q = order
+    level = 0 if d else values.mean()
+    changes = np.diff(values - level, d)
+    scale = np.abs(changes).max() or 1
+    ar, ma, shocks, converged = _fit_arma(changes / scale, p, q)
+    yhat = scale * _divided(np.convolve(ma, shocks), ar, len(shocks) + horizon)[len(shocks) :]
+    shock_weights = _divided(ma, ar, horizon)
+    for depth in reversed(range(d)):
+        yhat, shock_weights = np.diff(values, depth)[-1] + np.cumsum(yhat), np.cumsum(shock_weights)
+    spread = scale * np.sqrt(np.mean(shocks**2) * np.cumsum(shock_weights**2))
+    yhat, margin = level + yhat, NormalDist().inv_cdf((1 + interval_width) / 2) * spread
+    return {"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin, "converged": converged}

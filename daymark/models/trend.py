@@ -86,7 +86,7 @@ class _Prior:
 
 
 def _descend(curve: _Curve, prior: _Prior, target: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """Weights and their cost, from a flat line on. A curved model takes Gauss-Newton steps, shortened until they help."""
+    """Weights and their cost, from a flat line on. A curved model takes Gauss-Newton steps, cut until they help."""
     weights = np.zeros(len(prior.scales))
     level = np.clip(target.mean(), 1e-3, 1 - 1e-3)
     weights[0] = np.log(level / (1 - level)) if curve.saturating else target.mean()

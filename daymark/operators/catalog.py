@@ -48,13 +48,8 @@ def highest(rows: DataFrame, id_column: str) -> Column:
     return rows.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
 
 
-def unknown_series(series: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The distinct names among ``series`` that the catalog lacks."""
-    return series.select(*SERIES_NAME).distinct().join(named_catalog(catalog), SERIES_NAME, "left_anti")
-
-
 def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog rows for the ``unknown_series``, under the next free ids.
+    """Catalog rows for distinct names that the catalog lacks, under the next free ids.
 
     Ids follow name order, so the same input always gets the same ids however it is partitioned.
     """

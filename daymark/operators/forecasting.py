@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daymark.frames import with_computed
 from daymark.functions.calendar import midnight, next_weekdays
 from daymark.functions.labels import label_json, with_labels
-from daymark.models.arima import forecast_arima
+from daymark.models.arima import USUAL_ORDER, forecast_arima, forecast_by_order
 from daymark.models.trend import forecast_trend
 from daymark.models.udf import per_series
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, labelled_catalog
@@ -44,9 +44,12 @@ def trend_fit(values: Column, **settings: Column) -> Column:
     return per_series(forecast_trend, returns, days=F.col("days"), values=values, future=F.col("future"), **settings)
 
 
-def arima_fit(values: Column) -> Column:
-    """The ARIMA(1,1,1) model's answer for as many steps as a row has ``future`` days."""
-    return per_series(forecast_arima, f"ar double, ma double, {_BAND_FIELDS}", values=values, horizon=F.size("future"))
+def arima_fit(values: Column, order: Sequence[int] = USUAL_ORDER) -> Column:
+    """An ARIMA model's answer for as many steps as a row has ``future`` days. The usual order has a quicker fit."""
+    arguments = {"values": values, "horizon": F.size("future")}
+    if tuple(order) == USUAL_ORDER:
+        return per_series(forecast_arima, f"ar double, ma double, {_BAND_FIELDS}", **arguments)
+    return per_series(forecast_by_order, f"{_BAND_FIELDS}, converged boolean", order=F.lit(list(order)), **arguments)
 
 
 def is_fitted() -> Column:
@@ -89,9 +92,9 @@ def saturating_fits(
     )
 
 
-def arima_fits(days: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Per series, an ARIMA(1,1,1) model of its weekday frame."""
-    fit = arima_fit(_values_if(F.size("values") >= MIN_HISTORY))
+def arima_fits(days: DataFrame, horizon: int = HORIZON, order: Sequence[int] = USUAL_ORDER) -> DataFrame:
+    """Per series, an ARIMA model of its weekday frame."""
+    fit = arima_fit(_values_if(F.size("values") >= MIN_HISTORY), order)
     frames = as_arrays(weekday_frames(days)).withColumn("future", _weekdays_ahead(F.lit(horizon)))
     return frames.select(*SERIES_ID, "future", fit.alias("fit"))
 

@@ -98,7 +98,11 @@ def compare_sets(
 
 
 def draft_config(
-    context: JobContext, parameter_set: str, job_id: str, selector: str, sets: dict[str, dict[str, object]] | None = None
+    context: JobContext,
+    parameter_set: str,
+    job_id: str,
+    selector: str,
+    sets: dict[str, dict[str, object]] | None = None,
 ) -> JobResult:
     """Turn a compared set of parameters into an enabled configuration. Its one row can be added to the others."""
     sets, configs = sets or forecast_configs.PARAMETER_SETS, context.table("forecast_configs")

@@ -25,7 +25,9 @@ COLLECTED = Table(
 )
 COLLECTED_LINES = text_table("collected_lines")
 FEED_DAYS = Table(
-    "feed_days", "feed string, day date, outcome string, metrics bigint, watermark date, due boolean", key=("feed", "day")
+    "feed_days",
+    "feed string, day date, outcome string, metrics bigint, watermark date, due boolean",
+    key=tuple(ops.FEED_DAY),
 )
 FEED_REPORTS = Table(
     "feed_reports",
@@ -40,7 +42,8 @@ def _labels(common: dict[str, str], by_feed: dict[str, dict[str, str]]) -> Colum
     def overridden(own: dict[str, str]) -> Column:
         return label_map(defaults | {name: F.lit(value) for name, value in (common | own).items()})
 
-    return F.coalesce(*[F.when(F.col("feed") == feed, overridden(own)) for feed, own in by_feed.items()], overridden({}))
+    own_labels = [F.when(F.col("feed") == feed, overridden(own)) for feed, own in by_feed.items()]
+    return F.coalesce(*own_labels, overridden({}))
 
 
 def collect_feeds(
@@ -90,8 +93,8 @@ def collect_feeds(
         outcomes = ops.feed_outcomes(days).withColumns({"run_timestamp": F.lit(now), **verdict})
         feeds = warehouse.append(FEED_REPORTS, outcomes)
         moved = feeds.where(~F.col("new_watermark").eqNullSafe(F.col("old_watermark")))
-        reached = midnight_seconds(F.col("new_watermark"))
-        warehouse.append(WATERMARKS, watermark_samples(moved, COLLECTOR_WATERMARK, {"job": F.col("feed")}, reached, now))
+        job, reached = {"job": F.col("feed")}, midnight_seconds(F.col("new_watermark"))
+        warehouse.append(WATERMARKS, watermark_samples(moved, COLLECTOR_WATERMARK, job, reached, now))
 
     report = feeds.agg(
         *[total(name).alias(name) for name in ("processed_days", "failed_days", "skipped_days")],

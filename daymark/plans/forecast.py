@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import single_row
+from daymark.models.arima import USUAL_ORDER
 from daymark.operators import classification, forecast_configs, forecasting
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
 from daymark.operators.daily import HISTORY_DAYS, histories, observed_days
@@ -131,18 +132,25 @@ def forecast_with_arima(
     history_days: int = HISTORY_DAYS,
     forecast_types: dict[str, str] | None = None,
     dry_run: bool = False,
+    order: list[int] | None = None,
 ) -> ForecastResult:
-    """Forecast the selected series, or all, by weekday with ARIMA(1,1,1). The rows are the forecasts."""
+    """Forecast the selected series, or all, by weekday with ARIMA. The rows are the forecasts.
+
+    ``order`` is p, d and q, by default 1, 1 and 1.
+    """
+    order = USUAL_ORDER if order is None else order
+    if len(order) != 3 or min(order) < 0:
+        raise ValueError("order must be three numbers, none of them negative")
     settings = {
         "model": "arima",
-        "order": [1, 1, 1],
+        "order": order,
         "interval_width": forecasting.INTERVAL_WIDTH,
         "history_days": history_days,
         "forecast_horizon_days": horizon,
     }
 
     def fit(points: DataFrame) -> DataFrame:
-        return forecasting.arima_fits(observed_days(points), horizon)
+        return forecasting.arima_fits(observed_days(points), horizon, order)
 
     return _run_model(context, fit, settings, selector, forecast_types, dry_run)
 

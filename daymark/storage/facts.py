@@ -28,7 +28,6 @@ from daymark.operators.catalog import (
     named_catalog,
     new_catalog_entries,
     series_ids,
-    unknown_series,
 )
 from daymark.operators.skew import join_lookup
 from daymark.session import materialize

@@ -73,7 +73,8 @@ def track_revisions(context: StreamContext, staleness_days: int = STALENESS_DAYS
         earlier = warehouse.read_matching(REVISIONS, spans.select(*REVISIONS.key))
         warehouse.append(REVISIONS, revisions(joined_spans(spans.unionByName(earlier, allowMissingColumns=True))))
 
-    return context.start(request_submissions(context.read("write_requests")), store, lambda: warehouse.compact(REVISIONS))
+    arriving = request_submissions(context.read("write_requests"))
+    return context.start(arriving, store, lambda: warehouse.compact(REVISIONS))
 
 
 def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:

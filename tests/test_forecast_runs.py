@@ -31,7 +31,9 @@ def test_each_configuration_gets_its_record_whatever_the_others_ask(job_context)
     catalog = [entry(1, 1), entry(1, 2, unit="nan"), entry(1, 3, unit="old"), entry(1, 4, unit="ab/" * 100_000)]
     points = daily_points(1, WAVE) + daily_points(2, [NAN]) + daily_points(3, WAVE, last=date(2020, 1, 1))
     context = job_context(
-        forecast_configs=configs, metric_catalog=catalog, metric_points=points, selector_runs=[selector_run(10, "sales")]
+        forecast_configs=configs, metric_catalog=catalog, metric_points=points, selector_runs=[
+            selector_run(10, "sales")
+        ]
     )
     result = forecast.forecast_configured(context, forecast_types={"expected": "yhat"})
     assert tuples(result.rows.groupBy("config_id").count()) == [(1, 20), (2, 20), (3, 20)]
@@ -46,20 +48,24 @@ def test_each_configuration_gets_its_record_whatever_the_others_ask(job_context)
     ]
     settings = tuples(records, "config_id", "business_date", "fit_params", "history_days", "min_history_points")
     assert settings[0] == (1, date(2026, 3, 18), '{"iterations": 800}', 365, 30)
-    assert tuples(context.facts().catalog().where("job_idx = 2"), "metric_labels") == [('{"forecast_type":"expected"}',)]
+    assert tuples(context.facts().catalog().where("job_idx = 2"), "metric_labels") == [
+        ('{"forecast_type":"expected"}',)
+    ]
 
 
 def test_records_count_the_series_that_were_forecast(result_of):
     forecasts = result_of("forecast_configured_series", "small").to_pandas().drop_duplicates(["config_id", *SERIES])
     records = result_of("forecast_run_records", "small").to_pandas().set_index("config_id")
     assert set(records.index) == set(result_of("resolve_forecast_configs", "small")["config_id"].to_pylist())
-    assert records["success_count"][lambda count: count > 0].to_dict() == forecasts["config_id"].value_counts().to_dict()
+    successes = records["success_count"]
+    assert successes[successes > 0].to_dict() == forecasts["config_id"].value_counts().to_dict()
 
 
 def test_most_configured_forecasts_start_within_their_last_thirty_values(result_of, folders):
     starts = result_of("forecast_configured_series", "medium").to_pandas().sort_values("day")
     starts = starts.drop_duplicates(["config_id", *SERIES]).rename(columns={"day": "start"})
-    weekdays = "SELECT *, metric_timestamp::DATE AS day FROM metric_points WHERE isodow(day) < 6 AND isfinite(metric_value)"
+    weekdays = """SELECT *, metric_timestamp::DATE AS day FROM metric_points
+        WHERE isodow(day) < 6 AND isfinite(metric_value)"""
     before = starts.merge(run_sql(weekdays, folders["medium"]).to_pandas()).query("day < start").sort_values("day")
     recent = before.drop_duplicates(["config_id", *SERIES, "day"]).groupby(["config_id", *SERIES]).tail(30)
     ranges = recent.groupby(["config_id", *SERIES, "yhat"])["metric_value"].agg(["min", "max"]).reset_index()
@@ -69,7 +75,9 @@ def test_most_configured_forecasts_start_within_their_last_thirty_values(result_
 def test_the_trend_model_continues_an_exact_line_in_every_fold(spark):
     series = histories(frame(spark, "metric_points", daily_points(1, range(1000, 1400, 2))))
     rows = tuples(backtest.fold_predictions(series, models=["trend"]), "actual", "predicted", "fallback")
-    assert len(rows) == 5 * 14 and all(abs(actual - guess) < 0.02 * 400 and not gave_up for actual, guess, gave_up in rows)
+    assert len(rows) == 5 * 14 and all(
+        abs(actual - guess) < 0.02 * 400 and not gave_up for actual, guess, gave_up in rows
+    )
 
 
 def test_a_fit_that_breaks_down_is_counted_as_a_fallback(job_context):
@@ -77,6 +85,12 @@ def test_a_fit_that_breaks_down_is_counted_as_a_fallback(job_context):
     assert tuples(assess.backtest_series(context).rows.where("model = 'arima'"), "fallback_folds") == [(5,)]
 
 
+def test_arima_takes_the_order_it_is_given(job_context):
+    context = job_context(metric_points=daily_points(1, WAVE))
+    result = forecast.forecast_with_arima(context, order=[0, 1, 0], dry_run=True)
+    assert tuples(result.rows.select("yhat").distinct()) == [(WAVE[-1],)] and result.counters()["unconverged"] == 0
+
+
 def test_later_models_win_and_a_failing_one_stops_no_other(job_context, monkeypatch):
     def fail(*_):
         raise OSError("made-up failure")
@@ -95,7 +109,9 @@ def test_later_models_win_and_a_failing_one_stops_no_other(job_context, monkeypa
     assert list(again.counters().values()) == [1, 1, 1, 0, "partial_success"]
     assert tuples(again.rows, "metric_timestamp") == [(at("03-18"),)] * 3
     assert (context.facts().catalog().count(), context.facts().points().count()) == (4, 200 + 142)
-    assert tuples(context.run_log().runs().where("status = 'failed'"), "run_id", "error_message") == [(4, "made-up failure")]
+    assert tuples(context.run_log().runs().where("status = 'failed'"), "run_id", "error_message") == [
+        (4, "made-up failure")
+    ]
     outcomes = sorted(Path(context.output_folder, "model_outcomes/year=2026/month=03/day=18").glob("*.json"))
     assert [json.loads(path.read_text())["status"] for path in outcomes] == [*["completed"] * 3, "failed", "completed"]
 
@@ -132,14 +148,17 @@ def test_parameter_sets_differ_and_stay_plausible(result_of):
     assert np.isfinite(rows.select_dtypes("number")).all(axis=None) and (rows.groupby(SERIES).size() == 5).all()
     assert rows["yhat_mean"].between(rows["lower_mean"], rows["upper_mean"]).all()
     frames = result_of("business_day_training_frame", "medium").to_pandas()
-    frames = frames[frames["day"].between(date(2025, 3, 18), date(2026, 3, 18))].groupby(SERIES)["y"].agg(["min", "max"])
+    frames = frames[frames["day"].between(date(2025, 3, 18), date(2026, 3, 18))]
+    frames = frames.groupby(SERIES)["y"].agg(["min", "max"])
     means = rows.pivot(index=SERIES, columns="parameter_set", values="yhat_mean").join(frames).query("min < max")
     assert means["default"].between(means["min"], means["max"]).mean() > 0.6
     assert (means["rigid_trend"] != means["flexible_trend"]).mean() > 0.9
 
 
 def test_a_compared_set_becomes_a_configuration_that_forecasts_the_same(job_context):
-    points, sets = daily_points(1, WAVE) + daily_points(2, [0.1] * 60), {"mine": {"interval_width": 0.5, "iterations": 9}}
+    points, sets = daily_points(1, WAVE) + daily_points(2, [0.1] * 60), {
+        "mine": {"interval_width": 0.5, "iterations": 9}
+    }
     context = job_context(
         metric_points=points, metric_catalog=[entry(1, 1)], forecast_configs=[forecast_config(4, "other")]
     )

@@ -145,7 +145,9 @@ def test_a_selector_that_cannot_be_tested_fails_only_its_own_run(job_context):
 def test_days_beyond_the_limit_are_counted_and_can_be_fetched_later(job_context):
     answers = [feed_response(day, "rates", f"03-{day:02d}", {"n": day}) for day in range(3, 18)]
     watermark = sample("03-01", ms("02-27") / 1000, "collector_watermark", job="rates")
-    context = job_context(source_responses=[*answers, feed_response(1, "silent", "03-02", None)], store_samples=[watermark])
+    context = job_context(
+        source_responses=[*answers, feed_response(1, "silent", "03-02", None)], store_samples=[watermark]
+    )
     assert collect_feeds(context).counters()["skipped_days"] == 7 + 10
     assert tuples(context.warehouse.read(FEED_REPORTS).drop("run_timestamp")) == [
         ("rates", date(2026, 2, 27), 7, 5, 0, 5, 100.0, "success", date(2026, 3, 17)),
@@ -160,7 +162,9 @@ def test_days_beyond_the_limit_are_counted_and_can_be_fetched_later(job_context)
 
 def test_each_feed_can_have_its_own_lag_and_labels(job_context):
     days = [(feed, day) for feed in ("quick", "slow") for day in ("03-13", "03-17")]
-    context = job_context(source_responses=[feed_response(n, *day, {"n": n}) for n, day in enumerate(days)], store_samples=[])
+    context = job_context(
+        source_responses=[feed_response(n, *day, {"n": n}) for n, day in enumerate(days)], store_samples=[]
+    )
     rows = collect_feeds(context, 1, feed_lag_days={"slow": 3}, feed_labels={"slow": {"source": "post"}}).rows
     assert tuples(rows, "value", "labels") == [
         (1.0, '{"business_date":"2026-03-17","job":"quick","source":"rest"}'),

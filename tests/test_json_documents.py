@@ -37,7 +37,8 @@ def test_a_body_of_140_megabytes_gives_all_its_records(spark):
 
 def test_an_odd_series_costs_a_range_answer_no_other(spark):
     twice = '{"metric":{"__name__":"a","env":"dev","env":"prod"},"values":[[1,"1"],["2","2"],[3,3],"[4,\\"4\\"]"]}'
-    body = f'{{"status":"success","data":{{"result":[{twice}, 7, {{"metric":{{"__name__":"b"}},"values":[[5,"5"]]}}]}}}}'
+    healthy = '{"metric":{"__name__":"b"},"values":[[5,"5"]]}'
+    body = f'{{"status":"success","data":{{"result":[{twice}, 7, {healthy}]}}}}'
     points = series_points(response_series(frame(spark, "range_responses", [response(1, body=body)])))
     assert tuples(points, "series_pos", "labels", "value") == [(0, '{"env":"prod"}', 1.0), (2, "{}", 5.0)]
 
@@ -51,7 +52,7 @@ def test_repeated_keys_cost_an_execution_neither_counters_nor_settings(spark):
 
 
 def test_job_status_samples_worked_by_hand(job_context):
-    labels = '{"env":"dev","env":"prod","labels":{"team":"a\\n\\"b","job_id":"own","2nd":"x","size":3,"t":"x","t":null}}'
+    labels = '{"env":"dev","env":"prod","labels":{"team":"a\\n\\"b","job_id":"own","2nd":"x","n":3,"t":"x","t":null}}'
     context = job_context(
         job_executions=[
             execution(1, "converter", {"metrics_converted": 3}, labels),
@@ -61,7 +62,8 @@ def test_job_status_samples_worked_by_hand(job_context):
         ]
     )
     rows = report.publish_status(context).rows
-    assert [(*row[:3], json.loads(row[3])) for row in tuples(rows, "execution_id", "metric_name", "value", "labels")] == [
+    samples = tuples(rows, "execution_id", "metric_name", "value", "labels")
+    assert [(*row[:3], json.loads(row[3])) for row in samples] == [
         (1, "converter_job_status", 1, {"env": "prod", "job_id": "own", "status": "success", "team": 'a\n"b'}),
         (2, "forecast_job_status", 0, {"env": "default", "job_id": "forecast_job", "status": "partial_success"}),
         (3, "collector_job_status", 0, {"env": "default", "job_id": "collector_job", "status": "failure"}),

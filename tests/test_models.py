@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.models.arima import forecast_arima
+from daymark.models.arima import forecast_arima, forecast_by_order
 from daymark.models.breaks import find_breaks
 from daymark.models.trend import forecast_trend
 from daymark.models.udf import per_series
@@ -89,6 +89,22 @@ def test_arima_recovers_its_coefficients(ar, ma):
     assert (fit["ar"], fit["ma"]) == pytest.approx((ar, ma), abs=0.1)
 
 
+def test_the_fit_for_any_order_agrees_with_the_one_for_the_usual_order():
+    values = _simulated(0.6, 0.3, 300)
+    usual, general = forecast_arima(values, 20), forecast_by_order(values, 20, (1, 1, 1))
+    assert general["converged"]
+    for band in ("yhat", "yhat_upper"):
+        np.testing.assert_allclose(general[band] - values[-1], usual[band] - values[-1], rtol=0.02, atol=0.02)
+
+
+def test_other_orders_continue_a_mean_a_line_and_a_wave():
+    steps = np.arange(205)
+    assert forecast_by_order(np.array([1.0, 3] * 20), 2, (0, 0, 0))["yhat"].tolist() == [2, 2]
+    assert forecast_by_order(3.0 * steps[:200], 2, (0, 2, 1))["yhat"].tolist() == [600, 603]
+    wave = 50 + 10 * np.sin(2 * np.pi * steps / 5)
+    np.testing.assert_allclose(forecast_by_order(wave[:200], 5, (2, 0, 0))["yhat"], wave[200:], atol=0.3)
+
+
 def test_arima_equals_the_recursion_over_time():
     values = _simulated(0.5, -0.9, 80)
 

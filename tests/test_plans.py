@@ -35,7 +35,7 @@ def test_time_ranges_reach_the_scan(plan_of, name, column):
 
 
 def test_classification_reads_and_shuffles_the_points_once(plan_of):
-    """Months then move as arrays. Spark forgets the partitioning at the Python step, so each series' row moves again."""
+    """Months then move as arrays. Spark forgets the partitioning at the Python step, so the result moves again."""
     plan = plan_of("classify_predictability")
     days, series = re.split(r"^\(\d+\) ArrowEvalPython", plan, flags=re.MULTILINE)
     moved = re.findall(r"^\(\d+\) Exchange\nInput.*", days, re.MULTILINE)

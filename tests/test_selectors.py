@@ -78,7 +78,9 @@ def test_quoted_backslashes_are_decoded_under_every_operator(spark):
 
 
 def test_every_alternative_is_filed_in_the_index(spark):
-    index = selector_index(parse_selectors(frame(spark, "selection_value string", [('{job=~"cards|loans_.*|loans"}',)])))
+    index = selector_index(
+        parse_selectors(frame(spark, "selection_value string", [('{job=~"cards|loans_.*|loans"}',)]))
+    )
     assert tuples(index, "_shape.label", "_start") == [("job", "cards"), ("job", "loans")]
 
 
