@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.llm.components import connected_components, in_divided_buckets, join_components
-from daymark.llm.scratch import Scratch, store
 from daymark.operators.skew import tiled_join
+from daymark.scratch import Scratch, store
+from daymark.session import shuffle_partitions
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-# Bits n and n + 32 of the words' hashes are counted in the two halves of one sum.
-_HALVES = 1 << 32 | 1
+# The votes on bits n, n + 16, n + 32 and n + 48 of a SimHash share one sum.
+_LANES = 0x0001_0001_0001_0001
 _MAX_BLOCKS = 16
+_POSTINGS_PER_TASK = 400_000
 # A bucket is crowded if it holds this many of a one-in-sixteen sample. That decides how it is searched, not what
 # is found there.
-_SAMPLING, _CROWDED = 16, 4
+_SAMPLING, _CROWDED = 16, 6
+_CELL_VARIANTS = 4
 _MAX_BROADCAST_BUCKETS = 2_000_000
 _TILE_VARIANTS = 4096
 
@@ -39,23 +42,35 @@ def _words(line: Column) -> Column:
 
 
 def _simhash(word_hash: Column) -> Column:
-    """Aggregates hashes to the bits that most of them have. A lift makes any majority carry into bit 30 of its half."""
-    lift = ((1 << 30) - 1 - F.shiftright(F.count("*"), 1)) * _HALVES
-    counts = [F.sum(F.shiftrightunsigned(word_hash, bit).bitwiseAND(_HALVES)) for bit in range(32)]
-    bits = [F.shiftleft(F.shiftright(count + lift, 30).bitwiseAND(_HALVES), bit) for bit, count in enumerate(counts)]
-    return reduce(lambda so_far, more: so_far.bitwiseOR(more), bits)
+    """Aggregates hashes to the bits that most of them have.
+
+    A vote is +1 or -1, so a tally stays near the root of the number of words and fits its sixteen bits. With 1 taken
+    off, its sign bit tells whether the bit lost. The lower tallies are lifted so that they borrow nothing.
+    """
+
+    def winners(bit: int) -> Column:
+        tallies = F.sum(F.shiftleft(F.shiftrightunsigned(word_hash, bit).bitwiseAND(_LANES), 1) - _LANES)
+        signs = (tallies + (0x8000_8000_8000 - _LANES)).bitwiseXOR(-(1 << 63))
+        return F.shiftleft(F.shiftrightunsigned(signs, 15).bitwiseAND(_LANES), bit)
+
+    return reduce(lambda so_far, more: so_far.bitwiseOR(more), map(winners, range(16)))
 
 
 def line_variants(texts: DataFrame) -> DataFrame:
     """One row per variant in ``texts`` (document, text): ``id``, ``simhash``, ``n_words`` and ``first`` occurrence."""
-    lines = texts.select("document.*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    lines = with_computed(lines, words=_words(F.col("line")))
-    lines = with_computed(lines, digest=F.xxhash64("words"), n_words=F.size("words"))
+    # Repeated rows must vote apart, or their tallies would overflow. The sort numbers them alike in a retried task.
+    lines = (
+        texts.sortWithinPartitions("document.version", "document.key")
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("row", "document.*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .transform(with_computed, words=_words(F.col("line")))
+        .transform(with_computed, digest=F.xxhash64("words"), n_words=F.size("words"))
+    )
     occurrence = F.struct(F.struct("key", "version").alias("document"), "position")
     return (
         lines.withColumn("word", F.explode(F.array_distinct("words")))
         .withColumn("hash", F.xxhash64("word"))
-        .groupBy("digest", "version", "position", "key", "n_words")
+        .groupBy("digest", "row", "position", "version", "key", "n_words")
         .agg(_simhash(F.col("hash")).alias("simhash"))
         .groupBy("digest", "simhash", "n_words")
         .agg(F.min(occurrence).alias("first"))
@@ -69,21 +84,21 @@ class Pigeonholes:
     def __init__(self, radius: int, variants: int) -> None:
         self._radius, choices = radius, range(1, _MAX_BLOCKS - radius + 1)
         wide_enough = (size for size in choices if 64 * size / (size + radius) >= math.log2(variants + 1) - 1)
-        self._key_blocks = next(wide_enough, choices[-1])
-        blocks = radius + self._key_blocks
+        key_blocks = next(wide_enough, choices[-1])
+        blocks = radius + key_blocks
         edges = [1 << 64 * block // blocks for block in range(blocks)]
         self._masks = [high - low for low, high in pairwise([*edges, 0])]
+        self._keys = list(combinations(range(blocks), key_blocks))
+        self.postings = variants * len(self._keys)
 
     def post(self, variants: DataFrame) -> DataFrame:
         """Each variant once per key, with its ``bucket``. The low bits of that tell which blocks the key skips."""
-        keys = list(combinations(range(len(self._masks)), self._key_blocks))
-        masks = [sum(self._masks[block] for block in key) for key in keys]
-        skips = [sum(1 << block for block in range(key[-1]) if block not in key) for key in keys]
-        listed = ", ".join(f"struct({mask}L AS mask, {skip}L AS skipped)" for mask, skip in zip(masks, skips))
+        masks = [sum(self._masks[block] for block in key) for key in self._keys]
+        skips = [sum(1 << block for block in range(key[-1]) if block not in key) for key in self._keys]
         value = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))
-        return variants.selectExpr("id", "simhash", f"inline(array({listed}))").select(
-            F.shiftleft(value, _MAX_BLOCKS).bitwiseOR(F.col("skipped")).alias("bucket"), "id", "simhash"
-        )
+        bucket = F.shiftleft(value, _MAX_BLOCKS).bitwiseOR(F.lit(skips)[F.col("key")])
+        keyed = variants.select("id", "simhash", F.posexplode(F.lit(masks).cast("array<bigint>")).alias("key", "mask"))
+        return keyed.select(bucket.alias("bucket"), "id", "simhash")
 
     def close(self) -> Column:
         """Whether ``simhash`` and ``other_simhash`` are within the radius, and agree on no key before ``bucket``."""
@@ -99,9 +114,10 @@ def _as_other(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _crowded_buckets(variants: DataFrame, pigeonholes: Pigeonholes, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The crowded buckets, each with how many ``cells`` of about sixteen variants it fills, and their number."""
-    sampled = pigeonholes.post(variants.where(F.pmod(F.xxhash64("first"), F.lit(_SAMPLING)) == 0))
-    crowded = scratch.keep(sampled.groupBy("bucket").agg(F.count("*").alias("cells")).where(F.col("cells") >= _CROWDED))
+    """The crowded buckets, each with how many small ``cells`` it fills, and their number."""
+    sampled = variants.where(F.pmod(F.xxhash64("first"), F.lit(_SAMPLING)) == 0).select("id", "simhash")
+    counts = pigeonholes.post(scratch.keep(sampled)).groupBy("bucket").count().where(F.col("count") >= _CROWDED)
+    crowded = scratch.keep(counts.select("bucket", (F.col("count") * (_SAMPLING // _CELL_VARIANTS)).alias("cells")))
     count = crowded.count()
     return F.broadcast(crowded) if count <= _MAX_BROADCAST_BUCKETS else crowded, count
 
@@ -110,8 +126,11 @@ def _pairs_in_cells(posted: DataFrame, crowded: DataFrame, pigeonholes: Pigeonho
     """The close pairs in each bucket, or if it is crowded, in each of its cells."""
     cell = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "id"), F.col("cells")))
     bucket = F.when(F.col("cells").isNull(), F.col("bucket")).otherwise(F.shiftleft(cell, _MAX_BLOCKS))
-    cells = posted.join(crowded, "bucket", "left").select(bucket.alias("bucket"), "id", "simhash").hint("merge")
-    met = cells.join(_as_other(cells, "id", "simhash"), "bucket")
+    cells = posted.join(crowded, "bucket", "left").select(bucket.alias("bucket"), "id", "simhash")
+    # No cell is large and the tasks grow in number with the rows, so each task's hash table is small.
+    tasks = max(shuffle_partitions(posted.sparkSession), pigeonholes.postings // _POSTINGS_PER_TASK)
+    cells = cells.repartition(tasks, "bucket")
+    met = cells.join(_as_other(cells, "id", "simhash").hint("shuffle_hash"), "bucket")
     return met.where((F.col("id") < F.col("other_id")) & pigeonholes.close()).select("id", "other_id").distinct()
 
 
@@ -147,8 +166,12 @@ def _similar(pairs: DataFrame, spelled: DataFrame, share_edited: Fraction) -> Da
     both = pairs.join(spelled, "id").join(_as_other(spelled, "id", "spelling"), "other_id")
     longer = F.greatest(F.length("spelling"), F.length("other_spelling")).cast("bigint")
     allowed = F.floor(longer * share_edited.numerator / share_edited.denominator).cast("int")
-    distance = F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), allowed)
-    return both.where(distance >= 0).select("id", "other_id")
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), edits) >= 0
+
+    # Most pairs are far closer than they need to be, and a narrow search is that much cheaper.
+    return both.where(within(F.shiftright(allowed, 2)) | within(allowed)).select("id", "other_id")
 
 
 def _group_variants(
@@ -175,9 +198,12 @@ def _group_variants(
 
 def _kept_positions(variants: DataFrame, components: DataFrame) -> DataFrame:
     """Per ``document``, the ``positions`` of its lines that are the first of their group."""
-    alone = variants.join(components, "id", "left_anti").select("first")
-    grouped = variants.join(components, "id").groupBy("component").agg(F.min("first").alias("first")).select("first")
-    return alone.union(grouped).groupBy("first.document").agg(F.collect_list("first.position").alias("positions"))
+    alone = variants.join(components, "id", "left_anti").select("first.*")
+    grouped = variants.join(components, "id").groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+    # A document's lines lie scattered, so gathering them before the shuffle would only add a sort.
+    scattered = alone.union(grouped).select("document.*", "position").repartition("version", "key")
+    gathered = scattered.groupBy("version", "key").agg(F.collect_list("position").alias("positions"))
+    return gathered.select(F.struct("key", "version").alias("document"), "positions")
 
 
 def remove_repeated_lines(

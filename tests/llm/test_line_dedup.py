@@ -102,6 +102,14 @@ def test_odd_long_and_repeated_rows_beside_clashing_columns(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
+def test_neither_a_huge_line_nor_a_much_repeated_row_upsets_a_simhash(spark):
+    huge, short = invented_words(random.Random(3), 200_000), invented_words(random.Random(4), 9)
+    texts = documents(spark, [" ".join(huge), *[" ".join(short)] * 40_000], [0] + [1] * 40_000)
+    texts = texts.select(F.struct(F.col("doc_id").alias("key"), F.lit(0).alias("version")).alias("document"), "text")
+    found = line_dedup.line_variants(texts).orderBy("first").collect()
+    assert [row.simhash % 2**64 for row in found] == [simhash(huge), simhash(short)]
+
+
 def test_the_query_agrees_with_brute_force_on_the_samples(spark, sample_folder, sample_texts):
     expected, linked = by_brute_force(sample_texts)
     assert linked and outcomes(queries.line_dedup(spark, sample_folder)) == expected
