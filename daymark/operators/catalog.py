@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daymark.frames import with_computed
 from daymark.functions.labels import NAME, contains_labels, label_json, labels_from_pairs, parse_label_json, with_labels
 from daymark.operators.skew import join_lookup, number_rows
+from daymark.session import materialize
 
 SERIES_ID = ["job_idx", "metric_id"]
 SERIES_NAME = ["job", "metric_name", "labels"]
@@ -53,13 +54,15 @@ def new_catalog_entries(unknown: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Ids follow name order, so the same input always gets the same ids however it is partitioned.
     """
-    known_jobs = catalog.groupBy(F.col("job_id").alias("job")).agg(F.min("job_idx").alias("job_idx"))
-    last_ids = catalog.groupBy("job_idx").agg(F.max("metric_id").alias("last_id"))
-    unknown_jobs = unknown.select("job").distinct().join(known_jobs, "job", "left_anti")
-    new_jobs = number_rows(unknown_jobs, [], ["job"], "rank").select(
-        "job", (highest(catalog, "job_idx") + F.col("rank")).alias("job_idx"), F.lit(0).alias("last_id")
+    place = F.struct("job_idx", F.max("metric_id").alias("last_id")).alias("place")
+    places = catalog.groupBy("job_idx").agg(place, F.explode(F.collect_set("job_id")).alias("job"))
+    mentions = places.unionByName(unknown.select("job"), allowMissingColumns=True)
+    first_place, last_idx = F.min("place").alias("place"), F.max("job_idx").alias("job_idx")
+    all_jobs = materialize(mentions.groupBy("job").agg(first_place, last_idx))
+    new_jobs = number_rows(all_jobs.where(F.isnull("place")).select("job"), [], ["job"], "rank").select(
+        "job", (highest(all_jobs, "job_idx") + F.col("rank")).alias("job_idx"), F.lit(0).alias("last_id")
     )
-    jobs = known_jobs.join(last_ids, "job_idx").unionByName(new_jobs)
+    jobs = all_jobs.dropna(subset="place").select("job", "place.*").unionByName(new_jobs)
     placed = join_lookup(unknown, jobs, ["job"], spread_by=["metric_name", "labels"])
     return number_rows(placed, ["job_idx"], ["metric_name", "labels", "job"], "rank").select(
         "job_idx",

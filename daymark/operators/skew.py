@@ -33,12 +33,17 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add ``name``, the row's number from 1 within its key, without sending any key to a single task.
+    """Add ``name``, the row's number from 1 within its key, without sending a large key to a single task.
 
     The rows are range-partitioned into sorted blocks, so a large key spans many of them, and materialized
     so that a retried task sees the same blocks. Only one count per key and block is then added up in order.
-    Equal rows are spread by the partition they came from.
+    Equal rows are spread by the partition they came from. Rows that are measured to be few enough for a broadcast
+    get the same numbers from a single sort.
     """
+    rows, size = _materialize_measured(rows)
+    if size < broadcast_limit(rows.sparkSession):
+        number = F.row_number().over(Window.partitionBy("_block", *keys).orderBy(*order)).cast("bigint")
+        return rows.coalesce(1).withColumn("_block", F.spark_partition_id()).select(*rows.columns, number.alias(name))
     blocks = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys, *order, "_origin")
