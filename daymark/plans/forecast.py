@@ -248,7 +248,7 @@ def forecast_configured(
         closed.agg(
             total("success_count").alias("series_processed"),
             total("failed_count").alias("failed_series"),
-            F.count("error_message").alias("failed_selectors"),
+            F.count_if((F.col("status") == "failed") | (F.col("error_message") == MALFORMED)).alias("failed_selectors"),
         )
         .withColumns({"points_written": count_of(written), "unconverged": fits.agg(_unconverged(fits)).scalar()})
         .withColumn("status", run_status(F.col("series_processed"), F.col("failed_series") + F.col("failed_selectors")))
