@@ -187,6 +187,9 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(rows: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows, unchanged, that a table of groups marks as ``kept``."""
-    dropped = groups.where(~F.col("kept")).select(id_column)
+    """The rows, unchanged, that a table of groups marks as ``kept``.
+
+    The other ids are stored first, so that Spark knows their size and shuffles the rows only if they are many.
+    """
+    dropped = store(groups.where(~F.col("kept")).select(id_column), "dropped-ids")
     return rows.join(dropped, rows[id_column] == dropped[id_column], "left_anti")
