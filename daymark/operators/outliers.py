@@ -59,6 +59,35 @@ def outlier_day_sets(histories: DataFrame) -> DataFrame:
     return _with_outliers(histories).select(*SERIES_ID, "outliers.days")
 
 
+def incident_days(histories: DataFrame, max_chance: float = 1e-3) -> DataFrame:
+    """The days on which more of a job's series have an outlier, and at least two, than coincidence explains.
+
+    ``expected`` adds up the outlier rates of the series that have a value that day. ``chance`` is Chernoff's bound on
+    as many ``outliers`` among independent series. ``above`` counts those over their upper fence. The furthest series
+    is the one the most interquartile ranges beyond its fence, or the lowest of several.
+
+    Counts are added up before their shuffle, so a large job costs no more there than its number of days.
+    """
+    (lower, upper), value = _fences().values(), F.col("value")
+    beyond, distance = is_beyond_fences(value), F.greatest(lower - value, value - upper) / (F.col("q3") - F.col("q1"))
+    outliers, expected = F.col("outliers"), F.col("expected")
+    return (
+        _with_outliers(histories)
+        .where(F.size(outliers) > 0)
+        .withColumn("rate", F.size(outliers) / F.size("days"))
+        .select(*SERIES_ID, "q1", "q3", "rate", F.inline(F.arrays_zip("days", "values")).alias("day", "value"))
+        .groupBy("job_idx", F.date_from_unix_date("day").alias("day"))
+        .agg(
+            F.count_if(beyond).alias("outliers"),
+            F.count_if(beyond & (value > upper)).alias("above"),
+            F.min(F.struct(-distance, "metric_id"))["metric_id"].alias("furthest_metric_id"),
+            F.sum("rate").alias("expected"),
+        )
+        .withColumn("chance", F.exp(outliers - expected - outliers * F.log(outliers / expected)))
+        .where((outliers >= 2) & (outliers > expected) & (F.col("chance") <= max_chance))
+    )
+
+
 def job_day_counts(points: DataFrame) -> DataFrame:
     """Per job, ``job_days``: on how many days any of its series has a finite point."""
     return finite_points(points).groupBy("job_idx").agg(F.count_distinct("day").alias("job_days"))

@@ -121,6 +121,11 @@ def approx_outlier_fences(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.metric_fences(_points(spark, folder), read_table(spark, folder, "metric_catalog"))
 
 
+def outlier_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which too many of a job's series have outliers for coincidence, and the series to look at first."""
+    return outliers.incident_days(_histories(spark, folder))
+
+
 def outlier_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of series in one job whose outliers fall on the same days."""
     day_sets = outliers.outlier_day_sets(_histories(spark, folder))
