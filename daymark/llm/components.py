@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.operators.skew import number_rows
 from daymark.scratch import Scratch
 
 _LINKS_PER_TASK = 250_000
@@ -46,6 +47,28 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
+class Nodes:
+    """A stored table with a row per ``digest`` of some content, as ``rows`` that links can tell apart.
+
+    The ``id`` that a row came with is its ``given_id``. If any two share one, all are numbered anew in that order,
+    so the smallest id in a component still belongs to the smallest given one.
+    """
+
+    def __init__(self, contents: DataFrame, scratch: Scratch) -> None:
+        self.rows = contents.withColumn("given_id", F.col("id"))
+        self._renumbered = not contents.groupBy("id").count().where(F.col("count") > 1).isEmpty()
+        if self._renumbered:
+            self.rows = scratch.keep(number_rows(self.rows.drop("id"), [], ["given_id", "digest"], "id"))
+
+    def placed_in(self, components: DataFrame) -> DataFrame:
+        """The rows, with the smallest given id in reach as their ``component``."""
+        placed = with_component(self.rows, components)
+        if not self._renumbered:
+            return placed
+        names = self.rows.select(F.col("id").alias("component"), F.col("given_id").alias("name"))
+        return placed.join(names, "component").withColumn("component", F.col("name")).drop("name")
+
+
 def in_divided_buckets(members: DataFrame, components: DataFrame, weight: Column, scratch: Scratch) -> DataFrame:
     """The members of each ``bucket`` that spans several components, so that pairs in it are still undecided.
 

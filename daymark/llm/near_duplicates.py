@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daymark.llm.batches import byte_sizes, offsets_of, portion_udf, portions, runs, text_or_empty, to_matrix
-from daymark.llm.components import connected_components, in_divided_buckets, join_components, with_component
+from daymark.llm.components import Nodes, connected_components, in_divided_buckets, join_components
 from daymark.llm.set_sketch import REGISTER, REGISTERS, band_keys, band_width, plausible_pairs, sketch
 from daymark.llm.shingles import hashed_shingles, numbered_shingles
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
@@ -138,10 +138,11 @@ def _components(sets: DataFrame, texts: DataFrame, matcher: _Matcher, block_byte
     posted = with_buckets(sets, "registers", REGISTERS // matcher.band_width, matcher.band_width * REGISTER.itemsize)
     buckets = posted.groupBy("bucket").agg(F.min("id").alias("leader_id"), F.count("*").alias("members"))
     shared = scratch.keep(buckets.where(F.col("members") > 1).drop("members"))
-    members = scratch.keep(posted.select("bucket", "band", "id", "weight").join(shared, "bucket"))
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
-    found = wanted.groupBy("id").agg(F.max("text").alias("text"))
-    contents = scratch.keep(found.join(sets.select("id", "size", "registers"), "id"))
+    members = scratch.keep(posted.select("bucket", "band", "id", "given_id", "weight").join(shared, "bucket"))
+    wanted = texts.join(members.select(F.col("given_id").alias("id")).distinct(), "id", "left_semi")
+    found = wanted.groupBy(F.col("id").alias("given_id"), "version").agg(F.max("text").alias("text"))
+    identity = ["given_id", "version"]
+    contents = scratch.keep(found.join(sets.select(*identity, "id", "size", "registers"), identity).drop(*identity))
     components = connected_components(scratch.keep(_leader_links(members, contents, matcher)), scratch)
     divided = in_divided_buckets(members, components, F.col("weight"), scratch)
     return join_components(components, scratch.keep(_remaining_links(divided, contents, matcher, block_bytes)), scratch)
@@ -160,22 +161,24 @@ def near_duplicate_groups(
     Documents are linked if the Jaccard similarity of their whole texts' shingles is ``threshold`` or more. No link
     is false, and about one in a million of those right at the threshold is missed. A text with too few words is one
     shingle. One that is null or has no word has none, and is linked with nothing. So is a row with a null id, which
-    is kept. Rows that share an id are taken for one document, repeated. An empty table gives an empty one, and
-    other columns are ignored, whatever their names.
+    is kept. Rows that share an id are each linked by their own text, so repeated ones get the same result. An empty
+    table gives an empty one, and other columns are ignored, whatever their names.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     matcher = _Matcher(shingle_words, Fraction(threshold).limit_denominator(10**6), band_width(threshold))
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("text"))
     sketched = portion_udf(matcher.sketches, "struct<size: bigint, digest: binary, registers: binary>")("text")
     weight = F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES
     linkable = (F.col("size") > 0) & F.col("id").isNotNull()
     with Scratch(documents.sparkSession, "sketches") as scratch:
-        sketches = texts.select("id", weight.alias("weight"), sketched.alias("sketch"))
-        sketches = scratch.keep(sketches.select("id", "weight", "sketch.*"))
-        first = F.min(F.struct("id", "size", "weight", "registers")).alias("first")
+        sketches = texts.select("id", "version", weight.alias("weight"), sketched.alias("sketch"))
+        sketches = scratch.keep(sketches.select("id", "version", "weight", "sketch.*"))
+        first = F.min(F.struct("id", "version", "size", "weight", "registers")).alias("first")
         sets = scratch.keep(sketches.where(linkable).groupBy("digest").agg(first).select("digest", "first.*"))
-        grouped = with_component(sets, _components(sets, texts, matcher, block_bytes, scratch))
+        nodes = Nodes(sets, scratch)
+        grouped = nodes.placed_in(_components(nodes.rows, texts, matcher, block_bytes, scratch))
         component = F.when(linkable, F.col("component")).otherwise(F.col("id"))
         groups = sketches.join(grouped.select("digest", "component"), "digest", "left").select(
             F.col("id").alias(id_column),
@@ -187,9 +190,10 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(rows: DataFrame, groups: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows, unchanged, that a table of groups marks as ``kept``.
+    """The rows, unchanged, that a table of groups marks as ``kept``. Rows that share an id stay if one of them is.
 
     The other ids are stored first, so that Spark knows their size and shuffles the rows only if they are many.
     """
-    dropped = store(groups.where(~F.col("kept")).select(id_column), "dropped-ids")
+    fates = groups.groupBy(id_column).agg(F.bool_or("kept").alias("kept"))
+    dropped = store(fates.where(~F.col("kept")).select(id_column), "dropped-ids")
     return rows.join(dropped, rows[id_column] == dropped[id_column], "left_anti")

@@ -68,6 +68,24 @@ def test_odd_long_tied_and_repeated_rows_beside_clashing_columns(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
+def test_texts_that_share_an_id_are_each_linked_by_their_own_words(spark):
+    rng = random.Random(2)
+    first, second, unique = (invented_words(rng, 200) for _ in range(3))
+    lists = [first, [*first, "more"], second, unique, [*second, "more"], [*first, "else"], [*second, "else"]]
+    table = documents(spark, [" ".join(words) for words in lists], [-1, 5, 5, 5, 7, 9, 9])
+    groups = near_duplicate_groups(table)
+    assert sorted(map(tuple, groups.collect())) == [
+        (-1, 196, -1, True),
+        (5, 196, 5, True),
+        (5, 196, 5, True),
+        (5, 197, -1, False),
+        (7, 197, 5, False),
+        (9, 197, -1, False),
+        (9, 197, 5, False),
+    ]
+    assert sorted(row.doc_id for row in keep_one_per_group(table, groups).collect()) == [-1, 5, 5, 5]
+
+
 def test_the_query_agrees_with_brute_force_on_the_samples(spark, sample_folder, sample_texts):
     found = sorted(map(tuple, queries.near_duplicates(spark, sample_folder).collect()))
     assert found == by_brute_force(sample_texts, 3, 85)
