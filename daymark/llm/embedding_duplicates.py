@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
 from daymark.llm.binary_codes import KEY, Coder, fit_coder, hamming
-from daymark.llm.components import connected_components, with_component
+from daymark.llm.components import Nodes, connected_components
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
 from daymark.llm.vectors import commonest_dimension, directions, id_and_vector, is_usable, sample_vectors
 from daymark.scratch import Scratch, store
@@ -98,8 +98,9 @@ def embedding_duplicate_groups(
     fitted on ``sample_size`` vectors, and every vector is coded.
 
     A row is linked with nothing, and kept, if its id or scope is null, or its vector is null, empty, zero, not of
-    the commonest length, or holds a null, NaN or infinity. A repeated row counts as one more copy. An empty table
-    gives an empty one, and other columns are ignored, whatever their names.
+    the commonest length, or holds a null, NaN or infinity. A repeated row counts as one more copy, and rows that
+    share an id are each linked by their own vector. An empty table gives an empty one, and other columns are
+    ignored, whatever their names.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -127,10 +128,10 @@ def embedding_duplicate_groups(
         equal = rows.where(usable).groupBy("scope", "vector")
         copies = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         code = portion_udf(matcher.codes, "binary")("vector")
-        distinct = scratch.keep(copies.withColumns({"digest": digest, "code": code}))
-        links = _links(distinct, matcher, block_vectors, scratch)
+        distinct = Nodes(scratch.keep(copies.withColumns({"digest": digest, "code": code})), scratch)
+        links = _links(distinct.rows, matcher, block_vectors, scratch)
         groups = (
-            with_component(distinct, connected_components(links.select("id", "root"), scratch))
+            distinct.placed_in(connected_components(links.select("id", "root"), scratch))
             .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
             .select("digest", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         )

@@ -61,3 +61,13 @@ def test_odd_and_repeated_rows_beside_clashing_columns(spark):
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     assert list(map(tuple, embedding_duplicate_groups(embeddings(spark, [None])).collect())) == [(0, 0, 0, True)]
     assert embedding_duplicate_groups(embeddings(spark, [])).collect() == []
+
+
+def test_vectors_that_share_an_id_are_each_linked_by_their_own_components(spark):
+    rng = np.random.default_rng(4)
+    first, second, unique = rng.normal(size=(3, 64))
+    vectors = [first, 2 * first, second, unique, 2 * second, first]
+    table = embeddings(spark, vectors, labels=[0, 0, 0, 0, 0, 1], ids=[-1, 5, 5, 5, 7, 7])
+    assert sorted(map(tuple, embedding_duplicate_groups(table, scope_column="label").collect())) == [
+        (-1, 1, -1, True), (5, 0, 5, True), (5, 1, -1, False), (5, 1, 5, True), (7, 0, 7, True), (7, 1, 5, False)
+    ]
