@@ -19,10 +19,14 @@ GRAM_SIZES = (3, 4, 5)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
+def _lowered(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def host_and_path(url: Column) -> dict[str, Column]:
     """The host, with A-Z in lower case, and the path. Both are empty for a null or without ``://``."""
     host, path = (F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
-    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path}
+    return {"host": _lowered(host), "path": path}
 
 
 def _hashed_grams(part: str, size: int, buckets: int) -> Column:
@@ -88,7 +92,7 @@ def _fitting_rule(rules: Mapping[str, str]) -> Column:
     fitting = []
     for rule in sorted(rules, key=lambda rule: (-len(rule), -len(rule.partition("/")[0]))):
         host, slash, rest = rule.partition("/")
-        in_domain = (F.col("host") == host) | F.col("host").endswith(f".{host}")
+        in_domain = (F.col("host") == _lowered(F.lit(host))) | F.col("host").endswith(_lowered(F.lit(f".{host}")))
         fitting.append(F.when(in_domain & F.col("path").startswith(slash + rest), rule))
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 

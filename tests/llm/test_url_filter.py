@@ -53,6 +53,13 @@ def test_without_labels_every_score_ties_and_is_allowed(spark):
         judge_urls(starter_urls(spark), model, {"test/": "ignore"})
 
 
+def test_the_host_of_a_rule_may_have_capitals_but_its_path_counts_as_written(spark):
+    model = train_url_model(spark.createDataFrame([], "url string, blocked boolean"))
+    pages = spark.createDataFrame([("http://www.shop.test/Ads/1",), ("http://www.shop.test/ads/1",)], "url string")
+    judged = judge_urls(pages, model, {"Shop.TEST/Ads/": "block"}).select("rule", "verdict")
+    assert list(map(tuple, judged.collect())) == [("Shop.TEST/Ads/", "block"), (None, "allow")]
+
+
 def test_the_query_is_one_projection_over_two_columns(spark, sample_folder):
     judged = queries.url_verdicts(spark, sample_folder)
     plan = physical_plan(judged)
