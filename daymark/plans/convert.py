@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.clock import DAY
+from daymark.clock import DAY, epoch_ms
 from daymark.operators import watermarks
 from daymark.operators import conversion as ops
 from daymark.operators.executions import run_status
@@ -34,7 +34,8 @@ def convert_exports(context: JobContext, jobs: list[str] | None = None, lookback
     """Convert each series' newest exported value, for some source jobs or all. The rows are the new samples.
 
     Samples and advanced watermarks are committed together, so a rerun converts nothing twice. A series that has
-    a business date label but no job or no readable date counts as failed.
+    a business date label but no job or no readable date counts as failed. ``stalled_jobs`` counts the source jobs
+    whose watermark lies after now, as one in the wrong unit does: they convert nothing until it is corrected.
     """
     lines = ops.latest_per_line(export_series(context.table("export_lines")), until=context.now)
     unreadable = F.col("metric_name").isNull()
@@ -53,9 +54,12 @@ def convert_exports(context: JobContext, jobs: list[str] | None = None, lookback
 
     failed = F.col("latest").isNotNull() & F.col("biz_date_raw").isNotNull() & ~ops.is_convertible()
     bad_lines = total(F.when(unreadable, F.col("lines")))
+    stalled = source_marks.where(F.col("watermark_ms") > epoch_ms(context.now))
+    if jobs is not None:
+        stalled = stalled.where(F.col("job").isin(jobs))
     report = (
         series.agg(bad_lines.alias("bad_lines"), F.count_if(failed).alias("failed_count"))
-        .withColumn("metrics_converted", count_of(converted))
+        .withColumns({"metrics_converted": count_of(converted), "stalled_jobs": count_of(stalled)})
         .withColumn("status", run_status(F.col("metrics_converted"), F.col("failed_count")))
     )
     return JobResult(converted.select(*ops.SOURCE_SERIES, "value", "source_ms", "ts"), report)

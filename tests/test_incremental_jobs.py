@@ -44,7 +44,9 @@ def test_converter_advances_its_watermarks_and_converts_nothing_twice(job_contex
         (at("03-17 00:00:00"), "shop_converted", 2.0),
         (at("03-17 00:00:01"), "shop_converted", 1.0),
     ]
-    assert first.counters() == {"bad_lines": 1, "failed_count": 1, "metrics_converted": 2, "status": "partial_success"}
+    assert first.counters() == {
+        "bad_lines": 1, "failed_count": 1, "metrics_converted": 2, "stalled_jobs": 0, "status": "partial_success"
+    }
     assert tuples(context.warehouse.read(WATERMARKS), "metric_name", "value") == [
         ("converter_day_wm", ms("03-17 00:00:01") / 1000),
         ("converter_source_wm", ms("03-17 20:00")),
@@ -56,6 +58,16 @@ def test_converter_advances_its_watermarks_and_converts_nothing_twice(job_contex
     assert tuples(later.rows, "ts", "value") == [(at("03-17 00:00:02"), 5.0)]
 
 
+def test_converter_reports_the_jobs_that_a_watermark_in_the_future_stalls(job_context):
+    marks = {"shop": ms("03-17"), "bank": 1000 * ms("03-17"), "mill": 1e30, "unasked": 1e30}
+    lines = [export_line((1, ms("03-17 20:00")), job=job, biz_date="17/03/2026") for job in marks]
+    samples = [sample("03-17", mark, "converter_source_wm", job=job) for job, mark in marks.items()]
+    context = job_context(export_lines=numbered(lines), store_samples=samples)
+    result = convert_exports(context, jobs=["shop", "bank", "mill"])
+    assert tuples(result.rows, "job", "value") == [("shop_converted", 1.0)]
+    assert result.counters()["stalled_jobs"] == 2
+
+
 def _audited(ts, value, day, auid="A"):
     return sample(ts, value, job="shop", biz_date=f"{day}/03/2026", auid=auid)
 
