@@ -1,25 +1,18 @@
 """Line deduplication, against comparing every two lines."""
 
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from daymark.llm import line_dedup, queries
-from daymark.llm.line_dedup import Pigeonholes, remove_repeated_lines
+from daymark.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, smallest_in_reach, with_extra_columns
 
 
-def simhash(words):
-    hashes = np.array([xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(words)], np.uint64)
-    votes = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
-
-
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for done, word in enumerate(one, 1):
@@ -29,17 +22,26 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def by_brute_force(texts, radius=4):
+def similar_pairs(lines, percent):
+    """Every word of the longer line that the other lacks takes an edit, which settles most pairs at once."""
+    holders, sizes = defaultdict(list), np.array([len(line) for line in lines])
+    for index, line in enumerate(lines):
+        shared, longer = np.zeros(index, int), np.maximum(sizes[:index], len(line))
+        for word, count in Counter(line).items():
+            for repeat in range(count):
+                shared[holders[word, repeat]] += 1
+                holders[word, repeat].append(index)
+        for other in np.flatnonzero(100 * shared >= percent * longer):
+            if 100 * edit_distance(line, lines[other]) <= (100 - percent) * longer[other]:
+                yield index, other
+
+
+def by_brute_force(texts, percent=80):
     """Each text without its repeated lines and their number, and how many variants were linked to an earlier one."""
     lines = {(key, at): line for key, text in sorted(texts.items()) for at, line in enumerate(text.split("\n"))}
     words = {place: tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower())) for place, line in lines.items()}
     firsts = list({words[place]: place for place in reversed(lines) if words[place]}.values())
-    hashes = np.array([simhash(words[place]) for place in firsts], np.uint64)
-    close = (
-        (place, firsts[other]) for index, place in enumerate(firsts)
-        for other in np.flatnonzero(np.bitwise_count(hashes[:index] ^ hashes[index]) <= radius)
-    )
-    links = [(a, b) for a, b in close if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))]
+    links = [(firsts[a], firsts[b]) for a, b in similar_pairs([words[place] for place in firsts], percent)]
     kept, remaining = set(smallest_in_reach(firsts, links).values()), {key: [] for key in texts}
     for place, line in lines.items():
         if place in kept or not words[place]:
@@ -52,22 +54,26 @@ def outcomes(cleaned):
     return {row.doc_id: (row.text, row.n_lines_removed) for row in cleaned.collect()}
 
 
-@pytest.mark.parametrize("variants", [10, 10**6, 10**9])
-def test_close_hashes_meet_under_exactly_one_key_at_any_corpus_size(spark, variants):
-    rng = random.Random(0)
-    flipped = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))) for _ in range(150))
-    hashes = np.array([0, *flipped], np.uint64).view(np.int64).tolist()
-    pigeonholes = Pigeonholes(4, variants)
-    posted = pigeonholes.post(spark.createDataFrame(list(enumerate(hashes)), "id bigint, simhash bigint"))
-    met = posted.join(posted.toDF("bucket", "other_id", "other_simhash"), "bucket")
-    found = met.where((F.col("id") < F.col("other_id")) & pigeonholes.close()).select("id", "other_id")
-    assert sorted(map(tuple, found.collect())) == [
-        (a, b) for a, b in combinations(range(len(hashes)), 2) if ((hashes[a] ^ hashes[b]) % 2**64).bit_count() <= 4
-    ]
+@pytest.mark.parametrize("percent", [80, 60, 30, 100])
+def test_lines_at_the_threshold_are_linked_wherever_their_edits_lie(spark, percent):
+    rng, lines = random.Random(0), []
+    for size in [*range(1, 42), 57, 100]:
+        allowed = size * (100 - percent) // 100
+        for edits in (1, allowed, allowed + 1):
+            spread = {(2 * step + 1) * size // (2 * edits) for step in range(edits)}
+            one, other, third = (invented_words(rng, size) for _ in range(3))
+            repetitive = rng.choices(invented_words(rng, 2), k=size)
+            lines += [one, [word + "x" * (at in spread) for at, word in enumerate(one)]]
+            lines += [other, [word for at, word in enumerate(other) if at not in spread], third, third[edits:]]
+            lines += [repetitive, edited(rng, repetitive, min(edits, size - 1))]
+    texts = dict(enumerate(map(" ".join, lines)))
+    cleaned = remove_repeated_lines(documents(spark, list(texts.values())), percent / 100)
+    assert outcomes(cleaned) == by_brute_force(texts, percent)[0]
 
 
 def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_TILE_VARIANTS", 100)
+    monkeypatch.setattr(line_dedup, "_POSTINGS_PER_PASS", 3000)
     rng = random.Random(1)
     crowd, shuffled = invented_words(rng, 30), invented_words(rng, 10)
     lines = [edited(rng, crowd, 1) for _ in range(250)] + [rng.sample(shuffled, 10) for _ in range(200)]
@@ -102,12 +108,13 @@ def test_odd_long_and_repeated_rows_beside_clashing_columns(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_neither_a_huge_line_nor_a_much_repeated_row_upsets_a_simhash(spark):
+def test_neither_a_huge_line_nor_a_much_repeated_row_upsets_a_variant(spark):
     huge, short = invented_words(random.Random(3), 200_000), invented_words(random.Random(4), 9)
     texts = documents(spark, [" ".join(huge), *[" ".join(short)] * 40_000], [0] + [1] * 40_000)
     texts = texts.select(F.struct(F.col("doc_id").alias("key"), F.lit(0).alias("version")).alias("document"), "text")
     found = line_dedup.line_variants(texts).orderBy("first").collect()
-    assert [row.simhash % 2**64 for row in found] == [simhash(huge), simhash(short)]
+    hashes = documents(spark, huge + short).orderBy("doc_id").select(F.hash("text")).toArrow()[0].to_pylist()
+    assert [row.words for row in found] == [hashes[: len(huge)], hashes[len(huge) :]]
 
 
 def test_the_query_agrees_with_brute_force_on_the_samples(spark, sample_folder, sample_texts):
