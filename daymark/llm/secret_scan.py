@@ -1,8 +1,9 @@
-"""Find and redact credentials: by fixed patterns, and by how likely learned formats make each long string."""
+"""Find and redact credentials: by fixed patterns, and by how likely learned formats make each candidate."""
 
 from __future__ import annotations
 
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -24,10 +25,12 @@ FIXED_PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 # Candidates are runs of credential characters, and the parts of those between dots, slashes and plus signs.
-# A run of more than 4,096 characters is several candidates in a row.
+# A run of more than 4,096 characters is several candidates in a row. A secret format with examples that
+# neither pattern takes whole adds the runs of its own shape.
 _RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{18,4094}[A-Za-z0-9+/_-]={0,2}"
 _ANY_RUN = r"[A-Za-z0-9+/_.-]{20}"
 _PART = re.compile(r"[A-Za-z0-9_-]{20,}")
+_ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
 type Span = tuple[str, int, int, float | None]
@@ -40,11 +43,31 @@ def _matches(texts: pa.Array, pattern: str, needs: str | None = None) -> Iterato
             yield row, match
 
 
+def _one_of(characters: Iterable[str]) -> str:
+    """A class of the characters for both matchers. As in the automata, one letter or digit stands for them all."""
+    seen = set(characters)
+    others = "".join(f"\\x{ord(one):02x}" if one.isascii() else one for one in sorted(seen - _ALPHANUMERIC))
+    return f"[A-Za-z0-9{others}]" if seen & _ALPHANUMERIC else f"[{others}]"
+
+
+def _shape(values: list[str]) -> tuple[str, str]:
+    """A pattern for runs that are as long as the values and begin, go on and end like them, and what it needs."""
+    # Padding is kept out of the alphabet, or the name before an equals sign would be part of the run.
+    bodies = [value.rstrip("=") or value for value in values]
+    padding = max(len(value) - len(body) for value, body in zip(values, bodies))
+    least, most = min(map(len, bodies)), max(4096, *map(len, bodies))
+    first, last = (_one_of(body[end] for body in bodies) for end in (0, -1))
+    anywhere = _one_of("".join(bodies))
+    run = f"{first}{anywhere}{{{least - 1},{most - 1}}}(?<={last})={{0,{padding}}}"
+    return run, f"{anywhere}{{{min(least, 20)}}}"
+
+
 class SecretGrammar:
     """Automata for the formats of labelled examples, given as (format, value, is_secret).
 
     A candidate's score is the log of how many times likelier its best secret format makes it than its best harmless
-    one. From ``min_score`` on it is a secret.
+    one. From ``min_score`` on it is a secret. For a short or unusual secret format, the candidates are the whole runs
+    with the alphabet and the least length of its examples, so it needs harmless examples of that kind too.
     """
 
     def __init__(self, examples: Iterable[tuple[str, str, bool]], min_score: float = 12.0) -> None:
@@ -57,6 +80,9 @@ class SecretGrammar:
             raise ValueError(f"examples of secret and of harmless formats are needed, not named {[*FIXED_PATTERNS]}")
         self.automata, self._min_score = Automata(values), min_score
         self._is_secret = np.array([name in secret for name in values])
+        usual = re.compile(f"{_RUN}|{_PART.pattern}").fullmatch
+        formats = [list(filter(None, values[name])) for name in secret]
+        self._shapes = sorted({_shape(given) for given in formats if not all(map(usual, given))})
 
     @classmethod
     def learn(cls, labelled: DataFrame, max_examples: int = 20_000, min_score: float = 12.0) -> SecretGrammar:
@@ -83,6 +109,8 @@ class SecretGrammar:
             for row, run in _matches(texts, _RUN, _ANY_RUN)
             for match in (run, *_PART.finditer(run.string, *run.span()))
         }
+        for run, needs in self._shapes:
+            candidates |= {(row, *match.span()): match[0] for row, match in _matches(texts, run, needs)}
         for (row, start, end), kind, score in zip(candidates, *self.judge(list(candidates.values()))):
             if score >= self._min_score:
                 found[row].append((kind, start, end, score))
@@ -91,7 +119,7 @@ class SecretGrammar:
 
 def _outermost(spans: list[Span]) -> list[Span]:
     kept, covered = [], 0
-    for span in sorted(spans, key=lambda span: span[1]):
+    for span in sorted(spans, key=lambda span: (span[1], -np.inf if span[0] in FIXED_PATTERNS else -span[2])):
         if span[0] in FIXED_PATTERNS or span[2] > covered:
             kept.append(span)
             covered = max(covered, span[2])
