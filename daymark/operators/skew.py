@@ -40,8 +40,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     Equal rows are spread by the partition they came from. Rows that are measured to be few enough for a broadcast
     get the same numbers from a single sort.
     """
-    rows, size = _materialize_measured(rows)
-    if size < broadcast_limit(rows.sparkSession):
+    rows, small = measured(rows)
+    if small:
         number = F.row_number().over(Window.partitionBy("_block", *keys).orderBy(*order)).cast("bigint")
         return rows.coalesce(1).withColumn("_block", F.spark_partition_id()).select(*rows.columns, number.alias(name))
     blocks = materialize(
@@ -76,11 +76,14 @@ def _bytes(field: StructField) -> Column:
     return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
 
 
-def _materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows and their bytes, counted as they are written. Catalyst's own guess can be far too low."""
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows materialized, and whether they are within the session's broadcast limit.
+
+    Their bytes are counted as they are written, since Catalyst's own guess can be far too low.
+    """
     size = Observation()
     stored = materialize(rows.observe(size, F.sum(reduce(add, map(_bytes, rows.schema))).alias("bytes")))
-    return stored, size.get["bytes"] or 0
+    return stored, (size.get["bytes"] or 0) < broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -97,8 +100,8 @@ def join_lookup(
     are not shuffled at all. Beyond it, each key is split by the hash of ``spread_by``; adaptive execution splits
     any part that is still too large. ``how`` is inner or one of the left joins.
     """
-    lookup, size = _materialize_measured(lookup)
-    if size < broadcast_limit(rows.sparkSession):
+    lookup, small = measured(lookup)
+    if small:
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
