@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.frames import across_cores
+from daymark.llm.decontamination import find_contamination
+from daymark.llm.digests import EMPTY_SHA256, id_list_digests
 from daymark.llm.embedding_duplicates import embedding_duplicate_groups
+from daymark.llm.importance import HashedNgrams, ImportanceModel, draw_documents, weigh_documents
 from daymark.llm.language import identify_languages, train_language_model
 from daymark.llm.line_dedup import remove_repeated_lines
 from daymark.llm.near_duplicates import near_duplicate_groups
 from daymark.llm.neighbours import nearest_neighbours
 from daymark.llm.packing import pack_documents
+from daymark.llm.prefix_trie import build_prefix_trie
 from daymark.llm.secret_scan import FIXED_PATTERNS, find_secrets, starter_grammar
 from daymark.llm.sentence_pieces import SentencePieces
 from daymark.llm.starter_labels import starter_urls
@@ -105,3 +109,26 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per page: whether its URL is allowed or blocked, by ``URL_RULES`` or else by the model of the starter labels."""
     judged = judge_urls(read_corpus_table(spark, sf_dir, "pages"), train_url_model(starter_urls(spark)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def importance_resampling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how much its words resemble the benchmark's, and its rank if it is among the tenth drawn."""
+    documents, target = _documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark")
+    weighed = weigh_documents(documents, ImportanceModel.fit(documents, target, HashedNgrams(shortest=1, longest=1)))
+    drawn = draw_documents(weighed.select("doc_id", "n_words", "n_features", "weight"), percent=10, seed=2024)
+    return drawn.drop("n_words")
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per node of the conversations' trie: its members, its subtree's totals, and a digest of those that end there."""
+    trie, node = build_prefix_trie(turns, conversations), ["conv_id", "depth"]
+    ends = id_list_digests(trie.endings(), node, "member", "ends_sha256")
+    return trie.nodes.drop("n_chars", "digest").join(ends, node, "left").fillna(EMPTY_SHA256, ["ends_sha256"])
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in a run of ten that a benchmark item has too, and which items do."""
+    found = find_contamination(_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    digest = {"n_items": F.size("item_ids").cast("bigint"), "items_sha256": F.sha2(listed, 256)}
+    return found.withColumns(digest).select("doc_id", "n_words", "n_hit", *digest, "contaminated")

@@ -1,7 +1,8 @@
 """Where the corpus tables and the tokenizer files are.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``embeddings`` has ``vec_id``, an array
-``embedding`` and a ``label``; ``pages`` has ``page_id``, ``url`` and ``html``.
+``embedding`` and a ``label``; ``pages`` has ``page_id``, ``url`` and ``html``; ``benchmark`` has ``item_id`` and
+``text``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from daymark.sources.tables import table_path
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the three tables, with all the columns that its files have."""
+    """One of these tables, with all the columns that its files have."""
     return spark.read.parquet(table_path(folder, name))
 
 

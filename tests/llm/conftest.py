@@ -16,3 +16,10 @@ def sample_texts(sample_folder):
     """The text of each sample document by its id."""
     table = pq.read_table(f"{sample_folder}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture(scope="session")
+def sample_items(sample_folder):
+    """The text of each sample benchmark item by its id."""
+    table = pq.read_table(f"{sample_folder}/benchmark.parquet")
+    return dict(zip(table["item_id"].to_pylist(), table["text"].to_pylist()))

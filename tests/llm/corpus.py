@@ -1,9 +1,12 @@
-"""Made-up texts and vectors for the tests, and a plain way to group what is linked."""
+"""Made-up texts and vectors for the tests, and plain ways to split words, group links and build a trie."""
 
 from __future__ import annotations
 
+import hashlib
 import random
+import re
 import string
+from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 
 import numpy as np
@@ -70,5 +73,35 @@ def smallest_in_reach(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict
     return {node: min(group) for node, group in groups.items()}
 
 
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def in_turn_order(rows: Iterable[tuple]) -> dict[int, tuple]:
+    """Each conversation's roles and texts, from rows of conv_id, turn, role and text."""
+    said = defaultdict(tuple)
+    filled = [(key, -np.inf if turn is None else turn, role or "", text or "") for key, turn, role, text in rows]
+    for key, _, role, text in sorted(filled):
+        said[key] += ((role, text),)
+    return dict(said)
+
+
+def plain_trie(said: dict[int, tuple]) -> list[tuple]:
+    """The rows of the trie report, from a list of members for every prefix."""
+    members, nodes = defaultdict(list), []
+    for key in sorted(said):
+        for depth in range(len(said[key]) + 1):
+            members[said[key][:depth]].append(key)
+    parents = [prefix[:-1] for prefix in members if prefix]
+    for prefix, keys in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        saved = sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other)
+        ends = hashlib.sha256(",".join(str(key) for key in keys if said[key] == prefix).encode()).hexdigest()
+        parent, leaves = members[prefix[:-1]][0] if prefix else None, sum(other not in parents for other in subtree)
+        nodes.append((keys[0], len(prefix), parent, len(keys), parents.count(prefix), leaves, saved, ends))
+    return sorted(nodes)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
