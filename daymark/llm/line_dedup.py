@@ -1,58 +1,32 @@
 """Remove repeated and nearly repeated lines from a corpus, with Spark expressions alone.
 
-A line is normalised to its words in lower case; lines with the same words are one variant. Two variants are linked
-if their edit similarity, counted in words, reaches the threshold. Of each connected group of variants, the first
-occurrence in the corpus stays.
-
-Every such link is honoured. An edit spoils at most three of a line's three-word grams, so only a known number of them
-can be missing from a similar line. When all lines list their grams in one order, similar ones thus share a gram in
-prefixes just longer than that (Chaudhuri, Ganti and Kaushik, 2006). Any order finds every link; rare grams come first
-so that few other lines meet.
+A line is normalised to its words in lower case; lines with the same words are one variant. Variants that share a block
+of a SimHash are linked if their edit similarity, counted in their real words, reaches the threshold. Of each connected
+group of variants, the first occurrence in the corpus stays.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.frames import with_computed
-from daymark.llm.components import connected_components, in_divided_buckets, join_components
-from daymark.operators.skew import tiled_join
+from daymark.frames import no_rows, with_computed
+from daymark.llm.line_edits import as_other, parity, similar_pairs
+from daymark.llm.line_prefixes import group_by_prefixes
+from daymark.llm.line_simhash import group_by_simhash
 from daymark.scratch import Scratch, store
-from daymark.session import shuffle_partitions
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
-_GRAM_WORDS = 3
-_GRAM_BITS = 48
-# How common grams are is estimated from about so many of them, and kept in a table of so many bytes.
-_SAMPLED_GRAMS, _COMMONNESS_SLOTS = 4_000_000, 1 << 19
-# A prefix has a spare gram for so many words, so that one phrase in common does not make long lines a pair.
-_WORDS_PER_SPARE = 20
-_POSTINGS_PER_TASK = 400_000
-# Many postings are joined in a few passes, so that only a part of them is on disk at a time.
-_POSTINGS_PER_PASS, _MAX_PASSES = 2_000_000, 6
-# A bucket is crowded if it holds this many of a one-in-sixteen sample. That decides how it is searched, not what
-# is found there.
-_SAMPLING, _CROWDED = 16, 6
-_CELL_VARIANTS = 4
-_MAX_BROADCAST_KEYS = 2_000_000
-_TILE_VARIANTS = 4096
 
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _share_of(count: Column, share: Fraction) -> Column:
-    return F.floor(count.cast("bigint") * share.numerator / share.denominator).cast("int")
-
-
 def line_variants(texts: DataFrame) -> DataFrame:
-    """One row per variant in ``texts`` (document, text): ``id``, hashed ``words``, ``n_words`` and ``first`` place."""
+    """One row per variant in ``texts`` (document, text): its ``id``, its ``first`` place and its hashed ``words``."""
     lines = (
         texts.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .transform(with_computed, words=_words(F.col("line")))
@@ -62,162 +36,35 @@ def line_variants(texts: DataFrame) -> DataFrame:
     return (
         lines.groupBy("digest", "words")
         .agg(F.min(F.struct("document", "position")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("id"), "words", F.size("words").alias("n_words"), "first")
+        .select(F.monotonically_increasing_id().alias("id"), "first", "words")
+        .withColumns({"n_words": F.size("words"), "parity": parity(F.col("words"))})
     )
 
 
-def _grams(size: int) -> Column:
-    """A hash of each run of ``size`` of the ``words``, including the runs that reach over either end."""
-
-    def gram(start: Column) -> Column:
-        words = [F.get("words", start + step if step else start) for step in range(size)]
-        return F.shiftrightunsigned(F.xxhash64(*words), 64 - _GRAM_BITS)
-
-    return F.transform(F.sequence(F.lit(1 - size), F.col("n_words") - 1), gram)
-
-
-def _commonness(variants: DataFrame, size: int, total_words: int) -> bytes:
-    """Per slot of gram hashes, the binary logarithm of how often a sample holds its commonest gram."""
-    sampled = variants.where(F.pmod(F.hash("first"), F.lit(1 + total_words // _SAMPLED_GRAMS)) == 0)
-    counts = sampled.select(F.explode(_grams(size)).alias("gram")).groupBy("gram").count().where(F.col("count") > 1)
-    slots = counts.groupBy((F.col("gram") % _COMMONNESS_SLOTS).alias("slot"))
-    levels = slots.agg(F.floor(F.log2(F.max("count"))).alias("level")).toArrow()
-    table = np.zeros(_COMMONNESS_SLOTS, np.uint8)
-    table[levels["slot"].to_numpy()] = levels["level"].to_numpy()
-    return table.tobytes()
-
-
-def _prefixes(variants: DataFrame, share_edited: Fraction, total_words: int) -> DataFrame:
-    """Each variant's rarest grams as ``buckets``. Two similar variants share at least the lesser of their ``needed``.
-
-    Each word also flips one bit of the variant's ``parity``.
-    """
-    size = min(_GRAM_WORDS, share_edited.denominator // max(share_edited.numerator, 1))
-    commonness, n_words = F.lit(_commonness(variants, size, total_words)), F.col("n_words")
-
-    def ranked(gram: Column) -> Column:
-        level = F.ascii(F.substring(commonness, (gram % _COMMONNESS_SLOTS).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("bigint"), _GRAM_BITS) + gram
-
-    def flipped(parity: Column, word: Column) -> Column:
-        return parity.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(63)))
-
-    spoiled, spare = _share_of(n_words, size * share_edited), _share_of(n_words, Fraction(1, _WORDS_PER_SPARE))
-    ordered = F.sort_array(F.array_distinct("ranked"))
-    return (
-        with_computed(
-            variants,
-            ranked=F.transform(_grams(size), ranked),
-            parity=F.aggregate("words", F.lit(0).cast("bigint"), flipped),
-        )
-        .transform(with_computed, buckets=F.slice(ordered, 1, spoiled + 1 + spare))
-        .select("id", "n_words", "parity", "buckets", F.greatest(F.size("buckets") - spoiled, F.lit(1)).alias("needed"))
-    )
-
-
-def _posted(prefixes: DataFrame) -> DataFrame:
-    return prefixes.select(F.explode("buckets").alias("bucket"), "id", "n_words", "parity", "needed")
-
-
-def _may_be_similar(share_edited: Fraction) -> Column:
-    """True of every similar pair: a replaced word flips at most two bits of the parity, an added or removed one one."""
-    allowed = _share_of(F.greatest("n_words", "other_n_words"), share_edited)
-    added = F.abs(F.col("n_words") - F.col("other_n_words"))
-    return (added <= allowed) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * allowed - added)
-
+def _real_words(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``words`` of some variants, read again from their first places, so that no other line's need be stored."""
+    wanted = variants.groupBy("first.document").agg(F.collect_list(F.struct("id", "first.position")).alias("wanted"))
+    found = with_computed(texts.join(wanted, "document"), lines=F.split("text", "\n"))
+    lines = found.select("lines", F.inline("wanted")).select("id", F.get("lines", "position").alias("line")).distinct()
+    return lines.select("id", _words(F.col("line")).alias("words"))
 
-def _as_other(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in names})
-
-
-def _crowded_buckets(prefixes: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The crowded buckets, each with how many small ``cells`` it fills, and their number."""
-    sampled = prefixes.where(F.pmod(F.xxhash64("id"), F.lit(_SAMPLING)) == 0)
-    counts = _posted(sampled).groupBy("bucket").count().where(F.col("count") >= _CROWDED)
-    crowded = scratch.keep(counts.select("bucket", (F.col("count") * (_SAMPLING // _CELL_VARIANTS)).alias("cells")))
-    count = crowded.count()
-    return F.broadcast(crowded) if count <= _MAX_BROADCAST_KEYS else crowded, count
-
-
-def _pairs_in_cells(prefixes: DataFrame, crowded: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
-    """The pairs that may be similar and share enough buckets, or a cell of a crowded one."""
-    postings = prefixes.agg(F.sum(F.size("buckets"))).first()[0] or 0
-    passes = min(1 + postings // _POSTINGS_PER_PASS, _MAX_PASSES)
-    # No cell is large and the tasks grow in number with the rows, so each task's hash table is small.
-    tasks = max(shuffle_partitions(prefixes.sparkSession), postings // _POSTINGS_PER_TASK) // passes + 1
-    whole, cell = F.col("cells").isNull(), F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "id"), F.col("cells")))
-    in_cell = {
-        "bucket": F.when(whole, F.col("bucket")).otherwise(cell),
-        "needed": F.when(whole, F.col("needed")).otherwise(1),
-    }
-
-    def meetings(part: int) -> DataFrame:
-        posted = _posted(prefixes).where(F.col("bucket") % passes == part)
-        cells = posted.join(crowded, "bucket", "left").withColumns(in_cell).drop("cells").repartition(tasks, "bucket")
-        met = cells.join(_as_other(cells, "id", "n_words", "parity", "needed").hint("shuffle_hash"), "bucket")
-        met = met.where((F.col("id") < F.col("other_id")) & _may_be_similar(share_edited))
-        return scratch.keep(met.select("id", "other_id", F.least("needed", "other_needed").alias("needed")))
-
-    pairs = reduce(DataFrame.union, map(meetings, range(passes))).groupBy("id", "other_id")
-    return pairs.agg((F.count("*") >= F.min("needed")).alias("enough")).where("enough").drop("enough")
-
-
-def _pairs_across_components(divided: DataFrame, share_edited: Fraction) -> DataFrame:
-    """The pairs in divided buckets that may be similar, and that no links connect so far."""
-    carried = "id", "n_words", "parity", "component", "outsider"
-    members = divided.select(
-        "bucket",
-        *carried,
-        F.ceil(F.col("outside") / _TILE_VARIANTS).alias("left_tiles"),
-        F.ceil((F.col("outside") + F.col("inside")) / _TILE_VARIANTS).alias("right_tiles"),
-    )
-    met = tiled_join(members.where("outsider"), _as_other(members, *carried), ["bucket"], "id", "other_id")
-    once = ~F.col("other_outsider") | (F.col("component") < F.col("other_component"))
-    return met.where(once & _may_be_similar(share_edited)).select("id", "other_id").distinct()
-
-
-def _spelled(variants: DataFrame) -> DataFrame:
-    """Each variant's ``id`` and ``spelling``: its words as one character each, chosen by hash from a million."""
-
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(word, F.lit(0x100000))), 8, "0")
-
-    spelling = F.decode(F.unhex(F.array_join(F.transform("words", code_point), "")), "UTF-32")
-    return variants.select("id", spelling.alias("spelling"))
-
-
-def _similar(pairs: DataFrame, variants: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
-    """The pairs in which at most ``share_edited`` of the longer variant's words are added, removed or replaced."""
-    pairs = scratch.keep(pairs)
-    involved = scratch.keep(pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
-    involved = F.broadcast(involved) if involved.count() <= _MAX_BROADCAST_KEYS else involved
-    spelled = scratch.keep(_spelled(variants.join(involved, "id", "left_semi")))
-    both = pairs.join(spelled, "id").join(_as_other(spelled, "id", "spelling"), "other_id")
-    allowed = _share_of(F.greatest(F.length("spelling"), F.length("other_spelling")), share_edited)
-
-    def within(edits: Column) -> Column:
-        return F.call_function("levenshtein", F.col("spelling"), F.col("other_spelling"), edits) >= 0
-
-    # Most pairs are far closer than they need to be, and a narrow search is that much cheaper.
-    return scratch.keep(both.where(within(F.shiftright(allowed, 2)) | within(allowed)).select("id", "other_id"))
 
+def _group_variants(
+    variants: DataFrame, texts: DataFrame, share_edited: Fraction, exhaustive: bool, scratch: Scratch
+) -> DataFrame:
+    """The ``component`` of each linked variant."""
+    if not share_edited:
+        return no_rows(variants.sparkSession, "id bigint, component bigint")
 
-def _group_variants(variants: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each linked variant.
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = scratch.keep(pairs)
+        involved = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
+        words = scratch.keep(_real_words(variants.join(involved, "id", "left_semi"), texts))
+        both = pairs.join(words, "id").join(as_other(words, "id", "words"), "other_id")
+        return scratch.keep(similar_pairs(both, share_edited).select("id", "other_id"))
 
-    Pairs within small cells already connect most of a crowd of near copies. Only what they leave outside a crowded
-    bucket's largest component is then compared with the whole bucket, in tiles.
-    """
     editable = variants.where((F.col("n_words") + 1) * share_edited.numerator >= share_edited.denominator)
-    prefixes = scratch.keep(_prefixes(editable, share_edited, editable.agg(F.sum("n_words")).first()[0] or 0))
-    crowded, crowds = _crowded_buckets(prefixes, scratch)
-    pairs = _pairs_in_cells(prefixes, crowded, share_edited, scratch)
-    components = connected_components(_similar(pairs, editable, share_edited, scratch), scratch)
-    if not crowds:
-        return components
-    members = scratch.keep(_posted(prefixes).join(crowded, "bucket").drop("cells", "needed"))
-    pairs = _pairs_across_components(in_divided_buckets(members, components, F.lit(1), scratch), share_edited)
-    return join_components(components, _similar(pairs, editable, share_edited, scratch), scratch)
+    return (group_by_prefixes if exhaustive else group_by_simhash)(editable, share_edited, verified, scratch)
 
 
 def _kept_positions(variants: DataFrame, components: DataFrame) -> DataFrame:
@@ -236,14 +83,18 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str = "n_lines_removed",
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Keep of each group of lines only the one with the least id and position, and count those that a text loses.
 
-    Any two lines whose word edit similarity reaches ``similarity`` are in one group. Lines without a letter or digit
-    always stay. Every row is returned: a text that loses all its lines is empty, and a null or empty one is
-    unchanged. Long texts and lines are taken whole. A null id comes first, texts that share an id are ordered by
-    their hash, and repeated rows are one document and get the same result. An empty table gives an empty one.
-    Other columns pass through, null or not; one named like ``count_column`` is replaced.
+    Equal lines are always in one group, and no two lines are linked unless their word edit similarity reaches
+    ``similarity``. SimHash finds about 99% of the near copies of prose, and fewer right at the threshold; an
+    ``exhaustive`` search finds all, at several times the cost and quadratically in a crowd of half-similar lines.
+
+    Lines without a letter or digit always stay. Every row is returned: a text that loses all its lines is empty, and
+    a null or empty one is unchanged. Long texts and lines are taken whole. A null id comes first, texts that share an
+    id are ordered by their hash, and repeated rows are one document and get the same result. An empty table gives an
+    empty one. Other columns pass through, null or not; one named like ``count_column`` is replaced.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
@@ -252,7 +103,7 @@ def remove_repeated_lines(
     texts = documents.select(F.inline(F.array(F.struct(document.alias("document"), text.alias("text")))))
     with Scratch(documents.sparkSession, "lines") as scratch:
         variants = scratch.keep(line_variants(texts))
-        components = _group_variants(variants, share_edited, scratch)
+        components = _group_variants(variants, texts, share_edited, exhaustive, scratch)
         kept = store(_kept_positions(variants, components), "kept-lines")
 
     def remaining(lines: Column) -> Column:

@@ -2,14 +2,17 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from daymark.llm import line_dedup, queries
+from daymark.llm import line_dedup, line_prefixes, queries
 from daymark.llm.line_dedup import remove_repeated_lines
+from daymark.llm.line_simhash import simhash_blocks
 from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, smallest_in_reach, with_extra_columns
 
 
@@ -67,13 +70,13 @@ def test_lines_at_the_threshold_are_linked_wherever_their_edits_lie(spark, perce
             lines += [other, [word for at, word in enumerate(other) if at not in spread], third, third[edits:]]
             lines += [repetitive, edited(rng, repetitive, min(edits, size - 1))]
     texts = dict(enumerate(map(" ".join, lines)))
-    cleaned = remove_repeated_lines(documents(spark, list(texts.values())), percent / 100)
+    cleaned = remove_repeated_lines(documents(spark, list(texts.values())), percent / 100, exhaustive=True)
     assert outcomes(cleaned) == by_brute_force(texts, percent)[0]
 
 
 def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_TILE_VARIANTS", 100)
-    monkeypatch.setattr(line_dedup, "_POSTINGS_PER_PASS", 3000)
+    monkeypatch.setattr(line_prefixes, "_TILE_VARIANTS", 100)
+    monkeypatch.setattr(line_prefixes, "_POSTINGS_PER_PASS", 3000)
     rng = random.Random(1)
     crowd, shuffled = invented_words(rng, 30), invented_words(rng, 10)
     lines = [edited(rng, crowd, 1) for _ in range(250)] + [rng.sample(shuffled, 10) for _ in range(200)]
@@ -82,7 +85,46 @@ def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
     texts = {key: "\n".join(" ".join(line) for line in lines[key::200]) for key in range(200)}
     expected, linked = by_brute_force(texts)
     assert linked > 100
-    assert outcomes(remove_repeated_lines(documents(spark, list(texts.values())))) == expected
+    assert outcomes(remove_repeated_lines(documents(spark, list(texts.values())), exhaustive=True)) == expected
+
+
+def test_each_bit_of_a_block_is_the_majority_of_its_voters(spark):
+    line = spark.range(1).withColumn("words", F.sequence(F.lit(1), F.lit(24)))
+    hashes = F.transform("words", lambda word: F.xxhash64("seed", word))
+    expected = set()
+    for (ballots,) in line.withColumn("seed", F.explode(F.sequence(F.lit(33), F.lit(36)))).select(hashes).collect():
+        for _, voters in groupby(sorted(ballots), lambda ballot: ballot >> 62):
+            if len(seated := list(voters)[:7]) >= 4:
+                won = [2 * sum(ballot >> bit & 1 for ballot in seated) > len(seated) for bit in range(64)]
+                expected.add(sum(bit << at for at, bit in enumerate(won)))
+    assert len(expected) > 8
+    assert {row.block % 2**64 for row in simhash_blocks(line, Fraction(1, 5)).collect()} == expected
+
+
+def test_simhash_finds_nine_in_ten_links_of_every_kind_and_no_false_one(spark, many_partitions):
+    rng, kinds = random.Random(5), defaultdict(list)
+    for size in [*range(5, 130)] * 3:
+        line = invented_words(rng, size)
+        kinds["short" if size < 40 else "long"] += [line, edited(rng, line, rng.randint(1, size // 4))]
+    crowd = invented_words(rng, 30)
+    kinds["crowd"] = [edited(rng, crowd, rng.randint(1, 3)) for _ in range(300)]
+    kinds["repetitive"] = [["ha"] * size for size in range(20, 90, 2)]
+    listed = [(kind, " ".join(line)) for kind, lines in kinds.items() for line in lines]
+    expected, _ = by_brute_force({key: line for key, (_, line) in enumerate(listed)})
+    actual = outcomes(remove_repeated_lines(documents(spark, [line for _, line in listed])))
+    due, gone = ({key for key, (_, removed) in results.items() if removed} for results in (expected, actual))
+    found = Counter(listed[key][0] for key in gone)
+    assert gone <= due and all(found[kind] >= 0.9 * n for kind, n in Counter(listed[key][0] for key in due).items())
+
+
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_words_are_compared_themselves_and_long_near_copies_are_cheap(spark, exhaustive):
+    long = invented_words(random.Random(6), 80_000)
+    # The hashes of w4458 and w5072 agree in their last 20 bits.
+    lines = ["one two three w4458 today", "one two three w5072 tomorrow", " ".join(long)]
+    lines += [" ".join([*long[:500], "added", *long[500:]]), " ".join(["other", *long[1:-1], "ends"])]
+    cleaned = remove_repeated_lines(documents(spark, lines), exhaustive=exhaustive)
+    assert [removed for _, (_, removed) in sorted(outcomes(cleaned).items())] == [0, 0, 0, 1, 1]
 
 
 def test_odd_long_and_repeated_rows_beside_clashing_columns(spark):
@@ -117,6 +159,21 @@ def test_neither_a_huge_line_nor_a_much_repeated_row_upsets_a_variant(spark):
     assert [row.words for row in found] == [hashes[: len(huge)], hashes[len(huge) :]]
 
 
-def test_the_query_agrees_with_brute_force_on_the_samples(spark, sample_folder, sample_texts):
-    expected, linked = by_brute_force(sample_texts)
-    assert linked and outcomes(queries.line_dedup(spark, sample_folder)) == expected
+@pytest.fixture(scope="module")
+def sample_outcomes(sample_texts):
+    return by_brute_force(sample_texts)
+
+
+def test_the_exhaustive_search_agrees_with_brute_force_on_the_samples(spark, sample_folder, sample_outcomes):
+    expected, linked = sample_outcomes
+    cleaned = remove_repeated_lines(spark.read.parquet(f"{sample_folder}/documents.parquet"), exhaustive=True)
+    assert linked and outcomes(cleaned) == expected
+
+
+def test_the_query_keeps_all_that_brute_force_keeps_and_hardly_more(spark, sample_folder, sample_outcomes):
+    expected, linked = sample_outcomes
+    actual = outcomes(queries.line_dedup(spark, sample_folder))
+    assert actual.keys() == expected.keys()
+    for key, (text, _) in expected.items():
+        assert Counter(text.splitlines()) <= Counter(actual[key][0].splitlines())
+    assert sum(removed - actual[key][1] for key, (_, removed) in expected.items()) <= 0.02 * linked
