@@ -7,17 +7,19 @@ close are candidates, and their original components decide. Only those vectors a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.frames import no_rows
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
 from daymark.llm.binary_codes import KEY, Coder, fit_coder, hamming
 from daymark.llm.components import Nodes, connected_components
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
-from daymark.llm.vectors import commonest_dimension, directions, id_and_vector, is_usable, sample_vectors
+from daymark.llm.vectors import dimensions, directions, id_and_vector, is_usable, sample_vectors
 from daymark.scratch import Scratch, store
 
 BLOCK_VECTORS = 512
@@ -81,6 +83,23 @@ def _links(distinct: DataFrame, matcher: _Matcher, block_vectors: int, scratch:
     return scratch.keep(map_tiles(candidates, matcher.links, "id bigint, root bigint, links bigint"))
 
 
+def _digest() -> Column:
+    return F.struct(*[F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")])
+
+
+def _groups(rows: DataFrame, matcher: _Matcher, block_vectors: int, scratch: Scratch) -> DataFrame:
+    """The ``component`` and ``n_links`` of each distinct ``digest`` among rows whose vectors have one length."""
+    copies = rows.groupBy("scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    code = portion_udf(matcher.codes, "binary")("vector")
+    distinct = Nodes(scratch.keep(copies.withColumns({"digest": _digest(), "code": code})), scratch)
+    links = _links(distinct.rows, matcher, block_vectors, scratch)
+    return (
+        distinct.placed_in(connected_components(links.select("id", "root"), scratch))
+        .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .select("digest", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    )
+
+
 def embedding_duplicate_groups(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -97,43 +116,27 @@ def embedding_duplicate_groups(
     right at the threshold are found by ``recall``, closer ones more surely and equal ones always. The codes are
     fitted on ``sample_size`` vectors, and every vector is coded.
 
-    A row is linked with nothing, and kept, if its id or scope is null, or its vector is null, empty, zero, not of
-    the commonest length, or holds a null, NaN or infinity. A repeated row counts as one more copy, and rows that
-    share an id are each linked by their own vector. An empty table gives an empty one, and other columns are
-    ignored, whatever their names.
+    A row is linked with nothing, and kept, if its id or scope is null, or its vector is null, empty, zero, or holds
+    a null, NaN or infinity. Vectors of different lengths have no cosine, so each length has codes of its own. A
+    repeated row counts as one more copy, and rows that share an id are each linked by their own vector. An empty table
+    gives an empty one, and other columns are ignored, whatever their names.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     scope = F.col(scope_column) if scope_column else F.lit(0)
     rows = embeddings.select(*id_and_vector(id_column, vector_column), scope.alias("scope"))
-    in_scope = F.col("scope").isNotNull()
-    dimension, count = commonest_dimension(rows.where(in_scope))
-    usable = in_scope & is_usable(dimension)
-
-    def report(placed: DataFrame) -> DataFrame:
-        component = F.coalesce("component", "id")
-        return placed.select(
+    in_scope, component = F.col("scope").isNotNull(), F.coalesce("component", "id")
+    with Scratch(embeddings.sparkSession, "codes") as scratch:
+        groups = [no_rows(rows.sparkSession, "digest struct<high: long, low: long>, component long, n_links long")]
+        for length, count in dimensions(rows.where(in_scope)).items():
+            alike = rows.where(in_scope & is_usable(length))
+            coder = fit_coder(sample_vectors(alike, count, sample_size)[1], count, threshold, recall)
+            groups.append(_groups(alike, _Matcher(coder, threshold), block_vectors, scratch))
+        digests = rows.select("id", F.when(in_scope & is_usable(), _digest()).alias("digest"))
+        report = digests.join(reduce(DataFrame.union, groups), "digest", "left").select(
             F.col("id").alias(id_column),
-            F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("id")).alias("kept"),
         )
-
-    if not count:
-        return report(rows.withColumns({"component": F.col("id"), "n_links": F.lit(0)}))
-    _, sample = sample_vectors(rows.where(usable), count, sample_size)
-    matcher = _Matcher(fit_coder(sample, count, threshold, recall), threshold)
-    digest = F.struct(*[F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in ("high", "low")])
-    with Scratch(embeddings.sparkSession, "codes") as scratch:
-        equal = rows.where(usable).groupBy("scope", "vector")
-        copies = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        code = portion_udf(matcher.codes, "binary")("vector")
-        distinct = Nodes(scratch.keep(copies.withColumns({"digest": digest, "code": code})), scratch)
-        links = _links(distinct.rows, matcher, block_vectors, scratch)
-        groups = (
-            distinct.placed_in(connected_components(links.select("id", "root"), scratch))
-            .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-            .select("digest", "component", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-        )
-        placed = rows.select("id", F.when(usable, digest).alias("digest")).join(groups, "digest", "left")
-        return store(report(placed), "embedding-duplicates")
+        return store(report, "embedding-duplicates")

@@ -7,6 +7,7 @@ crowd of similar vectors and no popular pivot can make a task larger than anothe
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from daymark.frames import no_rows
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
 from daymark.llm.permutations import PIVOT, InvertedFiles, choose_pivots, nearest_pivots
-from daymark.llm.vectors import commonest_dimension, id_and_vector, is_usable, sample_vectors
+from daymark.llm.vectors import dimensions, id_and_vector, is_usable, sample_vectors
 from daymark.operators.skew import first_per
 from daymark.session import shuffle_partitions
 
+_FOUND = "query_id bigint, id bigint, score double"
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -62,17 +65,27 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision; ties go to the smaller id. A row with
     the query's own id is no candidate, and if there are fewer than ``count`` others, all are returned.
 
-    A row of either table takes no part if its id is null, or its vector is null, empty, zero, not of the commonest
-    length, or holds a null, NaN or infinity. Rows that share an id count once, with the least of their vectors.
-    If either table is empty, so is the result. Other columns are ignored, whatever their names.
+    A row of either table takes no part if its id is null, or its vector is null, empty, zero, or holds a null, NaN or
+    infinity. Vectors of different lengths have no inner product, so each length has an index of its own. Rows of one
+    length that share an id count once, with the least of their vectors. If either table is empty, so is the result.
+    Other columns are ignored, whatever their names.
     """
     rows, asked = (table.select(id_and_vector(id_column, vector_column)) for table in (embeddings, queries))
-    dimension, indexed = commonest_dimension(rows)
-    rows, asked = rows.where(is_usable(dimension)), asked.where(is_usable(dimension))
-    n_asked = asked.count()
+    indexed, wanted = dimensions(rows), dimensions(asked)
+    found = [no_rows(embeddings.sparkSession, _FOUND)]
+    for length in sorted(indexed.keys() & wanted.keys()):
+        sides = rows.where(is_usable(length)), asked.where(is_usable(length))
+        found.append(_best_of_each_shard(*sides, indexed[length], wanted[length], count, settings))
+    return first_per(reduce(DataFrame.union, found), ["query_id"], [F.desc("score"), "id"], count).select(
+        "query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score"
+    )
+
+
+def _best_of_each_shard(
+    rows: DataFrame, asked: DataFrame, indexed: int, n_asked: int, count: int, settings: IndexSettings
+) -> DataFrame:
+    """Index ``rows``, whose vectors have one length, and find in every shard the best for each query in ``asked``."""
     counts = {"shard": -(-indexed // settings.shard_rows), "block": -(-n_asked // settings.block_queries)}
-    if not all(counts.values()):
-        return no_rows(embeddings.sparkSession, f"query_id bigint, rank int, `{id_column}` bigint, score double")
     sample_ids, sample = sample_vectors(rows, indexed, settings.shard_rows)
     pivots = choose_pivots(sample, settings.pivots)
     probe_ids, probes = sample_vectors(asked, n_asked, settings.probe_queries)
@@ -99,7 +112,4 @@ def nearest_neighbours(
         return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
     shards, blocks = _dealt(permuted(rows), "shard", "block", counts), _dealt(permuted(asked), "block", "shard", counts)
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id bigint, id bigint, score double")
-    return first_per(found, ["query_id"], [F.desc("score"), "id"], count).select(
-        "query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score"
-    )
+    return shards.cogroup(blocks).applyInArrow(search, _FOUND)

@@ -21,10 +21,9 @@ def is_usable(dimension: int | None = None) -> Column:
     return F.coalesce(usable if dimension is None else usable & (F.size("vector") == dimension), F.lit(False))
 
 
-def commonest_dimension(rows: DataFrame) -> tuple[int, int]:
-    """The length that most usable vectors have, the smaller on a tie, and how many have it. Zeros without any."""
-    lengths = rows.where(is_usable()).groupBy(F.size("vector").alias("dimension")).count()
-    return tuple(lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0))
+def dimensions(rows: DataFrame) -> dict[int, int]:
+    """How many usable vectors there are of each length."""
+    return dict(sorted(rows.where(is_usable()).groupBy(F.size("vector")).count().collect()))
 
 
 def sample_vectors(rows: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:

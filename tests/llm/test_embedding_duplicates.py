@@ -1,8 +1,10 @@
 """Groups of embeddings, against the cosines of all pairs."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from daymark.llm import queries
 from daymark.llm.binary_codes import fit_coder, learn_rotation
 from daymark.llm.embedding_duplicates import embedding_duplicate_groups
 from daymark.llm.vectors import directions
@@ -57,6 +59,8 @@ def test_odd_and_repeated_rows_beside_clashing_columns(spark):
         embeddings(spark, vectors, labels, ids), "id vector scope code n_links component_id kept"
     )
     expected = [(key, 3, 3, key == 3) for key in ids[:4]] + [(key, 0, key, True) for key in ids[4:]]
+    # The two equal vectors of three components are linked with each other, and with no longer one.
+    expected = [(row[0], 1, 26, row[0] == 26) if row[0] in (26, 33) else row for row in expected]
     found = embedding_duplicate_groups(table, scope_column="label").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     assert list(map(tuple, embedding_duplicate_groups(embeddings(spark, [None])).collect())) == [(0, 0, 0, True)]
@@ -71,3 +75,22 @@ def test_vectors_that_share_an_id_are_each_linked_by_their_own_components(spark)
     assert sorted(map(tuple, embedding_duplicate_groups(table, scope_column="label").collect())) == [
         (-1, 1, -1, True), (5, 0, 5, True), (5, 1, -1, False), (5, 1, 5, True), (7, 0, 7, True), (7, 1, 5, False)
     ]
+
+
+def test_each_length_is_linked_by_itself_and_a_cosine_right_at_the_threshold_counts(spark):
+    table = embeddings(spark, [[1, 0, 0, 0], [1, 1, 1, 1], [-1, 1, 1, -1], [1, 2, 3], [2, 4, 6]])
+    found = embedding_duplicate_groups(table, threshold=0.5).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3)]
+
+
+def test_the_query_agrees_with_all_pairs_of_the_samples_and_of_near_copies_of_them(spark, sample_folder, tmp_path):
+    table = pq.read_table(f"{sample_folder}/embeddings.parquet")
+    vectors, labels = np.array(table["embedding"].to_pylist()), table["label"].to_numpy()
+    # The samples hardly resemble each other, so near copies are made up, half of them under another label.
+    near = vectors[:100] + np.random.default_rng(5).normal(0, 0.2 * vectors.std(), vectors[:100].shape)
+    vectors, labels = np.vstack([vectors, near]), np.concatenate([labels, labels[:100] + np.arange(100) % 2])
+    embeddings(spark, vectors, labels).write.parquet(f"{tmp_path}/embeddings.parquet")
+    truth = linked_pairs(vectors, labels)
+    first = smallest_in_reach(range(len(truth)), np.argwhere(truth))
+    expected = [(key, links, first[key], first[key] == key) for key, links in enumerate(truth.sum(axis=1))]
+    assert truth.sum() >= 100 and sorted(queries.embedding_duplicates(spark, str(tmp_path)).collect()) == expected

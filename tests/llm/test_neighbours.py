@@ -60,6 +60,12 @@ def test_odd_and_repeated_rows_beside_clashing_columns(spark):
         assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.collect() == []
 
 
+def test_each_length_is_searched_by_itself(spark):
+    table = embeddings(spark, [[1.0] * 8, [2.0] * 8, [3.0] * 8, [1.0, 2.0], [3.0, 4.0]])
+    found = nearest_neighbours(table, table.where("vec_id IN (0, 3)"))
+    assert sorted(found.collect()) == [(0, 1, 2, 24), (0, 2, 1, 16), (3, 1, 4, 11)]
+
+
 def test_the_queries_on_the_sample_embeddings(spark, sample_folder):
     table = pq.read_table(f"{sample_folder}/embeddings.parquet").sort_by("vec_id")
     assert recall_of(queries.neighbour_search(spark, sample_folder), np.array(table["embedding"].to_pylist())) > 0.93
