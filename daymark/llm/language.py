@@ -16,6 +16,7 @@ from daymark.operators.skew import first_per, join_lookup
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
+_PASSAGES = 8
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1))], ["lang_pred", "score"])
 
 
+def _spread_excerpt(size: int) -> Column:
+    """The ``text`` if it has at most ``size`` characters, else a passage from each of its equal parts."""
+    passage, part = max(size // _PASSAGES, 1), F.floor(F.length("text") / _PASSAGES)
+    shift = F.pmod("lot", F.greatest(part - passage + 1, F.lit(1)))
+    passages = [F.substring("text", (number * part + shift + 1).cast("int"), passage) for number in range(_PASSAGES)]
+    return F.when(F.length("text") > size, F.concat_ws(" ", *passages)).otherwise(F.col("text"))
+
+
 def train_language_model(
     labelled: DataFrame,
     settings: NetworkSettings = NetworkSettings(),
@@ -46,8 +55,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on a bounded sample: ``per_language`` documents of each language, and ``max_documents`` in all.
 
-    A hash of the id chooses the documents, and where in each its excerpt of ``excerpt_chars`` lies. Rows without a
-    language or a letter teach nothing. Without any others, the model knows no language.
+    A hash of the id chooses the documents. A long one teaches through passages that are spread evenly over its whole
+    text, ``excerpt_chars`` in all. Rows without a language or a letter teach nothing. Without any others, the model
+    knows no language.
     """
     rows = labelled.select(
         F.xxhash64(id_column).alias("lot"),
@@ -57,8 +67,7 @@ def train_language_model(
     # About twice the documents needed pass this filter, however many tasks read a language.
     sized = join_lookup(rows, rows.groupBy("language").count(), ["language"], spread_by=["lot"])
     drawn = sized.where((F.pmod("lot", "count") < 2 * per_language) & F.col("text").rlike(_LETTER))
-    start = F.pmod("lot", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = drawn.withColumn("text", F.substring("text", start, excerpt_chars))
+    excerpts = drawn.withColumn("text", _spread_excerpt(excerpt_chars))
     chosen = first_per(excerpts, ["language"], ["lot", "text"], per_language)
     sample = chosen.orderBy("position", "language").limit(max_documents).toArrow()
     languages, classes = np.unique(sample["language"].to_numpy(), return_inverse=True)

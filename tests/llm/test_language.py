@@ -3,13 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from daymark.llm import queries
 from daymark.llm.byte_network import ByteNetwork, NetworkSettings
-from daymark.llm.language import identify_languages, keep_languages, train_language_model
+from daymark.llm.language import LanguageModel, identify_languages, keep_languages, train_language_model
 from tests.llm.corpus import documents, physical_plan, with_extra_columns
 
 ENGLISH = "The weather was fine, so they walked through the town with their neighbours. "
@@ -35,6 +36,42 @@ def test_gradients_agree_with_finite_differences():
         assert (losses[0] - losses[1]) / 2e-6 == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
 
+def plain_probabilities(network, text):
+    """The network's answer by a loop over windows, filters and positions."""
+    settings, weights, data = network.settings, network.weights, text.encode().lower()
+    span, total = max(settings.widths), 0
+    for start in range(0, len(data), settings.window - span + 1):
+        window = data[start : start + settings.window]
+        embedded, pooled = weights["embedding"][list(window.ljust(settings.window, b"\xff"))], []
+        for column, width in zip(weights["filters"].T, np.repeat(settings.widths, settings.filters_per_width)):
+            patches = [embedded[at : at + width].ravel() for at in range(settings.window - span + 1)]
+            pooled.append(max(patch @ column[: len(patch)] for patch in patches))
+        hidden = np.maximum(pooled + weights["filter_bias"], 0)
+        odds = np.exp((hidden @ weights["output"] + weights["output_bias"]).astype(float))
+        total += len(window) * odds / odds.sum()
+    return total / total.sum()
+
+
+def test_predictions_agree_with_a_plain_forward_pass(model):
+    texts = ["a", "die Town", ENGLISH * 3 + GERMAN * 2, GERMAN * 4 + "東京 " * 30, "x" * 125, "x" * 126]
+    for text, answer in zip(texts, model.predict(pa.array(texts)).to_pylist()):
+        shares = plain_probabilities(model.network, text)
+        assert answer == {"lang_pred": model.languages[shares.argmax()], "score": pytest.approx(shares.max(), abs=1e-4)}
+
+
+def test_a_tie_goes_to_the_first_language_by_name():
+    network = ByteNetwork(2, NetworkSettings())
+    network.weights["output"][:] = 0
+    assert LanguageModel(("de", "en"), network).predict(pa.array(["a"]))[0].as_py() == {"lang_pred": "de", "score": 0.5}
+
+
+def test_training_sees_the_far_end_of_a_long_text(spark):
+    rows = [(key, "0" * 700_000 + text * 2000, lang) for key, text, lang in [(1, ENGLISH, "en"), (2, GERMAN, "de")]]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    answers = train_language_model(labelled, NetworkSettings(steps=150)).predict(pa.array([ENGLISH, GERMAN]))
+    assert answers.field("lang_pred").to_pylist() == ["en", "de"] and min(answers.field("score").to_pylist()) > 0.9
+
+
 def test_odd_long_and_repeated_texts_beside_clashing_columns(spark, model):
     mostly_german = ENGLISH * 300 + GERMAN * 6000
     texts = [None, "", " \n", "12 + 34 = 46 😀", ENGLISH, ENGLISH, ENGLISH.upper(), "ihren Nachbarn", mostly_german]
