@@ -15,6 +15,7 @@ import numpy as np
 from daymark.llm.batches import offsets_of
 
 _END = 0
+_STEPS_TOGETHER = 4096
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _CLASS_OF = bytes.maketrans(_ALPHANUMERIC, b"a" * len(_ALPHANUMERIC))
 
@@ -115,10 +116,20 @@ class Automata:
         data, offsets = np.frombuffer(b"".join(encoded), np.uint8), offsets_of([len(entry) for entry in encoded])
         totals, rows, step = np.zeros((len(encoded), len(self.formats))), np.arange(len(encoded)), 0
         states = np.tile(offsets_of(self.sizes)[:-1], (len(encoded), 1))
-        while len(rows):
+        while len(rows) and step < _STEPS_TOGETHER:
             characters = data[offsets[rows] + step, None]
             totals[rows] += self._log_odds[states, characters]
             step += 1
             going = offsets[rows] + step < offsets[rows + 1]
             rows, states = rows[going], self._moves[states, characters][going]
+        for row, reached in zip(rows, states):
+            totals[row] += [self._walk(state, encoded[row][step:]) for state in reached.tolist()]
         return totals
+
+    def _walk(self, state: int, characters: bytes) -> float:
+        """The log probability of the rest of one long candidate, for which a plain loop beats arrays of one row."""
+        total, moves, log_odds = 0.0, memoryview(self._moves), memoryview(self._log_odds)
+        for character in characters:
+            total += log_odds[state, character]
+            state = moves[state, character]
+        return total

@@ -25,9 +25,8 @@ FIXED_PATTERNS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 # Candidates are runs of credential characters, and the parts of those between dots, slashes and plus signs.
-# A run of more than 4,096 characters is several candidates in a row. A secret format with examples that
-# neither pattern takes whole adds the runs of its own shape.
-_RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{18,4094}[A-Za-z0-9+/_-]={0,2}"
+# A secret format with examples that neither pattern takes whole adds the runs of its own shape.
+_RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2}"
 _ANY_RUN = r"[A-Za-z0-9+/_.-]{20}"
 _PART = re.compile(r"[A-Za-z0-9_-]{20,}")
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
@@ -55,10 +54,10 @@ def _shape(values: list[str]) -> tuple[str, str]:
     # Padding is kept out of the alphabet, or the name before an equals sign would be part of the run.
     bodies = [value.rstrip("=") or value for value in values]
     padding = max(len(value) - len(body) for value, body in zip(values, bodies))
-    least, most = min(map(len, bodies)), max(4096, *map(len, bodies))
+    least = min(map(len, bodies))
     first, last = (_one_of(body[end] for body in bodies) for end in (0, -1))
     anywhere = _one_of("".join(bodies))
-    run = f"{first}{anywhere}{{{least - 1},{most - 1}}}(?<={last})={{0,{padding}}}"
+    run = f"{first}{anywhere}{{{least - 1},}}(?<={last})={{0,{padding}}}"
     return run, f"{anywhere}{{{min(least, 20)}}}"
 
 
@@ -159,7 +158,11 @@ def find_secrets(documents: DataFrame, grammar: SecretGrammar, text_column: str
 def redact_secrets(
     documents: DataFrame, grammar: SecretGrammar, text_column: str = "text", placeholder: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace what ``find_secrets`` finds, with one placeholder for spans that touch. All else stays, nulls too."""
+    """Replace what ``find_secrets`` finds, with one placeholder for spans that touch.
+
+    Long texts are scanned whole, and null and empty ones stay as they are, like all other columns. Repeated rows get
+    the same text, and an empty table gives an empty one.
+    """
 
     def redact(texts: pa.Array) -> pa.Array:
         rows = zip(texts, grammar.spans(texts))
