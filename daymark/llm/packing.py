@@ -156,7 +156,7 @@ def pack_documents(
 
     A null or empty text is just ``end_id``, and a long one spans as many sequences as it needs. Null ids come
     first. Rows that share an id are all packed, in the order of their texts. An empty table gives an empty one,
-    and other columns are ignored, whatever their names.
+    and other columns are ignored, whatever their names. Of equally cheap cuts, the later one is taken.
     """
     if min(packing.window, packing.stride) < 1 or min(packing.sentence_penalty, packing.truncation_penalty) < 0:
         raise ValueError("window and stride must be positive, and penalties must not be negative")

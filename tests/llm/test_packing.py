@@ -90,3 +90,7 @@ def test_the_query_packs_every_sample_token_with_little_padding(spark, sample_fo
         done[row.doc_id] += row.length
     assert done == {key: len(ids) for key, ids in tokens.items()}
     assert done.total() > 0.985 * 4096 * len({row.sequence_id for row in rows})
+
+
+def test_of_equally_cheap_cuts_the_later_is_taken():
+    assert cheapest_cuts([0, 2, 3, 4, 6], [0] * 5, window=4) == [0, 4, 6]

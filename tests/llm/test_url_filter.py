@@ -1,6 +1,10 @@
 """URL rules worked by hand, and the classifier on held-out URLs. All addresses are made up for the test."""
 
+import re
+import struct
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +71,38 @@ def test_the_query_is_one_projection_over_two_columns(spark, sample_folder):
     assert {(row.rule is None, row.verdict) for row in judged.collect()} == {
         (unruled, verdict) for unruled in (True, False) for verdict in ("allow", "block")
     }
+
+
+def spark_hash(text, seed):
+    """32-bit MurmurHash3 as Spark applies it to text: each byte after the last whole word is a block of its own."""
+
+    def rotated(value, bits):
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    data = text.encode()
+    for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        seed = rotated(seed ^ rotated(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    seed = (seed ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        seed = (seed ^ seed >> shift) * factor % 2**32
+    return seed - 2**32 * (seed >> 31)
+
+
+def plain_verdict(url, model):
+    host, path = found.groups() if (found := re.search(r"://([^/?#]*)([^?#]*)", url or "")) else ("", "")
+    host, buckets = host.encode().lower().decode(), set()
+    for part, text in (("host", f"^{host.lower()}$"), ("path", f"^{path.lower()}$")):
+        grams = [text[at : at + size] for size in (3, 4, 5) for at in range(len(text) - size + 1)]
+        buckets |= {spark_hash(gram, spark_hash(part, 42)) % len(model.weights) for gram in grams}
+    logit = model.intercept + sum(model.weights[bucket] for bucket in buckets) / (len(buckets) or 1) ** 0.5
+    rules = [rule.partition("/") for rule in queries.URL_RULES]
+    fitting = ["".join(rule) for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(f"/{rule[2]}")]
+    rule = max(fitting, key=len, default=None)
+    verdict = queries.URL_RULES.get(rule, "block" if logit > 0 else "allow")
+    return host, path, rule, verdict, pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_the_query_agrees_with_plain_rules_grams_and_scores(spark, sample_folder):
+    model, pages = train_url_model(starter_urls(spark)), pq.read_table(f"{sample_folder}/pages.parquet").to_pylist()
+    expected = {page["page_id"]: plain_verdict(page["url"], model) for page in pages}
+    assert {row[0]: row[1:] for row in queries.url_verdicts(spark, sample_folder).collect()} == expected
