@@ -12,23 +12,26 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from daymark.plans import assess, forecast, ingest, load_points, maintenance, report
+from daymark.plans.check_forecasts import check_forecasts
 from daymark.plans.collect import collect_feeds
 from daymark.plans.context import JobContext
 from daymark.plans.convert import convert_exports
 from daymark.plans.extract_days import extract_days
 from daymark.plans.extract_series import extract_series
 from daymark.plans.forecast_models import run_models
+from daymark.plans.migrate import migrate_store
 from daymark.plans.options import check_options, options_of
 from daymark.plans.schedule import DAILY_JOBS, Settings, run_day
 from daymark.plans.text_files import import_lines
 from daymark.queries import query_functions
 from daymark.session import build_session
-from daymark.streaming import activity, conversion, points, submissions
+from daymark.streaming import activity, closed_attempts, conversion, points, submissions
 from daymark.streaming.runner import StreamContext
 
 JOBS = {
     "ingest-requests": ingest.ingest_requests,
     "ingest-lines": ingest.ingest_lines,
+    "migrate-store": migrate_store,
     "collect": collect_feeds,
     "convert": convert_exports,
     "extract-days": extract_days,
@@ -37,8 +40,11 @@ JOBS = {
     "load-responses": load_points.load_responses,
     "report": report.report_completeness,
     "summarize": report.summarize_completeness,
+    "shortfall": report.report_shortfall,
     "telemetry": report.publish_telemetry,
     "job-status": report.publish_status,
+    "audit-json": report.audit_documents,
+    "features": assess.compute_features,
     "assess": assess.assess_series,
     "compare-sets": assess.compare_sets,
     "draft-config": assess.draft_config,
@@ -49,11 +55,16 @@ JOBS = {
     "forecast-saturating": forecast.forecast_saturating,
     "forecast-arima": forecast.forecast_with_arima,
     "forecast-models": run_models,
+    "simulate-paths": forecast.simulate_paths,
+    "check-forecasts": check_forecasts,
     "save-metadata": forecast.save_metadata,
+    "copy-store": maintenance.copy_store,
     "delete-by-date": maintenance.delete_by_biz_date,
     "delete-by-second": maintenance.delete_by_second,
     "retain-samples": maintenance.retain_samples,
+    "find-samples": maintenance.find_samples,
     "reorganize": maintenance.reorganize_facts,
+    "summarize-months": maintenance.summarize_months,
     "compact": maintenance.compact_facts,
 }
 STREAMS = {
@@ -64,6 +75,7 @@ STREAMS = {
     "stream-convert": conversion.convert_continuously,
     "stream-steps": activity.count_steps,
     "stream-attempts": activity.detect_attempts,
+    "stream-closed-attempts": closed_attempts.announce_attempts,
 }
 TOOLS = {"import-lines": import_lines, "expire-days": maintenance.expire_days}
 
@@ -133,7 +145,7 @@ def _run_query(arguments: argparse.Namespace) -> int:
 
 def _list_queries(_: argparse.Namespace) -> int:
     for name, function in query_functions().items():
-        print(f"{name:31}{inspect.getdoc(function)}")
+        print(f"{name:33}{inspect.getdoc(function)}")
     return 0
 
 
@@ -161,7 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options_of(job).values():
             reading = _HOW_TO_READ.get(option.kind, {"type": option.kind})
             if option.kind is list:
-                reading = {"nargs": "+", "type": typing.get_args(option.hint)[0]}
+                (item,) = typing.get_args(option.hint)
+                reading = {"nargs": "+", **_HOW_TO_READ.get(typing.get_origin(item), {"type": item})}
             hint = None if option.default is None else f"default: {option.default}"
             to.add_argument(f"--{option.name.replace('_', '-')}", required=option.required, help=hint, **reading)
 

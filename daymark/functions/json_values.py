@@ -20,6 +20,8 @@ STRICT_JSON = {
     "maxNumLen": _NO_LIMIT,
 }
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+# Spark's JSON library hands on no deeper value and reads no longer key, and no setting lifts either limit.
+MAX_DEPTH, MAX_KEY_CHARS = 997, 50_000
 
 
 def mark_text(json: Column) -> Column:
@@ -27,6 +29,22 @@ def mark_text(json: Column) -> Column:
     return F.regexp_replace(json, rf'(?s)("{_INSIDE_QUOTES}"\s*+:)|(")({_INSIDE_QUOTES}"?)', "$1$2 $3")
 
 
+def refusal(json: Column) -> Column:
+    """Why a document that could not be read was not: "too_deep", "key_too_long" or else "malformed"."""
+
+    def descend(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depths[1], depth))
+
+    brackets = F.split(F.regexp_replace(json, rf'(?s)"{_INSIDE_QUOTES}"?|[^"\[\]{{}}]++', ""), "")
+    keys = F.regexp_extract_all(json, F.lit(rf'(?s)"({_INSIDE_QUOTES})"\s*+:|"{_INSIDE_QUOTES}"?'), 1)
+    return (
+        F.when(F.aggregate(brackets, F.lit([0, 0]), descend)[1] > MAX_DEPTH, "too_deep")
+        .when(F.exists(keys, lambda key: F.length(key) > MAX_KEY_CHARS), "key_too_long")
+        .otherwise("malformed")
+    )
+
+
 def members(value: Column) -> Column:
     """A JSON object as a map of values; null for anything else."""
     parsed = F.from_json(F.when(value.startswith("{"), value), "map<string, string>", STRICT_JSON)

@@ -108,3 +108,26 @@ def forecast_by_order(values: np.ndarray, horizon: int, order: Sequence[int], in
     spread = scale * np.sqrt(np.mean(shocks**2) * np.cumsum(shock_weights**2))
     yhat, margin = level + yhat, NormalDist().inv_cdf((1 + interval_width) / 2) * spread
     return {"yhat": yhat, "yhat_lower": yhat - margin, "yhat_upper": yhat + margin, "converged": converged}
+
+
+def simulate_paths(values: np.ndarray, horizon: int, paths: int, seed: Sequence[int], interval_width: float) -> dict:
+    """Quantiles of each coming step and of the running total, over ``paths`` futures of the ``USUAL_ORDER`` model.
+
+    Shocks are drawn from the series' own one-step residuals, so the bands inherit their skew and their tails. The
+    draws follow from the whole numbers in ``seed`` alone.
+    """
+    fit, changes = forecast_arima(values, horizon), np.diff(values)
+    scale = np.abs(changes).max() or 1
+    residuals = _divided(np.convolve([1, -fit["ar"]], changes / scale), np.array([1, fit["ma"]]), len(changes))
+    random = np.random.default_rng([int(number) % 2**64 for number in seed])
+    shocks = random.choice(residuals - residuals.mean(), (horizon, paths))
+    surprises = shocks.copy()
+    for step in range(1, horizon):
+        surprises[step] += fit["ar"] * surprises[step - 1] + fit["ma"] * shocks[step - 1]
+    days = fit["yhat"][:, None] + scale * surprises.cumsum(axis=0)
+    shares = {"lower": (1 - interval_width) / 2, "median": 0.5, "upper": (1 + interval_width) / 2}
+    return {
+        f"{measure}_{name}": quantile
+        for measure, simulated in (("day", days), ("total", days.cumsum(axis=0)))
+        for name, quantile in zip(shares, np.quantile(simulated, list(shares.values()), axis=1))
+    }

@@ -15,7 +15,7 @@ from statistics import NormalDist
 import numpy as np
 
 # Period in days and number of harmonics of each season.
-SEASONS = {"weekly": (7.0, 3), "monthly": (30.5, 5), "quarterly": (91.25, 5), "yearly": (365.25, 10)}
+SEASONS = {"daily": (1.0, 4), "weekly": (7.0, 3), "monthly": (30.5, 5), "quarterly": (91.25, 5), "yearly": (365.25, 10)}
 # By default this many changepoints, or one for every three days, are spread over this share of the history.
 CHANGEPOINT_COUNT, CHANGEPOINT_RANGE = 25, 0.9
 DEFAULT_COUNT = -1
@@ -25,6 +25,8 @@ _CURVES = ("trend", "yhat", "yhat_lower", "yhat_upper")
 _LINE_SCALE = 5.0
 _NOISE_FLOOR = 1e-10
 _SETTLED = 0.05
+_RIGID = 1e-12
+_MINUTES_PER_DAY = 1440.0
 
 
 @dataclass(frozen=True)
@@ -117,8 +119,12 @@ def _fit(curve: _Curve, prior: _Prior, target: np.ndarray, iterations: int) -> t
     return weights, False
 
 
-def _waves(days: np.ndarray, seasons: Sequence[str]) -> np.ndarray:
-    cycles = [order / SEASONS[name][0] for name in seasons for order in range(1, SEASONS[name][1] + 1)]
+def _waves(days: np.ndarray, seen: int, seasons: Sequence[str]) -> np.ndarray:
+    """The daily season gets no more harmonics than the times of day among the first ``seen`` can tell apart."""
+    times_of_day = len(np.unique(np.round(days[:seen] * _MINUTES_PER_DAY) % _MINUTES_PER_DAY))
+    harmonics = {name: count for name, (_, count) in SEASONS.items()}
+    harmonics["daily"] = min(harmonics["daily"], times_of_day // 2)
+    cycles = [order / SEASONS[name][0] for name in seasons for order in range(1, harmonics[name] + 1)]
     angles = 2 * np.pi * np.outer(days, cycles)
     return np.hstack([np.sin(angles), np.cos(angles)])
 
@@ -138,6 +144,7 @@ def forecast_trend(
     season_scale: float = 10.0,
     multiplicative: bool = False,
     cap: float | None = None,
+    flat: bool = False,
     changepoints: Sequence[int] = (),
     changepoint_count: int = DEFAULT_COUNT,
     changepoint_range: float = CHANGEPOINT_RANGE,
@@ -146,10 +153,11 @@ def forecast_trend(
 ) -> dict:
     """``trend``, ``yhat`` and its bounds at the ``future`` days, the ``fit_rmse``, and whether the fit ``converged``.
 
-    Days are ascending day numbers. The slope may change at ``changepoints``, or else on ``changepoint_count`` evenly
-    spread days as far as there are so many, by amounts of the scale ``flexibility``. With a ``cap`` the trend
-    saturates between 0 and it, and no result is negative.
+    Days are ascending day numbers, whole or not. The slope may change at ``changepoints``, or else on
+    ``changepoint_count`` evenly spread days as far as there are so many, by amounts of the scale ``flexibility``. With
+    a ``cap`` that is a number the trend saturates between 0 and it, and no result is negative. A ``flat`` one is level.
     """
+    cap = None if cap is None or np.isnan(cap) else cap
     if values.min() == values.max():
         level = values[0] if cap is None else np.clip(values[0], 0, cap)
         curves = dict.fromkeys(_CURVES, np.full(len(future), level))
@@ -160,12 +168,14 @@ def forecast_trend(
         reach = changepoint_range * (len(days) - 1)
         changepoints = days[np.linspace(0, reach, min(wanted, int(reach)) + 1)[1:].astype(int)]
     count, line = len(days), _piecewise_line(days, changepoints)
-    waves = _waves(np.concatenate([days, future]) - days[0], seasons)
+    waves = _waves(np.concatenate([days, future]) - days[0], count, seasons)
     # Centred waves cannot stand in for the level, as they otherwise could on a calendar without weekends.
     waves -= waves[:count].mean(axis=0)
     past = _Curve(line, waves[:count], saturating=cap is not None, multiplicative=multiplicative and waves.size > 0)
     changes = slice(2, line.shape[1])
     scales = np.repeat([_LINE_SCALE, flexibility, season_scale], [2, line.shape[1] - 2, waves.shape[1]])
+    if flat:
+        scales[1 : changes.stop] = _RIGID
     unit = np.abs(values).max() if cap is None else cap
     weights, converged = _fit(past, _Prior(scales, changes), values / unit, iterations)
     noise = np.mean((values / unit - past.evaluate(weights)[1]) ** 2)

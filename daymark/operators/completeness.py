@@ -27,11 +27,16 @@ def _is_wrong() -> Column:
     return F.col("date_format") == "mmdd"
 
 
+def first_report_day(business_date: date, days: int = REPORT_DAYS) -> date:
+    """The first of the ``days`` (at least two) that end with the business date."""
+    return business_date - max(1, days - 1) * DAY
+
+
 def in_report_period(
     samples: DataFrame, business_date: date, days: int = REPORT_DAYS, step: timedelta = MINUTE
 ) -> DataFrame:
     """The samples whose step falls in the ``days`` (at least two) that end with the business date."""
-    first_step = start_of(business_date - max(1, days - 1) * DAY)
+    first_step = start_of(first_report_day(business_date, days))
     last_step = start_of(business_date + DAY) - step
     return samples.where((F.col("ts") > F.lit(first_step - step)) & (F.col("ts") <= F.lit(last_step)))
 
@@ -81,11 +86,15 @@ def attempts(samples: DataFrame, step: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def expected_counts(samples: DataFrame, now: datetime) -> DataFrame:
+    """As ``value``, the number of samples that each ``job`` last announced per business day."""
+    announced = samples.where((F.col("metric_name") == EXPECTED_METRIC) & (F.col("ts") <= F.lit(now)))
+    return latest_per(announced.withColumn("job", label("job")), ["job"]).select("job", "value")
+
+
 def with_expected_count(rows: DataFrame, samples: DataFrame, now: datetime) -> DataFrame:
     """Add the number of samples each row's job last announced per business day, or 0."""
-    announced = samples.where((F.col("metric_name") == EXPECTED_METRIC) & (F.col("ts") <= F.lit(now)))
-    expected = latest_per(announced.withColumn("job", label("job")), ["job"]).select("job", "value")
-    joined = join_lookup(rows, expected, ["job"], spread_by=rows.columns, how="left")
+    joined = join_lookup(rows, expected_counts(samples, now), ["job"], spread_by=rows.columns, how="left")
     return joined.withColumn("expected_count", F.coalesce("value", F.lit(0.0))).drop("value")
 
 

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.calendar import parse_biz_date
+from daymark.functions.calendar import parse_biz_date, utc_day
 from daymark.operators.skew import join_lookup
 from daymark.operators.store import LOOKBACK, STORE_SERIES, label, series_identity
 
@@ -81,10 +81,18 @@ def series_with_sample_in(samples: DataFrame, scope: Scope, second: int) -> Data
     )
 
 
-def without_series(samples: DataFrame, scope: Scope, series: DataFrame) -> DataFrame:
-    """All samples but those of the given series. Samples out of scope pass through without a shuffle."""
+def _joined_to(samples: DataFrame, scope: Scope, series: DataFrame, how: str) -> DataFrame:
     identity = series_identity()
     keyed = samples.where(scope.covers()).withColumns({"_name": identity["metric_name"], "_labels": identity["labels"]})
-    doomed = series.select(F.col("metric_name").alias("_name"), F.col("labels").alias("_labels"))
-    kept = join_lookup(keyed, doomed, doomed.columns, spread_by=["ts", "value"], how="left_anti", salts=4)
-    return samples.where(~scope.covers()).unionByName(kept.select(*samples.columns))
+    listed = series.select(F.col("metric_name").alias("_name"), F.col("labels").alias("_labels"))
+    return join_lookup(keyed, listed, listed.columns, ["ts", "value"], how, salts=4).select(*samples.columns)
+
+
+def days_of_series(samples: DataFrame, scope: Scope, series: DataFrame) -> set[date]:
+    """The UTC days on which any of the given series has a sample."""
+    return set(_joined_to(samples, scope, series, "left_semi").agg(F.collect_set(utc_day(F.col("ts")))).first()[0])
+
+
+def without_series(samples: DataFrame, scope: Scope, series: DataFrame) -> DataFrame:
+    """All samples but those of the given series. Samples out of scope pass through without a join."""
+    return samples.where(~scope.covers()).unionByName(_joined_to(samples, scope, series, "left_anti"))

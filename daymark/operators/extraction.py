@@ -15,6 +15,7 @@ from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.selectors import match_selectors
 from daymark.operators.skew import greatest_per, join_lookup
 from daymark.operators.store import LOOKBACK, label, latest_per
+from daymark.session import materialize
 
 JOB_DAY = ["job_id", "biz_date"]
 SELECTOR = ["job_id", "selection_value"]
@@ -118,18 +119,23 @@ def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: ti
     the number of steps bounds the array, whatever a series sends.
     """
     resume_from, at = F.col("resume_from"), F.col("metric_timestamp")
-    earliest = runs.agg(F.unix_micros(F.min(resume_from)) - micros(step)).first()[0]
-    recent = (F.col("ts") > F.timestamp_micros(F.lit(earliest).cast("bigint"))) & (F.col("ts") <= F.lit(now))
-    named = samples.where((F.col("metric_name") != "") & recent).withColumn("labels", F.map_entries("labels"))
+
+    def samples_for(resuming: DataFrame) -> DataFrame:
+        earliest = resuming.agg(F.unix_micros(F.min(resume_from)) - micros(step)).first()[0]
+        recent = (F.col("ts") > F.timestamp_micros(F.lit(earliest).cast("bigint"))) & (F.col("ts") <= F.lit(now))
+        return samples.where((F.col("metric_name") != "") & recent).withColumn("labels", F.map_entries("labels"))
+
     # Samples find their series by 128 bits, so that their label texts need not be shuffled.
     digest = {half: F.xxhash64(F.lit(half), "metric_name", "labels") for half in ("high", "low")}
     selectable = with_labels(F.map_from_entries("labels"), {NAME: F.col("metric_name")})
-    series = named.select("metric_name", "labels").distinct().withColumns({**digest, "labels": selectable})
+    series = samples_for(runs).groupBy("metric_name", "labels").agg(F.max("ts").alias("newest"))
+    series = series.withColumns({**digest, "labels": selectable})
     matched = match_selectors(series, runs.select("run_id", "job_id", resume_from, "matchers"), list(digest))
-    matched = matched.withColumns(
-        {"job": F.coalesce(label("job"), F.col("job_id")), "labels": label_json(F.col("labels"), without=(NAME, "job"))}
-    )
-    values = named.withColumns(digest).select(*digest, "ts", "value")
+    names = {"job": F.coalesce(label("job"), "job_id"), "labels": label_json(F.col("labels"), without=(NAME, "job"))}
+    has_news = F.unix_micros("newest") > F.unix_micros(resume_from) - micros(step)
+    matched = materialize(matched.where(has_news).withColumns(names))
+    # Values are read only as far back as a selector reaches that has found something.
+    values = samples_for(matched).withColumns(digest).select(*digest, "ts", "value")
     stepped = join_lookup(values, matched, list(digest), ["ts", "value"], salts=4).withColumn(
         "metric_timestamp", next_step(F.col("ts"), step, origin=resume_from)
     )

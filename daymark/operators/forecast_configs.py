@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from daymark.clock import CUTOFF_HOUR
 from daymark.functions.calendar import business_date, midnight
-from daymark.functions.json_values import as_number, as_switch, as_text
-from daymark.functions.numbers import is_finite
+from daymark.functions.json_values import as_number, as_switch, as_text, items
+from daymark.functions.numbers import finite_or_null, is_finite
 from daymark.models.trend import CHANGEPOINT_RANGE, DEFAULT_COUNT, ITERATIONS
-from daymark.operators.catalog import SERIES_ID, selectable_catalog
+from daymark.operators.catalog import SERIES_ID, join_series, selectable_catalog
 from daymark.operators.daily import HISTORY_DAYS, by_series, compact_days
 from daymark.operators.selectors import match_selectors, parse_selectors
 from daymark.sources.documents import with_object
@@ -42,7 +42,8 @@ _FIT_PARAMETERS = ("iterations",)
 def with_model(configs: DataFrame) -> DataFrame:
     """Add the ``model`` that ``model_params`` and ``fit_params`` describe.
 
-    A parameter that is missing, of the wrong type or out of range takes its default.
+    A parameter that is missing, of the wrong type or out of range takes its default. The names of those that the model
+    does not know are listed as ``ignored_settings``.
     """
     parameters = F.col("_model")
 
@@ -53,19 +54,31 @@ def with_model(configs: DataFrame) -> DataFrame:
     width, mode = as_number(parameters["interval_width"]), as_text(parameters["seasonality_mode"])
     count, share = as_number(parameters["n_changepoints"], "int"), as_number(parameters["changepoint_range"])
     iterations = as_number(F.col("_fit")["iterations"], "int")
-    model = F.struct(
-        F.when(count >= 0, count).otherwise(DEFAULT_COUNT).alias("n_changepoints"),
-        F.when(share.between(0, 1), share).otherwise(CHANGEPOINT_RANGE).alias("changepoint_range"),
-        scale("changepoint_prior_scale", 0.05).alias("changepoint_prior_scale"),
-        scale("seasonality_prior_scale", 10.0).alias("seasonality_prior_scale"),
-        F.when(mode == "multiplicative", mode).otherwise("additive").alias("seasonality_mode"),
-        F.coalesce(as_switch(parameters["weekly_seasonality"]), F.lit(True)).alias("weekly_seasonality"),
-        as_switch(parameters["yearly_seasonality"]).alias("yearly_seasonality"),
-        F.when((width >= 0) & (width < 1), width).otherwise(0.8).alias("interval_width"),
-        F.when(iterations > 0, iterations).otherwise(ITERATIONS).alias("iterations"),
-    )
+    growth = as_text(parameters["growth"])
+    dates = F.transform(items(parameters["changepoints"]), lambda item: F.unix_date(as_text(item).try_cast("date")))
+    model = {
+        "growth": F.when(growth.isin("logistic", "flat"), growth).otherwise("linear"),
+        "cap": finite_or_null(as_number(parameters["cap"])),
+        "changepoints": F.sort_array(F.array_distinct(F.array_compact(F.coalesce(dates, F.array())))),
+        "n_changepoints": F.when(dates.isNotNull(), 0).when(count >= 0, count).otherwise(DEFAULT_COUNT),
+        "changepoint_range": F.when(share.between(0, 1), share).otherwise(CHANGEPOINT_RANGE),
+        "changepoint_prior_scale": scale("changepoint_prior_scale", 0.05),
+        "seasonality_prior_scale": scale("seasonality_prior_scale", 10.0),
+        "seasonality_mode": F.when(mode == "multiplicative", mode).otherwise("additive"),
+        "daily_seasonality": F.coalesce(as_switch(parameters["daily_seasonality"]), F.lit(True)),
+        "weekly_seasonality": F.coalesce(as_switch(parameters["weekly_seasonality"]), F.lit(True)),
+        "yearly_seasonality": as_switch(parameters["yearly_seasonality"]),
+        "interval_width": F.when((width >= 0) & (width < 1), width).otherwise(0.8),
+        "iterations": F.when(iterations > 0, iterations).otherwise(ITERATIONS),
+    }
+
+    def unknown(settings: str, known: Collection[str]) -> Column:
+        return F.array_except(F.coalesce(F.map_keys(settings), F.array()), F.lit(sorted(known)))
+
+    ignored = F.concat(unknown("_model", model.keys() - _FIT_PARAMETERS), unknown("_fit", _FIT_PARAMETERS))
+    described = F.struct(*[value.alias(name) for name, value in model.items()]).alias("model")
     parsed = with_object(with_object(configs, "model_params", "_model"), "fit_params", "_fit")
-    return parsed.select(*configs.columns, model.alias("model"))
+    return parsed.select(*configs.columns, described, F.sort_array(ignored).alias("ignored_settings"))
 
 
 def parameter_sets(spark: SparkSession, sets: Mapping[str, Mapping[str, object]]) -> DataFrame:
@@ -86,12 +99,12 @@ def _days_before(day: Column, days: Column) -> Column:
 
 
 def enabled_configs(
-    configs: DataFrame, now: datetime, job_id: str | None = None, own_cutoff: bool = False
+    configs: DataFrame, now: datetime, job_id: str | None = None, own_cutoff: bool = False, as_of: date | None = None
 ) -> DataFrame:
     """The enabled configurations, of one scheduled job or all, with ``model``, ``matchers`` and history window.
 
-    The window ends ``history_offset_days`` before the ``business_date``. All configurations share that date,
-    unless ``own_cutoff`` lets each derive it from its own cutoff hour.
+    The window ends ``history_offset_days`` before the ``business_date``. That is ``as_of``, or else the one of ``now``,
+    which all configurations share unless ``own_cutoff`` lets each derive it from its own cutoff hour.
     """
     enabled = configs.where("enabled")
     if job_id is not None:
@@ -100,7 +113,7 @@ def enabled_configs(
     cutoff = F.col("cutoff_hour") if own_cutoff else F.lit(CUTOFF_HOUR)
     return parse_selectors(
         with_model(enabled.fillna(DEFAULT_SETTINGS))
-        .withColumn("business_date", business_date(F.lit(now), cutoff))
+        .withColumn("business_date", F.lit(as_of) if as_of else business_date(F.lit(now), cutoff))
         .withColumn("history_end", _days_before(day, offset))
         .withColumn("history_start", _days_before(day, offset + F.col("history_days")))
     )
@@ -112,16 +125,25 @@ def selected_series(configs: DataFrame, catalog: DataFrame, *carried: str) -> Da
     return pairs.select("config_id", *SERIES_ID, *carried, "decided")
 
 
+def selected_points(configs: DataFrame, selection: DataFrame, points: DataFrame, lead_hours: Column) -> DataFrame:
+    """The selected series' points in the span of all windows, each opened ``lead_hours`` early.
+
+    Both filters come before any shuffle of points, and the span reaches the scan.
+    """
+    at, start = F.col("metric_timestamp"), _days_before(F.col("history_start"), F.ceil(lead_hours / 24))
+    bounds = configs.agg(F.unix_date(F.min(start)), F.unix_date(F.max("history_end")) + 1).first()
+    earliest, until = (midnight(F.date_from_unix_date(F.lit(day or 0))) for day in bounds)
+    in_span = points.where((at >= earliest) & (at < until))
+    return join_series(in_span, selection.select(*SERIES_ID).distinct(), "left_semi")
+
+
 def days_in_windows(configs: DataFrame, selection: DataFrame, points: DataFrame) -> DataFrame:
     """``compact_days`` of each selected series, within its window, partitioned by series.
 
     Points are reduced to days before the join, so overlapping configurations multiply days and not points.
     """
-    at = F.col("metric_timestamp")
-    bounds = configs.agg(F.unix_date(F.min("history_start")), F.unix_date(F.max("history_end")) + 1).first()
-    earliest, until = (midnight(F.date_from_unix_date(F.lit(day or 0))) for day in bounds)
     return (
-        by_series(compact_days(points.where((at >= earliest) & (at < until))))
+        by_series(compact_days(selected_points(configs, selection, points, lead_hours=F.lit(0))))
         .join(selection, SERIES_ID)
         .where(F.col("day").between(F.col("history_start"), F.col("history_end")))
     )

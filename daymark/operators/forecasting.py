@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.functions.calendar import midnight, next_weekdays
+from daymark.functions.calendar import SECONDS_PER_DAY, next_weekdays
 from daymark.functions.labels import label_json, with_labels
-from daymark.models.arima import USUAL_ORDER, forecast_arima, forecast_by_order
+from daymark.models.arima import USUAL_ORDER, forecast_arima, forecast_by_order, simulate_paths
 from daymark.models.trend import forecast_trend
 from daymark.models.udf import per_series
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, labelled_catalog
@@ -33,6 +33,8 @@ FORECAST_SUFFIX = "_forecast"
 # The forecast column that each published series type takes its values from.
 FORECAST_TYPES = {"trend": "yhat", "lower": "yhat_lower", "upper": "yhat_upper"}
 BANDS = tuple(FORECAST_TYPES.values())
+PATHS = 100
+PATH_QUANTILES = tuple(f"{measure}_{name}" for measure in ("day", "total") for name in ("lower", "median", "upper"))
 SOURCE_ID = ["source_job_idx", "source_metric_id"]
 
 _BAND_FIELDS = "yhat array<double>, yhat_lower array<double>, yhat_upper array<double>"
@@ -99,6 +101,29 @@ def arima_fits(days: DataFrame, horizon: int = HORIZON, order: Sequence[int] = U
     return frames.select(*SERIES_ID, "future", fit.alias("fit"))
 
 
+def path_fits(days: DataFrame, horizon: int = HORIZON, paths: int = PATHS, seed: int = 0) -> DataFrame:
+    """Per series with enough history, simulated futures of its ARIMA model. Its ids and the seed decide the draws."""
+    fit = per_series(
+        simulate_paths,
+        ", ".join(f"{name} array<double>" for name in PATH_QUANTILES),
+        values=F.col("values"),
+        horizon=F.lit(horizon),
+        paths=F.lit(paths),
+        seed=F.array(F.lit(seed), *SERIES_ID),
+        interval_width=F.lit(INTERVAL_WIDTH),
+    )
+    frames = as_arrays(weekday_frames(days)).where(F.size("values") >= MIN_HISTORY)
+    return frames.select(*SERIES_ID, _weekdays_ahead(F.lit(horizon)).alias("future"), fit.alias("fit"))
+
+
+def path_days(fits: DataFrame) -> DataFrame:
+    """One row per simulated series and ``day``, numbered as ``days_ahead``, with the ``PATH_QUANTILES``."""
+    simulated = fits.where(F.isnull("fit.error")).select(*SERIES_ID, "future", "fit.*")
+    days = simulated.select(*SERIES_ID, F.posexplode(F.arrays_zip("future", *PATH_QUANTILES)))
+    when = F.date_from_unix_date("col.future").alias("day"), (F.col("pos") + 1).alias("days_ahead")
+    return days.select(*SERIES_ID, *when, "col.*").drop("future")
+
+
 def adaptive_fits(parameters: DataFrame, horizon: int = ADAPTIVE_HORIZON) -> DataFrame:
     """Per classed series, a saturating trend times the seasons that its model parameters chose."""
     fit = trend_fit(
@@ -125,28 +150,41 @@ def _training_frames(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.groupBy(*keys).agg(usable).join(as_arrays(weekday_frames(clean, keys), keys), list(keys), "left")
 
 
-def _model_fits(frames: DataFrame, *kept: str) -> DataFrame:
-    """Fit each frame by its ``model``, ``forecast_horizon_days`` and ``min_history_points``."""
+def with_model_fit(frames: DataFrame, within_day: Column) -> DataFrame:
+    """Add the ``fit`` by its ``model`` to each ``usable`` frame that has ``min_history_points`` and a ``future``.
+
+    Logistic growth needs values that are not negative and a cap above them; without such a cap it takes its own.
+    Changepoints outside a frame are passed over.
+    """
     model, enough = F.col("model"), F.col("usable") & (F.size("values") >= F.col("min_history_points"))
-    two_years = F.array_max("days") - F.array_min("days") >= 730
+    first, last = F.array_min("days"), F.array_max("days")
+    cap = F.when(model["cap"] > F.array_max("values"), model["cap"]).otherwise(_cap())
+    seasons = {
+        "daily": within_day,
+        "weekly": model["weekly_seasonality"],
+        "yearly": F.coalesce(model["yearly_seasonality"], last - first >= 730),
+    }
     fit = trend_fit(
         _values_if(enough & (F.size("future") > 0)),
-        seasons=season_names(["weekly", "yearly"]),
+        seasons=season_names(list(seasons)),
         flexibility=model["changepoint_prior_scale"],
+        changepoints=F.filter(model["changepoints"], lambda day: (day > first) & (day < last)),
         changepoint_count=model["n_changepoints"],
         changepoint_range=model["changepoint_range"],
         season_scale=model["seasonality_prior_scale"],
         multiplicative=model["seasonality_mode"] == "multiplicative",
+        cap=F.when((model["growth"] == "logistic") & (F.array_min("values") >= 0), cap),
+        flat=model["growth"] == "flat",
         interval_width=model["interval_width"],
         iterations=model["iterations"],
     )
-    return frames.withColumns(
-        {
-            "future": _weekdays_ahead(F.when(~is_too_far_ahead(), F.col("forecast_horizon_days"))),
-            "weekly": model["weekly_seasonality"],
-            "yearly": F.coalesce(model["yearly_seasonality"], two_years),
-        }
-    ).select(*kept, "future", fit.alias("fit"))
+    return frames.withColumns(seasons).withColumn("fit", fit)
+
+
+def _model_fits(frames: DataFrame, *kept: Column | str) -> DataFrame:
+    """Fit each weekday frame for its ``forecast_horizon_days``."""
+    future = _weekdays_ahead(F.when(~is_too_far_ahead(), F.col("forecast_horizon_days")))
+    return with_model_fit(frames.withColumn("future", future), within_day=F.lit(False)).select(*kept, "future", "fit")
 
 
 def is_too_far_ahead() -> Column:
@@ -155,10 +193,14 @@ def is_too_far_ahead() -> Column:
 
 
 def configured_fits(configs: DataFrame, days: DataFrame, *carried: str) -> DataFrame:
-    """Per configuration and series with ``days`` in its window, its model of their weekday frame."""
-    keys = ["config_id", *SERIES_ID]
+    """Per configuration and series with ``days`` in its window, its model of their weekday frame.
+
+    The ``baseline`` is the frame's last value, the forecast that any model has to beat.
+    """
+    keys, baseline = ["config_id", *SERIES_ID], F.try_element_at("values", F.lit(-1)).alias("baseline")
     settings = configs.select("config_id", "model", "forecast_horizon_days", "min_history_points", *carried)
-    return _model_fits(join_lookup(_training_frames(days, keys), settings, ["config_id"], SERIES_ID), *keys, *carried)
+    frames = join_lookup(_training_frames(days, keys), settings, ["config_id"], SERIES_ID)
+    return _model_fits(frames, *keys, *carried, baseline)
 
 
 def parameter_set_fits(models: DataFrame, days: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -191,17 +233,27 @@ def forecast_levels(fits: DataFrame) -> DataFrame:
     ).drop("extent", "shares")
 
 
-def forecast_days(fits: DataFrame) -> DataFrame:
-    """One row per fitted series and future ``day``, with the fields of ``fit`` as columns."""
+def _moment(days: str) -> Column:
+    """The time of a number of days since 1970, whole or not."""
+    return F.timestamp_seconds(F.round(F.col(days) * float(SECONDS_PER_DAY)).cast("bigint"))
+
+
+def _forecast_rows(fits: DataFrame) -> DataFrame:
     fields = fits.schema["fit"].dataType
     curves = [field.name for field in fields if field.dataType.typeName() == "array"]
     flat = fits.where(is_fitted()).select("*", "fit.*").drop("fit", "error")
     per_series_columns = [name for name in flat.columns if name not in ("future", *curves)]
-    return (
-        flat.select(*per_series_columns, F.inline(F.arrays_zip("future", *curves)))
-        .withColumn("day", F.date_from_unix_date("future"))
-        .drop("future")
-    )
+    return flat.select(*per_series_columns, F.inline(F.arrays_zip("future", *curves)))
+
+
+def forecast_days(fits: DataFrame) -> DataFrame:
+    """One row per fitted series and future ``day``, with the fields of ``fit`` as columns."""
+    return _forecast_rows(fits).withColumn("day", F.date_from_unix_date("future")).drop("future")
+
+
+def forecast_steps(fits: DataFrame) -> DataFrame:
+    """Like ``forecast_days``, with the time ``step`` in place of the day."""
+    return _forecast_rows(fits).withColumn("step", _moment("future")).drop("future")
 
 
 def forecast_series(
@@ -238,7 +290,7 @@ def forecast_points(series: DataFrame, precedence: Sequence[str] = ()) -> DataFr
     in ``precedence``, then in its ids, wins. It wins in all types, so the bounds stay in order.
     """
     points = series.select("*", F.inline(F.arrays_zip("future", "forecast")).alias("day", "metric_value"))
-    stamped = points.withColumn("metric_timestamp", midnight(F.date_from_unix_date("day")))
+    stamped = points.withColumn("metric_timestamp", _moment("day"))
     return greatest_per(stamped, POINT_KEY, [*precedence, *SOURCE_ID, "run_id", "metric_value"])
 
 

@@ -3,6 +3,9 @@
 Selectors are data, and there may be as many as there are jobs, so they are not compared with every series.
 Each is filed under the most telling texts of which a label must equal or start with one, and series look up
 their own labels in that index through an ordinary join. Only the candidates found are tested in full.
+
+A selector without any such text, like ``{job=~".*_eu"}``, has one matcher tested on the distinct values of its label
+instead, once each, and is filed under the values that pass.
 """
 
 from __future__ import annotations
@@ -58,15 +61,20 @@ def _matches(text: Column, expression: Column) -> Column:
     return F.try_reflect(*replace_first, text, _anchored(expression), F.lit("$0!")) != F.make_valid_utf8(text)
 
 
+def _holds(matcher: Column, actual: Column) -> Column:
+    """Whether a matcher holds for its label's value; null if it could not be tested."""
+    operator = matcher["operator"]
+    found = F.when(operator.endswith("~"), _matches(actual, matcher["value"])).otherwise(actual == matcher["value"])
+    return found != operator.startswith("!")
+
+
 def _picks(labels: Column) -> Column:
     """Whether all ``matchers`` hold for a label set; null if that depends on one that could not be tested."""
+    return F.forall("matchers", lambda matcher: _holds(matcher, label_or_empty(labels, matcher["label"])))
 
-    def holds(matcher: Column) -> Column:
-        actual, operator = label_or_empty(labels, matcher["label"]), matcher["operator"]
-        found = F.when(operator.endswith("~"), _matches(actual, matcher["value"]))
-        return found.otherwise(actual == matcher["value"]) != operator.startswith("!")
 
-    return F.forall("matchers", holds)
+def _label_rank(matcher: Column) -> Column:
+    return F.when(matcher["label"] == "job", 3).when(matcher["label"] == NAME, 2).otherwise(1)
 
 
 def _index_entry(matcher: Column) -> Column:
@@ -76,9 +84,8 @@ def _index_entry(matcher: Column) -> Column:
     branches = F.when(value.rlike(_PLAIN_ALTERNATIVES), alternatives).otherwise(F.array(value))
     shortest = F.array_min(F.transform(branches, lambda branch: F.length(F.regexp_extract(branch, _LITERAL_START, 1))))
     length = F.when(operator == "=", _WHOLE_VALUE).when(operator == "=~", shortest).otherwise(0)
-    telling = F.when((length == 0) | (value == ""), 0).when(matcher["label"] == "job", 3)
     return F.struct(
-        telling.when(matcher["label"] == NAME, 2).otherwise(1).alias("rank"),
+        F.when((length == 0) | (value == ""), 0).otherwise(_label_rank(matcher)).alias("rank"),
         length.alias("length"),
         F.when(length > 0, matcher["label"]).otherwise("").alias("label"),
         F.when(operator == "=~", branches).otherwise(F.array(value)).alias("starts"),
@@ -114,12 +121,48 @@ def selector_index(selectors: DataFrame) -> DataFrame:
     )
 
 
+def _passing_values(series: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each distinct matcher ``_lead`` with the values of its label, as ``_start``, that it is not known to refuse."""
+    name = F.col("_label")
+    values = (
+        series.withColumn("_labels", leads.agg(F.collect_set("_lead.label")).scalar())
+        .withColumn("_label", F.explode_outer("_labels"))
+        .select(name, label_or_empty(F.col("labels"), name).alias("_start"))
+        .distinct()
+    )
+    tests = leads.select("_lead", F.col("_lead.label").alias("_label")).distinct()
+    tested = with_computed(
+        join_lookup(values, tests, ["_label"], ["_start"]), _known=_holds(F.col("_lead"), F.col("_start"))
+    )
+    return tested.where(F.coalesce("_known", F.lit(True))).drop("_label")
+
+
+def _filed_by_value(series: DataFrame, textless: DataFrame) -> DataFrame:
+    """Index entries for selectors that require no text, under whole values of one label.
+
+    The matcher that chose them is not tested again. It is an expression that must match if there is one, as those
+    narrow most, and on the job or the name if possible, as those have the fewest values.
+    """
+
+    def preferred(matcher: Column) -> Column:
+        return F.struct((matcher["operator"] == "=~").alias("narrows"), _label_rank(matcher), matcher.alias("matcher"))
+
+    led = textless.drop("_start").withColumn("_lead", F.array_max(F.transform("matchers", preferred))["matcher"])
+    shape = F.struct(F.col("_lead.label"), F.lit(_WHOLE_VALUE).alias("length"))
+    filed = _passing_values(series, led).join(led, "_lead")
+    return filed.withColumns({"_shape": shape, "matchers": F.array_remove("matchers", F.col("_lead"))}).drop("_lead")
+
+
 def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Pair each row of ``series``, which has a map ``labels``, with the parsed selectors that pick it.
 
     A pair for which an expression could not be tested is returned too, as not ``decided``.
     """
-    labels, shape, index = F.col("labels"), F.col("_shape"), selector_index(selectors)
+    labels, shape, entries = F.col("labels"), F.col("_shape"), selector_index(selectors)
+    index = entries.where(shape["length"] > 0).withColumn("_known", F.lit(True))
+    if not (textless := entries.where(shape["length"] == 0)).isEmpty():
+        series = materialize(series)
+        index = materialize(index.unionByName(_filed_by_value(series, textless)))
     # One shape per label name and prefix length in use: a handful, however many selectors there are.
     probes = (
         series.withColumn("_shapes", index.agg(F.collect_set("_shape")).scalar())
@@ -128,10 +171,10 @@ def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence
     )
     return (
         join_lookup(probes, index, ["_shape", "_start"], spread_by)
-        .withColumn("decided", _picks(labels))
+        .transform(with_computed, decided=F.col("_known") & _picks(labels))
         .where(F.coalesce("decided", F.lit(True)))
         .fillna(False, ["decided"])
-        .drop("_shapes", "_shape", "_start", "matchers")
+        .drop("_shapes", "_shape", "_start", "_known", "matchers")
     )
 
 

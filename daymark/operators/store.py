@@ -19,6 +19,9 @@ SCHEDULER_JOB = "scheduler"
 SERVICE_JOBS = rf"\A(?:(?:{SCHEDULER_JOB}|{STORE_JOB})\z|internal_|system_)"
 
 STORE_SERIES = ["metric_name", "labels"]
+PROMOTED_LABELS = ["job", "biz_date", "auid"]
+# The converter keeps its progress per business date in the store, under this metric.
+DAY_WATERMARK = "converter_day_wm"
 
 
 def label(name: str) -> Column:
@@ -31,6 +34,17 @@ def series_identity() -> dict[str, Column]:
     return {"metric_name": F.coalesce("metric_name", F.lit("")), "labels": label_json(F.col("labels"))}
 
 
+def with_promoted_labels(samples: DataFrame) -> DataFrame:
+    """The samples with ``job``, the parsed ``biz_date`` and ``auid`` as columns, unless they were stored with those."""
+    promoted = {name: label(name) for name in PROMOTED_LABELS} | {"biz_date": parse_biz_date(label("biz_date"))}
+    return samples.withColumns({name: value for name, value in promoted.items() if name not in samples.columns})
+
+
+def business_samples(samples: DataFrame) -> DataFrame:
+    """The samples that producers sent for some business date."""
+    return samples.where(label("biz_date").isNotNull() & ~F.col("metric_name").eqNullSafe(DAY_WATERMARK))
+
+
 def dated_samples(samples: DataFrame) -> DataFrame:
     """The samples that have both a ``job`` and a business date label, here ``biz_date_raw``."""
     return samples.withColumns({"job": label("job"), "biz_date_raw": label("biz_date")}).where(
@@ -129,9 +143,17 @@ def latest_submissions(samples: DataFrame, now: datetime, lookback: timedelta =
     return recent.groupBy("job", "biz_date_raw").agg(F.unix_millis(F.max("ts")).alias("latest_ms"))
 
 
+def samples_with(samples: DataFrame, **wanted: object) -> DataFrame:
+    """The samples whose promoted labels have the wanted values; None wants any."""
+    promoted = with_promoted_labels(samples)
+    for name, value in wanted.items():
+        promoted = promoted if value is None else promoted.where(F.col(name) == F.lit(value))
+    return promoted
+
+
 def business_day_audit(samples: DataFrame, job: str, day: date) -> DataFrame:
     """Everything one job sent for one business date, numbered from the newest sample."""
-    sent = samples.where((label("job") == job) & (parse_biz_date(label("biz_date")) == F.lit(day))).select(
+    sent = samples_with(samples, job=job, biz_date=day).select(
         F.coalesce("metric_name", F.lit("")).alias("metric_name"),
         label_json(F.col("labels"), without=("job", "biz_date")).alias("labels"),
         "ts",

@@ -12,10 +12,9 @@ from daymark.clock import DAY
 from daymark.functions.calendar import SECONDS_PER_DAY, in_lookback, is_valid_epoch_ms
 from daymark.functions.labels import label_map
 from daymark.functions.numbers import is_finite
-from daymark.operators.store import LOOKBACK, label, latest_per
+from daymark.operators.store import DAY_WATERMARK, LOOKBACK, label, latest_per
 
 SOURCE_WATERMARK = "converter_source_wm"
-DAY_WATERMARK = "converter_day_wm"
 COLLECTOR_WATERMARK = "collector_watermark"
 
 # Far beyond any real time, yet with room to add to: an absurd watermark is held here instead of overflowing.

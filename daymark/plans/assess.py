@@ -12,6 +12,7 @@ from daymark.clock import DAY, start_of
 from daymark.operators import backtest, classification, forecast_configs, forecasting
 from daymark.operators.assessment import assessments
 from daymark.operators.catalog import SERIES_ID, highest
+from daymark.operators.custom_features import Feature, feature_failures, named_features
 from daymark.operators.daily import HISTORY_DAYS, compact_days, histories
 from daymark.operators.selectors import parse_selector
 from daymark.plans.context import JobContext, JobResult, total
@@ -23,16 +24,24 @@ FEATURE_CLASSES = Table(
     "feature_classes",
     f"{_ASSESSED}, quarterly boolean, noise_indicators int, rule string, reason string",
     key=("business_date", *SERIES_ID),
+    partition=lambda: F.col("business_date"),
 )
 BACKTEST_CLASSES = Table(
     "backtest_classes",
     f"{_ASSESSED}, model string, mape double, rmse_pct double, fallback_folds bigint",
     key=("business_date", *SERIES_ID, "model"),
+    partition=lambda: F.col("business_date"),
+)
+FEATURE_VALUES = Table(
+    "feature_values",
+    "business_date date, job_idx bigint, metric_id bigint, feature string, value double, failed boolean, error string",
+    key=("business_date", *SERIES_ID, "feature"),
+    partition=lambda: F.col("business_date"),
 )
 
 
 def _store(context: JobContext, table: Table, classes: DataFrame, *totals: str) -> JobResult:
-    stored = context.warehouse.append(table, classes.withColumn("business_date", F.lit(context.business_date)))
+    stored = context.warehouse.upsert(table, classes.withColumn("business_date", F.lit(context.business_date)))
     sizes = [F.count_if(F.col("category") == category).alias(category) for category in classification.CATEGORIES]
     return JobResult(stored, stored.agg(*sizes, *[total(name).alias(name) for name in totals]))
 
@@ -68,6 +77,28 @@ def backtest_series(
     return _store(context, BACKTEST_CLASSES, classes, "fallback_folds")
 
 
+def compute_features(
+    context: JobContext,
+    built_in: list[str] | None = None,
+    custom: list[dict[str, object]] | None = None,
+    selector: str | None = None,
+    history_days: int | None = None,
+) -> JobResult:
+    """Compute named features of the selected series, or of all. The rows are the values, one per series and feature.
+
+    Each of ``custom`` has a "name", a "function" of a series' daily values, given itself or as "module:function", and
+    perhaps its "parameters". The report tells for each feature how often it failed, and one of the reasons.
+    """
+    try:
+        features = [*(built_in or []), *(Feature(**definition) for definition in custom or [])]
+    except TypeError as error:
+        raise ValueError(f"invalid feature: {error}") from error
+    values = named_features(histories(context.recent_points(history_days, selector)), features)
+    stored = context.warehouse.upsert(FEATURE_VALUES, values.withColumn("business_date", F.lit(context.business_date)))
+    outcomes = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("failures", "error"))))
+    return JobResult(stored.drop("business_date"), feature_failures(stored).agg(outcomes.alias("features")))
+
+
 def assess_series(context: JobContext, selector: str | None = None, history_days: int | None = None) -> JobResult:
     """Assess the selected series, or all, in one wide row each, over ``history_days`` or their whole history."""
     series = materialize(histories(context.recent_points(history_days, selector)))

@@ -12,22 +12,25 @@ from daymark.functions.labels import label_json, label_map, metric_line, series_
 from daymark.operators import collection as ops
 from daymark.operators.executions import run_status, success_rate
 from daymark.operators.watermarks import COLLECTOR_WATERMARK, collector_watermarks, watermark_samples
-from daymark.plans.context import WATERMARKS, JobContext, JobResult, total
+from daymark.plans.context import WATERMARKS, JobContext, JobResult, count_of, total
 from daymark.session import materialize
+from daymark.sources.documents import refused_documents
 from daymark.sources.rest_feeds import METRIC_PREFIX, feed_metrics
-from daymark.storage.warehouse import Table, text_table
+from daymark.storage.warehouse import Table, by_week, text_table
 
 COLLECTED = Table(
     "collected_metrics",
     """feed string, business_date date, record_pos int, metric_name string, labels map<string, string>,
     value double, ts timestamp""",
     key=("feed", "business_date", "record_pos", "metric_name"),
+    partition=by_week("business_date"),
 )
 COLLECTED_LINES = text_table("collected_lines")
 FEED_DAYS = Table(
     "feed_days",
     "feed string, day date, outcome string, metrics bigint, watermark date, due boolean",
     key=tuple(ops.FEED_DAY),
+    partition=by_week("day"),
 )
 FEED_REPORTS = Table(
     "feed_reports",
@@ -80,16 +83,17 @@ def collect_feeds(
     plan = ops.days_to_fetch(backlog, policy, missed)
 
     processed, failed = F.col("processed_days"), F.col("failed_days")
-    metrics = feed_metrics(ops.planned_responses(responses, plan), metric_prefix).withColumns(
+    answers = ops.planned_responses(responses, plan)
+    metrics = feed_metrics(answers, metric_prefix).withColumns(
         {"labels": _labels(labels or {}, feed_labels or {}), "ts": midnight(F.col("business_date"))}
     )
     verdict = {"success_rate": success_rate(processed, failed), "status": run_status(processed, failed)}
     line = metric_line(series_text(F.col("metric_name"), F.col("labels")), F.col("value"), F.unix_millis("ts"))
 
     with warehouse.transaction():
-        collected = warehouse.append(COLLECTED, metrics)
+        collected = warehouse.upsert(COLLECTED, metrics)
         warehouse.append(COLLECTED_LINES, collected.select(line.alias("line")))
-        days = warehouse.append(FEED_DAYS, ops.day_outcomes(backlog, plan, collected))
+        days = warehouse.upsert(FEED_DAYS, ops.day_outcomes(backlog, plan, collected))
         outcomes = ops.feed_outcomes(days).withColumns({"run_timestamp": F.lit(now), **verdict})
         feeds = warehouse.append(FEED_REPORTS, outcomes)
         moved = feeds.where(~F.col("new_watermark").eqNullSafe(F.col("old_watermark")))
@@ -99,6 +103,6 @@ def collect_feeds(
     report = feeds.agg(
         *[total(name).alias(name) for name in ("processed_days", "failed_days", "skipped_days")],
         total("metrics").alias("total_number_published_metrics"),
-    )
+    ).withColumn("refused_bodies", count_of(refused_documents(answers.where(F.col("http_status") == 200), "body")))
     rows = collected.withColumn("labels", label_json(F.col("labels")))
     return JobResult(rows, report.withColumns(verdict).withColumnRenamed("failed_days", "failed_count"))

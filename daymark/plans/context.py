@@ -17,11 +17,16 @@ from daymark.operators.selectors import select_series
 from daymark.sources.tables import SCHEMAS, read_table, table_path
 from daymark.storage.facts import FactStore
 from daymark.storage.run_log import RunLog
+from daymark.storage.samples import SampleStore
 from daymark.storage.warehouse import Table, Warehouse
 
 WATERMARKS = Table("watermarks", SCHEMAS["store_samples"])
-CLEANED_STORE = Table("store_samples", SCHEMAS["store_samples"])
-EXTRACTION_LOG = Table("extraction_log", SCHEMAS["extraction_log"], key=("job_id", "biz_date", "execution_timestamp"))
+EXTRACTION_LOG = Table(
+    "extraction_log",
+    SCHEMAS["extraction_log"],
+    key=("job_id", "biz_date", "execution_timestamp"),
+    partition=lambda: F.trunc("biz_date", "month"),
+)
 
 
 @dataclass(frozen=True)
@@ -65,21 +70,21 @@ class JobContext:
         }
         return stored[name]() if self.chained and name in stored else read_table(self.spark, self.input_folder, name)
 
-    def cleaned_store(self) -> DataFrame:
-        """The store as the deletions applied in the output folder have left it."""
-        if self.warehouse.folders(CLEANED_STORE):
-            return self.warehouse.read(CLEANED_STORE)
-        return read_table(self.spark, self.input_folder, "store_samples")
+    def cleaned_store(self, job: str | None = None) -> DataFrame:
+        """The store as the output folder's deletions have left it, or at least the part that holds a ``job``."""
+        store = SampleStore(self.warehouse)
+        return store.read(job) if store.exists() else read_table(self.spark, self.input_folder, "store_samples")
 
     def recent_points(self, days: int | None, selector: str | None = None) -> DataFrame:
         """The points from ``days`` before the business date on, or of all time, of the selected series or of all."""
-        points = self.table("metric_points")
-        if days is not None:
-            points = points_since(points, self.business_date - days * DAY)
-        if selector is None:
-            return points
-        selected = select_series(selectable_catalog(self.table("metric_catalog")), selector)
-        return join_series(points, selected.select(*SERIES_ID), "left_semi")
+        points = self.table("metric_points") if selector is None else self._selected_points(selector)
+        return points if days is None else points_since(points, self.business_date - days * DAY)
+
+    def _selected_points(self, selector: str) -> DataFrame:
+        selected = select_series(selectable_catalog(self.table("metric_catalog")), selector).select(*SERIES_ID)
+        if self.chained:
+            return self.facts().points_of(selected)
+        return join_series(self.table("metric_points"), selected, "left_semi")
 
     def extraction_log(self) -> DataFrame:
         """The output folder's log of day extractions, which starts as that of the input folder."""
@@ -108,7 +113,7 @@ class JobResult:
 
     def counters(self) -> dict:
         """The report as a dictionary."""
-        return self.report.first().asDict()
+        return self.report.first().asDict(recursive=True)
 
 
 def count_of(rows: DataFrame) -> Column:

@@ -54,13 +54,13 @@ def extract_days(context: JobContext, jobs: list[str] | None = None, lookback_da
     closing = materialize(ops.closing_values(samples if jobs is None else samples.where(F.col("job_id").isin(jobs))))
     days = ops.days_behind(closing, log)
     if jobs is None:
-        days = days.join(warehouse.scan(EXTRACTION_LOG).select("job_id").distinct(), "job_id", "left_semi")
+        days = days.join(warehouse.read(EXTRACTION_LOG).select("job_id").distinct(), "job_id", "left_semi")
     days = materialize(days)
 
     values = ops.extracted_values(closing, days.where(F.col("unfit") == 0))
     with warehouse.transaction():
         extracted = warehouse.append(EXTRACTED, values.withColumn("execution_timestamp", F.lit(context.now)))
-        logged = warehouse.append(EXTRACTION_LOG, _log_rows(context, days, time.monotonic() - started))
+        logged = warehouse.upsert(EXTRACTION_LOG, _log_rows(context, days, time.monotonic() - started))
 
     report = logged.agg(
         F.count_if(F.isnull("error_message")).alias("days_extracted"),

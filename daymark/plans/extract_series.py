@@ -14,7 +14,6 @@ from daymark.operators.selectors import MALFORMED, UNTESTABLE, parse_selectors,
 from daymark.operators.skew import greatest_per, number_rows
 from daymark.plans.context import JobContext, JobResult, count_of
 from daymark.session import materialize
-from daymark.storage.facts import with_replaced
 
 
 def _outcomes(context: JobContext, runs: DataFrame, series: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def extract_series(
         resume = wanted.join(resume, SELECTOR, "left").withColumn("resume_from", first_start)
     numbered = number_rows(resume, [], SELECTOR, "rank").withColumn("run_id", F.col("rank") + log.last_run_id())
 
-    catalog_before, points_before = facts.catalog(), facts.points()
+    points_before = facts.points()
     with log.running(parse_selectors(numbered), "extract") as runs:
         series = materialize(selector_series(context.table("store_samples"), runs, now, step_hours * HOUR))
         with context.warehouse.transaction():
@@ -67,7 +66,7 @@ def extract_series(
             written = facts.upsert(winners.withColumnRenamed("value", "metric_value"))
             closed = log.close(_outcomes(context, runs, series))
 
-    rows = facts.with_names(with_replaced(written, catalog_before, points_before))
+    rows = facts.with_replaced(written, points_before)
     report = (
         closed.agg(
             F.count_if(F.col("status") == "completed").alias("selectors_completed"),

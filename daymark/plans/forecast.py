@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import single_row
 from daymark.models.arima import USUAL_ORDER
-from daymark.operators import classification, forecast_configs, forecasting
+from daymark.operators import classification, forecast_configs, forecasting, step_grid
 from daymark.operators.catalog import POINT_KEY, SERIES_ID, SERIES_NAME
 from daymark.operators.daily import HISTORY_DAYS, histories, observed_days
 from daymark.operators.executions import run_status
@@ -22,7 +22,23 @@ from daymark.session import materialize
 from daymark.storage.warehouse import Table
 
 FORECAST_METADATA = Table(
-    "forecast_metadata", "job_idx bigint, metric_id bigint, run_id bigint, metadata string", key=(*SERIES_ID, "run_id")
+    "forecast_metadata",
+    "job_idx bigint, metric_id bigint, run_id bigint, metadata string",
+    key=(*SERIES_ID, "run_id"),
+    partition=lambda: F.col("run_id"),
+)
+# Every configured daily forecast as it was made, and a row without a series for each run.
+ISSUED = Table(
+    "issued_forecasts",
+    """business_date date, config_id bigint, run_id bigint, job_idx bigint, metric_id bigint, baseline double,
+    future array<int>, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>""",
+)
+FORECAST_PATHS = Table(
+    "forecast_paths",
+    "business_date date, job_idx bigint, metric_id bigint, day date, days_ahead int, "
+    + ", ".join(f"{name} double" for name in forecasting.PATH_QUANTILES),
+    key=("business_date", *SERIES_ID, "day"),
+    partition=lambda: F.col("business_date"),
 )
 
 
@@ -53,7 +69,7 @@ def _counts(fits: DataFrame) -> DataFrame:
 
 
 def _store_metadata(context: JobContext, parameters: DataFrame) -> DataFrame:
-    return context.warehouse.append(FORECAST_METADATA, classification.audit_documents(parameters))
+    return context.warehouse.upsert(FORECAST_METADATA, classification.audit_documents(parameters))
 
 
 def _run_model(
@@ -177,6 +193,27 @@ def forecast_by_class(
     return _run_model(context, fit, settings, selector, forecast_types, dry_run)
 
 
+def simulate_paths(
+    context: JobContext,
+    selector: str | None = None,
+    horizon: int = forecasting.HORIZON,
+    paths: int = forecasting.PATHS,
+    seed: int = 0,
+    history_days: int = HISTORY_DAYS,
+) -> JobResult:
+    """Simulate futures of the selected series, or of all, from their own past shocks.
+
+    The rows bound each coming weekday and the total up to it, which the bands of single days cannot give.
+    """
+    days = observed_days(context.recent_points(history_days, selector))
+    fits = materialize(forecasting.path_fits(days, horizon, paths, seed))
+    dated = forecasting.path_days(fits).withColumn("business_date", F.lit(context.business_date))
+    stored = context.warehouse.upsert(FORECAST_PATHS, dated).drop("business_date")
+    error = F.col("fit.error")
+    counts = fits.agg(F.count_if(error.isNull()).alias("simulated"), F.count(error).alias("failed"))
+    return JobResult(stored, counts.withColumn("status", run_status(F.col("simulated"), F.col("failed"))))
+
+
 def save_metadata(context: JobContext, run_id: int | None = None, history_days: int = HISTORY_DAYS) -> JobResult:
     """Store the features, class and settings of every forecastable series. The rows are the documents.
 
@@ -215,30 +252,52 @@ def _config_outcomes(runs: DataFrame, selection: DataFrame, fits: DataFrame) ->
     )
 
 
+def selection_of(context: JobContext, configs: DataFrame) -> DataFrame:
+    """The series that each configuration picks, with its window and step."""
+    catalog = context.table("metric_catalog")
+    return materialize(forecast_configs.selected_series(configs, catalog, *step_grid.GRID_SETTINGS))
+
+
+def issue_daily(context: JobContext, runs: DataFrame, selection: DataFrame) -> DataFrame:
+    """Fit the runs' series by weekday, keep the forecasts for a later check, and return the fits."""
+    chosen, run = without_undecided(selection, "config_id"), ["business_date", "run_id"]
+    days = forecast_configs.days_in_windows(runs, chosen, context.table("metric_points"))
+    fits = materialize(forecasting.configured_fits(runs, days, *run))
+    made = fits.where(forecasting.is_fitted()).select("*", "fit.*")
+    context.warehouse.append(ISSUED, made.unionByName(runs.select("config_id", *run), allowMissingColumns=True))
+    return fits
+
+
+def _fit_on_grid(context: JobContext, runs: DataFrame, selection: DataFrame) -> DataFrame:
+    steps = step_grid.observed_steps(runs, without_undecided(selection, "config_id"), context.table("metric_points"))
+    return materialize(step_grid.step_fits(runs, steps, "run_id"))
+
+
 def forecast_configured(
     context: JobContext,
     job_id: str | None = None,
     own_cutoff: bool = False,
     as_points: bool = False,
     forecast_types: dict[str, str] | None = None,
+    on_step_grid: bool = False,
 ) -> JobResult:
     """Forecast what the enabled configurations select, of one scheduled job or all, with one run for each.
 
-    The rows are the forecasts or, with ``as_points``, the points stored for them. ``forecast_types`` names the
-    series to publish, each with its forecast column; by default trend, lower and upper.
+    Series are taken and forecast by weekday or, ``on_step_grid``, every ``history_step_hours`` of the weekdays. The
+    rows are the forecasts or, with ``as_points``, the points stored for them. ``forecast_types`` names the series to
+    publish, each with its forecast column; by default trend, lower and upper.
     """
     types = _published_types(forecast_types)
     log, facts, catalog = context.run_log(), context.facts(), context.table("metric_catalog")
     configs = forecast_configs.enabled_configs(context.table("forecast_configs"), context.now, job_id, own_cutoff)
-    settings = F.struct("model.*", *forecast_configs.DEFAULT_SETTINGS, "history_end")
+    grid = F.lit("steps" if on_step_grid else "weekdays").alias("grid")
+    settings = F.struct("model.*", *forecast_configs.DEFAULT_SETTINGS, "history_end", grid, "ignored_settings")
     runs = number_rows(configs, [], ["config_id"], "rank").withColumns(
         {"run_id": F.col("rank") + log.last_run_id(), "model_config": F.to_json(settings)}
     )
     with log.running(runs, "forecast") as opened, context.warehouse.transaction():
-        selection = materialize(forecast_configs.selected_series(configs, catalog, "history_start", "history_end"))
-        chosen = without_undecided(selection, "config_id")
-        days = forecast_configs.days_in_windows(configs, chosen, context.table("metric_points"))
-        fits = materialize(forecasting.configured_fits(runs, days, "run_id"))
+        selection = selection_of(context, configs)
+        fits = (_fit_on_grid if on_step_grid else issue_daily)(context, runs, selection)
         series = facts.with_ids(forecasting.forecast_series(fits, catalog, ["config_id"], types), forecasting.SOURCE_ID)
         points = forecasting.forecast_points(series, ["config_id"])
         written = facts.upsert(points)
@@ -254,7 +313,7 @@ def forecast_configured(
         .withColumn("status", run_status(F.col("series_processed"), F.col("failed_series") + F.col("failed_selectors")))
     )
     if not as_points:
-        return JobResult(forecasting.forecast_days(fits), report)
+        return JobResult((forecasting.forecast_steps if on_step_grid else forecasting.forecast_days)(fits), report)
     source = ["config_id", "source_metric_id"]
     stored = facts.with_names(written.join(points.select(*POINT_KEY, *source), POINT_KEY))
     return JobResult(stored.select(*SERIES_NAME, "metric_timestamp", *source, "metric_value"), report)

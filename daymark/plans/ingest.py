@@ -22,7 +22,8 @@ from daymark.operators.skew import number_rows
 from daymark.plans.context import JobContext, JobResult
 from daymark.sources.exposition import line_submissions
 from daymark.sources.write_requests import request_submissions
-from daymark.storage.warehouse import Table, Warehouse, text_table
+from daymark.storage.chunks import JOB_BUCKETS
+from daymark.storage.warehouse import Table, Warehouse, by_week, text_table
 
 _log = logging.getLogger(__name__)
 
@@ -46,6 +47,7 @@ QUARANTINE = Table("rejected_samples", _SUBMISSION)
 DICTIONARY = Table(
     "ingested_series",
     "job string, metric_name string, labels string, first_seen_labels string, created_at timestamp, metric_id bigint",
+    partition=lambda: F.pmod(F.hash("job"), F.lit(JOB_BUCKETS)),
 )
 SAMPLE = """struct<
     timestamp_ms: bigint, request_id: bigint, series_pos: int, sample_pos: int, value: double, metric_ms: bigint>"""
@@ -54,6 +56,7 @@ VALUES = Table(
     f"""metric_id bigint, biz_date date, last {SAMPLE}, accepted_samples bigint, created_at timestamp,
     updated_at timestamp""",
     key=("metric_id", "biz_date"),
+    partition=by_week("biz_date"),
     merge=_merge_values,
 )
 FORWARDED = text_table("forwarded_lines")
@@ -85,7 +88,7 @@ def load(warehouse: Warehouse, submissions: DataFrame, now: datetime, staleness_
         quarantine(warehouse, checked)
         ids = register_series(warehouse, checked).select(*SERIES_NAME, "metric_id")
         values = ops.submission_span(checked).join(ids, SERIES_NAME)
-        warehouse.append(VALUES, values.withColumns({"created_at": F.lit(now), "updated_at": F.lit(now)}))
+        warehouse.upsert(VALUES, values.withColumns({"created_at": F.lit(now), "updated_at": F.lit(now)}))
     return checked
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from daymark.operators.catalog import POINT_KEY, named_catalog
 from daymark.operators.skew import greatest_per
-from daymark.plans.context import JobContext, JobResult
+from daymark.plans.context import JobContext, JobResult, count_of
 from daymark.session import materialize
+from daymark.sources.documents import refused_documents
 from daymark.sources.range_responses import response_series, series_points
 from daymark.storage.facts import FactStore, within_span_of
 
@@ -32,13 +33,13 @@ def register_response_series(context: JobContext) -> JobResult:
 def load_responses(context: JobContext, fold: bool = True) -> JobResult:
     """Upsert the answers' points. The rows are the whole fact table, each with the ``change`` it saw.
 
-    With ``fold``, the months that changed are rewritten at once; frequent loads leave that to ``compact``.
+    With ``fold``, new points are sorted into their months at once; frequent loads leave that to ``compact``.
     """
     facts = context.facts()
     before = facts.points()
     written = facts.upsert(winning_points(context.table("range_responses"), facts))
     if fold:
-        facts.fold_changes()
+        facts.compact()
 
     nearby, content = within_span_of(written), F.struct("metric_value", "run_id")
     change = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
@@ -51,4 +52,5 @@ def load_responses(context: JobContext, fold: bool = True) -> JobResult:
     )
     table = merged.unionByName(before.where(~nearby).drop("response_id").withColumn("change", F.lit("kept")))
     counts = [F.count_if(F.col("change") == change).alias(change) for change in ("inserted", "updated")]
-    return JobResult(table, merged.agg(*counts))
+    refused = refused_documents(context.table("range_responses"), "body")
+    return JobResult(table, merged.agg(*counts).withColumn("refused_bodies", count_of(refused)))

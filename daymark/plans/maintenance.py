@@ -11,23 +11,34 @@ from pyspark.sql import functions as F
 from daymark.clock import DAY
 from daymark.frames import single_row
 from daymark.functions.calendar import utc_day
+from daymark.functions.numbers import finite_or_null
 from daymark.operators import deletion
+from daymark.operators.catalog import SERIES_ID
 from daymark.operators.skew import join_lookup
-from daymark.operators.store import STORE_SERIES
-from daymark.plans.context import CLEANED_STORE, JobContext, JobResult
+from daymark.operators.store import PROMOTED_LABELS, STORE_SERIES, samples_with, with_promoted_labels
+from daymark.plans.context import JobContext, JobResult
 from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS
+from daymark.storage.chunks import JOB_BUCKETS, point_month
 from daymark.storage.day_folders import DayFolders
+from daymark.storage.samples import STORED_SAMPLES, SampleStore
+
+
+def copy_store(context: JobContext, job_buckets: int = JOB_BUCKETS) -> JobResult:
+    """Copy the store, less what was deleted, into folders by job bucket and day. The rows are that copy."""
+    store = SampleStore(context.warehouse)
+    store.create(context.cleaned_store(), job_buckets)
+    return JobResult(store.read(), single_row(context.spark, folders=len(store.folders())))
 
 
 def _delete_series(context: JobContext, scope: deletion.Scope, doomed: DataFrame) -> None:
-    """Write a copy of the store without these series, which then takes the place of any earlier copy."""
-    warehouse = context.warehouse
-    if warehouse.folders(CLEANED_STORE) and doomed.isEmpty():
-        return
-    with warehouse.transaction():
-        warehouse.append(CLEANED_STORE, deletion.without_series(context.cleaned_store(), scope, doomed))
-        warehouse.set_folders(CLEANED_STORE, warehouse.folders(CLEANED_STORE)[-1:])
+    """The first deletion copies the store. Later ones write anew only the job's bucket, on the days of these series."""
+    store = SampleStore(context.warehouse)
+    if not store.exists():
+        store.create(deletion.without_series(context.cleaned_store(), scope, doomed))
+    elif days := deletion.days_of_series(store.read(scope.job), scope, doomed):
+        remaining = deletion.without_series(store.read(scope.job, days), scope, doomed)
+        store.replace(store.folders(scope.job, days), remaining)
 
 
 def delete_by_biz_date(
@@ -41,19 +52,19 @@ def delete_by_biz_date(
 ) -> JobResult:
     """Delete a job's series whose business date is gt, lt, ge, le or eq a threshold; a dry run unless applied.
 
-    Applying writes a copy of the store without them, which later deletions start from. The rows account for
-    every series that was considered.
+    Applying removes them from the output folder's copy of the store, which the first deletion makes. The rows account
+    for every series that was considered.
     """
     if not isinstance(threshold, date):
         raise ValueError(f"threshold must be a date, not {threshold!r}")
     scope, outcome = deletion.Scope(job, metric), F.col("outcome")
     listed = deletion.outcomes_by_biz_date(
-        context.cleaned_store(), scope, comparison, threshold, context.now, lookback_days * DAY
+        context.cleaned_store(job), scope, comparison, threshold, context.now, lookback_days * DAY
     )
     if apply:
         listed = materialize(listed)
         _delete_series(context, scope, listed.where(outcome == "deleted"))
-        remaining = deletion.series_sizes(context.cleaned_store(), scope, "samples_after")
+        remaining = deletion.series_sizes(context.cleaned_store(job), scope, "samples_after")
         rows = listed.join(remaining, STORE_SERIES, "left").fillna(0, ["samples_after"])
     else:
         rows = listed.withColumn("samples_after", F.col("samples_before"))
@@ -71,10 +82,10 @@ def delete_by_second(
 ) -> JobResult:
     """Delete a job's series that have a sample in one epoch second; a dry run unless applied.
 
-    Applying writes a copy of the store without them, which later deletions start from. The rows are the matches.
+    Applying removes them from the output folder's copy of the store. The rows are the matches.
     """
     scope = deletion.Scope(job, metric)
-    matched = deletion.series_with_sample_in(context.cleaned_store(), scope, second)
+    matched = deletion.series_with_sample_in(context.cleaned_store(job), scope, second)
     if apply:
         matched = materialize(matched)
         _delete_series(context, scope, matched)
@@ -127,29 +138,56 @@ def _store_new_samples(context: JobContext, live: DayFolders, archive: DayFolder
     if kept := [place.read(SCHEMAS["store_samples"]) for place in (live, archive) if place and place.days()]:
         samples = _samples_not_in(samples, reduce(DataFrame.unionByName, kept))
     draft = DayFolders(context.spark, live.files.draft_beside(live.root))
-    draft.append(samples.where(~day.isin(live.days(dropped=True))), day)
+    draft.append(with_promoted_labels(samples.where(~day.isin(live.days(dropped=True)))), day, PROMOTED_LABELS)
     for new_day in draft.days():
         draft.move_day(new_day, live)
 
 
+def _live_folder(context: JobContext) -> str:
+    return f"{context.warehouse.root}/samples_by_day"
+
+
 def retain_samples(context: JobContext, retention_days: int = 14, archive_folder: str | None = None) -> JobResult:
     """Add the store's new samples to their day folders, and retire the expired days. The rows list every day kept.
 
-    Without an archive folder expired days are dropped, and stay so.
+    Without an archive folder expired days are dropped, and stay so. Their files are not deleted, so the kept days are
+    then published as a new version for other readers, in the ``kept_folder`` that the report names.
     """
-    spark, live = context.spark, f"{context.warehouse.root}/samples_by_day"
-    _store_new_samples(context, DayFolders(spark, live), DayFolders(spark, archive_folder) if archive_folder else None)
-    removed = expire_days(spark, live, context.now.astimezone(UTC).date(), retention_days, archive_folder)
-    days = _day_inventory(spark, live, "live")
+    spark, live = context.spark, DayFolders(context.spark, _live_folder(context))
+    _store_new_samples(context, live, DayFolders(spark, archive_folder) if archive_folder else None)
+    removed = expire_days(spark, live.root, context.now.astimezone(UTC).date(), retention_days, archive_folder)
+    days, report = _day_inventory(spark, live.root, "live"), single_row(spark, days_removed=removed)
     if archive_folder:
-        days = days.unionByName(_day_inventory(spark, archive_folder, "archive"))
-    return JobResult(days, single_row(spark, days_removed=removed))
+        return JobResult(days.unionByName(_day_inventory(spark, archive_folder, "archive")), report)
+    versions = f"{context.warehouse.root}/kept_samples"
+    kept = live.publish_version(versions, STORED_SAMPLES.schema, utc_day(F.col("ts")), PROMOTED_LABELS)
+    return JobResult(days, report.withColumn("kept_folder", F.lit(kept)))
 
 
-def reorganize_facts(context: JobContext, retention_years: int = 7) -> JobResult:
-    """Rewrite the fact table by month and job bucket, less expired months. The rows describe each month and job."""
+def find_samples(
+    context: JobContext,
+    job: str | None = None,
+    business_date: date | None = None,
+    auid: str | None = None,
+    archive_folder: str | None = None,
+) -> JobResult:
+    """Look up retained samples by job, business date and audit id, in the archive too if one is given.
+
+    All three reach the Parquet reader, which skips the row groups that cannot hold them. The rows are the samples.
+    """
+    places = [DayFolders(context.spark, folder) for folder in (_live_folder(context), archive_folder) if folder]
+    retained = reduce(DataFrame.union, [place.read(STORED_SAMPLES.schema) for place in places])
+    found = samples_with(retained, job=job, biz_date=business_date, auid=auid)
+    return JobResult(found, found.agg(F.count("*").alias("samples")))
+
+
+def reorganize_facts(context: JobContext, retention_years: int = 7, series_buckets: int | None = None) -> JobResult:
+    """Rewrite the fact table by month and job bucket, less expired months. The rows describe each month and job.
+
+    With more than one of ``series_buckets``, joins to the catalog no longer shuffle points, and run in that many tasks.
+    """
     today = context.now.astimezone(UTC).date()
-    chunks = context.facts().reorganize(date(today.year - retention_years, today.month, 1))
+    chunks = context.facts().reorganize(date(today.year - retention_years, today.month, 1), series_buckets)
     rows = (
         chunks.groupBy("month", "job_idx", "bucket")
         .agg(
@@ -163,8 +201,24 @@ def reorganize_facts(context: JobContext, retention_years: int = 7) -> JobResult
     return JobResult(rows, chunks.agg(F.count("*").alias("points"), F.count_distinct("month").alias("months")))
 
 
+def summarize_months(context: JobContext, jobs: list[str] | None = None) -> JobResult:
+    """Sum up the stored points of some jobs, or all, per metric and month: their number and their finite values."""
+    facts, value, metric = context.facts(), finite_or_null(F.col("metric_value")), ["job", "metric_name"]
+    series = facts.catalog().select(*SERIES_ID, F.col("job_id").alias("job"), "metric_name")
+    points = facts.points_of(series if jobs is None else series.where(F.col("job").isin(jobs)))
+    rows = points.groupBy(*metric, point_month().alias("month")).agg(
+        F.count_distinct(*SERIES_ID).alias("series"),
+        F.count("*").alias("points"),
+        F.count(value).alias("finite_points"),
+        F.min(value).alias("min_value"),
+        F.avg(value).alias("mean_value"),
+        F.max(value).alias("max_value"),
+    )
+    return JobResult(rows, points.agg(F.count("*").alias("points")))
+
+
 def compact_facts(context: JobContext) -> JobResult:
-    """Fold recent upserts into the monthly chunks of the fact table. The rows are the table."""
+    """Sort recent upserts into the monthly chunks of the fact table. The rows are the table."""
     facts = context.facts()
     facts.compact()
     points = facts.points().drop("response_id")

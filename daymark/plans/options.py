@@ -9,7 +9,10 @@ from dataclasses import dataclass
 from types import NoneType, UnionType
 
 # Counts and scales that make no sense at zero. All other numbers may be zero, but not negative.
-_POSITIVE = {"day_limit", "step_hours", "step_minutes", "folds", "horizon", "history_days", "flexibility"}
+_POSITIVE = {
+    "day_limit", "step_hours", "step_minutes", "folds", "horizon", "history_days", "flexibility", "paths",
+    "job_buckets", "series_buckets",
+}
 
 
 def _fits(value: object, hint: object) -> bool:

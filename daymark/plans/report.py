@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from daymark.frames import single_row
 from daymark.operators import completeness as ops
 from daymark.operators.executions import status_samples, telemetry, telemetry_lines
-from daymark.plans.context import JobContext, JobResult
+from daymark.operators.shortfall import delivery_shortfall
+from daymark.plans.context import JobContext, JobResult, count_of
+from daymark.sources.documents import refused_documents
 from daymark.storage.day_folders import DayFolders
 from daymark.storage.warehouse import Table, Warehouse, text_table
 
@@ -22,6 +25,15 @@ JOB_STATUS = Table(
     "execution_id bigint, metric_name string, status string, labels string, value int, ts timestamp, line string",
 )
 JOB_STATUS_LINES = text_table("job_status_lines")
+# The input columns that hold a JSON document per row: table, its id column, and the column.
+JSON_COLUMNS = [
+    ("range_responses", "response_id", "body"),
+    ("source_responses", "response_id", "body"),
+    ("job_executions", "execution_id", "result_json"),
+    ("job_executions", "execution_id", "config_json"),
+    ("selector_runs", "run_id", "model_config"),
+    ("forecast_configs", "config_id", "model_params"),
+]
 
 
 def _day_folder(spark: SparkSession, output_folder: str, business_date: date) -> str:
@@ -72,6 +84,15 @@ def summarize_completeness(
     return JobResult(summary, summary)
 
 
+def report_shortfall(
+    context: JobContext, business_date: date | None = None, lookback_days: int = ops.REPORT_DAYS
+) -> JobResult:
+    """Count the expected series that never arrived, per job and date, per job and in all. The report is the total."""
+    business_date = business_date or context.business_date
+    rows = delivery_shortfall(context.table("store_samples"), business_date, context.now, lookback_days)
+    return JobResult(rows, rows.where(F.col("level") == "total").drop("level", "job", "biz_date"))
+
+
 def latest_report(warehouse: Warehouse, business_date: date) -> DataFrame | None:
     """The last complete report written for a business date, if any."""
     folder = _day_folder(warehouse.spark, warehouse.root, business_date)
@@ -93,10 +114,10 @@ def publish_telemetry(context: JobContext) -> JobResult:
     """Publish the times and counters of the job executions not yet published. The rows are the metrics."""
     execution = ["execution_id", "job_id", "ended_at"]
     published = context.warehouse.read(TELEMETRY).where(F.col("metric") == "end_time")
-    metrics = store_telemetry(
-        context.warehouse, context.table("job_executions").join(published, execution, "left_anti")
-    )
-    return JobResult(metrics.drop("ended_at"), metrics.agg(F.count("*").alias("metrics_published")))
+    executions = context.table("job_executions").join(published, execution, "left_anti")
+    metrics, refused = store_telemetry(context.warehouse, executions), refused_documents(executions, "result_json")
+    report = metrics.agg(F.count("*").alias("metrics_published")).withColumn("refused_results", count_of(refused))
+    return JobResult(metrics.drop("ended_at"), report)
 
 
 def publish_status(context: JobContext) -> JobResult:
@@ -108,3 +129,15 @@ def publish_status(context: JobContext) -> JobResult:
         warehouse.append(JOB_STATUS_LINES, samples)
     counts = F.count("*").alias("samples_published"), F.count_if(F.col("value") == 0).alias("unsuccessful_executions")
     return JobResult(samples, samples.agg(*counts))
+
+
+def audit_documents(context: JobContext) -> JobResult:
+    """List every JSON document in the input from which the jobs can read nothing. The rows say where it is and why."""
+
+    def refused(table: str, id_column: str, column: str) -> DataFrame:
+        source = F.lit(f"{table}.{column}").alias("source")
+        return refused_documents(context.table(table).select(source, F.col(id_column).alias("id"), column), column)
+
+    rows = reduce(DataFrame.union, [refused(*place) for place in JSON_COLUMNS])
+    reasons = [F.count_if(F.col("reason") == name).alias(name) for name in ("malformed", "too_deep", "key_too_long")]
+    return JobResult(rows, rows.agg(*reasons))

@@ -37,7 +37,6 @@ _log = logging.getLogger(__name__)
 EXECUTIONS = Table(
     "scheduled_executions",
     f"{SCHEMAS['job_executions']}, position int, business_date date, rows_written bigint, completed boolean",
-    key=("job_id", "business_date"),
 )
 _LAST_EXECUTION, _LAST_PUBLISHED = "last_execution", "last_published_execution"
 
@@ -138,13 +137,14 @@ def _publish_new_telemetry(warehouse: Warehouse) -> None:
     published, last = warehouse.mark(_LAST_PUBLISHED) or 0, warehouse.mark(_LAST_EXECUTION) or 0
     if last > published:
         with warehouse.transaction():
-            store_telemetry(warehouse, warehouse.scan(EXECUTIONS).where(F.col("execution_id") > published))
+            store_telemetry(warehouse, warehouse.read(EXECUTIONS).where(F.col("execution_id") > published))
             warehouse.set_mark(_LAST_PUBLISHED, last)
 
 
 def day_record(context: JobContext) -> DataFrame:
     """The latest execution of each job for the context's business date."""
-    return context.warehouse.read(EXECUTIONS).where(F.col("business_date") == F.lit(context.business_date))
+    executions = context.warehouse.read(EXECUTIONS).where(F.col("business_date") == F.lit(context.business_date))
+    return executions.groupBy("job_id").agg(F.max_by(F.struct("*"), "execution_id").alias("last")).select("last.*")
 
 
 def run_day(spark: SparkSession, settings: Settings, now: datetime, only: str | None = None) -> DataFrame:

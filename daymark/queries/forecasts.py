@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daymark.clock import DAY
 from daymark.operators import backtest, forecast_configs
 from daymark.operators.catalog import SERIES_ID
 from daymark.operators.classification import class_shares
 from daymark.operators.forecasting import BANDS, forecast_days, saturating_fits
 from daymark.operators.selectors import parse_selectors
 from daymark.plans import assess, forecast
+from daymark.plans.check_forecasts import check_forecasts
 from daymark.plans.forecast_models import run_models
-from daymark.queries.snapshot import AS_OF, first_run, last_year
+from daymark.queries.snapshot import AS_OF, BUSINESS_DATE, first_run, last_year
 from daymark.session import materialize
 from daymark.sources.tables import read_table
 
@@ -36,6 +38,17 @@ def forecast_configured_series(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_configured(first_run(spark, folder)).rows.select("config_id", *SERIES_ID, "day", *BANDS)
 
 
+def forecast_on_step_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and store what the enabled configurations select, each on its own step, and return the forecasts."""
+    rows = forecast.forecast_configured(first_run(spark, folder), on_step_grid=True).rows
+    return rows.select("config_id", *SERIES_ID, "step", "history_step_hours", "observed_steps", "last_value", *BANDS)
+
+
+def check_forecasts_against_actuals(spark: SparkSession, folder: str) -> DataFrame:
+    """The configured forecasts of four weeks ago, day by day, beside the values that came and with a verdict."""
+    return check_forecasts(first_run(spark, folder), BUSINESS_DATE - 28 * DAY).rows
+
+
 def publish_forecast_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast and store what the enabled configurations select, and return the points stored."""
     return forecast.forecast_configured(first_run(spark, folder), as_points=True).rows
@@ -73,6 +86,11 @@ def forecast_arima(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_with_arima(first_run(spark, folder)).rows.select(*SERIES_ID, "day", "ar", "ma", *BANDS)
 
 
+def simulate_forecast_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bounds on each of every series' next 20 weekdays and on their running total, from 100 simulated futures."""
+    return forecast.simulate_paths(first_run(spark, folder)).rows
+
+
 def forecast_parameter_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every series' forecast under three trend flexibilities, to choose one from."""
     fits = saturating_fits(last_year(spark, folder), flexibilities=(0.1, 0.5, 1.0))

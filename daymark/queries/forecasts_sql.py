@@ -1,7 +1,7 @@
-"""What the forecast queries that fit no model return, in DuckDB SQL."""
+"""What the forecast queries return apart from what a model says, in DuckDB SQL."""
 
 from daymark.queries.profiling_sql import SERIES, observed
-from daymark.queries.shared_sql import CATALOG, matchers_hold, utc_day, with_matchers
+from daymark.queries.shared_sql import CATALOG, from_ms, matchers_hold, midnight_ms, utc_day, with_matchers
 
 MATCH_CONFIG_SELECTORS = f"""
 SELECT config_id, {SERIES}, enabled
@@ -30,6 +30,31 @@ SELECT *, (SELECT count(*) FROM matches WHERE matches.config_id = windows.config
 FROM windows
 """
 
+GRID_STEPS = f"""
+WITH settings AS (
+    SELECT *, history_step_hours * 3600000::BIGINT AS step_ms, {midnight_ms("history_start")} AS origin_ms
+    FROM ({RESOLVE_FORECAST_CONFIGS}) WHERE history_step_hours >= 1),
+grid AS (
+    SELECT *, {utc_day("step")} AS day FROM (
+        SELECT *, {from_ms("at_ms")} AS step, {from_ms("at_ms - step_ms")} AS step_before FROM (
+            SELECT *, unnest(range(origin_ms, {midnight_ms("history_end + 2 * forecast_horizon_days + 4")}, step_ms))
+                AS at_ms
+            FROM settings))
+    WHERE isodow(day) <= 5),
+observed AS (
+    SELECT config_id, {SERIES}, step, day, min_history_points, arg_max(metric_value, metric_timestamp) AS value
+    FROM ({MATCH_CONFIG_SELECTORS}) JOIN metric_points USING ({SERIES}) JOIN grid USING (config_id)
+    WHERE day <= history_end AND metric_timestamp > step_before AND metric_timestamp <= step AND NOT isnan(metric_value)
+    GROUP BY ALL),
+admitted AS (
+    SELECT config_id, {SERIES}, count(*) AS observed_steps, arg_max(value, step) AS last_value, max(day) AS last_day
+    FROM observed GROUP BY ALL HAVING bool_and(isfinite(value)) AND count(*) >= max(min_history_points))
+SELECT config_id, {SERIES}, step, history_step_hours, observed_steps, last_value
+FROM admitted JOIN grid USING (config_id)
+WHERE day > last_day
+    AND len([n FOR n IN range(1, day - last_day + 1) IF isodow(last_day + n::INT) <= 5]) <= forecast_horizon_days
+"""
+
 WALK_FORWARD_FOLDS = f"""
 SELECT {SERIES}, fold::INT AS fold, (60 + fold * (n - 74) // 4)::INT AS train_days, train_start,
     train_start + train_days - 1 AS train_end, train_start + train_days AS test_start,

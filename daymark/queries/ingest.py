@@ -9,6 +9,7 @@ from daymark.functions.labels import label_json
 from daymark.operators import submissions
 from daymark.operators.store import label
 from daymark.plans import ingest
+from daymark.plans.migrate import migrate_store
 from daymark.queries.snapshot import first_run
 from daymark.session import materialize
 from daymark.sources.exports import export_series
@@ -42,6 +43,13 @@ def ingest_write_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_requests(first_run(spark, folder)).rows.drop(*_BOOKKEEPING)
 
 
+def migrate_store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the write batches, merge the store's business-dated history in, and show where the two disagree."""
+    context = first_run(spark, folder)
+    ingest.ingest_requests(context)
+    return migrate_store(context).rows.drop(*_BOOKKEEPING)
+
+
 def ingest_rejected_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the samples that ingest refuses, and return them with the first check each failed."""
     return ingest.quarantine(first_run(spark, folder).warehouse, _checked(spark, folder)).drop("malformed_line")

@@ -67,6 +67,24 @@ FROM ({_REQUEST_SAMPLES})
 
 INGEST_WRITE_REQUESTS = _latest_values(CHECKED_REQUESTS, "request_id DESC, series_pos DESC, sample_pos DESC")
 
+_STORE_SUBMISSIONS = """
+SELECT coalesce(metric_name, '') AS metric_name, value, epoch_ms(ts) AS timestamp_ms,
+    CASE WHEN store_samples.metric_name IS NULL THEN labels
+        ELSE map_concat(labels, MAP {'__name__': store_samples.metric_name}) END AS label_map
+FROM store_samples WHERE labels['biz_date'] IS NOT NULL AND metric_name IS DISTINCT FROM 'converter_day_wm'
+"""
+
+MIGRATE_STORE_HISTORY = f"""
+SELECT *, lead(value) OVER ranked AS superseded_value,
+    CASE WHEN superseded_value IS NULL THEN origin || '_only' WHEN superseded_value = value THEN 'same'
+        ELSE 'differs' END AS comparison
+FROM (
+    SELECT *, 'ingest' AS origin FROM ({INGEST_WRITE_REQUESTS})
+    UNION ALL SELECT *, 'store' FROM ({_latest_values(_checked(_STORE_SUBMISSIONS), "value DESC")}))
+WINDOW ranked AS (PARTITION BY job, metric_name, labels, biz_date ORDER BY submission_ts DESC, origin)
+QUALIFY row_number() OVER ranked = 1
+"""
+
 INGEST_REJECTED_SAMPLES = f"""
 SELECT request_id, series_pos, sample_pos, reason, endpoint_path, received_at, metric_name, job, biz_date_raw,
     {label_json("label_map")} AS labels, value, timestamp_ms

@@ -42,6 +42,11 @@ def expected_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return compared.select("job", "biz_date", "expected_count", "actual_count")
 
 
+def delivery_shortfall_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many expected series never arrived in the last 14 days, per job and business date, per job and in all."""
+    return report.report_shortfall(first_run(spark, folder)).rows
+
+
 def latest_extracted_day(spark: SparkSession, folder: str) -> DataFrame:
     """How far extraction has got for each job: its greatest business date in the log."""
     return completeness.latest_extracted_days(read_table(spark, folder, "extraction_log"))
@@ -87,3 +92,8 @@ def business_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def mask_config_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each job execution's settings, flat and with secrets masked, fit to be shared."""
     return executions.masked_settings(read_table(spark, folder, "job_executions"))
+
+
+def refused_json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answer, result and setting that cannot be read as JSON, and whether it is malformed or beyond a limit."""
+    return report.audit_documents(first_run(spark, folder)).rows

@@ -1,6 +1,6 @@
 """What the reports on producers and job runs return, in DuckDB SQL."""
 
-from daymark.queries.shared_sql import NOW, json_number, rounded_up_ms, slashed_date, utc_day, valid_json
+from daymark.queries.shared_sql import NOW, json_number, label_json, rounded_up_ms, slashed_date, utc_day, valid_json
 
 DATED_SAMPLES = f"""
 SELECT labels['job'] AS job, labels['biz_date'] AS biz_date_raw, ts, {rounded_up_ms("ts", 60_000)} AS minute_ms
@@ -78,6 +78,24 @@ SELECT job, {_DAY_FIRST} AS biz_date, coalesce(any_value(announced), 0) AS expec
 FROM ({_REPORTED_SAMPLES}) LEFT JOIN ({_ANNOUNCED}) USING (job) WHERE biz_date IS NOT NULL GROUP BY 1, 2
 """
 
+DELIVERY_SHORTFALL_ROLLUP = f"""
+WITH sent AS (
+    SELECT labels['job'] AS job, {slashed_date("labels['biz_date']")} AS biz_date,
+        (coalesce(metric_name, ''), {label_json("labels", "biz_date")}) AS identity
+    FROM store_samples
+    WHERE labels['biz_date'] IS NOT NULL AND metric_name IS DISTINCT FROM 'converter_day_wm'
+        AND ts > TIMESTAMPTZ '2026-03-04 23:59:00+00' AND ts <= TIMESTAMPTZ '2026-03-18 23:59:00+00'),
+due AS (
+    SELECT job, biz_date, greatest(0, announced - (
+        SELECT count(DISTINCT identity) FROM sent WHERE (sent.job, sent.biz_date) = (jobs.job, days.biz_date))) AS gap
+    FROM ({_ANNOUNCED}) AS jobs, (SELECT DATE '2026-03-05' + n::INT AS biz_date FROM range(13) AS t(n)) AS days
+    WHERE job IS NOT NULL AND isfinite(announced) AND announced > 0 AND isodow(biz_date) <= 5)
+SELECT ['date', 'job', NULL, 'total'][grouping(job, biz_date) + 1] AS level, job, biz_date, count(identity) AS samples,
+    count(DISTINCT identity) AS series, count(gap) AS due_days, count(*) FILTER (gap > 0) AS short_days,
+    coalesce(sum(gap), 0) AS shortfall
+FROM (SELECT * FROM sent UNION ALL BY NAME SELECT * FROM due) GROUP BY ROLLUP (job, biz_date)
+"""
+
 LATEST_EXTRACTED_DAY = "SELECT job_id AS job, max(biz_date) AS latest_exported FROM extraction_log GROUP BY job_id"
 
 RECENT_RUNS = """
@@ -198,3 +216,16 @@ SELECT execution_id, path, masked,
         ELSE text[:2] || repeat('*', length(text) - 4) || text[-2:] END AS value
 FROM leaves
 """
+
+# DuckDB has no limit on depth or keys, so this holds for tables without such documents.
+MALFORMED_DOCUMENTS = f"""
+SELECT source, id, 'malformed' AS reason, length(text)::INT AS characters
+FROM (
+    SELECT 'range_responses.body' AS source, response_id AS id, body AS text FROM range_responses
+    UNION ALL SELECT 'source_responses.body', response_id, body FROM source_responses
+    UNION ALL SELECT 'job_executions.result_json', execution_id, result_json FROM job_executions
+    UNION ALL SELECT 'job_executions.config_json', execution_id, config_json FROM job_executions
+    UNION ALL SELECT 'selector_runs.model_config', run_id, model_config FROM selector_runs
+    UNION ALL SELECT 'forecast_configs.model_params', config_id, model_params FROM forecast_configs)
+WHERE text IS NOT NULL AND ({valid_json("text")}) IS NULL
+"""

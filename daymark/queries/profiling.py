@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daymark.models import signals
 from daymark.operators import daily, features, outliers, significance
 from daymark.operators.catalog import SERIES_ID
 from daymark.operators.changepoints import changepoints, rolling_variances
 from daymark.operators.clustering import cluster_by_outliers, cluster_summary
 from daymark.operators.cooccurrence import correlated_pairs
+from daymark.plans.assess import compute_features
+from daymark.queries.snapshot import first_run
 from daymark.sources.tables import read_table
 
 
@@ -86,6 +89,17 @@ def series_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.feature_rows(_histories(spark, folder))
 
 
+def custom_series_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' built-in stability beside four features that are given as plain functions of its values."""
+    custom = [
+        {"name": "daily_change", "function": signals.median_change, "parameters": {"lag": 1}},
+        {"name": "weekly_change", "function": signals.median_change, "parameters": {"lag": 7}},
+        {"name": "max_drawdown", "function": signals.max_drawdown},
+        {"name": "geometric_mean", "function": signals.geometric_mean},
+    ]
+    return compute_features(first_run(spark, folder), ["stability"], custom).rows.drop("error")
+
+
 def trend_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' linear trend with its fit and significance."""
     return significance.linear_trends(_histories(spark, folder))

@@ -259,3 +259,19 @@ SELECT pairs.*, (n * shared_days - outliers_a * outliers_b)
 FROM pairs JOIN (SELECT job_idx, count(DISTINCT day) AS n FROM ({observed()}) GROUP BY ALL) USING (job_idx)
 WHERE phi >= 0.5
 """
+
+CUSTOM_SERIES_FEATURES = f"""
+WITH days AS ({filled()}),
+wide AS (
+    SELECT {SERIES}, any_value(stability) AS stability, median(by_day) AS daily_change,
+        median(by_week) AS weekly_change, max(peak - value) AS max_drawdown,
+        CASE WHEN min(value) > 0 THEN exp(avg(CASE WHEN value > 0 THEN ln(value) END)) END AS geometric_mean
+    FROM (
+        SELECT *, abs(value - lag(value) OVER series) AS by_day, abs(value - lag(value, 7) OVER series) AS by_week,
+            max(value) OVER series AS peak
+        FROM days WINDOW series AS ({_ORDERED}))
+    JOIN ({_shapes("days")}) USING ({SERIES}) GROUP BY {SERIES})
+SELECT {SERIES}, feature, CASE WHEN isfinite(number) THEN number END AS value, value IS NULL AS failed
+FROM wide UNPIVOT INCLUDE NULLS (
+    number FOR feature IN (stability, daily_change, weekly_change, max_drawdown, geometric_mean))
+"""

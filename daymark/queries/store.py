@@ -87,6 +87,21 @@ def archive_expired_days(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.retain_samples(context, archive_folder=f"{context.output_folder}/archive").rows
 
 
+def lookup_retained_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the samples by day, and look up the audited job's 3 March 2026 in the live days and the archive."""
+    context, day = first_run(spark, folder), date(2026, 3, 3)
+    maintenance.retain_samples(context, archive_folder=(archive := f"{context.output_folder}/archive"))
+    found = maintenance.find_samples(context, AUDITED_JOB, day, archive_folder=archive).rows
+    return store.business_day_audit(found, AUDITED_JOB, day)
+
+
 def reorganize_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite seven years of points by month and job bucket, and return what each month holds per job."""
     return maintenance.reorganize_facts(first_run(spark, folder)).rows
+
+
+def monthly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the fact table by series, and sum up each job's metrics per month through the bucketed join."""
+    context = first_run(spark, folder)
+    maintenance.reorganize_facts(context, series_buckets=4)
+    return maintenance.summarize_months(context).rows

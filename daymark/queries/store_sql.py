@@ -59,12 +59,19 @@ SELECT job, biz_date_raw, epoch_ms(max(ts)) AS latest_ms FROM ({_SAMPLES})
 WHERE job <> 'metrics-store' AND biz_date_raw IS NOT NULL AND {in_last_days(30)} GROUP BY ALL
 """
 
-LOOKUP_JOB_BIZ_DATE = f"""
-SELECT row_number() OVER (ORDER BY ts DESC, metric_name, labels, value) AS position, *
-FROM (
-    SELECT metric_name, {label_json("label_map", "job", "biz_date")} AS labels, ts, value FROM ({_SAMPLES})
-    WHERE job = 'ledger_close' AND {slashed_date("biz_date_raw")} = DATE '2026-03-10')
-"""
+
+def _audit_of(day: str) -> str:
+    return f"""
+    SELECT row_number() OVER (ORDER BY ts DESC, metric_name, labels, value) AS position, *
+    FROM (
+        SELECT metric_name, {label_json("label_map", "job", "biz_date")} AS labels, ts, value FROM ({_SAMPLES})
+        WHERE job = 'ledger_close' AND {slashed_date("biz_date_raw")} = DATE '{day}')
+    """
+
+
+LOOKUP_JOB_BIZ_DATE = _audit_of("2026-03-10")
+
+LOOKUP_RETAINED_SAMPLES = _audit_of("2026-03-03")
 
 # The exact counts that the sketches estimate.
 SERIES_CARDINALITY = f"""
@@ -110,3 +117,12 @@ SELECT date_trunc('month', {utc_day("metric_timestamp")})::DATE AS month, job_id
     count(DISTINCT metric_id) AS series, min(metric_timestamp) AS first_ts, max(metric_timestamp) AS last_ts
 FROM metric_points WHERE metric_timestamp >= TIMESTAMPTZ '2019-03-01 00:00:00+00' GROUP BY ALL
 """
+
+MONTHLY_METRIC_SUMMARY = f"""
+SELECT job_id AS job, metric_name, date_trunc('month', {utc_day("metric_timestamp")})::DATE AS month,
+    count(DISTINCT (job_idx, metric_id)) AS series, count(*) AS points, count(finite) AS finite_points,
+    min(finite) AS min_value, avg(finite) AS mean_value, max(finite) AS max_value
+FROM (SELECT *, CASE WHEN isfinite(metric_value) THEN metric_value END AS finite FROM metric_points)
+JOIN metric_catalog USING (job_idx, metric_id)
+WHERE month >= DATE '2019-03-01' GROUP BY ALL
+"""

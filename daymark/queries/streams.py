@@ -12,9 +12,10 @@ from daymark.operators.catalog import SERIES_NAME
 from daymark.plans.convert import CONVERTED
 from daymark.plans.ingest import current_values
 from daymark.sources.tables import read_table
-from daymark.storage.facts import FactStore, with_replaced
+from daymark.storage.facts import FactStore
 from daymark.storage.warehouse import Warehouse
 from daymark.streaming import activity, submissions
+from daymark.streaming.closed_attempts import announce_attempts, attempt_account
 from daymark.streaming.conversion import convert_continuously
 from daymark.streaming.points import load_continuously
 from daymark.streaming.replay import replay_context
@@ -54,8 +55,7 @@ def stream_late_data_audit(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_points(spark: SparkSession, folder: str) -> DataFrame:
     """Load the store's answers as a stream, and return the points it left in the fact table."""
     facts = FactStore(_replayed(spark, folder, "range_responses", partial(load_continuously, seed_folder=folder)))
-    catalog, earlier = read_table(spark, folder, "metric_catalog"), read_table(spark, folder, "metric_points")
-    loaded = facts.with_names(with_replaced(facts.loaded_points(), catalog, earlier))
+    loaded = facts.with_replaced(facts.loaded_points(), read_table(spark, folder, "metric_points"))
     return loaded.select(*SERIES_NAME, "metric_timestamp", "metric_value", "run_id", "replaced")
 
 
@@ -74,3 +74,8 @@ def stream_attempt_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Detect submission attempts in a stream of the store's samples, and return them."""
     attempts = _replayed(spark, folder, "store_samples", activity.detect_attempts).read(activity.ATTEMPTS)
     return attempts.withColumnsRenamed({"first_step": "first_minute", "last_step": "last_minute"})
+
+
+def stream_closed_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Announce attempts as they close in a stream of write batches, and return them with the samples refused."""
+    return attempt_account(_replayed(spark, folder, "write_requests", announce_attempts, order_by="received_at"))

@@ -55,3 +55,17 @@ STREAM_ATTEMPT_SESSIONS = f"""
 SELECT job, biz_date_raw, {from_ms("first_ms")} AS first_minute, {from_ms("last_ms")} AS last_minute, samples
 FROM ({minute_runs(DATED_SAMPLES)})
 """
+
+STREAM_CLOSED_ATTEMPTS = f"""
+WITH timed AS (
+    SELECT job, biz_date_raw, epoch_us(received_at) - timestamp_ms::HUGEINT * 1000 AS delay,
+        CASE WHEN delay < 0 THEN 'ahead' WHEN delay > 3600000000 THEN 'late' END AS refusal,
+        CASE WHEN refusal IS NULL THEN ceil(timestamp_ms / 60000.0)::BIGINT * 60000 END AS minute_ms
+    FROM ({CHECKED_REQUESTS}) WHERE job <> '' AND biz_date_raw <> '')
+SELECT job, biz_date_raw, 'closed' AS outcome, {from_ms("first_ms")} AS first_minute,
+    {from_ms("last_ms")} AS last_minute, samples
+FROM ({minute_runs("SELECT * FROM timed WHERE refusal IS NULL")})
+WHERE last_ms + 62 * 60000 <= (SELECT max(minute_ms) FROM timed)
+UNION ALL
+SELECT job, biz_date_raw, refusal, NULL, NULL, count(*) FROM timed WHERE refusal IS NOT NULL GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daymark.functions.json_values import STRICT_JSON, mark_text
+from daymark.functions.json_values import STRICT_JSON, mark_text, refusal
 from daymark.functions.labels import labels_from_pairs
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
@@ -35,3 +35,11 @@ def with_object(rows: DataFrame, text_column: str, name: str = "document") -> Da
     parsed = with_document(rows.withColumn("_text", F.col(text_column)), "_text", "map<string, string>")
     last_values = labels_from_pairs(F.map_entries("document"))
     return parsed.select(*rows.columns, F.explode(F.array(last_values)).alias(name))
+
+
+def refused_documents(rows: DataFrame, text_column: str) -> DataFrame:
+    """The rows whose text is there but cannot be read, with the ``reason`` and its number of ``characters``."""
+    text = F.col("_refused")
+    parsed = with_document(rows.withColumn("_refused", F.col(text_column)), text_column)
+    refused = parsed.where(F.isnull("document") & ~text.rlike(r"\A\s*null\s*\z"))
+    return refused.withColumns({"reason": refusal(text), "characters": F.length(text)}).drop("_refused", "document")

@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from daymark.frames import no_rows
 from daymark.storage.files import Files
 
 EXPIRED_MARKER = "_EXPIRED"
+# Row groups are what a reader can skip, so they are kept far smaller than Parquet's usual 128 MB.
+ROW_GROUP_ROWS = 100_000
+
+
+def searchable_writer(rows: DataFrame, parts: Mapping[str, Column], searched: Sequence[str]) -> DataFrameWriter:
+    """A writer into a folder per ``parts``, of files ordered by the ``searched`` columns and with Bloom filters.
+
+    The order lets a reader skip row groups by their ranges, and the filters skip those whose range merely surrounds a
+    value. Rebalancing splits a large folder into many files and joins small ones.
+    """
+    filters = {f"parquet.bloom.filter.enabled#{name}": True for name in searched}
+    settings = {
+        "parquet.block.row.count.limit": ROW_GROUP_ROWS,
+        "parquet.bloom.filter.max.bytes": 1 << 17,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+    ordered = rows.withColumns(parts).hint("rebalance", *parts).sortWithinPartitions(*parts, *searched)
+    return ordered.write.options(**filters, **settings).partitionBy(*parts)
 
 
 class DayFolders:
@@ -41,14 +61,14 @@ class DayFolders:
                         found.append(day)
         return found
 
-    def append(self, rows: DataFrame, day: Column) -> None:
-        """Add rows to the folders of their days. Rebalancing splits a large day and joins small ones."""
+    def append(self, rows: DataFrame, day: Column, searched: Sequence[str] = ()) -> None:
+        """Add rows to the folders of their days, laid out for lookups by the ``searched`` columns."""
         parts = {
             "year": F.format_string("%04d", F.year(day)),
             "month": F.lpad(F.month(day), 2, "0"),
             "day": F.lpad(F.day(day), 2, "0"),
         }
-        rows.withColumns(parts).hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self.root)
+        searchable_writer(rows, parts, searched).parquet(self.root, mode="append")
 
     def read(self, schema: str) -> DataFrame:
         """The rows of all days."""
@@ -65,3 +85,19 @@ class DayFolders:
     def drop_day(self, day: date) -> None:
         """Mark a day for the storage's own clean-up rules. ``read`` skips it, but other readers still see its files."""
         self.files.publish_text(f"{self.folder(day)}/{EXPIRED_MARKER}", "")
+
+    def publish_version(self, versions: str, schema: str, day: Column, searched: Sequence[str] = ()) -> str:
+        """Copy the days that were not dropped to a new numbered folder under ``versions``, and return it.
+
+        Any Parquet reader sees there just what ``read`` sees here. If no file has come or gone since the newest
+        version, that one is returned instead.
+        """
+        rows = self.read(schema)
+        content = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:12]
+        published = [name for name in self.files.names(versions) if not name.startswith("_")]
+        if published and published[-1].endswith(content):
+            return f"{versions}/{published[-1]}"
+        version = f"{versions}/{int(published[-1][:6]) + 1 if published else 1:06d}-{content}"
+        DayFolders(self.spark, draft := self.files.draft_beside(version)).append(rows, day, searched)
+        self.files.move(draft, version)
+        return version

@@ -1,8 +1,8 @@
 """The catalog and the fact table of a warehouse, kept in step.
 
-Points live in three places: the files the table was adopted from, monthly chunks that replace whole months of
-those, and recent changes that replace single points. An upsert only adds changes; ``fold_changes`` later
-rewrites the months they touch, and no others.
+Each point lies in exactly one of three places: the files that the table was adopted from, monthly chunks that take the
+place of whole months of those, and the recent points that ``compact`` has not yet sorted into chunks. An upsert
+appends recent points, and writes anew, by an anti join, only the months that held one of its keys.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daymark.clock import start_of
-from daymark.functions.calendar import midnight, utc_day
+from daymark.functions.calendar import midnight
 from daymark.operators.catalog import (
     POINT_KEY,
     SERIES_ID,
@@ -29,67 +29,62 @@ from daymark.operators.catalog import (
     new_catalog_entries,
     series_ids,
 )
-from daymark.operators.skew import join_lookup
+from daymark.operators.skew import join_lookup, measured
 from daymark.session import materialize
 from daymark.sources.tables import SCHEMAS, table_path
+from daymark.storage.chunks import (
+    PARTITIONS,
+    POINT_SCHEMA,
+    job_bucket,
+    month_of,
+    point_month,
+    read_chunks,
+    write_chunks,
+)
 from daymark.storage.warehouse import Table, Warehouse
 
-JOB_BUCKETS = 8
 # Filters on time skip at most this many gaps, so that they stay small enough to plan.
 _MAX_GAPS = 32
+_SERIES_BUCKETS = "series_buckets"
 
-# ``response_id`` names the store answer that a point was loaded from, if any.
-_POINT_SCHEMA = f"{SCHEMAS['metric_points']}, response_id bigint"
 CATALOG = Table("metric_catalog", SCHEMAS["metric_catalog"])
-ADOPTED = Table("adopted_points", _POINT_SCHEMA)
-CHUNKS = Table("point_chunks", _POINT_SCHEMA)
-CHANGES = Table("point_changes", _POINT_SCHEMA, key=tuple(POINT_KEY))
-
-
-def _month() -> Column:
-    return F.trunc(utc_day(F.col("metric_timestamp")), "month")
+ADOPTED = Table("adopted_points", POINT_SCHEMA)
+CHUNKS = Table("point_chunks", POINT_SCHEMA)
+RECENT = Table("recent_points", POINT_SCHEMA)
 
 
 def _in_months(months: Collection[date]) -> Column:
-    """The same as ``_month().isin(months)``, as ranges of time by which Parquet can skip what lies outside."""
+    """The same as ``point_month().isin(months)``, as ranges of time by which Parquet can skip what lies outside."""
     edges = set()
     for month in months:
         edges ^= {month.toordinal(), month.toordinal() + monthrange(month.year, month.month)[1]}
     if len(edges) > 2 * _MAX_GAPS:
-        return _month().isin(list(months))
+        return point_month().isin(list(months))
     at, bounds = F.col("metric_timestamp"), [edge - date(1970, 1, 1).toordinal() for edge in sorted(edges)]
     spans = batched([midnight(F.date_from_unix_date(F.lit(day))) for day in bounds], 2)
     return reduce(or_, [(at >= start) & (at < end) for start, end in spans], F.lit(False))
 
 
-def within_span_of(points: DataFrame) -> Column:
-    """A filter on ``metric_timestamp``, made of constants that Parquet can use, that keeps all of ``points``.
+def within_span_of(points: DataFrame, any_job: bool = False) -> Column:
+    """A filter on time and job, made of constants that Parquet can use, that keeps the keys of all ``points``.
 
     It leaves out the longest gaps between their months, so an old backfill does not pull in the years since.
     """
-    at = F.unix_micros("metric_timestamp")
-    months = sorted(span[1:] for span in points.groupBy(_month()).agg(F.min(at), F.max(at)).collect())
-    if not months:
+    at, job = F.unix_micros("metric_timestamp"), F.col("job_idx")
+    ranges = points.groupBy(point_month()).agg(F.min(at), F.max(at), F.min(job), F.max(job)).collect()
+    if not ranges:
         return F.lit(False)
+    months, jobs = sorted(row[1:3] for row in ranges), [bound for row in ranges for bound in row[3:]]
     gaps = nlargest(_MAX_GAPS, [(a[1], b[0]) for a, b in pairwise(months)], key=lambda gap: gap[1] - gap[0])
     bounds = [F.timestamp_micros(F.lit(bound)) for bound in sorted([months[0][0], *chain(*gaps), months[-1][1]])]
-    return reduce(or_, [F.col("metric_timestamp").between(*span) for span in batched(bounds, 2)])
-
-
-def overlay(points: DataFrame, changes: DataFrame) -> DataFrame:
-    """``points`` with ``changes`` upserted. Only those in the changes' time span take part in the join."""
-    nearby = within_span_of(changes)
-    unchanged = points.where(nearby).join(changes, POINT_KEY, "left_anti")
-    return points.where(~nearby).unionByName(unchanged).unionByName(changes)
+    in_time = reduce(or_, [F.col("metric_timestamp").between(*span) for span in batched(bounds, 2)])
+    return in_time if any_job else in_time & job.between(min(jobs), max(jobs))
 
 
-def with_replaced(written: DataFrame, catalog: DataFrame, earlier_points: DataFrame) -> DataFrame:
-    """Add ``replaced``: whether ``earlier_points`` held that time under any catalog entry of the same name."""
-    lowest = F.min(F.struct(*SERIES_ID)).over(Window.partitionBy(*SERIES_NAME))
-    entries = named_catalog(catalog).select(*SERIES_ID, lowest.alias("lowest"))
-    nearby = join_series(earlier_points.where(within_span_of(written)), entries)
-    held = nearby.select("lowest.*", "metric_timestamp").distinct().withColumn("replaced", F.lit(True))
-    return written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
+def _with_same_metrics(catalog: DataFrame, series: DataFrame) -> DataFrame:
+    """The entries that share ``job_id`` and ``metric_name`` with one of ``series``, so that only those are parsed."""
+    metrics = series.select("job_id", "metric_name").distinct()
+    return join_lookup(catalog, metrics, metrics.columns, ["metric_id"], "left_semi", salts=4)
 
 
 class FactStore:
@@ -106,38 +101,53 @@ class FactStore:
         """Every catalog entry."""
         return self.warehouse.read(CATALOG)
 
-    def _chunks(self) -> dict[date, str]:
-        return {date.fromisoformat(path.rpartition("=")[2]): path for path in self.warehouse.folders(CHUNKS)}
+    def _series_buckets(self) -> int:
+        return self.warehouse.mark(_SERIES_BUCKETS) or 1
+
+    def _chunks(self, months: Collection[date] | None = None) -> DataFrame:
+        folders = [path for path in self.warehouse.folders(CHUNKS) if months is None or month_of(path) in months]
+        return read_chunks(self.warehouse.spark, folders, self._series_buckets())
+
+    def _adopted(self) -> DataFrame:
+        return self.warehouse.read(ADOPTED).where(~_in_months(list(map(month_of, self.warehouse.folders(CHUNKS)))))
+
+    def _settled(self, months: Collection[date] | None = None) -> DataFrame:
+        adopted = self._adopted() if months is None else self._adopted().where(_in_months(months))
+        return adopted.unionByName(self._chunks(months).drop(*PARTITIONS))
 
     def points(self, month: date | None = None) -> DataFrame:
         """The current points, of all time or of the month that starts on ``month``."""
-        chunks, adopted, changes = self._chunks(), self.warehouse.read(ADOPTED), self.warehouse.read(CHANGES)
-        if chunks:
-            adopted = adopted.where(~_in_months(chunks))
-        if month is not None:
-            chunks = {month: chunks[month]} if month in chunks else {}
-            adopted, changes = adopted.where(_in_months([month])), changes.where(_in_months([month]))
-        settled = adopted.unionByName(self.warehouse.scan(CHUNKS, chunks.values()))
-        return overlay(settled, changes) if self.warehouse.folders(CHANGES) else settled
+        if month is None:
+            return self._settled().union(self.warehouse.read(RECENT))
+        return self._settled([month]).union(self.warehouse.read(RECENT).where(_in_months([month])))
+
+    def points_of(self, series: DataFrame) -> DataFrame:
+        """The points of some series, given by one row each, with that row's other columns.
+
+        Of the chunks, only the buckets of those series' jobs are read. Chunks that are bucketed by series are not
+        shuffled however many series there are: those that are too many to broadcast are sent to their buckets.
+        """
+        series, few = measured(series)
+        buckets, *jobs = series.agg(F.collect_set(job_bucket()), F.min("job_idx"), F.max("job_idx")).first()
+        in_jobs = F.col("job_idx").between(*map(F.lit, jobs))
+        chunks = self._chunks().where(F.col("bucket").isin(buckets) & in_jobs).drop(*PARTITIONS)
+        others = self._adopted().union(self.warehouse.read(RECENT)).where(in_jobs)
+        if few or self._series_buckets() == 1:
+            return join_series(others.unionByName(chunks), series)
+        return join_series(others, series).unionByName(chunks.join(series, SERIES_ID))
+
+    def written_points(self) -> DataFrame:
+        """The points outside the adopted files, which include all that were ever upserted."""
+        return self.warehouse.read(RECENT).unionByName(self._chunks().drop(*PARTITIONS))
 
     def loaded_points(self) -> DataFrame:
-        """The current points that came from a store answer. The adopted files hold none and are not read."""
-        points = self.warehouse.read(CHANGES)
-        if self._chunks():
-            points = overlay(self.warehouse.read(CHUNKS), points)
-        return points.where(F.col("response_id").isNotNull())
-
-    def newest_responses(self, points: DataFrame) -> DataFrame:
-        """For stored points in the time span of ``points``, the highest ``response_id`` that was ever loaded."""
-        versions = self.warehouse.scan(CHUNKS, self.warehouse.folders(CHUNKS) + self.warehouse.folders(CHANGES))
-        nearby = versions.where(within_span_of(points) & F.col("response_id").isNotNull())
-        return nearby.groupBy(*POINT_KEY).agg(F.max("response_id").alias("response_id"))
+        """The current points that came from a store answer."""
+        return self.written_points().where(F.col("response_id").isNotNull())
 
     def _look_up(self, series: DataFrame) -> DataFrame:
-        """The distinct names with their ids, or nulls. Only entries with such a job and metric name are parsed."""
+        """The distinct names with their ids, or nulls."""
         names = series.select(*SERIES_NAME).distinct()
-        metrics = series.select(F.col("job").alias("job_id"), "metric_name").distinct()
-        entries = join_lookup(self.catalog(), metrics, metrics.columns, ["metric_id"], "left_semi", salts=4)
+        entries = _with_same_metrics(self.catalog(), series.withColumn("job_id", F.col("job")))
         return materialize(names.join(series_ids(entries), SERIES_NAME, "left"))
 
     def _add_unknown(self, looked_up: DataFrame) -> DataFrame:
@@ -161,50 +171,66 @@ class FactStore:
         ids = looked_up.dropna(subset="job_idx").unionByName(added)
         return join_lookup(series, ids, SERIES_NAME, spread_by, salts=4).drop(*SERIES_NAME)
 
-    def upsert(self, points: DataFrame) -> DataFrame:
-        """Store points, at most one per series and time, and return them as stored."""
-        return self.warehouse.append(CHANGES, points)
-
     def with_names(self, points: DataFrame) -> DataFrame:
         """Stored points with the job, metric name and labels of their series."""
         return join_series(points, named_catalog(self.catalog()))
 
-    def _write_chunks(self, points: DataFrame) -> str:
-        """Replace the months of ``points``. Rebalancing lets a large month and bucket span many sorted files."""
-        folder = self.warehouse.new_folder(CHUNKS)
-        (
-            points.withColumns({"month": _month(), "bucket": F.pmod(F.hash("job_idx"), F.lit(JOB_BUCKETS))})
-            .hint("rebalance", "month", "bucket")
-            .sortWithinPartitions("month", "bucket", *SERIES_ID, F.desc("metric_timestamp"))
-            .write.partitionBy("month", "bucket")
-            .parquet(folder)
-        )
-        names = [name for name in self.warehouse.files.names(folder) if name.startswith("month=")]
-        kept = [path for path in self.warehouse.folders(CHUNKS) if path.rpartition("/")[2] not in names]
-        self.warehouse.set_folders(CHUNKS, kept + [f"{folder}/{name}" for name in names])
-        self.warehouse.set_folders(CHANGES, [])
-        return folder
-
-    def fold_changes(self) -> None:
-        """Rewrite the months that have changes, so that reading them needs no merge any more."""
-        months = self.warehouse.scan(CHANGES).agg(F.collect_set(_month())).first()[0]
-        if months:
-            with self.warehouse.transaction():
-                self._write_chunks(self.points().where(_in_months(months)))
+    def with_replaced(self, written: DataFrame, earlier_points: DataFrame) -> DataFrame:
+        """Add names, and ``replaced``: whether ``earlier_points`` held that time under any entry of the same name."""
+        own = join_lookup(self.catalog(), written.select(*SERIES_ID).distinct(), SERIES_ID, SERIES_ID, "left_semi", 1)
+        lowest = F.min(F.struct(*SERIES_ID)).over(Window.partitionBy(*SERIES_NAME))
+        entries = materialize(named_catalog(_with_same_metrics(self.catalog(), own)).withColumn("lowest", lowest))
+        nearby = join_series(earlier_points.where(within_span_of(written, any_job=True)), entries.drop(*SERIES_NAME))
+        held = nearby.select("lowest.*", "metric_timestamp").distinct().withColumn("replaced", F.lit(True))
+        return join_series(written.join(held, POINT_KEY, "left").fillna(False, ["replaced"]), entries.drop("lowest"))
+
+    def _rewrite(self, months: Collection[date], arriving: DataFrame) -> None:
+        """Replace the chunks of these months by their settled points with the arriving ones upserted."""
+        arriving = arriving.where(_in_months(months))
+        merged = self._settled(months).join(arriving, POINT_KEY, "left_anti").unionByName(arriving)
+        outdated = [path for path in self.warehouse.folders(CHUNKS) if month_of(path) in months]
+        added = write_chunks(merged, self.warehouse.new_folder(CHUNKS), self._series_buckets())
+        self.warehouse.swap(CHUNKS, outdated, added)
+
+    def upsert(self, points: DataFrame) -> DataFrame:
+        """Store points, at most one per series and time, and return them as stored. New keys rewrite nothing."""
+        warehouse = self.warehouse
+        with warehouse.transaction():
+            earlier, written = warehouse.read(RECENT), warehouse.append(RECENT, points)
+            stored = self._settled().withColumn("month", point_month()).unionByName(earlier, allowMissingColumns=True)
+            replaced = stored.where(within_span_of(written)).join(written, POINT_KEY, "left_semi")
+            count, months = replaced.agg(F.count("*"), F.collect_set("month")).first()
+            if count:
+                recent = earlier.join(written, POINT_KEY, "left_anti").unionByName(written)
+                warehouse.replace(RECENT, recent.where(~_in_months(months)))
+                if months:
+                    self._rewrite(months, recent)
+        return written
 
     def compact(self) -> None:
-        """Fold the changes and gather the catalog's many small additions."""
-        self.fold_changes()
+        """Sort the recent points into the chunks of their months, and gather the catalog's many small additions."""
+        recent = self.warehouse.read(RECENT)
+        with self.warehouse.transaction():
+            if months := recent.agg(F.collect_set(point_month())).first()[0]:
+                self._rewrite(months, recent)
+            self.warehouse.set_folders(RECENT, [])
         self.warehouse.compact(CATALOG)
 
-    def reorganize(self, first_month: date) -> DataFrame:
-        """Rewrite all points from ``first_month`` on as chunks, and return them with ``month`` and ``bucket``."""
+    def reorganize(self, first_month: date, series_buckets: int | None = None) -> DataFrame:
+        """Rewrite all points from ``first_month`` on as chunks, and return them with ``month`` and ``bucket``.
+
+        ``series_buckets`` holds from then on for all chunks; by default it stays as it is, at first 1.
+        """
+        kept = self.points().where(F.col("metric_timestamp") >= F.lit(start_of(first_month)))
+        series_buckets = series_buckets or self._series_buckets()
         with self.warehouse.transaction():
-            folder = self._write_chunks(self.points().where(F.col("metric_timestamp") >= F.lit(start_of(first_month))))
-            self.warehouse.set_folders(ADOPTED, [])
-            self.drop_chunks_before(first_month)
-        return self.warehouse.spark.read.schema(f"{_POINT_SCHEMA}, month date, bucket int").parquet(folder)
+            self.warehouse.set_folders(CHUNKS, write_chunks(kept, self.warehouse.new_folder(CHUNKS), series_buckets))
+            self.warehouse.set_mark(_SERIES_BUCKETS, series_buckets)
+            for emptied in (ADOPTED, RECENT):
+                self.warehouse.set_folders(emptied, [])
+        return self._chunks()
 
     def drop_chunks_before(self, first_month: date) -> None:
         """Take older monthly chunks out of the table, whole and without reading them."""
-        self.warehouse.set_folders(CHUNKS, [path for month, path in self._chunks().items() if month >= first_month])
+        expired = [path for path in self.warehouse.folders(CHUNKS) if month_of(path) < first_month]
+        self.warehouse.swap(CHUNKS, expired, [])

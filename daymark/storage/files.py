@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The path of the last entry by name that matches a glob pattern, without fetching all the others."""
+        system, located = self._locate(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+        matches = system.globStatus(located)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         system, located = self._locate(path)

@@ -9,51 +9,61 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daymark.sources.tables import SCHEMAS, table_path
 from daymark.storage.warehouse import Table, Warehouse
 
 # The further columns hold the configuration that a forecast run was made by, if any.
-RUNS = Table(
+CLOSED_RUNS = Table(
     "selector_runs",
     f"""{SCHEMAS["selector_runs"]}, config_id bigint, business_date date, model_params string, fit_params string,
-    history_days int, forecast_horizon_days int, min_history_points int""",
-    key=("run_id",),
+    history_days int, history_step_hours int, forecast_horizon_days int, min_history_points int,
+    ignored_settings array<string>""",
 )
 
 
 class RunLog:
-    """The runs that start at ``now``. A new warehouse continues the log in ``seed_folder``."""
+    """The runs that start at ``now``, following those in ``seed_folder``.
+
+    Records are only ever appended. That a run has started or failed goes straight to the folder ``run_events``, where
+    it is seen at once and outlasts the job's failure. That it has succeeded is published together with its data.
+    """
 
     def __init__(self, warehouse: Warehouse, now: datetime, seed_folder: str | None = None) -> None:
         self.warehouse = warehouse
         self.now = now
         self._started = time.monotonic()
-        if seed_folder:
-            warehouse.adopt(RUNS, table_path(seed_folder, "selector_runs"))
+        self._events = f"{warehouse.root}/run_events"
+        self._seeds = [table_path(seed_folder, "selector_runs")] if seed_folder else []
+
+    def _records(self) -> DataFrame:
+        logs = filter(self.warehouse.files.exists, [*self._seeds, self._events])
+        return self.warehouse.read(CLOSED_RUNS, [*logs, *self.warehouse.folders(CLOSED_RUNS)])
 
     def runs(self) -> DataFrame:
-        """The current state of every run."""
-        return self.warehouse.read(RUNS)
+        """The current state of every run: its last record."""
+        last = F.max_by(F.struct("*"), F.col("completed_at").isNotNull()).alias("last")
+        return self._records().groupBy("run_id").agg(last).select("last.*")
 
     def last_run_id(self) -> int:
         """The highest run id so far, or 0."""
-        return self.warehouse.scan(RUNS).agg(F.max("run_id")).first()[0] or 0
+        return self._records().agg(F.max("run_id")).first()[0] or 0
+
+    def _announce(self, records: DataFrame) -> None:
+        records.to(StructType.fromDDL(CLOSED_RUNS.schema)).write.parquet(self._events, mode="append")
 
     @contextmanager
     def running(self, runs: DataFrame, kind: str) -> Iterator[DataFrame]:
-        """Open a record for each of ``runs`` and yield them for ``close``. An error closes them as failed.
-
-        Running and failed records belong to no transaction, so they are seen at once and outlast a rollback.
-        """
+        """Open a record for each of ``runs`` and yield them for ``close``. An error closes them as failed."""
         self._started = time.monotonic()
         opened = runs.withColumns({"run_kind": F.lit(kind), "run_timestamp": F.lit(self.now)})
-        self.warehouse.record(RUNS, opened.withColumn("status", F.lit("running")))
+        self._announce(opened.withColumn("status", F.lit("running")))
         try:
             yield opened
         except Exception as error:
             failed = opened.withColumns({"status": F.lit("failed"), "error_message": F.lit(str(error))})
-            self.warehouse.record(RUNS, self._timed(failed))
+            self._announce(self._timed(failed))
             raise
 
     def _timed(self, outcomes: DataFrame) -> DataFrame:
@@ -63,4 +73,4 @@ class RunLog:
 
     def close(self, outcomes: DataFrame) -> DataFrame:
         """Store opened runs again with their counts and status, to commit with their data, and return the records."""
-        return self.warehouse.append(RUNS, self._timed(outcomes))
+        return self.warehouse.append(CLOSED_RUNS, self._timed(outcomes))

@@ -1,9 +1,8 @@
 """An output folder whose tables change together or not at all.
 
-Every write goes to a new folder, and a small manifest lists the folders that make up each table. Publishing
-the next manifest is the only step readers can see, so a job that stops midway leaves every table as it was.
-An upsert appends only the changed rows; versions of a key are merged on reading, until ``compact`` does it
-for good. Writing therefore costs what the change is worth, however large the table has grown.
+A table is a list of plain Parquet folders, and reading it is reading them. Every write goes to new folders, and one
+small file that lists the folders of all tables is then published in a single step. That is all a reader can see, so a
+job that stops midway leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -11,106 +10,86 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daymark.frames import no_rows
 from daymark.operators.skew import join_lookup
+from daymark.session import materialize
 from daymark.storage.files import Files
 
-_WRITE_NUMBER = "write_number"
+_PART = "part"
+_COMPACTED = "-compacted"
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Without a ``key`` it only grows.
 
-    With a key, each write must hold a key at most once. The newest write wins, unless ``merge`` says how
-    to fold the versions of each key into one row.
+    ``partition`` derives from a row's key the short name of the folder that holds it, so that upserts and lookups
+    touch only the folders of their own keys. An upsert replaces a key's row, unless ``merge`` says how to combine the
+    old and the new rows.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    partition: Callable[[], Column] | None = None
     merge: Callable[[DataFrame], DataFrame] | None = None
     file_format: str = "parquet"
 
+    def part(self) -> Column:
+        """The name of each row's partition."""
+        return F.coalesce(self.partition().cast("string"), F.lit("none"))
+
 
 def text_table(name: str) -> Table:
     """A table of UTF-8 text files with one ``line`` per row."""
     return Table(name, "line string", file_format="text")
 
 
-def _merged(table: Table, versions: DataFrame, writes: int) -> DataFrame:
-    columns = [name for name in versions.columns if name != _WRITE_NUMBER]
-    if not table.key or writes < 2:
-        return versions.select(*columns)
-    if table.merge:
-        return table.merge(versions).select(*columns)
-    values = F.struct(*[name for name in columns if name not in table.key])
-    newest = F.max_by(values, F.coalesce(_WRITE_NUMBER, F.lit(0))).alias("newest")
-    return versions.groupBy(*table.key).agg(newest).select(*table.key, "newest.*").select(*columns)
-
-
-def _settled_folders(compactions: int) -> int:
-    """How many folders so many compactions leave: the sum of that number's digits in base four."""
-    return compactions and compactions % 4 + _settled_folders(compactions // 4)
+def by_week(day_column: str) -> Callable[[], Column]:
+    """Partitions by the Monday of a date."""
+    return lambda: F.trunc(day_column, "week")
 
 
 class Warehouse:
-    """The tables under ``root`` as of the manifest that was newest when it was opened, plus its own commits.
+    """The tables under ``root`` as of the listing that was newest when it was opened, plus its own commits.
 
-    It expects one writer at a time: a commit based on an outdated manifest raises ``FileExistsError``.
+    It expects one writer at a time: a commit based on an outdated listing raises ``FileExistsError``.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark)
-        self._savepoints: list[dict] = []
-        self._manifest = {"version": 0, "writes": 0, "tables": {}, "marks": {}}
-        if version := self._newest_version():
-            self._manifest = json.loads(self.files.read_text(self._manifest_path(version)))
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:012d}.json"
-
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a few probes find the last, however many there are to list."""
-
-        def missing(version: int) -> bool:
-            return not self.files.exists(self._manifest_path(version))
-
-        beyond = 1
-        while not missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=missing)
-
-    def _publish(self, manifest: dict) -> None:
-        version = self._manifest["version"] + 1
-        self.files.publish_text(self._manifest_path(version), json.dumps(manifest | {"version": version}, indent=1))
-        for state in (*self._savepoints, self._manifest):
-            state["version"] = version
+        self._in_transaction = False
+        self._manifest = {"version": 0, "tables": {}, "marks": {}}
+        if newest := self.files.last_match(f"{self.root}/_manifests", "*.json"):
+            self._manifest = json.loads(self.files.read_text(newest))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Publish all changes made inside at once, or none on an error. An inner one joins the outer one."""
-        self._savepoints.append(before := copy.deepcopy(self._manifest))
+        """Publish all changes made inside at once, or none on an error. An inner one is just part of the outer one."""
+        if self._in_transaction:
+            yield
+            return
+        before, self._in_transaction = copy.deepcopy(self._manifest), True
         try:
             yield
-            if len(self._savepoints) == 1 and self._manifest != before:
-                self._publish(self._manifest)
+            if self._manifest != before:
+                version = self._manifest["version"] = before["version"] + 1
+                self.files.publish_text(f"{self.root}/_manifests/{version:012d}.json", json.dumps(self._manifest))
         except BaseException:
             self._manifest = before
             raise
         finally:
-            self._savepoints.pop()
+            self._in_transaction = False
 
     def folders(self, table: Table) -> list[str]:
         """The paths that make up a table, oldest first."""
@@ -126,9 +105,18 @@ class Warehouse:
                 for path in folders
             ]
 
+    def swap(self, table: Table, outdated: Collection[str], added: Sequence[str]) -> None:
+        """List the ``added`` folders in place of the ``outdated`` ones."""
+        gone = set(outdated)
+        self.set_folders(table, [*(path for path in self.folders(table) if path not in gone), *added])
+
+    def has(self, table: Table) -> bool:
+        """Whether a table was ever written or adopted, even if it is empty."""
+        return table.name in self._manifest["tables"]
+
     def adopt(self, table: Table, path: str) -> None:
         """Start a new table from the files at ``path``, if there are any, without copying or changing them."""
-        if table.name not in self._manifest["tables"] and self.files.exists(path):
+        if not self.has(table) and self.files.exists(path):
             self.set_folders(table, [path])
 
     def mark(self, name: str) -> int | None:
@@ -142,74 +130,79 @@ class Warehouse:
 
     def new_folder(self, table: Table) -> str:
         """An unused path for the next write to a table."""
-        return f"{self.root}/{table.name}/{self._manifest['writes']:09d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{table.name}/{self._manifest['version'] + 1:09d}-{uuid.uuid4().hex[:12]}"
 
-    def scan(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-        """Every stored version of every row, unmerged, from ``folders`` or else from the whole table."""
+    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its ``folders``."""
         folders = self.folders(table) if folders is None else list(folders)
-        schema = f"{table.schema}, {_WRITE_NUMBER} bigint" if table.key else table.schema
         if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            return no_rows(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         return reader.load(folders, format=table.file_format)
 
-    def read(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
-        """A table's current rows, or those of some of its ``folders``."""
-        folders = self.folders(table) if folders is None else folders
-        return _merged(table, self.scan(table, folders), writes=len(folders))
+    def folders_for(self, table: Table, keys: DataFrame) -> list[str]:
+        """The folders that can hold any of these keys: those of their partitions, and any without a partition."""
+        folders = self.folders(table)
+        if not (table.partition and folders):
+            return folders
+        wanted = {f"{_PART}={name}" for name in keys.agg(F.collect_set(table.part())).first()[0]}
+        names = [path.rpartition("/")[2] for path in folders]
+        return [path for path, name in zip(folders, names) if name in wanted or not name.startswith(f"{_PART}=")]
 
     def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with one of ``keys``. For a small batch of keys the table is not shuffled."""
-        writes, versions = len(self.folders(table)), self.scan(table)
-        if writes:
-            versions = join_lookup(versions, keys.distinct(), keys.columns, keys.columns, "left_semi", salts=1)
-        return _merged(table, versions, writes)
+        """The rows that agree with one of ``keys``. For a small batch of keys, their partitions are not shuffled."""
+        rows = self.read(table, folders := self.folders_for(table, keys))
+        return join_lookup(rows, keys.distinct(), keys.columns, keys.columns, "left_semi", salts=1) if folders else rows
+
+    def _write(self, table: Table, rows: DataFrame, suffix: str = "") -> list[str]:
+        """Columns that the table lacks are left out, and columns that the rows lack are stored as null."""
+        rows, folder = rows.to(StructType.fromDDL(table.schema)), self.new_folder(table) + suffix
+        if not table.partition:
+            rows.write.save(folder, format=table.file_format)
+            return [folder]
+        rows.withColumn(_PART, table.part()).hint("rebalance", _PART).write.parquet(folder, partitionBy=_PART)
+        return [f"{folder}/{name}" for name in self.files.names(folder) if name.startswith(f"{_PART}=")]
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, which upserts them if the table has a key, and return them as read back from storage.
+    def replace(self, table: Table, rows: DataFrame, outdated: Collection[str] | None = None) -> DataFrame:
+        """Store rows in place of the ``outdated`` folders, by default all, and return them as read back."""
+        added = self._write(table, rows)
+        self.swap(table, self.folders(table) if outdated is None else outdated, added)
+        return self.read(table, added)
 
-        Columns that the table lacks are left out, and columns that the rows lack are stored as null.
-        """
-        rows = rows.to(StructType.fromDDL(table.schema))
-        with self.transaction():
-            self._manifest["writes"] += 1
-            if table.key:
-                rows = rows.withColumn(_WRITE_NUMBER, F.lit(self._manifest["writes"]).cast("bigint"))
-            folder = self.new_folder(table)
-            rows.write.save(folder, format=table.file_format)
-            self.set_folders(table, [*self.folders(table), folder])
-        return self.scan(table, [folder]).drop(_WRITE_NUMBER)
-
-    def record(self, table: Table, rows: DataFrame) -> None:
-        """Like ``append``, but published at once and kept whatever becomes of the open transactions."""
-        self.append(table, rows)
-        *earlier, added = self._manifest["tables"][table.name]
-        for before in self._savepoints:
-            adopted = [path for path in earlier if not path.startswith("./")]
-            before["tables"].setdefault(table.name, adopted).append(added)
-            before["writes"] = self._manifest["writes"]
-        if self._savepoints:
-            self._publish(self._savepoints[0])
-
-    def compact(self, *tables: Table, whole: bool = False) -> None:
-        """Merge each table's writes since it was last compacted, or the ``whole`` table, into one folder.
-
-        Every four such folders merge again, and so on. Folders thus stay few, and a row is rewritten only rarely.
-        """
-        with self.transaction():
-            for table in tables:
-                folders, mark = self.folders(table), f"compactions_{table.name}"
-                done = 0 if whole else self.mark(mark) or 0
-                if len(folders) <= _settled_folders(done):
-                    continue
-                self.set_mark(mark, done + 1)
-                if len(folders) > (remaining := _settled_folders(done + 1)):
-                    self.append(table, self.read(table, folders[remaining - 1 :]).hint("rebalance"))
-                    self.set_folders(table, [*folders[: remaining - 1], self.folders(table)[-1]])
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back from storage."""
+        return self.replace(table, rows, outdated=())
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Store rows, at most one per key, and return them. Only the partitions that they fall in are written anew."""
+        if not self.folders(table):
+            return self.append(table, rows)
+        rows = materialize(rows.to(StructType.fromDDL(table.schema)))
+        earlier = self.read(table, touched := self.folders_for(table, rows))
+        if table.merge:
+            self.replace(table, table.merge(earlier.union(rows)), touched)
+        else:
+            same_key = [earlier[name].eqNullSafe(rows[name]) for name in table.key]
+            self.replace(table, earlier.join(rows, same_key, "left_anti").union(rows), touched)
+        return rows
+
+    def compact(self, *tables: Table) -> None:
+        """Gather into large files what was appended to each table since it was last compacted."""
+        for table in tables:
+            own = [path for path in self.folders(table) if path.startswith(f"{self.root}/")]
+            if len(small := [path for path in own if _COMPACTED not in path.removeprefix(self.root)]) > 1:
+                self.swap(table, small, self._write(table, self.read(table, small).hint("rebalance"), _COMPACTED))
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists any more. They can be removed by hand while no job or reader is running."""
         tables = self._manifest["tables"]
-        listed = {"/".join(path.split("/")[1:3]) for paths in tables.values() for path in paths}
-        written = [f"{table}/{name}" for table in tables for name in self.files.names(f"{self.root}/{table}")]
-        return [f"{self.root}/{folder}" for folder in written if folder not in listed]
+        listed = {path.removeprefix("./") for paths in tables.values() for path in paths}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name in self.files.names(f"{self.root}/{folder}"):
+                if any(path.startswith(f"{folder}/{name}/") for path in listed):
+                    yield from unused_in(f"{folder}/{name}")
+                elif f"{folder}/{name}" not in listed and not name.startswith("_"):
+                    yield f"{self.root}/{folder}/{name}"
+
+        return [path for table in tables for path in unused_in(table)]

@@ -1,7 +1,7 @@
 """Watch samples arrive: counts per step, and submission attempts.
 
-Both results fold in any order, so each batch stores only its own share and the table merges the shares. No
-state grows in the executors, and a sample counts in its own step however late it comes.
+Both results fold in any order, so each batch merges its own share into the weeks that it touches. No state grows
+in the executors, and a sample counts in its own step however late it comes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.clock import MINUTE
+from daymark.functions.calendar import parse_biz_date, utc_day
 from daymark.operators.completeness import JOB_LABEL, merge_bursts, step_bursts, step_counts
 from daymark.storage.warehouse import Table
 from daymark.streaming.runner import StreamContext
@@ -26,12 +27,14 @@ STEP_COUNTS = Table(
     "step_counts",
     "job string, biz_date_raw string, step timestamp, samples bigint, latest_ts timestamp",
     key=(*JOB_LABEL, "step"),
+    partition=lambda: F.trunc(utc_day(F.col("step")), "week"),
     merge=_merge_counts,
 )
 ATTEMPTS = Table(
     "attempts",
     "job string, biz_date_raw string, first_step timestamp, last_step timestamp, samples bigint",
     key=(*JOB_LABEL, "first_step"),
+    partition=lambda: F.trunc(parse_biz_date(F.col("biz_date_raw")), "week"),
     merge=merge_bursts,
 )
 
@@ -41,8 +44,7 @@ def count_steps(context: StreamContext, step_minutes: int = 5) -> StreamingQuery
     warehouse = context.warehouse
     return context.start(
         context.read("store_samples").select("labels", "ts"),
-        store=lambda samples: warehouse.append(STEP_COUNTS, step_counts(samples, step_minutes * MINUTE)),
-        compact=lambda: warehouse.compact(STEP_COUNTS),
+        store=lambda samples: warehouse.upsert(STEP_COUNTS, step_counts(samples, step_minutes * MINUTE)),
     )
 
 
@@ -51,6 +53,5 @@ def detect_attempts(context: StreamContext) -> StreamingQuery:
     warehouse = context.warehouse
     return context.start(
         context.read("store_samples").select("labels", "ts"),
-        store=lambda samples: warehouse.append(ATTEMPTS, merge_bursts(step_bursts(samples))),
-        compact=lambda: warehouse.compact(ATTEMPTS),
+        store=lambda samples: warehouse.upsert(ATTEMPTS, merge_bursts(step_bursts(samples))),
     )

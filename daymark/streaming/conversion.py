@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daymark.frames import across_cores
+from daymark.functions.calendar import parse_biz_date
 from daymark.operators import conversion as ops
 from daymark.plans.convert import CONVERTED
 from daymark.session import materialize
@@ -18,8 +19,14 @@ SERIES_PROGRESS = Table(
     "conversion_progress",
     "job string, metric_name string, labels string, biz_date_raw string, converted_ms bigint",
     key=tuple(ops.SOURCE_SERIES),
+    partition=lambda: F.trunc(parse_biz_date(F.col("biz_date_raw")), "week"),
+)
+DAY_COUNTERS = Table(
+    "conversion_day_counters",
+    "job string, biz_date date, last_second bigint",
+    key=tuple(ops.JOB_DAY),
+    partition=lambda: F.trunc("biz_date", "month"),
 )
-DAY_COUNTERS = Table("conversion_day_counters", "job string, biz_date date, last_second bigint", key=tuple(ops.JOB_DAY))
 
 
 def convert_continuously(context: StreamContext) -> StreamingQuery:
@@ -37,8 +44,7 @@ def convert_continuously(context: StreamContext) -> StreamingQuery:
         stamped = ops.hand_out_seconds(ops.advancing_lines(lines, progress), counters, ["line_id"])
         converted = warehouse.append(CONVERTED, ops.relabelled(stamped))
         sources = converted.withColumn("job", F.col("source_job")).groupBy(*ops.SOURCE_SERIES)
-        warehouse.append(SERIES_PROGRESS, sources.agg(F.max("source_ms").alias("converted_ms")))
-        warehouse.append(DAY_COUNTERS, ops.day_progress(converted))
+        warehouse.upsert(SERIES_PROGRESS, sources.agg(F.max("source_ms").alias("converted_ms")))
+        warehouse.upsert(DAY_COUNTERS, ops.day_progress(converted))
 
-    tables = (CONVERTED, SERIES_PROGRESS, DAY_COUNTERS)
-    return context.start(context.read("export_lines"), store, lambda: warehouse.compact(*tables))
+    return context.start(context.read("export_lines"), store, lambda: warehouse.compact(CONVERTED))

@@ -23,7 +23,7 @@ class StreamContext:
     """The landing, output and checkpoint folder of one streaming job.
 
     Without an ``interval``, such as "1 minute", the job works off the files that are there and stops. Every
-    ``compact_every`` batches it merges the upserts that have piled up.
+    ``compact_every`` batches it gathers the small files that have piled up.
     """
 
     spark: SparkSession
@@ -44,23 +44,23 @@ class StreamContext:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.input_folder)
 
-    def _progress_mark(self) -> str:
-        """Batch numbers restart with a new checkpoint, so they are stored under the id Spark keeps there."""
+    def mark_name(self, purpose: str = "stream") -> str:
+        """Batch numbers and watermarks restart with a new checkpoint, so they are stored under the id kept there."""
         metadata = json.loads(self.warehouse.files.read_text(f"{self.checkpoint_folder}/metadata"))
-        return f"stream_{metadata['id']}"
+        return f"{purpose}_{metadata['id']}"
 
     def start(
         self,
         rows: DataFrame,
         store: Callable[[DataFrame], object],
-        compact: Callable[[], object],
+        compact: Callable[[], object] | None = None,
         after_commit: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Call ``store`` once for each batch of new or updated ``rows``, inside one transaction."""
+        """Call ``store`` once for each batch of final ``rows``, inside one transaction."""
         warehouse = self.warehouse
 
         def handle(batch: DataFrame, number: int) -> None:
-            mark = self._progress_mark()
+            mark = self.mark_name()
             stored = warehouse.mark(mark)
             if stored is None or number > stored:
                 with warehouse.transaction():
@@ -71,9 +71,9 @@ class StreamContext:
                 batch.write.format("noop").mode("append").save()
             if after_commit:
                 after_commit()
-            if (number + 1) % self.compact_every == 0:
+            if compact and (number + 1) % self.compact_every == 0:
                 compact()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint_folder)
+        writer = rows.writeStream.outputMode("append").option("checkpointLocation", self.checkpoint_folder)
         return writer.foreachBatch(handle).trigger(**trigger).start()

@@ -24,7 +24,7 @@ from daymark.operators.submissions import (
 from daymark.plans import ingest
 from daymark.session import materialize
 from daymark.sources.write_requests import request_submissions
-from daymark.storage.warehouse import Table
+from daymark.storage.warehouse import Table, by_week
 from daymark.streaming.runner import StreamContext
 
 
@@ -39,12 +39,14 @@ REVISIONS = Table(
     first_submitted timestamp, last_submitted timestamp, revised boolean,
     first {ingest.SAMPLE}, last {ingest.SAMPLE}""",
     key=(*SERIES_NAME, "biz_date"),
+    partition=by_week("biz_date"),
 )
 LATENESS = Table(
     "lateness_audit",
     """job string, received_day date, accepted bigint, dated_ahead bigint, too_late bigint, malformed bigint,
     max_delay_ms bigint""",
     key=("job", "received_day"),
+    partition=by_week("received_day"),
     merge=_merge_audits,
 )
 
@@ -52,7 +54,7 @@ LATENESS = Table(
 def ingest_continuously(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:
     """Run ingest on every batch of arriving requests, into the same tables as the batch job."""
     warehouse = context.warehouse
-    tables = ingest.SUBMISSIONS, ingest.QUARANTINE, ingest.DICTIONARY, ingest.VALUES, ingest.FORWARDED
+    tables = ingest.SUBMISSIONS, ingest.QUARANTINE, ingest.DICTIONARY, ingest.FORWARDED
     return context.start(
         request_submissions(context.read("write_requests")),
         store=lambda batch: ingest.load(warehouse, batch, datetime.now(UTC), staleness_days),
@@ -71,10 +73,10 @@ def track_revisions(context: StreamContext, staleness_days: int = STALENESS_DAYS
     def store(submissions: DataFrame) -> None:
         spans = materialize(submission_span(validate(submissions, staleness_days)))
         earlier = warehouse.read_matching(REVISIONS, spans.select(*REVISIONS.key))
-        warehouse.append(REVISIONS, revisions(joined_spans(spans.unionByName(earlier, allowMissingColumns=True))))
+        warehouse.upsert(REVISIONS, revisions(joined_spans(spans.unionByName(earlier, allowMissingColumns=True))))
 
     arriving = request_submissions(context.read("write_requests"))
-    return context.start(arriving, store, lambda: warehouse.compact(REVISIONS))
+    return context.start(arriving, store)
 
 
 def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS) -> StreamingQuery:
@@ -84,6 +86,6 @@ def audit_lateness(context: StreamContext, staleness_days: int = STALENESS_DAYS)
     def store(requests: DataFrame) -> None:
         checked = validate(request_submissions(requests), staleness_days)
         ingest.quarantine(warehouse, checked)
-        warehouse.append(LATENESS, lateness_audit(checked))
+        warehouse.upsert(LATENESS, lateness_audit(checked))
 
-    return context.start(context.read("write_requests"), store, lambda: warehouse.compact(ingest.QUARANTINE, LATENESS))
+    return context.start(context.read("write_requests"), store, lambda: warehouse.compact(ingest.QUARANTINE))

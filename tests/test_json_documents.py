@@ -5,8 +5,10 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from daymark.functions.json_values import MAX_DEPTH, MAX_KEY_CHARS
 from daymark.operators.executions import execution_calendar, masked_settings, outcomes
 from daymark.plans import report
+from daymark.plans.collect import collect_feeds
 from daymark.sources.exposition import exposition_samples
 from daymark.sources.range_responses import response_series, series_points
 from daymark.sources.rest_feeds import feed_metrics
@@ -35,6 +37,20 @@ def test_a_body_of_140_megabytes_gives_all_its_records(spark):
     assert tuples(feed_metrics(answers.withColumn("body", body)).groupBy("value").count()) == [(1.0, 140), (2.0, 1)]
 
 
+def test_a_body_gives_its_rows_up_to_the_limits_and_is_counted_as_refused_beyond(spark, job_context):
+    deep = ['{"a":1,"b":' + "[" * (depth - 1) + "]" * (depth - 1) + "}" for depth in (MAX_DEPTH, MAX_DEPTH + 1)]
+    wide = [json.dumps({"a": 1, "k" * length: "["}) for length in (MAX_KEY_CHARS, MAX_KEY_CHARS + 1)]
+    bodies = [*deep, *wide, "null", None, '{"a":"' + "[" * 2000]
+    assert _fields(spark, *bodies) == [(0, 0, "a", 1.0), (2, 0, "a", 1.0)]
+
+    answers = [feed_response(number, f"feed{number}", "03-17", body) for number, body in enumerate(bodies)]
+    others = "range_responses", "job_executions", "selector_runs", "forecast_configs", "store_samples"
+    context = job_context(source_responses=answers, **dict.fromkeys(others, []))
+    refused = tuples(report.audit_documents(context).rows, "id", "reason")
+    assert refused == [(1, "too_deep"), (3, "key_too_long"), (6, "malformed")]
+    assert collect_feeds(context).counters()["refused_bodies"] == 3
+
+
 def test_an_odd_series_costs_a_range_answer_no_other(spark):
     twice = '{"metric":{"__name__":"a","env":"dev","env":"prod"},"values":[[1,"1"],["2","2"],[3,3],"[4,\\"4\\"]"]}'
     healthy = '{"metric":{"__name__":"b"},"values":[[5,"5"]]}'

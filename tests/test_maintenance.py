@@ -124,7 +124,7 @@ def test_telemetry_lines_carry_the_job_id(job_context):
     context = job_context(
         job_executions=[execution(1, "converter", {"metrics_converted": 3}), execution(2, "report", "{")]
     )
-    assert report.publish_telemetry(context).counters() == {"metrics_published": 7}
+    assert report.publish_telemetry(context).counters() == {"metrics_published": 7, "refused_results": 1}
     line = f'job_processed{{job="scheduler",job_id="converter_job"}} 3 {ms("03-17 07:00:02.5")}'
     assert (line,) in tuples(context.warehouse.read(report.TELEMETRY_LINES))
-    assert report.publish_telemetry(job_context()).counters() == {"metrics_published": 0}
+    assert report.publish_telemetry(job_context()).counters() == {"metrics_published": 0, "refused_results": 0}

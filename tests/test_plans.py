@@ -66,3 +66,9 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["match_config_selectors", "resolve_forecast_configs", "outlier_cooccurrence"])
 def test_joins_have_keys_and_need_no_broadcast(plan_of, many_partitions, name):
     assert not re.search("Cartesian|Broadcast", plan_of(name))
+
+
+def test_only_the_selected_series_points_are_shuffled(plan_of):
+    tree = plan_of("resolve_forecast_configs").partition("\n\n")[0]
+    assert re.search(r"Exchange.*\n.*HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", tree)
+    assert "Exchange" not in tree.partition("LeftSemi")[2].partition("Scan parquet")[0]

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from daymark.queries import classes_sql, ingest_sql, query_functions, store_sql
+from daymark.queries import classes_sql, forecasts_sql, ingest_sql, monitoring_sql, query_functions, store_sql
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -17,6 +17,8 @@ WHOLE = {name: sql for name, function in query_functions().items() if (sql := _s
 SOME_COLUMNS = {
     "ingest_forward_lines": ingest_sql.FORWARDED_SAMPLES,
     "reorganize_fact_table": store_sql.MONTHLY_CHUNKS,
+    "forecast_on_step_grid": forecasts_sql.GRID_STEPS,
+    "refused_json_documents": monitoring_sql.MALFORMED_DOCUMENTS,
     "classify_predictability": classes_sql.PREDICTABILITY_CLASSES,
     "classify_weekly_monthly": classes_sql.WEEKLY_MONTHLY_CLASSES,
 }

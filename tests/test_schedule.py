@@ -11,7 +11,7 @@ from daymark.plans.report import TELEMETRY
 from daymark.plans.schedule import DAILY_JOBS, Settings, run_day
 from daymark.queries import query_functions
 from daymark.storage.facts import FactStore
-from daymark.storage.run_log import RUNS
+from daymark.storage.run_log import RunLog
 from daymark.storage.warehouse import Warehouse
 from tests.builders import NOW, export_line, ms, numbered, sample, selector_run, tuples, write_tables
 
@@ -62,7 +62,7 @@ def test_run_records_are_seen_at_once_and_outlast_a_failed_job(spark, tmp_path,
     settings, seen = Settings(folder, str(tmp_path / "output")), []
 
     def statuses():
-        return tuples(Warehouse(spark, settings.output_folder).read(RUNS), "run_id", "status")
+        return tuples(RunLog(Warehouse(spark, settings.output_folder), NOW, folder).runs(), "run_id", "status")
 
     def look_and_fail(*_):
         seen.extend(statuses())

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.functions.labels import selector_text
+from daymark.operators import selectors as matching
 from daymark.operators.selectors import match_selectors, parse_selectors, select_series, selector_index
 from tests.builders import frame, tuples
 from tests.odd_tables import AWKWARD_TEXTS
@@ -89,3 +90,24 @@ def test_an_expression_that_overflows_the_stack_is_undecided_and_harms_no_other(
     assert _matches(spark, series, '{p=~"(a|b|/)*"}', '{p=~"[ab/]*"}', '{p=~"(a|b|/)*",q=""}') == [
         (0, 1, False), (0, 2, True), (1, 1, True), (1, 2, True), (2, 2, True),
     ]
+
+
+def test_an_expression_without_literal_text_is_tested_once_per_distinct_value(spark, monkeypatch):
+    tested = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(value):
+        tested.add(1)
+        return value.endswith("_eu")
+
+    # A Python function cannot run inside the test of each series, so that test only tells whether any matcher is left.
+    monkeypatch.setattr(matching, "_holds", lambda _, value: counted(value))
+    monkeypatch.setattr(matching, "_picks", lambda _: F.size("matchers") == 0)
+    series = {number: {"job": ("a_eu", "b_us", "c_eu")[number % 3]} for number in range(300)}
+    matched = _matches(spark, series, '{job=~".*_eu"}', "{job =~ '.*_eu'}")
+    assert matched == [(selector, number, True) for selector in (0, 1) for number in series if number % 3 != 1]
+    assert tested.value == 3
+
+
+def test_the_other_matchers_of_a_selector_without_literal_text_still_count(spark):
+    assert _matches(spark, SERIES, '{job=~".*d.*",env!="dev",__name__!~".*nds"}', '{job=~".*x"}') == [(0, 1, True)]

@@ -6,16 +6,17 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from daymark.plans.load_points import load_responses, register_response_series
 from daymark.plans.maintenance import compact_facts, reorganize_facts
 from daymark.session import shared_folder
-from daymark.storage.facts import CHANGES, CHUNKS, within_span_of
+from daymark.storage.facts import CHUNKS, RECENT, within_span_of
 from daymark.storage.warehouse import Table, Warehouse
 from tests.builders import NAN, answered, at, daily_points, entry, frame, pair, response, tuples
 from tests.comparison import assert_same_rows
 
-PRICES = Table("prices", "item string, price int", key=("item",))
+PRICES = Table("prices", "item string, price int", key=("item",), partition=lambda: F.left("item", F.lit(1)))
 LOG = Table("log", PRICES.schema)
 
 
@@ -23,34 +24,32 @@ def _prices(spark, **prices):
     return frame(spark, PRICES.schema, prices.items())
 
 
-def test_the_newest_write_wins_before_and_after_compaction(spark, tmp_path):
+def test_the_newest_write_wins_and_rewrites_only_its_own_partitions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.append(PRICES, _prices(spark, tea=1, jam=2))
-    warehouse.append(PRICES, _prices(spark, tea=None, egg=3))
-    assert tuples(warehouse.read(PRICES)) == [("egg", 3), ("jam", 2), ("tea", None)]
-    wanted = _prices(spark, tea=0, ham=0).select("item")
-    assert tuples(warehouse.read_matching(PRICES, wanted)) == [("tea", None)]
-    warehouse.compact(PRICES)
-    assert len(warehouse.folders(PRICES)) == 1
+    warehouse.upsert(PRICES, _prices(spark, tea=1, tofu=7, jam=2))
+    jam, tea = warehouse.folders(PRICES)
+    warehouse.upsert(PRICES, _prices(spark, tea=None, egg=3))
+    assert tuples(warehouse.read(PRICES)) == [("egg", 3), ("jam", 2), ("tea", None), ("tofu", 7)]
+    assert jam in warehouse.folders(PRICES) and warehouse.unused_folders() == [tea]
+
+    matching = warehouse.read_matching(PRICES, _prices(spark, tea=0, ham=0).select("item"))
+    assert tuples(matching) == [("tea", None)] and all("/part=t/" in path for path in matching.inputFiles())
     for price in (5, 4):
-        warehouse.append(PRICES, _prices(spark, jam=price))
-    for whole, folders in ((False, 2), (True, 1)):
-        warehouse.compact(PRICES, whole=whole)
-        assert len(warehouse.folders(PRICES)) == folders
-        assert tuples(Warehouse(spark, str(tmp_path)).read(PRICES)) == [("egg", 3), ("jam", 4), ("tea", None)]
-    on_disk = {str(folder) for folder in (tmp_path / "prices").iterdir()}
-    assert set(warehouse.unused_folders()) == on_disk - set(warehouse.folders(PRICES))
-
-
-def test_folders_stay_few_over_many_compactions(spark, tmp_path):
-    counts = []
-    for price in range(17):
-        warehouse = Warehouse(spark, str(tmp_path))
-        warehouse.append(PRICES, _prices(spark, tea=price, **{f"item{price}": 0}).coalesce(1))
-        warehouse.compact(PRICES)
-        counts.append(len(warehouse.folders(PRICES)))
-    assert counts == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
-    assert tuples(warehouse.read(PRICES).groupBy("price").count()) == [(0, 17), (16, 1)]
+        warehouse.upsert(PRICES, frame(spark, PRICES.schema, [("jam", price), (None, price)]))
+    assert tuples(Warehouse(spark, str(tmp_path)).read(PRICES)) == [
+        (None, 4), ("egg", 3), ("jam", 4), ("tea", None), ("tofu", 7),
+    ]
+
+
+def test_compaction_gathers_only_what_was_appended_since_the_last(spark, tmp_path):
+    warehouse, listed = Warehouse(spark, str(tmp_path)), []
+    for _ in range(2):
+        for price in range(3):
+            warehouse.append(LOG, _prices(spark, tea=price))
+        warehouse.compact(LOG)
+        listed.append(warehouse.folders(LOG))
+    assert list(map(len, listed)) == [1, 2] and listed[0] == listed[1][:1]
+    assert tuples(warehouse.read(LOG).groupBy("price").count()) == [(0, 2), (1, 2), (2, 2)]
 
 
 def test_an_old_backfill_joins_only_its_own_month_and_the_current_one(spark):
@@ -63,9 +62,9 @@ def test_an_old_backfill_joins_only_its_own_month_and_the_current_one(spark):
 
 def test_a_failed_transaction_leaves_no_trace(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
-    warehouse.append(PRICES, _prices(spark, tea=1))
+    warehouse.upsert(PRICES, _prices(spark, tea=1))
     with pytest.raises(KeyboardInterrupt), warehouse.transaction():
-        warehouse.append(PRICES, _prices(spark, tea=2))
+        warehouse.upsert(PRICES, _prices(spark, tea=2))
         warehouse.append(LOG, _prices(spark, tea=2))
         assert Warehouse(spark, str(tmp_path)).read(LOG).isEmpty()
         raise KeyboardInterrupt
@@ -108,14 +107,15 @@ def test_loading_twice_changes_no_value_and_rewrites_only_touched_months(job_con
     )
     first = load_responses(context, fold)
     second = load_responses(job_context(), fold)
-    assert (first.counters(), second.counters()) == ({"inserted": 1, "updated": 1}, {"inserted": 0, "updated": 2})
+    assert first.counters() == {"inserted": 1, "updated": 1, "refused_bodies": 0}
+    assert second.counters() == {"inserted": 0, "updated": 2, "refused_bodies": 0}
 
     context = job_context()
     table = tuples(compact_facts(context).rows)
     assert table == tuples(first.rows.drop("change")) == tuples(second.rows.drop("change"))
     assert len(table) == 61 and table[-2:] == [(1, 1, at("03-17"), 5.0, 101), (1, 1, at("03-18"), 6.0, 101)]
     assert [Path(path).name for path in context.warehouse.folders(CHUNKS)] == ["month=2026-03-01"]
-    assert context.warehouse.folders(CHANGES) == []
+    assert context.warehouse.folders(RECENT) == []
 
 
 def test_reorganized_files_are_ordered_pruned_and_complete(job_context):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from daymark.plans import ingest
 from daymark.plans.convert import CONVERTED
 from daymark.storage.facts import FactStore
-from daymark.storage.warehouse import Warehouse
+from daymark.storage.files import Files
 from daymark.streaming import activity, submissions
 from daymark.streaming.conversion import convert_continuously
 from daymark.streaming.points import load_continuously
@@ -38,8 +38,10 @@ ALL_BAD = request(3, sent((3.0, ms("03-11"))), sent((3.0, ms("2028-01-01")), **D
 @pytest.fixture
 def run_with_crash(spark, tmp_path, monkeypatch):
     """Runs a job over its first file, crashes it right after that commit, and restarts it with the other files."""
+    publish = Files.publish_text
 
-    def crash(*_):
+    def publish_and_crash(*arguments):
+        publish(*arguments)
         raise OSError("made-up crash")
 
     def run(job, table, first, *later):
@@ -49,7 +51,7 @@ def run_with_crash(spark, tmp_path, monkeypatch):
 
         write_file(tmp_path / "landing", table, first)
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up crash"):
-            broken.setattr(Warehouse, "compact", crash)
+            broken.setattr(Files, "publish_text", publish_and_crash)
             job(context()).awaitTermination()
         for rows in later:
             write_file(tmp_path / "landing", table, rows)
