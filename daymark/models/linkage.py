@@ -1,21 +1,28 @@
-"""Average linkage of outlier day sets, on one block of rows of a job's similarity matrix.
+"""Average linkage of outlier day sets, on one bounded tile of a job's similarity matrix at a time.
 
 Merging two clusters never makes the result more similar to a third than the closer of them was. Two clusters that
 are each other's nearest can therefore merge at once, whatever happens elsewhere (Dhulipala et al., "TeraHAC", 2023).
+A tile is what the clusters of one block have in common with those of another, or with each other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pandas as pd
 
 # Similarities this close are equal; sums of the same terms in another order differ by far less.
 _TIE = 1e-12
+_PIECE_CELLS = 1 << 15
 
-BLOCK_RESULT = """job_idx bigint, target int, cluster bigint, owner bigint, merged_into bigint, weight bigint,
-    height double, nearest bigint, similarity double, sums binary"""
+# A part of a tile: its summed similarities, and for each of its clusters the nearest of the others.
+PIECE = """job_idx bigint, block bigint, other_block bigint, clusters array<bigint>, others array<bigint>, sums binary,
+    nearest array<bigint>, similarity array<double>"""
+BLOCK_RESULT = """job_idx bigint, target int, cluster bigint, own_block bigint, blocks bigint, owner bigint,
+    merged_into bigint, weight bigint, height double, nearest bigint, similarity double, remains boolean"""
 
 
 def _flags(day_sets: Sequence[np.ndarray], days: np.ndarray) -> np.ndarray:
@@ -38,61 +45,92 @@ def _correlations(left: Sequence[np.ndarray], right: Sequence[np.ndarray], job_d
     return similarity
 
 
-def _sums(block: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
-    """The summed similarities of the block's clusters to all current ones.
+def _sides(tile: tuple[int, int, int], members: pd.DataFrame) -> list[pd.DataFrame]:
+    return [members[members["own_block"] == block].sort_values("cluster") for block in tile[1:]]
 
-    They are computed from day sets only once. Later, the stored columns of clusters that have merged are added up.
-    """
-    if block["sums"].iat[0] is None:
-        own = columns.set_index("cluster")["days"][block["cluster"]]
-        correlations = _correlations(list(own), list(columns["days"]), columns["job_days"].iat[0])
-        return correlations * np.outer(block["weight"], columns["weight"])
-    _, owners = np.unique(columns["owner"], return_inverse=True)
-    return np.array([np.bincount(owners, np.frombuffer(stored)) for stored in block["sums"]])
+
+def _assembled(pieces: pd.DataFrame, rows: pd.DataFrame, columns: pd.DataFrame) -> np.ndarray:
+    sums = np.empty((len(rows), len(columns)))
+    for clusters, others, stored in zip(pieces["clusters"], pieces["others"], pieces["sums"]):
+        places = np.ix_(rows["cluster"].searchsorted(clusters), columns["cluster"].searchsorted(others))
+        sums[places] = np.frombuffer(stored).reshape(len(clusters), -1)
+    return sums
+
+
+def _in_pieces(job: int, sums: np.ndarray, rows: pd.DataFrame, columns: pd.DataFrame, block: str) -> pd.DataFrame:
+    """Cut sums into the pieces that belong to the tiles of each side's column ``block``."""
+    (ids, weights), (others, other_weights) = (side[["cluster", "weight"]].to_numpy().T for side in (rows, columns))
+    row_blocks, column_blocks, pieces = rows.groupby(block).indices, columns.groupby(block).indices, []
+    for (one, its_rows), (other, at) in product(row_blocks.items(), column_blocks.items()):
+        for part in np.array_split(its_rows, min(math.ceil(len(its_rows) * len(at) / _PIECE_CELLS), len(its_rows))):
+            piece = sums[np.ix_(part, at)]
+            means = piece / other_weights[at] / weights[part, None]
+            nearest = others[at][means.argmax(axis=1)], means.max(axis=1)
+            pieces.append((job, one, other, ids[part], others[at], piece.tobytes(), *nearest))
+    return pd.DataFrame(pieces)
+
+
+def correlate_tile(tile: tuple[int, int, int], members: pd.DataFrame) -> pd.DataFrame:
+    """The pieces of a tile, from the day sets of the members of its two blocks."""
+    rows, columns = _sides(tile, members)
+    sums = _correlations(list(rows["days"]), list(columns["days"]), rows["job_days"].iat[0])
+    sums *= np.outer(rows["weight"], columns["weight"])
+    return _in_pieces(tile[0], sums, rows, columns, "own_block")
+
+
+def fold_tile(tile: tuple[int, int, int], members: pd.DataFrame, pieces: pd.DataFrame) -> pd.DataFrame:
+    """Add up a tile's rows and columns that now have one ``owner``, and cut it by each one's ``next_block``."""
+    if members.empty:
+        return pd.DataFrame()
+    sums = _assembled(pieces, *(sides := _sides(tile, members)))
+    for side in sides:
+        sums = pd.DataFrame(sums).groupby(side["owner"].to_numpy()).sum().to_numpy().T
+    return _in_pieces(tile[0], sums, *[side[side["cluster"] == side["owner"]] for side in sides], "next_block")
 
 
-def link_block(block: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+def link_block(block: pd.DataFrame, pieces: pd.DataFrame) -> pd.DataFrame:
     """Make every merge inside a block that average linkage is bound to make. Of equal pairs, the lowest goes first.
 
-    ``columns`` lists the job's clusters of the pass before, each with the ``owner`` that it is now part of. Every
-    cluster of the block gives one row. If it was ``merged_into`` a lower one, ``weight`` and ``height`` are the size
-    and the similarity of that merge. If not, the row has its new ``sums`` and its ``nearest`` neighbour.
+    Each cluster comes with its ``nearest`` in any other block and that ``similarity``; a merged one's is at most the
+    mean of its parts'. Each gives one row. If it was ``merged_into`` a lower one, ``weight`` and ``height`` are the
+    size and the similarity of that merge. If not, it ``remains`` with its likely ``nearest``, unless it is the last.
     """
-    block, columns = block.sort_values("cluster"), columns.sort_values("cluster")
-    current, ids = columns[columns["cluster"] == columns["owner"]], block["cluster"].to_numpy()
-    sums, weights = _sums(block, columns), current["weight"].to_numpy(float)
-    own, rows = np.searchsorted(current["cluster"], ids), np.arange(len(block))
-    owners, parents, heights = rows.copy(), rows.copy(), block["height"].to_numpy().copy()
-    sums[rows, own] = -np.inf
+    block = block.sort_values("cluster")
+    ids, rows, sums = block["cluster"].to_numpy(), np.arange(len(block)), _assembled(pieces, block, block)
+    weights, heights, outside = (np.array(block[name], float) for name in ("weight", "height", "similarity"))
+    owners, parents, beyond = rows.copy(), rows.copy(), np.array(block["nearest"])
+    sums[rows, rows] = -np.inf
 
     def means(row: int) -> np.ndarray:
-        return sums[row] / weights / weights[own[row]]
+        return sums[row] / weights / weights[row]
 
     # A merge never raises a cluster's best similarity, so the one remembered is only checked when it comes first.
-    bounds = np.array([means(row)[own].max() for row in rows])
+    bounds = np.array([means(row).max() for row in rows])
     while bounds[first := bounds.argmax()] > -np.inf:
-        best = (to_block := means(first)[own])[second := to_block.argmax()]
+        best = (to_block := means(first))[second := to_block.argmax()]
         if best < bounds[first]:
             bounds[first] = best
-        elif best + _TIE < max(means(first).max(), means(second).max()):
+        elif best + _TIE < max(outside[first], outside[second], means(second).max()):
             bounds[first] = -np.inf
         else:
-            keep, gone = sorted((first, second))
+            keep, gone = both = sorted((first, second))
             sums[keep] += sums[gone]
-            sums[:, own[keep]] += sums[:, own[gone]]
-            sums[gone] = sums[:, own[gone]] = -np.inf
-            weights[own[[keep, gone]]] = weights[own[[keep, gone]]].sum()
-            heights[[keep, gone]] = min(best, *heights[[keep, gone]])
+            sums[:, keep] += sums[:, gone]
+            sums[gone] = sums[:, gone] = -np.inf
+            pulls = outside[both] * weights[both]
+            weights[both] = weights[both].sum()
+            heights[both] = min(best, *heights[both])
+            outside[keep], beyond[keep] = pulls.sum() / weights[keep], beyond[both[pulls.argmax()]]
             bounds[keep], bounds[gone], parents[gone], owners[owners == gone] = best, -np.inf, keep, keep
 
     nearest = np.array([means(row).argmax() for row in rows])
-    similarity = sums[rows, nearest] / weights[nearest] / weights[own]
-    return block[["job_idx", "target", "cluster"]].assign(
+    inside = sums[rows, nearest] / weights[nearest] / weights
+    return block[["job_idx", "target", "cluster", "own_block", "blocks"]].assign(
         owner=ids[owners],
         merged_into=ids[parents],
-        weight=weights[own].astype(np.int64),
+        weight=weights.astype(np.int64),
         height=heights,
-        nearest=current["cluster"].to_numpy()[nearest],
-        similarity=similarity,
-        sums=[row.clip(min=0).tobytes() if best > -np.inf else None for row, best in zip(sums, similarity)],
+        nearest=np.where(inside >= outside, ids[nearest], beyond),
+        similarity=np.maximum(inside, outside),
+        remains=(owners == rows) & (np.maximum(inside, outside) > -np.inf),
     )

@@ -5,18 +5,20 @@ one weighted atom. Those without outliers are at the greatest distance from ever
 job with enough of them to fill all clusters but one needs no distances at all, which is the usual case for a
 large job.
 
-What remains is linked in passes. A job's matrix of summed similarities is stored by rows, which are dealt into
-blocks of bounded size. Each block makes the merges that it can prove, and the next pass adds up the merged columns.
+What remains is linked in passes. A job's clusters are dealt into blocks of bounded size, and its matrix of summed
+similarities is stored as one tile per two blocks. Each block sees only its own tile and one best outside similarity per
+cluster, and makes the merges that it can prove. Tiles are then added up and cut anew, so no group grows with its job.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from daymark.models.linkage import BLOCK_RESULT, link_block
+from daymark.models.linkage import BLOCK_RESULT, PIECE, correlate_tile, fold_tile, link_block
 from daymark.operators.skew import first_per, greatest_per, join_lookup, number_rows
 from daymark.scratch import Scratch
 from daymark.session import materialize, shuffle_partitions
@@ -26,6 +28,7 @@ MAX_CLUSTERS = 5
 BLOCK_CELLS = 8_000_000
 
 _CLUSTER = ["job_idx", "cluster"]
+_TILE = ["job_idx", "block", "other_block"]
 
 
 def _job_plans(series: DataFrame, max_clusters: int) -> DataFrame:
@@ -52,20 +55,35 @@ def _job_plans(series: DataFrame, max_clusters: int) -> DataFrame:
     )
 
 
-def _link_in_blocks(rows: DataFrame, ranks: DataFrame, columns: DataFrame, block_cells: int) -> DataFrame:
-    """One pass over the ``rows`` of all matrices, which fill their blocks in the order of their ``rank``."""
-    count = F.count("*")
-    block_rows = 2 * F.ceil(block_cells / (2 * count))
-    layout = ranks.groupBy("job_idx").agg(block_rows.alias("block_rows"), F.ceil(count / block_rows).alias("blocks"))
+def _in_blocks(ranks: DataFrame, block_cells: int) -> DataFrame:
+    """Each cluster's ``own_block`` of its job's ``blocks``, which fill in the order of ``rank``."""
+    size = max(math.isqrt(block_cells), 2)
+    layout = ranks.groupBy("job_idx").agg(F.ceil(F.count("*") / size).alias("blocks"))
     placed = join_lookup(ranks, layout, ["job_idx"], ["cluster"], salts=4)
-    placed = placed.select(*_CLUSTER, F.floor((F.col("rank") - 1) / F.col("block_rows")).alias("block"))
-    blocks = layout.select("job_idx", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    sides = rows.join(placed, _CLUSTER), join_lookup(columns, blocks, ["job_idx"], ["cluster"], salts=4)
-    tasks, key = shuffle_partitions(rows.sparkSession), ["job_idx", "block"]
-    # Both sides stem from the same rows, so their columns are named anew for Spark to tell them apart.
-    by_block, its_columns = (side.toDF(*side.columns).repartition(tasks, *key).groupBy(*key) for side in sides)
-    linked = by_block.cogroup(its_columns).applyInPandas(link_block, BLOCK_RESULT)
-    return linked.withColumn("remains", F.col("sums").isNotNull())
+    return placed.select(*_CLUSTER, F.floor((F.col("rank") - 1) / size).alias("own_block"), "blocks")
+
+
+def _grouped(rows: DataFrame, *key: str) -> GroupedData:
+    """Two sides of a cogroup stem from the same rows, so their columns are named anew for Spark to tell them apart."""
+    return rows.toDF(*rows.columns).repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
+
+
+def _by_tile(members: DataFrame) -> GroupedData:
+    """Each member in every tile of which its block is a side."""
+    sides = F.col("own_block"), F.col("partner")
+    tiles = [F.struct(one.alias("block"), other.alias("other_block")) for one, other in (sides, sides[::-1])]
+    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return _grouped(paired.select(*members.columns, F.inline(F.array_distinct(F.array(*tiles)))), *_TILE)
+
+
+def _link_in_blocks(members: DataFrame, pieces: DataFrame) -> DataFrame:
+    """One pass of merges. Of the tiles between blocks, only each cluster's nearest is read and not the sums."""
+    within = F.col("block") == F.col("other_block")
+    links = pieces.where(~within).select("job_idx", F.inline(F.arrays_zip("clusters", "nearest", "similarity")))
+    outside = greatest_per(links.withColumnRenamed("clusters", "cluster"), _CLUSTER, ["similarity", "nearest"])
+    alone = {"similarity": F.coalesce("similarity", F.lit(-math.inf)), "nearest": F.coalesce("nearest", "cluster")}
+    blocks = _grouped(members.join(outside, _CLUSTER, "left").withColumns(alone), "job_idx", "own_block")
+    return blocks.cogroup(_grouped(pieces.where(within), "job_idx", "block")).applyInPandas(link_block, BLOCK_RESULT)
 
 
 def _closest_first(outcome: DataFrame) -> DataFrame:
@@ -85,17 +103,19 @@ def _closest_first(outcome: DataFrame) -> DataFrame:
 def _all_merges(atoms: DataFrame, block_cells: int, scratch: Scratch) -> DataFrame:
     """Every merge on the way to one cluster per job: the ``cluster``, what it was ``merged_into``, and how closely."""
     atoms = atoms.withColumnRenamed("atom", "cluster")
-    rows = atoms.withColumns({"height": F.lit(1.0), "sums": F.lit(None).cast("binary")})
-    columns = atoms.withColumn("owner", F.col("cluster"))
-    ranks, merges = number_rows(atoms.select(*_CLUSTER, "days"), ["job_idx"], ["days", "cluster"], "rank"), []
+    ranks = number_rows(atoms.select(*_CLUSTER, "days"), ["job_idx"], ["days", "cluster"], "rank")
+    members, merges = atoms.join(_in_blocks(ranks, block_cells), _CLUSTER).withColumn("height", F.lit(1.0)), []
+    pieces = scratch.keep(_by_tile(members).applyInPandas(correlate_tile, PIECE))
     while True:
-        stored = rows.select(*_CLUSTER, "target", "weight", "height", "sums")
-        rows = scratch.keep(_link_in_blocks(stored, ranks, columns, block_cells))
-        outcome = rows.drop("sums")
+        outcome = scratch.keep(_link_in_blocks(members.drop("days"), pieces))
         merges.append(outcome.where(F.col("merged_into") != F.col("cluster")))
         if outcome.where("remains").isEmpty():
             return reduce(DataFrame.unionByName, merges)
-        ranks, columns = _closest_first(outcome), outcome.select(*_CLUSTER, "owner", "weight")
+        placed = _in_blocks(_closest_first(outcome), block_cells)
+        members = outcome.select(*_CLUSTER, "target", "weight", "height").join(placed, _CLUSTER)
+        moves = placed.select("job_idx", F.col("cluster").alias("owner"), F.col("own_block").alias("next_block"))
+        tiles = _by_tile(outcome.join(moves, ["job_idx", "owner"])).cogroup(_grouped(pieces, *_TILE))
+        pieces = scratch.keep(tiles.applyInPandas(fold_tile, PIECE))
 
 
 def _cut(merges: DataFrame, max_clusters: int, scratch: Scratch) -> DataFrame:
