@@ -1,35 +1,42 @@
-"""Approximate nearest neighbours by inner product, through a permutation index that is sharded by row.
+"""Approximate nearest neighbours by inner product, through a permutation index that is sharded by pivot.
 
-Each task holds the inverted files of one shard and one block of queries. Both are dealt by a hash of the id, so no
-crowd of similar vectors and no popular pivot can make a task larger than another.
+A vector lies in a shard of its nearest pivot, and a query visits only the shards of its own nearest pivots. There the
+inverted files rank the vectors by footrule distance, and the most promising are reranked. Each task holds one shard and
+one block of its visitors, so no crowd of similar vectors or queries can make a task larger than another.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daymark.frames import no_rows
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
-from daymark.llm.permutations import PIVOT, InvertedFiles, choose_pivots, nearest_pivots
+from daymark.llm.permutations import PIVOT, InvertedFiles, Layout, choose_pivots, nearest_pivots
 from daymark.llm.vectors import dimensions, id_and_vector, is_usable, sample_vectors
-from daymark.operators.skew import first_per
-from daymark.session import shuffle_partitions
+from daymark.operators.skew import first_per, join_lookup
+from daymark.session import materialize, shuffle_partitions
 
 _FOUND = "query_id bigint, id bigint, score double"
+_TRUTH = f"{_FOUND}, home bigint, share double"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """A vector lists its ``depth`` nearest of ``pivots`` pivots.
+    """A vector lists its ``depth`` nearest pivots, of which there are ``pivots`` or the square root of all rows.
 
-    Those come from a sample of ``shard_rows`` vectors. On the same sample, ``probe_queries`` queries are answered by
-    brute force, to find how much of a shard must be reranked for ``recall``. Every row is indexed.
+    They are chosen from a sample of ``sample_rows`` vectors, and every row is indexed. Then ``probe_queries`` queries
+    are answered by brute force over the whole index, to find how many pivots a query must visit, and how much of a
+    shard it must rerank, for ``recall``. Clustered vectors need few; vectors without any structure need most.
     """
 
     pivots: int = 1024
@@ -38,6 +45,7 @@ class IndexSettings:
     shard_rows: int = 8192
     block_queries: int = 16_384
     probe_queries: int = 200
+    sample_rows: int = 8192
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,11 +53,82 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), to_matrix(vectors, np.float64), to_matrix(permutations, PIVOT)
 
 
-def _dealt(rows: DataFrame, own: str, every: str, counts: dict[str, int]) -> GroupedData:
-    """The rows by shard and block: each in one of its ``own`` kind, and in all of the other."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
-    dealt = dealt.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))))
-    return dealt.repartition(shuffle_partitions(rows.sparkSession), *counts).groupBy(*counts)
+class PermutationIndex:
+    """The index of ``size`` usable ``rows`` (id, vector) whose vectors have one length."""
+
+    def __init__(self, rows: DataFrame, size: int, settings: IndexSettings) -> None:
+        self._size, self._settings = size, settings
+        sample = sample_vectors(rows, size, settings.sample_rows)[1]
+        self._pivots = choose_pivots(sample, max(settings.pivots, math.isqrt(size)))
+        permuted, sizes = materialize(self._permuted(rows)), np.zeros(len(self._pivots), np.int64)
+        for home, vectors in permuted.groupBy("home").count().collect():
+            sizes[home] = vectors
+        layout = self._layout = Layout(self._pivots, sizes, settings.shard_rows)
+
+        @F.arrow_udf("bigint")
+        def shard(homes: pa.Array, lots: pa.Array) -> pa.Array:
+            return pa.array(layout.shard_of(homes.to_numpy(), lots.to_numpy()))
+
+        self._rows = permuted.withColumn("shard", shard.asNondeterministic()("home", F.xxhash64("id")))
+
+    def _permuted(self, rows: DataFrame) -> DataFrame:
+        pivots, depth = self._pivots, self._settings.depth
+
+        def permute(vectors: pa.Array) -> pa.Array:
+            nearest = nearest_pivots(to_matrix(vectors, np.float64), pivots, depth)
+            packed = from_bytes(nearest, np.arange(len(vectors) + 1) * nearest[0].nbytes).cast(pa.binary())
+            return pa.StructArray.from_arrays([packed, nearest[:, 0].astype(np.int64)], ["permutation", "home"])
+
+        once = rows.groupBy("id").agg(F.min("vector").alias("vector"))
+        seen = portion_udf(permute, "struct<permutation: binary, home: bigint>")("vector")
+        return once.withColumn("seen", seen).select("id", "vector", "seen.*")
+
+    def visits(self, asked: DataFrame, reach: int) -> DataFrame:
+        """Each query once for every ``shard`` of its nearest pivots, until those hold over ``reach`` vectors."""
+        layout = self._layout
+
+        def route(queries: pa.Array) -> pa.Array:
+            return pa.array([layout.shards_near(query, reach) for query in to_matrix(queries, np.float64)])
+
+        routed = self._permuted(asked).withColumn("shard", portion_udf(route, "array<bigint>")("vector"))
+        return materialize(routed).withColumn("shard", F.explode("shard"))
+
+    def _answers(self, visits: DataFrame, answer: Callable[..., tuple], schema: str) -> DataFrame:
+        """What ``answer`` makes of the inverted files of a shard, for each query that visits it."""
+        pivots, tasks = len(self._pivots), shuffle_partitions(visits.sparkSession)
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+
+        def in_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not (len(shard) and len(block)):
+                return fields.empty_table()
+            files, (ids, *queries) = InvertedFiles(*_unpacked(shard), pivots), _unpacked(block)
+            columns = list(zip(*map(partial(answer, files), ids, *queries)))
+            return pa.table([np.repeat(ids, list(map(len, columns[0]))), *map(np.concatenate, columns)], schema=fields)
+
+        blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / self._settings.block_queries).alias("blocks"))
+        every, own = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), F.pmod(F.xxhash64("id"), "blocks")
+        sides = []
+        for rows, block in ((self._rows, every), (visits, own)):
+            dealt = join_lookup(rows, blocks, ["shard"], ["id"], salts=1).withColumn("block", block)
+            sides.append(dealt.toDF(*dealt.columns).repartition(tasks, "shard", "block").groupBy("shard", "block"))
+        return sides[0].cogroup(sides[1]).applyInArrow(in_shard, schema)
+
+    def effort(self, asked: DataFrame, n_asked: int, count: int) -> tuple[int, float]:
+        """How many vectors to reach and what share of a shard to rerank. Each may miss half of what recall allows."""
+        ids, probes = sample_vectors(asked, n_asked, self._settings.probe_queries)
+        everywhere = self.visits(asked.where(F.col("id").isin(ids.tolist())), self._size)
+        truths = self._answers(everywhere, partial(InvertedFiles.truth, count=count), _TRUTH)
+        best = first_per(truths, ["query_id"], [F.desc("score"), "id"], count).collect()
+        before = dict(zip(ids.tolist(), map(self._layout.vectors_before, probes)))
+        needs = [(before[row.query_id][row.home], row.share) for row in best]
+        reach, share = np.quantile(needs or [(1, 1)], math.sqrt(self._settings.recall), axis=0)
+        return max(math.ceil(reach), count), float(share)
+
+    def search(self, asked: DataFrame, n_asked: int, count: int) -> DataFrame:
+        """For each of ``n_asked`` queries, the ``count`` best of every shard that it visits."""
+        reach, share = self.effort(asked, n_asked, count)
+        best = partial(InvertedFiles.search, count=count, share=share)
+        return self._answers(self.visits(asked, reach), best, _FOUND)
 
 
 def nearest_neighbours(
@@ -74,42 +153,8 @@ def nearest_neighbours(
     indexed, wanted = dimensions(rows), dimensions(asked)
     found = [no_rows(embeddings.sparkSession, _FOUND)]
     for length in sorted(indexed.keys() & wanted.keys()):
-        sides = rows.where(is_usable(length)), asked.where(is_usable(length))
-        found.append(_best_of_each_shard(*sides, indexed[length], wanted[length], count, settings))
+        index = PermutationIndex(rows.where(is_usable(length)), indexed[length], settings)
+        found.append(index.search(asked.where(is_usable(length)), wanted[length], count))
     return first_per(reduce(DataFrame.union, found), ["query_id"], [F.desc("score"), "id"], count).select(
         "query_id", F.col("position").alias("rank"), F.col("id").alias(id_column), "score"
     )
-
-
-def _best_of_each_shard(
-    rows: DataFrame, asked: DataFrame, indexed: int, n_asked: int, count: int, settings: IndexSettings
-) -> DataFrame:
-    """Index ``rows``, whose vectors have one length, and find in every shard the best for each query in ``asked``."""
-    counts = {"shard": -(-indexed // settings.shard_rows), "block": -(-n_asked // settings.block_queries)}
-    sample_ids, sample = sample_vectors(rows, indexed, settings.shard_rows)
-    pivots = choose_pivots(sample, settings.pivots)
-    probe_ids, probes = sample_vectors(asked, n_asked, settings.probe_queries)
-    trial = InvertedFiles(sample_ids, sample, nearest_pivots(sample, pivots, settings.depth), len(pivots))
-    share = trial.share_for_recall(
-        probe_ids, probes, nearest_pivots(probes, pivots, settings.depth), count, settings.recall
-    )
-
-    def permute(vectors: pa.Array) -> pa.Array:
-        permutations = nearest_pivots(to_matrix(vectors, np.float64), pivots, settings.depth)
-        return from_bytes(permutations, np.arange(len(vectors) + 1) * permutations[0].nbytes).cast(pa.binary())
-
-    def permuted(table: DataFrame) -> DataFrame:
-        once = table.groupBy("id").agg(F.min("vector").alias("vector"))
-        return once.withColumn("permutation", portion_udf(permute, "binary")("vector"))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            files = InvertedFiles(*_unpacked(shard), len(pivots))
-            for query_id, query, permutation in zip(*_unpacked(block)):
-                ids, scores = files.search(query_id, query, permutation, count, share)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
-
-    shards, blocks = _dealt(permuted(rows), "shard", "block", counts), _dealt(permuted(asked), "block", "shard", counts)
-    return shards.cogroup(blocks).applyInArrow(search, _FOUND)

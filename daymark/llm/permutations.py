@@ -6,13 +6,22 @@ import math
 
 import numpy as np
 
-from daymark.llm.batches import offsets_of
+from daymark.llm.batches import offsets_of, ranges
 from daymark.llm.vectors import directions
 
 PIVOT = np.dtype("<u2")
 _VECTORS_AT_ONCE = 512
 
 
+def _chained(units: np.ndarray) -> np.ndarray:
+    """The directions, each followed by the nearest that is left, so that pivots near each other share shards."""
+    order, left = [0], np.ones(len(units), bool)
+    for _ in range(len(units) - 1):
+        left[order[-1]] = False
+        order.append(np.where(left, units @ units[order[-1]], -np.inf).argmax())
+    return units[order]
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """Directions from the sample, each as far as possible from those before, so that a crowd of copies gets one."""
     units = directions(sample).astype(np.float32)
@@ -21,7 +30,7 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
         nearness = np.maximum(nearness, units @ units[chosen[-1]])
         nearness[chosen[-1]] = np.inf
         chosen.append(nearness.argmin())
-    return units[chosen].astype(np.float64)
+    return _chained(units[chosen]).astype(np.float64)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
@@ -40,6 +49,7 @@ class InvertedFiles:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, permutations: np.ndarray, pivots: int) -> None:
         self._ids, self._vectors, self._depth = ids, vectors, permutations.shape[1]
+        self._homes = permutations[:, 0].astype(np.int64)
         self._squares = np.square(vectors / np.abs(vectors).max()).sum(axis=1)
         rows, ranks = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self._depth)
         self._lengths = np.bincount(permutations.ravel(), minlength=pivots)
@@ -84,13 +94,32 @@ class InvertedFiles:
         rows, scores = self.best(query_id, query, rows, count)
         return self._ids[rows], scores
 
-    def share_for_recall(
-        self, ids: np.ndarray, queries: np.ndarray, permutations: np.ndarray, count: int, recall: float
-    ) -> float:
-        """The share of this shard that must be reranked for these queries to find ``recall`` of their true best."""
-        needed, everything = [], np.arange(len(self._ids))
-        for query_id, query, permutation in zip(ids, queries, permutations):
-            promise = self.promise(query_id, permutation)
-            truth, _ = self.best(query_id, query, everything, count)
-            needed += (promise >= promise[truth, None]).mean(axis=1).tolist()
-        return float(np.quantile(needed, recall)) if needed else 1.0
+    def truth(
+        self, query_id: int, query: np.ndarray, permutation: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """By brute force, the ids and scores of the best, their nearest pivots, and the ``share`` that finds each."""
+        promise = self.promise(query_id, permutation)
+        rows, scores = self.best(query_id, query, np.arange(len(self._ids)), count)
+        return self._ids[rows], scores, self._homes[rows], (promise >= promise[rows, None]).mean(axis=1)
+
+
+class Layout:
+    """All vectors in one line, by their nearest pivot, cut into shards. A popular pivot spans several of them."""
+
+    def __init__(self, pivots: np.ndarray, sizes: np.ndarray, shard_rows: int) -> None:
+        self._pivots, self._sizes, self._starts, self._shard_rows = pivots, sizes, offsets_of(sizes)[:-1], shard_rows
+
+    def shard_of(self, homes: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The shard of each vector, given its nearest pivot and a hash."""
+        return (self._starts[homes] + lots % self._sizes[homes]) // self._shard_rows
+
+    def vectors_before(self, query: np.ndarray) -> np.ndarray:
+        """For each pivot, how many vectors lie with the pivots that are nearer to a query."""
+        order = np.argsort(-(self._pivots @ directions(query[None])[0]), kind="stable")
+        return offsets_of(self._sizes[order])[order.argsort()]
+
+    def shards_near(self, query: np.ndarray, reach: int) -> np.ndarray:
+        """The shards of a query's nearest pivots, of as many as hold more than ``reach`` vectors."""
+        visited = np.flatnonzero((self.vectors_before(query) <= reach) & (self._sizes > 0))
+        first, last = (self.shard_of(visited, np.array(end)) for end in (0, -1))
+        return np.unique(ranges(first, last - first + 1))

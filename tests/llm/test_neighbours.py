@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.llm import queries
-from daymark.llm.neighbours import IndexSettings, nearest_neighbours
+from daymark.llm.neighbours import IndexSettings, PermutationIndex, nearest_neighbours
 from daymark.llm.permutations import InvertedFiles, choose_pivots, nearest_pivots
 from tests.llm.corpus import ODD_VECTORS, embeddings, with_extra_columns
 
@@ -40,6 +40,18 @@ def test_recall_over_several_shards_and_blocks(spark, spread_of_lengths):
     assert recall_of(nearest_neighbours(table, table.where(F.col("vec_id") % 20 == 0), 20, settings), vectors) > 0.95
 
 
+def test_queries_among_clustered_vectors_visit_few_shards_however_many_there_are(spark):
+    rng, settings, visits = np.random.default_rng(3), IndexSettings(shard_rows=100), []
+    for size in (1000, 5000):
+        vectors = rng.permutation(rng.normal(size=(size // 50, 64)).repeat(50, axis=0) + rng.normal(0, 0.4, (size, 64)))
+        table = embeddings(spark, vectors)
+        rows = table.selectExpr("vec_id AS id", "embedding AS vector")
+        index, asked = PermutationIndex(rows, size, settings), rows.where("id % 20 = 0")
+        visits.append(index.visits(asked, index.effort(asked, size // 20, 20)[0]).count())
+    assert visits[1] < 10 * visits[0] and visits[1] < 0.3 * 250 * 50
+    assert recall_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20, settings), vectors) > 0.95
+
+
 def test_ties_in_a_crowd_of_copies_go_to_the_smaller_ids(spark):
     vectors = [*np.random.default_rng(2).normal(size=(200, 64)), *[[2.0] * 64] * 400]
     table = embeddings(spark, vectors)
