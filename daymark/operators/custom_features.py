@@ -76,9 +76,9 @@ def _own_values(histories: DataFrame, functions: Mapping[str, bytes]) -> DataFra
 def named_features(histories: DataFrame, features: Sequence[str | Feature]) -> DataFrame:
     """A row per series and ``feature``, given by its built-in name or as a ``Feature``, with its ``value``.
 
-    Features see the filled values of each series that has at least ten, not all equal. One that raises an error or gives
-    no finite number has ``failed`` there, with a null value and an ``error``, and affects no other row. Unknown and
-    repeated names raise ``ValueError`` before anything is read.
+    Features see the filled values of each series that has at least ten, not all equal. One that raises an error or
+    gives no finite number has ``failed`` there, with a null value and an ``error``, and affects no other row. Unknown
+    and repeated names raise ``ValueError`` before anything is read.
     """
     built_in, own = ([each for each in features if isinstance(each, kind)] for kind in (str, Feature))
     _check_names(built_in, own)

@@ -121,10 +121,14 @@ def current_values(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _ingest(context: JobContext, submissions: DataFrame, staleness_days: int) -> JobResult:
-    """Requests that the log already holds are skipped, so the same folder can be ingested again as it grows."""
+def _ingest(context: JobContext, submissions: DataFrame, ids: DataFrame, staleness_days: int) -> JobResult:
+    """Requests that the log already holds are skipped, so the same folder can be ingested again as it grows.
+
+    The log is read only from the least of the arriving ``ids`` on, so its older files are skipped.
+    """
     warehouse, request = context.warehouse, ["endpoint_path", "request_id"]
-    unseen = submissions.join(warehouse.read(SUBMISSIONS).select(*request).distinct(), request, "left_anti")
+    logged = warehouse.read(SUBMISSIONS).where(F.col("request_id") >= ids.agg(F.min(*ids.columns)).scalar())
+    unseen = submissions.join(logged.select(*request).distinct(), request, "left_anti")
     checked = load(warehouse, unseen, context.now, staleness_days)
     forwarded = forward(warehouse)
     report = checked.agg(F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected"))
@@ -134,9 +138,11 @@ def _ingest(context: JobContext, submissions: DataFrame, staleness_days: int) ->
 
 def ingest_requests(context: JobContext, staleness_days: int = ops.STALENESS_DAYS) -> JobResult:
     """Ingest producers' write batches. The rows are the whole value table."""
-    return _ingest(context, request_submissions(context.table("write_requests")), staleness_days)
+    requests = context.table("write_requests")
+    return _ingest(context, request_submissions(requests), requests.select("request_id"), staleness_days)
 
 
 def ingest_lines(context: JobContext, staleness_days: int = ops.STALENESS_DAYS) -> JobResult:
     """Ingest producers' metric text lines. The rows are the whole value table."""
-    return _ingest(context, line_submissions(context.table("exposition_lines"), context.now), staleness_days)
+    lines = context.table("exposition_lines")
+    return _ingest(context, line_submissions(lines, context.now), lines.select("line_id"), staleness_days)

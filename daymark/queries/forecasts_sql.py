@@ -3,6 +3,11 @@
 from daymark.queries.profiling_sql import SERIES, observed
 from daymark.queries.shared_sql import CATALOG, from_ms, matchers_hold, midnight_ms, utc_day, with_matchers
 
+
+def _weekdays(first: str, last: str) -> str:
+    return f"[({first}) + n::INT FOR n IN range(({last}) - ({first}) + 1) IF isodow(({first}) + n::INT) <= 5]"
+
+
 MATCH_CONFIG_SELECTORS = f"""
 SELECT config_id, {SERIES}, enabled
 FROM ({with_matchers("forecast_configs")}),
@@ -51,8 +56,25 @@ admitted AS (
     FROM observed GROUP BY ALL HAVING bool_and(isfinite(value)) AND count(*) >= max(min_history_points))
 SELECT config_id, {SERIES}, step, history_step_hours, observed_steps, last_value
 FROM admitted JOIN grid USING (config_id)
-WHERE day > last_day
-    AND len([n FOR n IN range(1, day - last_day + 1) IF isodow(last_day + n::INT) <= 5]) <= forecast_horizon_days
+WHERE len({_weekdays("last_day + 1", "day")}) BETWEEN 1 AND forecast_horizon_days
+"""
+
+CHECKED_DAYS = f"""
+WITH in_windows AS (
+    SELECT *, {utc_day("metric_timestamp")} AS day, CASE WHEN isfinite(metric_value) THEN day END AS valued_day
+    FROM ({RESOLVE_FORECAST_CONFIGS}) JOIN ({MATCH_CONFIG_SELECTORS}) USING (config_id)
+    JOIN metric_points USING ({SERIES})
+    WHERE day BETWEEN history_start - 28 AND history_end - 28),
+frames AS (
+    SELECT config_id, {SERIES}, forecast_horizon_days AS horizon, min_history_points,
+        min(valued_day) AS first_day, max(valued_day) AS last_day,
+        arg_max(metric_value, metric_timestamp) FILTER (isodow(valued_day) <= 5) AS baseline
+    FROM in_windows GROUP BY ALL HAVING NOT bool_or(isinf(metric_value)) AND baseline IS NOT NULL),
+ahead AS (
+    SELECT config_id, {SERIES}, unnest(days) AS day, generate_subscripts(days, 1)::INT AS days_ahead, baseline
+    FROM (SELECT *, {_weekdays("last_day + 1", "last_day + 2 * horizon + 2")}[:horizon] AS days FROM frames)
+    WHERE len({_weekdays("first_day", "last_day")}) >= min_history_points)
+SELECT ahead.*, value AS actual FROM ahead LEFT JOIN ({observed()}) USING ({SERIES}, day) WHERE day <= DATE '2026-03-18'
 """
 
 WALK_FORWARD_FOLDS = f"""

@@ -101,7 +101,7 @@ def reorganize_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_metric_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket the fact table by series, and sum up each job's metrics per month through the bucketed join."""
+    """Bucket the fact table by series, so that naming its points moves none, and sum up each metric per month."""
     context = first_run(spark, folder)
     maintenance.reorganize_facts(context, series_buckets=4)
     return maintenance.summarize_months(context).rows

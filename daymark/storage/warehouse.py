@@ -23,6 +23,7 @@ from daymark.operators.skew import join_lookup
 from daymark.session import materialize
 from daymark.storage.files import Files
 
+_FORMAT = 2
 _PART = "part"
 _COMPACTED = "-compacted"
 
@@ -69,9 +70,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.files = Files(spark)
         self._in_transaction = False
-        self._manifest = {"version": 0, "tables": {}, "marks": {}}
+        self._manifest = {"format": _FORMAT, "version": 0, "tables": {}, "marks": {}}
         if newest := self.files.last_match(f"{self.root}/_manifests", "*.json"):
             self._manifest = json.loads(self.files.read_text(newest))
+        if self._manifest.get("format") != _FORMAT:
+            raise ValueError(f"{self.root} holds tables in a layout that this version cannot read")
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

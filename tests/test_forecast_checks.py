@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pytest
 
 from daymark.models.arima import simulate_paths
 from daymark.operators import forecasting

@@ -18,6 +18,7 @@ SOME_COLUMNS = {
     "ingest_forward_lines": ingest_sql.FORWARDED_SAMPLES,
     "reorganize_fact_table": store_sql.MONTHLY_CHUNKS,
     "forecast_on_step_grid": forecasts_sql.GRID_STEPS,
+    "check_forecasts_against_actuals": forecasts_sql.CHECKED_DAYS,
     "refused_json_documents": monitoring_sql.MALFORMED_DOCUMENTS,
     "classify_predictability": classes_sql.PREDICTABILITY_CLASSES,
     "classify_weekly_monthly": classes_sql.WEEKLY_MONTHLY_CLASSES,
