@@ -7,6 +7,7 @@ input's partitioning and however often a task is retried.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -164,6 +165,8 @@ def pack_documents(
     encoder, closing = shared_encoder(spark, tokenizer_file), sentence_ends(Tokenizer.from_file(tokenizer_file))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker outlives its tasks. It may still hold the encoder of an earlier job, which only a collection frees.
+        gc.collect()
         sequence = 0
         for (shard, _), block in regroup(_blocks(batches, 2 * shard_bytes)):
             ids, offsets = _encode(block["text"], encoder().words, end_id)
@@ -172,6 +175,7 @@ def pack_documents(
             sequence = max(sequence, shard * _SEQUENCES_PER_SHARD)
             yield _pieces(block["id"], ids, offsets, cuts, sequence)
             sequence += len(cuts) - 1
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
     return (
