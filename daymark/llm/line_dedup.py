@@ -42,11 +42,11 @@ def line_variants(texts: DataFrame) -> DataFrame:
 
 
 def _real_words(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``words`` of some variants, read again from their first places, so that no other line's need be stored."""
+    """Some variants' ``words`` with spaces between, read again from their first places so that few are stored."""
     wanted = variants.groupBy("first.document").agg(F.collect_list(F.struct("id", "first.position")).alias("wanted"))
     found = with_computed(texts.join(wanted, "document"), lines=F.split("text", "\n"))
     lines = found.select("lines", F.inline("wanted")).select("id", F.get("lines", "position").alias("line")).distinct()
-    return lines.select("id", _words(F.col("line")).alias("words"))
+    return lines.select("id", F.array_join(_words(F.col("line")), " ").alias("words"))
 
 
 def _group_variants(
@@ -61,6 +61,7 @@ def _group_variants(
         involved = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
         words = scratch.keep(_real_words(variants.join(involved, "id", "left_semi"), texts))
         both = pairs.join(words, "id").join(as_other(words, "id", "words"), "other_id")
+        both = both.withColumns({name: F.split(name, " ") for name in ("words", "other_words")})
         return scratch.keep(similar_pairs(both, share_edited).select("id", "other_id"))
 
     editable = variants.where((F.col("n_words") + 1) * share_edited.numerator >= share_edited.denominator)
@@ -89,7 +90,7 @@ def remove_repeated_lines(
 
     Equal lines are always in one group, and no two lines are linked unless their word edit similarity reaches
     ``similarity``. SimHash finds about 99% of the near copies of prose, and fewer right at the threshold; an
-    ``exhaustive`` search finds all, at several times the cost and quadratically in a crowd of half-similar lines.
+    ``exhaustive`` search finds all, at about twice the cost and quadratically in a crowd of half-similar lines.
 
     Lines without a letter or digit always stay. Every row is returned: a text that loses all its lines is empty, and
     a null or empty one is unchanged. Long texts and lines are taken whole. A null id comes first, texts that share an
@@ -107,8 +108,9 @@ def remove_repeated_lines(
         kept = store(_kept_positions(variants, components), "kept-lines")
 
     def remaining(lines: Column) -> Column:
-        wordless = F.array_compact(F.transform(lines, lambda line, position: F.when(~line.rlike(_WORD), position)))
-        positions = F.sort_array(F.concat(wordless, F.coalesce(kept["positions"], F.array())))
+        firsts = F.coalesce(kept["positions"], F.array())
+        others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), firsts)
+        positions = F.sort_array(F.concat(firsts, F.filter(others, lambda at: ~F.get(lines, at).rlike(_WORD))))
         joined = F.array_join(F.transform(positions, lambda position: F.get(lines, position)), "\n")
         return F.struct(joined.alias("text"), (F.array_size(lines) - F.array_size(positions)).alias("removed"))
 

@@ -90,7 +90,7 @@ def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
 
 def test_each_bit_of_a_block_is_the_majority_of_its_voters(spark):
     line = spark.range(1).withColumn("words", F.sequence(F.lit(1), F.lit(24)))
-    hashes = F.transform("words", lambda word: F.xxhash64("seed", word))
+    hashes = F.transform("words", lambda word: F.xxhash64(word.bitwiseXOR(F.col("seed"))))
     expected = set()
     for (ballots,) in line.withColumn("seed", F.explode(F.sequence(F.lit(33), F.lit(36)))).select(hashes).collect():
         for _, voters in groupby(sorted(ballots), lambda ballot: ballot >> 62):
