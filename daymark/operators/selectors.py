@@ -158,7 +158,7 @@ def match_selectors(series: DataFrame, selectors: DataFrame, spread_by: Sequence
 
     A pair for which an expression could not be tested is returned too, as not ``decided``.
     """
-    labels, shape, entries = F.col("labels"), F.col("_shape"), selector_index(selectors)
+    labels, shape, entries = F.col("labels"), F.col("_shape"), materialize(selector_index(selectors))
     index = entries.where(shape["length"] > 0).withColumn("_known", F.lit(True))
     if not (textless := entries.where(shape["length"] == 0)).isEmpty():
         series = materialize(series)
