@@ -14,9 +14,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daymark.session import shuffle_partitions
 from daymark.sources.tables import SCHEMAS
 from daymark.storage.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamContext:
@@ -76,4 +79,10 @@ class StreamContext:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("append").option("checkpointLocation", self.checkpoint_folder)
-        return writer.foreachBatch(handle).trigger(**trigger).start()
+        # A stream copies the session's settings as it starts, and each batch commits a file per state partition.
+        settings, wanted = self.spark.conf, self.spark.conf.get(_PARTITIONS)
+        settings.set(_PARTITIONS, shuffle_partitions(self.spark))
+        try:
+            return writer.foreachBatch(handle).trigger(**trigger).start()
+        finally:
+            settings.set(_PARTITIONS, wanted)
