@@ -21,10 +21,10 @@ def checked_days(forecasts: DataFrame, points: DataFrame, today: date) -> DataFr
     The actual value is the day's latest finite one; a day without is "missing" and is not filled. Only the points of
     the forecast series, from their first forecast day on, are shuffled.
     """
-    actual = F.col("actual")
+    actual, days_ahead = F.col("actual"), F.zeroifnull("days_before") + F.col("pos") + 1
     days = (
-        forecasts.select("config_id", *SERIES_ID, "baseline", F.posexplode(F.arrays_zip("future", *BANDS)))
-        .withColumns({"day": F.date_from_unix_date("col.future"), "days_ahead": F.col("pos") + 1})
+        forecasts.select("config_id", *SERIES_ID, "baseline", "days_before", F.posexplode(F.arrays_zip("future", *BANDS)))
+        .withColumns({"day": F.date_from_unix_date("col.future"), "days_ahead": days_ahead})
         .withColumns({band: F.col("col")[band] for band in BANDS})
         .where(F.col("day") <= F.lit(today))
     )

@@ -1,18 +1,20 @@
 """Fit one model per series, with all series in parallel.
 
 Each operator returns *fits*: one row per series with its ``future`` days and the model's answer ``fit``, whose
-fields are null if the series was skipped or its fit failed. ``forecast_days`` turns fits into one row per day.
+fields are null if the series was skipped or its fit failed. ``forecast_days`` turns fits into one row per day. A
+horizon that comes from a configuration can be of any length, so there a series has one row per slice of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.functions.calendar import SECONDS_PER_DAY, next_weekdays
+from daymark.functions.calendar import SECONDS_PER_DAY, next_weekdays, weekday_at, weekday_number
 from daymark.functions.labels import label_json, with_labels
 from daymark.models.arima import USUAL_ORDER, forecast_arima, forecast_by_order, simulate_paths
 from daymark.models.trend import forecast_trend
@@ -24,8 +26,8 @@ from daymark.operators.skew import greatest_per, join_lookup
 
 HORIZON = 20
 ADAPTIVE_HORIZON = 90
-# A century of weekdays. A run that asks for more fails by itself, before it can exhaust an executor.
-MAX_HORIZON = 26_100
+# A slice of a configured horizon holds about so many values: two years of weekdays.
+SLICE_VALUES = 520
 MIN_HISTORY = 30
 FLOOR_FLEXIBILITY = 0.5
 INTERVAL_WIDTH = 0.95
@@ -64,8 +66,12 @@ def _days_ahead(horizon: int) -> Column:
     return F.sequence(last + 1, last + horizon)
 
 
+def _last_day() -> Column:
+    return F.date_from_unix_date(F.array_max("days"))
+
+
 def _weekdays_ahead(horizon: Column) -> Column:
-    return F.transform(next_weekdays(F.date_from_unix_date(F.array_max("days")), horizon), F.unix_date)
+    return F.transform(next_weekdays(_last_day(), horizon), F.unix_date)
 
 
 def _cap() -> Column:
@@ -150,14 +156,17 @@ def _training_frames(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.groupBy(*keys).agg(usable).join(as_arrays(weekday_frames(clean, keys), keys), list(keys), "left")
 
 
+def _has_history() -> Column:
+    return F.col("usable") & (F.size("values") >= F.col("min_history_points"))
+
+
 def with_model_fit(frames: DataFrame, within_day: Column) -> DataFrame:
     """Add the ``fit`` by its ``model`` to each ``usable`` frame that has ``min_history_points`` and a ``future``.
 
     Logistic growth needs values that are not negative and a cap above them; without such a cap it takes its own.
     Changepoints outside a frame are passed over.
     """
-    model, enough = F.col("model"), F.col("usable") & (F.size("values") >= F.col("min_history_points"))
-    first, last = F.array_min("days"), F.array_max("days")
+    model, first, last = F.col("model"), F.array_min("days"), F.array_max("days")
     cap = F.when(model["cap"] > F.array_max("values"), model["cap"]).otherwise(_cap())
     seasons = {
         "daily": within_day,
@@ -165,7 +174,7 @@ def with_model_fit(frames: DataFrame, within_day: Column) -> DataFrame:
         "yearly": F.coalesce(model["yearly_seasonality"], last - first >= 730),
     }
     fit = trend_fit(
-        _values_if(enough & (F.size("future") > 0)),
+        _values_if(_has_history() & (F.size("future") > 0)),
         seasons=season_names(list(seasons)),
         flexibility=model["changepoint_prior_scale"],
         changepoints=F.filter(model["changepoints"], lambda day: (day > first) & (day < last)),
@@ -181,34 +190,54 @@ def with_model_fit(frames: DataFrame, within_day: Column) -> DataFrame:
     return frames.withColumns(seasons).withColumn("fit", fit)
 
 
-def _model_fits(frames: DataFrame, *kept: Column | str) -> DataFrame:
-    """Fit each weekday frame for its ``forecast_horizon_days``."""
-    future = _weekdays_ahead(F.when(~is_too_far_ahead(), F.col("forecast_horizon_days")))
+def _model_fits(frames: DataFrame, future: Column, *kept: Column | str) -> DataFrame:
     return with_model_fit(frames.withColumn("future", future), within_day=F.lit(False)).select(*kept, "future", "fit")
 
 
-def is_too_far_ahead() -> Column:
-    """Whether a configuration asks for more than ``MAX_HORIZON`` days, and so gets no forecast."""
-    return F.col("forecast_horizon_days") > MAX_HORIZON
+def outlasts_calendar(day: Column) -> Column:
+    """Whether the ``forecast_horizon_days`` weekdays after a day go past the year 9999, and so have no dates."""
+    return F.col("forecast_horizon_days") > weekday_number(F.lit(date.max)) - weekday_number(day)
+
+
+def in_slices(frames: DataFrame, last_day: Column, values_per_day: Column) -> DataFrame:
+    """Each frame once per slice of its horizon: ``slice_days`` weekdays after the day ``slice_after``.
+
+    ``days_before`` counts the weekdays of the earlier slices. A fit is deterministic and quick, so each slice repeats
+    it, and no row grows with the horizon. A frame that cannot be forecast has one empty slice.
+    """
+    possible, before = _has_history() & ~outlasts_calendar(last_day), F.col("days_before")
+    horizon = F.greatest(F.when(possible, F.col("forecast_horizon_days")), F.lit(0))
+    length = F.ceil(SLICE_VALUES / F.greatest(values_per_day, F.lit(1))).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(horizon - 1, F.lit(0)), length)
+    return frames.withColumn("days_before", F.explode(starts)).withColumns(
+        {"slice_after": weekday_at(weekday_number(last_day) + before), "slice_days": F.least(length, horizon - before)}
+    )
+
+
+def series_outcomes(fits: DataFrame) -> DataFrame:
+    """Per configuration and series, over all its slices: whether it was ``fitted`` in full, or else any ``error``."""
+    fitted = F.bool_or(is_fitted()) & (F.count("fit.error") == 0)
+    return fits.groupBy("config_id", *SERIES_ID).agg(fitted.alias("fitted"), F.min("fit.error").alias("error"))
 
 
 def configured_fits(configs: DataFrame, days: DataFrame, *carried: str) -> DataFrame:
-    """Per configuration and series with ``days`` in its window, its model of their weekday frame.
+    """Per configuration, series with ``days`` in its window and slice of its horizon, its model of the weekday frame.
 
     The ``baseline`` is the frame's last value, the forecast that any model has to beat.
     """
     keys, baseline = ["config_id", *SERIES_ID], F.try_element_at("values", F.lit(-1)).alias("baseline")
     settings = configs.select("config_id", "model", "forecast_horizon_days", "min_history_points", *carried)
     frames = join_lookup(_training_frames(days, keys), settings, ["config_id"], SERIES_ID)
-    return _model_fits(frames, *keys, *carried, baseline)
+    future = F.transform(next_weekdays(F.col("slice_after"), F.col("slice_days")), F.unix_date)
+    return _model_fits(in_slices(frames, _last_day(), F.lit(1)), future, *keys, *carried, baseline, "days_before")
 
 
 def parameter_set_fits(models: DataFrame, days: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Per series and ``parameter_set``, of which there are a handful, that set's ``model`` of the weekday frame."""
     listed = models.agg(F.collect_list(F.struct("parameter_set", "model"))).scalar()
-    settings = {"sets": listed, "forecast_horizon_days": F.lit(horizon), "min_history_points": F.lit(MIN_HISTORY)}
+    settings = {"sets": listed, "min_history_points": F.lit(MIN_HISTORY)}
     frames = _training_frames(by_series(days), SERIES_ID).withColumns(settings).select("*", F.inline_outer("sets"))
-    return _model_fits(frames, *SERIES_ID, "parameter_set", "model")
+    return _model_fits(frames, _weekdays_ahead(F.lit(horizon)), *SERIES_ID, "parameter_set", "model")
 
 
 def forecast_levels(fits: DataFrame) -> DataFrame:

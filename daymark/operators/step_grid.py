@@ -16,7 +16,7 @@ from daymark.functions.numbers import floor_div, is_infinite
 from daymark.operators.catalog import SERIES_ID
 from daymark.operators.daily import by_series
 from daymark.operators.forecast_configs import selected_points
-from daymark.operators.forecasting import is_too_far_ahead, with_model_fit
+from daymark.operators.forecasting import in_slices, with_model_fit
 from daymark.operators.skew import join_lookup
 
 GRID_SETTINGS = ("history_start", "history_end", "history_step_hours")
@@ -61,17 +61,19 @@ def observed_steps(configs: DataFrame, selection: DataFrame, points: DataFrame)
     )
 
 
-def _steps_ahead(last_step: Column) -> Column:
-    """The steps on the ``forecast_horizon_days`` weekdays after the day of a step."""
-    horizon, day = F.when(~is_too_far_ahead(), F.greatest("forecast_horizon_days", F.lit(0))), _day_of(last_step)
+def _steps_ahead(day: Column, weekdays: Column) -> Column:
+    """The steps on so many weekdays after a day."""
     first = _step_from(_opening(day) + HOURS_PER_DAY)
-    last = _opening(weekday_at(weekday_number(day) + horizon)) + HOURS_PER_DAY - 1
+    last = _opening(weekday_at(weekday_number(day) + weekdays)) + HOURS_PER_DAY - 1
     steps = F.when(first <= last, F.sequence(first, last, "history_step_hours")).otherwise(F.array())
     return F.filter(steps, lambda step: is_weekday(_day_of(step)))
 
 
 def step_fits(configs: DataFrame, steps: DataFrame, *carried: str) -> DataFrame:
-    """Per configuration and series with ``observed_steps``, its model of them. ``future`` is in fractions of days."""
+    """Per configuration, series with ``observed_steps`` and slice of its horizon, its model of those steps.
+
+    ``future`` is in fractions of days.
+    """
 
     def in_days(hours: Column) -> Column:
         return F.transform(hours, lambda hour: hour / HOURS_PER_DAY)
@@ -88,8 +90,9 @@ def step_fits(configs: DataFrame, steps: DataFrame, *carried: str) -> DataFrame:
         join_lookup(series, configs.select(*settings), ["config_id"], SERIES_ID),
         days=in_days(F.col("observed.step")),
         values=F.col("observed.value"),
-        future=in_days(_steps_ahead(F.col("last_step"))),
     )
+    slices = in_slices(frames, _day_of(F.col("last_step")), HOURS_PER_DAY / F.col("history_step_hours"))
+    slices = with_computed(slices, future=in_days(_steps_ahead(F.col("slice_after"), F.col("slice_days"))))
     within_day = (F.col("history_step_hours") < HOURS_PER_DAY) & F.col("model.daily_seasonality")
-    described = "history_step_hours", "observed_steps", "last_value"
-    return with_model_fit(frames, within_day).select(*_KEYS, *described, *carried, "future", "fit")
+    described = "history_step_hours", "observed_steps", "last_value", "days_before"
+    return with_model_fit(slices, within_day).select(*_KEYS, *described, *carried, "future", "fit")

@@ -27,11 +27,11 @@ FORECAST_METADATA = Table(
     key=(*SERIES_ID, "run_id"),
     partition=lambda: F.col("run_id"),
 )
-# Every configured daily forecast as it was made, and a row without a series for each run.
+# Every slice of a configured daily forecast as it was made, and a row without a series for each run.
 ISSUED = Table(
     "issued_forecasts",
     """business_date date, config_id bigint, run_id bigint, job_idx bigint, metric_id bigint, baseline double,
-    future array<int>, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>""",
+    days_before int, future array<int>, yhat array<double>, yhat_lower array<double>, yhat_upper array<double>""",
 )
 FORECAST_PATHS = Table(
     "forecast_paths",
@@ -231,12 +231,13 @@ def _config_outcomes(runs: DataFrame, selection: DataFrame, fits: DataFrame) ->
     That makes its run partial. A run has failed only if it could not be carried out at all.
     """
     tested = selection.groupBy("config_id").agg(F.bool_and("decided").alias("decided"))
-    fitted = fits.groupBy("config_id").agg(
+    fitted = forecasting.series_outcomes(fits).groupBy("config_id").agg(
         F.count("*").alias("series_count"),
-        F.count_if(forecasting.is_fitted()).alias("success_count"),
-        F.min("fit.error").alias("series_error"),
+        F.count_if("fitted").alias("success_count"),
+        F.min("error").alias("series_error"),
     )
-    broken_off = F.when(~F.col("decided"), UNTESTABLE).when(forecasting.is_too_far_ahead(), "the horizon is too long")
+    endless = forecasting.outlasts_calendar(F.least("history_start", "business_date"))
+    broken_off = F.when(~F.col("decided"), UNTESTABLE).when(endless, "the horizon goes past the year 9999")
     failed = F.col("series_count") - F.col("success_count")
     return (
         runs.join(tested, "config_id", "left")
@@ -303,13 +304,14 @@ def forecast_configured(
         written = facts.upsert(points)
         closed = log.close(_config_outcomes(opened, selection, fits))
 
+    unconverged = fits.where(F.col("days_before") == 0).agg(_unconverged(fits)).scalar()
     report = (
         closed.agg(
             total("success_count").alias("series_processed"),
             total("failed_count").alias("failed_series"),
             F.count_if((F.col("status") == "failed") | (F.col("error_message") == MALFORMED)).alias("failed_selectors"),
         )
-        .withColumns({"points_written": count_of(written), "unconverged": fits.agg(_unconverged(fits)).scalar()})
+        .withColumns({"points_written": count_of(written), "unconverged": unconverged})
         .withColumn("status", run_status(F.col("series_processed"), F.col("failed_series") + F.col("failed_selectors")))
     )
     if not as_points:
