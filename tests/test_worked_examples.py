@@ -6,7 +6,21 @@ import pytest
 
 from daymark.operators.classification import classify
 from daymark.queries import query_functions
-from tests.builders import NAN, daily_points, execution, frame, logged_day, sample, tuples, write_tables
+from tests.builders import (
+    INF,
+    NAN,
+    at,
+    daily_points,
+    entry,
+    execution,
+    frame,
+    logged_day,
+    ms,
+    sample,
+    selector_run,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -79,3 +93,69 @@ def test_executions_are_judged_by_exit_code_then_by_counters(run):
     assert tuples(run("execution_status", job_executions=executions).drop("job_type")) == [
         (1, 3, 1, "partial_success", 75), (2, 0, 2, "error", 0), (3, 100, 0, "success", 100), (4, 5, 0, "failure", 100),
     ]
+
+
+def test_a_gap_of_two_days_is_filled_in_four_ways_but_gets_no_z_score(run):
+    filled = run("regularize_daily", metric_points=daily_points(1, [1, None, NAN, 7, 4]) + daily_points(2, [3]))
+    assert [row[3:] for row in tuples(filled)] == [
+        (True, 1, 1, 1, 1),
+        (False, 1, 7, pytest.approx(3), 4),
+        (False, 1, 7, pytest.approx(5), 4),
+        (True, 7, 7, 7, 7),
+        (True, 4, 4, 4, 4),
+        (True, 3, 3, 3, 3),
+    ]
+    scores = tuples(run("series_zscores"), "metric_id", "value", "z")
+    assert scores == [pytest.approx(row) for row in [(1, 1, -1), (1, 4, 0), (1, 7, 1), (2, 3, 0)]]
+
+
+def test_a_jump_is_dated_by_its_step_and_refers_to_the_last_day_with_data(run):
+    points = daily_points(1, [0] * 183 + [None] * 2 + [9] * 15) + daily_points(2, [4] * 200)
+    found = run("changepoint_dates", metric_points=points)
+    assert tuples(found, "metric_id", "changepoint", "previous_day") == [(1, date(2026, 3, 3), date(2026, 2, 28))]
+
+
+def test_admission_gives_the_first_reason_that_applies(run):
+    values = {2: [NAN, NAN], 3: [1, NAN, -INF], 4: [1] * 59 + [NAN], 5: [1] * 60}
+    points = [point for number, series in values.items() for point in daily_points(number, series)]
+    judged = run("series_admission", metric_points=points, metric_catalog=[entry(1, number) for number in range(1, 6)])
+    assert tuples(judged.drop("job_idx")) == [
+        (1, 0, 0, 0, 0, "no_data"),
+        (2, 2, 2, 0, 0, "all_nan"),
+        (3, 3, 1, 1, 1, "infinite"),
+        (4, 60, 1, 0, 59, "too_short"),
+        (5, 60, 0, 0, 60, "admitted"),
+    ]
+
+
+def test_five_folds_need_130_days_and_the_last_ends_with_the_series(run):
+    folds = run("walk_forward_folds", metric_points=daily_points(1, [1] * 133) + daily_points(2, [1] * 129))
+    assert tuples(folds, "metric_id", "train_days", "test_end") == [
+        (1, 60, date(2026, 1, 17)),
+        (1, 74, date(2026, 1, 31)),
+        (1, 89, date(2026, 2, 15)),
+        (1, 104, date(2026, 3, 2)),
+        (1, 119, date(2026, 3, 17)),
+    ]
+
+
+def test_a_selector_resumes_at_its_latest_progress_even_if_an_older_run_got_further(run):
+    runs = [selector_run(1, "a", "03-16"), selector_run(2, "a", "03-10"), selector_run(3, "a", status="failed")]
+    assert tuples(run("extract_resume_points", selector_runs=[*runs, selector_run(4, "a", job_id="other")])) == [
+        ("hourly", "a", 3, "failed", 2, at("03-10")), ("other", "a", 4, None, None, at("02-16 09:00")),
+    ]
+
+
+def test_failures_are_numbered_newest_first_and_an_empty_message_counts(run):
+    messages = {("03-10", "03-11"): "old", ("03-11", "03-14"): "", ("03-12", "03-14"): "tie", ("03-13", "03-15"): None}
+    log = [logged_day("shop", *days, error_message=message) for days, message in messages.items()]
+    failures = run("failed_extractions", extraction_log=log)
+    assert tuples(failures, "position", "error_message") == [(1, "tie"), (2, ""), (3, "old")]
+
+
+def test_freshness_keeps_spellings_apart_and_looks_back_30_days_from_now(run):
+    sent = {"02-16 09:00": "old", "03-17": "1/3/2026", "03-18 09:00": "01/03/2026", "03-18 09:01": "1/3/2026"}
+    samples = [sample(time, job="shop", biz_date=spelling) for time, spelling in sent.items()]
+    assert tuples(run("latest_submission_by_biz_date", store_samples=samples)) == [
+        ("shop", "01/03/2026", ms("03-18 09:00")), ("shop", "1/3/2026", ms("03-17")),
+    ]
