@@ -12,6 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from daymark.plans import assess, forecast, ingest, load_points, maintenance, report
+from daymark.plans.audit_configs import audit_configs
 from daymark.plans.check_forecasts import check_forecasts
 from daymark.plans.collect import collect_feeds
 from daymark.plans.context import JobContext
@@ -48,6 +49,7 @@ JOBS = {
     "assess": assess.assess_series,
     "compare-sets": assess.compare_sets,
     "draft-config": assess.draft_config,
+    "audit-configs": audit_configs,
     "classify": assess.classify_series,
     "backtest": assess.backtest_series,
     "forecast-configured": forecast.forecast_configured,

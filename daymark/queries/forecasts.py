@@ -12,6 +12,7 @@ from daymark.operators.classification import class_shares
 from daymark.operators.forecasting import BANDS, forecast_days, saturating_fits
 from daymark.operators.selectors import parse_selectors
 from daymark.plans import assess, forecast
+from daymark.plans.audit_configs import audit_configs
 from daymark.plans.check_forecasts import check_forecasts
 from daymark.plans.forecast_models import run_models
 from daymark.queries.snapshot import AS_OF, BUSINESS_DATE, first_run, last_year
@@ -20,12 +21,20 @@ from daymark.sources.tables import read_table
 
 
 def match_config_selectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog series that each forecast configuration picks, enabled or not."""
+    """The catalog series that each forecast configuration picks, enabled or not.
+
+    Pairs for which that cannot be decided are counted by ``audit_forecast_configs``.
+    """
     configs = parse_selectors(read_table(spark, folder, "forecast_configs"))
     selection = forecast_configs.selected_series(configs, read_table(spark, folder, "metric_catalog"), "enabled")
     return selection.where("decided").drop("decided")
 
 
+def audit_forecast_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: the series it picks, cannot test or loses to another, and the settings that have no effect."""
+    return audit_configs(first_run(spark, folder)).rows
+
+
 def resolve_forecast_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Each enabled configuration's settings and history window, and how much work it selects."""
     configs = forecast_configs.enabled_configs(read_table(spark, folder, "forecast_configs"), AS_OF)

@@ -16,6 +16,14 @@ FROM ({with_matchers("forecast_configs")}),
 WHERE {matchers_hold("full_labels")}
 """
 
+OVERRIDDEN_SERIES = f"""
+WITH matches AS ({MATCH_CONFIG_SELECTORS}),
+contested AS (
+    SELECT config_id, max(config_id) FILTER (enabled) OVER (PARTITION BY {SERIES}) > config_id AS lost FROM matches)
+SELECT config_id, enabled, count(contested.config_id) AS series, count(*) FILTER (lost) AS overridden_series
+FROM forecast_configs LEFT JOIN contested USING (config_id) GROUP BY ALL
+"""
+
 RESOLVE_FORECAST_CONFIGS = f"""
 WITH matches AS ({MATCH_CONFIG_SELECTORS}),
 settings AS (

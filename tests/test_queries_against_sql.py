@@ -17,6 +17,7 @@ WHOLE = {name: sql for name, function in query_functions().items() if (sql := _s
 SOME_COLUMNS = {
     "ingest_forward_lines": ingest_sql.FORWARDED_SAMPLES,
     "reorganize_fact_table": store_sql.MONTHLY_CHUNKS,
+    "audit_forecast_configs": forecasts_sql.OVERRIDDEN_SERIES,
     "forecast_on_step_grid": forecasts_sql.GRID_STEPS,
     "check_forecasts_against_actuals": forecasts_sql.CHECKED_DAYS,
     "refused_json_documents": monitoring_sql.MALFORMED_DOCUMENTS,
