@@ -45,12 +45,14 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: how many secrets each fixed pattern finds, a digest of those spans, and all spans."""
+    """Per document: how many secrets each fixed pattern finds, a digest of those, and all spans with their formats."""
+    formats = F.transform("secrets", lambda span: F.concat_ws(":", span["format"], F.round(span["score"], 1)))
     return find_secrets(_documents(spark, sf_dir), starter_grammar()).select(
         "doc_id",
         *[F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FIXED_PATTERNS],
         F.sha2(_listed(_of_kinds(*FIXED_PATTERNS)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
+        F.array_join(formats, ",").alias("formats"),
     )
 
 

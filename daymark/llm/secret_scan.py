@@ -30,7 +30,9 @@ _RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2}"
 _ANY_RUN = r"[A-Za-z0-9+/_.-]{20}"
 _PART = re.compile(r"[A-Za-z0-9_-]{20,}")
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "score": pa.float64()}
+)
 
 type Span = tuple[str, int, int, float | None]
 
@@ -115,6 +117,15 @@ class SecretGrammar:
                 found[row].append((kind, start, end, score))
         return [_outermost(spans) for spans in found]
 
+    def judged_spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, str, float]]]:
+        """The kind, start and end of all ``spans``, fixed ones too, with their likeliest secret format and score."""
+        found, values = self.spans(texts), []
+        for row, spans in enumerate(found):
+            text = texts[row].as_py() if spans else ""
+            values += [text[start:end] for _, start, end, _ in spans]
+        judged = zip(*self.judge(values))
+        return [[(*span[:3], *next(judged)) for span in spans] for spans in found]
+
 
 def _outermost(spans: list[Span]) -> list[Span]:
     kept, covered = [], 0
@@ -141,16 +152,19 @@ def starter_grammar() -> SecretGrammar:
 
 
 def find_secrets(documents: DataFrame, grammar: SecretGrammar, text_column: str = "text") -> DataFrame:
-    """Add ``secrets``: the kind, start, end and score of each, in code points from 0 with the end excluded.
+    """Add ``secrets``: the kind, start and end of each, in code points from 0 with the end excluded.
+
+    Each also has its likeliest learned ``format`` and that format's ``score``, which tells a real key from a
+    placeholder that a fixed pattern took. They are ordered by start, then as ``FIXED_PATTERNS`` lists them, then
+    learned ones.
 
-    They are ordered by start, then as ``FIXED_PATTERNS`` lists them, then learned ones; only those have a score.
     For an assignment the span is the value. Texts are scanned whole and nothing is shuffled. Null and empty texts
     have no secrets, repeated rows get the same, and an empty table gives an empty one. Other columns pass through,
     null or not; one named ``secrets`` is replaced.
     """
     scan = portion_udf(
-        lambda texts: pa.array(grammar.spans(texts), pa.list_(_SPAN)),
-        "array<struct<kind: string, start: bigint, end: bigint, score: double>>",
+        lambda texts: pa.array(grammar.judged_spans(texts), pa.list_(_SPAN)),
+        "array<struct<kind: string, start: bigint, end: bigint, format: string, score: double>>",
     )
     return documents.withColumn("secrets", scan(text_or_empty(text_column)))
 
