@@ -1,21 +1,26 @@
 """Allow or block URLs: by rules where one fits, else by logistic regression on hashed character n-grams.
 
-Parsing, features, scores and rules are Spark expressions in a single projection.
+Parsing, features, scores and a handful of rules are Spark expressions in a single projection. A table of rules, such
+as a block list, is joined on the suffixes of each host instead.
 """
 
 from __future__ import annotations
 
 import json
 import string
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daymark.operators.skew import greatest_per, join_lookup
+from daymark.session import materialize
+
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
+_PLACE = ["host", "path"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -97,10 +102,46 @@ def _fitting_rule(rules: Mapping[str, str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def _check_verdicts(verdicts: Iterable[str | None]) -> None:
+    if unknown := set(verdicts) - {ALLOW, BLOCK}:
+        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(map(str, unknown))}")
+
+
+def _with_listed_rules(located: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    _check_verdicts(rules.values())
+    blocks = F.col("rule").isin([rule for rule, verdict in rules.items() if verdict == BLOCK])
+    verdict = F.when(blocks, BLOCK).when(F.col("rule").isNotNull(), ALLOW)
+    return located.withColumn("rule", _fitting_rule(rules)).withColumn("verdict", verdict)
+
+
+def _with_joined_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """A URL looks up each suffix of its host, then its path cut to each length that the rules there have.
+
+    Both are equality joins, so a host with many rules costs a URL no more than those rules' distinct lengths.
+    """
+    rules = rules.select("rule", "verdict").dropna(subset="rule")
+    domain = _lowered(F.substring_index("rule", "/", 1))
+    verdicts, most_labels = rules.agg(F.collect_set(F.struct("verdict")), F.max(F.size(F.split(domain, r"\.")))).first()
+    _check_verdicts(row.verdict for row in verdicts)
+    rules = rules.withColumns({"domain": domain, "start": F.substr("rule", F.length(domain) + 1)})
+
+    labels = F.split("host", r"\.")
+    counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels or 1)))
+    suffixes = F.transform(counts, lambda count: F.array_join(F.slice(labels, -count, count), "."))
+    probes = located.select(*_PLACE).distinct().withColumn("domain", F.explode(suffixes))
+    lengths = rules.select("domain", F.length("start").alias("length")).distinct()
+    probes = join_lookup(probes, lengths, ["domain"], _PLACE).where(F.length("path") >= F.col("length"))
+    fitting = join_lookup(probes.withColumn("start", F.left("path", "length")), rules, ["domain", "start"], _PLACE)
+    sizes = {"rule_length": F.length("rule"), "domain_length": F.length("domain")}
+    best = greatest_per(fitting.withColumns(sizes), _PLACE, [*sizes, "verdict", "rule"]).drop(*sizes)
+    # Adaptive execution splits a much repeated URL only if neither side of the join ends in an aggregate.
+    return located.drop("rule", "verdict").join(materialize(best), _PLACE, "left")
+
+
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Mapping[str, str] | None = None,
+    rules: Mapping[str, str] | DataFrame | None = None,
     url_column: str = "url",
     threshold: float = 0.5,
 ) -> DataFrame:
@@ -108,18 +149,18 @@ def judge_urls(
 
     ``rules`` maps a host and the start of a path, as in ``example.org/shop/``, to ``allow`` or ``block``. A rule
     also fits all subdomains. Without one, a URL is blocked if its score is above ``threshold``; a tie is allowed.
+    More than some dozen rules belong in a table of ``rule`` and ``verdict``, which may be of any size. There a null
+    rule is left out, and one that is listed with both verdicts blocks.
 
     A URL that is null, empty or without ``://`` has an empty host and path, and the intercept decides. Long ones are
     scored whole, repeated rows alike, and an empty table gives an empty one. Other columns pass through, null or not;
     any with the name of a result is replaced.
     """
-    rules = rules or {}
-    if unknown := set(rules.values()) - {ALLOW, BLOCK}:
-        raise ValueError(f"a rule must {ALLOW} or {BLOCK}, not {sorted(unknown)}")
-    blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
-    blocked = F.when(F.col("rule").isNull(), F.col("block_score") > threshold).otherwise(F.col("rule").isin(blocking))
-    return (
-        pages.withColumns(host_and_path(F.col(url_column).cast("string")))
-        .withColumns({"rule": _fitting_rule(rules), "block_score": model.block_probability()})
-        .withColumn("verdict", F.when(blocked, BLOCK).otherwise(ALLOW))
-    )
+    located = pages.withColumns(host_and_path(F.col(url_column).cast("string")))
+    if isinstance(rules, DataFrame):
+        ruled = _with_joined_rules(located, rules)
+    else:
+        ruled = _with_listed_rules(located, rules or {})
+    by_score = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
+    scored = ruled.withColumn("block_score", model.block_probability())
+    return scored.withColumn("verdict", F.coalesce("verdict", by_score))

@@ -43,6 +43,36 @@ def test_odd_long_and_repeated_urls_beside_clashing_columns(spark):
     assert judge_urls(pages.limit(0), model).collect() == []
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_table_of_thousands_of_rules_judges_as_a_handful_do(spark, request, large):
+    if large:
+        request.getfixturevalue("many_partitions")
+    listed = [*queries.URL_RULES.items(), (None, None), ("Both.test", "allow"), ("Both.test", "block")]
+    listed += [("a.tie.test/", "allow"), ("tie.test/ab", "block")]
+    listed += [(rule, "block") for n in range(2000) for rule in (f"site{n}.test/", f"videos.test/watch/{n}")]
+    cases = [
+        *CASES,
+        ("http://www.site7.test/x", "www.site7.test", "/x", "site7.test/", "block"),
+        ("http://videos.test/watch/12345", "videos.test", "/watch/12345", "videos.test/watch/1234", "block"),
+        ("http://both.test", "both.test", "", "Both.test", "block"),
+        ("http://a.tie.test/abc", "a.tie.test", "/abc", "a.tie.test/", "allow"),
+    ]
+    pages = spark.createDataFrame([case[:1] for case in cases], "url string")
+    pages = with_extra_columns(pages, "host path rule verdict block_score domain")
+    rules, model = spark.createDataFrame(listed, "rule string, verdict string"), train_url_model(starter_urls(spark))
+    judged = judge_urls(pages, model, rules).select("url", "host", "path", "rule", "verdict", "domain")
+    assert sorted(map(tuple, judged.collect()), key=repr) == sorted([(*case, "domain") for case in cases], key=repr)
+
+
+def test_a_table_of_rules_may_be_empty_but_needs_known_verdicts(spark):
+    model = train_url_model(spark.createDataFrame([], "url string, blocked boolean"))
+    pages = spark.createDataFrame([("http://a.test/",)], "url string")
+    rules = spark.createDataFrame([("test/", None)], "rule string, verdict string")
+    assert judge_urls(pages, model, rules.limit(0)).select("rule", "verdict").collect() == [(None, "allow")]
+    with pytest.raises(ValueError, match="allow or block"):
+        judge_urls(pages, model, rules)
+
+
 def test_held_out_urls_are_judged_well(spark):
     labelled, held_out = starter_urls(spark), F.crc32("url") % 4 == 0
     judged = judge_urls(labelled.where(held_out), train_url_model(labelled.where(~held_out))).collect()
