@@ -1,4 +1,8 @@
-"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into the keys of Hamming tables."""
+"""Binary codes by iterative quantisation (Gong and Lazebnik, 2011), cut into the keys of Hamming tables.
+
+Keys long enough to tell all vectors apart would seldom survive in a near copy, and hundreds of tables would be needed.
+So a key only chooses a small bucket, in which the rest of the entry, its suffix, is probed within a Hamming radius.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,12 @@ from daymark.llm.vectors import directions
 
 KEY = np.dtype("<u4")
 MAX_TABLES = 256
+SUFFIX_BYTES = 16
+_SUFFIX_BITS, _SUFFIX_WORDS = 8 * SUFFIX_BYTES, SUFFIX_BYTES // KEY.itemsize
+# So many unrelated vectors may share a key on average.
+_BUCKET_VECTORS = 128
+_MIN_KEY_BITS = 4
+_MARGIN = 1.25
 _BITS_PER_ROTATION = 64
 _VECTORS_AT_ONCE = 512
 
@@ -28,26 +38,40 @@ def learn_rotation(centred: np.ndarray, rng: np.random.Generator, steps: int = 1
 
 @dataclass(frozen=True)
 class Coder:
-    """Turns a vector into one key of ``key_bits`` per table. Keys of near copies differ in ``radius`` bits at most."""
+    """Turns a vector into a code: one key of ``key_bits`` per table, and a suffix that all tables share.
+
+    The suffixes of near copies differ in ``suffix_radius`` bits at most, and their whole codes in ``radius``.
+    """
 
     centre: np.ndarray
     rotations: np.ndarray
     key_bits: int
     tables: int
-    radius: int
+    suffix_radius: int = 0
+    radius: int = 0
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of keys for each vector."""
-        keys, planes = np.zeros((len(vectors), self.tables), KEY), self.rotations[:, : self.tables * self.key_bits]
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """A row for each vector, of its keys and then the words of its suffix."""
+        codes = np.zeros((len(vectors), self.tables + _SUFFIX_WORDS), KEY)
+        planes = self.rotations[:, : _SUFFIX_BITS + self.tables * self.key_bits]
         for first in range(0, len(vectors), _VECTORS_AT_ONCE):
             part = slice(first, first + _VECTORS_AT_ONCE)
-            bits = (directions(vectors[part]) - self.centre) @ planes > 0
-            keys[part] = bits.reshape(len(bits), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
-        return keys
+            suffix, keys = np.hsplit((directions(vectors[part]) - self.centre) @ planes > 0, [_SUFFIX_BITS])
+            codes[part] = np.hstack([_packed(keys, self.tables), _packed(suffix, _SUFFIX_WORDS)])
+        return codes
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of keys for each vector."""
+        return self.codes(vectors)[:, : self.tables]
+
+
+def _packed(bits: np.ndarray, words: int) -> np.ndarray:
+    width = bits.shape[1] // words
+    return bits.reshape(len(bits), words, width) @ (1 << np.arange(width))
 
 
 def hamming(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """In how many bits each two rows of keys differ."""
+    """In how many bits each two codes differ."""
     return np.bitwise_count(one ^ other).sum(axis=1)
 
 
@@ -62,22 +86,23 @@ def _turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.nd
 def fit_coder(sample: np.ndarray, rows: int, threshold: float, recall: float) -> Coder:
     """A coder for ``rows`` vectors like the sample, with which pairs right at the threshold share a key by ``recall``.
 
-    Keys are as long as it takes to keep chance meetings rare, and there are as many as theory then asks for. The
-    recall is measured, on sample vectors turned to the threshold, and keys are shortened until it is met. Keys of
-    no bits put everything in one bucket, which is always enough.
+    Keys are as long as it takes to keep buckets small, and there are as many as theory then asks for. The recall is
+    measured, on sample vectors turned to the threshold, and keys are shortened until it is met. Keys of no bits put
+    everything in one bucket, which is always enough. The radii exceed the largest distances of those same pairs.
     """
     rng, units = np.random.default_rng(0), directions(sample)
-    wanted_bits = min(math.ceil(math.log2(rows)) + 2, 8 * KEY.itemsize)
+    wanted_bits = min(max(math.ceil(math.log2(rows / _BUCKET_VECTORS)), _MIN_KEY_BITS), 8 * KEY.itemsize)
     agreeing = (1 - math.acos(threshold) / math.pi) ** wanted_bits
-    code_bits = wanted_bits * min(math.ceil(-1.25 * math.log1p(-recall) / agreeing), MAX_TABLES)
+    code_bits = wanted_bits * min(math.ceil(_MARGIN * math.log1p(-recall) / math.log1p(-agreeing)), MAX_TABLES)
     centre, training, held_out = units.mean(axis=0), units[::2], units[min(len(units) - 1, 1) :: 2]
-    count = -(-code_bits // min(units.shape[1], _BITS_PER_ROTATION))
+    count = -(-(_SUFFIX_BITS + code_bits) // min(units.shape[1], _BITS_PER_ROTATION))
     rotations = np.hstack([learn_rotation(training - centre, rng) for _ in range(count)])
     probes = held_out[np.arange(max(len(held_out), 2000)) % len(held_out)]
     neighbours = _turned(probes, threshold, rng)
-    for key_bits in range(wanted_bits, 0, -1):
-        tables = min(code_bits // key_bits, MAX_TABLES)
-        ours, theirs = map(Coder(centre, rotations, key_bits, tables, 0).keys, (probes, neighbours))
-        if (ours == theirs).any(axis=1).mean() >= recall:
-            return Coder(centre, rotations, key_bits, tables, math.ceil(1.25 * hamming(ours, theirs).max()))
-    return Coder(centre, rotations, 0, 1, 0)
+    for key_bits in range(wanted_bits, -1, -1):
+        tables = min(code_bits // key_bits, MAX_TABLES) if key_bits else 1
+        ours, theirs = map(Coder(centre, rotations, key_bits, tables).codes, (probes, neighbours))
+        if (ours == theirs)[:, :tables].any(axis=1).mean() >= recall:
+            break
+    radii = (math.ceil(_MARGIN * hamming(ours[:, first:], theirs[:, first:]).max()) for first in (tables, 0))
+    return Coder(centre, rotations, key_bits, tables, *radii)

@@ -1,7 +1,8 @@
 """Group embeddings that point almost the same way.
 
-Learned binary codes are cut into keys, one per Hamming table. Vectors that share a key and whose whole codes are
-close are candidates, and their original components decide. Only those vectors are ever moved to a comparison.
+Learned binary codes are cut into keys, one per Hamming table, and a suffix. Only the suffix is posted under each key.
+Vectors that find a close suffix there fetch their whole codes, those whose codes are close too are candidates, and
+their original components decide. Only those vectors are ever moved to a comparison.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import no_rows
 from daymark.llm.batches import from_bytes, portion_udf, to_matrix
-from daymark.llm.binary_codes import KEY, Coder, fit_coder, hamming
+from daymark.llm.binary_codes import KEY, SUFFIX_BYTES, Coder, fit_coder, hamming
 from daymark.llm.components import Nodes, connected_components
 from daymark.llm.tiles import first_meetings, map_tiles, with_buckets, with_tiles
 from daymark.llm.vectors import dimensions, directions, id_and_vector, is_usable, sample_vectors
@@ -45,8 +46,16 @@ class _Matcher:
     threshold: float
 
     def codes(self, vectors: pa.Array) -> pa.Array:
-        keys = self.coder.keys(to_matrix(vectors, np.float64))
-        return from_bytes(keys, np.arange(len(keys) + 1) * keys[0].nbytes).cast(pa.binary())
+        codes = self.coder.codes(to_matrix(vectors, np.float64))
+        return from_bytes(codes, np.arange(len(codes) + 1) * codes[0].nbytes).cast(pa.binary())
+
+    def probed(self, tile: pa.RecordBatch) -> pa.RecordBatch | None:
+        """The members of a tile that meet a close suffix there."""
+        side, words = tile["side"].to_numpy(), to_matrix(tile["suffix"], np.uint64).T
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        distances = sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words)
+        near = (distances <= self.coder.suffix_radius) & (left[:, None] != right)
+        return tile.take(np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])) if near.any() else None
 
     def candidates(self, tile: pa.RecordBatch) -> pa.RecordBatch | None:
         """The members of a tile that meet a close code there."""
@@ -72,13 +81,14 @@ class _Matcher:
 
 
 def _links(distinct: DataFrame, matcher: _Matcher, block_vectors: int, scratch: Scratch) -> DataFrame:
-    posted = with_buckets(distinct, "code", matcher.coder.tables, KEY.itemsize, "scope").select("bucket", "band", "id")
+    posted = with_buckets(distinct, "code", matcher.coder.tables, KEY.itemsize, "scope")
+    posted = posted.select("bucket", "band", "id", F.substring("code", -SUFFIX_BYTES, SUFFIX_BYTES).alias("suffix"))
     shared = scratch.keep(posted.groupBy("bucket").count().where(F.col("count") > 1))
-    members = posted.join(shared, "bucket").join(distinct.select("id", "code"), "id")
     blocks = F.ceil(F.col("count") / block_vectors)
-    tiles = with_tiles(members, F.pmod(F.xxhash64("id"), blocks), blocks, blocks)
-    tiles = tiles.select("tile", "side", "band", "id", "code")
-    candidates = map_tiles(tiles, matcher.candidates, tiles.schema)
+    tiles = with_tiles(posted.join(shared, "bucket"), F.pmod(F.xxhash64("id"), blocks), blocks, blocks)
+    tiles = tiles.select("tile", "side", "band", "id", "suffix")
+    probed = map_tiles(tiles, matcher.probed, tiles.schema).drop("suffix").join(distinct.select("id", "code"), "id")
+    candidates = map_tiles(probed, matcher.candidates, probed.schema)
     candidates = candidates.join(distinct.select("id", "vector", "copies"), "id")
     return scratch.keep(map_tiles(candidates, matcher.links, "id bigint, root bigint, links bigint"))
 
@@ -128,9 +138,11 @@ def embedding_duplicate_groups(
     in_scope, component = F.col("scope").isNotNull(), F.coalesce("component", "id")
     with Scratch(embeddings.sparkSession, "codes") as scratch:
         groups = [no_rows(rows.sparkSession, "digest struct<high: long, low: long>, component long, n_links long")]
+        largest_scope = rows.where(in_scope).groupBy("scope").count().agg(F.max("count")).first()[0]
         for length, count in dimensions(rows.where(in_scope)).items():
             alike = rows.where(in_scope & is_usable(length))
-            coder = fit_coder(sample_vectors(alike, count, sample_size)[1], count, threshold, recall)
+            _, sample = sample_vectors(alike, count, sample_size)
+            coder = fit_coder(sample, min(count, largest_scope), threshold, recall)
             groups.append(_groups(alike, _Matcher(coder, threshold), block_vectors, scratch))
         digests = rows.select("id", F.when(in_scope & is_usable(), _digest()).alias("digest"))
         report = digests.join(reduce(DataFrame.union, groups), "digest", "left").select(

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from daymark.llm import queries
-from daymark.llm.binary_codes import fit_coder, learn_rotation
+from daymark.llm.binary_codes import fit_coder, hamming, learn_rotation
 from daymark.llm.embedding_duplicates import embedding_duplicate_groups
 from daymark.llm.vectors import directions
 from tests.llm.corpus import ODD_VECTORS, embeddings, smallest_in_reach, with_extra_columns
@@ -35,6 +35,19 @@ def test_pairs_at_the_threshold_share_a_key_in_any_shape_of_data(dimension, offs
     assert met[(vectors * near).sum(axis=1) >= 0.93].mean() > 0.98
 
 
+@pytest.mark.parametrize(("rows", "most_tables"), [(50_000, 25), (10**6, 40), (10**8, 100)])
+def test_few_tables_and_their_radii_keep_pairs_at_the_threshold_and_refuse_strangers(rows, most_tables):
+    rng = np.random.default_rng(6)
+    vectors, aside, sample = (directions(rng.normal(size=(4000, 64))) for _ in range(3))
+    aside = directions(aside - vectors * (vectors * aside).sum(axis=1, keepdims=True))
+    coder = fit_coder(sample, rows, 0.93, 0.995)
+    codes, near, strangers = map(coder.codes, (vectors, 0.93 * vectors + np.sqrt(1 - 0.93**2) * aside, sample))
+    keys, suffix = np.s_[:, : coder.tables], np.s_[:, coder.tables :]
+    close = (hamming(codes[suffix], near[suffix]) <= coder.suffix_radius) & (hamming(codes, near) <= coder.radius)
+    assert coder.tables <= most_tables and (close & (codes == near)[keys].any(axis=1)).mean() > 0.99
+    assert (hamming(codes[suffix], strangers[suffix]) <= coder.suffix_radius).mean() < 0.001
+
+
 def test_crowds_are_counted_exactly_and_pairs_near_the_threshold_are_recalled(spark):
     rng = np.random.default_rng(3)
     singles, centre = rng.normal(size=(400, 64)), rng.normal(size=64)
