@@ -22,8 +22,9 @@ def checked_days(forecasts: DataFrame, points: DataFrame, today: date) -> DataFr
     the forecast series, from their first forecast day on, are shuffled.
     """
     actual, days_ahead = F.col("actual"), F.zeroifnull("days_before") + F.col("pos") + 1
+    each_day = F.posexplode(F.arrays_zip("future", *BANDS))
     days = (
-        forecasts.select("config_id", *SERIES_ID, "baseline", "days_before", F.posexplode(F.arrays_zip("future", *BANDS)))
+        forecasts.select("config_id", *SERIES_ID, "baseline", "days_before", each_day)
         .withColumns({"day": F.date_from_unix_date("col.future"), "days_ahead": days_ahead})
         .withColumns({band: F.col("col")[band] for band in BANDS})
         .where(F.col("day") <= F.lit(today))
