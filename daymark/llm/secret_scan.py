@@ -30,11 +30,14 @@ _RUN = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2}"
 _ANY_RUN = r"[A-Za-z0-9+/_.-]{20}"
 _PART = re.compile(r"[A-Za-z0-9_-]{20,}")
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
-_SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "score": pa.float64()}
-)
+_SPAN = pa.struct({
+    "kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "format": pa.string(), "score": pa.float64(),
+    "match_start": pa.int64(),
+})
 
 type Span = tuple[str, int, int, float | None]
+# A span, followed by where its whole match starts.
+type _Find = tuple[str, int, int, float | None, int]
 
 
 def _matches(texts: pa.Array, pattern: str, needs: str | None = None) -> Iterator[tuple[int, re.Match]]:
@@ -98,13 +101,12 @@ class SecretGrammar:
         scores = as_secret.max(axis=1) - likelihoods[:, ~self._is_secret].max(axis=1)
         return [self.automata.formats[index] for index in as_secret.argmax(axis=1)], scores
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The secrets of each text, by start. A learned span that lies inside another span is left out."""
+    def _finds(self, texts: pa.Array) -> list[list[_Find]]:
         found = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in FIXED_PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= least:
-                    found[row].append((kind, *match.span(1), None))
+                    found[row].append((kind, *match.span(1), None, match.start()))
         candidates = {
             (row, *match.span()): match[0]
             for row, run in _matches(texts, _RUN, _ANY_RUN)
@@ -114,20 +116,24 @@ class SecretGrammar:
             candidates |= {(row, *match.span()): match[0] for row, match in _matches(texts, run, needs)}
         for (row, start, end), kind, score in zip(candidates, *self.judge(list(candidates.values()))):
             if score >= self._min_score:
-                found[row].append((kind, start, end, score))
+                found[row].append((kind, start, end, score, start))
         return [_outermost(spans) for spans in found]
 
-    def judged_spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, str, float]]]:
-        """The kind, start and end of all ``spans``, fixed ones too, with their likeliest secret format and score."""
-        found, values = self.spans(texts), []
+    def spans(self, texts: pa.Array) -> list[list[Span]]:
+        """The secrets of each text, by start. A learned span that lies inside another span is left out."""
+        return [[find[:4] for find in finds] for finds in self._finds(texts)]
+
+    def judged_spans(self, texts: pa.Array) -> list[list[tuple[str, int, int, str, float, int]]]:
+        """The kind, start and end of all ``spans``, their likeliest secret format, its score and the match's start."""
+        found, values = self._finds(texts), []
         for row, spans in enumerate(found):
             text = texts[row].as_py() if spans else ""
-            values += [text[start:end] for _, start, end, _ in spans]
+            values += [text[start:end] for _, start, end, *_ in spans]
         judged = zip(*self.judge(values))
-        return [[(*span[:3], *next(judged)) for span in spans] for spans in found]
+        return [[(*span[:3], *next(judged), span[4]) for span in spans] for spans in found]
 
 
-def _outermost(spans: list[Span]) -> list[Span]:
+def _outermost(spans: list[_Find]) -> list[_Find]:
     kept, covered = [], 0
     for span in sorted(spans, key=lambda span: (span[1], -np.inf if span[0] in FIXED_PATTERNS else -span[2])):
         if span[0] in FIXED_PATTERNS or span[2] > covered:
@@ -158,13 +164,14 @@ def find_secrets(documents: DataFrame, grammar: SecretGrammar, text_column: str
     placeholder that a fixed pattern took. They are ordered by start, then as ``FIXED_PATTERNS`` lists them, then
     learned ones.
 
-    For an assignment the span is the value. Texts are scanned whole and nothing is shuffled. Null and empty texts
-    have no secrets, repeated rows get the same, and an empty table gives an empty one. Other columns pass through,
-    null or not; one named ``secrets`` is replaced.
+    For an assignment the span is the value, and ``match_start`` is where its keyword begins; for other kinds that is
+    the start. Texts are scanned whole and nothing is shuffled. Null and empty texts have no secrets, repeated rows get
+    the same, and an empty table gives an empty one. Other columns pass through, null or not; one named ``secrets`` is
+    replaced.
     """
     scan = portion_udf(
         lambda texts: pa.array(grammar.judged_spans(texts), pa.list_(_SPAN)),
-        "array<struct<kind: string, start: bigint, end: bigint, format: string, score: double>>",
+        "array<struct<kind: string, start: bigint, end: bigint, format: string, score: double, match_start: bigint>>",
     )
     return documents.withColumn("secrets", scan(text_or_empty(text_column)))
 
