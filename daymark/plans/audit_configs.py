@@ -25,5 +25,5 @@ def audit_configs(context: JobContext, list_undecided: bool = False) -> JobResul
     report = audited.agg(*verdicts, total("undecided_series").alias("undecided_pairs"))
     if not list_undecided:
         return JobResult(audited, report)
-    undecided = join_series(named_catalog(catalog), pairs.where(~F.col("decided")))
+    undecided = join_series(named_catalog(catalog), pairs.where(~F.col("decided")), spread_by=SERIES_ID)
     return JobResult(undecided.select("config_id", *SERIES_ID, *SERIES_NAME), report)

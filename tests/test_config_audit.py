@@ -30,3 +30,9 @@ def test_each_verdict_and_only_a_configuration_that_can_run_overrides_another(jo
     assert undecided.counters() == {
         "malformed": 1, "undecided": 1, "no_series": 1, "overridden": 1, "ok": 3, "undecided_pairs": 1,
     }
+
+
+def test_undecided_series_are_listed_when_they_are_too_many_to_broadcast(job_context, many_partitions):
+    catalog = [entry(1, 1, unit="a"), entry(1, 3, unit="ab/" * 100_000)]
+    context = job_context(forecast_configs=[forecast_config(4, '{unit=~"(a|b|/)*"}')], metric_catalog=catalog)
+    assert tuples(audit_configs(context, list_undecided=True).rows, "config_id", "metric_id") == [(4, 3)]

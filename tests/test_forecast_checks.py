@@ -34,6 +34,17 @@ def test_verdicts_worked_by_hand_and_a_rerun_that_fits_nothing(job_context, monk
     assert result.counters() == {"inside": 1, "above": 1, "below": 1, "missing": 2}
 
 
+def test_flagged_days_are_named_from_a_catalog_too_large_to_broadcast(job_context, many_partitions):
+    context = job_context(
+        forecast_configs=[forecast_config(1, "sales")],
+        metric_catalog=[entry(1, 1, env="prod")],
+        metric_points=daily_points(1, [5] * 60, last=ISSUED_ON) + daily_points(1, [5, 8]),
+    )
+    assert check_forecasts(context, ISSUED_ON).counters() == {"inside": 1, "above": 1, "below": 0, "missing": 3}
+    flagged = context.warehouse.read(of_date(FLAGGED_DAYS, ISSUED_ON))
+    assert tuples(flagged, "job", "verdict") == [("shop", "above"), *[("shop", "missing")] * 3]
+
+
 def test_bands_of_forecasts_issued_at_the_time_hold_most_of_a_noisy_line(job_context, monkeypatch):
     random, numbers = np.random.default_rng(0), range(100)
     lines = [50 + random.normal(0, 0.1) * np.arange(393) + random.normal(0, 3, 393) for _ in numbers]
