@@ -1,8 +1,9 @@
 """Remove repeated and nearly repeated lines from a corpus, with Spark expressions alone.
 
 A line is normalised to its words in lower case; lines with the same words are one variant. Variants that share a block
-of a SimHash are linked if their edit similarity, counted in their real words, reaches the threshold. Of each connected
-group of variants, the first occurrence in the corpus stays.
+of a SimHash are linked if their edit similarity, counted in their real words, reaches the threshold. An exact search
+then adds the links between those groups that no block revealed. Of each connected group of variants, the first
+occurrence in the corpus stays.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import no_rows, with_computed
 from daymark.llm.line_edits import as_other, parity, similar_pairs
-from daymark.llm.line_prefixes import group_by_prefixes
+from daymark.llm.line_prefixes import complete_by_prefixes
 from daymark.llm.line_simhash import group_by_simhash
 from daymark.scratch import Scratch, store
 
@@ -57,7 +58,8 @@ def _group_variants(
         return no_rows(variants.sparkSession, "id bigint, component bigint")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = scratch.keep(pairs)
+        if (pairs := scratch.keep(pairs)).isEmpty():
+            return pairs
         involved = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
         words = scratch.keep(_real_words(variants.join(involved, "id", "left_semi"), texts))
         both = pairs.join(words, "id").join(as_other(words, "id", "words"), "other_id")
@@ -65,7 +67,8 @@ def _group_variants(
         return scratch.keep(similar_pairs(both, share_edited).select("id", "other_id"))
 
     editable = variants.where((F.col("n_words") + 1) * share_edited.numerator >= share_edited.denominator)
-    return (group_by_prefixes if exhaustive else group_by_simhash)(editable, share_edited, verified, scratch)
+    components = group_by_simhash(editable, share_edited, verified, scratch)
+    return complete_by_prefixes(editable, components, share_edited, verified, scratch) if exhaustive else components
 
 
 def _kept_positions(variants: DataFrame, components: DataFrame) -> DataFrame:
@@ -84,13 +87,13 @@ def remove_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     count_column: str = "n_lines_removed",
-    exhaustive: bool = False,
+    exhaustive: bool = True,
 ) -> DataFrame:
     """Keep of each group of lines only the one with the least id and position, and count those that a text loses.
 
-    Equal lines are always in one group, and no two lines are linked unless their word edit similarity reaches
-    ``similarity``. SimHash finds about 99% of the near copies of prose, and fewer right at the threshold; an
-    ``exhaustive`` search finds all, at about twice the cost and quadratically in a crowd of half-similar lines.
+    Two lines are in one group exactly if a chain of lines connects them whose word edit similarities reach
+    ``similarity``. SimHash finds about 99% of the near copies of prose, and the ``exhaustive`` search that follows all
+    the rest. That is quadratic in a crowd of half-similar lines; turning it off saves its time and loses those links.
 
     Lines without a letter or digit always stay. Every row is returned: a text that loses all its lines is empty, and
     a null or empty one is unchanged. Long texts and lines are taken whole. A null id comes first, texts that share an

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -32,11 +32,21 @@ def parity(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("bigint"), flipped)
 
 
-def may_be_similar(share_edited: Fraction) -> Column:
+def wide_parity(hashes: Column) -> dict[str, Column]:
+    """A parity of 512 bits in named parts. It tells apart lines of hundreds of words, which 64 bits cannot."""
+
+    def part(number: int) -> Column:
+        return parity(F.filter(hashes, lambda word: F.shiftrightunsigned(word, 29) == number))
+
+    return {f"parity{number}": part(number) for number in range(8)}
+
+
+def may_be_similar(share_edited: Fraction, parts: Iterable[str] = ("parity",)) -> Column:
     """True of every similar pair: a replaced word flips at most two bits of the parity, an added or removed one one."""
     allowed = share_of(F.greatest("n_words", "other_n_words"), share_edited)
     added = F.abs(F.col("n_words") - F.col("other_n_words"))
-    return (added <= allowed) & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * allowed - added)
+    flipped = sum(F.bit_count(F.col(part).bitwiseXOR(F.col(f"other_{part}"))) for part in parts)
+    return (added <= allowed) & (flipped <= 2 * allowed - added)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,6 +54,24 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def occurrences(hashes: Column) -> Column:
+    """Hashed words with their repeats numbered, so that two lines share as many of these as they share words."""
+
+    def numbered(ordered: Column) -> Column:
+        def run(start: Column, end: Column) -> Column:
+            first = F.shiftleft(F.get(ordered, start).cast("bigint"), 32)
+            return F.sequence(first, first + (end - start - 1))
+
+        def runs(ends: Column) -> Column:
+            return F.transform(ends, lambda end, rank: run(F.zeroifnull(F.get(ends, rank - 1)), end))
+
+        places = F.sequence(F.lit(1), F.size(ordered))
+        ends = F.filter(places, lambda end: ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end)))
+        return F.flatten(_once(ends, runs))
+
+    return _once(F.sort_array(hashes), numbered)
+
+
 def _spelling(words: Column) -> Column:
     """The words as one character each, equal only for equal words: their ranks among the distinct ones."""
 

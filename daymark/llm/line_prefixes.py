@@ -1,4 +1,4 @@
-"""The exhaustive search for similar lines, for when not a single link may be missed.
+"""The exhaustive search for similar lines, which finds every link that groups from a quicker search still lack.
 
 An edit spoils at most three of a line's three-word grams, so only a known number of them can be missing from a similar
 line. When all lines list their grams in one order, similar ones thus share a gram in prefixes just longer than that
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
-from daymark.llm.components import connected_components, in_divided_buckets, join_components
-from daymark.llm.line_edits import as_other, may_be_similar, share_of
+from daymark.llm.components import in_divided_buckets, join_components, with_component
+from daymark.llm.line_edits import as_other, may_be_similar, occurrences, share_of, wide_parity
 from daymark.operators.skew import tiled_join
 from daymark.scratch import Scratch
 from daymark.session import shuffle_partitions
@@ -125,19 +125,54 @@ def _pairs_across_components(divided: DataFrame, share_edited: Fraction) -> Data
     return met.where(once & may_be_similar(share_edited)).select("id", "other_id").distinct()
 
 
-def group_by_prefixes(
-    variants: DataFrame, share_edited: Fraction, verified: Callable[[DataFrame], DataFrame], scratch: Scratch
+def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs that no links connect so far. Verifying the others could not change any group."""
+    placed = with_component(pairs, components).join(as_other(components, "id", "component"), "other_id", "left")
+    return placed.where(F.col("component") != F.coalesce("other_component", "other_id")).select("id", "other_id")
+
+
+def _sharing_enough(pairs: DataFrame, variants: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
+    """The pairs that their hashed words do not rule out. Only those that a wide parity leaves carry any words."""
+    if pairs.isEmpty():
+        return pairs
+    parts, tasks = wide_parity(F.col("words")), shuffle_partitions(pairs.sparkSession)
+    involved = scratch.keep(pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
+    lines = variants.select("id", "n_words", "words").join(involved, "id", "left_semi")
+    lines = scratch.keep(lines.withColumns({**parts, "words": occurrences(F.col("words"))}))
+    traits, words = lines.drop("words"), lines.select("id", "words")
+    close = pairs.join(traits, "id").join(as_other(traits, *traits.columns), "other_id")
+    close = close.where(may_be_similar(share_edited, parts)).select("id", "other_id")
+    both = close.join(words, "id").repartition(tasks, "other_id").join(as_other(words, "id", "words"), "other_id")
+    longer = F.greatest(F.size("words"), F.size("other_words"))
+    unmatched = longer - F.size(F.array_intersect("words", "other_words"))
+    return both.where(unmatched <= share_of(longer, share_edited)).select("id", "other_id")
+
+
+def complete_by_prefixes(
+    variants: DataFrame,
+    components: DataFrame,
+    share_edited: Fraction,
+    verified: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
 ) -> DataFrame:
-    """The ``component`` of each variant that has a similar one.
+    """The ``component`` of each variant that has a similar one, starting from the ``components`` found so far.
 
     Pairs within small cells already connect most of a crowd of near copies. Only what they leave outside a crowded
     bucket's largest component is then compared with the whole bucket, in tiles.
     """
-    prefixes = scratch.keep(_prefixes(variants, share_edited, variants.agg(F.sum("n_words")).first()[0] or 0))
-    crowded = _crowded_buckets(prefixes, scratch)
-    components = connected_components(verified(_pairs_in_cells(prefixes, crowded, share_edited, scratch)), scratch)
-    if crowded.isEmpty():
+
+    def links(pairs: DataFrame) -> DataFrame:
+        with Scratch(variants.sparkSession, "line-pairs") as brief:
+            return verified(_sharing_enough(pairs, variants, share_edited, brief))
+
+    # The prefixes are about as large as the texts, so they leave the disk before any words are shuffled.
+    with Scratch(variants.sparkSession, "line-prefixes") as early:
+        prefixes = early.keep(_prefixes(variants, share_edited, variants.agg(F.sum("n_words")).first()[0] or 0))
+        crowded = _crowded_buckets(prefixes, early)
+        pairs = scratch.keep(_unconnected(_pairs_in_cells(prefixes, crowded, share_edited, early), components))
+        members = scratch.keep(_posted(prefixes).join(crowded, "bucket").drop("cells", "needed"))
+    components = join_components(components, links(pairs), scratch)
+    if members.isEmpty():
         return components
-    members = scratch.keep(_posted(prefixes).join(crowded, "bucket").drop("cells", "needed"))
     pairs = _pairs_across_components(in_divided_buckets(members, components, F.lit(1), scratch), share_edited)
-    return join_components(components, verified(pairs), scratch)
+    return join_components(components, links(scratch.keep(pairs)), scratch)

@@ -105,3 +105,12 @@ def plain_trie(said: dict[int, tuple]) -> list[tuple]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_at_the_threshold(rng: random.Random) -> list[str]:
+    """Lines made up for the tests, each followed by a copy in which every fifth word is another."""
+    lines = []
+    for size in [*range(5, 65, 5)] * 20:
+        words = invented_words(rng, size)
+        lines += [words, [word + "x" * (at % 5 == 2) for at, word in enumerate(words)]]
+    return list(map(" ".join, lines))

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from daymark.llm import line_dedup, line_prefixes, queries
 from daymark.llm.line_dedup import remove_repeated_lines
 from daymark.llm.line_simhash import simhash_blocks
-from tests.llm.corpus import ODD_TEXTS, documents, edited, invented_words, smallest_in_reach, with_extra_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    invented_words,
+    lines_at_the_threshold,
+    smallest_in_reach,
+    with_extra_columns,
+)
 
 
 def edit_distance(one, other):
@@ -88,6 +96,13 @@ def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
     assert outcomes(remove_repeated_lines(documents(spark, list(texts.values())), exhaustive=True)) == expected
 
 
+def test_the_query_links_every_pair_right_at_the_threshold(spark, tmp_path):
+    texts = lines_at_the_threshold(random.Random(7))
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {key: ("", 1) if key % 2 else (text, 0) for key, text in enumerate(texts)}
+    assert outcomes(queries.line_dedup(spark, str(tmp_path))) == expected
+
+
 def test_each_bit_of_a_block_is_the_majority_of_its_voters(spark):
     line = spark.range(1).withColumn("words", F.sequence(F.lit(1), F.lit(24)))
     hashes = F.transform("words", lambda word: F.xxhash64(word.bitwiseXOR(F.col("seed"))))
