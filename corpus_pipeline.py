@@ -47,7 +47,7 @@ def filter_languages(
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and drop the documents that had nothing else.
+    """Remove every line that repeats another exactly or nearly, and drop the documents that had nothing else.
 
     Null and empty texts stay as they are. The lines of a row with a null id count as the first.
     """

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import documents, edited, invented_words, with_extra_columns
+from tests.llm.corpus import documents, edited, invented_words, lines_at_the_threshold, with_extra_columns
 
 
 def write_documents(spark, folder, texts, ids=None):
@@ -64,6 +64,12 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, expected):
     assert name == "packing" or result.columns == columns
 
 
+def test_the_line_stage_drops_every_copy_right_at_the_threshold(spark):
+    texts = lines_at_the_threshold(random.Random(2))
+    kept = corpus_pipeline.dedup_lines(spark, documents(spark, texts), "unused")
+    assert [row.text for row in kept.orderBy("doc_id").collect()] == texts[::2]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_documents(spark, tmp_path, [])
     with pytest.warns(UserWarning, match="no document has a language"):
