@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from daymark.operators import daily
+from daymark.operators import daily, forecasting
 from tests.builders import daily_points, frame, tuples
 from tests.plans import executed_plan
 
@@ -21,3 +22,15 @@ def test_more_points_are_reduced_to_the_same_days_by_more_tasks(spark, monkeypat
     expected = tuples(step(points))
     monkeypatch.setattr(daily, "_POINTS_PER_TASK", 70)
     assert _task_counts(step(points)) == [tasks, tasks] and tuples(step(points)) == expected
+
+
+def test_more_forecast_points_are_decided_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(daily, "_POINTS_PER_TASK", 10)
+    source, one = F.col("id"), F.lit(1)
+    series = spark.range(20).withColumns({
+        "job_idx": one, "metric_id": source % 2, "source_job_idx": one, "source_metric_id": source, "run_id": one,
+        "future": F.sequence(one, F.lit(10)), "forecast": F.array_repeat(source.cast("double"), 10),
+    })
+    points = forecasting.forecast_points(series)
+    assert _task_counts(points) == [21]
+    assert tuples(points, "metric_id", "metric_value") == [(0, 18)] * 10 + [(1, 19)] * 10
