@@ -61,10 +61,11 @@ def _group_variants(
         if (pairs := scratch.keep(pairs)).isEmpty():
             return pairs
         involved = pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct()
-        words = scratch.keep(_real_words(variants.join(involved, "id", "left_semi"), texts))
-        both = pairs.join(words, "id").join(as_other(words, "id", "words"), "other_id")
-        both = both.withColumns({name: F.split(name, " ") for name in ("words", "other_words")})
-        return scratch.keep(similar_pairs(both, share_edited).select("id", "other_id"))
+        with Scratch(variants.sparkSession, "line-words") as brief:
+            words = brief.keep(_real_words(variants.join(involved, "id", "left_semi"), texts))
+            both = pairs.join(words, "id").join(as_other(words, "id", "words"), "other_id")
+            both = both.withColumns({name: F.split(name, " ") for name in ("words", "other_words")})
+            return scratch.keep(similar_pairs(both, share_edited).select("id", "other_id"))
 
     editable = variants.where((F.col("n_words") + 1) * share_edited.numerator >= share_edited.denominator)
     components = group_by_simhash(editable, share_edited, verified, scratch)
@@ -93,7 +94,8 @@ def remove_repeated_lines(
 
     Two lines are in one group exactly if a chain of lines connects them whose word edit similarities reach
     ``similarity``. SimHash finds about 99% of the near copies of prose, and the ``exhaustive`` search that follows all
-    the rest. That is quadratic in a crowd of half-similar lines; turning it off saves its time and loses those links.
+    the rest. That is quadratic in half-similar lines that also share a rare word; turning it off saves its time and
+    loses those links.
 
     Lines without a letter or digit always stay. Every row is returned: a text that loses all its lines is empty, and
     a null or empty one is unchanged. Long texts and lines are taken whole. A null id comes first, texts that share an

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 
+WIDE_PARTS = tuple(f"parity{number}" for number in range(8))
 _PIECE_WORDS = 1024
 
 
@@ -38,7 +39,7 @@ def wide_parity(hashes: Column) -> dict[str, Column]:
     def part(number: int) -> Column:
         return parity(F.filter(hashes, lambda word: F.shiftrightunsigned(word, 29) == number))
 
-    return {f"parity{number}": part(number) for number in range(8)}
+    return {name: part(number) for number, name in enumerate(WIDE_PARTS)}
 
 
 def may_be_similar(share_edited: Fraction, parts: Iterable[str] = ("parity",)) -> Column:

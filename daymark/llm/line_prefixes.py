@@ -3,6 +3,9 @@
 An edit spoils at most three of a line's three-word grams, so only a known number of them can be missing from a similar
 line. When all lines list their grams in one order, similar ones thus share a gram in prefixes just longer than that
 (Chaudhuri, Ganti and Kaushik, 2006). Any order finds every link; rare grams come first so that few other lines meet.
+
+Lines that share a passage, or that repeat a few words, cannot avoid common grams. An edit spoils only one word, though,
+so such a crowd is split again by far shorter prefixes of its lines' rarest words.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from daymark.frames import with_computed
 from daymark.llm.components import in_divided_buckets, join_components, with_component
-from daymark.llm.line_edits import as_other, may_be_similar, occurrences, share_of, wide_parity
+from daymark.llm.line_edits import WIDE_PARTS, as_other, may_be_similar, occurrences, share_of, wide_parity
 from daymark.operators.skew import tiled_join
 from daymark.scratch import Scratch
 from daymark.session import shuffle_partitions
@@ -36,6 +39,8 @@ _POSTINGS_PER_PASS, _MAX_PASSES = 2_000_000, 6
 _SAMPLING, _CROWDED = 16, 6
 _CELL_VARIANTS = 4
 _TILE_VARIANTS = 4096
+# Comparing each member of a bucket with up to so many outsiders costs less than splitting the bucket.
+_FEW_OUTSIDERS = 512
 
 
 def _grams(size: int) -> Column:
@@ -49,9 +54,10 @@ def _grams(size: int) -> Column:
 
 
 def _commonness(variants: DataFrame, size: int, total_words: int) -> bytes:
-    """Per slot of gram hashes, the binary logarithm of how often a sample holds its commonest gram."""
+    """Per slot of gram hashes, the binary logarithm of how many sampled variants hold its commonest gram."""
     sampled = variants.where(F.pmod(F.hash("first"), F.lit(1 + total_words // _SAMPLED_GRAMS)) == 0)
-    counts = sampled.select(F.explode(_grams(size)).alias("gram")).groupBy("gram").count().where(F.col("count") > 1)
+    grams = sampled.select(F.explode(F.array_distinct(_grams(size))).alias("gram"))
+    counts = grams.groupBy("gram").count().where(F.col("count") > 1)
     slots = counts.groupBy((F.col("gram") % _COMMONNESS_SLOTS).alias("slot"))
     levels = slots.agg(F.floor(F.log2(F.max("count"))).alias("level")).toArrow()
     table = np.zeros(_COMMONNESS_SLOTS, np.uint8)
@@ -59,19 +65,24 @@ def _commonness(variants: DataFrame, size: int, total_words: int) -> bytes:
     return table.tobytes()
 
 
-def _prefixes(variants: DataFrame, share_edited: Fraction, total_words: int) -> DataFrame:
-    """Each variant's rarest grams as ``buckets``. Two similar variants share at least the lesser ``needed``."""
-    size = min(_GRAM_WORDS, share_edited.denominator // max(share_edited.numerator, 1))
-    commonness, n_words = F.lit(_commonness(variants, size, total_words)), F.col("n_words")
+def _with_ranked_grams(variants: DataFrame, size: int) -> DataFrame:
+    """Add each variant's grams as ``ranked``: numbers that are smaller for those that are rarer among the variants."""
+    commonness = F.lit(_commonness(variants, size, variants.agg(F.sum("n_words")).first()[0] or 0))
 
     def ranked(gram: Column) -> Column:
         level = F.ascii(F.substring(commonness, (gram % _COMMONNESS_SLOTS).cast("int") + 1, 1).cast("string"))
         return F.shiftleft(level.cast("bigint"), _GRAM_BITS) + gram
 
+    return with_computed(variants, ranked=F.transform(_grams(size), ranked))
+
+
+def _prefixes(variants: DataFrame, share_edited: Fraction) -> DataFrame:
+    """Each variant's rarest grams as ``buckets``. Two similar variants share at least the lesser ``needed``."""
+    size, n_words = min(_GRAM_WORDS, share_edited.denominator // max(share_edited.numerator, 1)), F.col("n_words")
     spoiled, spare = share_of(n_words, size * share_edited), share_of(n_words, Fraction(1, _WORDS_PER_SPARE))
     ordered = F.sort_array(F.array_distinct("ranked"))
     return (
-        with_computed(variants, ranked=F.transform(_grams(size), ranked))
+        _with_ranked_grams(variants, size)
         .transform(with_computed, buckets=F.slice(ordered, 1, spoiled + 1 + spare))
         .select("id", "n_words", "parity", "buckets", F.greatest(F.size("buckets") - spoiled, F.lit(1)).alias("needed"))
     )
@@ -111,10 +122,35 @@ def _pairs_in_cells(prefixes: DataFrame, crowded: DataFrame, share_edited: Fract
     return pairs.agg((F.count("*") >= F.min("needed")).alias("enough")).where("enough").drop("enough")
 
 
-def _pairs_across_components(divided: DataFrame, share_edited: Fraction) -> DataFrame:
+def _split_by_rare_words(divided: DataFrame, lines: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
+    """Smaller buckets for the members of divided ones. Two similar members of one still have a ``bucket`` in common.
+
+    Of any words of a line that outnumber its allowed edits, a similar line has one. Each line takes those that are
+    rarest among these lines, so its own before any of a shared passage. The buckets of one passage mostly have the same
+    first member, and are taken together as that member's crowd.
+    """
+    firsts = scratch.keep(divided.groupBy("bucket").agg(F.min("id").alias("crowd")))
+    crowds = divided.join(firsts, "bucket").groupBy("id").agg(F.collect_set("crowd").alias("crowds"))
+    ranked = _with_ranked_grams(scratch.keep(lines.drop(*WIDE_PARTS).join(crowds, "id")), 1)
+    rarest = F.array_distinct(F.slice(F.sort_array("ranked"), 1, share_of(F.col("n_words"), share_edited) + 1))
+    return (
+        scratch.keep(ranked.select("id", "crowds", rarest.alias("rarest")))
+        .withColumn("word", F.explode("rarest"))
+        .withColumn("crowd", F.explode("crowds"))
+        .select(F.xxhash64("crowd", "word").alias("bucket"), "id")
+    )
+
+
+def _with_wide_parity(variants: DataFrame) -> DataFrame:
+    """Repeats are numbered first, or a word that comes an even number of times would leave no trace in the parity."""
+    hashes = F.transform(occurrences(F.col("words")), lambda word: F.hash(word))
+    return with_computed(variants, hashes=hashes).withColumns(wide_parity(F.col("hashes"))).drop("hashes")
+
+
+def _pairs_across_components(divided: DataFrame, lines: DataFrame, share_edited: Fraction) -> DataFrame:
     """The pairs in divided buckets that may be similar, and that no links connect so far."""
-    carried = "id", "n_words", "parity", "component", "outsider"
-    members = divided.select(
+    carried = "id", "n_words", *WIDE_PARTS, "component", "outsider"
+    members = divided.join(lines, "id").select(
         "bucket",
         *carried,
         F.ceil(F.col("outside") / _TILE_VARIANTS).alias("left_tiles"),
@@ -122,7 +158,7 @@ def _pairs_across_components(divided: DataFrame, share_edited: Fraction) -> Data
     )
     met = tiled_join(members.where("outsider"), as_other(members, *carried), ["bucket"], "id", "other_id")
     once = ~F.col("other_outsider") | (F.col("component") < F.col("other_component"))
-    return met.where(once & may_be_similar(share_edited)).select("id", "other_id").distinct()
+    return met.where(once & may_be_similar(share_edited, WIDE_PARTS)).select("id", "other_id").distinct()
 
 
 def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -131,17 +167,19 @@ def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return placed.where(F.col("component") != F.coalesce("other_component", "other_id")).select("id", "other_id")
 
 
-def _sharing_enough(pairs: DataFrame, variants: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("id", "other_id")).alias("id"))
+
+
+def _sharing_enough(pairs: DataFrame, lines: DataFrame, share_edited: Fraction, scratch: Scratch) -> DataFrame:
     """The pairs that their hashed words do not rule out. Only those that a wide parity leaves carry any words."""
     if pairs.isEmpty():
         return pairs
-    parts, tasks = wide_parity(F.col("words")), shuffle_partitions(pairs.sparkSession)
-    involved = scratch.keep(pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct())
-    lines = variants.select("id", "n_words", "words").join(involved, "id", "left_semi")
-    lines = scratch.keep(lines.withColumns({**parts, "words": occurrences(F.col("words"))}))
-    traits, words = lines.drop("words"), lines.select("id", "words")
+    traits, tasks = lines.select("id", "n_words", *WIDE_PARTS), shuffle_partitions(pairs.sparkSession)
     close = pairs.join(traits, "id").join(as_other(traits, *traits.columns), "other_id")
-    close = close.where(may_be_similar(share_edited, parts)).select("id", "other_id")
+    close = scratch.keep(close.where(may_be_similar(share_edited, WIDE_PARTS)).select("id", "other_id"))
+    involved = lines.join(scratch.keep(_ends(close).distinct()), "id", "left_semi")
+    words = scratch.keep(involved.select("id", occurrences(F.col("words")).alias("words")))
     both = close.join(words, "id").repartition(tasks, "other_id").join(as_other(words, "id", "words"), "other_id")
     longer = F.greatest(F.size("words"), F.size("other_words"))
     unmatched = longer - F.size(F.array_intersect("words", "other_words"))
@@ -158,21 +196,32 @@ def complete_by_prefixes(
     """The ``component`` of each variant that has a similar one, starting from the ``components`` found so far.
 
     Pairs within small cells already connect most of a crowd of near copies. Only what they leave outside a crowded
-    bucket's largest component is then compared with the whole bucket, in tiles.
+    bucket's largest component is then compared with the whole bucket, in tiles. If that is much, the bucket is first
+    split by rare words.
     """
 
-    def links(pairs: DataFrame) -> DataFrame:
+    def links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
         with Scratch(variants.sparkSession, "line-pairs") as brief:
-            return verified(_sharing_enough(pairs, variants, share_edited, brief))
+            return verified(_sharing_enough(pairs, lines, share_edited, brief))
 
     # The prefixes are about as large as the texts, so they leave the disk before any words are shuffled.
     with Scratch(variants.sparkSession, "line-prefixes") as early:
-        prefixes = early.keep(_prefixes(variants, share_edited, variants.agg(F.sum("n_words")).first()[0] or 0))
+        prefixes = early.keep(_prefixes(variants, share_edited))
         crowded = _crowded_buckets(prefixes, early)
         pairs = scratch.keep(_unconnected(_pairs_in_cells(prefixes, crowded, share_edited, early), components))
-        members = scratch.keep(_posted(prefixes).join(crowded, "bucket").drop("cells", "needed"))
-    components = join_components(components, links(pairs), scratch)
+        members = scratch.keep(_posted(prefixes).join(crowded, "bucket").select("bucket", "id"))
+    if pairs.isEmpty() and members.isEmpty():
+        return components
+    undecided = scratch.keep(_ends(pairs).union(members.select("id")).distinct())
+    lines = scratch.keep(_with_wide_parity(variants.join(undecided, "id", "left_semi")))
+    components = join_components(components, links(pairs, lines), scratch)
     if members.isEmpty():
         return components
-    pairs = _pairs_across_components(in_divided_buckets(members, components, F.lit(1), scratch), share_edited)
-    return join_components(components, links(scratch.keep(pairs)), scratch)
+    with Scratch(variants.sparkSession, "line-crowds") as late:
+        divided = late.keep(in_divided_buckets(members, components, F.lit(1), late))
+        few = F.col("outside") <= _FEW_OUTSIDERS
+        if not (large := divided.where(~few)).isEmpty():
+            parts = _split_by_rare_words(large, lines, share_edited, late)
+            divided = divided.where(few).unionByName(late.keep(in_divided_buckets(parts, components, F.lit(1), late)))
+        pairs = scratch.keep(_pairs_across_components(divided, lines, share_edited))
+    return join_components(components, links(pairs, lines), scratch)

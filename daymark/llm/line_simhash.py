@@ -104,10 +104,12 @@ def group_by_simhash(
     Every holder of a block is paired with the block's leader, so a crowd costs what its number costs. Those that
     cannot be similar to it are split into overlapping bands of lengths, and paired with the leaders of those.
     """
-    members, promising = scratch.keep(_shared_blocks(variants, share_edited)), may_be_similar(share_edited)
-    led = _beside_leaders(members, ["block"], scratch)
-    band = F.floor(F.ln("n_words") * 2 / -math.log(1 - share_edited))
-    rest = led.where(~promising).select(*members.columns, F.explode(F.array(band, band + 1)).alias("band"))
-    pairs = led.union(_beside_leaders(scratch.keep(rest), ["block", "band"], scratch).select(*led.columns))
+    promising, band = may_be_similar(share_edited), F.floor(F.ln("n_words") * 2 / -math.log(1 - share_edited))
     ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
-    return connected_components(verified(pairs.where(promising).select(*ends).distinct()), scratch)
+    with Scratch(variants.sparkSession, "line-blocks") as brief:
+        members = brief.keep(_shared_blocks(variants, share_edited))
+        led = _beside_leaders(members, ["block"], brief)
+        rest = led.where(~promising).select(*members.columns, F.explode(F.array(band, band + 1)).alias("band"))
+        pairs = led.union(_beside_leaders(brief.keep(rest), ["block", "band"], brief).select(*led.columns))
+        links = verified(pairs.where(promising).select(*ends).distinct())
+    return connected_components(links, scratch)

@@ -10,6 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from daymark.frames import no_rows
 from daymark.llm import line_dedup, line_prefixes, queries
 from daymark.llm.line_dedup import remove_repeated_lines
 from daymark.llm.line_simhash import simhash_blocks
@@ -96,6 +97,29 @@ def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
     assert outcomes(remove_repeated_lines(documents(spark, list(texts.values())), exhaustive=True)) == expected
 
 
+@pytest.mark.parametrize("kind", ["passage", "stutter"])
+def test_a_half_similar_crowd_is_not_compared_pair_by_pair_and_loses_no_link(spark, monkeypatch, kind):
+    compared, tiled_join = [], line_prefixes.tiled_join
+
+    def counted(*arguments):
+        compared.append((met := tiled_join(*arguments)).count())
+        return met
+
+    monkeypatch.setattr(line_prefixes, "tiled_join", counted)
+    monkeypatch.setattr(line_dedup, "group_by_simhash", lambda *_: no_rows(spark, "id bigint, component bigint"))
+    # Made-up lines: all have one passage, or all say each word eight times and have one such word in common.
+    rng, shared, own = random.Random(8), (28 if kind == "passage" else 1), (12 if kind == "passage" else 4)
+    common = invented_words(rng, shared)
+    lines = [[*common, *(f"{word}{number}" for word in invented_words(rng, own))] for number in range(600)]
+    lines = lines if kind == "passage" else [[word for word in line for _ in range(8)] for line in lines]
+    # Eight edits are just allowed, and spoil every three words in a row after the first 28.
+    lines += [[word + "x" * (at >= 28 and at % 3 != 2) for at, word in enumerate(line)] for line in lines[:20]]
+    texts = dict(enumerate(map(" ".join, lines)))
+    expected, linked = by_brute_force(texts)
+    assert outcomes(remove_repeated_lines(documents(spark, list(texts.values())))) == expected
+    assert linked == 20 and sum(compared) < 10 * len(lines)
+
+
 def test_the_query_links_every_pair_right_at_the_threshold(spark, tmp_path):
     texts = lines_at_the_threshold(random.Random(7))
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
