@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.operators import daily, forecasting
+from daymark.operators import classification, daily, forecasting
+from daymark.session import materialize
 from tests.builders import daily_points, frame, tuples
 from tests.plans import executed_plan
 
@@ -24,6 +25,22 @@ def test_more_points_are_reduced_to_the_same_days_by_more_tasks(spark, monkeypat
     assert _task_counts(step(points)) == [tasks, tasks] and tuples(step(points)) == expected
 
 
+def _joined_in_more_tasks(spark, monkeypatch, step):
+    points = frame(spark, "metric_points", [point for n in range(12) for point in daily_points(n, range(140))])
+    expected = tuples(step(materialize(daily.histories(points))))
+    monkeypatch.setattr(daily, "_POINTS_PER_TASK", 140)
+    rows = step(materialize(daily.histories(points)))
+    assert expected and tuples(rows) == expected
+    return rows.rdd.getNumPartitions()
+
+
+def test_more_histories_meet_their_classes_in_more_tasks(spark, monkeypatch, many_partitions):
+    def step(histories):
+        return classification.model_parameters(histories).select("job_idx", "metric_id", "category", "values")
+
+    assert _joined_in_more_tasks(spark, monkeypatch, step) == 13
+
+
 def test_more_forecast_points_are_decided_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(daily, "_POINTS_PER_TASK", 10)
     source, one = F.col("id"), F.lit(1)
