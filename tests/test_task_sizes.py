@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from daymark.operators import classification, daily, forecasting
+from daymark.operators import backtest, classification, daily, forecasting
 from daymark.session import materialize
 from tests.builders import daily_points, frame, tuples
 from tests.plans import executed_plan
@@ -41,6 +41,13 @@ def test_more_histories_meet_their_classes_in_more_tasks(spark, monkeypatch, man
     assert _joined_in_more_tasks(spark, monkeypatch, step) == 13
 
 
+def test_more_histories_are_backtested_in_more_tasks(spark, monkeypatch, many_partitions):
+    def step(histories):
+        return backtest.fold_predictions(histories).select("job_idx", "metric_id", "model", "fold", "day", "actual")
+
+    assert _joined_in_more_tasks(spark, monkeypatch, step) == 13
+
+
 def test_more_forecast_points_are_decided_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(daily, "_POINTS_PER_TASK", 10)
     source, one = F.col("id"), F.lit(1)
