@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daymark.operators import backtest, classification, daily, forecasting
 from daymark.session import materialize
-from tests.builders import daily_points, frame, tuples
+from daymark.storage import facts
+from tests.builders import daily_points, entry, frame, tuples
 from tests.plans import executed_plan
 
 
@@ -58,3 +59,34 @@ def test_more_forecast_points_are_decided_by_more_tasks(spark, monkeypatch):
     points = forecasting.forecast_points(series)
     assert _task_counts(points) == [21]
     assert tuples(points, "metric_id", "metric_value") == [(0, 18)] * 10 + [(1, 19)] * 10
+
+
+def _sorting_tasks(rows):
+    """The task counts of all shuffles that lead into the joins behind collected rows."""
+    return {int(count) for count in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", executed_plan(rows))}
+
+
+def test_a_larger_upsert_is_matched_with_the_stored_points_by_more_tasks(
+    spark, monkeypatch, job_context, many_partitions
+):
+    matched, filter_by_keys = [], facts._filter_by_keys
+
+    def recorded(*arguments):
+        rows = filter_by_keys(*arguments)
+        matched.append((len(rows.collect()), _sorting_tasks(rows)))
+        return rows
+
+    store = job_context(metric_points=daily_points(1, [1] * 100), metric_catalog=[entry(1, 1)]).facts()
+    store.upsert(frame(spark, "metric_points", daily_points(2, [1] * 100)))
+    monkeypatch.setattr(daily, "_POINTS_PER_TASK", 10)
+    monkeypatch.setattr(facts, "_filter_by_keys", recorded)
+    store.upsert(frame(spark, "metric_points", daily_points(1, [2] * 100) + daily_points(2, [2] * 50)))
+    # The third join, which rewrites the months, builds on the second.
+    assert matched == [(150, {36}), (50, {26}), (0, {26, 31})]
+    assert tuples(store.points().groupBy("metric_id", "metric_value").count()) == [(1, 2, 100), (2, 1, 50), (2, 2, 50)]
+
+
+def test_an_upsert_that_can_be_broadcast_does_not_shuffle_the_stored_points(job_context):
+    stored = job_context(metric_points=daily_points(1, range(100))).table("metric_points")
+    rows = facts._filter_by_keys(stored, stored.where("metric_value < 10"), "left_anti")
+    assert len(rows.collect()) == 90 and not _sorting_tasks(rows)
