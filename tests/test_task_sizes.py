@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daymark.operators import backtest, classification, daily, forecasting
+from daymark.plans.forecast_models import run_models
 from daymark.session import materialize
 from daymark.storage import facts
 from tests.builders import daily_points, entry, frame, tuples
@@ -90,3 +91,20 @@ def test_an_upsert_that_can_be_broadcast_does_not_shuffle_the_stored_points(job_
     stored = job_context(metric_points=daily_points(1, range(100))).table("metric_points")
     rows = facts._filter_by_keys(stored, stored.where("metric_value < 10"), "left_anti")
     assert len(rows.collect()) == 90 and not _sorting_tasks(rows)
+
+
+def test_more_histories_get_their_adaptive_fits_in_more_tasks(spark, monkeypatch, many_partitions):
+    def step(histories):
+        fits = forecasting.adaptive_fits(classification.model_parameters(histories), horizon=2)
+        return fits.select("job_idx", "metric_id", "category", "fit.yhat")
+
+    assert _joined_in_more_tasks(spark, monkeypatch, step) == 13
+
+
+def test_more_stored_forecasts_meet_their_sources_and_names_in_more_tasks(monkeypatch, job_context, many_partitions):
+    monkeypatch.setattr(daily, "_POINTS_PER_TASK", 10)
+    context = job_context(metric_points=daily_points(1, [5] * 40), metric_catalog=[entry(1, 1)])
+    rows = run_models(context, {"forecast_with_floor": {"horizon": 20}}).rows
+    found = [(row.job, row.model, row.source_metric_id, row.metric_value) for row in rows.collect()]
+    assert found == [("shop_forecast", "forecast_with_floor", 1, 5)] * 60
+    assert _task_counts(rows).count(13) == 2
