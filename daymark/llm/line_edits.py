@@ -12,6 +12,8 @@ from daymark.frames import with_computed
 
 WIDE_PARTS = tuple(f"parity{number}" for number in range(8))
 _PIECE_WORDS = 1024
+# The most words whose places ``char`` can tell apart.
+_SHORT_WORDS = 255
 
 
 def share_of(count: Column, share: Fraction) -> Column:
@@ -93,6 +95,19 @@ def _spelling(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(F.sort_array(_once(ordered, ranks)), code_point), "")), "UTF-32")
 
 
+def _short_spelling(words: Column, line: Column) -> Column:
+    """The words as one character each: their first places in a short ``line``, which needs no sorting.
+
+    All that it lacks are spelled alike. That changes no distance to the line, as none of them matches there.
+    No word holds a comma, and searching a list in one string is far quicker than searching an array.
+    """
+
+    def places(listed: Column) -> Column:
+        return F.transform(words, lambda word: F.char(F.find_in_set(word, listed).cast("bigint")))
+
+    return F.array_join(_once(F.array_join(line, ","), places), "")
+
+
 def _within(one: Column, other: Column, allowed: Column) -> Column:
     """Whether the edit distance of two spellings is at most ``allowed``.
 
@@ -116,10 +131,12 @@ def similar_pairs(pairs: DataFrame, share_edited: Fraction) -> DataFrame:
     one, other, allowed, both = F.col("words"), F.col("other_words"), F.col("allowed"), F.col("both")
     differing = F.size(F.array_remove(F.zip_with(one, other, lambda word, facing: word.eqNullSafe(facing)), True))
     evident = F.when(differing <= allowed, True).when(F.size(F.array_except(one, other)) > allowed, False)
+    joined = F.concat(one, other)
+    spelled = F.when(F.size(one) <= _SHORT_WORDS, _short_spelling(joined, one)).otherwise(_spelling(joined))
     return (
         pairs.withColumn("allowed", share_of(F.greatest(F.size(one), F.size(other)), share_edited))
         .transform(with_computed, evident=evident)
-        .transform(with_computed, both=F.when(F.isnull("evident"), _spelling(F.concat(one, other))))
+        .transform(with_computed, both=F.when(F.isnull("evident"), spelled))
         .where(F.coalesce("evident", _within(F.left(both, F.size(one)), F.right(both, F.size(other)), allowed)))
         .select(*pairs.columns)
     )

@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import functions as F
 
 from daymark.frames import no_rows
-from daymark.llm import line_dedup, line_prefixes, queries
+from daymark.llm import line_dedup, line_edits, line_prefixes, queries
 from daymark.llm.line_dedup import remove_repeated_lines
 from daymark.llm.line_simhash import simhash_blocks
 from tests.llm.corpus import (
@@ -83,6 +83,33 @@ def test_lines_at_the_threshold_are_linked_wherever_their_edits_lie(spark, perce
     assert outcomes(cleaned) == by_brute_force(texts, percent)[0]
 
 
+def shifted_pairs(sizes):
+    """Made-up pairs of lines around the threshold. Each has lost its first word, so only an alignment settles it."""
+    rng = random.Random(9)
+    for size in sizes:
+        for line in (invented_words(rng, size), rng.choices(invented_words(rng, 6), k=size)):
+            for edits in (size // 5 - 1, size // 5):
+                yield line, [word + "x" * (at >= size - 1 - edits) for at, word in enumerate(line[1:])]
+                yield edited(rng, line[1:], edits), line
+
+
+def assert_judged_by_edit_distance(spark, pairs):
+    rows = [(key, *pair) for key, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "id int, words array<string>, other_words array<string>")
+    expected = {key for key, one, other in rows if 5 * edit_distance(one, other) <= max(len(one), len(other))}
+    assert 0 < len(expected) < len(rows)
+    assert {row.id for row in line_edits.similar_pairs(table, Fraction(1, 5)).collect()} == expected
+
+
+def test_short_lines_are_aligned_without_sorting_their_words(spark, monkeypatch):
+    monkeypatch.setattr(line_edits, "_spelling", lambda _: F.raise_error("words were sorted").cast("string"))
+    assert_judged_by_edit_distance(spark, shifted_pairs([10, 11, 39, 40, 127, 128, 129, 200]))
+
+
+def test_lines_around_the_longest_short_one_are_aligned_exactly(spark):
+    assert_judged_by_edit_distance(spark, shifted_pairs([254, 255, 256, 257, 300]))
+
+
 def test_crowds_of_near_and_reordered_lines_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_prefixes, "_TILE_VARIANTS", 100)
     monkeypatch.setattr(line_prefixes, "_POSTINGS_PER_PASS", 3000)
