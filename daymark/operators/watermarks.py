@@ -30,6 +30,12 @@ def _truncated() -> Column:
     return F.greatest(F.least(F.col("value"), F.lit(_LIMIT)), F.lit(-_LIMIT)).cast("bigint")
 
 
+def converter_samples(samples: DataFrame, now: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """The samples that ``source_watermarks`` and ``day_watermarks`` need, so that one scan can serve both."""
+    named = F.col("metric_name").isin(SOURCE_WATERMARK, DAY_WATERMARK)
+    return samples.where(named & in_lookback(F.col("ts"), now, lookback))
+
+
 def source_watermarks(samples: DataFrame, now: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Per job, ``watermark_ms``: the time up to which its samples were converted."""
     marks = _recent(samples, SOURCE_WATERMARK, now, lookback).where(is_finite(F.col("value")))

@@ -83,7 +83,7 @@ def collect_feeds(
     plan = ops.days_to_fetch(backlog, policy, missed)
 
     processed, failed = F.col("processed_days"), F.col("failed_days")
-    answers = ops.planned_responses(responses, plan)
+    answers = materialize(ops.planned_responses(responses, plan))
     metrics = feed_metrics(answers, metric_prefix).withColumns(
         {"labels": _labels(labels or {}, feed_labels or {}), "ts": midnight(F.col("business_date"))}
     )

@@ -22,7 +22,7 @@ CONVERTED = Table(
 
 
 def _advanced_watermarks(context: JobContext, converted: DataFrame) -> DataFrame:
-    days, job = ops.day_progress(converted), {"job": F.col("job")}
+    days, job = materialize(ops.day_progress(converted)), {"job": F.col("job")}
     jobs = days.groupBy("job").agg(F.max("source_ms").alias("source_ms"))
     job_day = job | {"biz_date": F.col("biz_date").cast("string")}
     sources = watermarks.watermark_samples(jobs, watermarks.SOURCE_WATERMARK, job, F.col("source_ms"), context.now)
@@ -43,7 +43,7 @@ def convert_exports(context: JobContext, jobs: list[str] | None = None, lookback
         lines = lines.where(F.col("job").isin(jobs) | unreadable)
     series = materialize(ops.latest_per_series(lines))
 
-    marks = context.watermarks()
+    marks = materialize(watermarks.converter_samples(context.watermarks(), context.now))
     source_marks = watermarks.source_watermarks(marks, context.now)
     due = ops.past_watermark(ops.convertible(series), source_marks, context.now, lookback_days * DAY)
     order = ["source_ms", "metric_name", "labels", "biz_date_raw"]

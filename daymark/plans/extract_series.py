@@ -12,7 +12,7 @@ from daymark.operators.executions import run_status
 from daymark.operators.extraction import SELECTOR, resume_points, selector_series
 from daymark.operators.selectors import MALFORMED, UNTESTABLE, parse_selectors, without_undecided
 from daymark.operators.skew import greatest_per, number_rows
-from daymark.plans.context import JobContext, JobResult, count_of
+from daymark.plans.context import DeferredResult, JobContext, JobResult, count_of
 from daymark.session import materialize
 
 
@@ -66,7 +66,10 @@ def extract_series(
             written = facts.upsert(winners.withColumnRenamed("value", "metric_value"))
             closed = log.close(_outcomes(context, runs, series))
 
-    rows = facts.with_replaced(written, points_before)
+    def rows() -> DataFrame:
+        named = facts.with_replaced(written, points_before)
+        return named.select(*SERIES_NAME, "metric_timestamp", "metric_value", "replaced")
+
     report = (
         closed.agg(
             F.count_if(F.col("status") == "completed").alias("selectors_completed"),
@@ -75,4 +78,4 @@ def extract_series(
         .withColumn("metrics_saved_count", count_of(written))
         .withColumn("status", run_status(F.col("selectors_completed"), F.col("failed_series")))
     )
-    return JobResult(rows.select(*SERIES_NAME, "metric_timestamp", "metric_value", "replaced"), report)
+    return DeferredResult(rows, report)

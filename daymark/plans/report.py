@@ -14,6 +14,7 @@ from daymark.operators import completeness as ops
 from daymark.operators.executions import status_samples, telemetry, telemetry_lines
 from daymark.operators.shortfall import delivery_shortfall
 from daymark.plans.context import JobContext, JobResult, count_of
+from daymark.session import materialize
 from daymark.sources.documents import refused_documents
 from daymark.storage.day_folders import DayFolders
 from daymark.storage.warehouse import Table, Warehouse, text_table
@@ -69,7 +70,8 @@ def report_completeness(
         *order, "actual_count", "expected_count", "date_format", "biz_date", "latest_exported"
     )
     folder = _next_run_folder(context, business_date)
-    report.orderBy(*order).write.parquet(f"{folder}/attempts")
+    # A sort reads its input twice, first to find its ranges.
+    materialize(report).orderBy(*order).write.parquet(f"{folder}/attempts")
     stored = context.spark.read.schema(report.schema).parquet(f"{folder}/attempts")
     return JobResult(stored, _publish_summary(context, folder, stored).withColumn("status", F.lit("success")))
 
