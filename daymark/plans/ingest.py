@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from daymark.operators import submissions as ops
 from daymark.operators.catalog import SERIES_NAME
 from daymark.operators.executions import run_status
-from daymark.operators.skew import number_rows
+from daymark.operators.skew import measured, number_rows
 from daymark.plans.context import JobContext, JobResult
+from daymark.session import materialize
 from daymark.sources.exposition import line_submissions
 from daymark.sources.write_requests import request_submissions
 from daymark.storage.chunks import JOB_BUCKETS
@@ -68,10 +69,24 @@ def quarantine(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     return warehouse.append(QUARANTINE, ops.rejected(checked))
 
 
+def _known_and_candidates(warehouse: Warehouse, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dictionary's entries for the accepted series, and submissions that include those of all other series.
+
+    Finding first sightings shuffles raw labels. If the other series are measured to be few, only theirs take part.
+    """
+    names = ops.accepted(checked).select(*SERIES_NAME)
+    if not warehouse.folders(DICTIONARY):
+        return warehouse.read_matching(DICTIONARY, names), checked
+    names = materialize(names.distinct())
+    known = materialize(warehouse.read_matching(DICTIONARY, names))
+    others, few = measured(names.join(known, SERIES_NAME, "left_anti"))
+    return known, checked.join(F.broadcast(others), SERIES_NAME, "left_semi") if few else checked
+
+
 def register_series(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
     """Add the accepted series that the dictionary lacks under the next ids, and return the entries of all of them."""
-    known = warehouse.read_matching(DICTIONARY, ops.accepted(checked).select(*SERIES_NAME))
-    unseen = number_rows(ops.first_sightings(checked).join(known, SERIES_NAME, "left_anti"), [], SERIES_NAME, "rank")
+    known, candidates = _known_and_candidates(warehouse, checked)
+    unseen = number_rows(ops.first_sightings(candidates).join(known, SERIES_NAME, "left_anti"), [], SERIES_NAME, "rank")
     if (last_id := warehouse.mark(_LAST_SERIES_ID)) is None:
         last_id = warehouse.read(DICTIONARY).agg(F.max("metric_id")).first()[0] or 0
     with warehouse.transaction():

@@ -54,36 +54,39 @@ def _as_submissions(samples: DataFrame) -> DataFrame:
 def _upsert_values(context: JobContext, checked: DataFrame) -> None:
     warehouse, count, times = context.warehouse, F.col("accepted_samples"), ["created_at", "updated_at"]
     before = warehouse.read(MIGRATED).withColumnsRenamed({"last": "last_before", "accepted_samples": "counted"})
-    spans = ops.submission_span(checked).join(before, _VALUE, "left").fillna(0, ["counted"])
+    spans = ops.submission_span(checked).drop("first").join(before, _VALUE, "left").fillna(0, ["counted"])
     grown = materialize(spans.where((count > F.col("counted")) | (F.col("last") > F.col("last_before"))))
     grown = grown.withColumns(
         {"last": F.greatest("last", "last_before"), "accepted_samples": F.greatest(count, "counted")}
     )
     warehouse.upsert(MIGRATED, grown)
     ids = ingest.register_series(warehouse, checked).select(*SERIES_NAME, "metric_id")
-    added = {"accepted_samples": count - F.col("counted"), **dict.fromkeys(times, F.lit(context.now))}
-    warehouse.upsert(ingest.VALUES, grown.join(ids, SERIES_NAME).withColumns(added))
+    added = grown.withColumn("accepted_samples", count - F.col("counted")).join(ids, SERIES_NAME)
+    warehouse.upsert(ingest.VALUES, added.withColumns(dict.fromkeys(times, F.lit(context.now))))
 
 
 def compared_values(warehouse: Warehouse) -> DataFrame:
-    """The value table, each row with the ``origin`` of its value, the value it superseded, and how those compare."""
-    ingested, stored = F.col("ingested"), F.col("stored")
-    by_ingest = ops.submission_span(warehouse.read(ingest.SUBMISSIONS)).select(*_VALUE, F.col("last").alias("ingested"))
-    by_store = warehouse.read(MIGRATED).select(*_VALUE, F.col("last").alias("stored"))
-    store_wins = ingested.isNull() | (stored > ingested)
-    comparison = (
-        F.when(stored.isNull(), "ingest_only")
-        .when(ingested.isNull(), "store_only")
-        .when(ingested["value"] == stored["value"], "same")
-        .otherwise("differs")
-    )
-    candidates = by_ingest.join(by_store, _VALUE, "full").select(
+    """The value table, each row with the ``origin`` of its value, the value it superseded, and how those compare.
+
+    A value that was never ingested can only be the store's, so only the ingested ones are given a verdict to shuffle.
+    """
+
+    def candidates(spans: DataFrame, name: str) -> DataFrame:
+        return spans.select(*_VALUE, F.col("last.value").alias(name), F.col("last.timestamp_ms").alias(f"{name}_ms"))
+
+    by_ingest = candidates(ops.submission_span(warehouse.read(ingest.SUBMISSIONS)), "ingested")
+    by_store = candidates(warehouse.read(MIGRATED), "stored")
+    ingested, stored, store_wins = F.col("ingested"), F.col("stored"), F.col("stored_ms") > F.col("ingested_ms")
+    comparison = F.when(F.isnull("stored_ms"), "ingest_only").when(ingested == stored, "same").otherwise("differs")
+    verdicts = by_ingest.join(by_store, _VALUE, "left").select(
         *_VALUE,
         F.when(store_wins, "store").otherwise("ingest").alias("origin"),
-        F.when(store_wins, ingested["value"]).otherwise(stored["value"]).alias("superseded_value"),
+        F.when(store_wins, ingested).otherwise(stored).alias("superseded_value"),
         comparison.alias("comparison"),
     )
-    return ingest.current_values(warehouse).join(candidates, _VALUE)
+    # The verdicts are stored first, so that no task holds both candidates and the values at once.
+    compared = ingest.current_values(warehouse).join(materialize(verdicts), _VALUE, "left")
+    return compared.fillna({"origin": "store", "comparison": "store_only"})
 
 
 def _job_report(checked: DataFrame, compared: DataFrame) -> DataFrame:
@@ -106,8 +109,9 @@ def migrate_store(
     submissions = _as_submissions(samples.withColumn("job", label("job")).where(chosen))
     checked = materialize(ops.validate(submissions, staleness_days))
     quarantined = warehouse.read(ingest.QUARANTINE).where(F.isnull("request_id"))
+    refused = ops.rejected(checked)
     with warehouse.transaction():
-        warehouse.append(ingest.QUARANTINE, ops.rejected(checked).exceptAll(quarantined))
+        warehouse.append(ingest.QUARANTINE, refused if quarantined.isEmpty() else refused.exceptAll(quarantined))
         _upsert_values(context, checked)
         compared = materialize(compared_values(warehouse))
         by_job = warehouse.upsert(MIGRATION_REPORT, _job_report(checked, compared.where(chosen)))

@@ -3,8 +3,10 @@
 import pytest
 
 from daymark.clock import DAY
+from daymark.operators import submissions
 from daymark.plans import ingest, migrate
-from tests.builders import NOW, ms, request, sample, sent, tuples
+from tests.builders import NAN, NOW, at, ms, request, sample, sent, tuples
+from tests.plans import executed_plan
 
 SHOP = {"job": "shop", "biz_date": "10/03/2026"}
 TABLES = ingest.VALUES, ingest.DICTIONARY, ingest.QUARANTINE, migrate.MIGRATION_REPORT
@@ -39,3 +41,42 @@ def test_the_later_submission_wins_and_a_rerun_changes_no_table(job_context, mon
     rows = migrate.migrate_store(job_context(store_samples=[sample("03-14", 7, "a", **SHOP)])).rows
     changed = tuples(rows.where("metric_name IN ('a', 'sales')"), "job", "value", "accepted_samples")
     assert changed == [("bank", 5, 1), ("shop", 7, 3)]
+
+
+def test_first_sightings_are_looked_for_only_among_new_series(job_context, monkeypatch):
+    store = [sample("03-12", 1, "old", **SHOP)] * 5 + [sample(day, 2, "new", **SHOP) for day in ("03-13", "03-11")]
+    submitted = request(1, sent((1.0, ms("03-12")), name="old", **SHOP))
+    ingest.ingest_requests(context := job_context(write_requests=[submitted], store_samples=store))
+    searched, first_sightings = [], submissions.first_sightings
+
+    def recorded(checked):
+        searched.extend(tuples(checked, "metric_name"))
+        return first_sightings(checked)
+
+    monkeypatch.setattr(submissions, "first_sightings", recorded)
+    migrate.migrate_store(context)
+    assert searched == [("new",)] * 2
+    dictionary = tuples(context.warehouse.read(ingest.DICTIONARY), "metric_id", "metric_name", "created_at")
+    assert dictionary == [(1, "old", at("03-17 12:00")), (2, "new", at("03-11"))]
+
+
+def test_odd_values_are_compared_without_a_full_join_or_a_broadcast(job_context, many_partitions):
+    ingested = {"a": None, "b": 1.0, "c": None, "d": NAN}
+    submitted = request(1, *[sent((value, ms("03-12")), name=name, **SHOP) for name, value in ingested.items()])
+    stored = [("a", "03-12", 5.0), ("b", "03-13", None), ("d", "03-11", NAN), ("e", "03-11", None)]
+    store = [(name, list(SHOP.items()), at(day), value) for name, day, value in stored] * 2
+    store += [("f", None, at("03-12"), 1.0), ("f", list(SHOP.items()), None, 1.0)]
+    ingest.ingest_requests(context := job_context(write_requests=[submitted] * 2, store_samples=store))
+    migrate.migrate_store(context)
+
+    rows = migrate.compared_values(context.warehouse)
+    found = [(row.metric_name, row.origin, str(row.superseded_value), row.comparison) for row in rows.collect()]
+    assert sorted(found) == [
+        ("a", "ingest", "5.0", "differs"),
+        ("b", "store", "1.0", "differs"),
+        ("c", "ingest", "None", "ingest_only"),
+        ("d", "ingest", "nan", "same"),
+        ("e", "store", "None", "store_only"),
+    ]
+    assert "FullOuter" not in executed_plan(rows) and "Broadcast" not in executed_plan(rows)
+    assert tuples(context.warehouse.read(ingest.QUARANTINE), "reason") == [("invalid submission timestamp",)]
