extract_series_incremental: shuffle only what a selector can reach

Symptom: An incremental extraction wrote and read 616 MB of shuffle for 0.08 GB of input.
Evidence: All series since the oldest selector's start were shuffled twice with their labels (239 MB) and their samples once more (43 MB), although fewer than a fifth of those series were picked. Names were copied eight times (48 MB) to spread points that the steps already bound.
Fix: Drop samples at the scan unless a selector that could pick them reaches back to their time, by a broadcast summary of at most 262,144 rows of two numbers. Send each name once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1082 -> 919 s, shuffle 5.63 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 638 -> 310 MB; at 6 GB of input CPU 4909 -> 3412 s, shuffle 47.30 -> 28.00 GB, spill 2.25 -> 0.00 GB, read 6.07 -> 6.04 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 1037 -> 875 s, shuffle 5.61 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 638 -> 310 MB.

@@ -12,7 +12,7 @@ from daymark.frames import with_computed
 from daymark.functions.calendar import is_weekday, micros, midnight, next_step, parse_biz_date, weekdays_between
 from daymark.functions.labels import NAME, label_json, with_labels
 from daymark.operators.catalog import SERIES_NAME
-from daymark.operators.selectors import match_selectors
+from daymark.operators.selectors import match_selectors, within_reach
 from daymark.operators.skew import greatest_per, join_lookup
 from daymark.operators.store import LOOKBACK, label, latest_per
 from daymark.session import materialize
@@ -120,10 +120,17 @@ def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: ti
     """
     resume_from, at = F.col("resume_from"), F.col("metric_timestamp")
 
+    def selectable_label(name: str) -> Column:
+        return F.when(F.col("labels").isNotNull(), F.col("metric_name")) if name == NAME else label(name)
+
+    # One selector that is far behind must not bring the old samples of all the others into the shuffles.
+    opens = F.timestamp_micros(F.unix_micros(resume_from) - micros(step))
+    reached = within_reach(samples, runs, opens, selectable_label)
+
     def samples_for(resuming: DataFrame) -> DataFrame:
         earliest = resuming.agg(F.unix_micros(F.min(resume_from)) - micros(step)).first()[0]
         recent = (F.col("ts") > F.timestamp_micros(F.lit(earliest).cast("bigint"))) & (F.col("ts") <= F.lit(now))
-        return samples.where((F.col("metric_name") != "") & recent).withColumn("labels", F.map_entries("labels"))
+        return reached.where((F.col("metric_name") != "") & recent).withColumn("labels", F.map_entries("labels"))
 
     # Samples find their series by 128 bits, so that their label texts need not be shuffled.
     digest = {half: F.xxhash64(F.lit(half), "metric_name", "labels") for half in ("high", "low")}
@@ -132,8 +139,7 @@ def selector_series(samples: DataFrame, runs: DataFrame, now: datetime, step: ti
     series = series.withColumns({**digest, "labels": selectable})
     matched = match_selectors(series, runs.select("run_id", "job_id", resume_from, "matchers"), list(digest))
     names = {"job": F.coalesce(label("job"), "job_id"), "labels": label_json(F.col("labels"), without=(NAME, "job"))}
-    has_news = F.unix_micros("newest") > F.unix_micros(resume_from) - micros(step)
-    matched = materialize(matched.where(has_news).withColumns(names))
+    matched = materialize(matched.where(F.col("newest") > opens).withColumns(names))
     # Values are read only as far back as a selector reaches that has found something.
     values = samples_for(matched).withColumns(digest).select(*digest, "ts", "value")
     stepped = join_lookup(values, matched, list(digest), ["ts", "value"], salts=4).withColumn(

@@ -10,7 +10,7 @@ instead, once each, and is filed under the values that pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ _LITERAL_START = r"(?s)\A(?!.*\|)(\w*)(?![*?{\\])"
 # Alternatives, perhaps in one group, without anything that could change what their bars mean.
 _PLAIN_ALTERNATIVES = r"\A(?:([^()\[\\]*+)|\((?:\?:|(?!\?))([^()\[\\]*+)\))\z"
 _WHOLE_VALUE = 2**31 - 1
+# A summary of the index has at most so many rows of two numbers, 4 MB, however many selectors there are.
+_SUMMARY_BUCKETS = 2**18
+# It is joined once for each shape, which is worth it only for a few.
+_SUMMARY_SHAPES = 8
 
 
 def _parse_matcher(text: Column) -> Column:
@@ -121,6 +125,36 @@ def selector_index(selectors: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(
+    samples: DataFrame, selectors: DataFrame, after: Column, value_of: Callable[[str], Column]
+) -> DataFrame:
+    """Drop, without a shuffle, samples that no parsed selector can pick with a ``ts`` later than its own ``after``.
+
+    ``value_of`` gives a sample's label by name. The index is summed up as the earliest time per bucket of entries.
+    Entries that share a bucket only let more samples through, so what is left still has to be matched.
+    """
+
+    def bucket(label: Column, length: Column, start: Column) -> Column:
+        return F.pmod(F.xxhash64(label, length, start), F.lit(_SUMMARY_BUCKETS)).alias("_bucket")
+
+    index, shape = selector_index(selectors), F.col("_shape")
+    shapes = index.select("_shape.*").distinct().take(_SUMMARY_SHAPES + 1)
+    if len(shapes) > _SUMMARY_SHAPES:
+        return samples
+    buckets = index.groupBy(bucket(shape["label"], shape["length"], F.col("_start")))
+    summary = materialize(buckets.agg(F.min(after).alias("_after")))
+    probed = samples.withColumn("_reached", F.lit(False))
+    for label, length in shapes:
+        start = F.left(F.coalesce(value_of(label), F.lit("")), F.lit(length))
+        probed = (
+            probed.select("*", bucket(F.lit(label), F.lit(length), start))
+            .join(F.broadcast(summary), "_bucket", "left")
+            .withColumn("_reached", F.col("_reached") | (F.col("ts") > F.col("_after")))
+            .drop("_bucket", "_after")
+        )
+    return probed.where("_reached").drop("_reached")
+
+
 def _passing_values(series: DataFrame, leads: DataFrame) -> DataFrame:
     """Each distinct matcher ``_lead`` with the values of its label, as ``_start``, that it is not known to refuse."""
     name = F.col("_label")

@@ -67,7 +67,8 @@ def extract_series(
             closed = log.close(_outcomes(context, runs, series))
 
     def rows() -> DataFrame:
-        named = facts.with_replaced(written, points_before)
+        # A run writes one point per step however much a series sends, so no series has to be split.
+        named = facts.with_replaced(written, points_before, salts=1)
         return named.select(*SERIES_NAME, "metric_timestamp", "metric_value", "replaced")
 
     report = (

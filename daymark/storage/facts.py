@@ -202,14 +202,18 @@ class FactStore:
         tasks = tasks_for(points.sparkSession, 2 * points.count())
         return self.with_names(points.repartition(tasks, *on).join(sources, list(on)), tasks)
 
-    def with_replaced(self, written: DataFrame, earlier_points: DataFrame) -> DataFrame:
-        """Add names, and ``replaced``: whether ``earlier_points`` held that time under any entry of the same name."""
+    def with_replaced(self, written: DataFrame, earlier_points: DataFrame, salts: int = 8) -> DataFrame:
+        """Add names, and ``replaced``: whether ``earlier_points`` held that time under any entry of the same name.
+
+        The written points of a series are split into ``salts`` parts, each of which is sent a copy of its name.
+        """
         own = join_lookup(self.catalog(), written.select(*SERIES_ID).distinct(), SERIES_ID, SERIES_ID, "left_semi", 1)
         lowest = F.min(F.struct(*SERIES_ID)).over(Window.partitionBy(*SERIES_NAME))
         entries = materialize(named_catalog(_with_same_metrics(self.catalog(), own)).withColumn("lowest", lowest))
         nearby = join_series(earlier_points.where(within_span_of(written, any_job=True)), entries.drop(*SERIES_NAME))
         held = nearby.select("lowest.*", "metric_timestamp").distinct().withColumn("replaced", F.lit(True))
-        return join_series(written.join(held, POINT_KEY, "left").fillna(False, ["replaced"]), entries.drop("lowest"))
+        marked = written.join(held, POINT_KEY, "left").fillna(False, ["replaced"])
+        return join_lookup(marked, entries.drop("lowest"), SERIES_ID, ["metric_timestamp"], salts=salts)
 
     def _rewrite(self, months: Collection[date], arriving: DataFrame, count: int | None = None) -> None:
         """Replace the chunks of these months by their settled points with their ``count`` arriving ones upserted."""

@@ -55,7 +55,7 @@ def test_extracted_points_are_named_only_when_their_rows_are_asked_for(monkeypat
         metric_points=[(1, 1, NOW, 1.0, 1)],
     )
     with monkeypatch.context() as unasked:
-        unasked.setattr(facts.FactStore, "with_replaced", lambda *_: pytest.fail("the points were named"))
+        unasked.setattr(facts.FactStore, "with_replaced", lambda *_, **__: pytest.fail("the points were named"))
         result = extract_series(context)
         assert result.counters()["metrics_saved_count"] == 1
     assert result.rows is result.rows and tuples(result.rows) == [("shop", "sales", "{}", NOW, 7, True)]
